@@ -1,0 +1,133 @@
+"""A Parquet table that takes upserts, for jobs that keep a result current.
+
+An upsert writes only its own rows, as a numbered version that appears whole or not at all. Reading
+combines the versions by key. Runs of old versions are folded together as they complete, so a row
+is rewritten, and a read opens folders, only logarithmically often in the number of versions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tiescope.plans.lookup import lookup_join
+from tiescope.plans.scratch import Stored, write_measured
+from tiescope.sources import filesystem
+from tiescope.sources.commits import Commits, write_marked
+
+# The number of versions, or of earlier folds, that are folded into one.
+FOLD = 8
+
+
+class KeyedTable:
+    """The table at ``path``, with one row per ``keys``.
+
+    ``combine`` names the SQL aggregate, such as ``sum``, ``min`` or ``max``, that merges a column's
+    values across versions. Any other column takes its latest value. Rows can be deleted only from a
+    table without combined columns.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
+    ):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+        self._stored_schema = StructType.fromDDL(f"{schema}, _version BIGINT, _deleted BOOLEAN")
+        self._keys = list(keys)
+        self._combine = dict(combine or {})
+
+    @property
+    def next_version(self) -> int:
+        """One more than the latest complete version; 0 for a new table."""
+        parts = self._parts()
+        return parts[0][0] + 1 if parts else 0
+
+    def upsert(self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None) -> Stored:
+        """Merge ``rows``, which hold each key at most once, and remove the keys in ``delete``.
+
+        Writing the latest version again replaces it, so a replayed batch counts once. Returns the rows written.
+        """
+        upcoming = self.next_version
+        version = upcoming if version is None else version
+        if version < upcoming - 1:
+            raise ValueError(f"{self._path} is already at version {upcoming - 1}, so {version} cannot be rewritten")
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if delete is not None:
+            if self._combine:
+                raise ValueError("rows cannot be deleted from a table with combined columns")
+            removed = delete.select(*self._keys).withColumn("_deleted", F.lit(True))
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        self._fold_before(version)
+        path = Commits(self._spark, self._path).next_path(_name(version, version))
+        written = write_measured(changes.withColumn("_version", F.lit(version)).to(self._stored_schema), path, {})
+        return Stored(self._visible(written.frame), written.metrics)
+
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The table as it was before a version, or as it is now. ``where`` may test key columns only."""
+        parts = self._parts(before)
+        return self._visible(self._merge(self._scan(parts).where(where), parts))
+
+    def find(self, wanted: Stored, before: int | None = None) -> DataFrame:
+        """The rows whose keys are in ``wanted``. Only those rows are merged."""
+        parts = self._parts(before)
+        found = lookup_join(self._scan(parts), wanted.frame.select(*self._keys), self._keys, "left_semi", size=wanted.size)
+        return self._visible(self._merge(found, parts))
+
+    def unmerged(self) -> DataFrame:
+        """The rows of all versions without a shuffle, for readers that tolerate a key's older rows."""
+        return self._visible(self._scan(self._parts()))
+
+    def superseded(self) -> list[str]:
+        """The folders that a current read does not use. They may be removed while no job is using the table."""
+        used = {path for _, path in self._parts()}
+        paths = (f"{self._path}/{name}" for name in filesystem.children(self._spark, self._path))
+        return [path for path in paths if path not in used]
+
+    def _parts(self, before: int | None = None) -> list[tuple[int, str]]:
+        """The last version and the path of the fewest complete folders that cover all versions, newest first."""
+        commits = Commits(self._spark, self._path)
+        spans = (tuple(map(int, name.split("-"))) for name in commits.names)
+        parts = []
+        for first, last in sorted(spans, key=lambda span: (-span[1], span[0])):
+            if (before is None or last < before) and (path := commits.path(_name(first, last))):
+                parts.append((last, path))
+                before = first
+        return parts
+
+    def _fold_before(self, version: int) -> None:
+        span = 1
+        while version and version % (span * FOLD) == 0:
+            span *= FOLD
+        parts = [part for part in self._parts(version) if part[0] >= version - span] if span > 1 else []
+        if len(parts) > 1:
+            folded = self._merge(self._scan(parts), parts)
+            if span == version:
+                folded = folded.where("NOT _deleted")
+            path = Commits(self._spark, self._path).next_path(_name(version - span, version - 1))
+            write_marked(folded.to(self._stored_schema).sortWithinPartitions(*self._keys), path)
+
+    def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
+        if not parts:
+            return self._spark.range(0).select().to(self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*(path for _, path in parts))
+
+    def _merge(self, rows: DataFrame, parts: list[tuple[int, str]]) -> DataFrame:
+        if len(parts) <= 1:
+            return rows
+        merged = [
+            F.expr(f"{self._combine[name]}({name})" if name in self._combine else f"max_by({name}, _version)").alias(name)
+            for name in self._stored_schema.names
+            if name not in self._keys
+        ]
+        return rows.groupBy(*self._keys).agg(*merged)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").select(*self._schema.names)
+
+
+def _name(first: int, last: int) -> str:
+    return f"{first:010d}-{last:010d}"
