@@ -69,7 +69,7 @@ def similar_pairs(graph: Graph, min_overlap: float = 0.5, min_common: int = 3) -
 
 
 def _candidates(graph: Graph, min_overlap: float, min_common: int) -> DataFrame:
-    tokens = graph.attach(graph.neighbors, graph.neighbor_counts.where("degree > 1"), "id", "nbr")
+    tokens = graph.attach(graph.neighbors, graph.neighbor_counts, "id", "nbr").where("nbr_degree > 1")
     # The window runs over a vertex's distinct neighbour degrees, of which there are at most 2 * sqrt(ties).
     from_commonest = Window.partitionBy("id").orderBy(F.desc("nbr_degree"))
     early = store(
