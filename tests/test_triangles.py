@@ -7,9 +7,10 @@ from pytest import approx
 
 import tiescope
 from tests import naive, networks
-from tests.support import by_key, frame, graph_of
+from tests.support import by_key, frame, graph_of, session_settings
 from tiescope.operators.contacts import pair_measures
 from tiescope.plans.scratch import store
+from tiescope.plans.sizes import BROADCAST_SETTING
 
 ASSORTED = networks.assorted()
 AROUND = naive.neighbors(ASSORTED)
@@ -55,8 +56,9 @@ def test_common_neighbours_match_brute_force(assorted):
 
 
 @pytest.mark.parametrize("k", [3, 5])
-def test_the_truss_matches_brute_force(assorted, k):
-    assert by_key(tiescope.k_truss(assorted, k), 2) == naive.truss(ASSORTED, k)
+def test_the_truss_matches_brute_force_when_the_first_weak_ties_are_too_many_to_broadcast(spark, assorted, k):
+    with session_settings(spark, {BROADCAST_SETTING: "8000"}):
+        assert by_key(tiescope.k_truss(assorted, k), 2) == naive.truss(ASSORTED, k)
 
 
 @pytest.mark.parametrize(("min_overlap", "min_common"), [(0.3, 1), (2 / 3, 2), (1.0, 3)])
@@ -66,7 +68,7 @@ def test_similar_pairs_match_brute_force(assorted, min_overlap, min_common):
         common, either = len(AROUND[a] & AROUND[b]), len((AROUND[a] | AROUND[b]) - {a, b})
         if common >= min_common and common / either >= min_overlap:
             expected[a, b] = (common, common / either, b in AROUND[a])
-    assert by_key(tiescope.similar_pairs(assorted, min_overlap, min_common), 2) == expected
+    assert by_key(tiescope.similar_pairs(assorted, min_overlap, min_common, chunk_size=5), 2) == expected
 
 
 def test_pairs_can_be_measured_whether_linked_or_unknown(spark):

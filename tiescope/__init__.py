@@ -12,13 +12,13 @@ from tiescope.operators.build import (
     subgraph,
 )
 from tiescope.operators.components import connected_components
-from tiescope.operators.contacts import similar_pairs
 from tiescope.operators.cores import approx_core_numbers, core_numbers
 from tiescope.operators.degrees import degrees, directed_degrees, neighbor_pages, neighbor_sets, strengths
 from tiescope.operators.louvain import LouvainSettings, louvain, louvain_hierarchy
 from tiescope.operators.modularity import best_moves, community_stats, modularity
-from tiescope.operators.peeling import k_core, k_truss, strength_core
+from tiescope.operators.peeling import k_core, strength_core
 from tiescope.operators.reports import edge_profile, graph_summary, vertex_profile
+from tiescope.operators.similarity import similar_pairs
 from tiescope.operators.triangles import (
     clustering_coefficient,
     common_neighbors,
@@ -27,6 +27,7 @@ from tiescope.operators.triangles import (
     triangle_counts,
     triangles,
 )
+from tiescope.operators.truss import k_truss
 from tiescope.operators.weights import (
     arc_significance,
     degree_entropy,

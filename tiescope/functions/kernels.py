@@ -25,8 +25,10 @@ def lower_core_bounds(block: pa.Table) -> pa.Table:
     names a vertex of the block, the row follows that vertex's bound as it falls. Returns ``id``
     and ``lowered`` for the vertices that fell.
     """
-    block = block.sort_by("id")
-    ids, starts, lengths = np.unique(block["id"].to_numpy(), return_index=True, return_counts=True)
+    owners, ids = pd.factorize(block["id"].to_numpy())
+    block = block.take(np.argsort(owners))
+    lengths = np.bincount(owners)
+    starts = np.cumsum(lengths) - lengths
     levels, counts = block["level"].to_numpy(), block["count"].to_numpy()
     peers = pd.Index(ids).get_indexer(block["peer"].fill_null(0).to_numpy())
     peers[block["peer"].is_null().to_numpy()] = -1
@@ -37,21 +39,23 @@ def lower_core_bounds(block: pa.Table) -> pa.Table:
         owner = np.repeat(np.arange(len(waiting)), lengths[waiting])
         firsts = np.cumsum(lengths[waiting]) - lengths[waiting]
         rows = np.arange(len(owner)) + (starts[waiting] - firsts)[owner]
-        seen = np.where(peers[rows] >= 0, bounds[peers[rows]], levels[rows])
-        order = np.lexsort((-seen, owner))
-        rows, seen = rows[order], seen[order]
-        at_least = np.cumsum(counts[rows])
-        at_least -= (at_least - counts[rows])[firsts][owner]
-        h_index = np.maximum.reduceat(np.minimum(seen, at_least), firsts)
-        previous = bounds[waiting]
-        bounds[waiting] = np.minimum(previous, h_index)
-        peer_bounds = bounds[peers[rows]]
-        lost_support = (peers[rows] >= 0) & (h_index[owner] < peer_bounds) & (peer_bounds <= previous[owner])
-        waiting = np.unique(peers[rows][lost_support])
+        peer, previous = peers[rows], bounds[waiting][owner]
+        seen = np.minimum(np.where(peer >= 0, bounds[peer], levels[rows]), previous)
+        bounds[waiting] = lowered = _h_indexes(seen, counts[rows], owner, firsts)
+        waiting = pd.unique(peer[(peer >= 0) & (lowered[owner] < bounds[peer]) & (bounds[peer] <= previous)])
     fell = bounds < before
     return pa.table({"id": ids[fell], "lowered": bounds[fell]})
 
 
+def _h_indexes(values: np.ndarray, counts: np.ndarray, owner: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each run of rows with one owner, the largest ``h`` such that ``h`` of its values reach ``h``."""
+    order = np.argsort(owner * (values.max() + 1) - values, kind="stable")
+    values, counts = values[order], counts[order]
+    reached = np.cumsum(counts)
+    reached -= (reached - counts)[firsts][owner]
+    return np.maximum.reduceat(np.minimum(values, reached), firsts)
+
+
 def local_roots(batches: Iterator[pa.RecordBatch], seed: int, block_rows: int) -> Iterator[pa.RecordBatch]:
     """Give each end of the ``src, dst`` edges the lowest-ranked vertex it reaches inside its block.
 

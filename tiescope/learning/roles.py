@@ -33,7 +33,7 @@ def vertex_roles(graph: Graph, output: str, roles: int = 6, seed: int = 1) -> Le
         varied=" OR ".join(f"min({name}) < max({name})" for name in FEATURES),
     )
     scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
-    means = KMeans(featuresCol="standardised", k=roles, seed=seed, maxIter=100, tol=5e-3)
+    means = KMeans(featuresCol="standardised", k=roles, seed=seed, maxIter=100, tol=1e-2)
     save_model(fit(features.frame, FEATURES, scaler, means) if features.metrics["varied"] else constant_model(0), output)
     assigned = predict(features.frame, output).withColumn("role", F.col("prediction").cast("bigint"))
     report = assigned.groupBy("role").agg(F.expr("count(*) AS size"), *(F.avg(name).alias(name) for name in FEATURES))

@@ -42,11 +42,15 @@ def top_significant_pairs(contents: DataFrame, count: int, giant_basket: int = G
         "weight",
         F.least(*(significance("weight", f"{end}_strength", f"{end}_degree") for end in ("src", "dst"))).alias("alpha"),
     )
-    return top_rows(scored.withColumn("rank", F.round("alpha", RANK_DECIMALS)), count, "rank", "src", "dst").drop("rank")
+    ranked = scored.withColumn("rank", F.expr(f"floor(alpha * 1e{RANK_DECIMALS} + 0.5)"))
+    # With giant baskets a pair can have up to three rows, of which the heaviest is right.
+    best = ranked.orderBy("rank", "src", "dst", F.desc("weight")).limit(3 * count).groupBy("src", "dst")
+    distinct = best.agg(F.expr("max(weight) AS weight"), F.expr("min(alpha) AS alpha"), F.expr("min(rank) AS rank"))
+    return top_rows(distinct, count, "rank", "src", "dst").drop("rank")
 
 
 def _add_giants(held: DataFrame, giants: list, pairs: DataFrame, count: int) -> tuple[DataFrame, Stored]:
-    """The pairs that can reach the top with their full weights, and each item's degree and strength.
+    """The pairs that can reach the top with their weights, and each item's degree and strength.
 
     Items that are in the same giant baskets form a class, and everything that those baskets add is
     counted between classes. To one item, all members of a class are alike but for their ids, so only
@@ -79,6 +83,5 @@ def _add_giants(held: DataFrame, giants: list, pairs: DataFrame, count: int) ->
     smallest = masks.frame.withColumn("position", position).where(F.col("position") <= count + 1)
     partners = store(lookup_join(classes.frame, smallest.selectExpr("mask AS other", "id AS dst"), "other", size=masks.size))
     contenders = lookup_join(masks.frame.toDF("src", "mask"), partners.frame, "mask", size=partners.size)
-    candidates = pairs.union(unordered_pairs(contenders, "0L")).groupBy("src", "dst").agg(F.expr("max(weight) AS weight"))
-    weighed = with_shared(materialize(candidates)).selectExpr("src", "dst", "weight + shared AS weight")
-    return weighed, store(items)
+    candidates = with_shared(pairs.union(unordered_pairs(contenders, "0L")))
+    return candidates.selectExpr("src", "dst", "weight + shared AS weight"), store(items)

@@ -13,10 +13,12 @@ from tiescope.functions.formulas import DEFAULT_WEIGHT, usable_weight
 from tiescope.graph import Graph, attach, edge_ends
 from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import store
-from tiescope.plans.sizes import measured_size, shuffle_partitions
+from tiescope.plans.sizes import measured_size
 
 # The label of a vertex that occurs in arcs without being declared.
 UNDECLARED_LABEL = "-1"
+# New ids are counted off within this many hash buckets, which makes them independent of partitioning.
+_ID_BUCKETS = 2**24
 
 
 def clean_weights(arcs: DataFrame) -> DataFrame:
@@ -107,9 +109,9 @@ def stack_layers(edges: DataFrame, layer: str) -> Graph:
     ``id``, its ``layer``, and the id it had there as ``member``. ``edges`` is read more than once.
     """
     ends = edges.selectExpr("stack(2, src, dst) AS member", layer)
-    partitions = shuffle_partitions(edges.sparkSession)
-    ordered = ends.distinct().repartition(partitions, "member", layer).sortWithinPartitions("member", layer)
-    vertices = store(ordered.selectExpr("monotonically_increasing_id() AS id", layer, "member"))
+    bucketed = ends.distinct().selectExpr("*", f"pmod(xxhash64(member, {layer}), {_ID_BUCKETS}) AS bucket")
+    position = f"row_number() OVER (PARTITION BY bucket ORDER BY member, {layer})"
+    vertices = store(bucketed.selectExpr(f"bucket + {_ID_BUCKETS}L * {position} AS id", layer, "member"))
     lookup = Lookup(ends)
     for end in ("src", "dst"):
         edges = lookup.join(edges, vertices.frame.toDF(f"{end}_id", layer, end), [end, layer], size=vertices.size)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.functions import formulas
@@ -11,9 +11,6 @@ from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.scratch import Stored, store
 from tiescope.plans.sizes import size_bound
 
-# Keeps a bound that is met exactly from being missed through floating-point error.
-_SLACK = 1e-6
-
 
 def shared_contacts(ties: DataFrame, pairs: Stored) -> DataFrame:
     """One row per pair and vertex tied to both its ends: the pair's columns and ``contact``.
@@ -48,49 +45,9 @@ def pair_measures(graph: Graph, pairs: Stored) -> DataFrame:
     totals = shared.groupBy("src", "dst").agg(
         F.expr("count(*) AS common"), F.expr("sum(1 / contact_degree) AS allocation")
     )
-    measured = pairs.frame.join(totals, ["src", "dst"], "left").fillna({"common": 0, "allocation": 0.0})
-    return _with_overlap(graph, measured)
-
-
-def similar_pairs(graph: Graph, min_overlap: float = 0.5, min_common: int = 3) -> DataFrame:
-    """``src, dst, common, overlap, is_linked``: all pairs of vertices with largely the same neighbours.
-
-    The result is exact. Candidates come from prefix filtering (Xiao et al., 2008): with neighbours
-    ordered from rare to common, two similar vertices must share one early enough to leave room for
-    the rest of their overlap. Hubs come last, so they do not pair up their neighbours.
-    """
-    if not 0 < min_overlap <= 1 or min_common < 1:
-        raise ValueError("min_overlap must be in (0, 1] and min_common at least 1")
-    candidates = store(_candidates(graph, min_overlap, min_common))
-    contacts = shared_contacts(graph.ties.select("src", "dst"), candidates)
-    counted = contacts.groupBy("src", "dst").agg(F.expr("count(*) AS common")).where(f"common >= {min_common}")
-    similar = _with_overlap(graph, counted).where(F.col("overlap") >= min_overlap)
-    return similar.select("src", "dst", "common", "overlap", "is_linked")
-
-
-def _candidates(graph: Graph, min_overlap: float, min_common: int) -> DataFrame:
-    tokens = graph.attach(graph.neighbors, graph.neighbor_counts, "id", "nbr").where("nbr_degree > 1")
-    # The window runs over a vertex's distinct neighbour degrees, of which there are at most 2 * sqrt(ties).
-    from_commonest = Window.partitionBy("id").orderBy(F.desc("nbr_degree"))
-    early = store(
-        tokens.groupBy("id", "id_degree", "nbr_degree")
-        .count()
-        .withColumn("room", F.sum("count").over(from_commonest))
-        .where(f"room >= {min_common} AND room + {_SLACK} >= {min_overlap} * (id_degree - 1)")
-        .select("id", "nbr_degree", "room")
-    )
-    prefixes = store(lookup_join(tokens, early.frame, ["id", "nbr_degree"], size=early.size).drop("nbr_degree"))
-    left, right = (
-        prefixes.frame.selectExpr("nbr", f"id AS {end}", f"id_degree AS {end}_degree", f"room AS {end}_room")
-        for end in ("src", "dst")
+    linked = graph.ties.selectExpr("src", "dst", "true AS is_linked")
+    measured = pairs.frame.join(totals, ["src", "dst"], "left").join(linked, ["src", "dst"], "left")
+    filled = graph.attach(measured, graph.neighbor_counts, "src", "dst", how="left").fillna(
+        {"common": 0, "allocation": 0.0, "is_linked": False, "src_degree": 0, "dst_degree": 0}
     )
-    needed = f"{min_overlap / (1 + min_overlap)} * (src_degree + dst_degree - 2)"
-    meetings = lookup_join(left, right, "nbr", size=prefixes.size)
-    return meetings.where(f"src < dst AND least(src_room, dst_room) + {_SLACK} >= {needed}").select("src", "dst").distinct()
-
-
-def _with_overlap(graph: Graph, pairs: DataFrame) -> DataFrame:
-    linked = pairs.join(graph.ties.selectExpr("src", "dst", "true AS is_linked"), ["src", "dst"], "left")
-    with_degrees = graph.attach(linked, graph.neighbor_counts, "src", "dst", how="left")
-    filled = with_degrees.fillna({"is_linked": False, "src_degree": 0, "dst_degree": 0})
     return filled.withColumn("overlap", formulas.overlap("common", "src_degree", "dst_degree", "is_linked"))

@@ -9,9 +9,9 @@ its task. A pass then revisits only the part of the graph that the last one dist
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from tiescope.graph import Graph
 from tiescope.plans.progress import Progress
 from tiescope.plans.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The edge ends that one task is given to settle at a time.
 BLOCK_ROWS = 2_000_000
 # There are two bands per doubling of a 64-bit bound. This limits the summary that each pass collects.
@@ -36,54 +38,48 @@ def core_numbers(
 ) -> DataFrame:
     """``id, core``, ignoring loops and parallel edges. An isolated vertex has core 0.
 
-    ``upper_bounds`` (``id, core``) speeds the search up if none of its values is too small. A run
+    ``upper_bounds`` (``id, core``) speeds the search up; none of its values may be too small. A run
     given a ``resume_as`` name continues from its last finished pass when started again on the same graph.
     """
-    cores = _lower_bounds(graph, upper_bounds, resume_as, block_rows, lambda _: False).select("id", "core")
+    start = graph.neighbor_counts.selectExpr("id", "degree", "degree AS core")
+    if upper_bounds is not None:
+        known = graph.neighbor_counts.join(upper_bounds, "id", "left")
+        start = materialize(known.selectExpr("id", "degree", "least(degree, core) AS core"))
+    progress = Progress.of(resume_as, graph.ties.select("src", "dst"), "cores")
+    cores = _lower_until_stable(graph, start, progress, block_rows).select("id", "core")
     return graph.for_all_vertices(cores, core=0) if include_isolated else cores
 
 
 def approx_core_numbers(graph: Graph, factor: float = 1.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``id, degree, core_estimate`` for every vertex, within ``factor`` of the truth either way.
 
-    Lowering stops as soon as the bounds divided by ``factor²`` prove to be lower bounds: that is
-    so when every vertex has at least that many neighbours whose own value is as large.
+    Lowering starts from ``degree / factor²``. It cannot end above the core number, nor below that
+    number divided by ``factor²``. With ``factor² > 2`` a vertex falls only after most of its
+    neighbours have, so chains of changes die out in logarithmically many passes on any graph.
     """
     if factor < 1:
         raise ValueError("factor must be at least 1")
-    floor = f"ceil(core / double({factor * factor}))"
-
-    def proven(bounds: DataFrame) -> bool:
-        links = graph.attach(graph.neighbors, bounds.selectExpr("id", f"{floor} AS floor"), "id", "nbr")
-        support = links.groupBy("id", "id_floor").agg(F.expr("count_if(nbr_floor >= id_floor) AS support"))
-        return support.where("support < id_floor").isEmpty()
-
-    bounds = _lower_bounds(graph, None, None, block_rows, proven)
-    estimates = bounds.selectExpr("id", "degree", f"least(core, double({factor}) * {floor}) AS core_estimate")
+    start = graph.neighbor_counts.selectExpr("id", "degree", f"ceil(degree / double({factor * factor})) AS core")
+    floors = _lower_until_stable(graph, start, Progress(graph.spark), block_rows)
+    estimates = floors.selectExpr("id", "degree", f"least(degree, double({factor}) * core) AS core_estimate")
     return graph.for_all_vertices(estimates, degree=0, core_estimate=0.0)
 
 
-def _lower_bounds(
-    graph: Graph,
-    upper_bounds: DataFrame | None,
-    resume_as: str | None,
-    block_rows: int,
-    good_enough: Callable[[DataFrame], bool],
-) -> DataFrame:
-    """Return ``id, degree, core, was``, where ``was`` is the bound that the last pass lowered, if it did."""
-    progress = Progress.of(resume_as, graph.ties.select("src", "dst"), "cores")
+def _lower_until_stable(graph: Graph, start: DataFrame, progress: Progress, block_rows: int) -> DataFrame:
+    """Lower the ``core`` of ``id, degree, core`` rows. ``was`` holds a bound that the last pass lowered."""
     latest = progress.latest()
-    number = int(latest) if latest else 0
-    step = progress.find(latest) if latest else None
-    bounds = step.frame if step else _first_bounds(graph, upper_bounds)
+    number, step = (int(latest), progress.find(latest)) if latest else (0, None)
+    bounds = step.frame if step else start.selectExpr("*", "core AS was")
+    blocks: dict[int, int] = {}
     with graph.lookup.pinned(graph.neighbors, "id") as neighbors:
-        while (blocks := _disturbed_bands(bounds, block_rows)) and not (step and good_enough(bounds)):
+        while blocks := _disturbed_bands(bounds, blocks, block_rows):
             number += 1
+            logger.info("Pass %d: %d blocks in %d bands", number, sum(blocks.values()), len(blocks))
             placed = _place(bounds, blocks)
             active = placed.where("block IS NOT NULL")
             if step and max(blocks.values()) > 1:
                 active = _near_changes(graph, neighbors, placed, active)
-            lowered = bounds.join(_settle(graph, neighbors, placed, active), "id", "left").selectExpr(
+            lowered = graph.lookup.join(bounds, _settle(graph, neighbors, placed, active), "id", "left").selectExpr(
                 "id", "degree", "coalesce(lowered, core) AS core", "if(lowered IS NULL, NULL, core) AS was"
             )
             previous, step = step, progress.step(f"{number:08d}", lowered)
@@ -93,26 +89,22 @@ def _lower_bounds(
     return bounds
 
 
-def _first_bounds(graph: Graph, upper_bounds: DataFrame | None) -> DataFrame:
-    if upper_bounds is None:
-        return graph.neighbor_counts.selectExpr("id", "degree", "degree AS core", "degree AS was")
-    known = graph.neighbor_counts.join(upper_bounds, "id", "left")
-    return materialize(known.selectExpr("id", "degree", "least(degree, core) AS core", "degree AS was"))
-
-
 def _band(bound: str) -> str:
     return f"int(2 * log2({bound}))"
 
 
-def _disturbed_bands(bounds: DataFrame, block_rows: int) -> dict[int, int]:
-    """The bands that a bound fell from, through or into, and the number of blocks each needs."""
+def _disturbed_bands(bounds: DataFrame, last_blocks: dict[int, int], block_rows: int) -> dict[int, int]:
+    """The bands that a bound fell from, through or into, and the number of blocks that each needs.
+
+    A band that was settled as one block has already seen the falls that started in it.
+    """
     moves = bounds.selectExpr(f"{_band('core')} AS band", f"{_band('was')} AS origin", "degree")
     sizes: Counter[int] = Counter()
     disturbed = set()
     for band, origin, size in moves.groupBy("band", "origin").sum("degree").collect():
         sizes[band] += size
         if origin is not None:
-            disturbed.update(range(band, origin + 1))
+            disturbed.update(range(band, origin if last_blocks.get(origin) == 1 else origin + 1))
     return {band: math.ceil(size / block_rows) for band, size in sizes.items() if band in disturbed}
 
 

@@ -42,9 +42,10 @@ def neighbor_pages(graph: Graph) -> DataFrame:
     A page never exceeds a shuffle partition, so a hub's list is sorted by many tasks. Use this form
     where a whole list might not fit in a row. Page numbers give the order only.
     """
-    ranges = graph.half_edges.select("id", "nbr").distinct().repartitionByRange("id", "nbr")
+    links = graph.half_edges.select("id", "nbr")
+    ranges = (links if graph.merged else links.distinct()).repartitionByRange("id", "nbr")
     paged = ranges.withColumn("page", F.spark_partition_id())
-    return paged.groupBy("id", "page").agg(F.expr("sort_array(collect_list(nbr)) AS neighbors"))
+    return paged.groupBy("id", "page").agg(F.expr("sort_array(collect_set(nbr)) AS neighbors"))
 
 
 def neighbor_sets(graph: Graph) -> DataFrame:

@@ -1,9 +1,9 @@
 """Louvain community detection (Blondel et al., 2008) for directed, weighted modularity.
 
-A level starts with every node alone and improves that in sweeps. In a sweep all nodes work out
-their best move at once and a hashed share of them make it. A sweep that fails to raise modularity
-is undone and tried with fewer movers, down to the single best one. Communities then become the
-nodes of the next level. Every level stays on Spark.
+A level starts with every node alone. In a sweep, all nodes work out their best move at once, and a
+hashed share of them then make it. When little is left to gain, communities become the nodes of the
+next level. Each sweep also scores the moves before it: if they did not raise modularity, they are
+tried again with fewer movers, down to the single best one. Every level stays on Spark.
 
 Weights are scaled to whole numbers, so that no sum depends on the order of its terms and a rerun or
 a retried task makes the same moves.
@@ -11,39 +11,39 @@ a retried task makes the same moves.
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.graph import Graph, attach
-from tiescope.plans.lookup import Lookup, lookup_join
+from tiescope.graph import Graph, attach, both_ways, edge_ends, from_both_ends
+from tiescope.plans.lookup import Lookup
 from tiescope.plans.progress import Progress
 from tiescope.plans.scratch import Stored, store
-from tiescope.plans.sizes import size_bound
+
+logger = logging.getLogger(__name__)
 
 # The scaled weights sum to about 2 ** _TOTAL_BITS.
 _TOTAL_BITS = 54
-# The share of willing nodes that move, after none, one and more failed sweeps.
-_MOVING_SHARES = (0.85, 0.4, 0.15, 0.0)
-_SWEEP_METRICS = {"quality": "sum(quality)", "on_offer": "sum(gain)", "keenest": "max(struct(gain, id)).id"}
+# The share of movers is multiplied by these in turn until their moves raise modularity.
+_RETREAT = (1.0, 0.5, 0.2)
 
 
 @dataclass(frozen=True)
 class LouvainSettings:
     """How far to optimise.
 
-    ``resolution`` above 1 favours smaller communities. A level ends after ``max_sweeps``, or once
-    the moves on offer promise less than ``level_tolerance`` of what the level has gained; the next
-    level picks up most of the rest. The search ends after ``max_levels``, or once the moves on offer
-    would raise modularity by less than the fraction ``tolerance``.
+    ``resolution`` above 1 favours smaller communities. The search ends once the moves on offer at
+    the start of a level would raise modularity by less than the fraction ``tolerance``, or after
+    ``max_levels``. A level ends after ``max_sweeps`` at the latest.
     """
 
     resolution: float = 1.0
-    tolerance: float = 1e-3
-    level_tolerance: float = 0.1
-    max_sweeps: int = 16
+    tolerance: float = 3e-3
+    max_sweeps: int = 30
     max_levels: int = 32
 
 
@@ -66,138 +66,190 @@ def louvain_hierarchy(graph: Graph, settings: LouvainSettings | None = None, res
 
 def _levels_by_vertex(graph: Graph, settings: LouvainSettings, resume_as: str | None) -> DataFrame:
     """``id`` and one community column per level; at least one, even if everyone stays alone."""
+    edges = store(graph.edges.where("w_fwd + w_bwd > 0"), total="sum(w_fwd + w_bwd)")
+    groupings = _Search(edges, graph.lookup, settings, resume_as).run() if edges.rows else []
+    edges.discard()
     levels = graph.vertices.selectExpr("id", "id AS node")
-    names = []
-    for grouping in _groupings(graph, settings, resume_as):
-        names.append(f"level_{len(names) + 1}")
-        joined = lookup_join(levels, grouping.frame.toDF("node", "community"), "node", "left", size=grouping.size)
-        community = F.coalesce("community", "node")
-        levels = joined.withColumns({names[-1]: community, "node": community}).drop("community")
+    names = [f"level_{number}" for number in range(1, len(groupings) + 1)]
+    for name, (grouping, node_count) in zip(names, groupings):
+        joined = Lookup(levels.select("node"), node_count).join(levels, grouping.toDF("node", "name"), "node", "left")
+        levels = joined.withColumns(dict.fromkeys([name, "node"], F.coalesce("name", "node"))).drop("name")
     return levels.select("id", *(names or ["node"]))
 
 
-def _groupings(graph: Graph, settings: LouvainSettings, resume_as: str | None) -> list[Stored]:
-    """One ``id, community`` table per level, over the nodes of that level."""
-    edges = store(graph.edges.where("w_fwd + w_bwd > 0"), total="sum(w_fwd + w_bwd)")
-    if not edges.rows:
-        return []
-    shift = _TOTAL_BITS - round(math.log2(edges.metrics["total"]))
-    scaled = "ceil({0} * pow(2, {1}) * pow(2, {2})) AS {0}"
-    links = graph.with_edges(edges.frame).half_edges.selectExpr(
-        "id", "nbr", *(scaled.format(name, shift // 2, shift - shift // 2) for name in ("w_out", "w_in"))
-    )
-    progress = Progress.of(resume_as, links, "louvain", settings)
-    lookup, source = graph.lookup, edges
-    groupings: list[Stored] = []
-    while len(groupings) < settings.max_levels:
-        name = f"level-{len(groupings) + 1:03d}"
-        counted = {"communities": "count_if(id = community)"}
-        grouping = progress.find(name, **counted) or _Level(name, links, lookup, settings, progress).group(counted)
-        if grouping is None:
-            break
-        groupings.append(grouping)
-        moved = attach(lookup, links, grouping.frame, "id", "nbr")
-        contracted = moved.groupBy("id_community", "nbr_community").sum("w_out", "w_in").toDF(*links.columns)
-        previous, source = source, store(contracted)
-        previous.discard()
-        links = source.frame
-        lookup = Lookup(links.select("id"), grouping.metrics["communities"])
-    source.discard()
-    return groupings
+@dataclass(frozen=True)
+class _Level:
+    """A level's ``src, dst, weight`` pairs. Every node is in one, if only with itself at weight 0."""
 
+    number: int
+    pairs: DataFrame
+    lookup: Lookup
 
-class _Level:
-    """The sweeps over one level's ``id, nbr, w_out, w_in`` links, which hold each edge from both ends."""
 
-    def __init__(self, name: str, links: DataFrame, lookup: Lookup, settings: LouvainSettings, progress: Progress):
-        self._name = name
-        self._links = links
-        self._lookup = lookup
+class _Search:
+    """One run. Its steps are numbered, so a resumed run reads the finished ones and decides as before."""
+
+    def __init__(self, edges: Stored, lookup: Lookup, settings: LouvainSettings, resume_as: str | None):
+        shift = _TOTAL_BITS - round(math.log2(edges.metrics["total"]))
+        scale = f"pow(2, {shift // 2}) * pow(2, {shift - shift // 2})"
+        scaled = edges.frame.selectExpr("src", "dst", *(f"ceil({w} * {scale}) AS {w}" for w in ("w_fwd", "w_bwd")))
+        volumes = from_both_ends(scaled).groupBy("id").sum("w_out", "w_in").toDF("id", "sent", "received")
+        self._vertices = store(volumes, total="sum(sent)")
+        self._total = self._vertices.metrics["total"]
+        self._first = _Level(1, scaled.selectExpr("src", "dst", "if(src = dst, 0, w_fwd + w_bwd) AS weight"), lookup)
         self._settings = settings
-        self._progress = progress
-        volumes = links.groupBy("id").agg(F.expr("sum(w_out) AS sent"), F.expr("sum(w_in) AS received"))
-        self._nodes = store(volumes, total="sum(sent)")
-        self._sweeps: list[Stored] = []
-
-    def group(self, metrics: dict[str, str]) -> Stored | None:
-        """The level's ``id, community`` table, or nothing if no move is worth making."""
-        with self._lookup.pinned(self._links, "nbr") as links:
-            best = self._optimise(links)
-        grouping = None
-        if best is not self._sweeps[0]:
-            members = best.frame.select("id", "community")
-            names = members.groupBy("community").agg(F.expr("min(id) AS name"))
-            named = lookup_join(members, names, "community", size=size_bound(names, best.rows))
-            grouping = self._progress.step(self._name, named.selectExpr("id", "name AS community"), **metrics)
-        for table in (self._nodes, *self._sweeps):
-            table.discard()
-        return grouping
-
-    def _optimise(self, links: DataFrame) -> Stored:
-        alone = self._nodes.frame.selectExpr("*", "id AS community", "sent AS all_sent", "received AS all_received", "1L AS size")
-        first = best = self._sweep(links, alone)
-        failures = 0
-        while failures < len(_MOVING_SHARES) and len(self._sweeps) <= self._settings.max_sweeps:
-            gained = best.metrics["quality"] - first.metrics["quality"]
-            enough = max(self._settings.level_tolerance * gained, self._settings.tolerance * best.metrics["quality"], 0)
-            if best.metrics["on_offer"] <= enough:
-                break
-            tried = self._sweep(links, self._move(best, _MOVING_SHARES[failures]))
-            if tried.metrics["quality"] > best.metrics["quality"] + self._nodes.rows:
-                best = tried
-            else:
-                failures += 1
-        return best
-
-    def _move(self, offers: Stored, share: float) -> DataFrame:
-        """Make a share of the moves on offer, and total the communities that result."""
-        drawn = f"may_move AND pmod(xxhash64(id, '{self._name}', {len(self._sweeps)}), 1000) < {int(share * 1000)}"
-        moves = f"gain > 0 AND (({drawn}) OR id = bigint('{offers.metrics['keenest']}'))"
-        members = offers.frame.selectExpr("id", "sent", "received", f"if({moves}, target, community) AS community")
-        totals = members.groupBy("community").agg(
-            F.expr("sum(sent) AS all_sent"), F.expr("sum(received) AS all_received"), F.expr("count(*) AS size")
-        )
-        return lookup_join(members, totals, "community", size=size_bound(totals, offers.rows))
+        self._progress = Progress.of(resume_as, scaled, "louvain", settings)
+        self._steps: list[Stored] = []
+        self._groupings: list[tuple[DataFrame, Stored]] = []
+
+    def run(self) -> list[tuple[DataFrame, int]]:
+        """For each level, its nodes with the names of their communities, and the number of nodes."""
+        upcoming = self._first, None
+        while upcoming and len(self._groupings) < self._settings.max_levels:
+            upcoming = self._optimise(*upcoming)
+        for table in (self._vertices, *self._steps):
+            if not any(table is source for _, source in self._groupings):
+                table.discard()
+        return [(members.select("id", "name"), source.rows) for members, source in self._groupings]
+
+    def _optimise(self, level: _Level, start: Stored | None) -> tuple[_Level, Stored] | None:
+        """Record the level's grouping, and return the next level with its first sweep unless the search is over."""
+        if start and not self._worth_a_level(start):
+            return None
+        with level.lookup.pinned(both_ways(level.pairs), "nbr") as links:
+            best = start = start or self._sweep(level, links, _alone(self._vertices.frame))
+            # Each node's part of the quality is cut to a whole number, so smaller differences mean nothing.
+            noise = 2 * start.rows
+            for sweeps in range(self._settings.max_sweeps if self._worth_a_level(start) else 0):
+                closing = sweeps + 1 == self._settings.max_sweeps or self._nearly_done(best)
+                for members in self._proposals(level, best, sweeps):
+                    if not closing:
+                        tried = self._sweep(level, links, members)
+                        if _quality(tried) > _quality(best):
+                            best = tried
+                            break
+                        continue
+                    following, tried = self._contract(level, members)
+                    if _quality(tried) > max(_quality(best) - noise, _quality(start) + noise):
+                        self._groupings.append((members, best))
+                        return following, tried
+                else:
+                    break
+        if _quality(best) > _quality(start) + noise:
+            self._groupings.append((_after_moves(best, "false"), best))
+        return None
+
+    def _worth_a_level(self, start: Stored) -> bool:
+        return start.metrics["on_offer"] > self._settings.tolerance * max(_quality(start), 0)
+
+    def _nearly_done(self, offers: Stored) -> bool:
+        """Whether to leave the remaining moves to the next level.
+
+        Where communities are clear, merging repairs what a short level missed. Where they are faint
+        it does not, so the bar falls steeply with modularity.
+        """
+        return offers.metrics["on_offer"] / self._total <= max(_quality(offers) / self._total, 0) ** 3
 
-    def _sweep(self, links: DataFrame, members: DataFrame) -> Stored:
-        """Score a grouping and find each node's best move in it.
+    def _proposals(self, level: _Level, offers: Stored, sweeps: int) -> Iterator[DataFrame]:
+        """Groupings that make ever fewer of the moves on offer, and last only the best.
 
-        ``quality`` and ``gain`` are in units of weight: divided by the total, they are a node's part
-        of the modularity and the rise that its move would bring.
+        Moves made together can work against each other. That is likelier in a level that drags on,
+        and among the densely linked nodes of a higher level with low modularity.
         """
-        rate = f"double('{self._settings.resolution / self._nodes.metrics['total']}')"
-        pulls = (
-            attach(self._lookup, links, members, "nbr")
-            .groupBy("id", "nbr_community", "nbr_all_sent", "nbr_all_received", "nbr_size")
-            .agg(F.expr("sum(if(id = nbr, 0, w_out + w_in)) AS pull"), F.expr("sum(w_out) AS flow"))
-        )
-        score = f"pull - {rate} * (double(sent) * nbr_all_received + double(received) * nbr_all_sent)"
-        # Two lone nodes would only trade places, so the lighter one joins the heavier.
-        heavier = "(nbr_all_sent + nbr_all_received, xxhash64(nbr_community)) > (sent + received, xxhash64(community))"
-        offer = (
-            f"struct({score} AS score, xxhash64(nbr_community) AS draw, nbr_community AS target,"
-            f" size > 1 OR nbr_size > 1 OR {heavier} AS may_move)"
+        share = max(0.95 * 0.9 ** max(sweeps - 2, 0), 0.5)
+        if level.number > 1:
+            share *= min(max(1.6 * _quality(offers) / self._total, 0.3), 1)
+        for retreat in _RETREAT:
+            draw = f"pmod(xxhash64(id, 'step {len(self._steps)}'), 1000)"
+            yield _after_moves(offers, f"may_move AND {draw} < {int(1000 * share * retreat)}")
+        yield _after_moves(offers, f"id = bigint('{offers.metrics['keenest']}')")
+
+    def _contract(self, level: _Level, members: DataFrame) -> tuple[_Level, Stored]:
+        """The level whose nodes are these communities, and its first sweep."""
+        named = attach(level.lookup, level.pairs, members.select("id", "name"), "src", "dst").selectExpr(
+            "least(src_name, dst_name) AS src",
+            "greatest(src_name, dst_name) AS dst",
+            "if(src_name = dst_name, 0, weight) AS weight",
         )
-        weighed = (
-            self._lookup.join(pulls, members, "id")
-            .groupBy(*members.columns)
-            .agg(
-                F.expr(f"max({offer}) FILTER (WHERE nbr_community <> community) AS best"),
-                F.expr("sum(if(nbr_community = community, pull, 0)) AS home_pull"),
-                F.expr("sum(if(nbr_community = community, flow, 0)) AS home_flow"),
-            )
-        )
-        staying = f"home_pull - {rate} * (double(sent) * (all_received - received) + double(received) * (all_sent - sent))"
-        offers = weighed.selectExpr(
-            "id",
-            "sent",
-            "received",
-            "community",
-            "best.target",
-            "best.may_move",
-            f"greatest(bigint(best.score - ({staying})), 0) AS gain",
-            f"home_flow - bigint({rate} * sent * all_received) AS quality",
+        volumes = members.selectExpr("name AS src", "name AS dst", "0L AS weight", "sent", "received")
+        merged = named.unionByName(volumes, allowMissingColumns=True).groupBy("src", "dst")
+        table = self._step(merged.sum("weight", "sent", "received").toDF(*volumes.columns), nodes="count(sent)")
+        pairs = table.frame.select("src", "dst", "weight")
+        following = _Level(level.number + 1, pairs, Lookup(edge_ends(pairs), table.metrics["nodes"]))
+        nodes = table.frame.where("sent IS NOT NULL").selectExpr("src AS id", "sent", "received")
+        return following, self._sweep(following, both_ways(pairs), _alone(nodes))
+
+    def _sweep(self, level: _Level, links: DataFrame, members: DataFrame) -> Stored:
+        offers = _offers(level.lookup, links, members, self._settings.resolution / self._total)
+        swept = self._step(offers, quality="sum(quality) DIV 2", on_offer="sum(gain)", keenest="max(struct(gain, id)).id")
+        logger.info("Level %d, %d nodes: modularity %.5f", level.number, swept.rows, _quality(swept) / self._total)
+        return swept
+
+    def _step(self, frame: DataFrame, **metrics: str) -> Stored:
+        self._steps.append(self._progress.step(f"{len(self._steps):05d}", frame, **metrics))
+        return self._steps[-1]
+
+
+def _quality(offers: Stored) -> int:
+    """The modularity of the swept grouping, times the total weight."""
+    return offers.metrics["quality"]
+
+
+def _alone(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("*", "id AS community", "sent AS all_sent", "received AS all_received", "true AS lone")
+
+
+def _after_moves(offers: Stored, moving: str) -> DataFrame:
+    """The nodes once the chosen ones have moved, each with its community's totals and name."""
+    community = f"if(gain > 0 AND ({moving}), target, community) AS community"
+    members = offers.frame.selectExpr("id", "sent", "received", community)
+    totals = members.groupBy("community").agg(
+        F.expr("sum(sent) AS all_sent"),
+        F.expr("sum(received) AS all_received"),
+        F.expr("count(*) = 1 AS lone"),
+        F.expr("min(id) AS name"),
+    )
+    return Lookup(members.select("community"), offers.rows).join(members, totals, "community")
+
+
+def _offers(lookup: Lookup, links: DataFrame, members: DataFrame, rate: float) -> DataFrame:
+    """Each node's best move with its ``gain``, and twice its part of the grouping's ``quality``.
+
+    ``pull`` is the weight between a node and a community, and ``rate`` turns a product of volumes
+    into the weight that chance would put there.
+    """
+    rate = f"double('{rate}')"
+    pulls = (
+        attach(lookup, links, members.drop("sent", "received", "name"), "nbr")
+        .groupBy("id", "nbr_community", "nbr_all_sent", "nbr_all_received", "nbr_lone")
+        .agg(F.expr("sum(weight) AS pull"))
+    )
+    score = f"pull - {rate} * (double(sent) * nbr_all_received + double(received) * nbr_all_sent)"
+    # Two lone nodes would only trade places, so the lighter one joins the heavier.
+    heavier = "(nbr_all_sent + nbr_all_received, xxhash64(nbr_community)) > (sent + received, xxhash64(community))"
+    offer = (
+        f"struct({score} AS score, xxhash64(nbr_community) AS draw, nbr_community AS target,"
+        f" NOT (lone AND nbr_lone) OR {heavier} AS may_move)"
+    )
+    home_chance = f"{rate} * (double(sent) * (all_received - received) + double(received) * (all_sent - sent))"
+    weighed = (
+        lookup.join(pulls, members.drop("name"), "id")
+        .groupBy("id")
+        .agg(
+            *(F.expr(f"max({name}) AS {name}") for name in ("sent", "received", "community")),
+            F.expr(f"max({offer}) FILTER (WHERE nbr_community <> community) AS best"),
+            F.expr(f"sum(if(nbr_community = community, pull, 0)) - max({home_chance}) AS staying"),
+            F.expr("sum(if(nbr_community = community, 0, pull)) AS cut"),
+            F.expr(f"max(bigint({rate} * sent * all_received)) AS expected"),
         )
-        step = f"{self._name}-sweep-{len(self._sweeps):03d}"
-        self._sweeps.append(self._progress.step(step, offers, **_SWEEP_METRICS))
-        return self._sweeps[-1]
+    )
+    return weighed.selectExpr(
+        "id",
+        "sent",
+        "received",
+        "community",
+        "best.target",
+        "best.may_move",
+        "greatest(bigint(best.score - staying), 0) AS gain",
+        "2 * (sent - expected) - cut AS quality",
+    )

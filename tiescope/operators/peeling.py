@@ -1,4 +1,4 @@
-"""Dense parts of a network, found by removing what is too weakly held until nothing more goes."""
+"""Dense parts of a network, found by removing weakly held vertices until no more go."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.graph import Graph, both_ways
-from tiescope.operators.triangles import sides, sorted_corners, triangles
-from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import store
 from tiescope.plans.sizes import size_bound
 
@@ -40,31 +38,6 @@ def strength_core(graph: Graph, min_strength: float) -> DataFrame:
     return both_ways(inside).groupBy("id").agg(F.expr("sum(weight) AS strength"), F.expr("count(*) AS degree"))
 
 
-def k_truss(graph: Graph, k: int) -> DataFrame:
-    """``src, dst, support``: the largest set of ties in which each lies in ``k - 2`` triangles of the set.
-
-    Triangles are listed once. Each pass then drops those with a weak side.
-    """
-    if k < 3:
-        raise ValueError("k must be at least 3")
-    weak = f"support < {k - 2}"
-    standing = store(sorted_corners(triangles(graph)))
-    lookup = Lookup(sides(standing.frame))
-    while True:
-        counted = sides(standing.frame).groupBy("src", "dst").agg(F.expr("count(*) AS support"))
-        support = store(counted, weak=f"count_if({weak})")
-        if not support.metrics["weak"]:
-            standing.discard()
-            return support.frame
-        doomed = support.frame.where(weak).select("src", "dst")
-        remaining = standing.frame
-        for side in (("a", "b"), ("a", "c"), ("b", "c")):
-            remaining = lookup.join(remaining, doomed.toDF(*side), side, "left_anti", size_bound(doomed, support.metrics["weak"]))
-        previous, standing = standing, store(remaining)
-        previous.discard()
-        support.discard()
-
-
 def _peel(graph: Graph, links: DataFrame, threshold: str) -> DataFrame:
     """``id, total`` for the vertices whose ``amount`` over links to other survivors reaches ``threshold``.
 

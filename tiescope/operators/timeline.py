@@ -18,7 +18,9 @@ from tiescope.operators.components import chain_ends
 from tiescope.operators.louvain import LouvainSettings, louvain
 from tiescope.operators.triangles import cohesion
 from tiescope.plans.lookup import lookup_join
-from tiescope.plans.scratch import materialize, store
+from tiescope.plans.scratch import Stored, materialize, store
+
+_COMMUNITY = ["week_start", "community"]
 
 
 def weekly_measures(events: DataFrame, weeks: Collection[datetime.date] | None = None) -> DataFrame:
@@ -80,51 +82,36 @@ def track_communities(assignments: DataFrame, min_share: float = 0.3) -> DataFra
     ``formed`` if nothing leads to it, and otherwise ``grew``, ``shrank`` or ``continued``. ``fate``
     is ``splits``, ``merges``, ``dissolves`` or ``continues`` likewise, and null in the last week.
     """
-    members = store(assignments, last_week="string(max(week_start))")
-    groups = store(members.frame.groupBy("week_start", "community").agg(F.expr("count(*) AS members")))
-    earlier = members.frame.selectExpr("date_add(week_start, 7) AS week_start", "id", "community AS before")
-    flows = materialize(
-        earlier.join(members.frame, ["week_start", "id"]).groupBy("week_start", "before", "community").count()
-    )
-    backward = _strongest(flows.selectExpr("week_start", "community", "before AS other", "count"), groups.frame, min_share)
-    forward = _strongest(
-        flows.selectExpr("date_sub(week_start, 7) AS week_start", "before AS community", "community AS other", "count"),
-        groups.frame,
-        min_share,
-    )
-    key = ["week_start", "community"]
-    linked = materialize(
-        groups.frame.join(_with_rivals(backward, "parent", "siblings"), key, "left")
-        .join(_with_rivals(forward, "heir", "partners"), key, "left")
-        .join(_chosen_by(backward, -7, "children"), key, "left")
-        .join(_chosen_by(forward, 7, "sources"), key, "left")
-    )
-    parents = linked.selectExpr(
-        "date_add(week_start, 7) AS week_start", "community AS parent", "members AS parent_members", "heir AS parent_heir"
-    )
-    orphans = linked.where("parent IS NULL")
-    descended = lookup_join(linked.where("parent IS NOT NULL"), parents, ["week_start", "parent"], size=2 * groups.size)
-    described = materialize(descended.unionByName(orphans, allowMissingColumns=True))
-    node = "named_struct('week', {}, 'community', {})"
-    own, inherited = node.format("week_start", "community"), node.format("date_sub(week_start, 7)", "parent")
-    tracks = chain_ends(described.selectExpr(f"{own} AS id", f"if(parent_heir = community, {inherited}, {own}) AS target"))
-    firsts = tracks.frame.selectExpr(
-        "id.week AS week_start", "id.community", "target.week AS first_week", "target.community AS first_community"
+    choices = store(_parents_and_heirs(assignments, min_share), last_week="string(max(week_start))")
+    chosen = choices.frame.selectExpr(
+        "stack(2, date_sub(week_start, 7), parent, 1, 0, date_add(week_start, 7), heir, 0, 1)"
+        " AS (week_start, community, child, source)"
     )
-    is_last = F.col("week_start") == F.lit(members.metrics["last_week"]).cast("date")
-    return described.join(firsts, key).withColumn("is_last", is_last).selectExpr(
-        *key,
+    counts = chosen.groupBy(*_COMMUNITY).sum("child", "source").toDF(*_COMMUNITY, "children", "sources")
+    groups = store(choices.frame.join(counts, _COMMUNITY, "left").fillna({"children": 0, "sources": 0}))
+    related = materialize(_with_relative(_with_relative(groups.frame, groups, "parent", -7), groups, "heir", 7))
+
+    own, inherited = "struct(week_start, community)", "struct(date_sub(week_start, 7) AS week_start, parent AS community)"
+    tracks = chain_ends(related.selectExpr(f"{own} AS id", f"if(parent_heir = community, {inherited}, {own}) AS target"))
+    firsts = tracks.frame.select("id.*", "target.*").toDF(*_COMMUNITY, "first_week", "first_community")
+    return related.join(firsts, _COMMUNITY).selectExpr(
+        *_COMMUNITY,
         "members",
         "first_week",
         "first_community",
         "parent",
         "heir",
-        """CASE WHEN sources > 1 THEN 'merged' WHEN siblings > 1 THEN 'split'
-                WHEN parent IS NULL THEN if(sources = 1, 'grew', 'formed')
-                WHEN members > parent_members THEN 'grew' WHEN members < parent_members THEN 'shrank'
+        """CASE WHEN sources > 1 THEN 'merged'
+                WHEN parent_children > 1 THEN 'split'
+                WHEN parent IS NULL AND sources = 0 THEN 'formed'
+                WHEN parent IS NULL OR members > parent_members THEN 'grew'
+                WHEN members < parent_members THEN 'shrank'
                 ELSE 'continued' END AS origin""",
-        """CASE WHEN is_last THEN NULL WHEN children > 1 THEN 'splits' WHEN partners > 1 THEN 'merges'
-                WHEN heir IS NULL AND children IS NULL THEN 'dissolves' ELSE 'continues' END AS fate""",
+        f"""CASE WHEN string(week_start) = '{choices.metrics["last_week"]}' THEN NULL
+                WHEN children > 1 THEN 'splits'
+                WHEN heir_sources > 1 THEN 'merges'
+                WHEN heir IS NULL AND children = 0 THEN 'dissolves'
+                ELSE 'continues' END AS fate""",
     )
 
 
@@ -133,21 +120,30 @@ def _weekly_contacts(events: DataFrame) -> DataFrame:
     return unordered_pairs(dated, "week_start")
 
 
-def _strongest(flows: DataFrame, groups: DataFrame, min_share: float) -> DataFrame:
-    """``week_start, community, other``: each community's largest flow, where that is large enough."""
-    best = flows.groupBy("week_start", "community").agg(F.expr("min(struct(-count AS rank, other)) AS best"))
-    large = best.join(groups, ["week_start", "community"]).where(f"-best.rank >= greatest(2, {min_share} * members)")
-    return materialize(large.select("week_start", "community", "best.other"))
-
-
-def _with_rivals(choices: DataFrame, choice: str, rivals: str) -> DataFrame:
-    """Each community's choice, and how many communities made that same choice."""
-    counts = store(choices.groupBy("week_start", "other").count())
-    joined = lookup_join(choices, counts.frame, ["week_start", "other"], size=counts.size)
-    return joined.selectExpr("week_start", "community", f"other AS {choice}", f"count AS {rivals}")
+def _parents_and_heirs(assignments: DataFrame, min_share: float) -> DataFrame:
+    """``week_start, community, members, parent, heir``. The window holds one row per week of an id."""
+    weeks = "OVER (PARTITION BY id ORDER BY week_start)"
+    moves = assignments.selectExpr(
+        *_COMMUNITY,
+        f"if(lag(week_start) {weeks} = date_sub(week_start, 7), lag(community) {weeks}, NULL) AS before",
+        f"if(lead(week_start) {weeks} = date_add(week_start, 7), lead(community) {weeks}, NULL) AS after",
+    )
+    flows = moves.selectExpr(*_COMMUNITY, "stack(2, 'parent', before, 'heir', after) AS (role, other)")
+    largest = "min(struct(-count AS rank, other)) FILTER (WHERE role = '{0}' AND other IS NOT NULL) AS {0}"
+    enough = f"if(-{{0}}.rank >= greatest(2, {min_share} * members), {{0}}.other, NULL) AS {{0}}"
+    roles = ("parent", "heir")
+    return (
+        flows.groupBy(*flows.columns)
+        .count()
+        .groupBy(*_COMMUNITY)
+        .agg(F.expr("sum(count) DIV 2 AS members"), *(F.expr(largest.format(role)) for role in roles))
+        .selectExpr(*_COMMUNITY, "members", *(enough.format(role) for role in roles))
+    )
 
 
-def _chosen_by(choices: DataFrame, days: int, name: str) -> DataFrame:
-    """How many communities chose each community of the week that lies ``days`` from their own."""
-    chosen = choices.selectExpr(f"date_add(week_start, {days}) AS week_start", "other AS community")
-    return chosen.groupBy("week_start", "community").agg(F.count("*").alias(name))
+def _with_relative(rows: DataFrame, groups: Stored, role: str, days: int) -> DataFrame:
+    """Add the figures of each community's parent or heir, which lies ``days`` from it, as ``<role>_*``."""
+    figures = (f"{name} AS {role}_{name}" for name in ("members", "heir", "children", "sources"))
+    relatives = groups.frame.selectExpr(f"date_sub(week_start, {days}) AS week_start", f"community AS {role}", *figures)
+    found = lookup_join(rows.where(f"{role} IS NOT NULL"), relatives, ["week_start", role], size=groups.size)
+    return found.unionByName(rows.where(f"{role} IS NULL"), allowMissingColumns=True)

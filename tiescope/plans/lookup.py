@@ -85,14 +85,10 @@ class Lookup:
         them and the table is always safe to broadcast.
         """
         slots = PIECES_PER_PARTITION * shuffle_partitions(self._spark)
-        columns = self._keys.columns
-        seen = store(self._keys.sample(DETECTION_SHARE, seed=0).groupBy(*columns).count(), total="sum(count)")
-        piece = max((seen.metrics["total"] or 0) / slots, MIN_SIGHTINGS)
-        frequent = store(
-            seen.frame.where(f"count > {piece}").selectExpr(*columns, f"int(ceil(count / {piece})) AS _pieces")
-        )
-        seen.discard()
-        return frequent
+        seen = self._keys.sample(DETECTION_SHARE, seed=0).groupBy(*self._keys.columns).count()
+        piece = seen.selectExpr(f"greatest(sum(count) / {slots}, {MIN_SIGHTINGS})").scalar()
+        pieces = seen.withColumn("_pieces", F.ceil(F.col("count") / piece).cast("int"))
+        return store(pieces.where("_pieces > 1").drop("count"))
 
     def _with_pieces(self, frame: DataFrame, key: list[str]) -> DataFrame:
         return frame.join(F.broadcast(self._frequent.frame.toDF(*key, "_pieces")), key, "left")

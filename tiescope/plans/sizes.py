@@ -31,16 +31,16 @@ def size_bound(table: DataFrame, rows: float) -> float:
 
 def measured_size(table: DataFrame) -> str:
     """A SQL aggregate for the bytes that the rows of ``table`` take in memory."""
-    widths = [str(_WORD)]
+    fixed, varying = _WORD, []
     for field in table.schema:
         kind, column = field.dataType, f"`{field.name}`"
         if isinstance(kind, (T.StringType, T.BinaryType)):
-            widths.append(f"{2 * _WORD} + coalesce(octet_length({column}), 0)")
+            varying.append(f"{2 * _WORD} + octet_length({column})")
         elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _ONE_WORD_TYPES):
-            widths.append(f"{_WORD}L * (3 + coalesce(array_size({column}), 0))")
+            varying.append(f"{_WORD}L * (3 + array_size({column}))")
         else:
-            widths.append(f"double('{_fixed_width(kind)}')")
-    return f"coalesce(sum(0D + {' + '.join(widths)}), 0)"
+            fixed += _fixed_width(kind)
+    return " + ".join([f"nanvl(count(*) * double('{fixed}'), 0)", *(f"coalesce(sum({part}), 0)" for part in varying)])
 
 
 def fits_broadcast(spark: SparkSession, size: float) -> bool:
@@ -57,6 +57,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _fixed_width(kind: T.DataType) -> float:
+    if isinstance(kind, T.StructType):
+        return 2 * _WORD + sum(_fixed_width(field.dataType) for field in kind)
     if isinstance(kind, T.DecimalType):
         return 3 * _WORD
     return _WORD if isinstance(kind, _ONE_WORD_TYPES) else math.inf

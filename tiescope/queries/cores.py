@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiescope.jobs.refresh import StoredCoreNumbers
-from tiescope.operators import cores, peeling
+from tiescope.operators import cores, peeling, truss
 from tiescope.operators.components import connected_components
 from tiescope.plans.scratch import new_folder
 from tiescope.queries import sql
+from tiescope.sources.sinks import write_graph
 from tiescope.sources.tables import Tables
 
 
@@ -30,9 +31,10 @@ def core_numbers_connected(spark: SparkSession, data_dir: str) -> DataFrame:
 CONNECTED_CORE_NUMBERS_SQL = sql.statement(sql.GRAPH, sql.CORES, "SELECT * FROM cores")
 
 
-def k_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """List the ties of the k-core, with each end's number of contacts inside it."""
+def k_core(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5) -> DataFrame:
+    """Store the k-core with its members' labels, and list its ties with each end's contacts inside it."""
     core = peeling.k_core(Tables(spark, data_dir).unweighted_graph(), k)
+    core = write_graph(core, output or new_folder(spark, "core"))
     inner_degrees = core.vertices.selectExpr("id", "core_degree AS degree")
     return core.attach(core.edges.select("src", "dst"), inner_degrees, "src", "dst")
 
@@ -82,7 +84,7 @@ STRENGTH_CORE_SQL = sql.statement(
 
 def k_truss(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Keep only the ties backed by ``k - 2`` shared contacts among the ties kept."""
-    return peeling.k_truss(Tables(spark, data_dir).unweighted_graph(), k)
+    return truss.k_truss(Tables(spark, data_dir).unweighted_graph(), k)
 
 
 FOUR_TRUSS_SQL = sql.statement(

@@ -10,7 +10,7 @@ from tiescope.operators import build
 from tiescope.operators.audit import audit_inputs
 from tiescope.plans.scratch import new_folder
 from tiescope.queries import sql
-from tiescope.sources.sinks import write_table
+from tiescope.sources.sinks import write_graph, write_table
 from tiescope.sources.tables import Tables
 
 
@@ -97,10 +97,10 @@ RAW_GRAPH_SQL = sql.statement(
 )
 
 
-def labelled_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restrict the graph to the members with a real label, and list the edges between them."""
-    graph = Tables(spark, data_dir).weighted_graph()
-    return build.labelled_edges(build.subgraph(graph, f"label <> '{build.UNDECLARED_LABEL}'"))
+def labelled_subgraph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the graph of all members with a real label, and list the edges between them."""
+    kept = build.subgraph(Tables(spark, data_dir).weighted_graph(), f"label <> '{build.UNDECLARED_LABEL}'")
+    return build.labelled_edges(write_graph(kept, output or new_folder(spark, "subgraph")))
 
 
 LABELLED_SUBGRAPH_SQL = sql.statement(sql.GRAPH, sql.with_labels("edges") + " WHERE a.label <> '-1' AND b.label <> '-1'")

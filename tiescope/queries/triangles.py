@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiescope.jobs.refresh import StoredTriangleCounts
 from tiescope.operators import leaders, triangles
 from tiescope.operators.build import build_graph
-from tiescope.operators.contacts import similar_pairs
+from tiescope.operators.similarity import similar_pairs
 from tiescope.plans.scratch import new_folder
 from tiescope.queries import sql
 from tiescope.sources.tables import Tables

@@ -42,9 +42,9 @@ class Delivery:
     @classmethod
     def parse(cls, lines: Mapping[str, DataFrame], weight_index: int = WEIGHT_INDEX) -> Delivery:
         """Parse frames from ``located_lines``, keyed by ``vertex``, ``arc`` or ``community``."""
-        parsed = check_lines(lines, weight_index).withColumns(
-            {"position": F.monotonically_increasing_id(), "line": F.expr("if(reason IS NULL, NULL, line)")}
-        )
+        places = {"file": F.xxhash64("kind", "file_name"), "position": F.monotonically_increasing_id()}
+        evidence = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in ("file_name", "line")}
+        parsed = check_lines(lines, weight_index).withColumns({**places, **evidence})
         return cls(store(parsed, rejected="count(reason)"))
 
     @property
@@ -74,9 +74,9 @@ class Delivery:
         A large file is read in blocks by many tasks. A line's number is its position in its block
         plus the lengths of the blocks before it, so the window sees one row per block.
         """
-        key = ["kind", "file_name", "block"]
+        key = ["file", "block"]
         blocks = self._parsed.frame.groupBy(*key).agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
-        blocks = blocks.withColumn("last_no", F.sum("lines").over(Window.partitionBy(*key[:2]).orderBy("block")))
+        blocks = blocks.withColumn("last_no", F.sum("lines").over(Window.partitionBy("file").orderBy("block")))
         numbered = self._parsed.frame.where("reason IS NOT NULL").join(blocks, key)
         return numbered.withColumn("line_no", F.expr("last_no - (last - position)")).select(*REJECTED_COLUMNS)
 
