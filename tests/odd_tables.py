@@ -15,6 +15,7 @@ from tiescope.sources.tables import SCHEMAS
 
 HUB = 7
 _LABELS = [None, "", "-1", " padded ", "a,b", 'say "hi"', "two\nlines", "Zoë", "名前", "\U0001f600", "～", "plain"]
+_LINE_LABELS = ["-1", "b", ",x", "a,"]
 _ODD_WEIGHTS = [None, 0.0, -0.0, -3.5, math.nan, math.inf, -math.inf]
 _ODD_LINES = ["", ",,", "# note", "1", "1,", " 1,2", "1, 2", "1,2,5", "1,2,x,,5", "1,2,x,NaN", "1,2,x,1e999", "1;2"]
 
@@ -72,7 +73,7 @@ def odd_rows(seed: int = 5) -> dict[str, list]:
         "pair_outcomes": [
             (number, src, dst or src, draw.choice([True, False, None])) for number, (src, dst) in enumerate(pairs(300))
         ],
-        "vertex_lines": lines("vertices", [f"{member},{draw.choice(['-1', 'b', ',x', 'a,'])}" for member in members * 2]),
+        "vertex_lines": lines("vertices", [f"{member},{draw.choice(_LINE_LABELS)}" for member in members * 2]),
         "arc_lines": lines("arcs", [f"{src},{dst},tag,{weight()}" for src, dst in pairs(2000)] + ["+01,-2,,"]),
         "community_lines": lines("groups", [f"{member},{group}" for member, group in memberships([1, 2, 3])]),
         "part": [(part,) for part in range(380)],

@@ -32,7 +32,8 @@ def arcs_of(spark, arcs):
 
 def graph_of(spark, arcs, isolated=(), build=build_directed):
     ids = {end for arc in arcs for end in arc[:2]} | set(isolated)
-    return build(frame(spark, [(vertex, str(vertex)) for vertex in ids], "id BIGINT, label STRING"), arcs_of(spark, arcs))
+    vertices = frame(spark, [(vertex, str(vertex)) for vertex in ids], "id BIGINT, label STRING")
+    return build(vertices, arcs_of(spark, arcs))
 
 
 def memberships_of(spark, communities: dict):
@@ -104,7 +105,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + inexact]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + inexact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
         assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in inexact:

@@ -27,8 +27,10 @@ def all_pairs_ranked(baskets) -> list[tuple]:
 @pytest.mark.parametrize(("large", "small", "count"), [(1, 0, 5), (4, 10, 8), (3, 60, 400), (70, 5, 20)])
 def test_giant_baskets_are_handled_exactly(spark, large, small, count):
     draw = random.Random(large)
-    baskets = [draw.sample(range(-10, 70), 40) for _ in range(large)] + [draw.choices(range(90), k=4) for _ in range(small)]
-    contents = frame(spark, [(number, item) for number, items in enumerate(baskets) for item in items], "basket LONG, item LONG")
+    baskets = [draw.sample(range(-10, 70), 40) for _ in range(large)]
+    baskets += [draw.choices(range(90), k=4) for _ in range(small)]
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    contents = frame(spark, rows, "basket LONG, item LONG")
     expected = [(place, *row[:3], approx(row[3])) for place, row in enumerate(all_pairs_ranked(baskets)[:count], 1)]
     assert rows_of(top_significant_pairs(contents, count, giant_basket=10)) == expected
 

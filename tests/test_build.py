@@ -14,7 +14,8 @@ ARCS = [(1, 2, 3.0), (2, 1, 1.0), (1, 2, 2.0), (3, 1, None), (3, 3, 2.0), (2, 9,
 
 @pytest.fixture
 def vertices(spark):
-    return frame(spark, [(1, "b"), (1, "a"), (1, None), (2, "-1"), (3, "c"), (4, None), (None, "x")], "id LONG, label STRING")
+    rows = [(1, "b"), (1, "a"), (1, None), (2, "-1"), (3, "c"), (4, None), (None, "x")]
+    return frame(spark, rows, "id LONG, label STRING")
 
 
 def test_the_directed_graph_keeps_each_directions_largest_weight(spark, vertices):

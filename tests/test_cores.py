@@ -68,5 +68,6 @@ def test_the_k_core_is_the_subgraph_of_core_at_least_k(assorted):
 def test_the_strength_core_keeps_a_vertex_that_just_reaches_the_threshold(spark):
     just_enough = [(1, 2, 0.1), (2, 1, 0.2), (1, 3, 0.7), (2, 3, 0.7)]
     falling_away = [(1, 4, 0.1), (1, 5, 0.6), (5, 6, 0.6), (2, 7, 1e-9)]
-    found = by_key(tiescope.strength_core(graph_of(spark, [*just_enough, *falling_away, (8, 9, 1e300), (1, 8, 0.0)]), 1))
+    graph = graph_of(spark, [*just_enough, *falling_away, (8, 9, 1e300), (1, 8, 0.0)])
+    found = by_key(tiescope.strength_core(graph, 1))
     assert found == {1: (1, 3), 2: (1, 2), 3: (1.4, 2), 8: (1e300, 2), 9: (1e300, 1)}

@@ -25,13 +25,15 @@ def test_contact_counts_from_stored_sketches(spark, data_root, tmp_path):
         folder,
     )
     expected = {row["id"]: row["contacts"] for row in exact.to_pylist()}
-    assert by_key(queries.approx_neighbor_counts(spark, str(folder), str(tmp_path))) == approx(expected, rel=0.05, abs=1)
+    found = by_key(queries.approx_neighbor_counts(spark, str(folder), str(tmp_path)))
+    assert found == approx(expected, rel=0.05, abs=1)
     assert spark.read.parquet(str(tmp_path / "contact_sketches")).selectExpr("max(length(sketch))").first()[0] < 5000
 
 
 def test_any_period_can_be_answered_and_a_contact_counts_once(spark):
     day = [datetime.datetime(2025, 1, number) for number in range(1, 5)]
-    events = [(1, 2, day[0]), (2, 1, day[1]), (1, 3, day[1]), (1, 2, day[2]), (1, 4, day[3]), (1, 1, day[1]), (1, 5, None)]
+    contacts = [(1, 2, day[0]), (2, 1, day[1]), (1, 3, day[1]), (1, 2, day[2]), (1, 4, day[3])]
+    events = [*contacts, (1, 1, day[1]), (1, 5, None), (1, None, day[1])]
     sketches = estimates.daily_contact_sketches(frame(spark, events, "src LONG, dst LONG, event_time TIMESTAMP_NTZ"))
     assert by_key(estimates.contacts_in_period(sketches, day[1].date(), day[2].date())) == {1: 2, 2: 1, 3: 1}
 
@@ -46,7 +48,8 @@ def test_the_triangle_summary_of_a_sample_network(spark, data_root):
 def test_few_triangles_among_many_open_wedges_are_still_found(spark):
     two_sides = [(a, b) for a in range(0, 400, 2) for b in range(1, 400, 2)]
     graph = graph_of(spark, [*two_sides, *networks.clique(range(1000, 1030))])
-    assert rows_of(estimates.approx_triangle_summary(graph)) == [(40_435, approx(4060, abs=500), approx(30 / 430, abs=0.02))]
+    expected = 40_435, approx(4060, abs=500), approx(30 / 430, abs=0.02)
+    assert rows_of(estimates.approx_triangle_summary(graph)) == [expected]
 
 
 @pytest.mark.parametrize(("arcs", "expected"), [([(1, 1)], (0, 0, None)), (networks.path(range(4)), (3, 0, 0.5))])
@@ -75,7 +78,10 @@ def test_quantiles_are_values_near_the_wanted_rank(spark, data_root):
         "degree": "SELECT degree FROM link_counts",
         "strength": "SELECT sum(weight) FROM links GROUP BY id",
     }
-    values = {name: sorted(run_sql(sql.statement(sql.GRAPH, text), folder)[0].to_pylist()) for name, text in statements.items()}
+    values = {
+        name: sorted(run_sql(sql.statement(sql.GRAPH, text), folder)[0].to_pylist())
+        for name, text in statements.items()
+    }
     found = by_key(queries.approx_measure_quantiles(spark, str(folder)), 2)
     assert found.keys() == {(name, percentile) for name in values for percentile in (25, 50, 75, 90, 99)}
     for (name, percentile), estimate in found.items():

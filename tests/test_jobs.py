@@ -82,7 +82,10 @@ def test_the_command_line_runs_a_query_with_its_options(spark, tmp_path):
 
 
 def test_batches_merge_once_across_a_restart(spark, tmp_path, monkeypatch):
-    batches = {"monday": [(2, 1, 4.0), (3, 4, None), (1, 9, 7.0)], "tuesday/am": [(1, 2, 1.0), (2, 3, 5.0), (4, 4, -1.0)]}
+    batches = {
+        "monday": [(2, 1, 4.0), (3, 4, None), (1, 9, 7.0)],
+        "tuesday/am": [(1, 2, 1.0), (2, 3, 5.0), (4, 4, -1.0)],
+    }
 
     def run() -> MergedEdges:
         edges = MergedEdges(spark, str(tmp_path), spark.range(5))

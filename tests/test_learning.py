@@ -61,7 +61,8 @@ def test_tie_strength_is_predicted_without_the_held_out_weights(tables, tmp_path
     rows = learned.predictions.toPandas().sort_values(["src", "dst"])
     testing = rows[rows.held_out]
     error, baseline = (
-        np.sqrt(((testing.actual - guess) ** 2).mean()) for guess in (testing.predicted, rows.actual[~rows.held_out].mean())
+        np.sqrt(((testing.actual - guess) ** 2).mean())
+        for guess in (testing.predicted, rows.actual[~rows.held_out].mean())
     )
     assert error <= 0.9 * baseline
     assert tuple(learned.report.first()) == approx((len(testing), error, baseline))

@@ -40,7 +40,7 @@ def test_the_karate_club_is_split_well_and_alike_under_any_partitioning(spark):
         assert by_key(louvain(graph_of(spark, arcs[::-1]))) == found
 
 
-@pytest.mark.parametrize("arcs", [[], [(1, 2, 0.0)], [(1, 1, 5.0), (2, 2, 5.0)]], ids=["no edges", "no weight", "loops"])
+@pytest.mark.parametrize("arcs", [[], [(1, 2, 0.0)], [(1, 1, 5.0), (2, 2, 5.0)]], ids=["empty", "no weight", "loops"])
 def test_everyone_stays_alone_when_no_move_helps(spark, arcs):
     assert levels_of(louvain_hierarchy(graph_of(spark, arcs, isolated=[1, 2]))) == [{1: 1, 2: 2}]
 

@@ -22,6 +22,7 @@ STATEMENTS = {
     degrees.directed_degrees: degrees.DIRECTED_DEGREES_SQL,
     degrees.strengths: degrees.STRENGTHS_SQL,
     degrees.exported_strengths: degrees.STRENGTHS_SQL,
+    degrees.vertex_reciprocity: degrees.RECIPROCITY_SQL,
     degrees.neighbor_sets: degrees.NEIGHBOR_SETS_SQL,
     weights.weight_shares: weights.WEIGHT_SHARES_SQL,
     weights.weighted_entropy: weights.WEIGHTED_ENTROPY_SQL,
@@ -35,6 +36,7 @@ STATEMENTS = {
     weights.top_co_ordered_parts: weights.TOP_CO_ORDERED_PARTS_SQL,
     triangles.triangle_counts: triangles.TRIANGLE_COUNTS_SQL,
     triangles.clustering_coefficient: triangles.CLUSTERING_SQL,
+    triangles.weighted_clustering: triangles.WEIGHTED_CLUSTERING_SQL,
     triangles.social_leaders: triangles.SOCIAL_LEADERS_SQL,
     triangles.social_leaders_out: triangles.SENDING_LEADERS_SQL,
     triangles.leader_followings: triangles.LEADER_FOLLOWINGS_SQL,
@@ -63,6 +65,7 @@ STATEMENTS = {
     reports.vertex_profile: reports.VERTEX_PROFILE_SQL,
     reports.edge_profile: reports.EDGE_PROFILE_SQL,
     reports.graph_summary: reports.GRAPH_SUMMARY_SQL,
+    reports.network_components: reports.NETWORK_COMPONENTS_SQL,
     reports.degree_spectrum: reports.DEGREE_SPECTRUM_SQL,
     reports.core_shell_profile: reports.CORE_SHELLS_SQL,
     reports.overlap_by_tie_strength: reports.OVERLAP_BY_DECILE_SQL,

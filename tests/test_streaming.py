@@ -67,7 +67,8 @@ def replay(spark, tmp_path, monkeypatch):
         deliver(inbox, "early", EARLY)
         start()
         deliver(inbox, "later", LATER)
-        with stopping_at(monkeypatch, KeyedTable, "upsert", stop_at), pytest.raises(StreamingQueryException, match="Stopped"):
+        stopping = stopping_at(monkeypatch, KeyedTable, "upsert", stop_at)
+        with stopping, pytest.raises(StreamingQueryException, match="Stopped"):
             start()
         return start()
 
@@ -130,6 +131,7 @@ def test_edge_files_count_once_when_a_finished_batch_is_replayed(spark, tmp_path
     with pytest.raises(StreamingQueryException, match="lost"):
         job.catch_up(streaming.watch_edge_files(spark, str(inbox)))
     (inbox / "second.txt").write_text("2,1,x,-4\n1,2,x,0.5\n")
-    main(["stream", "edge-files", "--input", str(inbox), "--vertices", str(tmp_path / "vertices.txt"), "--output", output])
+    paths = ["--input", str(inbox), "--vertices", str(tmp_path / "vertices.txt"), "--output", output]
+    main(["stream", "edge-files", *paths])
     assert by_key(job.result(), 2) == {(1, 2): (1, -4, 4), (3, 3): (2, 2, 1)}
     assert rows_of(job.quarantine().drop("file_name")) == [(4, "not an edge", "field_count")]

@@ -94,8 +94,10 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_blocks(spark, tmp_path):
 
 
 def test_validation_counts_the_lines_of_each_file(spark, tmp_path):
-    lines = frame(spark, [("a", 1, "1,2"), ("a", 2, "1,x"), ("b", 1, "3,4")], "file_name STRING, line_no LONG, line STRING")
-    assert rows_of(validate_lines({"arc": lines, "vertex": lines}, str(tmp_path))) == [("arc", "a", 2, "1,x", "bad_integer")]
+    rows = [("a", 1, "1,2"), ("a", 2, "1,x"), ("b", 1, "3,4")]
+    lines = frame(spark, rows, "file_name STRING, line_no LONG, line STRING")
+    quarantine = validate_lines({"arc": lines, "vertex": lines}, str(tmp_path))
+    assert rows_of(quarantine) == [("arc", "a", 2, "1,x", "bad_integer")]
     counts = by_key(spark.read.parquet(str(tmp_path / "line_counts")), 2)
     assert counts == {("arc", "a"): (1, 1), ("arc", "b"): (1, 0), ("vertex", "a"): (2, 0), ("vertex", "b"): (1, 0)}
 

@@ -24,7 +24,8 @@ def test_communities_are_followed_through_every_kind_of_change(spark):
     first = [range(0, 6), range(10, 14), range(20, 25), range(30, 39), range(40, 44), range(60, 66)]
     second = [range(0, 8), [*range(10, 14), *range(20, 25)], range(30, 34), range(34, 39), range(50, 54), range(60, 66)]
     third = [range(2, 8)]
-    rows = [(week, member, group[0]) for week, groups in zip(WEEKS, (first, second, third)) for group in groups for member in group]
+    groups = [(week, group) for week, found in zip(WEEKS, (first, second, third)) for group in found]
+    rows = [(week, member, group[0]) for week, group in groups for member in group]
     history = track_communities(frame(spark, rows, "week_start DATE, id BIGINT, community BIGINT"))
     found = by_key(history.select("week_start", "community", "origin", "fate", "first_week", "first_community"), 2)
     assert found == {

@@ -38,11 +38,13 @@ def test_even_weights_give_full_diversity(spark):
     even = graph_of(spark, both_directions(TRIANGLE_WITH_TAIL))
     assert by_key(tiescope.vertex_diversity(even)) == {1: 1, 2: 1, 3: 1, 4: 1}
     alphas = by_key(tiescope.edge_significance(even), 2)
-    assert alphas == {(1, 2): (0.5, 0.5), (1, 3): approx((0.5, 4 / 9)), (2, 3): approx((0.5, 4 / 9)), (3, 4): approx((4 / 9, 1))}
+    from_three = approx(4 / 9)
+    assert alphas == {(1, 2): (0.5, 0.5), (1, 3): (0.5, from_three), (2, 3): (0.5, from_three), (3, 4): (from_three, 1)}
 
 
 def test_diversity_at_the_extremes(spark):
-    arcs = [(2, 1, 1.0), (3, 1, 1.0), (4, 5, 0.3), (6, 4, 1.0), (7, 8, 8e307), (7, 9, 8e307), (10, 8, 1e-300), (10, 9, 1e-300)]
+    huge_and_tiny = [(7, 8, 8e307), (7, 9, 8e307), (10, 8, 1e-300), (10, 9, 1e-300)]
+    arcs = [(2, 1, 1.0), (3, 1, 1.0), (4, 5, 0.3), (6, 4, 1.0), *huge_and_tiny]
     found = by_key(tiescope.vertex_diversity(graph_of(spark, arcs)))
     assert (found[1], found[4], found[5]) == (0, 0, 1)
     assert (found[7], found[10]) == approx((1, 1))

@@ -13,7 +13,7 @@ from tiescope.operators.build import (
 )
 from tiescope.operators.components import connected_components
 from tiescope.operators.cores import approx_core_numbers, core_numbers
-from tiescope.operators.degrees import degrees, directed_degrees, neighbor_pages, neighbor_sets, strengths
+from tiescope.operators.degrees import degrees, directed_degrees, neighbor_pages, neighbor_sets, reciprocity, strengths
 from tiescope.operators.louvain import LouvainSettings, louvain, louvain_hierarchy
 from tiescope.operators.modularity import best_moves, community_stats, modularity
 from tiescope.operators.peeling import k_core, strength_core
@@ -26,6 +26,7 @@ from tiescope.operators.triangles import (
     social_leaders,
     triangle_counts,
     triangles,
+    weighted_clustering,
 )
 from tiescope.operators.truss import k_truss
 from tiescope.operators.weights import (
@@ -80,6 +81,7 @@ __all__ = [
     "read_edges",
     "read_graph",
     "read_vertices",
+    "reciprocity",
     "scratch_scope",
     "similar_pairs",
     "social_leaders",
@@ -92,6 +94,7 @@ __all__ = [
     "vertex_diversity",
     "vertex_profile",
     "weight_shares",
+    "weighted_clustering",
     "weighted_entropy",
     "write_graph",
     "write_result",

@@ -33,9 +33,9 @@ def significance(weight: str, strength: str, degree: str) -> Column:
     return F.expr(f"if({degree} > 1 AND {strength} > 0, pow(1 - ({weight}) / ({strength}), {degree} - 1), 1D)")
 
 
-def is_significant(alpha: str, level: float) -> Column:
-    """Whether a p-value is below a significance level."""
-    return F.expr(f"round({alpha}, {ALPHA_DECIMALS}) < double('{level}')")
+def rounded_alpha(alpha: str, decimals: int = ALPHA_DECIMALS) -> Column:
+    """A p-value rounded half up. Spark's ``round`` would build a decimal object for every row."""
+    return F.expr(f"floor({alpha} * 1e{decimals} + 0.5) / 1e{decimals}")
 
 
 def entropy_term(weight: str) -> str:

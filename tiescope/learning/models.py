@@ -1,4 +1,4 @@
-"""Fitting, saving, applying and judging a model.
+"""Fitting, saving, applying and evaluating a model.
 
 Examples have feature columns, a ``label`` that may be null, and ``held_out``. Only labelled rows
 that are not held out are learned from. A job's ``output`` folder receives ``model`` and a table
@@ -7,6 +7,7 @@ that are not held out are learned from. A job's ``output`` folder receives ``mod
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,12 +20,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.plans.scratch import store
+from tiescope.plans.scratch import materialize, store
 from tiescope.sources.sinks import write_table
 
+logger = logging.getLogger(__name__)
+
 # One id in this many is held out from training.
 HOLD_OUT_EVERY = 5
 _RIDGE = 1e-3
+_LOGGED_ROWS = 20
 _TRAINING = "NOT held_out AND label IS NOT NULL"
 _TESTING = "held_out AND label IS NOT NULL"
 
@@ -64,6 +68,14 @@ def predict(rows: DataFrame, output: str) -> DataFrame:
     return scored.select(*rows.columns, prediction.alias("prediction"))
 
 
+def publish_report(report: DataFrame, output: str, name: str) -> DataFrame:
+    """Store a report of a few rows as a table, and log it."""
+    stored = write_table(report, output, name)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s: %s", name, [row.asDict() for row in stored.take(_LOGGED_ROWS)])
+    return stored
+
+
 def learn_chance(examples: DataFrame, features: Sequence[str], output: str) -> Learned:
     """Learn a 0 or 1 label by logistic regression. The report has ``rows``, ``auc`` and two log losses."""
     stored = store(examples, known=f"count_if({_TRAINING})", positive=f"count_if({_TRAINING} AND label = 1)")
@@ -75,19 +87,8 @@ def learn_chance(examples: DataFrame, features: Sequence[str], output: str) -> L
         rate = (positive + 1) / (known + 2)
         model = constant_model(rate)
     save_model(model, output)
-    scored = store(
-        predict(stored.frame, output).drop(*features), mixed=f"any({_TESTING} AND label = 0) AND any({_TESTING} AND label = 1)"
-    )
-    testing = scored.frame.where(_TESTING)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(testing) if scored.metrics["mixed"] else None
-    log_loss = "avg(-ln(greatest(if(label = 1, {0}, 1 - {0}), 1e-15)))"
-    quality = testing.agg(
-        F.expr("count(*) AS rows"),
-        F.lit(auc).cast("double").alias("auc"),
-        F.expr(f"{log_loss.format('prediction')} AS log_loss"),
-        F.expr(f"{log_loss.format(f'double({rate})')} AS baseline_log_loss"),
-    )
-    return Learned(scored.frame, write_table(quality, output, "quality"))
+    scored = materialize(predict(stored.frame, output).drop(*features))
+    return Learned(scored, publish_report(_classifier_quality(scored.where(_TESTING), rate), output, "quality"))
 
 
 def learn_value(examples: DataFrame, features: Sequence[str], output: str) -> Learned:
@@ -105,4 +106,15 @@ def learn_value(examples: DataFrame, features: Sequence[str], output: str) -> Le
         "sqrt(avg(pow(label - prediction, 2))) AS rmse",
         f"sqrt(avg(pow(label - double('{mean}'), 2))) AS baseline_rmse",
     )
-    return Learned(scored, write_table(quality, output, "quality"))
+    return Learned(scored, publish_report(quality, output, "quality"))
+
+
+def _classifier_quality(testing: DataFrame, training_rate: float) -> DataFrame:
+    log_loss = "avg(-ln(greatest(if(label = 1, {0}, 1 - {0}), 1e-15)))"
+    auc = BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(testing)
+    return testing.selectExpr(
+        "count(*) AS rows",
+        f"if(min(label) < max(label), double('{auc}'), NULL) AS auc",
+        f"{log_loss.format('prediction')} AS log_loss",
+        f"{log_loss.format(f'double({training_rate})')} AS baseline_log_loss",
+    )

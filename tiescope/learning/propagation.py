@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.graph import Graph
-from tiescope.learning.models import Learned, held_out
+from tiescope.learning.models import Learned, held_out, publish_report
 from tiescope.operators.modularity import vertex_communities
 from tiescope.plans.scratch import materialize, store
-from tiescope.sources.sinks import write_table
 
 # The trust in a given community and in an inferred one.
 _GIVEN, _INFERRED = 10, 7
@@ -33,7 +32,8 @@ def propagate_communities(graph: Graph, known: DataFrame, hops: int = 3) -> Data
         for _ in range(hops):
             votes = graph.attach(pinned, voters, "nbr").groupBy("id", "nbr_community")
             tallies = votes.agg(F.expr("-sum(weight * nbr_trust) AS rank")).groupBy("id")
-            previous, inferred = inferred, store(tallies.agg(F.expr("min(struct(rank, nbr_community)).nbr_community AS community")))
+            winners = tallies.agg(F.expr("min(struct(rank, nbr_community)).nbr_community AS community"))
+            previous, inferred = inferred, store(winners)
             voters = given.union(inferred.frame.selectExpr("*", str(_INFERRED)))
             if previous:
                 previous.discard()
@@ -52,4 +52,4 @@ def infer_communities(graph: Graph, memberships: DataFrame, output: str) -> Lear
     quality = predictions.selectExpr(
         "count(actual) AS rows", "try_divide(count_if(actual = predicted), count(actual)) AS accuracy"
     )
-    return Learned(predictions, write_table(quality, output, "quality"))
+    return Learned(predictions, publish_report(quality, output, "quality"))

@@ -7,10 +7,9 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import functions as F
 
 from tiescope.graph import Graph
-from tiescope.learning.models import Learned, constant_model, fit, predict, save_model
+from tiescope.learning.models import Learned, constant_model, fit, predict, publish_report, save_model
 from tiescope.operators.triangles import local_structure
 from tiescope.plans.scratch import store
-from tiescope.sources.sinks import write_table
 
 FEATURES = ("log_degree", "log_triangles", "clustering", "log_neighbor_degree")
 
@@ -34,7 +33,8 @@ def vertex_roles(graph: Graph, output: str, roles: int = 6, seed: int = 1) -> Le
     )
     scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
     means = KMeans(featuresCol="standardised", k=roles, seed=seed, maxIter=100, tol=1e-2)
-    save_model(fit(features.frame, FEATURES, scaler, means) if features.metrics["varied"] else constant_model(0), output)
+    model = fit(features.frame, FEATURES, scaler, means) if features.metrics["varied"] else constant_model(0)
+    save_model(model, output)
     assigned = predict(features.frame, output).withColumn("role", F.col("prediction").cast("bigint"))
     report = assigned.groupBy("role").agg(F.expr("count(*) AS size"), *(F.avg(name).alias(name) for name in FEATURES))
-    return Learned(assigned.select("id", "degree", "triangles", "role"), write_table(report, output, "roles"))
+    return Learned(assigned.select("id", "degree", "triangles", "role"), publish_report(report, output, "roles"))

@@ -33,7 +33,9 @@ def audit_inputs(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     # Pairs with a null end skip the join, where they would all meet in one task.
     checked = checked.unionByName(by_pair.where("src IS NULL OR dst IS NULL"), allowMissingColumns=True)
     arc_findings = _totals(
-        checked.selectExpr("*", "src IS NULL OR dst IS NULL AS broken", "(src_declared AND dst_declared) IS TRUE AS usable"),
+        checked.selectExpr(
+            "*", "src IS NULL OR dst IS NULL AS broken", "(src_declared AND dst_declared) IS TRUE AS usable"
+        ),
         default_weight="defaulted",
         bad_weight="bad",
         null_end="if(broken, copies, 0)",

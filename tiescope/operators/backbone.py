@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.functions.formulas import ALPHA_DECIMALS, is_significant
+from tiescope.functions.formulas import rounded_alpha
 from tiescope.graph import Graph, both_ways, edge_ends
 from tiescope.operators.weights import edge_significance
 
@@ -24,8 +24,8 @@ def scored_ties(graph: Graph) -> DataFrame:
 
 def backbone(graph: Graph, level: float = 0.05) -> Graph:
     """The edges significant at ``level``, with ``alpha`` and ``both_ends``, and the vertices on them."""
-    kept = scored_ties(graph).where(is_significant("alpha", level))
-    edges = kept.withColumn("both_ends", is_significant("other_alpha", level)).drop("other_alpha")
+    kept = scored_ties(graph).where(rounded_alpha("alpha") < level)
+    edges = kept.withColumn("both_ends", rounded_alpha("other_alpha") < level).drop("other_alpha")
     edges = graph.with_edges(edges).stored().edges
     return Graph(graph.vertices.join(edge_ends(edges).distinct(), "id"), edges, graph.merged, graph.lookup)
 
@@ -35,17 +35,14 @@ def threshold_sweep(graph: Graph, per_mille: Sequence[int] = (1, 10, 50, 100, 20
 
     All levels are measured in one aggregation by vertex, which sees each edge from both ends.
     """
-    levels = sorted(set(per_mille))
-    ends = both_ways(
-        scored_ties(graph).selectExpr("src", "dst", "w_fwd + w_bwd AS weight", f"round(alpha, {ALPHA_DECIMALS}) AS alpha")
-    )
-    by_vertex = [F.expr("sum(weight) AS weight")]
-    reports = []
-    for level in levels:
+    ties = scored_ties(graph).withColumns({"weight": F.expr("w_fwd + w_bwd"), "alpha": rounded_alpha("alpha")})
+    by_vertex, reports = ["sum(weight) AS weight"], []
+    for level in sorted(set(per_mille)):
         kept = f"alpha < {level}D / 1000"
-        by_vertex += [F.expr(f"count_if({kept}) AS ends_{level}"), F.expr(f"sum(if({kept}, weight, 0)) AS kept_{level}")]
+        by_vertex += [f"count_if({kept}) AS ends_{level}", f"sum(if({kept}, weight, 0)) AS kept_{level}"]
         reports.append(
             f"struct({level}L AS per_mille, coalesce(sum(ends_{level}), 0) DIV 2 AS edge_count,"
             f" count_if(ends_{level} > 0) AS vertex_count, try_divide(sum(kept_{level}), sum(weight)) AS weight_share)"
         )
-    return ends.groupBy("id").agg(*by_vertex).selectExpr(f"inline(array({', '.join(reports)}))")
+    totals = both_ways(ties).groupBy("id").agg(*map(F.expr, by_vertex))
+    return totals.selectExpr(f"inline(array({', '.join(reports)}))")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiescope.functions.formulas import significance
+from tiescope.functions.formulas import rounded_alpha, significance
 from tiescope.graph import attach, both_ways, edge_ends, unordered_pairs
 from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.ordering import top_rows
-from tiescope.plans.scratch import Stored, materialize, store
+from tiescope.plans.scratch import materialize, store
 
 # A basket with more items than this is never expanded into its pairs.
 GIANT_BASKET = 300
@@ -32,56 +32,64 @@ def top_significant_pairs(contents: DataFrame, count: int, giant_basket: int = G
     ordinary = held.frame.where(~F.col("basket").isin(giants))
     meetings = lookup_join(ordinary.toDF("basket", "src"), ordinary.toDF("basket", "dst"), "basket", size=held.size)
     pairs = materialize(meetings.where("src < dst").groupBy("src", "dst").agg(F.expr("count(*) AS weight")))
+    ends = both_ways(pairs).selectExpr("id", "1L AS degree", "weight AS strength")
     if giants:
-        pairs, items = _add_giants(held.frame, giants, pairs, count)
-    else:
-        items = store(both_ways(pairs).groupBy("id").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength")))
+        large = _GiantBaskets(held.frame, giants)
+        ends, pairs = large.ends(pairs), large.candidates(pairs, count)
+    items = store(ends.groupBy("id").sum("degree", "strength").toDF(*ends.columns))
     scored = attach(Lookup(edge_ends(pairs), items.rows), pairs, items.frame, "src", "dst").select(
         "src",
         "dst",
         "weight",
         F.least(*(significance("weight", f"{end}_strength", f"{end}_degree") for end in ("src", "dst"))).alias("alpha"),
     )
-    ranked = scored.withColumn("rank", F.expr(f"floor(alpha * 1e{RANK_DECIMALS} + 0.5)"))
+    ranked = scored.withColumn("rank", rounded_alpha("alpha", RANK_DECIMALS))
     # With giant baskets a pair can have up to three rows, of which the heaviest is right.
     best = ranked.orderBy("rank", "src", "dst", F.desc("weight")).limit(3 * count).groupBy("src", "dst")
     distinct = best.agg(F.expr("max(weight) AS weight"), F.expr("min(alpha) AS alpha"), F.expr("min(rank) AS rank"))
     return top_rows(distinct, count, "rank", "src", "dst").drop("rank")
 
 
-def _add_giants(held: DataFrame, giants: list, pairs: DataFrame, count: int) -> tuple[DataFrame, Stored]:
-    """The pairs that can reach the top with their weights, and each item's degree and strength.
+class _GiantBaskets:
+    """What the giant baskets add to the ordinary ``src, dst, weight`` pairs.
 
-    Items that are in the same giant baskets form a class, and everything that those baskets add is
-    counted between classes. To one item, all members of a class are alike but for their ids, so only
-    the ``count + 1`` smallest can be its partners in a top pair that no ordinary basket holds.
+    Items that are in the same giant baskets form a class, named by the bit ``mask`` of those
+    baskets. Everything is counted between classes instead of between items.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.array_position(F.lit(giants), F.col("basket")) - 1)
-    in_giants = held.where(F.col("basket").isin(giants))
-    masks = store(in_giants.groupBy(F.col("item").alias("id")).agg(F.bit_or(bit).alias("mask")))
-    bits = store(
-        masks.frame.groupBy("mask")
-        .count()
-        .selectExpr("*", f"explode(sequence(0, {len(giants) - 1})) AS bit")
-        .where("bit_get(mask, bit) = 1")
-    )
-    meetings = lookup_join(bits.frame.drop("count"), bits.frame.toDF("other", "others", "bit"), "bit", size=bits.size)
-    classes = store(meetings.groupBy("mask", "other", "others").agg(F.expr("count(*) AS shared")))
 
-    def with_shared(rows: DataFrame) -> DataFrame:
-        masked = attach(Lookup(edge_ends(rows), masks.rows), rows, masks.frame, "src", "dst", how="left")
-        return masked.selectExpr("src", "dst", "weight", "coalesce(bit_count(src_mask & dst_mask), 0) AS shared")
+    def __init__(self, held: DataFrame, giants: list):
+        bit = F.array_position(F.lit(giants), F.col("basket")) - 1
+        placed = held.where(F.col("basket").isin(giants)).select(F.col("item").alias("id"), bit.alias("bit"))
+        self._masks = store(placed.groupBy("id").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
+        sizes = self._masks.frame.groupBy("mask").count()
+        bits = store(sizes.selectExpr("*", f"explode(sequence(0, {_MASK_BITS})) AS bit").where("getbit(mask, bit) = 1"))
+        others = bits.frame.toDF("other", "other_size", "bit")
+        meetings = lookup_join(bits.frame.drop("count"), others, "bit", size=bits.size)
+        self._linked = store(meetings.groupBy("mask", "other", "other_size").agg(F.expr("count(*) AS shared")))
 
-    reach = classes.frame.groupBy("mask").agg(
-        F.expr("sum(others) - 1 AS degree"), F.expr("sum(others * shared) - bit_count(mask) AS strength")
-    )
-    from_giants = lookup_join(masks.frame, reach, "mask", size=bits.size).select("id", "degree", "strength")
-    from_ordinary = both_ways(with_shared(pairs)).selectExpr("id", "if(shared = 0, 1L, 0L)", "weight")
-    items = from_giants.union(from_ordinary).groupBy("id").sum("degree", "strength").toDF("id", "degree", "strength")
+    def ends(self, pairs: DataFrame) -> DataFrame:
+        """``id, degree, strength`` rows that add up to each item's totals."""
+        reach = self._linked.frame.groupBy("mask").agg(
+            F.expr("sum(other_size) - 1 AS degree"), F.expr("sum(other_size * shared) - bit_count(mask) AS strength")
+        )
+        from_giants = lookup_join(self._masks.frame, reach, "mask", size=self._linked.size).drop("mask")
+        return from_giants.union(both_ways(self._with_shared(pairs)).selectExpr("id", "bigint(shared = 0)", "weight"))
+
+    def candidates(self, pairs: DataFrame, count: int) -> DataFrame:
+        """The pairs that can be among the top ``count``, with the giant baskets added to their weights.
+
+        To one item, the members of a class are alike but for their ids. So only the ``count + 1``
+        smallest can be its partners in a top pair that no ordinary basket holds.
+        """
+        position = F.row_number().over(Window.partitionBy("mask").orderBy("id"))
+        smallest = self._masks.frame.withColumn("position", position).where(F.col("position") <= count + 1)
+        partners = smallest.selectExpr("mask AS other", "id AS dst")
+        offered = store(lookup_join(self._linked.frame, partners, "other", size=self._masks.size))
+        contenders = lookup_join(self._masks.frame.toDF("src", "mask"), offered.frame, "mask", size=offered.size)
+        together = self._with_shared(pairs.union(unordered_pairs(contenders, "0L")))
+        return together.selectExpr("src", "dst", "weight + shared AS weight")
 
-    position = F.row_number().over(Window.partitionBy("mask").orderBy("id"))
-    smallest = masks.frame.withColumn("position", position).where(F.col("position") <= count + 1)
-    partners = store(lookup_join(classes.frame, smallest.selectExpr("mask AS other", "id AS dst"), "other", size=masks.size))
-    contenders = lookup_join(masks.frame.toDF("src", "mask"), partners.frame, "mask", size=partners.size)
-    candidates = with_shared(pairs.union(unordered_pairs(contenders, "0L")))
-    return candidates.selectExpr("src", "dst", "weight + shared AS weight"), store(items)
+    def _with_shared(self, pairs: DataFrame) -> DataFrame:
+        lookup = Lookup(edge_ends(pairs), self._masks.rows)
+        masked = attach(lookup, pairs, self._masks.frame, "src", "dst", how="left")
+        return masked.selectExpr(*pairs.columns, "coalesce(bit_count(src_mask & dst_mask), 0) AS shared")

@@ -54,7 +54,8 @@ def community_diversity(graph: Graph, memberships: DataFrame) -> DataFrame:
             F.expr("sum(weight * int(nbr_community = id_community)) / sum(weight) AS home_share"),
         )
     )
-    return spread.select("id", "communities", formulas.diversity("entropy", "communities").alias("diversity"), "home_share")
+    diversity = formulas.diversity("entropy", "communities")
+    return spread.select("id", "communities", diversity.alias("diversity"), "home_share")
 
 
 def community_core_numbers(graph: Graph, memberships: DataFrame) -> DataFrame:

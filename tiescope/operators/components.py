@@ -54,7 +54,8 @@ def chain_ends(pointers: DataFrame) -> Stored:
         ahead = chains.frame.toDF("target", "next_target", "next_hops", "next_arrived")
         jumped = lookup_join(chains.frame.where("NOT arrived"), ahead, "target", size=chains.size)
         further = jumped.selectExpr("id", "next_target", "hops + next_hops", "next_arrived")
-        previous, chains = chains, store(chains.frame.where("arrived").union(further), travelling="count_if(NOT arrived)")
+        advanced = chains.frame.where("arrived").union(further)
+        previous, chains = chains, store(advanced, travelling="count_if(NOT arrived)")
         previous.discard()
     return chains
 

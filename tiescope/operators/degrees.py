@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.graph import Graph, both_ways
+from tiescope.graph import Graph, both_ways, from_both_ends
 
 
 def degrees(graph: Graph, include_isolated: bool = False) -> DataFrame:
@@ -36,6 +36,24 @@ def strengths(graph: Graph) -> DataFrame:
     return graph.half_edges.groupBy("id").agg(F.expr("sum(w_out) AS out_strength"), F.expr("sum(w_in) AS in_strength"))
 
 
+def reciprocity(graph: Graph) -> DataFrame:
+    """``id, ties, mutual_ties, reciprocity``: how far each vertex's contacts run both ways. Loops are ignored.
+
+    ``reciprocity`` is the share of the weight on a vertex's ties that is matched in the other
+    direction (Squartini et al., 2013), and null if there is none.
+    """
+    ties = graph.edges.where("src <> dst") if graph.merged else graph.ties
+    return (
+        from_both_ends(ties)
+        .groupBy("id")
+        .agg(
+            F.expr("count(*) AS ties"),
+            F.expr("count_if(w_out > 0 AND w_in > 0) AS mutual_ties"),
+            F.expr("try_divide(2 * sum(least(w_out, w_in)), sum(w_out + w_in)) AS reciprocity"),
+        )
+    )
+
+
 def neighbor_pages(graph: Graph) -> DataFrame:
     """``id, page, neighbors``: each vertex's distinct neighbours, ascending within and across pages.
 

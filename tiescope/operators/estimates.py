@@ -97,12 +97,15 @@ def approx_edge_overlap(graph: Graph, sketch_size: int = 160) -> DataFrame:
     return estimated.select("src", "dst", formulas.overlap("common", "src_degree", "dst_degree").alias("overlap"))
 
 
-def measure_quantiles(graph: Graph, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000) -> DataFrame:
+def measure_quantiles(
+    graph: Graph, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
+) -> DataFrame:
     """``measure, percentile, estimate`` for ``degree``, ``strength`` and ``tie_weight``.
 
     Each estimate is a value that occurs, within about ``1 / accuracy`` of the wanted rank.
     """
-    vertices = both_ways(graph.tie_weights).groupBy("id").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
+    ends = both_ways(graph.tie_weights)
+    vertices = ends.groupBy("id").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
     values = vertices.selectExpr("stack(2, 'degree', double(degree), 'strength', strength) AS (measure, value)")
     values = values.union(graph.tie_weights.selectExpr("'tie_weight'", "weight"))
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)

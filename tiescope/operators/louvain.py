@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -90,7 +91,7 @@ class _Search:
     """One run. Its steps are numbered, so a resumed run reads the finished ones and decides as before."""
 
     def __init__(self, edges: Stored, lookup: Lookup, settings: LouvainSettings, resume_as: str | None):
-        shift = _TOTAL_BITS - round(math.log2(edges.metrics["total"]))
+        shift = _TOTAL_BITS - round(math.log2(min(edges.metrics["total"], sys.float_info.max)))
         scale = f"pow(2, {shift // 2}) * pow(2, {shift - shift // 2})"
         scaled = edges.frame.selectExpr("src", "dst", *(f"ceil({w} * {scale}) AS {w}" for w in ("w_fwd", "w_bwd")))
         volumes = from_both_ends(scaled).groupBy("id").sum("w_out", "w_in").toDF("id", "sent", "received")
@@ -181,7 +182,9 @@ class _Search:
 
     def _sweep(self, level: _Level, links: DataFrame, members: DataFrame) -> Stored:
         offers = _offers(level.lookup, links, members, self._settings.resolution / self._total)
-        swept = self._step(offers, quality="sum(quality) DIV 2", on_offer="sum(gain)", keenest="max(struct(gain, id)).id")
+        swept = self._step(
+            offers, quality="sum(quality) DIV 2", on_offer="sum(gain)", keenest="max(struct(gain, id)).id"
+        )
         logger.info("Level %d, %d nodes: modularity %.5f", level.number, swept.rows, _quality(swept) / self._total)
         return swept
 

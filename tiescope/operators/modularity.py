@@ -24,7 +24,8 @@ def assign_communities(memberships: DataFrame, *by: str) -> DataFrame:
 
 def vertex_communities(graph: Graph, memberships: DataFrame) -> DataFrame:
     """A stored ``id, community`` table of the graph's vertices that have a community."""
-    return materialize(graph.lookup.join(assign_communities(memberships), graph.vertices.select("id"), "id", "left_semi"))
+    declared = graph.vertices.select("id")
+    return materialize(graph.lookup.join(assign_communities(memberships), declared, "id", "left_semi"))
 
 
 def community_volumes(edges: DataFrame, *by: str) -> DataFrame:
@@ -69,29 +70,23 @@ def community_stats(graph: Graph, memberships: DataFrame, weighted: bool = False
 def best_moves(graph: Graph, memberships: DataFrame) -> DataFrame:
     """``id, community, target, gain``: the move to a neighbour's community that raises modularity most.
 
-    Each move is judged on its own, by weighted modularity. Vertices that no move helps have no row,
+    Each move is scored on its own, by weighted modularity. Vertices that no move helps have no row,
     and equal gains go to the smallest community. A vertex without a community neither moves nor is joined.
     """
     communities = vertex_communities(graph, memberships)
-    ends = graph.attach(graph.half_edges, communities, "nbr", how="left")
-    flows = store(
-        ends.groupBy("id", F.col("nbr_community").alias("target")).agg(
-            F.expr("sum(if(id = nbr, 0, w_out + w_in)) AS pull"), F.sum("w_out").alias("w_out"), F.sum("w_in").alias("w_in")
-        ),
-        total="coalesce(sum(w_out), 0)",
-    )
+    flows = store(_flows_by_community(graph, communities), total="coalesce(sum(w_out), 0)")
     total = f"double('{flows.metrics['total']}')"
-    volume_sums = F.expr("sum(w_out) AS w_out"), F.expr("sum(w_in) AS w_in")
-    members = materialize(flows.frame.groupBy("id").agg(*volume_sums).join(communities, "id"))
-    volumes = members.groupBy("community").agg(*volume_sums).toDF("target", "target_out", "target_in")
-    options = flows.frame.where("target IS NOT NULL").select("id", "target", "pull")
+    own_volumes = flows.frame.groupBy("id").sum("w_out", "w_in").toDF("id", "sent", "received")
+    members = materialize(own_volumes.join(communities, "id"))
+    volumes = members.groupBy("community").sum("sent", "received").toDF("target", "all_sent", "all_received")
+
     # Staying is an option even for a vertex with no edge into its own community.
-    options = options.union(members.selectExpr("id", "community", "0D"))
+    staying = members.selectExpr("id", "community AS target", "0D AS pull")
+    options = flows.frame.where("target IS NOT NULL").select(*staying.columns).union(staying)
     options = Lookup(options.select("target"), graph.lookup.key_count).join(options, volumes, "target")
-    own = "if(target = community, 2 * w_out * w_in, 0)"
-    scored = graph.lookup.join(options, members, "id").selectExpr(
-        "id", "community", "target", f"pull * {total} - (w_out * target_in + w_in * target_out - {own}) AS score"
-    )
+    # Scores are modularity times the squared total, which keeps equal gains equal by not dividing.
+    chance = "sent * all_received + received * all_sent - if(target = community, 2 * sent * received, 0)"
+    scored = graph.lookup.join(options, members, "id").selectExpr("*", f"pull * {total} - ({chance}) AS score")
     compared = scored.groupBy("id", "community").agg(
         F.expr("min(struct(-score AS loss, target)) FILTER (WHERE target <> community) AS best"),
         F.expr("max(score) FILTER (WHERE target = community) AS staying"),
@@ -101,6 +96,16 @@ def best_moves(graph: Graph, memberships: DataFrame) -> DataFrame:
     )
 
 
+def _flows_by_community(graph: Graph, communities: DataFrame) -> DataFrame:
+    """The weight between each vertex and each ``target`` community; ``pull`` is both ways, without loops."""
+    ends = graph.attach(graph.half_edges, communities, "nbr", how="left")
+    return ends.groupBy("id", F.expr("nbr_community AS target")).agg(
+        F.expr("sum(if(id = nbr, 0, w_out + w_in)) AS pull"),
+        F.expr("sum(w_out) AS w_out"),
+        F.expr("sum(w_in) AS w_in"),
+    )
+
+
 def _volumes(graph: Graph, communities: DataFrame, weighted: bool) -> DataFrame:
     edges = graph.edges
     if not weighted:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,11 @@ def core_shell_profile(graph: Graph) -> DataFrame:
     shells = (
         vertices.unionByName(ties.selectExpr("least(src_core, dst_core) AS core"), allowMissingColumns=True)
         .groupBy("core")
-        .agg(F.expr("count(id) AS shell_size"), F.expr("avg(degree) AS mean_degree"), F.expr("count_if(id IS NULL) AS ties"))
+        .agg(
+            F.expr("count(id) AS shell_size"),
+            F.expr("avg(degree) AS mean_degree"),
+            F.expr("count_if(id IS NULL) AS ties"),
+        )
     )
     return running_totals(materialize(shells), F.desc("core"), core_size="shell_size", core_edges="ties").drop("ties")
 
@@ -123,12 +128,12 @@ def percolation(graph: Graph, thresholds: Sequence[float] = (5, 20, 80)) -> Data
     ``strong`` keeps the ties that weigh at least the threshold and ``weak`` the others. All vertices
     stay. The cases are laid side by side and share one search for components.
     """
-    cases = [(threshold, kept) for threshold in dict.fromkeys(thresholds) for kept in ("strong", "weak")]
-    listed = ", ".join(
-        f"struct({case} AS layer, {threshold}{'L' if isinstance(threshold, int) else 'D'} AS threshold, '{kept}' AS kept)"
-        for case, (threshold, kept) in enumerate(cases)
+    kind = "bigint" if all(isinstance(threshold, int) for threshold in thresholds) else "double"
+    cases = (
+        f"struct({layer} AS layer, {kind}({threshold}) AS threshold, '{kept}' AS kept)"
+        for layer, (threshold, kept) in enumerate(product(set(thresholds), ("strong", "weak")))
     )
-    all_cases = f"inline(array({listed}))"
+    all_cases = f"inline(array({', '.join(cases)}))"
     kept_ties = graph.tie_weights.selectExpr("*", all_cases).where("(weight >= threshold) = (kept = 'strong')")
     stacked = stack_layers(kept_ties.select("src", "dst", "layer"), "layer")
     groups = connected_components(stacked.stored().edges).where("id = component").join(stacked.vertices, "id")

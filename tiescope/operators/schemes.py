@@ -2,69 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.functions.formulas import entropy
 from tiescope.graph import Graph
 from tiescope.operators.modularity import assign_communities
 from tiescope.plans.lookup import lookup_join
-from tiescope.plans.scratch import store
-
-# Each result column, and how it reads a weight.
-_READINGS = {"modularity": "double({} > 0)", "weighted_modularity": "{}"}
+from tiescope.plans.scratch import Stored, materialize, store
 
 
 def compare_schemes(graph: Graph, scheme_memberships: DataFrame) -> DataFrame:
-    """``scheme, assigned, modularity, weighted_modularity`` for every scheme, in one pass over the edges.
+    """``scheme, assigned, modularity, weighted_modularity`` for all schemes at once.
 
-    A scheme's modularity is that of everyone standing alone plus what its communities add, so the
-    vertices that a scheme leaves out need no rows.
+    A scheme's modularity is that of everyone standing alone, plus the weight inside its communities,
+    less what chance would put there. The vertices that a scheme leaves out therefore need no rows.
     """
     graph = graph.stored()
     declared = graph.vertices.select("id")
     assigned = store(graph.lookup.join(assign_communities(scheme_memberships, "scheme"), declared, "id", "left_semi"))
-
-    per_vertex, totals = [], {}
-    for name, read in _READINGS.items():
-        sent, received = read.format("w_out"), read.format("w_in")
-        per_vertex += [
-            f"sum({sent}) AS {name}_out",
-            f"sum({received}) AS {name}_in",
-            f"sum(if(id = nbr, {sent}, 0)) AS {name}_loop",
-        ]
-        totals[f"{name}_total"] = f"coalesce(sum({name}_out), 0)"
-        totals[f"{name}_alone"] = (
-            f"coalesce(sum({name}_loop) - try_divide(sum({name}_out * {name}_in), sum({name}_out)), 0)"
+    ends = _both_readings(graph.half_edges, "w_out", "w_in")
+    volumes = materialize(
+        ends.groupBy("id", "weighted").agg(
+            F.expr("sum(w_out) AS sent"), F.expr("sum(w_in) AS received"), F.expr("sum(if(id = nbr, w_out, 0)) AS loop")
         )
-    volumes = store(graph.half_edges.groupBy("id").agg(*map(F.expr, per_vertex)), **totals)
-    constant = {name: f"double('{value}')" for name, value in volumes.metrics.items()}
-
-    inside = graph.edges.where("src <> dst")
-    inside = graph.lookup.join(inside, assigned.frame.withColumnRenamed("id", "src"), "src", size=assigned.size)
-    inside = graph.lookup.join(
-        inside, assigned.frame.withColumnRenamed("id", "dst"), ["dst", "scheme", "community"], "left_semi", assigned.size
-    )
-    gained = inside.selectExpr(
-        "scheme", *(f"{read.format('w_fwd')} + {read.format('w_bwd')} AS {name}" for name, read in _READINGS.items())
-    )
-    expected_between_members = (
-        f"try_divide(sum({name}_out * {name}_in) - sum({name}_out) * sum({name}_in), {constant[name + '_total']}) AS {name}"
-        for name in _READINGS
-    )
-    lost = (
-        assigned.frame.join(volumes.frame, "id", "left")
-        .groupBy("scheme", "community")
-        .agg(F.expr("count(*) AS assigned"), *map(F.expr, expected_between_members))
     )
+    communities = assigned.frame.join(volumes, "id").groupBy("scheme", "community", "weighted")
+    terms = [
+        scheme_memberships.where("scheme IS NOT NULL").select("scheme"),
+        assigned.frame.selectExpr("scheme", "1 AS member"),
+        _both_readings(_edges_inside(graph, assigned), "w_fwd", "w_bwd"),
+        communities.agg(F.expr("sum(sent) * sum(received) - sum(sent * received) AS products")),
+    ]
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), terms)
+    alone = volumes.groupBy("weighted").agg(F.sum("sent"), F.sum("loop"), F.expr("sum(sent * received)"))
+    baselines = {weighted: sums for weighted, *sums in alone.collect()}
+
+    def score(weighted: bool) -> Column:
+        total, loops, products = (f"double('{value}')" for value in baselines.get(weighted, (0, 0, 0)))
+        inside = f"{loops} + coalesce(sum(w_fwd + w_bwd) FILTER (WHERE weighted = {weighted}), 0)"
+        chance = f"{products} + coalesce(sum(products) FILTER (WHERE weighted = {weighted}), 0)"
+        return F.expr(f"try_divide({inside} - try_divide({chance}, {total}), {total})")
 
-    terms = scheme_memberships.select("scheme").where("scheme IS NOT NULL")
-    terms = terms.unionByName(gained, allowMissingColumns=True).unionByName(lost, allowMissingColumns=True)
-    scores = (
-        f"try_divide({constant[name + '_alone']} + coalesce(sum({name}), 0), {constant[name + '_total']}) AS {name}"
-        for name in _READINGS
+    return together.groupBy("scheme").agg(
+        F.expr("count(member) AS assigned"), score(False).alias("modularity"), score(True).alias("weighted_modularity")
     )
-    return terms.groupBy("scheme").agg(F.expr("coalesce(sum(assigned), 0) AS assigned"), *map(F.expr, scores))
 
 
 def scheme_agreement(scheme_memberships: DataFrame) -> DataFrame:
@@ -90,3 +74,17 @@ def scheme_agreement(scheme_memberships: DataFrame) -> DataFrame:
     )
     agreement = "if(apart = 0, 1D, greatest(0D, least(1D, 2 * (apart - joint) / apart)))"
     return entropies.selectExpr(*pair, "shared", f"{agreement} AS agreement")
+
+
+def _edges_inside(graph: Graph, assigned: Stored) -> DataFrame:
+    """``scheme, w_fwd, w_bwd``: each edge but loops, once per scheme that puts its ends together."""
+    sources, targets = (assigned.frame.withColumnRenamed("id", end) for end in ("src", "dst"))
+    placed = graph.lookup.join(graph.edges.where("src <> dst"), sources, "src", size=assigned.size)
+    inside = graph.lookup.join(placed, targets, ["dst", "scheme", "community"], "left_semi", assigned.size)
+    return inside.select("scheme", "w_fwd", "w_bwd")
+
+
+def _both_readings(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """Each row twice: ``weighted``, with its two weights as they are, and not, with each positive one as 1."""
+    readings = f"stack(2, true, {first}, {second}, false, double({first} > 0), double({second} > 0))"
+    return rows.selectExpr(f"* EXCEPT ({first}, {second})", f"{readings} AS (weighted, {first}, {second})")

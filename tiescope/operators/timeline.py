@@ -91,8 +91,10 @@ def track_communities(assignments: DataFrame, min_share: float = 0.3) -> DataFra
     groups = store(choices.frame.join(counts, _COMMUNITY, "left").fillna({"children": 0, "sources": 0}))
     related = materialize(_with_relative(_with_relative(groups.frame, groups, "parent", -7), groups, "heir", 7))
 
-    own, inherited = "struct(week_start, community)", "struct(date_sub(week_start, 7) AS week_start, parent AS community)"
-    tracks = chain_ends(related.selectExpr(f"{own} AS id", f"if(parent_heir = community, {inherited}, {own}) AS target"))
+    own = "struct(week_start, community)"
+    inherited = "struct(date_sub(week_start, 7) AS week_start, parent AS community)"
+    pointers = related.selectExpr(f"{own} AS id", f"if(parent_heir = community, {inherited}, {own}) AS target")
+    tracks = chain_ends(pointers)
     firsts = tracks.frame.select("id.*", "target.*").toDF(*_COMMUNITY, "first_week", "first_community")
     return related.join(firsts, _COMMUNITY).selectExpr(
         *_COMMUNITY,

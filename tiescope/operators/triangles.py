@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.functions import formulas
-from tiescope.graph import Graph, from_both_ends
+from tiescope.graph import Graph, both_ways, from_both_ends
 from tiescope.plans.scratch import Stored, materialize, store
 
 
@@ -58,7 +58,9 @@ def corner_counts(triangle_rows: DataFrame) -> DataFrame:
 def sorted_corners(triangle_rows: DataFrame) -> DataFrame:
     """The same rows with ``a < b < c``."""
     middle = "greatest(least(a, b), least(greatest(a, b), c))"
-    return triangle_rows.selectExpr("least(a, b, c) AS a", f"{middle} AS b", "greatest(a, b, c) AS c", "* EXCEPT (a, b, c)")
+    return triangle_rows.selectExpr(
+        "least(a, b, c) AS a", f"{middle} AS b", "greatest(a, b, c) AS c", "* EXCEPT (a, b, c)"
+    )
 
 
 def sides(triangle_rows: DataFrame) -> DataFrame:
@@ -117,6 +119,25 @@ def common_neighbors(graph: Graph, ties: DataFrame | None = None) -> DataFrame:
     return together.groupBy("src", "dst").agg(*carried, F.expr("count(*) - 1 AS common"))
 
 
+def weighted_clustering(graph: Graph) -> DataFrame:
+    """``id, clustering, weighted_clustering``; the second counts a triangle by the weight of the vertex's two sides.
+
+    Where it is the larger, the vertex's strong ties are the ones that close (Barrat et al., 2004).
+    It is 1 for a leaf, and null for any other vertex without weight.
+    """
+    totals = (
+        both_ways(common_neighbors(graph, graph.tie_weights))
+        .groupBy("id")
+        .agg(
+            F.expr("count(*) AS degree"),
+            F.expr("sum(common) DIV 2 AS triangles"),
+            F.expr("try_divide(sum(weight * common), sum(weight)) AS typical_common"),
+        )
+    )
+    weighted = F.expr("if(degree = 1, 1D, typical_common / (degree - 1)) AS weighted_clustering")
+    return totals.select("id", formulas.clustering("triangles", "degree").alias("clustering"), weighted)
+
+
 def embedded_ties(graph: Graph, ties: DataFrame | None = None) -> DataFrame:
     """The columns of ``common_neighbors``, with ``src_degree``, ``dst_degree`` and ``overlap``."""
     with_degrees = graph.attach(common_neighbors(graph, ties), graph.neighbor_counts, "src", "dst")

@@ -1,4 +1,4 @@
-"""Queries that find communities, and that judge and describe given ones."""
+"""Queries that find communities, and that score and describe given ones."""
 
 from __future__ import annotations
 
@@ -45,7 +45,8 @@ COMMUNITY_STATS_SQL = sql.statement(
     sql.GRAPH,
     sql.MEMBERS,
     _PLACED_ENDS,
-    """SELECT community, count(DISTINCT id) AS members, coalesce(sum(w_out) FILTER (community = reached), 0) AS internal,
+    """SELECT community, count(DISTINCT id) AS members,
+           coalesce(sum(w_out) FILTER (community = reached), 0) AS internal,
            coalesce(sum(w_out), 0) AS out_volume, coalesce(sum(w_in), 0) AS in_volume,
            internal / (FROM total) - out_volume * in_volume / pow((FROM total), 2) AS contribution
     FROM members LEFT JOIN placed USING (id, community) GROUP BY community""",
@@ -67,7 +68,8 @@ BEST_MOVES_SQL = sql.statement(
         SELECT id, community, sum(w_out) AS o, sum(w_in) AS n, (FROM total) AS m,
                coalesce(sum(w_out + w_in) FILTER (id <> nbr AND community = reached), 0) AS home
         FROM placed GROUP BY id, community),
-    pulls AS (SELECT id, reached AS target, sum(w_out + w_in) AS pull FROM placed WHERE community <> reached GROUP BY ALL),
+    pulls AS (
+        SELECT id, reached AS target, sum(w_out + w_in) AS pull FROM placed WHERE community <> reached GROUP BY ALL),
     moves AS (
         SELECT id, v.community, target,
                (m * (pull - home) + (a.o * a.n - (a.o - v.o) * (a.n - v.n)) + (b.o * b.n - (b.o + v.o) * (b.n + v.n)))

@@ -75,7 +75,8 @@ STRENGTH_CORE_SQL = sql.statement(
     """ steps(step, id, strength, degree) AS (
         SELECT 0, id, sum(weight), count(*) FROM links GROUP BY id
         UNION ALL
-        SELECT a.step + 1, l.id, coalesce(sum(weight) FILTER (b.strength >= 100), 0), count(*) FILTER (b.strength >= 100)
+        SELECT a.step + 1, l.id, coalesce(sum(weight) FILTER (b.strength >= 100), 0),
+               count(*) FILTER (b.strength >= 100)
         FROM links l JOIN steps a ON a.id = l.id JOIN steps b ON b.id = l.nbr
         WHERE a.strength >= 100 AND EXISTS (SELECT 1 FROM steps WHERE strength < 100) GROUP BY 1, 2)""",
     "SELECT id, strength, degree FROM steps WHERE step = (SELECT max(step) FROM steps) AND strength >= 100",
@@ -95,7 +96,8 @@ FOUR_TRUSS_SQL = sql.statement(
         FROM (SELECT *, unnest([a, a, b]) AS src, unnest([b, c, c]) AS dst FROM trios)
         UNION ALL
         SELECT step + 1, a, b, c, src, dst, count(*) OVER (PARTITION BY src, dst)
-        FROM (SELECT * FROM steps QUALIFY min(support) OVER (PARTITION BY a, b, c) >= 2 AND min(support) OVER () < 2))""",
+        FROM (SELECT * FROM steps
+              QUALIFY min(support) OVER (PARTITION BY a, b, c) >= 2 AND min(support) OVER () < 2))""",
     """SELECT DISTINCT src, dst, support FROM steps
     WHERE step IN (SELECT step FROM steps GROUP BY step HAVING min(support) >= 2)""",
 )
@@ -114,7 +116,8 @@ CORE_CHANGES_SQL = sql.statement(
     sql.CORES,
     """ staying AS (SELECT id FROM declared EXCEPT SELECT id FROM vertex_outcomes WHERE churned),
     new_links AS (
-        SELECT * FROM (SELECT id, nbr FROM links UNION SELECT src, dst FROM arc_feed UNION SELECT dst, src FROM arc_feed)
+        SELECT *
+        FROM (SELECT id, nbr FROM links UNION SELECT src, dst FROM arc_feed UNION SELECT dst, src FROM arc_feed)
         WHERE id <> nbr AND id IN (SELECT id FROM staying) AND nbr IN (SELECT id FROM staying))""",
     sql.cores_of("new_links", "new_cores"),
     """SELECT d.id, coalesce(o.core, 0) AS old_core, CASE WHEN s.id IS NOT NULL THEN coalesce(n.core, 0) END AS new_core

@@ -34,7 +34,8 @@ def directed_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DIRECTED_DEGREES_SQL = sql.statement(
     sql.GRAPH,
-    "SELECT id, count(*) FILTER (w_out > 0) AS out_degree, count(*) FILTER (w_in > 0) AS in_degree FROM ends GROUP BY id",
+    """SELECT id, count(*) FILTER (w_out > 0) AS out_degree, count(*) FILTER (w_in > 0) AS in_degree
+    FROM ends GROUP BY id""",
 )
 
 
@@ -54,6 +55,19 @@ STRENGTHS_SQL = sql.statement(
 )
 
 
+def vertex_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each member's contacts are returned, which tells people from service numbers."""
+    return operators.reciprocity(Tables(spark, data_dir).weighted_graph())
+
+
+RECIPROCITY_SQL = sql.statement(
+    sql.GRAPH,
+    """SELECT id, count(*) AS ties, count(*) FILTER (least(w_out, w_in) > 0) AS mutual_ties,
+           1 - sum(abs(w_out - w_in)) / nullif(sum(w_out + w_in), 0) AS reciprocity
+    FROM ends WHERE id <> nbr GROUP BY id""",
+)
+
+
 def neighbor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each member's distinct contacts in ascending order."""
     return operators.neighbor_lists(Tables(spark, data_dir).unweighted_graph())

@@ -53,7 +53,8 @@ def audit_graph_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 INPUT_FINDINGS_SQL = sql.statement(
     sql.GRAPH,
     """ pairs AS (SELECT DISTINCT src, dst FROM used),
-    ids AS (SELECT count(*) AS copies, count(DISTINCT label) AS labels FROM vertices WHERE id IS NOT NULL GROUP BY id)""",
+    ids AS (
+        SELECT count(*) AS copies, count(DISTINCT label) AS labels FROM vertices WHERE id IS NOT NULL GROUP BY id)""",
     """SELECT 'null_id' AS finding, count(*) AS total FROM vertices WHERE id IS NULL
     UNION ALL SELECT 'repeated_id', count(*) FROM ids WHERE copies > 1
     UNION ALL SELECT 'label_conflict', count(*) FROM ids WHERE labels > 1
@@ -103,7 +104,9 @@ def labelled_subgraph(spark: SparkSession, data_dir: str, output: str | None = N
     return build.labelled_edges(write_graph(kept, output or new_folder(spark, "subgraph")))
 
 
-LABELLED_SUBGRAPH_SQL = sql.statement(sql.GRAPH, sql.with_labels("edges") + " WHERE a.label <> '-1' AND b.label <> '-1'")
+LABELLED_SUBGRAPH_SQL = sql.statement(
+    sql.GRAPH, sql.with_labels("edges") + " WHERE a.label <> '-1' AND b.label <> '-1'"
+)
 
 
 def export_graph_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,7 +119,8 @@ def export_graph_files(spark: SparkSession, data_dir: str, output: str | None =
 EXPORTED_ARCS_SQL = sql.statement(
     sql.GRAPH,
     r""" written AS (
-        SELECT id, CASE WHEN label <> '' AND NOT regexp_matches(label, '[,\n\r]') THEN label ELSE id::VARCHAR END AS label
+        SELECT id,
+               CASE WHEN label <> '' AND NOT regexp_matches(label, '[,\n\r]') THEN label ELSE id::VARCHAR END AS label
         FROM declared)""",
     """SELECT src, dst, max(weight) AS weight, a.label AS src_label, b.label AS dst_label
     FROM used JOIN written a ON a.id = src JOIN written b ON b.id = dst GROUP BY ALL""",

@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tiescope.operators import reports
+from tiescope.operators.components import connected_components
 from tiescope.operators.timeline import weekly_measures
 from tiescope.plans.scratch import new_folder
 from tiescope.queries import sql
@@ -66,6 +67,14 @@ GRAPH_SUMMARY_SQL = sql.statement(
 )
 
 
+def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the separate parts of the network, for every member who has a contact."""
+    return connected_components(Tables(spark, data_dir).unweighted_graph().ties)
+
+
+NETWORK_COMPONENTS_SQL = sql.statement(sql.GRAPH, sql.components_of("ties", "found"), "SELECT * FROM found")
+
+
 def degree_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the degree distribution, and how clustering and the contacts' own degrees vary with degree."""
     return reports.degree_spectrum(Tables(spark, data_dir).unweighted_graph())
@@ -92,7 +101,8 @@ CORE_SHELLS_SQL = sql.statement(
     """ everyone AS (
         SELECT coalesce(core, 0) AS core, coalesce(degree, 0) AS degree
         FROM declared LEFT JOIN cores USING (id) LEFT JOIN link_counts USING (id)),
-    depths AS (SELECT least(a.core, b.core) AS depth FROM ties JOIN cores a ON a.id = src JOIN cores b ON b.id = dst)""",
+    depths AS (
+        SELECT least(a.core, b.core) AS depth FROM ties JOIN cores a ON a.id = src JOIN cores b ON b.id = dst)""",
     """SELECT core, count(*) AS shell_size, avg(degree) AS mean_degree,
            (SELECT count(*) FROM everyone WHERE core >= shell.core) AS core_size,
            (SELECT count(*) FROM depths WHERE depth >= shell.core) AS core_edges
@@ -157,7 +167,8 @@ WEEKLY_MEASURES_SQL = sql.statement(
         FROM (SELECT *, count(*) AS d FROM (SELECT week_start, unnest([src, dst]) AS id FROM pairs) GROUP BY ALL)
         LEFT JOIN (SELECT *, count(*) AS t FROM corners GROUP BY ALL) USING (week_start, id)),
     lasting AS (FROM pairs INTERSECT SELECT week_start + 7, src, dst FROM pairs)""",
-    """SELECT week_start, count(*) AS vertex_count, (sum(d) // 2)::BIGINT AS edge_count, (sum(t) // 3)::BIGINT AS triangles,
+    """SELECT week_start, count(*) AS vertex_count, (sum(d) // 2)::BIGINT AS edge_count,
+           (sum(t) // 3)::BIGINT AS triangles,
            avg(CASE WHEN d = 1 THEN 1 ELSE 2 * t / (d * (d - 1)) END) AS mean_clustering,
            (SELECT count(*) FROM lasting WHERE week_start = v.week_start) AS kept_edges
     FROM per_vertex v GROUP BY week_start""",

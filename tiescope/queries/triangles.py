@@ -19,7 +19,9 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIANGLE_COUNTS_SQL = sql.statement(
-    sql.GRAPH, sql.COHESION, "SELECT id, coalesce(triangles, 0) AS triangles FROM declared LEFT JOIN cohesion USING (id)"
+    sql.GRAPH,
+    sql.COHESION,
+    "SELECT id, coalesce(triangles, 0) AS triangles FROM declared LEFT JOIN cohesion USING (id)",
 )
 
 
@@ -31,6 +33,24 @@ def clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTERING_SQL = sql.statement(sql.GRAPH, sql.COHESION, "SELECT id, clustering FROM cohesion")
 
 
+def weighted_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether it is each member's strong or weak contacts who know one another."""
+    return triangles.weighted_clustering(Tables(spark, data_dir).weighted_graph())
+
+
+WEIGHTED_CLUSTERING_SQL = sql.statement(
+    sql.GRAPH,
+    sql.COHESION,
+    """ corner_sides AS (SELECT unnest([a, a, b, b, c, c]) AS id, unnest([b, c, a, c, a, b]) AS nbr FROM trios),
+    closed AS (SELECT id, sum(weight) AS closed_weight FROM corner_sides JOIN links USING (id, nbr) GROUP BY id),
+    totals AS (SELECT id, sum(weight) AS strength FROM links GROUP BY id)""",
+    """SELECT id, clustering,
+           CASE WHEN degree = 1 THEN 1
+                ELSE coalesce(closed_weight, 0) / nullif(strength * (degree - 1), 0) END AS weighted_clustering
+    FROM cohesion JOIN totals USING (id) LEFT JOIN closed USING (id)""",
+)
+
+
 def social_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the members who are in at least as many triangles as each of their contacts."""
     return triangles.social_leaders(Tables(spark, data_dir).unweighted_graph())
@@ -88,7 +108,9 @@ def edge_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 EDGE_OVERLAP_SQL = sql.statement(sql.GRAPH, sql.COHESION, "SELECT src, dst, overlap FROM embedded")
 
 
-def similar_vertex_pairs(spark: SparkSession, data_dir: str, min_overlap: float = 0.5, min_common: int = 3) -> DataFrame:
+def similar_vertex_pairs(
+    spark: SparkSession, data_dir: str, min_overlap: float = 0.5, min_common: int = 3
+) -> DataFrame:
     """Find all pairs of members with largely the same contacts: ties to suggest, or duplicate accounts."""
     return similar_pairs(Tables(spark, data_dir).unweighted_graph(), min_overlap, min_common)
 

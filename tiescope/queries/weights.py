@@ -73,7 +73,9 @@ ARC_SIGNIFICANCE_SQL = sql.statement(
 _BACKBONE = " backbone AS (SELECT * FROM scored WHERE src < dst AND round(alpha, 9) < 0.05)"
 
 
-def significant_backbone(spark: SparkSession, data_dir: str, output: str | None = None, level: float = 0.05) -> DataFrame:
+def significant_backbone(
+    spark: SparkSession, data_dir: str, output: str | None = None, level: float = 0.05
+) -> DataFrame:
     """Store the graph of the edges that are significant for at least one end, and list those edges."""
     kept = backbone(Tables(spark, data_dir).weighted_graph(), level)
     return write_graph(kept, output or new_folder(spark, "backbone")).edges
@@ -132,6 +134,7 @@ TOP_CO_ORDERED_PARTS_SQL = sql.statement(
     seen AS (
         SELECT *, pow(1 - weight / sum(weight) OVER own, count(*) OVER own - 1) AS score
         FROM pairs WINDOW own AS (PARTITION BY id)),
-    scored AS (SELECT least(id, nbr) AS src, greatest(id, nbr) AS dst, weight, min(score) AS alpha FROM seen GROUP BY ALL)""",
+    scored AS (
+        SELECT least(id, nbr) AS src, greatest(id, nbr) AS dst, weight, min(score) AS alpha FROM seen GROUP BY ALL)""",
     "SELECT row_number() OVER (ORDER BY round(alpha, 6), src, dst) AS place, * FROM scored QUALIFY place <= 20",
 )

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tiescope.plans.lookup import lookup_join
 from tiescope.plans.scratch import Stored, write_measured
+from tiescope.plans.sizes import size_bound
 from tiescope.sources import filesystem
 from tiescope.sources.commits import Commits, write_marked
 
@@ -74,7 +75,9 @@ class KeyedTable:
     def find(self, wanted: Stored, before: int | None = None) -> DataFrame:
         """The rows whose keys are in ``wanted``. Only those rows are merged."""
         parts = self._parts(before)
-        found = lookup_join(self._scan(parts), wanted.frame.select(*self._keys), self._keys, "left_semi", size=wanted.size)
+        keys = wanted.frame.select(*self._keys)
+        size = min(wanted.size, size_bound(keys, wanted.rows))
+        found = lookup_join(self._scan(parts), keys, self._keys, "left_semi", size=size)
         return self._visible(self._merge(found, parts))
 
     def unmerged(self) -> DataFrame:
@@ -118,12 +121,9 @@ class KeyedTable:
     def _merge(self, rows: DataFrame, parts: list[tuple[int, str]]) -> DataFrame:
         if len(parts) <= 1:
             return rows
-        merged = [
-            F.expr(f"{self._combine[name]}({name})" if name in self._combine else f"max_by({name}, _version)").alias(name)
-            for name in self._stored_schema.names
-            if name not in self._keys
-        ]
-        return rows.groupBy(*self._keys).agg(*merged)
+        latest = {name: f"max_by({name}, _version)" for name in self._stored_schema.names if name not in self._keys}
+        merged = latest | {name: f"{function}({name})" for name, function in self._combine.items()}
+        return rows.groupBy(*self._keys).agg(*(F.expr(f"{value} AS {name}") for name, value in merged.items()))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").select(*self._schema.names)

@@ -25,7 +25,10 @@ class VertexDiversity(StreamJob):
         super().__init__(spark, folder)
         self._ledger = EventLedger(spark, f"{folder}/events")
         self._pairs = self._table(
-            "pairs", "src BIGINT, dst BIGINT, w_fwd DOUBLE, w_bwd DOUBLE", ["src", "dst"], {"w_fwd": "sum", "w_bwd": "sum"}
+            "pairs",
+            "src BIGINT, dst BIGINT, w_fwd DOUBLE, w_bwd DOUBLE",
+            ["src", "dst"],
+            {"w_fwd": "sum", "w_bwd": "sum"},
         )
         self._vertices = self._table(
             "diversity",

@@ -41,8 +41,9 @@ class EventLedger:
         self._path = path
 
     def admit(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the events that no earlier batch has held."""
-        dated = events.selectExpr("*", "coalesce(string(date(logged_at)), 'unknown') AS logged_on", f"{batch_id}L AS batch")
+        """Record and return the events that no earlier batch has held. Only the list of days is collected."""
+        day = "coalesce(string(date(logged_at)), 'unknown')"
+        dated = events.selectExpr("*", f"{day} AS logged_on", f"{batch_id}L AS batch")
         days = [row["logged_on"] for row in dated.select("logged_on").distinct().collect()]
         seen = self._read(days, dated.schema).where(f"batch < {batch_id}")
         fresh = dated.dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")

@@ -51,5 +51,7 @@ class StreamJob(ABC):
         with scratch_scope():
             self.apply(batch, batch_id)
 
-    def _table(self, name: str, schema: str, keys: Sequence[str], combine: Mapping[str, str] | None = None) -> KeyedTable:
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
+    ) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, combine)

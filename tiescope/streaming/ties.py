@@ -59,7 +59,9 @@ class TriangleClosures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pairs = self._table("pairs", "src BIGINT, dst BIGINT, start TIMESTAMP_NTZ", ["src", "dst"], {"start": "min"})
+        self._pairs = self._table(
+            "pairs", "src BIGINT, dst BIGINT, start TIMESTAMP_NTZ", ["src", "dst"], {"start": "min"}
+        )
         self._closures = self._table(
             "closures",
             "id_a BIGINT, id_b BIGINT, id_c BIGINT, opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ",
