@@ -6,7 +6,8 @@ import pytest
 
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_same_rows, plan_of, run_sql
-from tiescope.queries import communities, cores, degrees, graphs, reports, triangles, weights
+from tiescope.cli import table_queries
+from tiescope.queries import communities, cores, degrees, files, graphs, reports, streams, triangles, weights
 
 STATEMENTS = {
     graphs.quarantine_bad_lines: graphs.BAD_LINES_SQL,
@@ -71,6 +72,26 @@ STATEMENTS = {
     reports.overlap_by_tie_strength: reports.OVERLAP_BY_DECILE_SQL,
     reports.weak_tie_percolation: reports.PERCOLATION_SQL,
     reports.weekly_network_measures: reports.WEEKLY_MEASURES_SQL,
+    files.read_vertices: files.VERTEX_ROWS_SQL,
+    files.read_edges: files.ARC_ROWS_SQL,
+    files.read_communities: files.COMMUNITY_ROWS_SQL,
+    files.directed_graph_from_files: files.DIRECTED_GRAPH_SQL,
+    files.undirected_graph_from_files: files.UNDIRECTED_GRAPH_SQL,
+    files.raw_graph_from_files: files.RAW_GRAPH_SQL,
+    files.core_numbers_from_files: files.CORE_NUMBERS_SQL,
+    files.social_leaders_from_files: files.SOCIAL_LEADERS_SQL,
+    files.clustering_from_files: files.CLUSTERING_SQL,
+    files.edge_overlap_from_files: files.EDGE_OVERLAP_SQL,
+    files.edge_significance_from_files: files.EDGE_SIGNIFICANCE_SQL,
+    files.entropy_report_from_files: files.ENTROPY_REPORT_SQL,
+    files.vertex_diversity_from_files: files.VERTEX_DIVERSITY_SQL,
+    files.modularity_from_files: files.MODULARITY_SQL,
+    streams.stream_daily_strengths: streams.DAILY_STRENGTHS_SQL,
+    streams.stream_daily_modularity: streams.DAILY_MODULARITY_SQL,
+    streams.stream_vertex_diversity: streams.VERTEX_DIVERSITY_SQL,
+    streams.stream_mutual_ties: streams.MUTUAL_TIES_SQL,
+    streams.stream_triangle_closures: streams.TRIANGLE_CLOSURES_SQL,
+    streams.stream_edge_files: streams.EDGE_FILES_SQL,
 }
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
@@ -113,3 +134,10 @@ def test_on_a_network_without_weight(spark, tmp_path, query):
         "scheme_memberships": [(1, "only", 0), (2, "only", 0)],
     }
     check(spark, query, write_tables(tmp_path, rows))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", [name for name, query in table_queries().items() if query not in STATEMENTS])
+def test_a_query_without_sql_on_empty_tables(spark, tmp_path, name):
+    rows = table_queries()[name](spark, str(write_tables(tmp_path, {}))).collect()
+    assert len(rows) == (name == "approx_triangle_summary")

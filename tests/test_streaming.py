@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from tests import naive
-from tests.support import arrow_table, by_key, memberships_of, rows_of, stopping_at
+from tests.support import Stopped, arrow_table, by_key, memberships_of, rows_of, stopping_at
 from tiescope import streaming
 from tiescope.cli import main
 from tiescope.sources.keyed_table import KeyedTable
@@ -135,3 +135,15 @@ def test_edge_files_count_once_when_a_finished_batch_is_replayed(spark, tmp_path
     main(["stream", "edge-files", *paths])
     assert by_key(job.result(), 2) == {(1, 2): (1, -4, 4), (3, 3): (2, 2, 1)}
     assert rows_of(job.quarantine().drop("file_name")) == [(4, "not an edge", "field_count")]
+
+
+def test_a_stopped_backfill_resumes_and_live_files_can_follow_it(spark, tmp_path, monkeypatch):
+    deliver(tmp_path, "history", EARLY)
+    history = spark.read.parquet(str(tmp_path / "history.parquet"))
+    job = streaming.MutualTies(spark, str(tmp_path / "job"))
+    with stopping_at(monkeypatch, streaming.MutualTies, "catch_up", call=2), pytest.raises(Stopped):
+        streaming.replay_feed(job, history, batches=2)
+    assert by_key(streaming.replay_feed(job, history, batches=2), 2) == {(1, 2): (1, at(5), at(6))}
+    deliver(tmp_path / "job" / "inbox", "live", LATER)
+    job.catch_up(streaming.read_feed(spark, f"{job.folder}/inbox"))
+    assert by_key(job.result(), 2) == {(1, 2): (2, at(1), at(5)), (1, 3): (1, at(30), at(30))}

@@ -11,12 +11,24 @@ from pyspark.sql import SparkSession
 
 from tiescope import streaming
 from tiescope.jobs.from_files import FileJob
-from tiescope.queries import communities, cores, degrees, estimates, graphs, predictions, reports, triangles, weights
+from tiescope.queries import (
+    communities,
+    cores,
+    degrees,
+    estimates,
+    files,
+    graphs,
+    predictions,
+    reports,
+    streams,
+    triangles,
+    weights,
+)
 from tiescope.session import build_session
 from tiescope.sources.sinks import write_result
 from tiescope.sources.text import read_vertices
 
-QUERY_MODULES = (graphs, degrees, weights, triangles, cores, communities, reports, estimates, predictions)
+QUERIES = (files, graphs, degrees, weights, triangles, cores, communities, reports, estimates, predictions, streams)
 STREAM_JOBS = {
     "edge_files": streaming.EdgeFiles,
     "daily_strengths": streaming.DailyStrengths,
@@ -53,9 +65,9 @@ def table_queries() -> dict[str, Callable]:
     """Every ready-made query on a folder of tables, by name."""
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in QUERIES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

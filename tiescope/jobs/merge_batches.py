@@ -57,15 +57,3 @@ class MergedEdges:
         pairs = zero_absent(fold_pairs(clean_weights(arcs), w="max(weight)"))
         lookup = Lookup(edge_ends(arcs), self._declared.rows)
         return attach(lookup, pairs, self._declared.frame, "src", "dst", how="left_semi")
-
-
-def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Split ``rows`` into ``count`` batches of equal spans of a time column. Nulls go into the first."""
-    first, last = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    if first is None:
-        return [rows, *[rows.limit(0)] * (count - 1)]
-    kind = rows.schema[column].dataType.simpleString()
-    start, end = (f"CAST('{time}' AS {kind})" for time in (first, last))
-    after = [f"{column} > {start} + ({end} - {start}) / {count} * {index}" for index in range(1, count)]
-    lower, upper = ["true", *after], [f"({column} IS NULL OR NOT {bound})" for bound in after] + ["true"]
-    return [rows.where(f"{low} AND {high}") for low, high in zip(lower, upper, strict=True)]

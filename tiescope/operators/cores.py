@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,12 @@ from tiescope.functions.kernels import lower_core_bounds
 from tiescope.graph import Graph
 from tiescope.plans.progress import Progress
 from tiescope.plans.scratch import materialize
+from tiescope.plans.sizes import shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
 # The edge ends that one task is given to settle at a time.
 BLOCK_ROWS = 2_000_000
-# There are two bands per doubling of a 64-bit bound. This limits the summary that each pass collects.
-_BANDS = 128
 
 
 def core_numbers(
@@ -79,7 +79,8 @@ def _lower_until_stable(graph: Graph, start: DataFrame, progress: Progress, bloc
             active = placed.where("block IS NOT NULL")
             if step and max(blocks.values()) > 1:
                 active = _near_changes(graph, neighbors, placed, active)
-            lowered = graph.lookup.join(bounds, _settle(graph, neighbors, placed, active), "id", "left").selectExpr(
+            settled = _settle(graph, neighbors, placed, active, sum(blocks.values()))
+            lowered = graph.lookup.join(bounds, settled, "id", "left").selectExpr(
                 "id", "degree", "coalesce(lowered, core) AS core", "if(lowered IS NULL, NULL, core) AS was"
             )
             previous, step = step, progress.step(f"{number:08d}", lowered)
@@ -90,6 +91,7 @@ def _lower_until_stable(graph: Graph, start: DataFrame, progress: Progress, bloc
 
 
 def _band(bound: str) -> str:
+    """There are two bands per doubling, so at most 128, which limits the summary that each pass collects."""
     return f"int(2 * log2({bound}))"
 
 
@@ -109,10 +111,11 @@ def _disturbed_bands(bounds: DataFrame, last_blocks: dict[int, int], block_rows:
 
 
 def _place(bounds: DataFrame, blocks: dict[int, int]) -> DataFrame:
-    """Add each vertex's ``block`` and its band's number of ``blocks``, both null in an undisturbed band."""
-    counts = ", ".join(str(blocks.get(band, "NULL")) for band in range(max(blocks) + 1))
-    sized = bounds.selectExpr("*", f"get(array({counts}), {_band('core')}) AS blocks")
-    return sized.selectExpr("*", f"pmod(xxhash64(id), blocks) * {_BANDS} + {_band('core')} AS block")
+    """Add each vertex's ``block``, which is null in an undisturbed band, and its band's number of ``blocks``."""
+    counts = [blocks.get(band, 0) for band in range(max(blocks) + 1)]
+    by_band = {"blocks": counts, "first_block": accumulate(counts, initial=0)}
+    columns = (f"get(array({', '.join(map(str, row))}), {_band('core')}) AS {name}" for name, row in by_band.items())
+    return bounds.selectExpr("*", *columns).selectExpr("*", "first_block + pmod(hash(id), nullif(blocks, 0)) AS block")
 
 
 def _near_changes(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def _near_changes(graph: Graph, neighbors: DataFrame, placed: DataFrame, active:
     return active.join(shaken, "id", "left").where("blocks = 1 OR (lowest < core AND core <= highest)")
 
 
-def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame) -> DataFrame:
+def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame, block_count: int) -> DataFrame:
     """``id, lowered`` after settling each block.
 
     Neighbours outside a vertex's block are counted by bound before the shuffle, so a hub adds few rows.
@@ -135,4 +138,6 @@ def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataF
         "if(id_block = nbr_block, nbr, NULL) AS peer",
         "least(id_core, nbr_core) AS level",
     )
-    return rows.groupBy(*rows.columns).count().groupBy("block").applyInArrow(lower_core_bounds, "id long, lowered long")
+    tasks = min(block_count, shuffle_partitions(graph.spark))
+    dealt = rows.groupBy(*rows.columns).count().repartitionById(tasks, "block")
+    return dealt.groupBy("block").applyInArrow(lower_core_bounds, "id long, lowered long")

@@ -85,7 +85,7 @@ def _compare_chunks(graph: Graph, pairs: DataFrame, chunk_size: int) -> DataFram
     lookup = Lookup(probes.selectExpr("stack(2, src, src_chunk, dst, dst_chunk) AS (id, chunk)"))
     for end in ("src", "dst"):
         key = [end, f"{end}_chunk"]
-        probes = lookup.join(probes, lists.frame.toDF(*key, f"{end}_ids"), key, size=lists.size)
+        probes = lookup.join(probes, lists.frame.toDF(*key, f"{end}_ids"), key, "left", lists.size)
     # Passing the results through a generator keeps a later filter from intersecting the lists again.
-    found = "size(array_intersect(src_ids, dst_ids)), array_contains(src_ids, dst)"
+    found = "coalesce(array_size(array_intersect(src_ids, dst_ids)), 0), array_contains(src_ids, dst) IS TRUE"
     return probes.selectExpr(*pairs.columns, "chunks", f"stack(1, {found}) AS (common, is_linked)")

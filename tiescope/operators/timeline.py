@@ -78,17 +78,24 @@ def track_communities(assignments: DataFrame, min_share: float = 0.3) -> DataFra
     and at least two. Where parent and heir choose each other they are one lasting group, which
     ``first_week`` and ``first_community`` identify.
 
-    ``origin`` is ``merged`` if it is heir to several, ``split`` if its parent has several children,
-    ``formed`` if nothing leads to it, and otherwise ``grew``, ``shrank`` or ``continued``. ``fate``
-    is ``splits``, ``merges``, ``dissolves`` or ``continues`` likewise, and null in the last week.
+    ``origin`` is ``merged`` if its lesser forerunners together brought ``min_share`` of its members.
+    Otherwise it is ``formed`` without a parent, ``split`` if the parent broke up or lives on
+    elsewhere, and else ``grew``, ``shrank`` or ``continued``. ``fate`` mirrors this with ``splits``,
+    ``dissolves``, ``merges`` and ``continues``, and is null in the last week.
     """
     choices = store(_parents_and_heirs(assignments, min_share), last_week="string(max(week_start))")
     chosen = choices.frame.selectExpr(
-        "stack(2, date_sub(week_start, 7), parent, 1, 0, date_add(week_start, 7), heir, 0, 1)"
-        " AS (week_start, community, child, source)"
+        "stack(2, date_sub(week_start, 7), parent, with_parent, 0L, date_add(week_start, 7), heir, 0L, with_heir)"
+        " AS (week_start, community, given, taken)"
+    )
+    lesser = chosen.groupBy(*_COMMUNITY).agg(
+        F.expr("sum(given) - max(given) AS shed"), F.expr("sum(taken) - max(taken) AS absorbed")
+    )
+    groups = store(
+        choices.frame.join(lesser, _COMMUNITY, "left").selectExpr(
+            "*", f"shed >= {min_share} * members AS splits", f"absorbed >= {min_share} * members AS merged"
+        )
     )
-    counts = chosen.groupBy(*_COMMUNITY).sum("child", "source").toDF(*_COMMUNITY, "children", "sources")
-    groups = store(choices.frame.join(counts, _COMMUNITY, "left").fillna({"children": 0, "sources": 0}))
     related = materialize(_with_relative(_with_relative(groups.frame, groups, "parent", -7), groups, "heir", 7))
 
     own = "struct(week_start, community)"
@@ -103,16 +110,16 @@ def track_communities(assignments: DataFrame, min_share: float = 0.3) -> DataFra
         "first_community",
         "parent",
         "heir",
-        """CASE WHEN sources > 1 THEN 'merged'
-                WHEN parent_children > 1 THEN 'split'
-                WHEN parent IS NULL AND sources = 0 THEN 'formed'
-                WHEN parent IS NULL OR members > parent_members THEN 'grew'
+        """CASE WHEN merged THEN 'merged'
+                WHEN parent IS NULL THEN 'formed'
+                WHEN parent_splits OR parent_heir IS DISTINCT FROM community THEN 'split'
+                WHEN members > parent_members THEN 'grew'
                 WHEN members < parent_members THEN 'shrank'
                 ELSE 'continued' END AS origin""",
         f"""CASE WHEN string(week_start) = '{choices.metrics["last_week"]}' THEN NULL
-                WHEN children > 1 THEN 'splits'
-                WHEN heir_sources > 1 THEN 'merges'
-                WHEN heir IS NULL AND children = 0 THEN 'dissolves'
+                WHEN splits THEN 'splits'
+                WHEN heir IS NULL THEN 'dissolves'
+                WHEN heir_merged OR heir_parent IS DISTINCT FROM community THEN 'merges'
                 ELSE 'continues' END AS fate""",
     )
 
@@ -123,7 +130,8 @@ def _weekly_contacts(events: DataFrame) -> DataFrame:
 
 
 def _parents_and_heirs(assignments: DataFrame, min_share: float) -> DataFrame:
-    """``week_start, community, members, parent, heir``. The window holds one row per week of an id."""
+    """Each community's ``members``, ``parent`` and ``heir``, and the members that it shares ``with_`` each."""
+    # The window holds one row per week of an id.
     weeks = "OVER (PARTITION BY id ORDER BY week_start)"
     moves = assignments.selectExpr(
         *_COMMUNITY,
@@ -131,21 +139,18 @@ def _parents_and_heirs(assignments: DataFrame, min_share: float) -> DataFrame:
         f"if(lead(week_start) {weeks} = date_add(week_start, 7), lead(community) {weeks}, NULL) AS after",
     )
     flows = moves.selectExpr(*_COMMUNITY, "stack(2, 'parent', before, 'heir', after) AS (role, other)")
-    largest = "min(struct(-count AS rank, other)) FILTER (WHERE role = '{0}' AND other IS NOT NULL) AS {0}"
-    enough = f"if(-{{0}}.rank >= greatest(2, {min_share} * members), {{0}}.other, NULL) AS {{0}}"
-    roles = ("parent", "heir")
-    return (
-        flows.groupBy(*flows.columns)
-        .count()
-        .groupBy(*_COMMUNITY)
-        .agg(F.expr("sum(count) DIV 2 AS members"), *(F.expr(largest.format(role)) for role in roles))
-        .selectExpr(*_COMMUNITY, "members", *(enough.format(role) for role in roles))
-    )
+    largest, choices = ["sum(count) DIV 2 AS members"], ["members"]
+    for role in ("parent", "heir"):
+        largest.append(f"min(struct(-count AS rank, other)) FILTER (WHERE role = '{role}' AND known) AS {role}")
+        enough = f"-{role}.rank >= greatest(2, {min_share} * members)"
+        choices += [f"if({enough}, {role}.other, NULL) AS {role}", f"-{role}.rank AS with_{role}"]
+    counted = flows.groupBy(*flows.columns).count().withColumn("known", F.expr("other IS NOT NULL"))
+    return counted.groupBy(*_COMMUNITY).agg(*map(F.expr, largest)).selectExpr(*_COMMUNITY, *choices)
 
 
 def _with_relative(rows: DataFrame, groups: Stored, role: str, days: int) -> DataFrame:
     """Add the figures of each community's parent or heir, which lies ``days`` from it, as ``<role>_*``."""
-    figures = (f"{name} AS {role}_{name}" for name in ("members", "heir", "children", "sources"))
+    figures = (f"{name} AS {role}_{name}" for name in ("members", "parent", "heir", "splits", "merged"))
     relatives = groups.frame.selectExpr(f"date_sub(week_start, {days}) AS week_start", f"community AS {role}", *figures)
     found = lookup_join(rows.where(f"{role} IS NOT NULL"), relatives, ["week_start", role], size=groups.size)
     return found.unionByName(rows.where(f"{role} IS NULL"), allowMissingColumns=True)

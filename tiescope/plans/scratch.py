@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tiescope.plans.sizes import measured_size
 from tiescope.sources import filesystem
-from tiescope.sources.commits import write_marked
+from tiescope.sources.commits import write_folder
 
 _scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
 _scratch_folders: dict[tuple[str, str], str] = {}
@@ -65,17 +65,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for results that are to stay."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for files that are removed when the application ends."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def store(frame: DataFrame, **metrics: str) -> Stored:
     """Compute ``frame`` once, measuring the given SQL aggregates in the same pass.
 
     The table lasts until it is discarded, its ``scratch_scope`` closes, or the application ends.
     """
-    spark = frame.sparkSession
-    stored = write_measured(frame, f"{_scratch_folder(spark)}/{uuid.uuid4().hex}", metrics)
+    stored = write_measured(frame, scratch_path(frame.sparkSession), metrics, marked=False)
     if (tables := _scope.get()) is not None:
         tables.append(stored)
     return stored
@@ -102,10 +106,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return store(frame).frame
 
 
-def write_measured(frame: DataFrame, path: str, metrics: Mapping[str, str]) -> Stored:
+def write_measured(frame: DataFrame, path: str, metrics: Mapping[str, str], marked: bool = True) -> Stored:
     """Write ``frame`` to a folder that must not exist yet, and measure it on the way."""
     observation = Observation()
-    write_marked(frame.observe(observation, *map(F.expr, _aggregates(frame, metrics))), path)
+    write_folder(frame.observe(observation, *map(F.expr, _aggregates(frame, metrics))), path, marked)
     return Stored(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get, path)
 
 

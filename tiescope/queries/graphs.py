@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiescope.jobs.exchange import export_files, validate_lines
-from tiescope.jobs.merge_batches import MergedEdges, time_slices
+from tiescope.jobs.merge_batches import MergedEdges
 from tiescope.operators import build
 from tiescope.operators.audit import audit_inputs
 from tiescope.plans.scratch import new_folder
 from tiescope.queries import sql
 from tiescope.sources.sinks import write_graph, write_table
-from tiescope.sources.tables import Tables
+from tiescope.sources.tables import Tables, time_slices
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -21,24 +21,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None
     return validate_lines(lines, output or new_folder(spark, "validation"))
 
 
-def checked_lines(kind: str) -> str:
-    """SQL for ``checked_<kind>``: each line with its fields, their values and the reason it is malformed."""
-    integer = "CASE WHEN regexp_full_match(fields[{0}], '[+-]?[0-9]+') THEN TRY_CAST(fields[{0}] AS BIGINT) END"
-    return rf"""
-checked_{kind} AS (
-    SELECT '{kind}' AS kind, file_name, line_no, line, string_split(rtrim(line, ','), ',') AS fields,
-           {integer.format(1)} AS first_id, {integer.format(2)} AS second_id,
-           CASE WHEN len(fields) = 2 THEN 1
-                WHEN regexp_full_match(fields[4], ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-                THEN TRY_CAST(fields[4] AS DOUBLE) END AS weight,
-           CASE WHEN len(fields) < 2 OR (kind = 'arc' AND len(fields) = 3) THEN 'field_count'
-                WHEN first_id IS NULL OR (kind <> 'vertex' AND second_id IS NULL) THEN 'bad_integer'
-                WHEN kind = 'arc' AND NOT coalesce(isfinite(weight), false) THEN 'bad_weight' END AS reason
-    FROM {kind}_lines)"""
-
-
 BAD_LINES_SQL = sql.statement(
-    *map(checked_lines, ("vertex", "arc", "community")),
+    *map(sql.checked_lines, ("vertex", "arc", "community")),
     """SELECT kind, file_name, line_no, line, reason
     FROM (FROM checked_vertex UNION ALL FROM checked_arc UNION ALL FROM checked_community) WHERE reason IS NOT NULL""",
 )

@@ -1,67 +1,26 @@
-"""The streaming jobs, fed from the tables in several deliveries and restarted between them."""
+"""The streaming jobs, run over history that is held in tables.
 
-from __future__ import annotations
+Each query returns the job's final result. Started again with the same output folder, it resumes.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from _checks.sources.staging import file_input, stage_files, write_lines
 from tiescope import streaming
-from tiescope.jobs.merge_batches import time_slices
 from tiescope.plans.scratch import new_folder
 from tiescope.queries import sql
 from tiescope.sources.tables import Tables
 from tiescope.sources.text import read_vertices
 
-DELIVERIES = 3
-
-
-def _replay_feed(job: streaming.StreamJob, sf_dir: str) -> DataFrame:
-    inbox = new_folder(job.spark, "inbox")
-    for number, events in enumerate(time_slices(Tables(job.spark, sf_dir)["arc_feed"], "logged_at", DELIVERIES)):
-        events.write.parquet(f"{inbox}/delivery-{number}")
-        job.catch_up(streaming.read_feed(job.spark, inbox))
-    return job.result()
-
-
-def daily_strengths(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _replay_feed(streaming.DailyStrengths(spark, new_folder(spark, "stream")), sf_dir)
-
-
-def daily_modularity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    memberships = Tables(spark, sf_dir)["memberships"]
-    return _replay_feed(streaming.DailyModularity(spark, new_folder(spark, "stream"), memberships), sf_dir)
-
-
-def vertex_diversity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _replay_feed(streaming.VertexDiversity(spark, new_folder(spark, "stream")), sf_dir)
-
-
-def mutual_ties(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _replay_feed(streaming.MutualTies(spark, new_folder(spark, "stream")), sf_dir)
-
-
-def triangle_closures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _replay_feed(streaming.TriangleClosures(spark, new_folder(spark, "stream")), sf_dir)
-
+_EVENTS = f"{sql.FEED}, timed AS (FROM feed WHERE event_time IS NOT NULL), contacts AS (FROM timed WHERE src <> dst)"
 
-def edge_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Deliver the files in two halves, each read in up to two batches."""
-    vertices = read_vertices(spark, stage_files(spark, sf_dir, "vertex"))
-    job = streaming.EdgeFiles(spark, new_folder(spark, "stream"), vertices)
-    lines = Tables(spark, sf_dir)["arc_lines"]
-    middle = lines.select("file_name").distinct().agg(F.percentile_approx(F.hash("file_name"), 0.5)).first()[0] or 0
-    early = F.hash("file_name") <= middle
-    inbox = new_folder(spark, "inbox")
-    for number, half in enumerate((lines.where(early), lines.where(~early))):
-        files = spark.read.text(write_lines(half, f"{inbox}/delivery-{number}")).inputFiles()
-        job.catch_up(streaming.watch_edge_files(spark, inbox, math.ceil(len(files) / 2)))
-    return job.result()
 
+def stream_daily_strengths(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each member's daily sent and received volume, setting very late contacts aside."""
+    job = streaming.DailyStrengths(spark, output or new_folder(spark, "daily-strengths"))
+    return streaming.replay_feed(job, Tables(spark, data_dir)["arc_feed"])
 
-_EVENTS = f"{sql.FEED}, timed AS (FROM feed WHERE event_time IS NOT NULL), contacts AS (FROM timed WHERE src <> dst)"
 
 DAILY_STRENGTHS_SQL = sql.statement(
     _EVENTS,
@@ -71,6 +30,15 @@ DAILY_STRENGTHS_SQL = sql.statement(
     FROM (SELECT *, unnest([src, dst]) AS id, unnest([true, false]) AS sending FROM timed)
     WHERE logged_at <= event_time + INTERVAL 24 HOURS GROUP BY 1, 2""",
 )
+
+
+def stream_daily_modularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Monitor how well the given communities explain each day's traffic."""
+    tables = Tables(spark, data_dir)
+    job = streaming.DailyModularity(spark, output or new_folder(spark, "daily-modularity"), tables["memberships"])
+    return streaming.replay_feed(job, tables["arc_feed"])
+
+
 DAILY_MODULARITY_SQL = sql.statement(
     _EVENTS,
     """ members AS (SELECT id, 'group ' || min(community) AS name FROM memberships GROUP BY id),
@@ -87,6 +55,14 @@ DAILY_MODULARITY_SQL = sql.statement(
            - coalesce(max(products), 0) / pow(nullif(total_weight, 0), 2) AS modularity
     FROM placed LEFT JOIN expected USING (event_date) GROUP BY event_date""",
 )
+
+
+def stream_vertex_diversity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each member's number of contacts and diversity."""
+    job = streaming.VertexDiversity(spark, output or new_folder(spark, "vertex-diversity"))
+    return streaming.replay_feed(job, Tables(spark, data_dir)["arc_feed"])
+
+
 VERTEX_DIVERSITY_SQL = sql.statement(
     _EVENTS,
     """ totals AS (
@@ -98,6 +74,14 @@ VERTEX_DIVERSITY_SQL = sql.statement(
                 ELSE sum(CASE WHEN w > 0 THEN -w / s * log10(w / s) ELSE 0 END) / log10(count(*)) END AS diversity
     FROM totals GROUP BY id""",
 )
+
+
+def stream_mutual_ties(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Detect when a one-way contact becomes a two-way tie."""
+    job = streaming.MutualTies(spark, output or new_folder(spark, "mutual-ties"))
+    return streaming.replay_feed(job, Tables(spark, data_dir)["arc_feed"])
+
+
 MUTUAL_TIES_SQL = sql.statement(
     _EVENTS,
     " starts AS (SELECT src, dst, min(event_time) AS began FROM contacts GROUP BY ALL)",
@@ -105,6 +89,14 @@ MUTUAL_TIES_SQL = sql.statement(
            least(a.began, b.began) AS first_at, greatest(a.began, b.began) AS mutual_at
     FROM starts a JOIN starts b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst""",
 )
+
+
+def stream_triangle_closures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Detect each trio of members who have all been in contact, and when it closed."""
+    job = streaming.TriangleClosures(spark, output or new_folder(spark, "triangle-closures"))
+    return streaming.replay_feed(job, Tables(spark, data_dir)["arc_feed"])
+
+
 TRIANGLE_CLOSURES_SQL = sql.statement(
     _EVENTS,
     """ starts AS (
@@ -114,8 +106,18 @@ TRIANGLE_CLOSURES_SQL = sql.statement(
            greatest(ab.began, ac.began, bc.began) AS closed_at
     FROM starts ab JOIN starts ac ON ab.src = ac.src JOIN starts bc ON bc.src = ab.dst AND bc.dst = ac.dst""",
 )
+
+
+def stream_edge_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a merged edge table as the edge files arrive."""
+    tables = Tables(spark, data_dir)
+    vertices = read_vertices(spark, tables.restored_files("vertex"))
+    job = streaming.EdgeFiles(spark, output or new_folder(spark, "edge-files"), vertices)
+    return streaming.replay_edge_files(job, tables["arc_lines"])
+
+
 EDGE_FILES_SQL = sql.statement(
-    file_input(),
+    sql.file_input(),
     sql.MERGED_GRAPH,
     """SELECT e.*, count(*) AS line_count
     FROM edges e JOIN used u ON e.src = least(u.src, u.dst) AND e.dst = greatest(u.src, u.dst) GROUP BY ALL""",

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tiescope.sources import filesystem
 
 
-def write_marked(frame: DataFrame, path: str) -> None:
-    """Write a new Parquet folder with a success marker, even where markers are off by default."""
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+def write_folder(frame: DataFrame, path: str, marked: bool = True) -> None:
+    """Write a new Parquet folder, with or without a success marker whatever the cluster's default."""
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).parquet(path)
 
 
 class Commits:

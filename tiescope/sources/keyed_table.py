@@ -17,7 +17,7 @@ from tiescope.plans.lookup import lookup_join
 from tiescope.plans.scratch import Stored, write_measured
 from tiescope.plans.sizes import size_bound
 from tiescope.sources import filesystem
-from tiescope.sources.commits import Commits, write_marked
+from tiescope.sources.commits import Commits, write_folder
 
 # The number of versions, or of earlier folds, that are folded into one.
 FOLD = 8
@@ -111,7 +111,7 @@ class KeyedTable:
             if span == version:
                 folded = folded.where("NOT _deleted")
             path = Commits(self._spark, self._path).next_path(_name(version - span, version - 1))
-            write_marked(folded.to(self._stored_schema).sortWithinPartitions(*self._keys), path)
+            write_folder(folded.to(self._stored_schema).sortWithinPartitions(*self._keys), path)
 
     def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
         if not parts:

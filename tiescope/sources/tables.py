@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiescope.graph import Graph
 from tiescope.operators.build import build_directed, clean_weights
+from tiescope.plans.scratch import scratch_path
+from tiescope.sources.text import restore_files
 
 _LINES = "file_name STRING, line_no BIGINT, line STRING"
 
@@ -47,3 +49,19 @@ class Tables:
     def unweighted_graph(self) -> Graph:
         """The same graph with weight 1 on every arc. The weight column is not read."""
         return build_directed(self["vertices"], self["arcs"].select("src", "dst"))
+
+    def restored_files(self, kind: str) -> str:
+        """Write the ``vertex``, ``arc`` or ``community`` lines out as scratch text files, and return their folder."""
+        return restore_files(self[f"{kind}_lines"], scratch_path(self.spark))
+
+
+def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Split ``rows`` into ``count`` batches of equal spans of a time column. Nulls go into the first."""
+    first, last = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    if first is None:
+        return [rows, *[rows.limit(0)] * (count - 1)]
+    kind = rows.schema[column].dataType.simpleString()
+    start, end = (f"CAST('{time}' AS {kind})" for time in (first, last))
+    after = [f"{column} > {start} + ({end} - {start}) / {count} * {index}" for index in range(1, count)]
+    lower, upper = ["true", *after], [f"({column} IS NULL OR NOT {bound})" for bound in after] + ["true"]
+    return [rows.where(f"{low} AND {high}") for low, high in zip(lower, upper, strict=True)]

@@ -148,6 +148,16 @@ def read_communities(spark: SparkSession, path: str, *, strict: bool = False, ou
     return load_files(spark, community_path=path, strict=strict, output=output).communities
 
 
+def restore_files(lines: DataFrame, folder: str, mode: str = "errorifexists") -> str:
+    """Write archived ``file_name, line_no, line`` rows out unchanged, and return ``folder``.
+
+    Each file gets a subfolder, in which a large file is written in several parts by several tasks.
+    """
+    ordered = lines.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+    ordered.write.mode(mode).partitionBy("file_name").text(folder)
+    return folder
+
+
 def write_vertex_files(vertices: DataFrame, folder: str) -> str:
     """Write ``id,label`` lines inside ``folder`` and return their path.
 
