@@ -7,7 +7,7 @@ import pytest
 
 from tests import naive, networks
 from tests.support import Stopped, by_key, graph_of, run_sql, session_settings, stopping_at
-from tiescope import louvain, louvain_hierarchy
+from tiescope import build_undirected, louvain, louvain_hierarchy
 from tiescope.plans import progress
 from tiescope.queries import communities, sql
 
@@ -40,6 +40,17 @@ def test_the_karate_club_is_split_well_and_alike_under_any_partitioning(spark):
         assert by_key(louvain(graph_of(spark, arcs[::-1]))) == found
 
 
+def test_a_small_graph_without_clear_communities(spark):
+    arcs = networks.random_arcs(1, range(40), 120)
+    found = by_key(louvain(graph_of(spark, arcs)))
+    assert naive.modularity(naive.flows(arcs), found) >= 0.95 * naive.sequential_louvain(naive.flows(arcs))
+
+
+def test_parallel_edges_add_up(spark):
+    square = [(1, 2), (2, 1), (1, 2), (3, 4), (3, 4), (4, 3), (2, 3, 1.5), (4, 1, 1.5)]
+    assert by_key(louvain(graph_of(spark, square, build=build_undirected))) == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 @pytest.mark.parametrize("arcs", [[], [(1, 2, 0.0)], [(1, 1, 5.0), (2, 2, 5.0)]], ids=["empty", "no weight", "loops"])
 def test_everyone_stays_alone_when_no_move_helps(spark, arcs):
     assert levels_of(louvain_hierarchy(graph_of(spark, arcs, isolated=[1, 2]))) == [{1: 1, 2: 2}]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from tiescope.functions.kernels import lower_core_bounds
 from tiescope.graph import Graph
 from tiescope.plans.progress import Progress
 from tiescope.plans.scratch import materialize
-from tiescope.plans.sizes import shuffle_partitions
+from tiescope.plans.sizes import shuffle_partitions, size_bound
 
 logger = logging.getLogger(__name__)
 
@@ -65,26 +66,36 @@ def approx_core_numbers(graph: Graph, factor: float = 1.5, block_rows: int = BLO
     return graph.for_all_vertices(estimates, degree=0, core_estimate=0.0)
 
 
+@dataclass(frozen=True)
+class _Pass:
+    """The ``blocks`` of each band that needs work, the vertices that just fell, and the most that can be active."""
+
+    blocks: dict[int, int]
+    fallen: int
+    active: int
+
+
 def _lower_until_stable(graph: Graph, start: DataFrame, progress: Progress, block_rows: int) -> DataFrame:
     """Lower the ``core`` of ``id, degree, core`` rows. ``was`` holds a bound that the last pass lowered."""
     latest = progress.latest()
     number, step = (int(latest), progress.find(latest)) if latest else (0, None)
     bounds = step.frame if step else start.selectExpr("*", "core AS was")
-    blocks: dict[int, int] = {}
+    work = _plan_pass(bounds, {}, block_rows)
     with graph.lookup.pinned(graph.neighbors, "id") as neighbors:
-        while blocks := _disturbed_bands(bounds, blocks, block_rows):
+        while work.blocks:
             number += 1
-            logger.info("Pass %d: %d blocks in %d bands", number, sum(blocks.values()), len(blocks))
-            placed = _place(bounds, blocks)
+            logger.info("Pass %d: up to %d vertices in %d blocks", number, work.active, sum(work.blocks.values()))
+            placed = _place(bounds, work)
             active = placed.where("block IS NOT NULL")
-            if step and max(blocks.values()) > 1:
-                active = _near_changes(graph, neighbors, placed, active)
-            settled = _settle(graph, neighbors, placed, active, sum(blocks.values()))
-            lowered = graph.lookup.join(bounds, settled, "id", "left").selectExpr(
+            if step and max(work.blocks.values()) > 1:
+                active = _near_changes(graph, neighbors, bounds, active, work)
+            settled = _settle(graph, neighbors, placed, active, work)
+            lowered = graph.lookup.join(bounds, settled, "id", "left", size_bound(settled, work.active)).selectExpr(
                 "id", "degree", "coalesce(lowered, core) AS core", "if(lowered IS NULL, NULL, core) AS was"
             )
             previous, step = step, progress.step(f"{number:08d}", lowered)
             bounds = step.frame
+            work = _plan_pass(bounds, work.blocks, block_rows)
             if previous:
                 previous.discard()
     return bounds
@@ -95,49 +106,51 @@ def _band(bound: str) -> str:
     return f"int(2 * log2({bound}))"
 
 
-def _disturbed_bands(bounds: DataFrame, last_blocks: dict[int, int], block_rows: int) -> dict[int, int]:
-    """The bands that a bound fell from, through or into, and the number of blocks that each needs.
+def _plan_pass(bounds: DataFrame, last_blocks: dict[int, int], block_rows: int) -> _Pass:
+    """Find the bands that a bound fell from, through or into.
 
     A band that was settled as one block has already seen the falls that started in it.
     """
-    moves = bounds.selectExpr(f"{_band('core')} AS band", f"{_band('was')} AS origin", "degree")
-    sizes: Counter[int] = Counter()
-    disturbed = set()
-    for band, origin, size in moves.groupBy("band", "origin").sum("degree").collect():
-        sizes[band] += size
+    moves = bounds.groupBy(F.expr(_band("core")), F.expr(_band("was"))).agg(F.count("*"), F.sum("degree"))
+    members, ends, disturbed = Counter(), Counter(), set()
+    fallen = near_fallen = 0
+    for band, origin, count, degrees in moves.collect():
+        members[band] += count
+        ends[band] += degrees
         if origin is not None:
+            fallen, near_fallen = fallen + count, near_fallen + degrees
             disturbed.update(range(band, origin if last_blocks.get(origin) == 1 else origin + 1))
-    return {band: math.ceil(size / block_rows) for band, size in sizes.items() if band in disturbed}
+    blocks = {band: math.ceil(ends[band] / block_rows) for band in disturbed if ends[band]}
+    whole = sum(members[band] for band, count in blocks.items() if count == 1)
+    return _Pass(blocks, fallen, min(whole + near_fallen, sum(members[band] for band in blocks)))
 
 
-def _place(bounds: DataFrame, blocks: dict[int, int]) -> DataFrame:
+def _place(bounds: DataFrame, work: _Pass) -> DataFrame:
     """Add each vertex's ``block``, which is null in an undisturbed band, and its band's number of ``blocks``."""
-    counts = [blocks.get(band, 0) for band in range(max(blocks) + 1)]
+    counts = [work.blocks.get(band, 0) for band in range(max(work.blocks) + 1)]
     by_band = {"blocks": counts, "first_block": accumulate(counts, initial=0)}
     columns = (f"get(array({', '.join(map(str, row))}), {_band('core')}) AS {name}" for name, row in by_band.items())
     return bounds.selectExpr("*", *columns).selectExpr("*", "first_block + pmod(hash(id), nullif(blocks, 0)) AS block")
 
 
-def _near_changes(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame) -> DataFrame:
+def _near_changes(graph: Graph, neighbors: DataFrame, bounds: DataFrame, active: DataFrame, work: _Pass) -> DataFrame:
     """Keep a one-block band whole, and of a larger band only the vertices that may have lost a supporter."""
-    fallen = graph.attach(neighbors, placed.where("was IS NOT NULL").select("id", "core", "was"), "id")
-    shaken = fallen.groupBy("nbr").agg(F.min("id_core"), F.max("id_was")).toDF("id", "lowest", "highest")
+    fallen = bounds.where("was IS NOT NULL").select("id", "core", "was")
+    links = graph.lookup.join(neighbors, fallen, "id", size=size_bound(fallen, work.fallen))
+    shaken = links.groupBy("nbr").agg(F.min("core"), F.max("was")).toDF("id", "lowest", "highest")
     return active.join(shaken, "id", "left").where("blocks = 1 OR (lowest < core AND core <= highest)")
 
 
-def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame, block_count: int) -> DataFrame:
+def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame, work: _Pass) -> DataFrame:
     """``id, lowered`` after settling each block.
 
     Neighbours outside a vertex's block are counted by bound before the shuffle, so a hub adds few rows.
     """
-    links = graph.attach(neighbors, active.select("id", "core", "block"), "id")
-    rows = graph.attach(links, placed.select("id", "core", "block"), "nbr").selectExpr(
-        "id_block AS block",
-        "id",
-        "id_core AS core",
-        "if(id_block = nbr_block, nbr, NULL) AS peer",
-        "least(id_core, nbr_core) AS level",
+    active = active.select("id", "core", "block")
+    links = graph.lookup.join(neighbors, active, "id", size=size_bound(active, work.active))
+    rows = graph.attach(links, placed.select(*active.columns), "nbr").selectExpr(
+        *active.columns, "if(block = nbr_block, nbr, NULL) AS peer", "least(core, nbr_core) AS level"
     )
-    tasks = min(block_count, shuffle_partitions(graph.spark))
+    tasks = min(sum(work.blocks.values()), shuffle_partitions(graph.spark))
     dealt = rows.groupBy(*rows.columns).count().repartitionById(tasks, "block")
     return dealt.groupBy("block").applyInArrow(lower_core_bounds, "id long, lowered long")

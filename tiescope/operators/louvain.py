@@ -29,8 +29,14 @@ logger = logging.getLogger(__name__)
 
 # The scaled weights sum to about 2 ** _TOTAL_BITS.
 _TOTAL_BITS = 54
-# The share of movers is multiplied by these in turn until their moves raise modularity.
+# The share of willing nodes that move in each sweep of a level; the last value holds from then on.
+_SHARES = (0.95, 0.95, 0.95, 0.85, 0.77, 0.7, 0.62, 0.56, 0.5)
+# Above level 1, that share shrinks as modularity falls below the first value, at most by the second.
+_CLEAR_MODULARITY, _MOST_CAUTION = 0.625, 0.3
+# It is then multiplied by these in turn until the moves raise modularity.
 _RETREAT = (1.0, 0.5, 0.2)
+# A graph with fewer vertices than this is optimised more thoroughly.
+_SMALL_GRAPH = 500
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ def louvain_hierarchy(graph: Graph, settings: LouvainSettings | None = None, res
 def _levels_by_vertex(graph: Graph, settings: LouvainSettings, resume_as: str | None) -> DataFrame:
     """``id`` and one community column per level; at least one, even if everyone stays alone."""
     edges = store(graph.edges.where("w_fwd + w_bwd > 0"), total="sum(w_fwd + w_bwd)")
-    groupings = _Search(edges, graph.lookup, settings, resume_as).run() if edges.rows else []
+    groupings = _Search(graph, edges, settings, resume_as).run() if edges.rows else []
     edges.discard()
     levels = graph.vertices.selectExpr("id", "id AS node")
     names = [f"level_{number}" for number in range(1, len(groupings) + 1)]
@@ -85,19 +91,21 @@ class _Level:
     number: int
     pairs: DataFrame
     lookup: Lookup
+    merged: bool = True
 
 
 class _Search:
     """One run. Its steps are numbered, so a resumed run reads the finished ones and decides as before."""
 
-    def __init__(self, edges: Stored, lookup: Lookup, settings: LouvainSettings, resume_as: str | None):
+    def __init__(self, graph: Graph, edges: Stored, settings: LouvainSettings, resume_as: str | None):
         shift = _TOTAL_BITS - round(math.log2(min(edges.metrics["total"], sys.float_info.max)))
         scale = f"pow(2, {shift // 2}) * pow(2, {shift - shift // 2})"
         scaled = edges.frame.selectExpr("src", "dst", *(f"ceil({w} * {scale}) AS {w}" for w in ("w_fwd", "w_bwd")))
         volumes = from_both_ends(scaled).groupBy("id").sum("w_out", "w_in").toDF("id", "sent", "received")
         self._vertices = store(volumes, total="sum(sent)")
         self._total = self._vertices.metrics["total"]
-        self._first = _Level(1, scaled.selectExpr("src", "dst", "if(src = dst, 0, w_fwd + w_bwd) AS weight"), lookup)
+        pairs = scaled.selectExpr("src", "dst", "if(src = dst, 0, w_fwd + w_bwd) AS weight")
+        self._first = _Level(1, pairs, graph.lookup, graph.merged)
         self._settings = settings
         self._progress = Progress.of(resume_as, scaled, "louvain", settings)
         self._steps: list[Stored] = []
@@ -105,40 +113,36 @@ class _Search:
 
     def run(self) -> list[tuple[DataFrame, int]]:
         """For each level, its nodes with the names of their communities, and the number of nodes."""
-        upcoming = self._first, None
-        while upcoming and len(self._groupings) < self._settings.max_levels:
-            upcoming = self._optimise(*upcoming)
+        level, groupings = self._first, []
+        start = self._first_sweep(level, self._vertices.frame)
+        while len(groupings) < self._settings.max_levels and self._worth_a_level(start):
+            best, sweeps = (start, 0) if self._nearly_done(start) else self._improve(level, start)
+            # Each node's part of the quality is cut to a whole number, so smaller differences mean nothing.
+            noise = 2 * start.rows + 1024
+            for members in self._proposals(level, best, sweeps, may_rest=True):
+                following, tried = self._contract(level, members)
+                if _quality(tried) > max(_quality(best) - noise, _quality(start) + noise):
+                    break
+            else:
+                break
+            groupings.append((members.select("id", "name"), best))
+            level, start = following, tried
         for table in (self._vertices, *self._steps):
-            if not any(table is source for _, source in self._groupings):
+            if not any(table is source for _, source in groupings):
                 table.discard()
-        return [(members.select("id", "name"), source.rows) for members, source in self._groupings]
+        return [(grouping, source.rows) for grouping, source in groupings]
 
-    def _optimise(self, level: _Level, start: Stored | None) -> tuple[_Level, Stored] | None:
-        """Record the level's grouping, and return the next level with its first sweep unless the search is over."""
-        if start and not self._worth_a_level(start):
-            return None
+    def _improve(self, level: _Level, start: Stored) -> tuple[Stored, int]:
+        """Sweep until the level is nearly done. Returns the best sweep and the number of sweeps that helped."""
+        best, sweeps = start, 0
         with level.lookup.pinned(both_ways(level.pairs), "nbr") as links:
-            best = start = start or self._sweep(level, links, _alone(self._vertices.frame))
-            # Each node's part of the quality is cut to a whole number, so smaller differences mean nothing.
-            noise = 2 * start.rows
-            for sweeps in range(self._settings.max_sweeps if self._worth_a_level(start) else 0):
-                closing = sweeps + 1 == self._settings.max_sweeps or self._nearly_done(best)
-                for members in self._proposals(level, best, sweeps):
-                    if not closing:
-                        tried = self._sweep(level, links, members)
-                        if _quality(tried) > _quality(best):
-                            best = tried
-                            break
-                        continue
-                    following, tried = self._contract(level, members)
-                    if _quality(tried) > max(_quality(best) - noise, _quality(start) + noise):
-                        self._groupings.append((members, best))
-                        return following, tried
-                else:
+            while sweeps + 1 < self._settings.max_sweeps and not self._nearly_done(best):
+                tries = (self._sweep(level, links, members) for members in self._proposals(level, best, sweeps))
+                better = next((tried for tried in tries if _quality(tried) > _quality(best)), None)
+                if better is None:
                     break
-        if _quality(best) > _quality(start) + noise:
-            self._groupings.append((_after_moves(best, "false"), best))
-        return None
+                best, sweeps = better, sweeps + 1
+        return best, sweeps
 
     def _worth_a_level(self, start: Stored) -> bool:
         return start.metrics["on_offer"] > self._settings.tolerance * max(_quality(start), 0)
@@ -147,23 +151,27 @@ class _Search:
         """Whether to leave the remaining moves to the next level.
 
         Where communities are clear, merging repairs what a short level missed. Where they are faint
-        it does not, so the bar falls steeply with modularity.
+        it does not, so the bar falls steeply with modularity. It also falls in a small graph, where
+        every misplaced node shows.
         """
-        return offers.metrics["on_offer"] / self._total <= max(_quality(offers) / self._total, 0) ** 3
+        bar = max(_quality(offers) / self._total, 0) ** 3 * min(self._vertices.rows / _SMALL_GRAPH, 1)
+        return offers.metrics["on_offer"] / self._total <= bar
 
-    def _proposals(self, level: _Level, offers: Stored, sweeps: int) -> Iterator[DataFrame]:
-        """Groupings that make ever fewer of the moves on offer, and last only the best.
+    def _proposals(self, level: _Level, offers: Stored, sweeps: int, may_rest: bool = False) -> Iterator[DataFrame]:
+        """Groupings that make ever fewer of the moves on offer, down to the best one or, if ``may_rest``, none.
 
         Moves made together can work against each other. That is likelier in a level that drags on,
         and among the densely linked nodes of a higher level with low modularity.
         """
-        share = max(0.95 * 0.9 ** max(sweeps - 2, 0), 0.5)
+        share = _SHARES[min(sweeps, len(_SHARES) - 1)]
         if level.number > 1:
-            share *= min(max(1.6 * _quality(offers) / self._total, 0.3), 1)
+            share *= min(max(_quality(offers) / self._total / _CLEAR_MODULARITY, _MOST_CAUTION), 1)
         for retreat in _RETREAT:
             draw = f"pmod(xxhash64(id, 'step {len(self._steps)}'), 1000)"
             yield _after_moves(offers, f"may_move AND {draw} < {int(1000 * share * retreat)}")
         yield _after_moves(offers, f"id = bigint('{offers.metrics['keenest']}')")
+        if may_rest:
+            yield _after_moves(offers, "false")
 
     def _contract(self, level: _Level, members: DataFrame) -> tuple[_Level, Stored]:
         """The level whose nodes are these communities, and its first sweep."""
@@ -178,10 +186,19 @@ class _Search:
         pairs = table.frame.select("src", "dst", "weight")
         following = _Level(level.number + 1, pairs, Lookup(edge_ends(pairs), table.metrics["nodes"]))
         nodes = table.frame.where("sent IS NOT NULL").selectExpr("src AS id", "sent", "received")
-        return following, self._sweep(following, both_ways(pairs), _alone(nodes))
-
-    def _sweep(self, level: _Level, links: DataFrame, members: DataFrame) -> Stored:
-        offers = _offers(level.lookup, links, members, self._settings.resolution / self._total)
+        return following, self._first_sweep(following, nodes)
+
+    def _first_sweep(self, level: _Level, nodes: DataFrame) -> Stored:
+        alone = nodes.selectExpr("*", "id AS community", "sent AS all_sent", "received AS all_received", "true AS lone")
+        return self._sweep(level, both_ways(level.pairs), alone, summed=level.merged)
+
+    def _sweep(self, level: _Level, links: DataFrame, members: DataFrame, summed: bool = False) -> Stored:
+        """Score a grouping and find the moves on offer. If ``summed``, no node has two links into one community."""
+        pulls = attach(level.lookup, links, members.drop("sent", "received", "name"), "nbr").drop("nbr")
+        if not summed:
+            pulls = pulls.groupBy(*pulls.drop("weight").columns).agg(F.expr("sum(weight) AS weight"))
+        options = level.lookup.join(pulls.withColumnRenamed("weight", "pull"), members.drop("name"), "id")
+        offers = _offers(options, self._settings.resolution / self._total)
         swept = self._step(
             offers, quality="sum(quality) DIV 2", on_offer="sum(gain)", keenest="max(struct(gain, id)).id"
         )
@@ -198,10 +215,6 @@ def _quality(offers: Stored) -> int:
     return offers.metrics["quality"]
 
 
-def _alone(nodes: DataFrame) -> DataFrame:
-    return nodes.selectExpr("*", "id AS community", "sent AS all_sent", "received AS all_received", "true AS lone")
-
-
 def _after_moves(offers: Stored, moving: str) -> DataFrame:
     """The nodes once the chosen ones have moved, each with its community's totals and name."""
     community = f"if(gain > 0 AND ({moving}), target, community) AS community"
@@ -215,18 +228,13 @@ def _after_moves(offers: Stored, moving: str) -> DataFrame:
     return Lookup(members.select("community"), offers.rows).join(members, totals, "community")
 
 
-def _offers(lookup: Lookup, links: DataFrame, members: DataFrame, rate: float) -> DataFrame:
+def _offers(options: DataFrame, rate: float) -> DataFrame:
     """Each node's best move with its ``gain``, and twice its part of the grouping's ``quality``.
 
-    ``pull`` is the weight between a node and a community, and ``rate`` turns a product of volumes
-    into the weight that chance would put there.
+    ``options`` has a row per node and neighbouring community, with the weight between them as
+    ``pull``. ``rate`` turns a product of volumes into the weight that chance would put there.
     """
     rate = f"double('{rate}')"
-    pulls = (
-        attach(lookup, links, members.drop("sent", "received", "name"), "nbr")
-        .groupBy("id", "nbr_community", "nbr_all_sent", "nbr_all_received", "nbr_lone")
-        .agg(F.expr("sum(weight) AS pull"))
-    )
     score = f"pull - {rate} * (double(sent) * nbr_all_received + double(received) * nbr_all_sent)"
     # Two lone nodes would only trade places, so the lighter one joins the heavier.
     heavier = "(nbr_all_sent + nbr_all_received, xxhash64(nbr_community)) > (sent + received, xxhash64(community))"
@@ -235,16 +243,12 @@ def _offers(lookup: Lookup, links: DataFrame, members: DataFrame, rate: float) -
         f" NOT (lone AND nbr_lone) OR {heavier} AS may_move)"
     )
     home_chance = f"{rate} * (double(sent) * (all_received - received) + double(received) * (all_sent - sent))"
-    weighed = (
-        lookup.join(pulls, members.drop("name"), "id")
-        .groupBy("id")
-        .agg(
-            *(F.expr(f"max({name}) AS {name}") for name in ("sent", "received", "community")),
-            F.expr(f"max({offer}) FILTER (WHERE nbr_community <> community) AS best"),
-            F.expr(f"sum(if(nbr_community = community, pull, 0)) - max({home_chance}) AS staying"),
-            F.expr("sum(if(nbr_community = community, 0, pull)) AS cut"),
-            F.expr(f"max(bigint({rate} * sent * all_received)) AS expected"),
-        )
+    weighed = options.groupBy("id").agg(
+        *(F.expr(f"max({name}) AS {name}") for name in ("sent", "received", "community")),
+        F.expr(f"max({offer}) FILTER (WHERE nbr_community <> community) AS best"),
+        F.expr(f"sum(if(nbr_community = community, pull, 0)) - max({home_chance}) AS staying"),
+        F.expr("sum(if(nbr_community = community, 0, pull)) AS cut"),
+        F.expr(f"max(bigint({rate} * sent * all_received)) AS expected"),
     )
     return weighed.selectExpr(
         "id",

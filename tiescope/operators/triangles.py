@@ -23,11 +23,10 @@ def fans(graph: Graph) -> Stored:
         "greatest(src_degree, dst_degree) AS rank",
         "if(src_degree <= dst_degree, dst, src) AS nbr",
     )
-    grouped = upward.repartition("id").groupBy("id", "degree")
-    return store(
-        grouped.agg(F.expr("sort_array(collect_list(struct(rank, nbr))).nbr AS fan")),
-        wedges="coalesce(sum(size(fan) * (size(fan) - 1D) / 2), 0)",
-    )
+    # Lists do not shrink by being collected before the shuffle, so the rows are shuffled as they are.
+    grouped = upward.repartition("id").groupBy("id")
+    lists = grouped.agg(F.expr("max(degree) AS degree"), F.expr("sort_array(collect_list((rank, nbr))).nbr AS fan"))
+    return store(lists, wedges="coalesce(sum(size(fan) * (size(fan) - 1D) / 2), 0)")
 
 
 def pivots(fan_table: Stored) -> DataFrame:
