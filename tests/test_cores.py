@@ -25,6 +25,18 @@ def test_bands_cut_into_several_blocks_give_the_same_numbers(spark, no_broadcast
     assert by_key(found) == naive.core_numbers(networks.KARATE)
 
 
+def test_losing_every_cached_block_between_passes_changes_nothing(spark, no_broadcast, monkeypatch):
+    step, lost = Progress.step, []
+
+    def step_after_loss(*args):
+        lost.extend(cached.unpersist(True) for cached in spark.sparkContext._jsc.getPersistentRDDs().values())
+        return step(*args)
+
+    monkeypatch.setattr(Progress, "step", step_after_loss)
+    found = tiescope.core_numbers(graph_of(spark, networks.TRIANGLE_WITH_TAIL))
+    assert lost and by_key(found) == {1: 2, 2: 2, 3: 2, 4: 1}
+
+
 def test_paths_and_stars_have_core_one_and_parallel_edges_do_not_count(spark):
     ties = [*networks.path(range(2000)), *networks.star(-1, [-2, -3, -4]), *networks.clique([-5, -6, -7]), (-8, -8)]
     graph = graph_of(spark, networks.both_directions(ties), isolated=[-9], build=tiescope.build_undirected)

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import by_key, frame, graph_of, rows_of
+from tests.support import Stopped, by_key, frame, graph_of, rows_of
 from tiescope import read_graph, scratch_scope, write_graph, write_result
 from tiescope.plans.progress import Progress
 from tiescope.plans.scratch import shared_folder, store
@@ -101,3 +101,15 @@ def test_progress_is_kept_only_for_the_same_name_input_and_parameters(spark, tmp
     assert Progress.of(name, rows.repartition(3), "a").step("first", spark.range(99), top="max(id)").metrics["top"] == 2
     assert Progress.of(name, spark.range(1, 6), "a").latest() is None
     assert Progress.of(name, rows, "b").latest() is None
+
+
+def test_progress_outlives_a_failure_but_not_a_success(spark, tmp_path):
+    progress = Progress(spark, str(tmp_path))
+    with pytest.raises(Stopped), scratch_scope():
+        progress.step("1", spark.range(3))
+        raise Stopped
+    with scratch_scope():
+        progress.find("1").discard()
+        progress.step("2", spark.range(3))
+        assert progress.latest() == "2"
+    assert progress.latest() == "1"

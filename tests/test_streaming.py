@@ -132,8 +132,8 @@ def test_edge_files_count_once_when_a_finished_batch_is_replayed(spark, tmp_path
         job.catch_up(streaming.watch_edge_files(spark, str(inbox)))
     (inbox / "second.txt").write_text("2,1,x,-4\n1,2,x,0.5\n")
     paths = ["--input", str(inbox), "--vertices", str(tmp_path / "vertices.txt"), "--output", output]
-    main(["stream", "edge-files", *paths])
-    assert by_key(job.result(), 2) == {(1, 2): (1, -4, 4), (3, 3): (2, 2, 1)}
+    main(["stream", "edge-files", *paths, "--export"])
+    assert by_key(spark.read.parquet(f"{output}/result"), 2) == {(1, 2): (1, -4, 4), (3, 3): (2, 2, 1)}
     assert rows_of(job.quarantine().drop("file_name")) == [(4, "not an edge", "field_count")]
 
 

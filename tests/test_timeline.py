@@ -5,6 +5,7 @@ import datetime
 from tests import networks
 from tests.odd_tables import write_tables
 from tests.support import by_key, frame
+from tiescope.cli import main
 from tiescope.operators.timeline import track_communities
 from tiescope.queries import communities, reports
 
@@ -66,5 +67,5 @@ def test_rerunning_a_week_replaces_only_that_week(spark, tmp_path):
     first = by_key(reports.weekly_network_measures(spark, str(tmp_path), output))
     assert first == {WEEKS[0]: (2, 1, 0, 1, 0), WEEKS[1]: (2, 1, 0, 1, 1), WEEKS[2]: (2, 1, 0, 1, 0)}
     write_tables(tmp_path, {"arc_feed": feed_of([[(1, 2), (2, 3)], networks.clique([1, 2, 3]), []])})
-    second = by_key(reports.weekly_network_measures(spark, str(tmp_path), output, [WEEKS[1] + datetime.timedelta(3)]))
-    assert second == {**first, WEEKS[1]: (3, 3, 1, 1, 2)}
+    main(["tables", "weekly-network-measures", "--input", str(tmp_path), "--output", output, "--weeks", "2025-01-02"])
+    assert by_key(spark.read.parquet(f"{output}/result")) == {**first, WEEKS[1]: (3, 3, 1, 1, 2)}

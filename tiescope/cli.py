@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,7 @@ from tiescope.queries import (
     weights,
 )
 from tiescope.session import build_session
-from tiescope.sources.sinks import write_result
+from tiescope.sources.sinks import write_result, write_table
 from tiescope.sources.text import read_vertices
 
 QUERIES = (files, graphs, degrees, weights, triangles, cores, communities, reports, estimates, predictions, streams)
@@ -110,6 +111,9 @@ def _add_queries(jobs) -> None:
         parser = _add_job(jobs, name, query, _run_query)
         parser.add_argument("--input", required=True, help="folder with vertices.parquet, arcs.parquet and so on")
         parser.add_argument("--format", default="parquet", help="file format of the table 'result'")
+        if "weeks" in inspect.signature(query).parameters:
+            parser.add_argument("--weeks", nargs="+", type=date.fromisoformat, help="a day of each week to replace")
+            parser.set_defaults(settings=[*parser.get_default("settings"), "weeks"])
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,6 +128,7 @@ def _add_stream_jobs(jobs) -> None:
         parser.add_argument("--input", required=True, help="folder to watch")
         parser.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
         parser.add_argument("--files-per-batch", type=int, help="the most new files to take at once")
+        parser.add_argument("--export", action="store_true", help="at the end, write the plain table 'result'")
         if job is streaming.EdgeFiles:
             parser.add_argument("--vertices", required=True, help="files of id,label lines")
         if job is streaming.DailyModularity:
@@ -136,5 +141,7 @@ def _run_stream_job(spark: SparkSession, options: argparse.Namespace) -> None:
         read, known = streaming.watch_edge_files, [read_vertices(spark, options.vertices)]
     if options.job is streaming.DailyModularity:
         known = [spark.read.parquet(options.memberships)]
-    stream = read(spark, options.input, options.files_per_batch)
-    options.job(spark, options.output, *known).start(stream, options.interval).awaitTermination()
+    job = options.job(spark, options.output, *known)
+    job.start(read(spark, options.input, options.files_per_batch), options.interval).awaitTermination()
+    if options.export:
+        write_table(job.result(), options.output, "result")

@@ -38,7 +38,7 @@ class Graph:
     @cached_property
     def lookup(self) -> Lookup:
         """Joins per-vertex tables onto edge ends, splitting hubs."""
-        return self._lookup or Lookup(edge_ends(self.edges), self.vertices.count())
+        return self._lookup or Lookup(edge_ends(self.edges), self.vertices.count)
 
     @property
     def half_edges(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs from vertex and edge files to stored results.
 
 Each job writes its tables and a ``quarantine`` of malformed lines inside its output folder, and
-returns its result as read back from there. A rerun replaces those tables.
+returns its result as read back from there. A rerun replaces those tables. Intermediate tables are
+freed when the job ends.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from tiescope.graph import Graph
 from tiescope.operators import build, cores, triangles, weights
 from tiescope.operators.louvain import louvain
 from tiescope.operators.modularity import modularity
+from tiescope.plans.scratch import scratch_scope
 from tiescope.sources.sinks import write_graph, write_table
 from tiescope.sources.text import Delivery, load_files
 
@@ -29,21 +31,25 @@ class FileJob:
     community_path: str | None = None
     strict: bool = False
 
+    @scratch_scope()
     def directed_graph(self) -> Graph:
         """Store ``vertices`` and ``edges``, with one two-way edge per linked pair."""
         files = self._load()
         return write_graph(build.build_directed(files.vertices, files.arcs), self.output)
 
+    @scratch_scope()
     def undirected_graph(self) -> Graph:
         """Store ``vertices`` and ``edges``, with every line as an edge of its own."""
         files = self._load()
         return write_graph(build.build_undirected(files.vertices, files.arcs), self.output)
 
+    @scratch_scope()
     def raw_graph(self) -> Graph:
         """Store ``vertices`` and ``edges``, keeping every arc and adding undeclared ends as vertices."""
         files = self._load()
         return write_graph(build.build_graph(files.vertices, files.arcs), self.output)
 
+    @scratch_scope()
     def core_numbers(self) -> DataFrame:
         """Store ``core_numbers`` and, without the isolated vertices, ``connected_core_numbers``.
 
@@ -55,35 +61,42 @@ class FileJob:
         write_table(published.where("core > 0"), self.output, "connected_core_numbers")
         return published
 
+    @scratch_scope()
     def social_leaders(self) -> DataFrame:
         """Store ``social_leaders``: who is in at least as many triangles as each of their neighbours."""
         return write_table(triangles.social_leaders(self._unweighted_graph()), self.output, "social_leaders")
 
+    @scratch_scope()
     def clustering(self) -> DataFrame:
         """Store ``clustering``: the fraction of each vertex's pairs of contacts who know one another."""
         return write_table(triangles.clustering_coefficient(self._unweighted_graph()), self.output, "clustering")
 
+    @scratch_scope()
     def edge_overlap(self) -> DataFrame:
         """Store ``vertices`` and ``edge_overlap``: how far the other contacts of each tie's ends coincide."""
         graph = self._unweighted_graph()
         write_table(graph.vertices, self.output, "vertices")
         return write_table(triangles.edge_overlap(graph), self.output, "edge_overlap")
 
+    @scratch_scope()
     def edge_significance(self) -> DataFrame:
         """Store ``vertices`` and ``edge_significance``: how unusual each edge's weight is for either end."""
         graph = _weighted_graph(self._load())
         write_table(graph.vertices, self.output, "vertices")
         return write_table(weights.edge_significance(graph), self.output, "edge_significance")
 
+    @scratch_scope()
     def entropy_report(self) -> DataFrame:
         """Store ``entropy``: each vertex's degree, its entropy of outgoing weight and the most that could be."""
         spread = weights.weight_spread(_weighted_graph(self._load()))
         return write_table(spread.select("id", "degree", "entropy", "degree_entropy"), self.output, "entropy")
 
+    @scratch_scope()
     def vertex_diversity(self) -> DataFrame:
         """Store ``diversity``: how evenly each vertex spreads its outgoing weight."""
         return write_table(weights.vertex_diversity(_weighted_graph(self._load())), self.output, "diversity")
 
+    @scratch_scope()
     def modularity(self, weighted: bool = False) -> DataFrame:
         """Store ``modularity``: how well the communities in ``community_path`` fit the network."""
         if not self.community_path:
@@ -91,6 +104,7 @@ class FileJob:
         files = self._load()
         return write_table(modularity(_weighted_graph(files), files.communities, weighted), self.output, "modularity")
 
+    @scratch_scope()
     def communities(self) -> DataFrame:
         """Store ``communities`` found by the Louvain method. A stopped run continues where it was."""
         return write_table(louvain(_weighted_graph(self._load()), resume_as=self.output), self.output, "communities")

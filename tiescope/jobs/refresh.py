@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiescope.graph import Graph
+from tiescope.graph import Graph, attach, edge_ends
 from tiescope.operators.build import build_directed
 from tiescope.operators.contacts import shared_contacts
 from tiescope.operators.cores import core_numbers
 from tiescope.operators.triangles import corner_counts, sorted_corners, triangle_counts
+from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import Stored, materialize, store
 from tiescope.sources.keyed_table import KeyedTable
 
@@ -95,16 +96,19 @@ class StoredCoreNumbers(_MaintainedMeasure):
         if not added.rows and not members.metrics["dropped"]:
             return staying.selectExpr("id", "core AS old_core", "core AS new_core").limit(0)
 
-        old = Graph(members.frame, self._ties.read())
-        marked = old.attach(old.edges, members.frame.select("id", "leaving"), "src", "dst")
-        marked = marked.selectExpr("src", "dst", "coalesce(src_leaving, dst_leaving, false) AS lost")
-        ties = marked.where("NOT lost").drop("lost").union(added.frame)
-        new = Graph(staying, ties.selectExpr("*", "1D AS w_fwd", "1D AS w_bwd"), merged=True)
+        # Older versions of a tie do no harm where hubs are spotted or deletions listed, and save a merge.
+        ever_stored = self._ties.unmerged()
+        lookup = Lookup(edge_ends(ever_stored.union(added.frame)), members.rows)
+        kept = attach(lookup, self._ties.read(), staying.select("id"), "src", "dst", how="left_semi")
+        new = Graph(staying, kept.union(added.frame).selectExpr("*", "1D AS w_fwd", "1D AS w_bwd"), True, lookup)
+        lost = attach(lookup, ever_stored, members.frame.select("id", "leaving"), "src", "dst")
+        lost = lost.where("src_leaving OR dst_leaving").select("src", "dst").distinct()
+
         cores = core_numbers(new, upper_bounds=_upper_bounds(new, added.frame))
         compared = members.frame.selectExpr("id", "core AS old_core").join(cores.toDF("id", "new_core"), "id", "left")
         changes = materialize(compared.where("old_core IS DISTINCT FROM new_core"))
         moved = changes.selectExpr("id", "new_core AS core")
-        self._commit(moved.dropna(), added.frame, moved.where("core IS NULL"), marked.where("lost"))
+        self._commit(moved.dropna(), added.frame, moved.where("core IS NULL"), lost)
         return changes
 
 

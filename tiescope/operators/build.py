@@ -13,7 +13,6 @@ from tiescope.functions.formulas import DEFAULT_WEIGHT, usable_weight
 from tiescope.graph import Graph, attach, edge_ends
 from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import store
-from tiescope.plans.sizes import measured_size
 
 # The label of a vertex that occurs in arcs without being declared.
 UNDECLARED_LABEL = "-1"
@@ -98,8 +97,8 @@ def subgraph(graph: Graph, condition: Column | str) -> Graph:
 
 def labelled_edges(graph: Graph) -> DataFrame:
     """The edges with ``src_label`` and ``dst_label``. Labels can be any length, so they are measured first."""
-    labels = graph.vertices.select("id", "label")
-    return graph.attach(graph.edges, labels, "src", "dst", size=labels.selectExpr(measured_size(labels)).first()[0])
+    labels = store(graph.vertices.select("id", "label"))
+    return graph.attach(graph.edges, labels.frame, "src", "dst", size=labels.size)
 
 
 def stack_layers(edges: DataFrame, layer: str) -> Graph:

@@ -69,7 +69,8 @@ def approx_triangle_summary(
         if stride_for(total) >= stride_for(assumed):
             break
         assumed = max(total / 2, assumed / 64)
-    mean_clustering = min(1.0, (clustering_total + leaves) / connected) if connected else None
+    # Rounding hides the order in which the terms were summed.
+    mean_clustering = round(min(1.0, (clustering_total + leaves) / connected), 6) if connected else None
     return graph.spark.range(1).select(
         F.lit(graph.tie_count).cast("bigint").alias("edge_count"),
         F.lit(round(total)).cast("bigint").alias("triangles"),

@@ -8,7 +8,7 @@ key are copied to each of them. The result is that of a plain equi-join either w
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -33,13 +33,19 @@ class Lookup:
     """Joins tables onto rows whose keys are distributed like ``keys``.
 
     ``keys`` has one row per occurrence of a key; it is read once, and only if a table is too large
-    to broadcast. ``key_count`` bounds the rows of the tables that are joined without a ``size``.
+    to broadcast. ``key_count``, or a function that finds it when first needed, bounds the rows of
+    the tables that are joined without a ``size``.
     """
 
-    def __init__(self, keys: DataFrame, key_count: float = math.inf):
+    def __init__(self, keys: DataFrame, key_count: float | Callable[[], int] = math.inf):
         self._keys = keys
         self._spark = keys.sparkSession
-        self.key_count = key_count
+        self._key_count = key_count
+
+    @cached_property
+    def key_count(self) -> float:
+        """The most rows that a table with one row per key can have."""
+        return self._key_count() if callable(self._key_count) else self._key_count
 
     def join(
         self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", size: float | None = None

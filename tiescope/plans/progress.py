@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiescope.plans.scratch import Stored, read_measured, shared_folder, store, write_measured
+from tiescope.plans.scratch import Stored, read_measured, shared_folder, store, store_progress
 from tiescope.sources.commits import Commits
 
 
@@ -47,4 +47,4 @@ class Progress:
         if self._folder is None:
             return store(frame, **metrics)
         finished = self.find(name, **metrics)
-        return finished or write_measured(frame, Commits(self._spark, self._folder).next_path(name), metrics)
+        return finished or store_progress(frame, Commits(self._spark, self._folder).next_path(name), metrics)

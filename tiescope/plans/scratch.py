@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,7 +23,7 @@ from tiescope.plans.sizes import measured_size
 from tiescope.sources import filesystem
 from tiescope.sources.commits import write_folder
 
-_scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 _scratch_folders: dict[tuple[str, str], str] = {}
 
 
@@ -52,6 +52,12 @@ class Stored:
             system.delete(location, True)
 
 
+@dataclass
+class _Scope:
+    scratch: list[Stored] = field(default_factory=list)
+    progress: list[Stored] = field(default_factory=list)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
     context = spark.sparkContext
@@ -80,24 +86,33 @@ def store(frame: DataFrame, **metrics: str) -> Stored:
     The table lasts until it is discarded, its ``scratch_scope`` closes, or the application ends.
     """
     stored = write_measured(frame, scratch_path(frame.sparkSession), metrics, marked=False)
-    if (tables := _scope.get()) is not None:
-        tables.append(stored)
+    if scope := _scope.get():
+        scope.scratch.append(stored)
+    return stored
+
+
+def store_progress(frame: DataFrame, path: str, metrics: Mapping[str, str]) -> Stored:
+    """Store a step that a later run may resume from. It lasts until its ``scratch_scope`` closes without error."""
+    stored = write_measured(frame, path, metrics)
+    if scope := _scope.get():
+        scope.progress.append(stored)
     return stored
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard every scratch table made inside the block, so a long-lived application does not pile them up.
+    """Discard the intermediate tables made inside the block, so a long-lived application does not pile them up.
 
     Write out or collect the results before the block ends, and do not reuse graphs that were measured in it.
     """
-    tables: list[Stored] = []
-    token = _scope.set(tables)
+    scope = _Scope()
+    token = _scope.set(scope)
     try:
         yield
+        scope.scratch += scope.progress
     finally:
         _scope.reset(token)
-        for table in tables:
+        for table in scope.scratch:
             table.discard()
 
 

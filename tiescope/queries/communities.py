@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiescope.operators import communities, louvain, modularity, schemes, timeline
-from tiescope.plans.scratch import new_folder
+from tiescope.plans.scratch import new_folder, scratch_scope
 from tiescope.queries import sql
 from tiescope.sources.sinks import write_graph, write_table
 from tiescope.sources.tables import Tables
@@ -79,6 +79,7 @@ BEST_MOVES_SQL = sql.statement(
 )
 
 
+@scratch_scope()
 def community_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Contract each given community to one vertex, store that graph, and list the flows in it."""
     tables = Tables(spark, data_dir)
@@ -206,6 +207,7 @@ SCHEME_AGREEMENT_SQL = sql.statement(
 )
 
 
+@scratch_scope()
 def louvain_communities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Detect and store communities of high modularity. Started again with the same output, a run resumes."""
     output = output or new_folder(spark, "louvain")
@@ -218,6 +220,7 @@ def louvain_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return louvain.louvain_hierarchy(Tables(spark, data_dir).weighted_graph())
 
 
+@scratch_scope()
 def track_communities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each week's communities, and follow them as they form, grow, merge, split and dissolve."""
     output = output or new_folder(spark, "tracking")

@@ -8,12 +8,13 @@ from tiescope.jobs.exchange import export_files, validate_lines
 from tiescope.jobs.merge_batches import MergedEdges
 from tiescope.operators import build
 from tiescope.operators.audit import audit_inputs
-from tiescope.plans.scratch import new_folder
+from tiescope.plans.scratch import new_folder, scratch_scope
 from tiescope.queries import sql
 from tiescope.sources.sinks import write_graph, write_table
 from tiescope.sources.tables import Tables, time_slices
 
 
+@scratch_scope()
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every line that a strict load would fail on, with its place and reason, and counts per file."""
     tables = Tables(spark, data_dir)
@@ -129,6 +130,7 @@ INTERACTION_TOTALS_SQL = sql.statement(
 )
 
 
+@scratch_scope()
 def merge_arc_batches(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Store the snapshot's edges, upsert the feed into them batch by batch, and say what each edge underwent."""
     tables = Tables(spark, data_dir)

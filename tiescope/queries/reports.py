@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tiescope.operators import reports
 from tiescope.operators.components import connected_components
 from tiescope.operators.timeline import weekly_measures
-from tiescope.plans.scratch import new_folder
+from tiescope.plans.scratch import new_folder, scratch_scope
 from tiescope.queries import sql
 from tiescope.sources.sinks import write_partitions, write_table
 from tiescope.sources.tables import Tables
 
 
+@scratch_scope()
 def vertex_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one table with the main measures for every member."""
     profile = reports.vertex_profile(Tables(spark, data_dir).weighted_graph())
@@ -33,6 +34,7 @@ VERTEX_PROFILE_SQL = sql.statement(
 )
 
 
+@scratch_scope()
 def edge_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one table with each tie's weights, significance, overlap and place between communities."""
     tables = Tables(spark, data_dir)
@@ -145,6 +147,7 @@ PERCOLATION_SQL = sql.statement(
 )
 
 
+@scratch_scope()
 def weekly_network_measures(
     spark: SparkSession, data_dir: str, output: str | None = None, weeks: Collection[datetime.date] | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from tiescope.operators.baskets import top_significant_pairs
 from tiescope.operators.build import build_graph, clean_weights
 from tiescope.operators.components import connected_components
 from tiescope.plans.lookup import lookup_join
-from tiescope.plans.scratch import new_folder
+from tiescope.plans.scratch import new_folder, scratch_scope
 from tiescope.plans.sizes import size_bound
 from tiescope.queries import sql
 from tiescope.sources.sinks import write_graph
@@ -73,6 +73,7 @@ ARC_SIGNIFICANCE_SQL = sql.statement(
 _BACKBONE = " backbone AS (SELECT * FROM scored WHERE src < dst AND round(alpha, 9) < 0.05)"
 
 
+@scratch_scope()
 def significant_backbone(
     spark: SparkSession, data_dir: str, output: str | None = None, level: float = 0.05
 ) -> DataFrame:

@@ -75,9 +75,10 @@ class Delivery:
         plus the lengths of the blocks before it, so the window sees one row per block.
         """
         key = ["file", "block"]
-        blocks = self._parsed.frame.groupBy(*key).agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
+        parsed = self._parsed.frame if self.rejected_count else self._parsed.frame.limit(0)
+        blocks = parsed.groupBy(*key).agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
         blocks = blocks.withColumn("last_no", F.sum("lines").over(Window.partitionBy("file").orderBy("block")))
-        numbered = self._parsed.frame.where("reason IS NOT NULL").join(blocks, key)
+        numbered = parsed.where("reason IS NOT NULL").join(blocks, key)
         return numbered.withColumn("line_no", F.expr("last_no - (last - position)")).select(*REJECTED_COLUMNS)
 
     def _accepted(self, kind: str) -> DataFrame:

@@ -91,6 +91,7 @@ class DailyModularity(StreamJob):
         lookup = Lookup(edge_ends(edges), self._communities.rows)
         placed = attach(lookup, edges, self._communities.frame, "src", "dst", how="left")
         added = self._volumes.upsert(community_volumes(placed, "event_date"), batch_id)
+        # One value per calendar day, which lets the scan skip the files of other days.
         touched = [row["event_date"] for row in added.frame.select("event_date").distinct().collect()]
         days = self._volumes.read(where=F.col("event_date").isin(touched)).groupBy("event_date")
         scores = days.agg(F.expr("sum(out_volume) AS total_weight"), modularity_of_volumes().alias("modularity"))
