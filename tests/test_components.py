@@ -13,7 +13,7 @@ def test_components_match_brute_force_when_no_block_holds_a_whole_one(spark):
     arcs = [*networks.assorted(), *networks.path(range(10_000, 11_000))]
     random.Random(0).shuffle(arcs)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        found = by_key(connected_components(arcs_of(spark, arcs), block_rows=100))
+        found = by_key(connected_components(arcs_of(spark, [*arcs, (None, 3000), (77_777, None)]), block_rows=100))
     names = naive.components(arcs)
     sizes = Counter(names.values())
     assert found == {vertex: (name, sizes[name]) for vertex, name in names.items()}

@@ -25,9 +25,9 @@ def levels_of(hierarchy) -> list[dict[int, int]]:
 
 def test_planted_cliques_are_found_also_after_a_stop(spark, tmp_path, monkeypatch):
     graph = graph_of(spark, networks.both_directions(RING_OF_CLIQUES), isolated=[99])
-    with stopping_at(monkeypatch, progress, "write_measured", call=3) as before, pytest.raises(Stopped):
+    with stopping_at(monkeypatch, progress, "store_progress", call=3) as before, pytest.raises(Stopped):
         louvain(graph, resume_as=str(tmp_path))
-    with stopping_at(monkeypatch, progress, "write_measured", call=0) as after:
+    with stopping_at(monkeypatch, progress, "store_progress", call=0) as after:
         assert by_key(louvain(graph, resume_as=str(tmp_path))) == {**PLANTED, 99: 99}
     assert after[0][1] == before[-1][1]
 

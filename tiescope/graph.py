@@ -14,10 +14,10 @@ from tiescope.plans.scratch import Stored, materialize, store
 class Graph:
     """A weighted network.
 
-    ``vertices`` has one row per ``id`` and any other columns, usually ``label``. ``edges`` has
-    ``src``, ``dst``, the weight ``w_fwd`` from src to dst and the weight ``w_bwd`` back; both ends
-    are vertices. ``merged`` promises one edge per unordered pair, with ``src <= dst``. The builders
-    in :mod:`tiescope.operators.build` make graphs from unclean input.
+    ``vertices`` has one row per ``id``, a bigint, and any other columns, usually ``label``. ``edges``
+    has ``src``, ``dst``, the weight ``w_fwd`` from src to dst and the weight ``w_bwd`` back; both
+    ends are vertices. ``merged`` promises one edge per unordered pair, with ``src <= dst``. The
+    builders in :mod:`tiescope.operators.build` make graphs from unclean input.
 
     A graph never changes. It keeps its ties and neighbour counts once computed, so measures taken
     on the same object share that work.

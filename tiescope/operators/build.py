@@ -27,7 +27,7 @@ def clean_weights(arcs: DataFrame) -> DataFrame:
 
 def distinct_vertices(vertices: DataFrame) -> DataFrame:
     """One row per id. A repeated id takes the least non-null value of each other column."""
-    declared = vertices.where("id IS NOT NULL")
+    declared = vertices.where("id IS NOT NULL").withColumn("id", F.expr("bigint(id)"))
     others = [F.min(name).alias(name) for name in vertices.columns if name != "id"]
     return declared.groupBy("id").agg(*others) if others else declared.distinct()
 

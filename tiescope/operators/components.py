@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     edges. Ranks are hashes that change with the pass, so even a long path loses a fixed fraction of
     its vertices each time (Bögeholz, Brand and Todor, 2020). ``edges`` is read twice.
     """
-    edges = edges.select("src", "dst")
+    edges = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst").dropna()
     merges: list[Stored] = []
     remaining = None
     while remaining is None or remaining.rows:

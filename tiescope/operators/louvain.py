@@ -127,7 +127,8 @@ class _Search:
                 break
             groupings.append((members.select("id", "name"), best))
             level, start = following, tried
-        for table in (self._vertices, *self._steps):
+        # A resumable run keeps its steps, since it may yet be stopped while its result is written.
+        for table in (self._vertices, *([] if self._progress.resumable else self._steps)):
             if not any(table is source for _, source in groupings):
                 table.discard()
         return [(grouping, source.rows) for grouping, source in groupings]

@@ -30,21 +30,26 @@ class Progress:
         digest = hashlib.sha256(repr((run_name, tuple(checksum), parameters)).encode()).hexdigest()
         return cls(spark, f"{shared_folder(spark)}/progress-{digest[:32]}")
 
+    @property
+    def resumable(self) -> bool:
+        """Whether a later run can find these steps."""
+        return self._folder is not None
+
     def find(self, name: str, **metrics: str) -> Stored | None:
         """The step called ``name``, if it was finished."""
-        path = self._folder and Commits(self._spark, self._folder).path(name)
+        path = self.resumable and Commits(self._spark, self._folder).path(name)
         return read_measured(self._spark, path, metrics) if path else None
 
     def latest(self) -> str | None:
         """The name of the finished step that sorts last."""
-        if self._folder is None:
+        if not self.resumable:
             return None
         commits = Commits(self._spark, self._folder)
         return next(filter(commits.path, reversed(commits.names)), None)
 
     def step(self, name: str, frame: DataFrame, **metrics: str) -> Stored:
         """Return the step called ``name``, computing it from ``frame`` unless it was already finished."""
-        if self._folder is None:
+        if not self.resumable:
             return store(frame, **metrics)
         finished = self.find(name, **metrics)
         return finished or store_progress(frame, Commits(self._spark, self._folder).next_path(name), metrics)

@@ -47,8 +47,11 @@ class Stored:
 
     def discard(self) -> None:
         """Free the table's space if this run wrote it. The frame must not be used afterwards."""
-        if self._own_path:
-            system, location = filesystem.resolve(self.frame.sparkSession, self._own_path)
+        if self._own_path is None:
+            return
+        # The marker goes first, so that a half-removed step is never taken for a finished one.
+        for path in (f"{self._own_path}/_SUCCESS", self._own_path):
+            system, location = filesystem.resolve(self.frame.sparkSession, path)
             system.delete(location, True)
 
 
