@@ -29,11 +29,18 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
-def measure_texts(text: Column | str, measure: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that ``measure`` computes from slices of whole texts."""
+def declaration(rows: DataFrame, name: str) -> str:
+    """A column's name and type, for the schema of a task's result that passes it through."""
+    return f"{name} {rows.schema[name].dataType.simpleString()}"
+
+
+def measure_texts(
+    text: Column | str, measure: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """A column that ``measure`` computes from slices of whole texts. Only the text leaves the JVM."""
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays([measure(texts[rows]) for rows in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(by_slices, result_type)(whole_text(text))
 
@@ -41,7 +48,7 @@ def measure_texts(text: Column | str, measure: Callable[[pa.Array], pa.Array], r
 def with_measures(
     rows: DataFrame, text: Column | str, measure: Callable[[pa.Array], pa.StructArray], fields: str
 ) -> DataFrame:
-    """Add the ``fields`` that ``measure`` computes. Only the text leaves the JVM."""
+    """Add the ``fields`` that ``measure`` computes."""
     measured = measure_texts(text, measure, fields)
     return rows.withColumns({name: measured[name] for name in StructType.fromDDL(fields).names})
 
