@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import codecs
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tiescope.llm.arrays import bounds_of, owners
@@ -22,6 +24,10 @@ _SHARED_BYTES = 48 * 1024 * 1024
 _CALL_BYTES = 2048
 # The first bytes of the white-space characters outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Words of Latin, Greek or Cyrillic letters, which the standard split leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-ҁ]+$"
+# In a byte-level vocabulary these bytes stand for themselves, and the others for the characters from U+0100 on.
+_PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -93,12 +99,26 @@ class Encoder:
 
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as the bytes of an array of ``id_type``."""
-        words, encode = words.view(pa.string()), self._tokenizer.encode
-        calls = (words[rows].to_pylist() for rows in text_slices(words, _CALL_BYTES))
-        encodings = (encode(call, is_pretokenized=True, add_special_tokens=False).ids for call in calls)
+        plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        order, border = np.argsort(~plain, kind="stable"), int(plain.sum())
+        words = words.take(order).view(pa.string())
+        encodings = chain(self._merge_only(words[:border]), self._split_and_merge(words[border:]))
         ids = np.fromiter(chain.from_iterable(encodings), self.id_type)
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words)[1])
-        return cut_bytes(ids, bounds * self.id_type.itemsize)
+        return cut_bytes(ids, bounds * self.id_type.itemsize).take(np.argsort(order, kind="stable"))
+
+    def _merge_only(self, words: pa.Array) -> Iterator[list[int]]:
+        """Hand words straight to the tokenizer's model, which is three times as fast as its whole pipeline."""
+        spare, tokenize = count(0x100), self._tokenizer.model.tokenize
+        alphabet = "".join(chr(byte if byte in _PRINTABLE_BYTES else next(spare)) for byte in range(256))
+        for rows in text_slices(words, _CALL_BYTES):
+            data, bounds = flat_bytes(words[rows])
+            spelled = codecs.charmap_decode(data, "strict", alphabet)[0]
+            yield [token.id for start, stop in pairwise(bounds.tolist()) for token in tokenize(spelled[start:stop])]
+
+    def _split_and_merge(self, words: pa.Array) -> Iterator[list[int]]:
+        for rows in text_slices(words, _CALL_BYTES):
+            yield self._tokenizer.encode(words[rows].to_pylist(), is_pretokenized=True, add_special_tokens=False).ids
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
