@@ -11,7 +11,7 @@ them. Texts are encoded once and their ids are shuffled once, into queue order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +25,7 @@ from tiescope.llm.arrays import bounds_of, owners, ranges, slices_by_weight
 from tiescope.llm.texts import cut_bytes, declaration, flat_bytes, whole_text
 from tiescope.llm.tokenizer import Encoder, read_tokenizer
 from tiescope.plans.lookup import lookup_join
+from tiescope.plans.ordering import running_totals
 from tiescope.plans.scratch import materialize, store
 from tiescope.plans.sizes import shuffle_partitions
 
@@ -174,21 +175,22 @@ def _line_up(chunks: DataFrame, schedule: RoundRobin) -> DataFrame:
     """
     sources = [queue.source for queue in schedule.queues]
     slots = _STRETCHES_PER_PARTITION * shuffle_partitions(chunks.sparkSession)
-    stretches = F.lit([-(-queue.tokens * slots // schedule.tokens) for queue in schedule.queues]).cast("array<bigint>")
+    stretches = [-(-queue.tokens * slots // schedule.tokens) for queue in schedule.queues]
     place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    queue = F.when(place > 0, place - 1).otherwise(sources.index(None) if None in sources else None)
-    stretch = F.shiftright(F.shiftright("draw", 32) * F.get(stretches, queue.cast("int")), 32)
-    placed = chunks.withColumns({"queue": queue, "stretch": stretch})
-    lengths = placed.groupBy("queue", "stretch").agg(F.sum("length").alias("length"))
-    bases = store(lengths.select("queue", "stretch", _sum_before(["queue"], ["stretch"]).alias("base")))
-    joined = lookup_join(placed, bases.frame, ["queue", "stretch"], size=bases.size)
-    position = F.col("base") + _sum_before(["queue", "stretch"], ["draw", "copy", "start"])
+    number = F.when(place > 0, place - 1).otherwise(sources.index(None) if None in sources else None).cast("int")
+    within_queue = F.shiftright(F.shiftrightunsigned("draw", 32) * _by_queue(stretches), 32)
+    placed = chunks.withColumn("queue", number).withColumn("stretch", _by_queue(bounds_of(stretches)) + within_queue)
+    lengths = store(placed.groupBy("stretch").agg(F.sum("length").alias("length")))
+    bases = running_totals(lengths.frame, F.col("stretch"), end="length").selectExpr("stretch", "end - length AS base")
+    joined = lookup_join(placed, bases, "stretch", size=lengths.size)
+    so_far = Window.partitionBy("stretch").orderBy("draw", "copy", "start").rowsBetween(Window.unboundedPreceding, 0)
+    queue_base = _by_queue(bounds_of([queue.tokens for queue in schedule.queues]))
+    position = F.col("base") - queue_base + F.sum("length").over(so_far) - F.col("length")
     return joined.withColumn("position", position).drop("stretch", "base", "draw", "copy")
 
 
-def _sum_before(group: list[str], order: list[str]) -> Column:
-    running = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("length").over(running) - F.col("length")
+def _by_queue(values: Iterable[int]) -> Column:
+    return F.get(F.lit(list(map(int, values))).cast("array<bigint>"), "queue")
 
 
 def _encode_chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
