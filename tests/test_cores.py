@@ -56,9 +56,9 @@ def test_exact_upper_bounds_need_one_pass(spark, assorted, monkeypatch):
 
 def test_a_stopped_run_continues_from_its_last_pass(assorted, tmp_path, monkeypatch):
     with stopping_at(monkeypatch, Progress, "step", call=2) as before, pytest.raises(Stopped):
-        tiescope.core_numbers(assorted, resume_as=str(tmp_path))
+        tiescope.core_numbers(assorted, resume_in=str(tmp_path))
     with stopping_at(monkeypatch, Progress, "step", call=0) as after:
-        assert by_key(tiescope.core_numbers(assorted, include_isolated=False, resume_as=str(tmp_path))) == CORES
+        assert by_key(tiescope.core_numbers(assorted, include_isolated=False, resume_in=str(tmp_path))) == CORES
     assert after[0][1] == before[-1][1]
 
 

@@ -26,9 +26,9 @@ def levels_of(hierarchy) -> list[dict[int, int]]:
 def test_planted_cliques_are_found_also_after_a_stop(spark, tmp_path, monkeypatch):
     graph = graph_of(spark, networks.both_directions(RING_OF_CLIQUES), isolated=[99])
     with stopping_at(monkeypatch, progress, "store_progress", call=3) as before, pytest.raises(Stopped):
-        louvain(graph, resume_as=str(tmp_path))
+        louvain(graph, resume_in=str(tmp_path))
     with stopping_at(monkeypatch, progress, "store_progress", call=0) as after:
-        assert by_key(louvain(graph, resume_as=str(tmp_path))) == {**PLANTED, 99: 99}
+        assert by_key(louvain(graph, resume_in=str(tmp_path))) == {**PLANTED, 99: 99}
     assert after[0][1] == before[-1][1]
 
 
@@ -40,8 +40,9 @@ def test_the_karate_club_is_split_well_and_alike_under_any_partitioning(spark):
         assert by_key(louvain(graph_of(spark, arcs[::-1]))) == found
 
 
-def test_a_small_graph_without_clear_communities(spark):
-    arcs = networks.random_arcs(1, range(40), 120)
+@pytest.mark.parametrize("vertices", [40, 1200])
+def test_a_graph_without_clear_communities(spark, vertices):
+    arcs = networks.random_arcs(1, range(vertices), 3 * vertices)
     found = by_key(louvain(graph_of(spark, arcs)))
     assert naive.modularity(naive.flows(arcs), found) >= 0.95 * naive.sequential_louvain(naive.flows(arcs))
 
@@ -56,9 +57,20 @@ def test_everyone_stays_alone_when_no_move_helps(spark, arcs):
     assert levels_of(louvain_hierarchy(graph_of(spark, arcs, isolated=[1, 2]))) == [{1: 1, 2: 2}]
 
 
+def sample_arcs(folder) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(sql.statement(sql.GRAPH, "SELECT * FROM used"), folder).to_pylist()]
+
+
+def test_the_stored_communities_of_a_sample_network(spark, data_root, tmp_path):
+    flows = naive.flows(sample_arcs(data_root / "sf0.01"))
+    found = by_key(communities.louvain_communities(spark, str(data_root / "sf0.01"), str(tmp_path)))
+    assert naive.modularity(flows, found) >= 0.95 * naive.sequential_louvain(flows)
+    assert by_key(spark.read.parquet(str(tmp_path / "communities"))) == found
+
+
 def test_the_hierarchy_of_a_sample_network(spark, data_root):
     folder = data_root / "sf0.001"
-    arcs = [tuple(row.values()) for row in run_sql(sql.statement(sql.GRAPH, "SELECT * FROM used"), folder).to_pylist()]
+    arcs = sample_arcs(folder)
     flows, components = naive.flows(arcs), naive.components(arcs)
     levels = levels_of(communities.louvain_hierarchy(spark, str(folder)))
     scores = [naive.modularity(flows, level) for level in [{}, *levels]]

@@ -22,8 +22,8 @@ def lower_core_bounds(block: pa.Table) -> pa.Table:
     """Lower each vertex's ``core`` to the h-index of its neighbours until the block is stable.
 
     A row says that vertex ``id`` has ``count`` neighbours whose bound is ``level``. If ``peer``
-    names a vertex of the block, the row follows that vertex's bound as it falls. Returns ``id``
-    and ``lowered`` for the vertices that fell.
+    names a vertex of the block, the row follows that vertex's bound as it falls. Returns ``id``,
+    ``lowered`` and what the bound ``was``, for the vertices that fell.
     """
     owners, ids = pd.factorize(block["id"].to_numpy())
     block = block.take(np.argsort(owners))
@@ -44,7 +44,7 @@ def lower_core_bounds(block: pa.Table) -> pa.Table:
         bounds[waiting] = lowered = _h_indexes(seen, counts[rows], owner, firsts)
         waiting = pd.unique(peer[(peer >= 0) & (lowered[owner] < bounds[peer]) & (bounds[peer] <= previous)])
     fell = bounds < before
-    return pa.table({"id": ids[fell], "lowered": bounds[fell]})
+    return pa.table({"id": ids[fell], "lowered": bounds[fell], "was": before[fell]})
 
 
 def _h_indexes(values: np.ndarray, counts: np.ndarray, owner: np.ndarray, firsts: np.ndarray) -> np.ndarray:

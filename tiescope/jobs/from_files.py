@@ -22,7 +22,11 @@ from tiescope.sources.text import Delivery, load_files
 
 @dataclass(frozen=True)
 class FileJob:
-    """Where a job reads and writes. If ``strict``, it fails on a malformed line before writing any result."""
+    """Where a job reads and writes. If ``strict``, it fails on a malformed line before writing any result.
+
+    The weighted measures take a line as one direction of a tie. With ``undirected`` they take it as
+    an edge of its own with that weight both ways, which suits files that list each tie once.
+    """
 
     spark: SparkSession
     vertex_path: str
@@ -56,7 +60,7 @@ class FileJob:
         Started again after a stop, the job continues from its last finished pass. Nothing is
         published until the numbers are final.
         """
-        found = cores.core_numbers(self._unweighted_graph(), resume_as=self.output)
+        found = cores.core_numbers(self._unweighted_graph(), resume_in=self.output)
         published = write_table(found, self.output, "core_numbers")
         write_table(published.where("core > 0"), self.output, "connected_core_numbers")
         return published
@@ -79,35 +83,38 @@ class FileJob:
         return write_table(triangles.edge_overlap(graph), self.output, "edge_overlap")
 
     @scratch_scope()
-    def edge_significance(self) -> DataFrame:
+    def edge_significance(self, undirected: bool = False) -> DataFrame:
         """Store ``vertices`` and ``edge_significance``: how unusual each edge's weight is for either end."""
-        graph = _weighted_graph(self._load())
+        graph = _weighted_graph(self._load(), undirected)
         write_table(graph.vertices, self.output, "vertices")
         return write_table(weights.edge_significance(graph), self.output, "edge_significance")
 
     @scratch_scope()
-    def entropy_report(self) -> DataFrame:
+    def entropy_report(self, undirected: bool = False) -> DataFrame:
         """Store ``entropy``: each vertex's degree, its entropy of outgoing weight and the most that could be."""
-        spread = weights.weight_spread(_weighted_graph(self._load()))
+        spread = weights.weight_spread(_weighted_graph(self._load(), undirected))
         return write_table(spread.select("id", "degree", "entropy", "degree_entropy"), self.output, "entropy")
 
     @scratch_scope()
-    def vertex_diversity(self) -> DataFrame:
+    def vertex_diversity(self, undirected: bool = False) -> DataFrame:
         """Store ``diversity``: how evenly each vertex spreads its outgoing weight."""
-        return write_table(weights.vertex_diversity(_weighted_graph(self._load())), self.output, "diversity")
+        graph = _weighted_graph(self._load(), undirected)
+        return write_table(weights.vertex_diversity(graph), self.output, "diversity")
 
     @scratch_scope()
-    def modularity(self, weighted: bool = False) -> DataFrame:
+    def modularity(self, weighted: bool = False, undirected: bool = False) -> DataFrame:
         """Store ``modularity``: how well the communities in ``community_path`` fit the network."""
         if not self.community_path:
             raise ValueError("modularity needs a community path")
         files = self._load()
-        return write_table(modularity(_weighted_graph(files), files.communities, weighted), self.output, "modularity")
+        score = modularity(_weighted_graph(files, undirected), files.communities, weighted)
+        return write_table(score, self.output, "modularity")
 
     @scratch_scope()
-    def communities(self) -> DataFrame:
+    def communities(self, undirected: bool = False) -> DataFrame:
         """Store ``communities`` found by the Louvain method. A stopped run continues where it was."""
-        return write_table(louvain(_weighted_graph(self._load()), resume_as=self.output), self.output, "communities")
+        found = louvain(_weighted_graph(self._load(), undirected), resume_in=self.output)
+        return write_table(found, self.output, "communities")
 
     def _load(self) -> Delivery:
         paths = (self.vertex_path, self.edge_path, self.community_path)
@@ -118,5 +125,6 @@ class FileJob:
         return build.build_directed(files.vertices, files.arcs.select("src", "dst"))
 
 
-def _weighted_graph(files: Delivery) -> Graph:
-    return build.build_directed(files.vertices, build.clean_weights(files.arcs))
+def _weighted_graph(files: Delivery, undirected: bool) -> Graph:
+    builder = build.build_undirected if undirected else build.build_directed
+    return builder(files.vertices, build.clean_weights(files.arcs))

@@ -102,9 +102,9 @@ class StoredCoreNumbers(_MaintainedMeasure):
         kept = attach(lookup, self._ties.read(), staying.select("id"), "src", "dst", how="left_semi")
         new = Graph(staying, kept.union(added.frame).selectExpr("*", "1D AS w_fwd", "1D AS w_bwd"), True, lookup)
         lost = attach(lookup, ever_stored, members.frame.select("id", "leaving"), "src", "dst")
-        lost = lost.where("src_leaving OR dst_leaving").select("src", "dst").distinct()
+        lost = materialize(lost.where("src_leaving OR dst_leaving").select("src", "dst").distinct())
 
-        cores = core_numbers(new, upper_bounds=_upper_bounds(new, added.frame))
+        cores = core_numbers(new, upper_bounds=_upper_bounds(new, added.frame, lost))
         compared = members.frame.selectExpr("id", "core AS old_core").join(cores.toDF("id", "new_core"), "id", "left")
         changes = materialize(compared.where("old_core IS DISTINCT FROM new_core"))
         moved = changes.selectExpr("id", "new_core AS core")
@@ -112,11 +112,20 @@ class StoredCoreNumbers(_MaintainedMeasure):
         return changes
 
 
-def _upper_bounds(new: Graph, added: DataFrame) -> DataFrame:
-    """Bounds on the new core numbers, from the old ones on the graph's vertices.
+def _upper_bounds(new: Graph, added: DataFrame, lost: DataFrame) -> DataFrame:
+    """``id, core, supported``: bounds on the new core numbers, from the old ones on the graph's vertices.
 
-    A tie can lie only in cores up to the smaller degree of its ends. A core above that level for
-    every added tie consists of old ties, so its members were in it before.
+    No number rises past the vertex's degree, nor by more than the most ties that one vertex gained.
+    A core gains members only by gaining a tie, so a vertex can rise only to a level that some added
+    tie can newly reach. One range of such levels is collected per old core number. Vertices that
+    are not lifted and lost no tie keep the supporters they had.
     """
-    reach = new.attach(added, new.neighbor_counts, "src", "dst").agg(F.expr("max(least(src_degree, dst_degree))"))
-    return new.vertices.selectExpr("id", f"greatest(core, {reach.first()[0] or 0}) AS core")
+    gained = edge_ends(added).groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    counted = new.vertices.join(new.neighbor_counts, "id")
+    ceilings = materialize(counted.selectExpr("id", "core", f"least(degree, core + {gained}) AS ceiling"))
+    by_level = new.attach(added, ceilings, "src", "dst").groupBy(F.least("src_core", "dst_core"))
+    reachable = by_level.agg(F.expr("max(least(src_ceiling, dst_ceiling))")).collect()
+    lifts = "".join(f", if(ceiling > {level}, least(ceiling, {top}), 0)" for level, top in reachable if top > level)
+    bereft = edge_ends(lost).distinct().withColumn("bereft", F.lit(True))
+    bounds = ceilings.join(bereft, "id", "left").withColumn("bound", F.expr(f"greatest(core, 0{lifts})"))
+    return bounds.selectExpr("id", "bound AS core", "bound = core AND bereft IS NULL AS supported")

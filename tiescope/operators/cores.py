@@ -4,7 +4,8 @@ Every vertex starts with its degree as an upper bound. A bound is repeatedly low
 of the neighbours' bounds, which ends at the core numbers (Montresor, De Pellegrini and Miorandi,
 2013). Long chains of changes run between vertices with similar bounds, so vertices are grouped into
 bands by their bound, bands are cut into blocks of limited size, and each block is made stable inside
-its task. A pass then revisits only the part of the graph that the last one disturbed.
+its task. A pass then shuffles only the part of the graph that the last one disturbed, and writes
+only the bounds that fell.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from tiescope.functions.kernels import lower_core_bounds
 from tiescope.graph import Graph
+from tiescope.plans.overlay import REWRITE_SHARE, Overlay
 from tiescope.plans.progress import Progress
-from tiescope.plans.scratch import materialize
-from tiescope.plans.sizes import shuffle_partitions, size_bound
+from tiescope.plans.scratch import materialize, scratch_scope
+from tiescope.plans.sizes import fits_broadcast, shuffle_partitions, size_bound
 
 logger = logging.getLogger(__name__)
 
@@ -34,19 +36,22 @@ def core_numbers(
     graph: Graph,
     include_isolated: bool = True,
     upper_bounds: DataFrame | None = None,
-    resume_as: str | None = None,
+    resume_in: str | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``id, core``, ignoring loops and parallel edges. An isolated vertex has core 0.
 
-    ``upper_bounds`` (``id, core``) speeds the search up; none of its values may be too small. A run
-    given a ``resume_as`` name continues from its last finished pass when started again on the same graph.
+    ``upper_bounds`` (``id, core``) speeds the search up; none of its values may be too small. An
+    optional column ``supported`` marks vertices that need no first look, because they have ``core``
+    neighbours with bounds as high. A run given a folder to ``resume_in`` continues from its last
+    finished pass when started again on the same graph.
     """
-    start = graph.neighbor_counts.selectExpr("id", "degree", "degree AS core")
+    start = graph.neighbor_counts.selectExpr("id", "degree", "degree AS core", "degree AS was")
     if upper_bounds is not None:
-        known = graph.neighbor_counts.join(upper_bounds, "id", "left")
-        start = materialize(known.selectExpr("id", "degree", "least(degree, core) AS core"))
-    progress = Progress.of(resume_as, graph.ties.select("src", "dst"), "cores")
+        known = graph.neighbor_counts.join(upper_bounds, "id", "left").withColumn("core", F.least("degree", "core"))
+        doubted = "if(supported, NULL, core)" if "supported" in known.columns else "core"
+        start = materialize(known.selectExpr("id", "degree", "core", f"{doubted} AS was"))
+    progress = Progress.of(resume_in, graph.ties.select("src", "dst"), "cores")
     cores = _lower_until_stable(graph, start, progress, block_rows).select("id", "core")
     return graph.for_all_vertices(cores, core=0) if include_isolated else cores
 
@@ -61,7 +66,7 @@ def approx_core_numbers(graph: Graph, factor: float = 1.5, block_rows: int = BLO
     if factor < 1:
         raise ValueError("factor must be at least 1")
     start = graph.neighbor_counts.selectExpr("id", "degree", f"ceil(degree / double({factor * factor})) AS core")
-    floors = _lower_until_stable(graph, start, Progress(graph.spark), block_rows)
+    floors = _lower_until_stable(graph, start.selectExpr("*", "core AS was"), Progress(graph.spark), block_rows)
     estimates = floors.selectExpr("id", "degree", f"least(degree, double({factor}) * core) AS core_estimate")
     return graph.for_all_vertices(estimates, degree=0, core_estimate=0.0)
 
@@ -76,29 +81,24 @@ class _Pass:
 
 
 def _lower_until_stable(graph: Graph, start: DataFrame, progress: Progress, block_rows: int) -> DataFrame:
-    """Lower the ``core`` of ``id, degree, core`` rows. ``was`` holds a bound that the last pass lowered."""
-    latest = progress.latest()
-    number, step = (int(latest), progress.find(latest)) if latest else (0, None)
-    bounds = step.frame if step else start.selectExpr("*", "core AS was")
-    work = _plan_pass(bounds, {}, block_rows)
-    with graph.lookup.pinned(graph.neighbors, "id") as neighbors:
-        while work.blocks:
-            number += 1
+    """Lower the ``core`` of ``id, degree, core, was`` rows, starting from those where ``was`` is not null.
+
+    Afterwards ``was`` is the bound that a vertex had before it fell in the pass ``fell_in``.
+    """
+    state = Overlay(start.withColumn("fell_in", F.lit(0)), ["id"], progress)
+    with state, graph.lookup.pinned(graph.neighbors, "id") as neighbors:
+        last_blocks = {}
+        while True:
+            bounds = state.frame.selectExpr("id", "degree", "core", f"if(fell_in = {state.updates}, was, NULL) AS was")
+            work, number = _plan_pass(bounds, last_blocks, block_rows), state.updates + 1
+            if not work.blocks:
+                return bounds
             logger.info("Pass %d: up to %d vertices in %d blocks", number, work.active, sum(work.blocks.values()))
-            placed = _place(bounds, work)
-            active = placed.where("block IS NOT NULL")
-            if step and max(work.blocks.values()) > 1:
-                active = _near_changes(graph, neighbors, bounds, active, work)
-            settled = _settle(graph, neighbors, placed, active, work)
-            lowered = graph.lookup.join(bounds, settled, "id", "left", size_bound(settled, work.active)).selectExpr(
-                "id", "degree", "coalesce(lowered, core) AS core", "if(lowered IS NULL, NULL, core) AS was"
-            )
-            previous, step = step, progress.step(f"{number:08d}", lowered)
-            bounds = step.frame
-            work = _plan_pass(bounds, work.blocks, block_rows)
-            if previous:
-                previous.discard()
-    return bounds
+            with scratch_scope() as scope:
+                placed = _place(bounds, work)
+                settled = _settle(graph, neighbors, placed, _active(graph, neighbors, placed, work, number), work)
+                scope.keep(state.update(settled.withColumn("fell_in", F.lit(number)), min(work.active, work.fallen)))
+            last_blocks = work.blocks
 
 
 def _band(bound: str) -> str:
@@ -133,24 +133,33 @@ def _place(bounds: DataFrame, work: _Pass) -> DataFrame:
     return bounds.selectExpr("*", *columns).selectExpr("*", "first_block + pmod(hash(id), nullif(blocks, 0)) AS block")
 
 
-def _near_changes(graph: Graph, neighbors: DataFrame, bounds: DataFrame, active: DataFrame, work: _Pass) -> DataFrame:
-    """Keep a one-block band whole, and of a larger band only the vertices that may have lost a supporter."""
-    fallen = bounds.where("was IS NOT NULL").select("id", "core", "was")
+def _active(graph: Graph, neighbors: DataFrame, placed: DataFrame, work: _Pass, number: int) -> DataFrame:
+    """All of a one-block band, and of a larger band only the vertices that may lack a supporter."""
+    candidates = placed.where("block IS NOT NULL")
+    if number == 1 or max(work.blocks.values()) == 1:
+        return candidates.where("blocks = 1 OR was IS NOT NULL")
+    fallen = placed.where("was IS NOT NULL").select("id", "core", "was")
     links = graph.lookup.join(neighbors, fallen, "id", size=size_bound(fallen, work.fallen))
     shaken = links.groupBy("nbr").agg(F.min("core"), F.max("was")).toDF("id", "lowest", "highest")
-    return active.join(shaken, "id", "left").where("blocks = 1 OR (lowest < core AND core <= highest)")
+    return candidates.join(shaken, "id", "left").where("blocks = 1 OR (lowest < core AND core <= highest)")
 
 
 def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame, work: _Pass) -> DataFrame:
-    """``id, lowered`` after settling each block.
+    """``id, core, was`` for the vertices that fall as each block is settled.
 
-    Neighbours outside a vertex's block are counted by bound before the shuffle, so a hub adds few rows.
+    Neighbours outside a vertex's block are counted by bound before the shuffle, so a hub adds few
+    rows. When few vertices are active, only their neighbours' bounds are fetched for the join.
     """
-    active = active.select("id", "core", "block")
+    active, others = active.select("id", "core", "block"), placed.select("id", "core", "block")
     links = graph.lookup.join(neighbors, active, "id", size=size_bound(active, work.active))
-    rows = graph.attach(links, placed.select(*active.columns), "nbr").selectExpr(
+    vertices = graph.lookup.key_count
+    if work.active < REWRITE_SHARE * vertices and not fits_broadcast(graph.spark, size_bound(others, vertices)):
+        links = materialize(links)
+        others = others.join(links.selectExpr("nbr AS id").distinct(), "id")
+    rows = graph.attach(links, others, "nbr").selectExpr(
         *active.columns, "if(block = nbr_block, nbr, NULL) AS peer", "least(core, nbr_core) AS level"
     )
     tasks = min(sum(work.blocks.values()), shuffle_partitions(graph.spark))
     dealt = rows.groupBy(*rows.columns).count().repartitionById(tasks, "block")
-    return dealt.groupBy("block").applyInArrow(lower_core_bounds, "id long, lowered long")
+    settled = dealt.groupBy("block").applyInArrow(lower_core_bounds, "id long, lowered long, was long")
+    return settled.withColumnRenamed("lowered", "core")

@@ -35,46 +35,42 @@ _SHARES = (0.95, 0.95, 0.95, 0.85, 0.77, 0.7, 0.62, 0.56, 0.5)
 _CLEAR_MODULARITY, _MOST_CAUTION = 0.625, 0.3
 # It is then multiplied by these in turn until the moves raise modularity.
 _RETREAT = (1.0, 0.5, 0.2)
-# A graph with fewer vertices than this is optimised more thoroughly.
-_SMALL_GRAPH = 500
 
 
 @dataclass(frozen=True)
 class LouvainSettings:
     """How far to optimise.
 
-    ``resolution`` above 1 favours smaller communities. The search ends once the moves on offer at
-    the start of a level would raise modularity by less than the fraction ``tolerance``, or after
-    ``max_levels``. A level ends after ``max_sweeps`` at the latest.
+    ``resolution`` above 1 favours smaller communities. A level makes its last moves once all those
+    on offer would raise modularity by no more than the fraction ``tolerance``. The search ends with
+    the first level at whose start that holds. No count or size of the graph stops it earlier.
     """
 
     resolution: float = 1.0
-    tolerance: float = 3e-3
-    max_sweeps: int = 30
-    max_levels: int = 32
+    tolerance: float = 0.02
 
 
-def louvain(graph: Graph, settings: LouvainSettings | None = None, resume_as: str | None = None) -> DataFrame:
+def louvain(graph: Graph, settings: LouvainSettings | None = None, resume_in: str | None = None) -> DataFrame:
     """``id, community`` for every vertex; a community is named by its smallest id.
 
-    A run given a ``resume_as`` name continues from its last finished sweep when started again on the
-    same graph with the same settings.
+    A run given a folder to ``resume_in`` continues from its last finished sweep when started again on
+    the same graph with the same settings.
     """
-    levels = _levels_by_vertex(graph, settings or LouvainSettings(), resume_as)
+    levels = _levels_by_vertex(graph, settings or LouvainSettings(), resume_in)
     return levels.select("id", F.col(levels.columns[-1]).alias("community"))
 
 
-def louvain_hierarchy(graph: Graph, settings: LouvainSettings | None = None, resume_as: str | None = None) -> DataFrame:
+def louvain_hierarchy(graph: Graph, settings: LouvainSettings | None = None, resume_in: str | None = None) -> DataFrame:
     """``level, id, community``: nested groupings from level 1 up, each of higher modularity than the last."""
-    levels = _levels_by_vertex(graph, settings or LouvainSettings(), resume_as)
+    levels = _levels_by_vertex(graph, settings or LouvainSettings(), resume_in)
     stacked = levels.select("id", F.posexplode(F.array(*levels.columns[1:])).alias("position", "community"))
     return stacked.selectExpr("position + 1L AS level", "id", "community")
 
 
-def _levels_by_vertex(graph: Graph, settings: LouvainSettings, resume_as: str | None) -> DataFrame:
+def _levels_by_vertex(graph: Graph, settings: LouvainSettings, resume_in: str | None) -> DataFrame:
     """``id`` and one community column per level; at least one, even if everyone stays alone."""
     edges = store(graph.edges.where("w_fwd + w_bwd > 0"), total="sum(w_fwd + w_bwd)")
-    groupings = _Search(graph, edges, settings, resume_as).run() if edges.rows else []
+    groupings = _Search(graph, edges, settings, resume_in).run() if edges.rows else []
     edges.discard()
     levels = graph.vertices.selectExpr("id", "id AS node")
     names = [f"level_{number}" for number in range(1, len(groupings) + 1)]
@@ -97,7 +93,7 @@ class _Level:
 class _Search:
     """One run. Its steps are numbered, so a resumed run reads the finished ones and decides as before."""
 
-    def __init__(self, graph: Graph, edges: Stored, settings: LouvainSettings, resume_as: str | None):
+    def __init__(self, graph: Graph, edges: Stored, settings: LouvainSettings, resume_in: str | None):
         shift = _TOTAL_BITS - round(math.log2(min(edges.metrics["total"], sys.float_info.max)))
         scale = f"pow(2, {shift // 2}) * pow(2, {shift - shift // 2})"
         scaled = edges.frame.selectExpr("src", "dst", *(f"ceil({w} * {scale}) AS {w}" for w in ("w_fwd", "w_bwd")))
@@ -107,7 +103,7 @@ class _Search:
         pairs = scaled.selectExpr("src", "dst", "if(src = dst, 0, w_fwd + w_bwd) AS weight")
         self._first = _Level(1, pairs, graph.lookup, graph.merged)
         self._settings = settings
-        self._progress = Progress.of(resume_as, scaled, "louvain", settings)
+        self._progress = Progress.of(resume_in, scaled, "louvain", settings)
         self._steps: list[Stored] = []
         self._groupings: list[tuple[DataFrame, Stored]] = []
 
@@ -115,8 +111,10 @@ class _Search:
         """For each level, its nodes with the names of their communities, and the number of nodes."""
         level, groupings = self._first, []
         start = self._first_sweep(level, self._vertices.frame)
-        while len(groupings) < self._settings.max_levels and self._worth_a_level(start):
-            best, sweeps = (start, 0) if self._nearly_done(start) else self._improve(level, start)
+        last_level = False
+        while start.metrics["on_offer"] and not last_level:
+            last_level = self._converged(start)
+            best, sweeps = (start, 0) if last_level else self._improve(level, start)
             # Each node's part of the quality is cut to a whole number, so smaller differences mean nothing.
             noise = 2 * start.rows + 1024
             for members in self._proposals(level, best, sweeps, may_rest=True):
@@ -134,29 +132,21 @@ class _Search:
         return [(grouping, source.rows) for grouping, source in groupings]
 
     def _improve(self, level: _Level, start: Stored) -> tuple[Stored, int]:
-        """Sweep until the level is nearly done. Returns the best sweep and the number of sweeps that helped."""
+        """Sweep until the level has converged. Returns the best sweep and the number of sweeps that helped."""
         best, sweeps = start, 0
         with level.lookup.pinned(both_ways(level.pairs), "nbr") as links:
-            while sweeps + 1 < self._settings.max_sweeps and not self._nearly_done(best):
+            while not self._converged(best):
                 tries = (self._sweep(level, links, members) for members in self._proposals(level, best, sweeps))
                 better = next((tried for tried in tries if _quality(tried) > _quality(best)), None)
                 if better is None:
                     break
+                if not self._progress.resumable:
+                    best.discard()
                 best, sweeps = better, sweeps + 1
         return best, sweeps
 
-    def _worth_a_level(self, start: Stored) -> bool:
-        return start.metrics["on_offer"] > self._settings.tolerance * max(_quality(start), 0)
-
-    def _nearly_done(self, offers: Stored) -> bool:
-        """Whether to leave the remaining moves to the next level.
-
-        Where communities are clear, merging repairs what a short level missed. Where they are faint
-        it does not, so the bar falls steeply with modularity. It also falls in a small graph, where
-        every misplaced node shows.
-        """
-        bar = max(_quality(offers) / self._total, 0) ** 3 * min(self._vertices.rows / _SMALL_GRAPH, 1)
-        return offers.metrics["on_offer"] / self._total <= bar
+    def _converged(self, offers: Stored) -> bool:
+        return offers.metrics["on_offer"] <= self._settings.tolerance * max(_quality(offers), 0)
 
     def _proposals(self, level: _Level, offers: Stored, sweeps: int, may_rest: bool = False) -> Iterator[DataFrame]:
         """Groupings that make ever fewer of the moves on offer, down to the best one or, if ``may_rest``, none.

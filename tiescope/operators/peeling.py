@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.graph import Graph, both_ways
-from tiescope.plans.scratch import store
+from tiescope.operators.components import connected_components
+from tiescope.plans.lookup import lookup_join
+from tiescope.plans.overlay import Overlay
+from tiescope.plans.scratch import materialize, store
 from tiescope.plans.sizes import size_bound
 
+# Chains are looked for after this many passes, and again whenever their number has doubled.
+_FIRST_CHAIN_PASS = 8
+
 
 def k_core(graph: Graph, k: int) -> Graph:
     """The largest subgraph in which every vertex has at least ``k`` neighbours.
@@ -26,14 +32,18 @@ def k_core(graph: Graph, k: int) -> Graph:
 def strength_core(graph: Graph, min_strength: float) -> DataFrame:
     """``id, strength, degree`` inside the largest set where each vertex's ties weigh ``min_strength`` or more.
 
-    Peeling subtracts weights, so it works on decimals capped at the threshold, which subtract exactly.
+    Peeling subtracts weights, so it caps them at the threshold and counts them in whole units of
+    a far smaller power of ten, which subtract exactly.
     """
     if not 1e-20 <= min_strength <= 1e20:
         raise ValueError("min_strength must lie between 1e-20 and 1e20")
-    exact = f"DECIMAL(28, {min(28, 24 - math.ceil(math.log10(min_strength)))})"
-    threshold = f"double('{min_strength}')"
-    amounts = graph.tie_weights.selectExpr("src", "dst", f"CAST(least(weight, {threshold}) AS {exact}) AS amount")
-    survivors = _peel(graph, both_ways(amounts), f"CAST({threshold} AS {exact})")
+    decimals, threshold = min(28, 24 - math.ceil(math.log10(min_strength))), f"double('{min_strength}')"
+
+    def units(weight: str) -> str:
+        return f"CAST(CAST({weight} AS DECIMAL(28, {decimals})) * {10**decimals}BD AS DECIMAL(28, 0))"
+
+    amounts = graph.tie_weights.selectExpr("src", "dst", f"{units(f'least(weight, {threshold})')} AS amount")
+    survivors = _peel(graph, both_ways(amounts), units(threshold))
     inside = graph.attach(graph.tie_weights, survivors.select("id"), "src", "dst", how="left_semi")
     return both_ways(inside).groupBy("id").agg(F.expr("sum(weight) AS strength"), F.expr("count(*) AS degree"))
 
@@ -41,20 +51,44 @@ def strength_core(graph: Graph, min_strength: float) -> DataFrame:
 def _peel(graph: Graph, links: DataFrame, threshold: str) -> DataFrame:
     """``id, total`` for the vertices whose ``amount`` over links to other survivors reaches ``threshold``.
 
-    A pass shuffles only the links of the vertices that just left.
+    A pass shuffles the links of the vertices that just left, and writes the totals that those lower.
+    When passes drag on, whole chains of removals are taken in one.
     """
     short = f"total < {threshold}"
-    totals = store(links.groupBy("id").agg(F.expr("sum(amount) AS total")), leaving=f"count_if({short})")
-    with graph.lookup.pinned(links, "id") as pinned:
-        while totals.metrics["leaving"]:
-            leavers = totals.frame.where(short).select("id")
-            cut = graph.lookup.join(pinned, leavers, "id", "left_semi", size_bound(leavers, totals.metrics["leaving"]))
-            staying = totals.frame.where(f"NOT {short}").selectExpr("id", "total", "true AS present")
-            changes = staying.union(cut.selectExpr("nbr", "-amount", "false"))
-            updated = changes.groupBy("id").agg(F.expr("sum(total) AS total"), F.expr("max(present) AS present"))
-            previous, totals = totals, store(updated.where("present").drop("present"), leaving=f"count_if({short})")
-            previous.discard()
-    return totals.frame
+
+    def tally(among: str) -> dict[str, str]:
+        return {"leaving": f"count_if({among} AND {short})", "cut": f"sum(if({among} AND {short}, degree, 0))"}
+
+    sums = links.groupBy("id").agg(F.expr("sum(amount) AS total"), F.expr("count(*) AS degree"))
+    written = store(sums, **tally("true"))
+    changed = written.frame
+    with Overlay(written.frame, ["id"]) as totals, graph.lookup.pinned(links, "id") as pinned:
+        while written.metrics["leaving"]:
+            leavers, staying = changed.where(short).select("id"), totals.frame.where(f"NOT {short}")
+            cut = graph.lookup.join(pinned, leavers, "id", "left_semi", size_bound(leavers, written.metrics["leaving"]))
+            losses = cut.groupBy(F.expr("nbr AS id")).agg(F.expr("sum(amount) AS lost"))
+            lowered = staying.join(losses, "id").selectExpr("id", "degree", "total - lost AS total")
+            expected = written.metrics["cut"]
+            if totals.updates >= _FIRST_CHAIN_PASS and totals.updates.bit_count() == 1:
+                lowered, expected = _with_chains(graph, links, staying, materialize(lowered), threshold), math.inf
+            written = totals.update(lowered, expected, f"NOT {short}", **tally("_fresh"))
+            changed = totals.fresh
+        return totals.frame.where(f"NOT {short}").select("id", "total")
+
+
+def _with_chains(graph: Graph, links: DataFrame, staying: DataFrame, lowered: DataFrame, threshold: str) -> DataFrame:
+    """``lowered``, and a total of 0 for every vertex that is sure to follow its leavers.
+
+    If neither end of a link can do without it, they leave together. So does a whole component of
+    such links, however long.
+    """
+    ends = graph.attach(links.where("id < nbr"), staying.select("id", "total"), "id", "nbr")
+    vital = ends.where(f"greatest(id_total, nbr_total) - amount < {threshold}").selectExpr("id AS src", "nbr AS dst")
+    chains = materialize(connected_components(materialize(vital)))
+    broken = store(chains.join(lowered.where(f"total < {threshold}"), "id").select("component").distinct())
+    doomed = lookup_join(chains, broken.frame, "component", "left_semi", size=broken.size)
+    emptied = staying.join(doomed, "id", "left_semi").withColumn("total", F.lit(0))
+    return lowered.unionByName(emptied).groupBy("id", "degree").agg(F.min("total").alias("total"))
 
 
 def _induced(graph: Graph, members: DataFrame) -> Graph:

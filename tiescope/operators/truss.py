@@ -1,9 +1,8 @@
 """The k-truss (Cohen, 2008): the largest set of ties in which each lies in ``k - 2`` triangles of the set.
 
-Triangles are listed once. A tie with too little support is weak, and breaks the triangles that it is
-in, which can make further ties weak. While the weak ties are many, each pass rewrites the triangle
-list without the broken ones. Once they are few enough to broadcast, the long tail of passes only
-scans that list and shuffles the few triangles that break.
+Triangles are counted once and never stored. A tie with too little support is weak and goes. A pass
+looks for just the triangles that the latest weak ties were in, and lowers the support of their
+other sides.
 """
 
 from __future__ import annotations
@@ -12,62 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.graph import Graph
+from tiescope.operators.contacts import shared_contacts
 from tiescope.operators.triangles import sides, sorted_corners, triangles
-from tiescope.plans.lookup import Lookup
-from tiescope.plans.scratch import Stored, store
-from tiescope.plans.sizes import fits_broadcast, size_bound
+from tiescope.plans.overlay import Overlay
+from tiescope.plans.scratch import Stored, scratch_scope, store
 
-_SIDES = ("ab", "ac", "bc")
+_TIE = ["src", "dst"]
 
 
 def k_truss(graph: Graph, k: int) -> DataFrame:
     """``src, dst, support``: the ties of the k-truss, with their number of triangles inside it."""
     if k < 3:
         raise ValueError("k must be at least 3")
-    weak = f"support < {k - 2}"
-    standing = store(sorted_corners(triangles(graph)))
-    while True:
-        counted = sides(standing.frame).groupBy("src", "dst").agg(F.expr("count(*) AS support"))
-        support = store(counted, weak=f"count_if({weak})")
-        if not support.metrics["weak"]:
-            standing.discard()
-            return support.frame
-        lookup = Lookup(sides(standing.frame))
-        reduced = _follow_breaks(lookup, standing.frame, support, weak) if _few_are_weak(support) else support
-        remaining = _mark_broken(lookup, standing.frame, reduced, weak).where("NOT broken").drop("broken")
-        previous, standing = standing, store(remaining)
-        for table in (previous, support, reduced):
-            table.discard()
-
-
-def _follow_breaks(lookup: Lookup, standing: DataFrame, support: Stored, weak: str) -> Stored:
-    """The support left to the sides of broken triangles, once no more break or the weak ties grow many."""
-    for side in _SIDES:
-        standing = lookup.join(standing, support.frame.toDF(*side, side), list(side), size=support.size)
-    supported = store(standing)
-    reduced, known = support, 0
-    while known < reduced.metrics["weak"] and _few_are_weak(reduced):
-        broken = _mark_broken(lookup, supported.frame, reduced, weak).where("broken")
-        losses = broken.selectExpr("stack(3, a, b, ab, a, c, ac, b, c, bc) AS (src, dst, full)").groupBy("src", "dst")
-        previous, known = reduced, reduced.metrics["weak"]
-        reduced = store(losses.agg(F.expr("max(full) - count(*) AS support")), weak=f"count_if({weak})")
-        previous.discard()
-    supported.discard()
-    return reduced
-
-
-def _mark_broken(lookup: Lookup, standing: DataFrame, support: Stored, weak: str) -> DataFrame:
-    """Add ``broken``: whether a triangle has a weak side."""
-    flags = support.frame.where(weak).selectExpr("src", "dst", "true")
-    marked = standing
-    for side in _SIDES:
-        marked = lookup.join(marked, flags.toDF(*side, f"weak_{side}"), list(side), "left", _weak_size(support))
-    return marked.selectExpr(*standing.columns, "coalesce(weak_ab, weak_ac, weak_bc, false) AS broken")
-
-
-def _weak_size(support: Stored) -> float:
-    return size_bound(support.frame, support.metrics["weak"])
-
-
-def _few_are_weak(support: Stored) -> bool:
-    return fits_broadcast(support.frame.sparkSession, _weak_size(support))
+    too_low = f"support < {k - 2}"
+    counted = sides(sorted_corners(triangles(graph))).groupBy(*_TIE).agg(F.expr("count(*) AS support"))
+    written = store(counted, weak=f"count_if({too_low})")
+    weak = written.frame.where(too_low).select(*_TIE)
+    with Overlay(written.frame, _TIE) as support:
+        while weak_count := written.metrics["weak"]:
+            strong = support.frame.where(f"NOT {too_low}")
+            with scratch_scope() as scope:
+                lowered = strong.join(_losses(strong, Stored(weak, {"rows": weak_count})), _TIE)
+                changed = lowered.selectExpr(*_TIE, "support - lost AS support")
+                tally = {"weak": f"count_if(_fresh AND {too_low})"}
+                written = scope.keep(support.update(changed, 2 * (k - 3) * weak_count, f"NOT {too_low}", **tally))
+            weak = support.fresh.where(too_low).select(*_TIE)
+        return support.frame.where(f"NOT {too_low}")
+
+
+def _losses(strong: DataFrame, weak: Stored) -> DataFrame:
+    """``src, dst, lost``: how many of a tie's remaining triangles have a weak side."""
+    found = shared_contacts(strong.select(*_TIE).union(weak.frame), weak)
+    broken = sorted_corners(found.selectExpr("src AS a", "dst AS b", "contact AS c")).distinct()
+    return sides(broken).groupBy(*_TIE).agg(F.expr("count(*) AS lost"))

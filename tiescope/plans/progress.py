@@ -6,10 +6,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiescope.plans.scratch import Stored, read_measured, shared_folder, store, store_progress
+from tiescope.plans.scratch import Stored, read_measured, store, store_progress
 from tiescope.sources.commits import Commits
 
 
+def input_digest(rows: DataFrame, *parameters: object) -> str:
+    """A checksum of a job's input rows, in any order, and of its parameters."""
+    checksum = rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(28, 0)))").first()
+    return hashlib.sha256(repr((tuple(checksum), parameters)).encode()).hexdigest()[:32]
+
+
 class Progress:
     """Named steps in ``folder``. Without a folder, steps are scratch tables and nothing is resumed."""
 
@@ -18,17 +24,12 @@ class Progress:
         self._folder = folder
 
     @classmethod
-    def of(cls, run_name: str | None, rows: DataFrame, *parameters: object) -> Progress:
-        """The progress of the run called ``run_name`` on exactly these input rows and parameters.
+    def of(cls, output: str | None, rows: DataFrame, *parameters: object) -> Progress:
+        """The progress, inside the folder ``output``, of a run on exactly these input rows and parameters.
 
-        The folder is named after a checksum of all three, so changed input starts afresh.
+        Any later application finds it there. It is named after their digest, so changed input starts afresh.
         """
-        spark = rows.sparkSession
-        if run_name is None:
-            return cls(spark)
-        checksum = rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(28, 0)))").first()
-        digest = hashlib.sha256(repr((run_name, tuple(checksum), parameters)).encode()).hexdigest()
-        return cls(spark, f"{shared_folder(spark)}/progress-{digest[:32]}")
+        return cls(rows.sparkSession, output and f"{output}/_progress/{input_digest(rows, *parameters)}")
 
     @property
     def resumable(self) -> bool:

@@ -23,11 +23,11 @@ from tiescope.plans.sizes import measured_size
 from tiescope.sources import filesystem
 from tiescope.sources.commits import write_folder
 
-_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 _scratch_folders: dict[tuple[str, str], str] = {}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Stored:
     """A written table, with the aggregates that were measured while writing it."""
 
@@ -56,10 +56,21 @@ class Stored:
 
 
 @dataclass
-class _Scope:
+class Scope:
+    """The tables made inside one ``scratch_scope``."""
+
+    outer: Scope | None
     scratch: list[Stored] = field(default_factory=list)
     progress: list[Stored] = field(default_factory=list)
 
+    def keep(self, table: Stored) -> Stored:
+        """Let ``table`` outlive this scope, as if it had been made just outside it."""
+        resumable = table in self.progress
+        (self.progress if resumable else self.scratch).remove(table)
+        if self.outer:
+            (self.outer.progress if resumable else self.outer.scratch).append(table)
+        return table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
@@ -103,15 +114,15 @@ def store_progress(frame: DataFrame, path: str, metrics: Mapping[str, str]) -> S
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Discard the intermediate tables made inside the block, so a long-lived application does not pile them up.
 
     Write out or collect the results before the block ends, and do not reuse graphs that were measured in it.
     """
-    scope = _Scope()
+    scope = Scope(_scope.get())
     token = _scope.set(scope)
     try:
-        yield
+        yield scope
         scope.scratch += scope.progress
     finally:
         _scope.reset(token)
@@ -124,10 +135,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return store(frame).frame
 
 
-def write_measured(frame: DataFrame, path: str, metrics: Mapping[str, str], marked: bool = True) -> Stored:
+def write_measured(
+    frame: DataFrame, path: str, metrics: Mapping[str, str], marked: bool = True, options: Mapping | None = None
+) -> Stored:
     """Write ``frame`` to a folder that must not exist yet, and measure it on the way."""
     observation = Observation()
-    write_folder(frame.observe(observation, *map(F.expr, _aggregates(frame, metrics))), path, marked)
+    write_folder(frame.observe(observation, *map(F.expr, _aggregates(frame, metrics))), path, marked, options)
     return Stored(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get, path)
 
 

@@ -211,7 +211,7 @@ SCHEME_AGREEMENT_SQL = sql.statement(
 def louvain_communities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Detect and store communities of high modularity. Started again with the same output, a run resumes."""
     output = output or new_folder(spark, "louvain")
-    found = louvain.louvain(Tables(spark, data_dir).weighted_graph(), resume_as=output)
+    found = louvain.louvain(Tables(spark, data_dir).weighted_graph(), resume_in=output)
     return write_table(found, output, "communities")
 
 

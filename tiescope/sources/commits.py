@@ -7,14 +7,17 @@ a job is started again. One writer at a time is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiescope.sources import filesystem
 
 
-def write_folder(frame: DataFrame, path: str, marked: bool = True) -> None:
+def write_folder(frame: DataFrame, path: str, marked: bool = True, options: Mapping | None = None) -> None:
     """Write a new Parquet folder, with or without a success marker whatever the cluster's default."""
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).parquet(path)
+    writer = frame.write.options(**(options or {}))
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).parquet(path)
 
 
 class Commits:
