@@ -119,3 +119,9 @@ def test_there_is_an_answer_even_with_nothing_to_learn_from(spark, tmp_path, que
     }
     result = query(spark, str(write_tables(tmp_path, tiny))).toPandas()
     assert len(result) == rows and np.isfinite(result.iloc[:, -1]).all()
+
+
+def test_a_community_spreads_along_a_whole_path(spark):
+    graph = graph_of(spark, [*networks.path(range(20)), (30, 31)])
+    found = propagation.propagate_communities(graph, memberships_of(spark, {0: 7}))
+    assert by_key(found) == dict.fromkeys(range(1, 20), 7)

@@ -8,36 +8,62 @@ from pyspark.sql import functions as F
 from tiescope.graph import Graph
 from tiescope.learning.models import Learned, held_out, publish_report
 from tiescope.operators.modularity import vertex_communities
-from tiescope.plans.scratch import materialize, store
+from tiescope.plans.overlay import Overlay
+from tiescope.plans.scratch import Stored, materialize, store
 
 # The trust in a given community and in an inferred one.
 _GIVEN, _INFERRED = 10, 7
 
 
-def propagate_communities(graph: Graph, known: DataFrame, hops: int = 3) -> DataFrame:
-    """``id, community`` for the vertices outside ``known`` that are within ``hops`` of a vertex in it.
+def propagate_communities(graph: Graph, known: DataFrame, rounds: int = 3) -> DataFrame:
+    """``id, community`` for every vertex outside ``known`` that a path joins to a vertex in it.
 
-    Each takes the community that its neighbours vote for. A vote counts less the more neighbours its
-    caster has, so a hub's community does not flood the network. Votes are whole numbers, which keeps
-    close counts from depending on the order of a sum.
+    Each takes the community that its neighbours vote for. During the first ``rounds`` a vertex may
+    change its mind. After them only the newly labelled vertices vote, until they reach nobody new.
+
+    A vote counts less the more neighbours its caster has, so a hub's community does not flood the
+    network. Votes are whole numbers, which keeps close counts from depending on the order of a sum.
     """
-    if hops < 1:
-        raise ValueError("hops must be at least 1")
+    if rounds < 1:
+        raise ValueError("rounds must be at least 1")
     unknown = graph.attach(graph.neighbors, known.select("id"), "id", how="left_anti")
     weighed = graph.attach(unknown, graph.neighbor_counts, "nbr")
-    ballots = materialize(weighed.selectExpr("id", "nbr", "ceil(1e5 / sqrt(nbr_degree)) AS weight"))
+    ballots = store(weighed.selectExpr("id", "nbr", "ceil(1e5 / sqrt(nbr_degree)) AS weight"))
     voters = given = known.selectExpr("id", "community", f"{_GIVEN} AS trust")
     inferred = None
-    with graph.lookup.pinned(ballots, "nbr") as pinned:
-        for _ in range(hops):
-            votes = graph.attach(pinned, voters, "nbr").groupBy("id", "nbr_community")
-            tallies = votes.agg(F.expr("-sum(weight * nbr_trust) AS rank")).groupBy("id")
-            winners = tallies.agg(F.expr("min(struct(rank, nbr_community)).nbr_community AS community"))
-            previous, inferred = inferred, store(winners)
-            voters = given.union(inferred.frame.selectExpr("*", str(_INFERRED)))
+    with graph.lookup.pinned(ballots.frame, "nbr") as pinned:
+        for _ in range(rounds):
+            previous, inferred = inferred, store(_elect(graph, pinned, voters))
+            voters = given.union(_as_voters(inferred.frame))
             if previous:
                 previous.discard()
-    return inferred.frame
+    unreached = store(graph.attach(ballots.frame, inferred.frame.select("id"), "id", how="left_anti"))
+    ballots.discard()
+    return inferred.frame.union(_spread_outwards(graph, unreached.frame, inferred))
+
+
+def _spread_outwards(graph: Graph, ballots: DataFrame, labelled: Stored) -> DataFrame:
+    """``id, community`` for the owners of ``ballots`` that can be reached from the ``labelled`` vertices."""
+    waiting = ballots.selectExpr("id", "bigint(NULL) AS community").distinct()
+    frontier, reached = labelled.frame, labelled.rows
+    with Overlay(waiting, ["id"]) as labels, graph.lookup.pinned(ballots, "nbr") as pinned:
+        while reached:
+            unlabelled = labels.frame.where("community IS NULL").select("id")
+            winners = unlabelled.join(_elect(graph, pinned, _as_voters(frontier)), "id")
+            reached = labels.update(winners, reached, reached="count_if(_fresh)").metrics["reached"]
+            frontier = labels.fresh
+        return labels.frame.dropna()
+
+
+def _as_voters(inferred: DataFrame) -> DataFrame:
+    return inferred.selectExpr("id", "community", f"{_INFERRED} AS trust")
+
+
+def _elect(graph: Graph, ballots: DataFrame, voters: DataFrame) -> DataFrame:
+    """``id, community``: the winner of each vertex's vote, and the smallest of them on a tie."""
+    votes = graph.attach(ballots, voters, "nbr").groupBy("id", "nbr_community")
+    tallies = votes.agg(F.expr("-sum(weight * nbr_trust) AS rank")).groupBy("id")
+    return tallies.agg(F.expr("min(struct(rank, nbr_community)).nbr_community AS community"))
 
 
 def infer_communities(graph: Graph, memberships: DataFrame, output: str) -> Learned:
