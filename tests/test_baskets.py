@@ -24,7 +24,9 @@ def all_pairs_ranked(baskets) -> list[tuple]:
     return sorted(scored, key=lambda row: (round(row[3], 6), row[0], row[1]))
 
 
-@pytest.mark.parametrize(("large", "small", "count"), [(1, 0, 5), (4, 10, 8), (3, 60, 400), (70, 5, 20)])
+@pytest.mark.parametrize(
+    ("large", "small", "count"), [(1, 0, 5), (4, 10, 8), (3, 60, 400), (70, 5, 20), (100, 30, 20), (0, 80, 10)]
+)
 def test_giant_baskets_are_handled_exactly(spark, large, small, count):
     draw = random.Random(large)
     baskets = [draw.sample(range(-10, 70), 40) for _ in range(large)]

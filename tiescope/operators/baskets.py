@@ -1,95 +1,132 @@
-"""The most significant pairs in a network of items that share baskets."""
+"""The most significant pairs in a network of items that share baskets.
+
+The network is never stored. A first pass reduces the pairs, as they are made, to each item's totals
+and its one best pair. Only the items with the very best pairs can own a top pair, and a second pass
+lists the partners of just those.
+
+Items that are in the same large baskets are alike as far as those baskets go. They form a class,
+and large baskets pair up classes instead of items.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.functions.formulas import rounded_alpha, significance
-from tiescope.graph import attach, both_ways, edge_ends, unordered_pairs
+from tiescope.graph import attach
 from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.ordering import top_rows
-from tiescope.plans.scratch import materialize, store
+from tiescope.plans.scratch import Stored, materialize, store
+from tiescope.plans.tiles import tiled_join
 
-# A basket with more items than this is never expanded into its pairs.
+# Baskets with more items than this are counted by classes. It affects the work, never the result.
 GIANT_BASKET = 300
 # Pairs are ranked by their p-value at this many decimals, and then by id.
 RANK_DECIMALS = 6
-# Each giant basket takes one bit of a 64-bit mask. Any beyond the largest 63 are expanded like the rest.
-_MASK_BITS = 63
 
 
 def top_significant_pairs(contents: DataFrame, count: int, giant_basket: int = GIANT_BASKET) -> DataFrame:
     """``place, src, dst, weight, alpha``: the pairs that share baskets most unusually often.
 
     ``contents`` has ``basket`` and ``item``. A pair's weight is the number of baskets it shares, and
-    ``alpha`` is the smaller of its two disparity-filter p-values. The result is exact, also when a
-    few baskets hold most of the items.
+    ``alpha`` is the smaller of its two disparity-filter p-values. The result is exact, however many
+    and however large the baskets are.
     """
-    held = store(contents.select("basket", "item").dropna().distinct())
-    sizes = held.frame.groupBy("basket").count().where(F.col("count") > giant_basket)
-    giants = [row["basket"] for row in sizes.orderBy(F.desc("count"), "basket").take(_MASK_BITS)]
-    ordinary = held.frame.where(~F.col("basket").isin(giants))
-    meetings = lookup_join(ordinary.toDF("basket", "src"), ordinary.toDF("basket", "dst"), "basket", size=held.size)
-    pairs = materialize(meetings.where("src < dst").groupBy("src", "dst").agg(F.expr("count(*) AS weight")))
-    ends = both_ways(pairs).selectExpr("id", "1L AS degree", "weight AS strength")
-    if giants:
-        large = _GiantBaskets(held.frame, giants)
-        ends, pairs = large.ends(pairs), large.candidates(pairs, count)
-    items = store(ends.groupBy("id").sum("degree", "strength").toDF(*ends.columns))
-    scored = attach(Lookup(edge_ends(pairs), items.rows), pairs, items.frame, "src", "dst").select(
-        "src",
-        "dst",
-        "weight",
-        F.least(*(significance("weight", f"{end}_strength", f"{end}_degree") for end in ("src", "dst"))).alias("alpha"),
-    )
-    ranked = scored.withColumn("rank", rounded_alpha("alpha", RANK_DECIMALS))
-    # With giant baskets a pair can have up to three rows, of which the heaviest is right.
-    best = ranked.orderBy("rank", "src", "dst", F.desc("weight")).limit(3 * count).groupBy("src", "dst")
-    distinct = best.agg(F.expr("max(weight) AS weight"), F.expr("min(alpha) AS alpha"), F.expr("min(rank) AS rank"))
-    return top_rows(distinct, count, "rank", "src", "dst").drop("rank")
+    held = store(contents.selectExpr("basket", "item AS id").dropna().distinct())
+    giants = store(held.frame.groupBy("basket").count().where(F.col("count") > giant_basket).select("basket"))
+    if giants.rows:
+        tallies = _tallies_by_classes(held, giants)
+    else:
+        tallies = _tally(_pairs(held.frame).selectExpr("*", "1L AS degree", "weight AS strength"))
+    finalists = store(_best_pairs(materialize(tallies)).orderBy("best").limit(2 * count).drop("best"))
+    visits = store(lookup_join(held.frame, finalists.frame, "id", size=finalists.size))
+    meetings = lookup_join(held.frame.toDF("basket", "partner"), visits.frame, "basket", size=visits.size)
+    links = meetings.where("id <> partner").groupBy(*finalists.frame.columns, "partner")
+    # Where both ends give a pair its rank, the two rows are next to each other, so twice the count holds both.
+    best = _ranked(links.agg(F.expr("count(*) AS weight"))).orderBy("rank", "src", "dst").limit(2 * count)
+    pairs = best.groupBy("src", "dst", "weight").agg(F.expr("min(alpha) AS alpha"), F.expr("min(rank) AS rank"))
+    return top_rows(pairs, count, "rank", "src", "dst").drop("rank")
+
+
+def _pairs(held: DataFrame) -> DataFrame:
+    """``id, partner, weight``, from both ends, for baskets of bounded size."""
+    baskets = held.repartition("basket").groupBy("basket").agg(F.expr("collect_list(id) AS ids"))
+    meetings = baskets.selectExpr("explode(ids) AS id", "ids").selectExpr("id", "explode(ids) AS partner")
+    return meetings.where("id <> partner").groupBy("id", "partner").agg(F.expr("count(*) AS weight"))
+
+
+def _tally(links: DataFrame, *by: str) -> DataFrame:
+    """Per ``id`` and ``weight``: the smallest ``partner``, and what the links add to ``degree`` and ``strength``."""
+    sums = (F.sum(name).alias(name) for name in ("degree", "strength"))
+    return links.groupBy("id", "weight", *by).agg(F.min("partner").alias("partner"), *sums)
+
+
+def _ranked(links: DataFrame) -> DataFrame:
+    """Add the pair as ``src, dst``, and its ``alpha`` and ``rank`` as seen from ``id``."""
+    pairs = links.selectExpr("*", "least(id, partner) AS src", "greatest(id, partner) AS dst")
+    scored = pairs.withColumn("alpha", significance("weight", "strength", "degree"))
+    return scored.withColumn("rank", rounded_alpha("alpha", RANK_DECIMALS))
+
 
+def _best_pairs(tallies: DataFrame) -> DataFrame:
+    """``id, degree, strength, best``. An item has fewer different weights than the root of twice its strength."""
+    totals = tallies.groupBy("id").agg(F.expr("sum(degree) AS degree"), F.expr("sum(strength) AS strength"))
+    offers = _ranked(tallies.drop("degree", "strength").join(totals, "id"))
+    return offers.groupBy(*totals.columns).agg(F.expr("min(struct(rank, src, dst)) AS best"))
 
-class _GiantBaskets:
-    """What the giant baskets add to the ordinary ``src, dst, weight`` pairs.
 
-    Items that are in the same giant baskets form a class, named by the bit ``mask`` of those
-    baskets. Everything is counted between classes instead of between items.
+def _tallies_by_classes(held: Stored, giants: Stored) -> DataFrame:
+    """Rows like those of ``_tally``, without pairing up the items of giant baskets.
+
+    A class offers its smallest member at the weight that the giants alone give. If small baskets
+    add to that pair, it is offered again at its full weight, which can only rank better.
     """
+    small, large = (
+        lookup_join(held.frame, giants.frame, "basket", how, size=giants.size) for how in ("left_anti", "left_semi")
+    )
+    members, by_item = _classes(large), Lookup(held.frame.select("id"))
+    classes = members.frame.select("id", "class")
+    pairs = attach(by_item, _pairs(small), classes, "id", "partner", how="left", size=members.size)
+    asked = pairs.selectExpr("id_class AS id", "partner_class AS partner").dropna()
 
-    def __init__(self, held: DataFrame, giants: list):
-        bit = F.array_position(F.lit(giants), F.col("basket")) - 1
-        placed = held.where(F.col("basket").isin(giants)).select(F.col("item").alias("id"), bit.alias("bit"))
-        self._masks = store(placed.groupBy("id").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
-        sizes = self._masks.frame.groupBy("mask").count()
-        bits = store(sizes.selectExpr("*", f"explode(sequence(0, {_MASK_BITS})) AS bit").where("getbit(mask, bit) = 1"))
-        others = bits.frame.toDF("other", "other_size", "bit")
-        meetings = lookup_join(bits.frame.drop("count"), others, "bit", size=bits.size)
-        self._linked = store(meetings.groupBy("mask", "other", "other_size").agg(F.expr("count(*) AS shared")))
-
-    def ends(self, pairs: DataFrame) -> DataFrame:
-        """``id, degree, strength`` rows that add up to each item's totals."""
-        reach = self._linked.frame.groupBy("mask").agg(
-            F.expr("sum(other_size) - 1 AS degree"), F.expr("sum(other_size * shared) - bit_count(mask) AS strength")
-        )
-        from_giants = lookup_join(self._masks.frame, reach, "mask", size=self._linked.size).drop("mask")
-        return from_giants.union(both_ways(self._with_shared(pairs)).selectExpr("id", "bigint(shared = 0)", "weight"))
-
-    def candidates(self, pairs: DataFrame, count: int) -> DataFrame:
-        """The pairs that can be among the top ``count``, with the giant baskets added to their weights.
-
-        To one item, the members of a class are alike but for their ids. So only the ``count + 1``
-        smallest can be its partners in a top pair that no ordinary basket holds.
-        """
-        position = F.row_number().over(Window.partitionBy("mask").orderBy("id"))
-        smallest = self._masks.frame.withColumn("position", position).where(F.col("position") <= count + 1)
-        partners = smallest.selectExpr("mask AS other", "id AS dst")
-        offered = store(lookup_join(self._linked.frame, partners, "other", size=self._masks.size))
-        contenders = lookup_join(self._masks.frame.toDF("src", "mask"), offered.frame, "mask", size=offered.size)
-        together = self._with_shared(pairs.union(unordered_pairs(contenders, "0L")))
-        return together.selectExpr("src", "dst", "weight + shared AS weight")
-
-    def _with_shared(self, pairs: DataFrame) -> DataFrame:
-        lookup = Lookup(edge_ends(pairs), self._masks.rows)
-        masked = attach(lookup, pairs, self._masks.frame, "src", "dst", how="left")
-        return masked.selectExpr(*pairs.columns, "coalesce(bit_count(src_mask & dst_mask), 0) AS shared")
+    heads = members.frame.where("id = class").select("id", "size")
+    placed = materialize(by_item.join(large, heads, "id", size=members.size))
+    meetings = tiled_join(placed.drop("size"), placed.withColumnRenamed("id", "partner"), ["basket"])
+    links = meetings.unionByName(asked, allowMissingColumns=True).groupBy("id", "partner")
+    links = links.agg(
+        F.expr("count(basket) AS weight"),
+        F.expr("if(id = partner, 0, max(size)) AS degree"),
+        F.expr("if(count(*) > count(basket) OR id = partner, partner, NULL) AS apart"),
+    )
+    between = store(_tally(links.where("weight > 0").selectExpr("*", "weight * degree AS strength"), "apart"))
+
+    answers = between.frame.where("apart IS NOT NULL").select("id", "partner", "weight")
+    key = ["id_class", "partner_class"]
+    joined = lookup_join(pairs, answers.toDF(*key, "shared"), key, "left", size=between.size)
+    in_small = joined.selectExpr(
+        "id", "partner", "weight + coalesce(shared, 0)", "bigint(shared IS NULL)", "weight"
+    ).toDF("id", "partner", "weight", "degree", "strength")
+    others = _tally(between.frame.where("id <> partner")).withColumnRenamed("id", "class")
+    in_other_classes = lookup_join(classes, others, "class", size=between.size).drop("class")
+    in_own_class = members.frame.where("size > 1").selectExpr(
+        "id",
+        "baskets AS weight",
+        "if(id = class, second, class) AS partner",
+        "size - 1 AS degree",
+        "(size - 1) * baskets AS strength",
+    )
+    return _tally(in_small).unionByName(in_other_classes).unionByName(in_own_class)
+
+
+def _classes(held: DataFrame) -> Stored:
+    """``class, id, baskets, size, second``: items with the same baskets, told by a 128-bit checksum of them.
+
+    A class is named by its smallest member, and ``second`` is its next smallest.
+    """
+    checksum = F.expr("struct(bit_xor(xxhash64(basket)), bit_xor(xxhash64(1, basket))) AS checksum")
+    signed = materialize(held.groupBy("id").agg(F.expr("count(*) AS baskets"), checksum))
+    names = store(signed.groupBy("checksum").agg(F.expr("min(id) AS class")))
+    named = lookup_join(signed, names.frame, "checksum", size=names.size).drop("checksum")
+    sizes = store(named.groupBy("class").agg(F.expr("count(*) AS size"), F.expr("min(nullif(id, class)) AS second")))
+    return store(lookup_join(named, sizes.frame, "class", size=sizes.size))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tiescope.functions import formulas
 from tiescope.graph import Graph
-from tiescope.plans.lookup import Lookup, lookup_join
+from tiescope.operators.triangles import embedded_ties
+from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import materialize, store
+from tiescope.plans.tiles import tiled_join
 
 # Neighbour lists are compared in chunks of about this many ids at most.
 CHUNK_SIZE = 4096
@@ -27,22 +29,24 @@ def similar_pairs(
     pairs = hopeful.groupBy("src", "dst", "src_degree", "dst_degree").agg(
         F.expr("sum(common) AS common"), F.expr("max(is_linked) AS is_linked")
     )
-    overlap = formulas.overlap("common", "src_degree", "dst_degree", "is_linked")
-    scored = pairs.select("src", "dst", "common", overlap.alias("overlap"), "is_linked")
-    return scored.where(f"common >= {min_common} AND overlap >= double('{min_overlap}')")
+    overlap = formulas.overlap("common", "src_degree", "dst_degree", linked="false")
+    unlinked = pairs.where("NOT is_linked").select("src", "dst", "common", overlap.alias("overlap"), "is_linked")
+    linked = embedded_ties(graph).selectExpr("src", "dst", "common", "overlap", "true")
+    return unlinked.union(linked).where(f"common >= {min_common} AND overlap >= double('{min_overlap}')")
 
 
 def _needed(min_overlap: float) -> str:
-    """SQL for the fewest common neighbours with which two degrees can reach the overlap."""
-    return f"double({min_overlap / (1 + min_overlap)}) * (src_degree + dst_degree - 2)"
+    """SQL for the fewest common neighbours with which two unlinked vertices can reach the overlap."""
+    return f"double({min_overlap / (1 + min_overlap)}) * (src_degree + dst_degree)"
 
 
 def _candidates(graph: Graph, min_overlap: float, min_common: int) -> DataFrame:
-    """Every similar pair and few others, with their degrees, by prefix filtering (Xiao et al., 2008).
+    """Every similar unlinked pair and few others, with their degrees, by prefix filtering (Xiao et al., 2008).
 
     With neighbours ordered from rare to common, two similar vertices must share one early enough
     to leave ``room`` for the rest of their overlap. Hubs come last, so they pair up their neighbours
-    only where hubs alone could make those similar.
+    only where hubs alone could make those similar. The room also limits a partner's degree, so the
+    size classes of the smaller and the larger vertex are part of the join key.
     """
     links = graph.attach(graph.neighbors, graph.neighbor_counts, "id", "nbr").where("nbr_degree > 1")
     # The window runs over a vertex's distinct neighbour degrees, of which there are at most 2 * sqrt(ties).
@@ -51,17 +55,40 @@ def _candidates(graph: Graph, min_overlap: float, min_common: int) -> DataFrame:
         links.groupBy("id", "id_degree", "nbr_degree")
         .count()
         .withColumn("room", F.sum("count").over(from_commonest))
-        .where(f"room >= {min_common} AND room + {_SLACK} >= double({min_overlap}) * (id_degree - 1)")
+        .where(f"room >= {min_common} AND room + {_SLACK} >= double({min_overlap}) * id_degree")
         .select("id", "nbr_degree", "room")
     )
     prefixes = store(graph.lookup.join(links, early.frame, ["id", "nbr_degree"], size=early.size).drop("nbr_degree"))
-    left, right = (
-        prefixes.frame.selectExpr("nbr", f"id AS {end}", f"id_degree AS {end}_degree", f"room AS {end}_room")
-        for end in ("src", "dst")
+    largest_partner = f"floor((room + {_SLACK}) * double({(1 + min_overlap) / min_overlap})) - id_degree"
+    smallest_partner = f"ceil(double({min_overlap}) * id_degree - {_SLACK})"
+
+    def side(end: str, other: str, low: str, high: str) -> DataFrame:
+        return prefixes.frame.where(f"{low} <= {high}").selectExpr(
+            "nbr",
+            f"id AS {end}",
+            f"id_degree AS {end}_degree",
+            f"room AS {end}_room",
+            f"{_size_class('id_degree')} AS {end}_class",
+            f"explode(sequence({_size_class(low)}, {_size_class(high)})) AS {other}_class",
+        )
+
+    smaller = side("src", "dst", "id_degree", largest_partner)
+    larger = side("dst", "src", f"greatest({smallest_partner}, 1)", f"least(id_degree, {largest_partner})")
+    meetings = tiled_join(smaller, larger, ["nbr", "src_class", "dst_class"]).where(
+        "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
     )
-    meetings = lookup_join(left, right, "nbr", size=prefixes.size)
-    possible = meetings.where(f"src < dst AND least(src_room, dst_room) + {_SLACK} >= {_needed(min_overlap)}")
-    return possible.select("src", "dst", "src_degree", "dst_degree").distinct()
+    possible = meetings.where(f"least(src_room, dst_room) + {_SLACK} >= {_needed(min_overlap)}")
+    return possible.selectExpr(
+        "least(src, dst) AS src",
+        "greatest(src, dst) AS dst",
+        "if(src < dst, src_degree, dst_degree) AS src_degree",
+        "if(src < dst, dst_degree, src_degree) AS dst_degree",
+    ).distinct()
+
+
+def _size_class(degree: str) -> str:
+    """SQL for four classes per doubling, which gives each degree up to nine a class nearly to itself."""
+    return f"int(4 * log2({degree}))"
 
 
 def _compare_chunks(graph: Graph, pairs: DataFrame, chunk_size: int) -> DataFrame:
