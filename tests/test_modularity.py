@@ -5,8 +5,9 @@ from pytest import approx
 
 import tiescope
 from tests import naive, networks
-from tests.support import by_key, graph_of, memberships_of
+from tests.support import by_key, graph_of, memberships_of, rows_of
 from tiescope.operators.communities import contract_communities
+from tiescope.operators.schemes import compare_schemes
 
 TAILED = networks.both_directions(networks.TRIANGLE_WITH_TAIL)
 WEIGHTED = [(1, 2, 3.0), (2, 1, 1.0), (1, 3, 1.0), (3, 3, 2.0)]
@@ -51,3 +52,13 @@ def test_best_moves_match_trying_every_move(spark):
         if vertex in communities and max(gains.values(), default=0) > 1e-12:
             expected[vertex] = (communities[vertex], max(gains, key=gains.get), approx(max(gains.values())))
     assert by_key(tiescope.best_moves(graph_of(spark, RANDOM), memberships_of(spark, communities))) == expected
+
+
+@pytest.mark.parametrize("weight", [1e200, 1e-200])
+def test_the_unit_of_the_weights_does_not_matter(spark, weight):
+    graph, apart = graph_of(spark, [(1, 2, weight), (3, 4, weight)]), memberships_of(spark, {1: 0, 2: 0, 3: 1, 4: 1})
+    assert tiescope.modularity(graph, apart, weighted=True).first()[0] == approx(0.5)
+    assert [row[-1] for row in rows_of(tiescope.community_stats(graph, apart, weighted=True))] == approx([0.25] * 2)
+    assert compare_schemes(graph, apart.selectExpr("*", "'a' AS scheme")).first()[-1] == approx(0.5)
+    misplaced = memberships_of(spark, {1: 0, 2: 0, 3: 1, 4: 0})
+    assert by_key(tiescope.best_moves(graph, misplaced))[4] == (0, 1, approx(0.5))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def usable_weight(weight: str) -> Column:
     )
 
 
+def unit_scale(total: float | None) -> str:
+    """SQL for the power of two that brings ``total`` near 1. Scaling by it is exact, and keeps products in range."""
+    return f"pow(2D, {min(-math.frexp(total or 1)[1], 1023)})"
+
+
 def share(weight: str, strength: str) -> Column:
     """A weight as a fraction of its sender's strength; 0 if the sender has none."""
     return F.expr(f"if({strength} > 0, ({weight}) / ({strength}), 0D)")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiescope.functions.formulas import unit_scale
 from tiescope.graph import Graph
 from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import materialize, store
@@ -46,9 +47,17 @@ def community_volumes(edges: DataFrame, *by: str) -> DataFrame:
 
 
 def modularity_of_volumes() -> Column:
-    """Aggregate: the modularity of the groups from ``community_volumes``; null without weight."""
-    expected = "try_divide(sum(out_volume * in_volume), sum(out_volume))"
-    return F.expr(f"try_divide(sum(internal) - {expected}, sum(out_volume))")
+    """Aggregate: the modularity of the groups from ``community_volumes``; null without weight.
+
+    The total is not known until the end, so products are summed at three scales, and the one at
+    which they neither overflow nor vanish is used.
+    """
+    large, plain, small = (
+        f"try_divide(sum(out_volume * {scale} * (in_volume * {scale})), pow(sum(out_volume) * {scale}, 2))"
+        for scale in ("pow(2D, -600)", "1D", "pow(2D, 600)")
+    )
+    expected = f"CASE WHEN sum(out_volume) > 1e100 THEN {large} WHEN sum(out_volume) < 1e-100 THEN {small}"
+    return F.expr(f"try_divide(sum(internal), sum(out_volume)) - {expected} ELSE {plain} END")
 
 
 def modularity(graph: Graph, memberships: DataFrame, weighted: bool = False) -> DataFrame:
@@ -64,7 +73,8 @@ def community_stats(graph: Graph, memberships: DataFrame, weighted: bool = False
     total = F.lit(volumes.metrics["total"] or None).cast("double")
     sizes = communities.groupBy("community").agg(F.expr("count(*) AS members"))
     stats = sizes.join(volumes.frame.where("NOT alone").drop("alone"), "community", "left").fillna(0.0)
-    return stats.withColumn("contribution", (F.col("internal") - F.expr("out_volume * in_volume") / total) / total)
+    internal, sent, received = (F.col(name) / total for name in ("internal", "out_volume", "in_volume"))
+    return stats.withColumn("contribution", internal - sent * received)
 
 
 def best_moves(graph: Graph, memberships: DataFrame) -> DataFrame:
@@ -74,15 +84,17 @@ def best_moves(graph: Graph, memberships: DataFrame) -> DataFrame:
     and equal gains go to the smallest community. A vertex without a community neither moves nor is joined.
     """
     communities = vertex_communities(graph, memberships)
-    flows = store(_flows_by_community(graph, communities), total="coalesce(sum(w_out), 0)")
-    total = f"double('{flows.metrics['total']}')"
-    own_volumes = flows.frame.groupBy("id").sum("w_out", "w_in").toDF("id", "sent", "received")
+    summed = store(_flows_by_community(graph, communities), total="coalesce(sum(w_out), 0)")
+    scale = unit_scale(summed.metrics["total"])
+    flows = summed.frame.withColumns({name: F.expr(f"{name} * {scale}") for name in ("pull", "w_out", "w_in")})
+    total = f"(double('{summed.metrics['total']}') * {scale})"
+    own_volumes = flows.groupBy("id").sum("w_out", "w_in").toDF("id", "sent", "received")
     members = materialize(own_volumes.join(communities, "id"))
     volumes = members.groupBy("community").sum("sent", "received").toDF("target", "all_sent", "all_received")
 
     # Staying is an option even for a vertex with no edge into its own community.
     staying = members.selectExpr("id", "community AS target", "0D AS pull")
-    options = flows.frame.where("target IS NOT NULL").select(*staying.columns).union(staying)
+    options = flows.where("target IS NOT NULL").select(*staying.columns).union(staying)
     options = Lookup(options.select("target"), graph.lookup.key_count).join(options, volumes, "target")
     # Scores are modularity times the squared total, which keeps equal gains equal by not dividing.
     chance = "sent * all_received + received * all_sent - if(target = community, 2 * sent * received, 0)"

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.functions.formulas import entropy
+from tiescope.functions.formulas import entropy, unit_scale
 from tiescope.graph import Graph
 from tiescope.operators.modularity import assign_communities
-from tiescope.plans.lookup import lookup_join
 from tiescope.plans.scratch import Stored, materialize, store
+from tiescope.plans.tiles import tiled_join
 
 
 def compare_schemes(graph: Graph, scheme_memberships: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def compare_schemes(graph: Graph, scheme_memberships: DataFrame) -> DataFrame:
     A scheme's modularity is that of everyone standing alone, plus the weight inside its communities,
     less what chance would put there. The vertices that a scheme leaves out therefore need no rows.
     """
-    graph = graph.stored()
+    edges = store(graph.edges, total="sum(w_fwd + w_bwd)")
+    scale = unit_scale(edges.metrics["total"])
+    graph = graph.with_edges(edges.frame.withColumns({w: F.expr(f"{w} * {scale}") for w in ("w_fwd", "w_bwd")}))
     declared = graph.vertices.select("id")
     assigned = store(graph.lookup.join(assign_communities(scheme_memberships, "scheme"), declared, "id", "left_semi"))
     ends = _both_readings(graph.half_edges, "w_out", "w_in")
@@ -59,7 +61,7 @@ def scheme_agreement(scheme_memberships: DataFrame) -> DataFrame:
     """
     assigned = store(assign_communities(scheme_memberships, "scheme"))
     first, second = assigned.frame.toDF("id", "scheme_a", "a"), assigned.frame.toDF("id", "scheme_b", "b")
-    both = lookup_join(first, second, "id", size=assigned.size).where("scheme_a < scheme_b")
+    both = tiled_join(first, second, ["id"]).where("scheme_a < scheme_b")
     cells = both.groupBy("scheme_a", "scheme_b", "a", "b").count()
     pair = ("scheme_a", "scheme_b")
     margins = cells.groupingSets([(*pair, "a", "b"), (*pair, "a"), (*pair, "b")], *pair, "a", "b")
