@@ -76,6 +76,7 @@ def test_folding_keeps_the_rows_and_frees_the_old_versions(spark, tmp_path):
     in_use = {Path(urlparse(name).path).parent for name in table.read().inputFiles()}
     assert len(in_use) == 2
     assert set(map(Path, table.superseded())) == set(tmp_path.iterdir()) - in_use
+    assert [Path(path).name for path in table.superseded()] == [f"{FOLD:010d}-{FOLD:010d}.1"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_closes(spark):

@@ -3,6 +3,9 @@
 An upsert writes only its own rows, as a numbered version that appears whole or not at all. Reading
 combines the versions by key. Runs of old versions are folded together as they complete, so a row
 is rewritten, and a read opens folders, only logarithmically often in the number of versions.
+
+Rows are grouped by a hash of their key, their *slot*, into small Parquet row groups. Looking up a
+few keys reads only the row groups that hold their slots.
 """
 
 from __future__ import annotations
@@ -17,10 +20,14 @@ from tiescope.plans.lookup import lookup_join
 from tiescope.plans.scratch import Stored, write_measured
 from tiescope.plans.sizes import size_bound
 from tiescope.sources import filesystem
-from tiescope.sources.commits import Commits, write_folder
+from tiescope.sources.commits import Commits
 
 # The number of versions, or of earlier folds, that are folded into one.
 FOLD = 8
+ROW_GROUP_ROWS = 65_536
+_SLOTS = 1 << 16
+# With more keys than this, nearly every row group is wanted and the slots are not listed.
+_MOST_LISTED_KEYS = _SLOTS // 4
 
 
 class KeyedTable:
@@ -28,18 +35,29 @@ class KeyedTable:
 
     ``combine`` names the SQL aggregate, such as ``sum``, ``min`` or ``max``, that merges a column's
     values across versions. Any other column takes its latest value. Rows can be deleted only from a
-    table without combined columns.
+    table without combined columns. ``find`` goes by the first ``lookup_keys`` keys, by default all.
+
+    An object removes the folders that it wrote itself one version after they were folded, so a
+    frame that it returned should be used before two more versions are written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Mapping[str, str] | None = None,
+        lookup_keys: int | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
-        self._stored_schema = StructType.fromDDL(f"{schema}, _version BIGINT, _deleted BOOLEAN")
+        self._stored_schema = StructType.fromDDL(f"{schema}, _version BIGINT, _deleted BOOLEAN, _slot INT")
         self._keys = list(keys)
+        self._lookup_keys = self._keys[:lookup_keys]
         self._combine = dict(combine or {})
+        self._written: dict[str, Stored] = {}
 
     @property
     def next_version(self) -> int:
@@ -62,9 +80,9 @@ class KeyedTable:
                 raise ValueError("rows cannot be deleted from a table with combined columns")
             removed = delete.select(*self._keys).withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(removed, allowMissingColumns=True)
+        self._remove_folded()
         self._fold_before(version)
-        path = Commits(self._spark, self._path).next_path(_name(version, version))
-        written = write_measured(changes.withColumn("_version", F.lit(version)).to(self._stored_schema), path, {})
+        written = self._write(changes.withColumn("_version", F.lit(version)), version, version)
         return Stored(self._visible(written.frame), written.metrics)
 
     def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
@@ -73,11 +91,14 @@ class KeyedTable:
         return self._visible(self._merge(self._scan(parts).where(where), parts))
 
     def find(self, wanted: Stored, before: int | None = None) -> DataFrame:
-        """The rows whose keys are in ``wanted``. Only those rows are merged."""
+        """The rows whose lookup keys are in ``wanted``. Only those rows are merged."""
         parts = self._parts(before)
-        keys = wanted.frame.select(*self._keys)
+        keys, rows = wanted.frame.select(*self._lookup_keys), self._scan(parts)
+        if parts and wanted.rows <= _MOST_LISTED_KEYS:
+            slots = self._slotted(keys).select("_slot").distinct().collect()
+            rows = rows.where(f"_slot IN ({', '.join(str(slot) for (slot,) in slots) or 'NULL'})")
         size = min(wanted.size, size_bound(keys, wanted.rows))
-        found = lookup_join(self._scan(parts), keys, self._keys, "left_semi", size=size)
+        found = lookup_join(rows, keys, self._lookup_keys, "left_semi", size=size)
         return self._visible(self._merge(found, parts))
 
     def unmerged(self) -> DataFrame:
@@ -85,7 +106,7 @@ class KeyedTable:
         return self._visible(self._scan(self._parts()))
 
     def superseded(self) -> list[str]:
-        """The folders that a current read does not use. They may be removed while no job is using the table."""
+        """The folders that no read uses, such as those of earlier runs. They may go while no job is running."""
         used = {path for _, path in self._parts()}
         paths = (f"{self._path}/{name}" for name in filesystem.children(self._spark, self._path))
         return [path for path in paths if path not in used]
@@ -110,8 +131,22 @@ class KeyedTable:
             folded = self._merge(self._scan(parts), parts)
             if span == version:
                 folded = folded.where("NOT _deleted")
-            path = Commits(self._spark, self._path).next_path(_name(version - span, version - 1))
-            write_folder(folded.to(self._stored_schema).sortWithinPartitions(*self._keys), path)
+            self._write(folded, version - span, version - 1)
+
+    def _remove_folded(self) -> None:
+        for path in self._written.keys() - {path for _, path in self._parts()}:
+            self._written.pop(path).discard()
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._stored_schema).withColumn("_slot", F.pmod(F.hash(*self._lookup_keys), F.lit(_SLOTS)))
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> Stored:
+        path = Commits(self._spark, self._path).next_path(_name(first, last))
+        laid_out = self._slotted(rows).hint("rebalance", "_slot").sortWithinPartitions("_slot", *self._keys)
+        options = {"parquet.block.row.count.limit": ROW_GROUP_ROWS, "parquet.bloom.filter.enabled#_slot": True}
+        options["parquet.bloom.filter.expected.ndv#_slot"] = min(ROW_GROUP_ROWS, _MOST_LISTED_KEYS)
+        self._written[path] = write_measured(laid_out, path, {}, options=options)
+        return self._written[path]
 
     def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
         if not parts:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,7 +50,5 @@ class StreamJob(ABC):
         with scratch_scope():
             self.apply(batch, batch_id)
 
-    def _table(
-        self, name: str, schema: str, keys: Sequence[str], combine: Mapping[str, str] | None = None
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, combine)
+    def _table(self, name: str, *layout, **options) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", *layout, **options)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiescope.graph import unordered_pairs
+from tiescope.graph import both_ways, edge_ends, unordered_pairs
 from tiescope.operators.build import fold_pairs
 from tiescope.operators.contacts import shared_contacts
 from tiescope.operators.triangles import sorted_corners
-from tiescope.plans.scratch import store
+from tiescope.plans.scratch import materialize, store
 from tiescope.streaming.feeds import usable_events
 from tiescope.streaming.job import StreamJob
 
@@ -54,13 +54,14 @@ class MutualTies(StreamJob):
 class TriangleClosures(StreamJob):
     """``id_a, id_b, id_c, opened_at, closed_at``: when the first and the last pair of each triangle began.
 
-    A batch searches only for triangles on the pairs that it adds or dates back.
+    A batch searches only for triangles on the pairs that it adds or dates back. Pairs are kept
+    under both ends, so it reads only the contacts of its own members.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pairs = self._table(
-            "pairs", "src BIGINT, dst BIGINT, start TIMESTAMP_NTZ", ["src", "dst"], {"start": "min"}
+        self._contacts = self._table(
+            "contacts", "id BIGINT, nbr BIGINT, start TIMESTAMP_NTZ", ["id", "nbr"], {"start": "min"}, lookup_keys=1
         )
         self._closures = self._table(
             "closures",
@@ -74,11 +75,14 @@ class TriangleClosures(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         offered = store(batch.groupBy("src", "dst").agg(F.expr("min(event_time) AS start")))
-        known = self._pairs.find(offered, before=batch_id).toDF("src", "dst", "known_start")
+        around = self._contacts.find(store(edge_ends(offered.frame).distinct()), before=batch_id)
+        pairs = unordered_pairs(around.toDF("src", "dst", "start"), "start").groupBy("src", "dst")
+        known = materialize(pairs.agg(F.expr("min(start) AS known_start")))
         news = offered.frame.join(known, ["src", "dst"], "left").where("known_start IS NULL OR start < known_start")
-        changed = self._pairs.upsert(news, batch_id)
+        changed = store(news.drop("known_start"))
+        self._contacts.upsert(both_ways(changed.frame), batch_id)
         # A pair's older, later starts only yield later times, which the minimum discards.
-        found = shared_contacts(self._pairs.unmerged(), changed).selectExpr(
+        found = shared_contacts(changed.frame.union(known), changed).selectExpr(
             "src AS a",
             "dst AS b",
             "contact AS c",
