@@ -16,6 +16,7 @@ from tiescope import streaming
 from tiescope.cli import main
 from tiescope.sources.keyed_table import KeyedTable
 from tiescope.sources.tables import SCHEMAS
+from tiescope.streaming.replay import HistoryChangedError
 
 FIRST, SECOND = datetime.date(2025, 1, 1), datetime.date(2025, 1, 2)
 
@@ -144,6 +145,8 @@ def test_a_stopped_backfill_resumes_and_live_files_can_follow_it(spark, tmp_path
     with stopping_at(monkeypatch, streaming.MutualTies, "catch_up", call=2), pytest.raises(Stopped):
         streaming.replay_feed(job, history, batches=2)
     assert by_key(streaming.replay_feed(job, history, batches=2), 2) == {(1, 2): (1, at(5), at(6))}
+    with pytest.raises(HistoryChangedError):
+        streaming.replay_feed(job, history.union(history.limit(1)), batches=2)
     deliver(tmp_path / "job" / "inbox", "live", LATER)
     job.catch_up(streaming.read_feed(spark, f"{job.folder}/inbox"))
     assert by_key(job.result(), 2) == {(1, 2): (2, at(1), at(5)), (1, 3): (1, at(30), at(30))}

@@ -69,3 +69,6 @@ def test_rerunning_a_week_replaces_only_that_week(spark, tmp_path):
     write_tables(tmp_path, {"arc_feed": feed_of([[(1, 2), (2, 3)], networks.clique([1, 2, 3]), []])})
     main(["tables", "weekly-network-measures", "--input", str(tmp_path), "--output", output, "--weeks", "2025-01-02"])
     assert by_key(spark.read.parquet(f"{output}/result")) == {**first, WEEKS[1]: (3, 3, 1, 1, 2)}
+    assert by_key(reports.weekly_network_measures(spark, str(tmp_path), output, [WEEKS[2]])).keys() == set(WEEKS[:2])
+    write_tables(tmp_path, {"arc_feed": feed_of([[(1, 2)]])})
+    assert by_key(reports.weekly_network_measures(spark, str(tmp_path), output)) == {WEEKS[0]: first[WEEKS[0]]}

@@ -23,13 +23,18 @@ from tiescope.plans.scratch import Stored, materialize, store
 _COMMUNITY = ["week_start", "community"]
 
 
+def week_starts(days: Collection[datetime.date] | None) -> list[datetime.date] | None:
+    """The Mondays of the weeks that ``days`` fall in, in order; ``None`` stands for all weeks."""
+    return None if days is None else sorted({day - datetime.timedelta(day.weekday()) for day in days})
+
+
 def weekly_measures(events: DataFrame, weeks: Collection[datetime.date] | None = None) -> DataFrame:
     """``week_start, vertex_count, edge_count, triangles, mean_clustering, kept_edges`` per week with a contact.
 
     ``kept_edges`` are the pairs that were also in contact the week before. Given ``weeks``, each
     named by any of its days, only those weeks are measured.
     """
-    mondays = None if weeks is None else sorted({day - datetime.timedelta(day.weekday()) for day in weeks})
+    mondays = week_starts(weeks)
     if mondays:
         week = datetime.timedelta(weeks=1)
         events = events.where(f"event_time >= '{mondays[0] - week}' AND event_time < '{mondays[-1] + week}'")

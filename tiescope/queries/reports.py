@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiescope.operators import reports
 from tiescope.operators.components import connected_components
-from tiescope.operators.timeline import weekly_measures
+from tiescope.operators.timeline import week_starts, weekly_measures
 from tiescope.plans.scratch import new_folder, scratch_scope
 from tiescope.queries import sql
 from tiescope.sources.sinks import write_partitions, write_table
@@ -153,7 +153,8 @@ def weekly_network_measures(
 ) -> DataFrame:
     """Store the network's size, clustering and lasting ties by week. Given ``weeks``, only those are replaced."""
     measures = weekly_measures(Tables(spark, data_dir)["arc_feed"], weeks)
-    return write_partitions(measures, output or new_folder(spark, "weekly"), "weekly_measures", "week_start")
+    output = output or new_folder(spark, "weekly")
+    return write_partitions(measures, output, "weekly_measures", "week_start", week_starts(weeks))
 
 
 WEEKLY_MEASURES_SQL = sql.statement(

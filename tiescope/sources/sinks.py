@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiescope.graph import Graph
+from tiescope.plans.scratch import materialize
 
 # Text formats need these options to return values unchanged.
 _FORMAT_OPTIONS = {
@@ -31,11 +36,22 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return write_result(frame, f"{folder}/{name}", mode="overwrite")
 
 
-def write_partitions(frame: DataFrame, folder: str, name: str, column: str) -> DataFrame:
-    """Write a table partitioned by ``column``. A rerun replaces only the partitions that it has rows for."""
-    path = f"{folder}/{name}"
-    writer = frame.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+def write_partitions(
+    frame: DataFrame, folder: str, name: str, column: str, only: Collection[datetime.date] | None = None
+) -> DataFrame:
+    """Write a table partitioned by the date ``column``, replacing all of it or ``only`` those partitions.
+
+    A partition that is to be replaced is emptied if ``frame`` has no rows for it.
+    """
+    path, emptied = f"{folder}/{name}", set(only or ())
+    if only:
+        frame = materialize(frame)
+        emptied -= {date for (date,) in frame.where(F.col(column).isin(*only)).select(column).distinct().collect()}
+    mode = "static" if only is None else "dynamic"
+    writer = frame.hint("rebalance", column).write.option("partitionOverwriteMode", mode)
     writer.parquet(path, mode="overwrite", partitionBy=column)
+    for date in emptied:
+        frame.drop(column).limit(0).write.parquet(f"{path}/{column}={date}", mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -2,13 +2,14 @@
 
 The history is delivered unchanged to the folder ``inbox`` inside the job's folder, where live files
 can follow it. A finished delivery is never written again, so a stopped backfill can be started again
-on the same table.
+on the same table. Starting it on a table that has changed raises ``HistoryChangedError``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tiescope.plans.progress import input_digest
 from tiescope.sources import filesystem
 from tiescope.sources.tables import time_slices
 from tiescope.sources.text import restore_files
@@ -18,9 +19,13 @@ from tiescope.streaming.job import StreamJob
 BATCHES = 3
 
 
+class HistoryChangedError(ValueError):
+    """A job's folder already holds a backfill of other rows, or of the same rows in other batches."""
+
+
 def replay_feed(job: StreamJob, events: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Feed ``events`` to the job in equal spans of ``logged_at``, one run each, and return its result."""
-    inbox = f"{job.folder}/inbox"
+    inbox = _inbox_for(job, input_digest(events, batches))
     for number, span in enumerate(time_slices(events, "logged_at", batches)):
         delivery = f"{inbox}/history-{number}"
         if not filesystem.exists(job.spark, f"{delivery}/_SUCCESS"):
@@ -32,7 +37,7 @@ def replay_feed(job: StreamJob, events: DataFrame, batches: int = BATCHES) -> Da
 
 def replay_edge_files(job: StreamJob, lines: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Feed the files archived in ``lines`` to the job a few at a time, and return its result."""
-    inbox = f"{job.folder}/inbox"
+    inbox = _inbox_for(job, input_digest(lines))
     delivery = f"{inbox}/history"
     if not filesystem.exists(job.spark, f"{delivery}/_SUCCESS"):
         restore_files(lines, delivery, mode="overwrite")
@@ -40,3 +45,15 @@ def replay_edge_files(job: StreamJob, lines: DataFrame, batches: int = BATCHES)
     file_count = len(job.spark.read.text(delivery).inputFiles())
     job.catch_up(watch_edge_files(job.spark, inbox, max(file_count // batches, 1)))
     return job.result()
+
+
+def _inbox_for(job: StreamJob, digest: str) -> str:
+    """The job's inbox. The first backfill leaves the digest of its history, which any later one must match."""
+    marker = f"history-{digest}"
+    earlier = [name for name in filesystem.children(job.spark, job.folder) if name.startswith("history-")]
+    if earlier not in ([], [marker]):
+        raise HistoryChangedError(
+            f"{job.folder} was filled from different history. Use a new folder, or add the new rows to its inbox."
+        )
+    filesystem.touch(job.spark, f"{job.folder}/{marker}")
+    return f"{job.folder}/inbox"
