@@ -10,6 +10,7 @@ from tests.support import by_key, frame, rows_of, session_settings
 from tiescope import MalformedLineError, load_files, read_communities, read_edges, read_vertices
 from tiescope.functions.lines import parse_arc_lines, parse_community_lines, parse_vertex_lines
 from tiescope.jobs.exchange import export_files, validate_lines
+from tiescope.sources.text import restore_files
 
 ARC_LINES = {
     "1,2": (1, 2, 1.0),
@@ -110,3 +111,13 @@ def test_exported_files_load_back_exactly_and_a_rerun_replaces_them(spark, tmp_p
         graph = export_files(vertices, frame(spark, written, "src BIGINT, dst BIGINT, weight DOUBLE"), str(tmp_path))
         assert rows_of(graph.edges.drop("w_bwd")) == written
     assert by_key(graph.vertices) == {1: "1", 2: "2", 3: "3", 4: "4", 2**63 - 1: ' "名前" '}
+
+
+def test_restored_files_are_reported_as_they_were_archived(spark, tmp_path):
+    # Made-up faults: byte-order marks at the start of a file, of a later part and inside a part, and a header.
+    lines = ["\ufeff1,2", "1,2", "3,4", "\ufeff5,6", "\ufeff7,8", "9,10", "11,12", "src,dst"]
+    rows = [(name, *numbered) for name in ("a/b c+é 100%.txt", "_plain") for numbered in enumerate(lines, 1)]
+    archive = frame(spark, rows, "file_name STRING, line_no BIGINT, line STRING").repartition(5)
+    delivery = load_files(spark, edge_path=restore_files(archive, str(tmp_path / "files"), part_lines=3))
+    assert rows_of(delivery.rejected) == sorted(("arc", *row, "bad_integer") for row in rows if row[1] in (1, 4, 5, 8))
+    assert delivery.arcs.count() == 8

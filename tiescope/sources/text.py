@@ -27,6 +27,10 @@ from tiescope.sources.sinks import write_table
 logger = logging.getLogger(__name__)
 
 REJECTED_COLUMNS = ("kind", "file_name", "line_no", "line", "reason")
+PART_LINES = 1_000_000
+_PART = ("file_name", "lines_before")
+_PART_PATH = "/file_name=([^/]+)/lines_before=([0-9]+)/[^/]+$"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class MalformedLineError(ValueError):
@@ -79,7 +83,8 @@ class Delivery:
         blocks = parsed.groupBy(*key).agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last"))
         blocks = blocks.withColumn("last_no", F.sum("lines").over(Window.partitionBy("file").orderBy("block")))
         numbered = parsed.where("reason IS NOT NULL").join(blocks, key)
-        return numbered.withColumn("line_no", F.expr("last_no - (last - position)")).select(*REJECTED_COLUMNS)
+        numbered = numbered.withColumn("line_no", F.expr("last_no - (last - position)"))
+        return _as_archived(numbered.select(*REJECTED_COLUMNS))
 
     def _accepted(self, kind: str) -> DataFrame:
         return self._parsed.frame.where(f"kind = '{kind}' AND reason IS NULL")
@@ -149,16 +154,31 @@ def read_communities(spark: SparkSession, path: str, *, strict: bool = False, ou
     return load_files(spark, community_path=path, strict=strict, output=output).communities
 
 
-def restore_files(lines: DataFrame, folder: str, mode: str = "errorifexists") -> str:
+def restore_files(lines: DataFrame, folder: str, mode: str = "errorifexists", part_lines: int = PART_LINES) -> str:
     """Write archived ``file_name, line_no, line`` rows out unchanged, and return ``folder``.
 
-    Each file gets a subfolder, in which a large file is written in several parts by several tasks.
+    A file is written in parts of ``part_lines`` by several tasks. A part's path records the file's
+    name and the lines before it, so malformed lines are reported where they were archived. Readers
+    drop a byte-order mark at the start of a part, so a line that begins with one there gets another.
     """
-    ordered = lines.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
-    ordered.write.mode(mode).partitionBy("file_name").text(folder)
+    parts = lines.withColumn("lines_before", F.expr(f"(line_no - 1) DIV {part_lines} * {part_lines}"))
+    guarded = f"if(line_no = lines_before + 1 AND startswith(line, '{_BYTE_ORDER_MARK}'), left(line, 1) || line, line)"
+    ordered = parts.repartition(*_PART).sortWithinPartitions(*_PART, "line_no").selectExpr(*_PART, guarded)
+    ordered.write.mode(mode).partitionBy(*_PART).text(folder)
     return folder
 
 
+def _as_archived(rejected: DataFrame) -> DataFrame:
+    """Give lines from the parts that ``restore_files`` wrote their original file name and number."""
+    name, before = (F.regexp_extract("file_name", _PART_PATH, group) for group in (1, 2))
+    # The name was escaped once for its folder and once more for the URI. A plus sign stands for itself in both.
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    file_name = F.when(before != "", name).otherwise(F.col("file_name"))
+    line_no = F.col("line_no") + F.zeroifnull(before.try_cast("bigint"))
+    return rejected.withColumns({"file_name": file_name, "line_no": line_no})
+
+
 def write_vertex_files(vertices: DataFrame, folder: str) -> str:
     """Write ``id,label`` lines inside ``folder`` and return their path.
 
