@@ -15,6 +15,7 @@ from tiescope.jobs.from_files import FileJob
 from tiescope.jobs.merge_batches import MergedEdges
 from tiescope.jobs.refresh import StoredCoreNumbers, StoredTriangleCounts
 from tiescope.plans.progress import Progress
+from tiescope.queries import files as file_queries
 from tiescope.sources.keyed_table import KeyedTable
 
 
@@ -63,7 +64,7 @@ def test_core_numbers_are_published_only_when_final(job, tmp_path, monkeypatch):
         dataclasses.replace(job, strict=True).core_numbers()
     with stopping_at(monkeypatch, Progress, "step", call=2), pytest.raises(Stopped):
         job.core_numbers()
-    assert [path.name for path in (tmp_path / "out").iterdir()] == ["quarantine"]
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"quarantine", "_progress"}
     assert by_key(job.core_numbers()) == {1: 2, 2: 2, 3: 2, 4: 1, 5: 0}
     assert by_key(stored(job, "connected_core_numbers")) == {1: 2, 2: 2, 3: 2, 4: 1}
 
@@ -74,6 +75,21 @@ def test_the_command_line_runs_a_file_job(job):
     assert rows_of(stored(job, "modularity")) == [(pytest.approx(4 / 6 - 6 * 4 / 36),)]
 
 
+def test_files_that_list_each_tie_once(spark, tmp_path):
+    files = {
+        "vertex_lines": [f"{member},name" for member in range(1, 5)],
+        "arc_lines": ["1,2,,9", "2,3,,1", "3,4,,4"],
+        "community_lines": ["1,0", "2,0", "3,1", "4,1"],
+    }
+    rows = {table: [("file", *numbered) for numbered in enumerate(lines, 1)] for table, lines in files.items()}
+    folder = str(write_tables(tmp_path, rows))
+    expected = [(1, 2, 1, 0.1), (2, 3, 0.9, 0.8), (3, 4, 0.2, 1)]
+    assert rows_of(file_queries.undirected_significance_from_files(spark, folder)) == [*map(pytest.approx, expected)]
+    score = 13 / 14 - (10 * 9 + 4 * 5) / 14**2
+    assert rows_of(file_queries.weighted_modularity_from_files(spark, folder)) == [(pytest.approx(score),)]
+    assert by_key(file_queries.louvain_from_files(spark, folder)) == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_the_command_line_runs_a_query_with_its_options(spark, tmp_path):
     rows = {"vertices": [(i, None) for i in range(5)], "arcs": [(*tie, 1.0) for tie in networks.TRIANGLE_WITH_TAIL]}
     folder = str(write_tables(tmp_path, rows))

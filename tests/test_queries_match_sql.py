@@ -20,6 +20,7 @@ STATEMENTS = {
     graphs.interaction_totals_graph: graphs.INTERACTION_TOTALS_SQL,
     graphs.merge_arc_batches: graphs.MERGED_EDGES_SQL,
     degrees.degrees: degrees.DEGREES_SQL,
+    degrees.neighbor_pages: degrees.NEIGHBOR_PAGES_SQL,
     degrees.directed_degrees: degrees.DIRECTED_DEGREES_SQL,
     degrees.strengths: degrees.STRENGTHS_SQL,
     degrees.exported_strengths: degrees.STRENGTHS_SQL,
@@ -86,6 +87,8 @@ STATEMENTS = {
     files.entropy_report_from_files: files.ENTROPY_REPORT_SQL,
     files.vertex_diversity_from_files: files.VERTEX_DIVERSITY_SQL,
     files.modularity_from_files: files.MODULARITY_SQL,
+    files.weighted_modularity_from_files: files.WEIGHTED_MODULARITY_SQL,
+    files.undirected_significance_from_files: files.UNDIRECTED_SIGNIFICANCE_SQL,
     streams.stream_daily_strengths: streams.DAILY_STRENGTHS_SQL,
     streams.stream_daily_modularity: streams.DAILY_MODULARITY_SQL,
     streams.stream_vertex_diversity: streams.VERTEX_DIVERSITY_SQL,
@@ -112,6 +115,21 @@ def test_on_unclean_tables(spark, odd_folder, query):
     check(spark, query, odd_folder)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        *(graphs.audit_graph_inputs, graphs.directed_graph, degrees.neighbor_pages, weights.edge_significance),
+        *(weights.backbone_components, weights.top_co_ordered_parts, triangles.leader_followings),
+        *(triangles.similar_vertex_pairs, cores.k_truss, communities.best_community_moves),
+        *(communities.bridge_brokers, communities.compare_schemes, reports.edge_profile),
+        reports.weekly_network_measures,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_on_unclean_tables_without_broadcasts(spark, odd_folder, no_broadcast, query):
+    check(spark, query, odd_folder)
+
+
 @pytest.mark.slow
 @every_query
 def test_on_sample_tables_without_broadcasts(spark, data_root, no_broadcast, query):

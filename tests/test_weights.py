@@ -65,6 +65,6 @@ def test_a_hubs_neighbours_come_in_ordered_pages(spark):
     leaves = list(range(-2000, 2000))
     hub = graph_of(spark, star(5000, leaves))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        pages = [page for vertex, _, page in rows_of(tiescope.neighbor_pages(hub)) if vertex == 5000]
+        pages = [page for vertex, _, page in rows_of(tiescope.neighbor_pages(hub, 700)) if vertex == 5000]
         assert by_key(tiescope.neighbor_sets(hub))[5000] == leaves
-    assert len(pages) > 2 and sum(pages, []) == leaves
+    assert pages == [leaves[first : first + 700] for first in range(0, 4000, 700)]

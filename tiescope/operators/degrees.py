@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiescope.graph import Graph, both_ways, from_both_ends
+from tiescope.plans.lookup import lookup_join
+from tiescope.plans.scratch import materialize, store
 
 
 def degrees(graph: Graph, include_isolated: bool = False) -> DataFrame:
@@ -54,21 +56,28 @@ def reciprocity(graph: Graph) -> DataFrame:
     )
 
 
-def neighbor_pages(graph: Graph) -> DataFrame:
-    """``id, page, neighbors``: each vertex's distinct neighbours, ascending within and across pages.
+def neighbor_pages(graph: Graph, page_size: int = 1000) -> DataFrame:
+    """``id, page, neighbors``: each vertex's distinct neighbours in ascending order, ``page_size`` to a page.
 
-    A page never exceeds a shuffle partition, so a hub's list is sorted by many tasks. Use this form
-    where a whole list might not fit in a row. Page numbers give the order only.
+    Pages are numbered from 1, and only a vertex's last may be short. A hub's list is cut into
+    ranges that many tasks sort and number, so use this form where a whole list might not fit in a row.
     """
-    links = graph.half_edges.select("id", "nbr")
-    ranges = (links if graph.merged else links.distinct()).repartitionByRange("id", "nbr")
-    paged = ranges.withColumn("page", F.spark_partition_id())
-    return paged.groupBy("id", "page").agg(F.expr("sort_array(collect_set(nbr)) AS neighbors"))
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    links = materialize(_in_ranges(graph.half_edges.select("id", "nbr").distinct(), "range"))
+    so_far = F.sum("count").over(Window.partitionBy("id").orderBy("range"))
+    ranges = links.groupBy("id", "range").count().select("id", "range", (so_far - F.col("count")).alias("skipped"))
+    # Only a list that runs on from the range before has an offset, so there is at most one per range.
+    offsets = store(ranges.where("skipped > 0"))
+    placed = lookup_join(links, offsets.frame, ["id", "range"], "left", size=offsets.size)
+    position = F.zeroifnull("skipped") + F.row_number().over(Window.partitionBy("id", "range").orderBy("nbr")) - 1
+    paged = placed.withColumn("position", position).groupBy("id", F.expr(f"position DIV {page_size} + 1 AS page"))
+    return paged.agg(F.expr("sort_array(collect_list(nbr)) AS neighbors"))
 
 
 def neighbor_sets(graph: Graph) -> DataFrame:
     """``id, neighbors``: each vertex's distinct neighbours in one sorted array. A loop lists its vertex."""
-    return _in_page_order(neighbor_pages(graph)).selectExpr("id", "flatten(pages.neighbors) AS neighbors")
+    return _in_page_order(_neighbor_ranges(graph)).selectExpr("id", "flatten(pages.neighbors) AS neighbors")
 
 
 def neighbor_lists(graph: Graph) -> DataFrame:
@@ -76,11 +85,23 @@ def neighbor_lists(graph: Graph) -> DataFrame:
 
     Sorting and formatting happen per page; the last step only joins a vertex's finished pages.
     """
-    pages = neighbor_pages(graph).selectExpr("id", "page", "array_join(neighbors, ',') AS text", "size(neighbors) AS n")
+    ranges = _neighbor_ranges(graph)
+    pages = ranges.selectExpr("id", "page", "array_join(neighbors, ',') AS text", "size(neighbors) AS n")
     return _in_page_order(pages).selectExpr(
         "id", "array_join(pages.text, ',') AS neighbors", "aggregate(pages.n, 0L, (a, b) -> a + b) AS neighbor_count"
     )
 
 
+def _in_ranges(links: DataFrame, number: str) -> DataFrame:
+    return links.repartitionByRange("id", "nbr").withColumn(number, F.spark_partition_id())
+
+
+def _neighbor_ranges(graph: Graph) -> DataFrame:
+    """``id, page, neighbors``, in pages that are cheap to make but whose size depends on the partitioning."""
+    links = graph.half_edges.select("id", "nbr")
+    ranges = _in_ranges(links if graph.merged else links.distinct(), "page")
+    return ranges.groupBy("id", "page").agg(F.expr("sort_array(collect_set(nbr)) AS neighbors"))
+
+
 def _in_page_order(pages: DataFrame) -> DataFrame:
     return pages.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(*pages.columns[1:]))).alias("pages"))

@@ -16,7 +16,11 @@ from tiescope.sources import text
 from tiescope.sources.tables import Tables
 
 _AS_WRITTEN = f"{sql.file_input()},{sql.MERGED_GRAPH}"
-_GRAPH = f"{sql.file_input('greatest(weight, 0)')},{sql.MERGED_GRAPH}"
+_INPUT = sql.file_input("greatest(weight, 0)")
+_GRAPH = f"{_INPUT},{sql.MERGED_GRAPH}"
+_MEMBERS = f"""{sql.checked_lines("community")},
+members AS (
+    SELECT first_id AS id, min(second_id) AS community FROM checked_community WHERE reason IS NULL GROUP BY 1)"""
 
 
 def read_vertices(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
@@ -138,6 +142,18 @@ def edge_significance_from_files(
 EDGE_SIGNIFICANCE_SQL = sql.statement(_GRAPH, sql.SPREAD, "SELECT src, dst, alpha_fwd, alpha_bwd FROM scored")
 
 
+def undirected_significance_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store how unusual each line's weight is for either end, taking every line as an undirected edge."""
+    return _job(spark, data_dir, output, strict).edge_significance(undirected=True)
+
+
+UNDIRECTED_SIGNIFICANCE_SQL = sql.statement(
+    _INPUT, sql.UNDIRECTED_GRAPH, sql.SPREAD, "SELECT src, dst, alpha_fwd, alpha_bwd FROM scored"
+)
+
+
 def entropy_report_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -168,13 +184,25 @@ def modularity_from_files(
     return _job(spark, data_dir, output, strict, communities).modularity()
 
 
-MODULARITY_SQL = sql.statement(
-    _GRAPH,
-    sql.checked_lines("community"),
-    """ members AS (
-        SELECT first_id AS id, min(second_id) AS community FROM checked_community WHERE reason IS NULL GROUP BY 1)""",
-    sql.modularity_of("members", weighted=False),
-)
+MODULARITY_SQL = sql.statement(_GRAPH, _MEMBERS, sql.modularity_of("members", weighted=False))
+
+
+def weighted_modularity_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store the weighted directed modularity of the communities in the community files."""
+    communities = Tables(spark, data_dir).restored_files("community")
+    return _job(spark, data_dir, output, strict, communities).modularity(weighted=True)
+
+
+WEIGHTED_MODULARITY_SQL = sql.statement(_GRAPH, _MEMBERS, sql.modularity_of("members", weighted=True))
+
+
+def louvain_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store the communities that the Louvain method finds in the files. A stopped run continues where it was."""
+    return _job(spark, data_dir, output, strict).communities()
 
 
 def _job(

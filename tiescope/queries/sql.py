@@ -19,15 +19,20 @@ TABLE_INPUT = f"""
 declared AS (SELECT id, min(label) AS label FROM vertices WHERE id IS NOT NULL GROUP BY id),
 given AS (SELECT src, dst, {CLEAN_WEIGHT} AS weight FROM arcs WHERE src IS NOT NULL AND dst IS NOT NULL)"""
 
-MERGED_GRAPH = """
-used AS (SELECT * FROM given WHERE src IN (SELECT id FROM declared) AND dst IN (SELECT id FROM declared)),
+_USED = """
+used AS (SELECT * FROM given WHERE src IN (SELECT id FROM declared) AND dst IN (SELECT id FROM declared))"""
+_ENDS = """
+ends AS (
+    SELECT src AS id, dst AS nbr, w_fwd AS w_out, w_bwd AS w_in FROM edges
+    UNION ALL SELECT dst, src, w_bwd, w_fwd FROM edges)"""
+
+UNDIRECTED_GRAPH = f"{_USED}, edges AS (SELECT src, dst, weight AS w_fwd, weight AS w_bwd FROM used),{_ENDS}"
+
+MERGED_GRAPH = f"""{_USED},
 edges AS (
     SELECT least(src, dst) AS src, greatest(src, dst) AS dst,
            coalesce(max(weight) FILTER (src <= dst), 0) AS w_fwd, coalesce(max(weight) FILTER (src >= dst), 0) AS w_bwd
-    FROM used GROUP BY 1, 2),
-ends AS (
-    SELECT src AS id, dst AS nbr, w_fwd AS w_out, w_bwd AS w_in FROM edges
-    UNION ALL SELECT dst, src, w_bwd, w_fwd FROM edges),
+    FROM used GROUP BY 1, 2),{_ENDS},
 ties AS (SELECT src, dst, w_fwd + w_bwd AS weight FROM edges WHERE src < dst),
 links AS (SELECT id, nbr, w_out + w_in AS weight FROM ends WHERE id <> nbr),
 link_counts AS (SELECT id, count(*) AS degree FROM links GROUP BY id)"""
