@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tiescope.llm import decontamination, languages, packing, quality, simhash
 from tiescope.llm.queries import END_OF_DOCUMENT_ID, MIN_QUALITY, packing_manifest, read_table
-from tiescope.plans.scratch import store
+from tiescope.plans.scratch import scratch_scope, store
 
 # A text is in no known language if even the best one has less than this share of its n-grams.
 MIN_LANGUAGE_SCORE = 0.3
@@ -64,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads that."""
     docs, written = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        previous, written = written, store(stage(spark, docs, sf_dir))
+        with scratch_scope() as scope:
+            previous, written = written, scope.keep(store(stage(spark, docs, sf_dir)))
         docs = written.frame
         if previous:
             previous.discard()
