@@ -10,6 +10,9 @@ that is given no rows returns none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,25 @@ from tiescope.plans.scratch import scratch_scope, store
 
 # A text is in no known language if even the best one has less than this share of its n-grams.
 MIN_LANGUAGE_SCORE = 0.3
+# The text that Spark hands to a Python worker at a time, unless the session says otherwise.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Set ``BATCH_BYTES`` on the session. Workers live on from stage to stage, and keep the memory they once needed."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
 
 
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model fitted to ``labels`` accepts. If none has a label, nothing can be rejected."""
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
@@ -30,22 +50,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col("quality_score") >= MIN_QUALITY).select("document.*")
 
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose text is in one of the languages that ``lang`` names somewhere in ``docs``."""
     identified = languages.identify_languages(_wrapped(docs), languages.fit_language_filters(docs))
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
+@_in_small_batches
 def keep_one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id in each group of near duplicates."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
+@_in_small_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of which less than a twentieth repeats ``benchmark``."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces, with their ids and their places in sequences of 2,048 tokens."""
     return packing_manifest(packing.pack(docs, END_OF_DOCUMENT_ID))
