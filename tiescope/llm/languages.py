@@ -23,7 +23,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiescope.llm.arrays import bounds_of, owners, row_sums, scramble
-from tiescope.llm.texts import SPACE, flat_bytes, split_words, text_slices, whole_text, with_measures, word_alphabet
+from tiescope.llm.texts import (
+    SPACE,
+    flat_bytes,
+    releasing_memory,
+    split_words,
+    text_slices,
+    whole_text,
+    with_measures,
+    word_alphabet,
+)
 from tiescope.plans.lookup import lookup_join
 from tiescope.plans.scratch import store
 
@@ -134,7 +143,7 @@ def _word_grams(vocabulary: pa.Array, orders: Sequence[int]) -> Iterator[tuple[n
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             totals = pa.table({"gram": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})

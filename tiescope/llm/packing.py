@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiescope.llm.arrays import bounds_of, owners, ranges, slices_by_weight
-from tiescope.llm.texts import cut_bytes, declaration, flat_bytes, whole_text
+from tiescope.llm.texts import cut_bytes, declaration, flat_bytes, releasing_memory, whole_text
 from tiescope.llm.tokenizer import Encoder, read_tokenizer
 from tiescope.plans.lookup import lookup_join
 from tiescope.plans.ordering import running_totals
@@ -197,7 +197,7 @@ def _encode_chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: in
     """Each document as chunks of ids, in the narrowest type that holds them."""
     encoder = Encoder(tokenizer)
     id_type = np.promote_types(encoder.id_type, np.min_scalar_type(end_id))
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for tokens in encoder.encode(batch["text"]):
             ids = np.insert(tokens.ids.astype(id_type, copy=False), tokens.bounds[1:], end_id)
             doc_tokens = np.diff(tokens.bounds) + 1
@@ -212,7 +212,7 @@ def _encode_chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: in
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], schedule: RoundRobin) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         queues = batch["queue"].to_numpy()
         for number in np.unique(queues).tolist():
             chunks = batch.filter(queues == number)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.llm.arrays import bounds_of, owners, ranges, slices_by_weight
-from tiescope.llm.texts import ALPHANUMERIC, declaration, split_words, text_slices, whole_text
+from tiescope.llm.texts import ALPHANUMERIC, declaration, releasing_memory, split_words, text_slices, whole_text
 from tiescope.plans.lookup import lookup_join
 from tiescope.plans.ordering import running_totals
 
@@ -130,7 +130,7 @@ class _Postings:
 def _invert(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     """Number the words of a segment, skipping one position after each document so that origins differ."""
     segments = count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in text_slices(batch["text"], segment_bytes):
             words = split_words(batch["text"][rows], ALPHANUMERIC)
             codes, vocabulary = words.encoded()

@@ -6,8 +6,11 @@ longest text, whichever is larger.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tiescope.llm.arrays import slices_by_weight
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 SPACE = ord(" ")
 
 
@@ -39,8 +42,9 @@ def measure_texts(
 ) -> Column:
     """A column that ``measure`` computes from slices of whole texts. Only the text leaves the JVM."""
 
-    def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(texts[rows]) for rows in text_slices(texts, slice_bytes)])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in releasing_memory(batches):
+            yield pa.concat_arrays([measure(texts[rows]) for rows in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(by_slices, result_type)(whole_text(text))
 
@@ -53,6 +57,21 @@ def with_measures(
     return rows.withColumns({name: measured[name] for name in StructType.fromDDL(fields).names})
 
 
+def releasing_memory(batches: Iterator) -> Iterator:
+    """A task's batches. After each, the memory that it freed goes back to the system.
+
+    Arrow and the C library each keep freed memory for themselves. A worker that Spark reuses for
+    different operators would otherwise come to hold the peaks of both at once.
+    """
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Runs of whole texts of about ``limit`` bytes."""
     return slices_by_weight(pc.binary_length(texts).to_numpy(), limit)
