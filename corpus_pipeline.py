@@ -22,19 +22,23 @@ from tiescope.plans.scratch import scratch_scope, store
 
 # A text is in no known language if even the best one has less than this share of its n-grams.
 MIN_LANGUAGE_SCORE = 0.3
-# The text that Spark hands to a Python worker at a time, unless the session says otherwise.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+# Spark's own batch sizes suit short rows. These suit documents, and apply unless the session sets its own.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 * 1024 * 1024,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Set ``BATCH_BYTES`` on the session. Workers live on from stage to stage, and keep the memory they once needed."""
+    """Put ``BATCH_SETTINGS`` on the session first. They stay there, since the stage's result is computed later."""
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(BATCH_SETTING, None) is None:
-            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        for name, value in BATCH_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
         return stage(spark, docs, sf_dir)
 
     return configured
