@@ -80,16 +80,19 @@ NEIGHBOR_SETS_SQL = sql.statement(
 )
 
 
-def neighbor_pages(spark: SparkSession, data_dir: str, page_size: int = 50) -> DataFrame:
+def neighbor_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """List each member's distinct contacts in ascending order, in numbered pages of a fixed size."""
     pages = operators.neighbor_pages(Tables(spark, data_dir).unweighted_graph(), page_size)
-    return pages.selectExpr("id", "page", "array_join(neighbors, ',') AS neighbors")
+    return pages.selectExpr(
+        "id", "page", "array_join(neighbors, ',') AS neighbors", "bigint(size(neighbors)) AS neighbor_count"
+    )
 
 
 NEIGHBOR_PAGES_SQL = sql.statement(
     sql.GRAPH,
     """ paged AS (
-        SELECT *, (row_number() OVER (PARTITION BY id ORDER BY nbr) - 1) // 50 + 1 AS page
+        SELECT *, (row_number() OVER (PARTITION BY id ORDER BY nbr) - 1) // 100 + 1 AS page
         FROM (SELECT DISTINCT id, nbr FROM ends))""",
-    "SELECT id, page, string_agg(nbr::VARCHAR, ',' ORDER BY nbr) AS neighbors FROM paged GROUP BY id, page",
+    """SELECT id, page, string_agg(nbr::VARCHAR, ',' ORDER BY nbr) AS neighbors, count(*) AS neighbor_count
+    FROM paged GROUP BY id, page""",
 )
