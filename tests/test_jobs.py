@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import dataclasses
+from math import log10
 
 import pytest
 
 from tests import naive, networks
 from tests.odd_tables import write_tables
 from tests.support import Stopped, arcs_of, by_key, frame, graph_of, rows_of, stopping_at
-from tiescope import MalformedLineError
+from tiescope import MalformedLineError, read_communities
 from tiescope.cli import main
 from tiescope.jobs.from_files import FileJob
 from tiescope.jobs.merge_batches import MergedEdges
@@ -43,6 +44,8 @@ def stored(job: FileJob, table: str):
         (FileJob.edge_significance, {"vertices": 5, "edge_significance": 4}),
         (FileJob.entropy_report, {"entropy": 4}),
         (FileJob.vertex_diversity, {"diversity": 4}),
+        (FileJob.undirected_measures, {"vertices": 5, "scored_edges": 5}),
+        (FileJob.modularity_scores, {"modularity_scores": 2}),
         (FileJob.communities, {"communities": 5}),
     ],
 )
@@ -90,6 +93,33 @@ def test_files_that_list_each_tie_once(spark, tmp_path):
     assert by_key(file_queries.louvain_from_files(spark, folder)) == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
+def test_undirected_measures_count_repeats_and_both_ends_of_a_loop(job, tmp_path):
+    (tmp_path / "edges.txt").write_text("1,2,,2\n2,1,,2\n1,1,,2\n3,2,,-1\n")
+    four, two, uneven = log10(4), log10(2), log10(2) / log10(3)
+    edges = [
+        (1, 1, 2, 0.75**3, 0.75**3, four, four, 1, 1),
+        (1, 2, 2, 0.75**3, 0.5**2, four, two, 1, uneven),
+        (2, 1, 2, 0.5**2, 0.75**3, two, four, uneven, 1),
+        (3, 2, 0, 1, 1, 0, two, 1, uneven),
+    ]
+    assert rows_of(job.undirected_measures()) == [*map(pytest.approx, edges)]
+    linked = map(pytest.approx, [(1, "a", four, 1), (2, "b", two, uneven), (3, "c", 0, 1)])
+    assert rows_of(stored(job, "vertices")) == [*linked, (4, "-1", None, None), (5, "alone", None, None)]
+
+
+def test_modularity_of_lines_as_directed_and_as_undirected(job):
+    assert by_key(job.modularity_scores()) == {
+        "directed": pytest.approx((6, 4 / 6 - 6 * 4 / 36, 2 / 4 - 4 * 2 / 16)),
+        "undirected": pytest.approx((12, 8 / 12 - (10**2 + 2**2) / 144, 4 / 8 - (6**2 + 2**2) / 64)),
+    }
+
+
+def test_found_communities_load_strictly_as_community_files(job):
+    found = rows_of(job.communities())
+    assert rows_of(read_communities(job.spark, f"{job.output}/community_files", strict=True)) == found
+    assert rows_of(stored(job, "communities")) == found
+
+
 def test_the_command_line_runs_a_query_with_its_options(spark, tmp_path):
     rows = {"vertices": [(i, None) for i in range(5)], "arcs": [(*tie, 1.0) for tie in networks.TRIANGLE_WITH_TAIL]}
     folder = str(write_tables(tmp_path, rows))

@@ -89,6 +89,8 @@ STATEMENTS = {
     files.modularity_from_files: files.MODULARITY_SQL,
     files.weighted_modularity_from_files: files.WEIGHTED_MODULARITY_SQL,
     files.undirected_significance_from_files: files.UNDIRECTED_SIGNIFICANCE_SQL,
+    files.modularity_scores_from_files: files.MODULARITY_SCORES_SQL,
+    files.undirected_measures_from_files: files.UNDIRECTED_MEASURES_SQL,
     streams.stream_daily_strengths: streams.DAILY_STRENGTHS_SQL,
     streams.stream_daily_modularity: streams.DAILY_MODULARITY_SQL,
     streams.stream_vertex_diversity: streams.VERTEX_DIVERSITY_SQL,

@@ -97,7 +97,8 @@ def _add_file_jobs(jobs) -> None:
         parser = _add_job(jobs, name, method, _run_file_job)
         parser.add_argument("--vertices", required=True, help="files of id,label lines")
         parser.add_argument("--edges", required=True, help="files of src,dst or src,dst,ignored,weight lines")
-        parser.add_argument("--communities", required=method is FileJob.modularity, help="files of id,community lines")
+        scores_communities = method in (FileJob.modularity, FileJob.modularity_scores)
+        parser.add_argument("--communities", required=scores_communities, help="files of id,community lines")
         parser.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiescope.graph import Graph
 from tiescope.operators import build, cores, triangles, weights
 from tiescope.operators.louvain import louvain
-from tiescope.operators.modularity import modularity
+from tiescope.operators.modularity import modularity, modularity_scores
 from tiescope.plans.scratch import scratch_scope
 from tiescope.sources.sinks import write_graph, write_table
-from tiescope.sources.text import Delivery, load_files
+from tiescope.sources.text import Delivery, load_files, read_community_output, write_community_files
 
 
 @dataclass(frozen=True)
@@ -101,25 +102,52 @@ class FileJob:
         graph = _weighted_graph(self._load(), undirected)
         return write_table(weights.vertex_diversity(graph), self.output, "diversity")
 
+    @scratch_scope()
+    def undirected_measures(self) -> DataFrame:
+        """Store ``vertices`` with entropy and diversity, and ``scored_edges``, with each line an undirected edge."""
+        scored = weights.scored_graph(_weighted_graph(self._load(), undirected=True))
+        write_table(scored.vertices, self.output, "vertices")
+        return write_table(scored.edges.withColumnRenamed("w_fwd", "weight").drop("w_bwd"), self.output, "scored_edges")
+
     @scratch_scope()
     def modularity(self, weighted: bool = False, undirected: bool = False) -> DataFrame:
         """Store ``modularity``: how well the communities in ``community_path`` fit the network."""
-        if not self.community_path:
-            raise ValueError("modularity needs a community path")
-        files = self._load()
+        files = self._load_with_communities()
         score = modularity(_weighted_graph(files, undirected), files.communities, weighted)
         return write_table(score, self.output, "modularity")
 
+    @scratch_scope()
+    def modularity_scores(self) -> DataFrame:
+        """Store ``modularity_scores``: the fit with and without weights, for directed and for undirected lines."""
+        files = self._load_with_communities()
+        directed, undirected = (
+            modularity_scores(_weighted_graph(files, name == "undirected"), files.communities).select(
+                F.lit(name).alias("graph"), "*"
+            )
+            for name in ("directed", "undirected")
+        )
+        return write_table(directed.union(undirected), self.output, "modularity_scores")
+
     @scratch_scope()
     def communities(self, undirected: bool = False) -> DataFrame:
-        """Store ``communities`` found by the Louvain method. A stopped run continues where it was."""
+        """Store ``communities`` found by the Louvain method. A stopped run continues where it was.
+
+        They are also written as ``community_files``, which other jobs take as their ``community_path``.
+        The result is read from those files.
+        """
         found = louvain(_weighted_graph(self._load(), undirected), resume_in=self.output)
-        return write_table(found, self.output, "communities")
+        path = write_community_files(write_table(found, self.output, "communities"), self.output)
+        return read_community_output(self.spark, path)
 
     def _load(self) -> Delivery:
         paths = (self.vertex_path, self.edge_path, self.community_path)
         return load_files(self.spark, *paths, strict=self.strict, output=self.output)
 
+    def _load_with_communities(self) -> Delivery:
+        if not self.community_path:
+            raise ValueError("modularity needs a community path")
+        return self._load()
+
     def _unweighted_graph(self) -> Graph:
         files = self._load()
         return build.build_directed(files.vertices, files.arcs.select("src", "dst"))

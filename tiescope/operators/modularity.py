@@ -66,6 +66,22 @@ def modularity(graph: Graph, memberships: DataFrame, weighted: bool = False) ->
     return volumes.agg(modularity_of_volumes().alias("modularity"))
 
 
+def modularity_scores(graph: Graph, memberships: DataFrame) -> DataFrame:
+    """One row, ``total_weight, weighted_modularity, modularity``, from a single pass over the edges."""
+    edges = graph.attach(graph.edges, vertex_communities(graph, memberships), "src", "dst", how="left")
+    both = edges.selectExpr(
+        "* EXCEPT (w_fwd, w_bwd)",
+        "stack(2, true, w_fwd, w_bwd, false, double(w_fwd > 0), double(w_bwd > 0)) AS (weighted, w_fwd, w_bwd)",
+    )
+    measures = F.sum("out_volume").alias("total"), modularity_of_volumes().alias("score")
+    scores = community_volumes(both, "weighted").groupBy("weighted").agg(*measures)
+    return scores.selectExpr(
+        "coalesce(max(total) FILTER (WHERE weighted), 0) AS total_weight",
+        "max(score) FILTER (WHERE weighted) AS weighted_modularity",
+        "max(score) FILTER (WHERE NOT weighted) AS modularity",
+    )
+
+
 def community_stats(graph: Graph, memberships: DataFrame, weighted: bool = False) -> DataFrame:
     """``community, members, internal, out_volume, in_volume, contribution``: modularity by community."""
     communities = vertex_communities(graph, memberships)

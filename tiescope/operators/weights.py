@@ -70,6 +70,24 @@ def vertex_diversity(graph: Graph) -> DataFrame:
     return weight_spread(graph).select("id", "diversity")
 
 
+def scored_graph(graph: Graph) -> Graph:
+    """The graph with all its weight measures, from a single aggregation.
+
+    Vertices gain ``entropy`` and ``diversity``, which are null without an edge. Edges gain
+    ``alpha_fwd`` and ``alpha_bwd``, and both ends' measures as ``src_entropy`` and so on.
+    """
+    graph = graph.stored()
+    spread = store(weight_spread(graph).drop("degree_entropy"))
+    edges = graph.attach(graph.edges, spread.frame, "src", "dst", size=spread.size).select(
+        *graph.edges.columns,
+        formulas.significance("w_fwd", "src_out_strength", "src_degree").alias("alpha_fwd"),
+        formulas.significance("w_bwd", "dst_out_strength", "dst_degree").alias("alpha_bwd"),
+        *(f"{end}_{measure}" for measure in ("entropy", "diversity") for end in ("src", "dst")),
+    )
+    vertices = graph.vertices.join(spread.frame.select("id", "entropy", "diversity"), "id", "left")
+    return Graph(vertices, edges, graph.merged, graph.lookup)
+
+
 def _with_sender_totals(graph: Graph) -> DataFrame:
     graph = graph.stored()
     totals = graph.half_edges.groupBy("id").agg(F.expr("count(*) AS degree"), F.expr("sum(w_out) AS strength"))

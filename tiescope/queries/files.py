@@ -154,6 +154,23 @@ UNDIRECTED_SIGNIFICANCE_SQL = sql.statement(
 )
 
 
+def undirected_measures_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store each undirected line's significance for either end, and each member's entropy and diversity."""
+    return _job(spark, data_dir, output, strict).undirected_measures()
+
+
+UNDIRECTED_MEASURES_SQL = sql.statement(
+    _INPUT,
+    sql.UNDIRECTED_GRAPH,
+    sql.SPREAD,
+    """SELECT src, dst, w_fwd AS weight, alpha_fwd, alpha_bwd, a.entropy AS src_entropy, b.entropy AS dst_entropy,
+           a.diversity AS src_diversity, b.diversity AS dst_diversity
+    FROM scored JOIN spread a ON a.id = src JOIN spread b ON b.id = dst""",
+)
+
+
 def entropy_report_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -198,10 +215,33 @@ def weighted_modularity_from_files(
 WEIGHTED_MODULARITY_SQL = sql.statement(_GRAPH, _MEMBERS, sql.modularity_of("members", weighted=True))
 
 
+def modularity_scores_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store the communities' weighted and unweighted modularity, reading the lines as directed and as undirected."""
+    communities = Tables(spark, data_dir).restored_files("community")
+    return _job(spark, data_dir, output, strict, communities).modularity_scores()
+
+
+MODULARITY_SCORES_SQL = " UNION ALL ".join(
+    "({})".format(
+        sql.statement(
+            _INPUT,
+            graph,
+            _MEMBERS,
+            f"""SELECT '{name}' AS graph, (SELECT coalesce(sum(w_out), 0) FROM ends) AS total_weight,
+                ({sql.modularity_of("members", weighted=True)}) AS weighted_modularity,
+                ({sql.modularity_of("members", weighted=False)}) AS modularity""",
+        )
+    )
+    for name, graph in (("directed", sql.MERGED_GRAPH), ("undirected", sql.UNDIRECTED_GRAPH))
+)
+
+
 def louvain_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Store the communities that the Louvain method finds in the files. A stopped run continues where it was."""
+    """Write the communities that the Louvain method finds as community files. A stopped run continues where it was."""
     return _job(spark, data_dir, output, strict).communities()
 
 

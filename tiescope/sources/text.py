@@ -194,6 +194,16 @@ def write_edge_files(arcs: DataFrame, folder: str) -> str:
     return _write_lines(arcs, f"{folder}/edge_files", "src", "dst", "''", "weight")
 
 
+def write_community_files(memberships: DataFrame, folder: str) -> str:
+    """Write ``id,community`` lines inside ``folder`` and return their path."""
+    return _write_lines(memberships, f"{folder}/community_files", "id", "community")
+
+
+def read_community_output(spark: SparkSession, path: str) -> DataFrame:
+    """``id, community`` from files that ``write_community_files`` wrote. Being clean, they need no stored copy."""
+    return spark.read.csv(path, "id BIGINT, community BIGINT", sep=SEPARATOR, mode="FAILFAST")
+
+
 def _write_lines(rows: DataFrame, path: str, *fields: str) -> str:
     rows.selectExpr(f"concat_ws('{SEPARATOR}', {', '.join(fields)}) AS line").write.mode("overwrite").text(path)
     return path
