@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 from tiescope.llm.packing import Queue, RoundRobin, assemble_sequences, pack
 from tiescope.llm.tokenizer import read_tokenizer
 
@@ -86,3 +86,15 @@ def test_repeated_rows_and_null_keys_are_all_packed(spark):
     assert rows_of(pieces.select("doc_id", "start", "length")) == [(1, 0, 3)] * 3 + [(None, 0, 1)] * 2
     assert {row.ids[-4:] for row in pieces.collect()} == {(70_000).to_bytes(4, "little")}
     assert pack(frame(spark, [], SOURCED), end_id=1).count() == 0
+
+
+def test_the_repeats_of_one_row_are_spread_over_tasks(spark):
+    rows = [(None, prose(0, 20), "web")] * 600 + [(seed, prose(seed, 20), "web") for seed in range(300)]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pieces = pack(frame(spark, rows, SOURCED), end_id=1).withColumn("task", F.spark_partition_id()).collect()
+    repeats = Counter(piece.task for piece in pieces if piece.doc_id is None and piece.start == 0)
+    assert repeats.total() == 600 and max(repeats.values()) < 300
+    spans = sorted((2048 * piece.sequence_id + piece.offset, piece.length) for piece in pieces)
+    assert [start for start, _ in spans] == [0, *(start + length for start, length in spans[:-1])]
+    dealt_otherwise = pack(frame(spark, rows[::-1], SOURCED).repartition(3), end_id=1).collect()
+    assert Counter(map(tuple, dealt_otherwise)) == Counter(piece[:-1] for piece in pieces)

@@ -180,6 +180,7 @@ def _line_up(chunks: DataFrame, schedule: RoundRobin) -> DataFrame:
     number = F.when(place > 0, place - 1).otherwise(sources.index(None) if None in sources else None).cast("int")
     within_queue = F.shiftright(F.shiftrightunsigned("draw", 32) * _by_queue(stretches), 32)
     placed = chunks.withColumn("queue", number).withColumn("stretch", _by_queue(bounds_of(stretches)) + within_queue)
+    placed = _split_repeats(placed, schedule.tokens / slots)
     lengths = store(placed.groupBy("stretch").agg(F.sum("length").alias("length")))
     bases = running_totals(lengths.frame, F.col("stretch"), end="length").selectExpr("stretch", "end - length AS base")
     joined = lookup_join(placed, bases, "stretch", size=lengths.size)
@@ -189,6 +190,24 @@ def _line_up(chunks: DataFrame, schedule: RoundRobin) -> DataFrame:
     return joined.withColumn("position", position).drop("stretch", "base", "draw", "copy")
 
 
+def _split_repeats(placed: DataFrame, stretch_tokens: float) -> DataFrame:
+    """Deal the repeats of a row over stretches of their own, if together they are longer than a stretch.
+
+    There are fewer such rows than stretches, so their draws can be collected. Repeats stay next to
+    each other in their queue and cannot be told apart, so the result is the same.
+    """
+    rows = placed.where("start = 0").groupBy("draw").agg(F.count("*").alias("n"), F.sum("doc_tokens").alias("tokens"))
+    heavy = [row.draw for row in rows.where((F.col("n") > 1) & (F.col("tokens") > stretch_tokens)).collect()]
+    if not heavy:
+        return placed
+    draws, draw, pieces = F.lit(heavy).cast("array<bigint>"), F.col("draw"), shuffle_partitions(placed.sparkSession)
+    is_heavy = F.array_contains(draws, draw)
+    # A stretch falls into parts, in the order of the draws: before the first heavy one, that one, and so on.
+    part = 2 * F.array_size(F.filter(draws, lambda other: other < draw)) + is_heavy.cast("int")
+    piece = F.when(is_heavy, F.pmod(F.xxhash64("copy"), F.lit(pieces))).otherwise(0)
+    return placed.withColumn("stretch", (F.col("stretch") * (2 * len(heavy) + 1) + part) * pieces + piece)
+
+
 def _by_queue(values: Iterable[int]) -> Column:
     return F.get(F.lit(list(map(int, values))).cast("array<bigint>"), "queue")
 
