@@ -25,12 +25,21 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _IMPLIED_ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}}
 _IMPLIED_ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th"})
 # The tags, and the words of a class, id or role, that mark page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar topbar""".split()
 )
+# The captions that open a box of comments, adverts or teasers, in English, German, French and Spanish.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
+    r"|advertisement|sponsored|anzeige|werbung|publicité|publicidad|related (?:articles|posts|stories))"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+_HEADER_NAMES = ("header", "site-header")
 _LANDMARKS = ("article", "main", "h1")
 
 _UNSEEN = "script|style|title|textarea|noscript|template|iframe|svg|select|button|object|video|audio|canvas"
@@ -41,9 +50,11 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_A-Z]\S*")
 _WORD = re.compile("[a-z]+")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_TITLE = re.compile(r"<title(?=[\s>])[^<>]*>([^<]*)", re.IGNORECASE)
 _LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -62,6 +73,11 @@ class Element:
     box: Element | None = None
     article: Element | None = None
 
+    @property
+    def is_header(self) -> bool:
+        """Whether it heads the site or an article."""
+        return self.tag == "header" or (self.tag in _BOXES and self.name in _HEADER_NAMES)
+
 
 @dataclass(eq=False)
 class Block:
@@ -78,6 +94,7 @@ class Page:
 
     An element's ``box`` is the nearest layout element at or above it, and its ``article`` the
     nearest ``article`` or ``main``. It is ``furniture`` if its markup, or an ancestor's, says so.
+    ``headlines`` are the ``h1`` blocks outside furniture, and any other heading that the title repeats.
     """
 
     def __init__(self, source: str):
@@ -98,7 +115,15 @@ class Page:
         self._end_block()
         while self._current:
             self._close()
+        self._title = " ".join(_decode(title[1]).split()) if (title := _TITLE.search(source)) else ""
         self._settle_furniture()
+        self.headlines = self._find_headlines()
+
+    @property
+    def headline_place(self) -> int:
+        """The place of the headline that the title repeats, or else of the longest; 0 if there is none."""
+        best = max(self.headlines, key=lambda block: (self._in_title(block.text), len(block.text)), default=None)
+        return best.place if best else 0
 
     def _read_tag(self, tag: str, closing: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "hr":
@@ -148,21 +173,43 @@ class Page:
     def _settle_furniture(self) -> None:
         """A marked element that wraps a landmark and most of the text is the page's layout, not furniture.
 
-        Headings in an article's own header are not furniture either.
+        A caption marks the box that it opens, unless the box holds a landmark.
         """
         text, landmarks = [0] * len(self.tokens), [0] * len(self.tokens)
+        openings = {}
         for block in self.blocks:
             text[block.place] = len(block.text) - block.links
+            openings.setdefault(block.element.box, block)
         for tag in _LANDMARKS:
             if first := next((element for element in self.elements if element.tag == tag), None):
                 landmarks[first.first] = 1
         text, landmarks = list(accumulate(text)), list(accumulate(landmarks))
+        for box, block in openings.items():
+            opens = box.parent and text[block.place - 1] == text[box.first]
+            if opens and landmarks[box.last] == landmarks[box.first - 1] and _FURNITURE_CAPTION.fullmatch(block.text):
+                box.marked = True
         for element in self.elements[1:]:
             parent, first, last = element.parent, element.first - 1, element.last
             wrapper = landmarks[last] > landmarks[first] and 2 * (text[last] - text[first]) > text[-1]
-            element.furniture = parent.furniture or element.tag in _FURNITURE_TAGS or (element.marked and not wrapper)
-            if element.tag in HEADINGS and parent.tag == "header" and parent.article:
-                element.furniture = parent.parent.furniture
+            by_tag = element.tag in _FURNITURE_TAGS or element.is_header
+            element.furniture = parent.furniture or by_tag or (element.marked and not wrapper)
+
+    def _find_headlines(self) -> list[Block]:
+        """Headings in an article's own header are not furniture, nor is one in an inner header that opens the title."""
+        headings = [block for block in self.blocks if block.element.tag in HEADINGS]
+        for block in headings:
+            header = block.element.parent
+            if header.is_header and (header.article or (header.parent.parent and self._opens_title(block.text))):
+                block.element.furniture = header.parent.furniture
+        shown = (block for block in headings if not block.element.furniture)
+        return [block for block in shown if block.element.tag == "h1" or self._in_title(block.text)]
+
+    def _in_title(self, text: str) -> bool:
+        """A title is usually the headline, with the site's name before or after it."""
+        return 3 * len(text) >= len(self._title) and (self._title.startswith(text) or self._title.endswith(text))
+
+    def _opens_title(self, text: str) -> bool:
+        return self._in_title(text) and self._title.startswith(text)
 
 
 def _decode(text: str) -> str:
@@ -180,8 +227,9 @@ def _describe(attributes: str) -> tuple[str, bool]:
 
     Numbers at the end of a name are dropped, since they tend to change from page to page.
     """
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))).split()
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    written = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names, words = written.lower().split(), _WORD.findall(f"{written} {_CAMEL_HUMP.sub(' ', written)}".lower())
     hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
-    marked = bool(hidden) or not _FURNITURE_WORDS.isdisjoint(_WORD.findall(" ".join(names)))
+    marked = bool(hidden) or not _FURNITURE_WORDS.isdisjoint(words)
     return re.sub(r"[-_]\d+$", "", names[0]) if names else "", marked

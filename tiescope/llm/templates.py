@@ -7,7 +7,7 @@ Templates are deduced from equivalence classes (Arasu and Garcia-Molina, 2003):
 2. A class is valid if its tokens keep one order, and its occurrences nest with those of the others.
    The valid classes are the template, and the gaps between their tokens are its slots.
 3. Over all pages, a slot shows whether it holds links, a few rotating messages, or fresh text, and
-   each page votes for the template's box that holds most of its own text.
+   each page votes for the template's box that holds most of its own text, near its headline.
 4. A page's main text is what stands in the slots of that box.
 
 Each step is an aggregation by host and token or a map over pages. No task needs all pages of a host.
@@ -35,9 +35,13 @@ _VALID_SHARE = 0.9
 _SURE_PAGES = 10
 # A slot holds rotating messages if fewer than this share of its texts differ.
 _STALE_SHARE = 0.3
+# A box that begins within this many characters of the headline counts this many times, to outweigh long threads.
+_LEAD_CHARS, _LEAD_WEIGHT = 300, 4
 _PAGES_AT_ONCE = 256
 
-_OUTLINES = "host STRING, tokens ARRAY<BIGINT>, chars ARRAY<BIGINT>, links ARRAY<BIGINT>, boxes ARRAY<BIGINT>"
+_OUTLINES = (
+    "host STRING, tokens ARRAY<BIGINT>, chars ARRAY<BIGINT>, links ARRAY<BIGINT>, boxes ARRAY<BIGINT>, headline BIGINT"
+)
 _SIGHTINGS = "host STRING, token BIGINT, text BIGINT, chars BIGINT, links BIGINT, vote BIGINT"
 _NUMBERS = pa.list_(pa.int64())
 
@@ -60,7 +64,7 @@ def deduce_templates(
 
     candidates = store(_equivalence_classes(outlines.frame, min_pages, min_share))
     checked = by_host.join(outlines.frame, candidates.frame, "host", size=candidates.size)
-    orders = checked.drop("chars", "links", "boxes").mapInArrow(
+    orders = checked.drop("chars", "links", "boxes", "headline").mapInArrow(
         _check_classes, "host STRING, members ARRAY<BIGINT>, pages BIGINT, seen BIGINT"
     )
     valid = orders.groupBy("host", "members", "pages").agg(F.sum("seen").alias("seen"))
@@ -141,6 +145,16 @@ class _Place(NamedTuple):
     pages: int
 
 
+class _Outline(NamedTuple):
+    """A page without its text: ``tokens`` and, for blocks outside furniture, ``chars``, ``links`` and ``boxes``."""
+
+    tokens: list[int]
+    chars: list[int]
+    links: list[int]
+    boxes: list[int]
+    headline: int
+
+
 class _Template(NamedTuple):
     places: dict[int, _Place]
     bodies: list[int]
@@ -188,7 +202,7 @@ def _pages_with(batch: pa.RecordBatch, own: list[str], decode: Callable) -> Iter
         yield host, decoded[host], *(_value(batch[name][row]) for name in own)
 
 
-def _value(cell: pa.Scalar) -> str | list[int]:
+def _value(cell: pa.Scalar) -> str | int | list[int]:
     return cell.values.to_numpy().tolist() if isinstance(cell, pa.ListScalar) else cell.as_py()
 
 
@@ -201,20 +215,20 @@ def _as_batch(rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(types)))
 
 
-def _outline(page: Page) -> tuple[list[int], ...]:
-    """A page without its text: ``tokens`` and, for blocks outside furniture, ``chars``, ``links`` and ``boxes``."""
+def _outline(page: Page) -> _Outline:
     chars, links, boxes = ([0] * len(page.tokens) for _ in range(3))
     for block in page.blocks:
         if not block.element.furniture:
             chars[block.place], links[block.place] = len(block.text), block.links
             boxes[block.place] = block.element.box.first
-    return page.tokens, chars, links, boxes
+    return _Outline(page.tokens, chars, links, boxes, page.headline_place)
 
 
 def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
         rows = [(page["host"], *_outline(Page(page["html"]))) for page in batch.to_pylist()]
-        yield _as_batch(rows, host=pa.string(), tokens=_NUMBERS, chars=_NUMBERS, links=_NUMBERS, boxes=_NUMBERS)
+        lists = dict.fromkeys(["tokens", "chars", "links", "boxes"], _NUMBERS)
+        yield _as_batch(rows, host=pa.string(), **lists, headline=pa.int64())
 
 
 def _check_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,25 +264,30 @@ def _valid_classes(tokens: list[int], classes: dict[int, tuple[int, int]]) -> li
     return valid
 
 
-def _box_weights(template: _Template, tokens: list[int], chars: list[int], links: list[int], boxes: list[int]) -> dict:
-    """The characters outside links and the template in each box that has any, by the box's place."""
-    weights = defaultdict(int)
-    for token, size, linked, box in zip(tokens, chars, links, boxes):
+def _box_weights(template: _Template, outline: _Outline) -> dict[int, int]:
+    """By the place of each box that has any, its characters outside links and the template, weighted for the lead."""
+    tokens, chars, links, boxes, headline = outline
+    lead = _LEAD_CHARS if headline and tokens[headline] not in template.places else 0
+    sizes, leading = defaultdict(int), set()
+    for place, (token, size, linked, box) in enumerate(zip(tokens, chars, links, boxes)):
         if size > linked and token not in template.places:
-            weights[box] += size - linked
-    return weights
+            sizes[box] += size - linked
+            if place > headline and lead > 0:
+                leading.add(box)
+                lead -= size - linked
+    return {box: size * (_LEAD_WEIGHT if box in leading else 1) for box, size in sizes.items()}
 
 
 def _sight_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text in a slot, and a vote for or against each template box that has text."""
     for batch in _small_batches(batches):
         rows = []
-        for host, template, *outline in _pages_with(batch, ["tokens", "chars", "links", "boxes"], _Template.of):
-            tokens, chars, links, _ = outline
+        for host, template, *outline in _pages_with(batch, list(_Outline._fields), _Template.of):
+            tokens, chars, links, *_ = outline
             for slot, token, size, linked in zip(_nest(tokens, template.places)[0], tokens, chars, links):
                 if size and slot is not None and token not in template.places:
                     rows.append((host, slot, token, size, linked, None))
-            if weights := _box_weights(template, *outline):
+            if weights := _box_weights(template, _Outline(*outline)):
                 winner = tokens[max(weights, key=weights.get)]
                 boxes = {tokens[box] for box in weights} & template.places.keys()
                 rows += [(host, box, None, 0, 0, int(box == winner)) for box in boxes]
@@ -288,10 +307,10 @@ def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _main_text(page: Page, template: _Template) -> str:
     """If the template explains all of a page's text, as when a host repeats one article, the markup alone decides."""
     outline = _outline(page)
-    weights = _box_weights(template, *outline)
+    weights = _box_weights(template, outline)
     if not weights and not template.bodies:
         template = _Template.of([], [], [])
-        weights = _box_weights(template, *outline)
+        weights = _box_weights(template, outline)
     body = _body(page, template, weights)
     first, last = _article_span(page, template, weights, body)
     blocks = [block for block in page.blocks if first <= block.place <= last and not block.element.furniture]
@@ -302,8 +321,10 @@ def _main_text(page: Page, template: _Template) -> str:
         element, slot = block.element, slots[block.place]
         if place := template.places.get(page.tokens[block.place]):
             return element.role in varying and (place.pages < _SURE_PAGES or element.tag in HEADINGS)
-        if element.tag == "h1" or element.role == body.role:
+        if element.tag == "h1" or block.place == outline.headline or element is body:
             return True
+        if element.role == body.role:
+            return 2 * block.links <= len(block.text)
         if element.box.role == body.role and not element.name:
             return element.tag == "p" or slot not in template.menus
         return slot not in template.menus and slot not in template.stale and 2 * block.links <= len(block.text)
@@ -326,17 +347,19 @@ def _article_span(page: Page, template: _Template, weights: dict[int, int], body
     It takes in an enclosing ``article`` element, or else the box's like-named siblings, and starts
     at the headline if that stands outside, in a box around it.
     """
-    headlines = [
-        block
-        for block in page.blocks
-        if block.element.tag == "h1" and not block.element.furniture and page.tokens[block.place] not in template.places
-    ]
+    headlines = [block for block in page.headlines if page.tokens[block.place] not in template.places]
     parts = [body]
     if body.article and body.article.tag == "article":
         parts = [body.article]
-    elif not any(body.first < block.place < body.last for block in headlines):
+    elif not _is_region(page, body) and not any(body.first < block.place < body.last for block in headlines):
         siblings = (box for box in page.elements if box.parent is body.parent and box.role == body.role)
         parts += [box for box in siblings if box.first in weights]
     first, last = min(part.first for part in parts), max(part.last for part in parts)
     before = [block.place for block in headlines if block.place < last]
     return min(first, before[-1]) if before else first, last
+
+
+def _is_region(page: Page, box: Element) -> bool:
+    """Whether this is a nameless column or top-level box of paragraphs. Its siblings are then the rest of the page."""
+    laid_out = box.tag == "td" or (box.tag == "div" and box.parent.parent is None)
+    return laid_out and not box.name and any(element.parent is box for element in page.elements)
