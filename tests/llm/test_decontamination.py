@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents_of, prose, words_of
 from tests.support import frame, rows_of
-from tiescope.llm.decontamination import contamination, drop_contaminated
+from tiescope.llm.decontamination import contamination, contamination_in_index, drop_contaminated
 from tiescope.llm.phrase_index import build_index, search
 from tiescope.plans.scratch import materialize
 
@@ -86,3 +86,10 @@ def test_empty_tables(spark):
     benchmark = frame(spark, [(1, "some words")], BENCHMARK)
     assert contamination(documents_of(spark, []), benchmark).count() == 0
     assert rows_of(contamination(documents_of(spark, ["some words"]), benchmark.limit(0))) == [(0, 2, 0, [], [], False)]
+
+
+def test_a_written_index_serves_later_benchmarks(spark, tmp_path):
+    build_index(documents_of(spark, ["One two, three four", "five six", None])).write.parquet(f"{tmp_path}/index")
+    index, benchmark = spark.read.parquet(f"{tmp_path}/index"), frame(spark, [(7, "two THREE")], BENCHMARK)
+    report = contamination_in_index(index, benchmark).drop("spans")
+    assert rows_of(report) == [(0, 4, 2, [7], True), (1, 2, 0, [], False), (2, 0, 0, [], False)]

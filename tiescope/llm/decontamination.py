@@ -29,7 +29,16 @@ def contamination(
     Null text has no words and is clean. Repeated rows and keys are each judged by themselves.
     """
     index = store(build_index(documents, key, text))
-    matches = search(index.frame, benchmark, window, slop)
+    report = materialize(contamination_in_index(index.frame, benchmark, window, slop, one_in))
+    index.discard()
+    return report
+
+
+def contamination_in_index(
+    index: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0, one_in: int = 20
+) -> DataFrame:
+    """The same report from a written table of ``build_index``, so that a new benchmark needs no pass over the texts."""
+    matches = search(index, benchmark, window, slop)
     document = ["segment", "origin"]
     earlier = Window.partitionBy(*document).orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     uncovered = F.greatest(F.col("stop") - F.greatest("start", F.max("stop").over(earlier)), F.lit(0))
@@ -38,8 +47,7 @@ def contamination(
         .groupBy(*document)
         .agg(F.expr("sum(uncovered) AS n_hit"), F.expr("collect_set(struct(start, stop, item_id)) AS spans"))
     )
-    report = materialize(indexed_documents(index.frame).join(hits, document, "left"))
-    index.discard()
+    report = indexed_documents(index).join(hits, document, "left")
     return report.selectExpr(
         "doc_id",
         "n_words",
