@@ -13,6 +13,7 @@ from tests import naive, networks
 from tests.support import arcs_of, by_key, frame, graph_of, rows_of, session_settings, stopping_at
 from tiescope.jobs.refresh import StoredCoreNumbers
 from tiescope.operators import cores, similarity
+from tiescope.plans.lookup import Lookup
 from tiescope.plans.overlay import Overlay
 from tiescope.plans.progress import Progress
 from tiescope.plans.scratch import store
@@ -59,6 +60,19 @@ def test_late_peeling_passes(spark, passes):
     assert_late_passes_are_small(passes)
 
 
+@pytest.mark.parametrize("hub_rows", [0, 100_000])
+def test_a_few_keys_read_a_small_part_of_pinned_rows(spark, no_broadcast, hub_rows):
+    size, wanted = 300_000, [-1, 60_000, 77_777, 149_999, 10**12]
+    rows = spark.range(size).selectExpr(f"if(id < {hub_rows}, -1, id DIV 2) AS key", "id AS other")
+    lookup, keys = Lookup(rows.select("key")), frame(spark, [(key,) for key in wanted], "key BIGINT")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.inMemoryColumnarStorage.batchSize": "500"}
+    with session_settings(spark, settings), lookup.pinned(rows, "key") as pinned:
+        found = lookup.join_pinned(pinned, keys, "key", len(wanted)).groupBy("key").count()
+        assert by_key(found) == dict.fromkeys(wanted[1:4], 2) | ({-1: hub_rows} if hub_rows else {})
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert hub_rows < scan.metrics().apply("numOutputRows").value() < hub_rows + size / 30
+
+
 def test_a_long_chain_is_peeled_in_few_passes(spark, monkeypatch):
     graph = graph_of(spark, [*networks.clique([0, -1, -2]), *networks.path(range(999)), *networks.clique([-3, -4, -5])])
     with stopping_at(monkeypatch, Overlay, "update", call=12):

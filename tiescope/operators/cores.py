@@ -23,7 +23,7 @@ from tiescope.functions.kernels import lower_core_bounds
 from tiescope.graph import Graph
 from tiescope.plans.overlay import REWRITE_SHARE, Overlay
 from tiescope.plans.progress import Progress
-from tiescope.plans.scratch import materialize, scratch_scope
+from tiescope.plans.scratch import materialize, scratch_scope, store
 from tiescope.plans.sizes import fits_broadcast, shuffle_partitions, size_bound
 
 logger = logging.getLogger(__name__)
@@ -139,7 +139,7 @@ def _active(graph: Graph, neighbors: DataFrame, placed: DataFrame, work: _Pass,
     if number == 1 or max(work.blocks.values()) == 1:
         return candidates.where("blocks = 1 OR was IS NOT NULL")
     fallen = placed.where("was IS NOT NULL").select("id", "core", "was")
-    links = graph.lookup.join(neighbors, fallen, "id", size=size_bound(fallen, work.fallen))
+    links = graph.lookup.join_pinned(neighbors, fallen, "id", work.fallen)
     shaken = links.groupBy("nbr").agg(F.min("core"), F.max("was")).toDF("id", "lowest", "highest")
     return candidates.join(shaken, "id", "left").where("blocks = 1 OR (lowest < core AND core <= highest)")
 
@@ -148,14 +148,16 @@ def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataF
     """``id, core, was`` for the vertices that fall as each block is settled.
 
     Neighbours outside a vertex's block are counted by bound before the shuffle, so a hub adds few
-    rows. When few vertices are active, only their neighbours' bounds are fetched for the join.
+    rows. When few vertices are active, only their own edges and their neighbours' bounds are fetched.
     """
     active, others = active.select("id", "core", "block"), placed.select("id", "core", "block")
-    links = graph.lookup.join(neighbors, active, "id", size=size_bound(active, work.active))
     vertices = graph.lookup.key_count
     if work.active < REWRITE_SHARE * vertices and not fits_broadcast(graph.spark, size_bound(others, vertices)):
-        links = materialize(links)
+        few = store(active)
+        links = materialize(graph.lookup.join_pinned(neighbors, few.frame, "id", few.rows))
         others = others.join(links.selectExpr("nbr AS id").distinct(), "id")
+    else:
+        links = graph.lookup.join(neighbors, active, "id", size=size_bound(active, work.active))
     rows = graph.attach(links, others, "nbr").selectExpr(
         *active.columns, "if(block = nbr_block, nbr, NULL) AS peer", "least(core, nbr_core) AS level"
     )

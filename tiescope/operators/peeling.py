@@ -12,7 +12,6 @@ from tiescope.operators.components import connected_components
 from tiescope.plans.lookup import lookup_join
 from tiescope.plans.overlay import Overlay
 from tiescope.plans.scratch import materialize, store
-from tiescope.plans.sizes import size_bound
 
 # Chains are looked for after this many passes, and again whenever their number has doubled.
 _FIRST_CHAIN_PASS = 8
@@ -65,7 +64,7 @@ def _peel(graph: Graph, links: DataFrame, threshold: str) -> DataFrame:
     with Overlay(written.frame, ["id"]) as totals, graph.lookup.pinned(links, "id") as pinned:
         while written.metrics["leaving"]:
             leavers, staying = changed.where(short).select("id"), totals.frame.where(f"NOT {short}")
-            cut = graph.lookup.join(pinned, leavers, "id", "left_semi", size_bound(leavers, written.metrics["leaving"]))
+            cut = graph.lookup.join_pinned(pinned, leavers, "id", written.metrics["leaving"], "left_semi")
             losses = cut.groupBy(F.expr("nbr AS id")).agg(F.expr("sum(amount) AS lost"))
             lowered = staying.join(losses, "id").selectExpr("id", "degree", "total - lost AS total")
             expected = written.metrics["cut"]

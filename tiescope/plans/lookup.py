@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.plans.scratch import Stored, store
@@ -24,9 +24,12 @@ DETECTION_SHARE = 0.01
 MIN_SIGHTINGS = 4
 # A piece of a frequent key is at most about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# Up to this many keys are collected into a filter, so that a scan of pinned rows can skip the batches without them.
+MOST_LISTED_KEYS = 256
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _WIDEST_LOOP_ROW_BYTES = 64
+_PARTITION = "_partition"
 
 
 class Lookup:
@@ -62,7 +65,21 @@ class Lookup:
             joined = self._salted(rows, key).join(self._copied(table, key), [*on, salt], how)
         else:
             joined = rows.join(table, on, how)
-        return joined.drop(salt)
+        return joined.drop(salt, _PARTITION)
+
+    def join_pinned(self, rows: DataFrame, table: DataFrame, on: str, count: float, how: str = "inner") -> DataFrame:
+        """An inner or semi join of at most ``count`` rows of ``table`` onto rows ``pinned`` on a bigint column.
+
+        Pinned rows are sorted, and the cache knows the range of each batch. A few keys therefore
+        cost a batch each rather than a scan. ``table`` is then read twice, so it should be cheap.
+        """
+        if _PARTITION in rows.columns and count <= MOST_LISTED_KEYS:
+            keys = self._copied(table.select(on), [on]) if self._frequent.rows else table.select(on)
+            homes = keys.groupBy(on).agg(F.min(self._partition(keys.columns)), F.count("*")).collect()
+            # A frequent key is in several partitions, and is looked for in all.
+            tests = (f"{on} = {key}L" + f" AND {_PARTITION} = {home}" * (pieces == 1) for key, home, pieces in homes)
+            rows = rows.where(" OR ".join(tests) or "false")
+        return self.join(rows, table, on, how, size_bound(table, count))
 
     @contextmanager
     def pinned(self, rows: DataFrame, on: str | Sequence[str]) -> Iterator[DataFrame]:
@@ -76,7 +93,8 @@ class Lookup:
         layout = _names(on)
         if self._frequent.rows:
             rows, layout = self._salted(rows, layout), [*layout, _salt_name(layout)]
-        cached = rows.repartition(shuffle_partitions(self._spark), *layout).sortWithinPartitions(*layout).persist()
+        laid_out = rows.repartition(shuffle_partitions(self._spark), *layout).sortWithinPartitions(*layout)
+        cached = laid_out.withColumn(_PARTITION, self._partition(layout)).persist()
         try:
             cached.count()
             yield cached
@@ -96,6 +114,10 @@ class Lookup:
         pieces = seen.withColumn("_pieces", F.ceil(F.col("count") / piece).cast("int"))
         return store(pieces.where("_pieces > 1").drop("count"))
 
+    def _partition(self, layout: list[str]) -> Column:
+        """The number of the shuffle partition that these columns hash to."""
+        return F.pmod(F.hash(*layout), F.lit(shuffle_partitions(self._spark)))
+
     def _with_pieces(self, frame: DataFrame, key: list[str]) -> DataFrame:
         return frame.join(F.broadcast(self._frequent.frame.toDF(*key, "_pieces")), key, "left")
 
