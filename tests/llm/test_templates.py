@@ -62,7 +62,8 @@ def test_a_stored_template_serves_new_pages_that_markup_alone_gets_wrong(spark):
     rows = [(seed, "http://plain.test/", unmarked_page(seed, article(seed))) for seed in range(1, 21)]
     templates, new = deduce_templates(frame(spark, rows[1:], PAGES)), frame(spark, rows[:1], PAGES)
     assert extract_main_text(new, templates).first().text == "\n\n".join(article(1))
-    with_site_text = "\n\n".join([*article(1), "Tell a friend", prose(1, 9, "cc")])
+    links = [prose(seed, 4, "bb") for seed in (1, 2, 3)]
+    with_site_text = "\n\n".join([*article(1), "Tell a friend", prose(1, 9, "cc"), *links])
     assert extract_main_text(new.withColumn("url", F.lit("other")), templates).first().text == with_site_text
 
 
