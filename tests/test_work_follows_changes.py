@@ -60,6 +60,14 @@ def test_late_peeling_passes(spark, passes):
     assert_late_passes_are_small(passes)
 
 
+def test_late_truss_passes_next_to_a_hub(spark, passes):
+    # A path whose vertices are all tied to the hub and to one more vertex comes apart from both ends.
+    path = range(-8, -2)
+    arcs = [*RING, *networks.path(path), *networks.star(-2, path), *networks.star(-1, [*path, *range(STABLE)])]
+    assert by_key(tiescope.k_truss(graph_of(spark, arcs), 4), 2) == naive.truss(arcs, 4)
+    assert_late_passes_are_small(passes)
+
+
 @pytest.mark.parametrize("hub_rows", [0, 100_000])
 def test_a_few_keys_read_a_small_part_of_pinned_rows(spark, no_broadcast, hub_rows):
     size, wanted = 300_000, [-1, 60_000, 77_777, 149_999, 10**12]

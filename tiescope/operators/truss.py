@@ -2,7 +2,8 @@
 
 Triangles are counted once and never stored. A tie with too little support is weak and goes. A pass
 looks for just the triangles that the latest weak ties were in, and lowers the support of their
-other sides.
+other sides. It starts from each weak tie's end with fewer neighbours, so a hub's ties are not
+gathered, and ties and supports stay where they are while only the pass's own rows are shuffled.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.graph import Graph
-from tiescope.operators.contacts import shared_contacts
+from tiescope.graph import Graph, both_ways, unordered_pairs
 from tiescope.operators.triangles import sides, sorted_corners, triangles
+from tiescope.plans.lookup import lookup_join
 from tiescope.plans.overlay import Overlay
 from tiescope.plans.scratch import Stored, scratch_scope, store
 
@@ -23,24 +24,34 @@ def k_truss(graph: Graph, k: int) -> DataFrame:
     """``src, dst, support``: the ties of the k-truss, with their number of triangles inside it."""
     if k < 3:
         raise ValueError("k must be at least 3")
-    too_low = f"support < {k - 2}"
-    counted = sides(sorted_corners(triangles(graph))).groupBy(*_TIE).agg(F.expr("count(*) AS support"))
-    written = store(counted, weak=f"count_if({too_low})")
-    weak = written.frame.where(too_low).select(*_TIE)
-    with Overlay(written.frame, _TIE) as support:
+    too_low, enough = f"support < {k - 2}", f"support >= {k - 2}"
+    # Corners come in order of degree, so each side starts at its ``near`` end, the one with fewer neighbours.
+    counted = sides(triangles(graph)).groupBy(*_TIE).agg(F.expr("count(*) AS support"))
+    written = store(unordered_pairs(counted, "src AS near", "support"), weak=f"count_if({too_low})")
+    changed, links = written.frame, both_ways(written.frame.select(*_TIE))
+    with Overlay(written.frame, _TIE) as support, graph.lookup.pinned(links, "id") as pinned:
         while weak_count := written.metrics["weak"]:
-            strong = support.frame.where(f"NOT {too_low}")
+            weak = changed.where(too_low)
+            probes = weak.selectExpr("near AS id", "if(near = src, dst, src) AS far")
+            wedges = graph.lookup.join_pinned(pinned, probes, "id", weak_count).where("nbr <> far")
             with scratch_scope() as scope:
-                lowered = strong.join(_losses(strong, Stored(weak, {"rows": weak_count})), _TIE)
-                changed = lowered.selectExpr(*_TIE, "support - lost AS support")
+                standing = store(support.frame.where(enough).join(_other_sides(wedges), _TIE).unionByName(weak))
+                hit = standing.frame.where(enough).join(_losses(wedges, standing), _TIE)
+                lowered = hit.selectExpr(*_TIE, "near", "support - lost AS support")
                 tally = {"weak": f"count_if(_fresh AND {too_low})"}
-                written = scope.keep(support.update(changed, 2 * (k - 3) * weak_count, f"NOT {too_low}", **tally))
-            weak = support.fresh.where(too_low).select(*_TIE)
-        return support.frame.where(f"NOT {too_low}")
+                written = scope.keep(support.update(lowered, 2 * (k - 3) * weak_count, enough, **tally))
+            changed = support.fresh
+        return support.frame.where(enough).drop("near")
 
 
-def _losses(strong: DataFrame, weak: Stored) -> DataFrame:
-    """``src, dst, lost``: how many of a tie's remaining triangles have a weak side."""
-    found = shared_contacts(strong.select(*_TIE).union(weak.frame), weak)
-    broken = sorted_corners(found.selectExpr("src AS a", "dst AS b", "contact AS c")).distinct()
-    return sides(broken).groupBy(*_TIE).agg(F.expr("count(*) AS lost"))
+def _other_sides(wedges: DataFrame) -> DataFrame:
+    """``src, dst``: the ties that would make a triangle of each weak tie ``id, far`` and its ``nbr``."""
+    return unordered_pairs(wedges.selectExpr("stack(2, id, far) AS src", "nbr AS dst")).distinct()
+
+
+def _losses(wedges: DataFrame, standing: Stored) -> DataFrame:
+    """``src, dst, lost``: the triangles that each tie loses. A wedge is one if its other sides are ``standing``."""
+    links = both_ways(standing.frame.select(*_TIE))
+    closed = lookup_join(wedges, links.toDF("far", "nbr"), ["far", "nbr"], "left_semi", size=2 * standing.size)
+    broken = closed.join(links, ["id", "nbr"], "left_semi").selectExpr("id AS a", "far AS b", "nbr AS c")
+    return sides(sorted_corners(broken).distinct()).groupBy(*_TIE).agg(F.expr("count(*) AS lost"))
