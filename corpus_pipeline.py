@@ -56,8 +56,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose text is in one of the languages that ``lang`` names somewhere in ``docs``."""
-    identified = languages.identify_languages(_wrapped(docs), languages.fit_language_filters(docs))
+    """The documents whose text is in one of the languages that ``lang`` names somewhere in ``docs``.
+
+    If it names none, no language can be told from another, and only texts without a letter go.
+    """
+    filters = languages.fit_language_filters(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = languages.identify_languages(_wrapped(docs), filters)
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
