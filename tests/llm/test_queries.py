@@ -74,6 +74,12 @@ def test_the_pipeline_keeps_what_the_reports_find_clean(spark, data_dir):
     assert clean.subtract(unwanted).subtract(kept).isEmpty()
 
 
+def test_a_corpus_that_names_no_language_loses_only_texts_without_letters(spark, tmp_path):
+    rows = [(number, text, None) for number, text in enumerate([prose(0, 50), "—é—", "12 + 3", "", None])]
+    documents = frame(spark, rows, "doc_id BIGINT, text STRING, lang STRING")
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, documents, str(tmp_path))) == rows[:2]
+
+
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tmp_path):
     item, texts = prose(900, 20), [prose(seed, 100) for seed in range(60)]
     # Made-up junk and a made-up foreign text, for the first two stages to reject.
