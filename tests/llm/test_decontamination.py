@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents_of, prose, words_of
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 from tiescope.llm.decontamination import contamination, contamination_in_index, drop_contaminated
 from tiescope.llm.phrase_index import build_index, search
 from tiescope.plans.scratch import materialize
@@ -55,6 +55,15 @@ def test_search_finds_what_a_scan_of_every_text_finds(spark, no_broadcast, windo
     ]
 
 
+def test_all_blocks_of_queries_share_one_shuffle_of_the_index(spark):
+    texts = [prose(seed, 30) for seed in range(4)]
+    index = materialize(build_index(documents_of(spark, texts)))
+    found = search(index, frame(spark, list(enumerate(texts)), BENCHMARK), block_bytes=1)
+    assert sorted(row[2:] for row in rows_of(found)) == [(number, number, 0, 30) for number in range(4)]
+    plan = plan_of(found).partition("== Initial Plan ==")[0]
+    assert (plan.count("FlatMapGroupsInArrow"), plan.count("- Exchange hashpartitioning(segment")) == (4, 1)
+
+
 def test_a_document_is_contaminated_from_one_hit_word_in_twenty(spark):
     item = prose(0, 15, "bb")
     benchmark = frame(spark, [(7, item), (7, item), (10, item.upper()[:-1].replace("Ö", "ö")), (None, "x")], BENCHMARK)

@@ -19,14 +19,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tiescope.llm.arrays import bounds_of, owners, ranges, slices_by_weight
 from tiescope.llm.texts import ALPHANUMERIC, declaration, releasing_memory, split_words, text_slices, whole_text
 from tiescope.plans.lookup import lookup_join
 from tiescope.plans.ordering import running_totals
+from tiescope.plans.scratch import store
 
 SEGMENT_BYTES = 4 * 1024 * 1024
 # Queries are searched in blocks of about this size. One block at a time is sent to the tasks.
@@ -72,14 +73,17 @@ def search(
     ``slop`` others between them in all, and contains no shorter match. Overlapping matches of one
     query row come as one run. Words are counted from 0 and ``stop`` is exclusive.
 
-    A query without words matches nothing, and repeated query rows count once.
+    A query without words matches nothing, and repeated query rows count once. The index is scanned
+    and shuffled once, however many blocks of ``block_bytes`` the queries fill.
     """
     if slop < 0 or (window is not None and window < 1):
         raise ValueError("slop must not be negative and window must be positive")
     items = queries.select(key, whole_text(text)).toDF("item_id", "text").distinct()
     keys = f"{declaration(index, 'doc_id')}, {declaration(items, 'item_id')}"
     schema = f"segment BIGINT, origin BIGINT, {keys}, start BIGINT, stop BIGINT"
-    found = [_search_block(index, _Windows.of(block, window), slop, schema) for block in _blocks(items, block_bytes)]
+    segments, share = _needed_rows(index, items), index.sparkSession.sparkContext.broadcast
+    blocks = (share(tuple(_Windows.of(block, window))) for block in _blocks(items, block_bytes))
+    found = [_search_block(segments, block, slop, schema) for block in blocks]
     return reduce(DataFrame.union, found) if found else index.sparkSession.createDataFrame([], schema)
 
 
@@ -152,14 +156,21 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield numbered.where(F.col("block") == number).toArrow()
 
 
-def _search_block(index: DataFrame, windows: _Windows, slop: int, schema: str) -> DataFrame:
-    spark = index.sparkSession
-    terms = spark.createDataFrame(pa.table({"term": windows.vocabulary}))
-    size = windows.vocabulary.nbytes + _ROW_OVERHEAD * len(windows.vocabulary)
-    postings = lookup_join(index.where("origin IS NULL"), terms, "term", "left_semi", size=size)
-    segments = postings.unionByName(index.where("origin IS NOT NULL")).groupBy("segment")
-    shared = spark.sparkContext.broadcast(tuple(windows))
-    return segments.applyInArrow(lambda segment: _search_segment(segment, _Windows(*shared.value), slop), schema)
+def _needed_rows(index: DataFrame, items: DataFrame) -> GroupedData:
+    """By segment, its documents and its lists for the terms that any query has."""
+    terms = store(items.select("text").mapInArrow(_list_terms, "term STRING").distinct())
+    postings = lookup_join(index.where("origin IS NULL"), terms.frame, "term", "left_semi", size=terms.size)
+    return postings.unionByName(index.where("origin IS NOT NULL")).groupBy("segment")
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            yield pa.record_batch({"term": split_words(batch["text"][rows], ALPHANUMERIC).encoded()[1]})
+
+
+def _search_block(segments: GroupedData, windows: Broadcast, slop: int, schema: str) -> DataFrame:
+    return segments.applyInArrow(lambda segment: _search_segment(segment, _Windows(*windows.value), slop), schema)
 
 
 def _search_segment(segment: pa.Table, windows: _Windows, slop: int) -> pa.Table:
