@@ -67,6 +67,35 @@ def test_a_stored_template_serves_new_pages_that_markup_alone_gets_wrong(spark):
     assert extract_main_text(new.withColumn("url", F.lit("other")), templates).first().text == with_site_text
 
 
+def wrong_pages(spark, cases):
+    """The numbers of the (source, blocks, templated) cases that come out otherwise when they share a host."""
+    rows = [(n, f"https://one.test/{n}", source) for n, (source, _, _) in enumerate(cases)]
+    found = by_key(extract_main_text(frame(spark, rows, PAGES)).drop("url"))
+    return [n for n, (_, blocks, templated) in enumerate(cases) if found[n] != ("\n\n".join(blocks), templated)]
+
+
+def test_a_layout_on_one_page_in_a_hundred_gets_its_template(spark):
+    cases = [(unmarked_page(seed, article(seed)), article(seed), True) for seed in range(1, 21)]
+    cases += [(marked_page(seed, article(seed)), article(seed), True) for seed in range(21, 2001)]
+    assert len(wrong_pages(spark, cases)) == 0
+
+
+def test_many_equal_layouts_in_one_frame_each_get_their_template(spark, no_broadcast):
+    cases = []
+    for seed in range(1, 221):
+        own = unmarked_page(seed, article(seed)).replace('<div class="c">', '<nav>Home</nav><div class="c">')
+        cases.append((own.replace('class="', f'class="x{seed % 11}'), article(seed), True))
+    assert len(wrong_pages(spark, cases)) == 0
+
+
+def test_the_copies_of_a_page_with_a_layout_of_its_own_are_no_template(spark):
+    cases = [(marked_page(seed, article(seed)), article(seed), True) for seed in range(1, 201)]
+    blocks = article(500, 1)
+    about = "<section><h1>{}</h1><p>{}</p></section>".format(*blocks)
+    cases += [(f'{about}<div class="z">{prose(seed, 4, "bb")}</div>', blocks, False) for seed in range(12)]
+    assert len(wrong_pages(spark, cases)) == 0
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",

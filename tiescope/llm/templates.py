@@ -2,7 +2,7 @@
 
 Templates are deduced from equivalence classes (Arasu and Garcia-Molina, 2003):
 
-1. A token's occurrence vector counts it in every page of its host. Frequent tokens with the same
+1. A token's occurrence vector counts it in every page of its host. Recurring tokens with the same
    vector form a class, since one piece of the template must have written them all.
 2. A class is valid if its tokens keep one order, and its occurrences nest with those of the others.
    The valid classes are the template, and the gaps between their tokens are its slots.
@@ -10,7 +10,7 @@ Templates are deduced from equivalence classes (Arasu and Garcia-Molina, 2003):
    each page votes for the template's box that holds most of its own text, near its headline.
 4. A page's main text is what stands in the slots of that box.
 
-Each step is an aggregation by host and token or a map over pages. No task needs all pages of a host.
+Each step is an aggregation or join by host and token, or a map over pages. No task needs all pages of a host.
 """
 
 from __future__ import annotations
@@ -46,25 +46,24 @@ _SIGHTINGS = "host STRING, token BIGINT, text BIGINT, chars BIGINT, links BIGINT
 _NUMBERS = pa.list_(pa.int64())
 
 
-def deduce_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.1, url: str = "url", html: str = "html"
-) -> Stored:
+def deduce_templates(pages: DataFrame, min_pages: int = 3, url: str = "url", html: str = "html") -> Stored:
     """One row for each ``host`` that has a template.
 
     ``template`` lists its classes one after another, and ``sizes`` and ``pages`` give each class's
     number of tokens and of pages. ``bodies`` are the boxes that hold articles, best first, and
     ``menus`` and ``stale`` the slots of links and of rotating messages.
 
-    A class must be on ``min_pages`` pages and on ``min_share`` of the host's, so a template is at
-    most ``1 / min_share`` times as long as an average page. Identical pages count once.
+    A class must be on ``min_pages`` pages, however large the host, so a template holds all of the
+    host's layouts. Identical pages count once, and what only the copies of one article share is no
+    template, unless the host has no other page.
     """
     sources = pages.select(url_host(url).alias("host"), whole_text(html).alias("html")).where("host <> ''")
-    outlines = store(sources.mapInArrow(_outline_pages, _OUTLINES).distinct())
+    distinct = sources.mapInArrow(_outline_pages, f"{_OUTLINES}, article BIGINT").distinct()
+    outlines = store(distinct.withColumn("page", F.monotonically_increasing_id()))
     by_host = Lookup(outlines.frame.select("host"))
 
-    candidates = store(_equivalence_classes(outlines.frame, min_pages, min_share))
-    checked = by_host.join(outlines.frame, candidates.frame, "host", size=candidates.size)
-    orders = checked.drop("chars", "links", "boxes", "headline").mapInArrow(
+    candidates = store(_equivalence_classes(outlines.frame, min_pages))
+    orders = _candidates_by_page(outlines.frame, candidates).mapInArrow(
         _check_classes, "host STRING, members ARRAY<BIGINT>, pages BIGINT, seen BIGINT"
     )
     valid = orders.groupBy("host", "members", "pages").agg(F.sum("seen").alias("seen"))
@@ -78,7 +77,7 @@ def deduce_templates(
         )
     )
 
-    filled = by_host.join(outlines.frame, classes.frame, "host", size=classes.size)
+    filled = by_host.join(outlines.frame.drop("article", "page"), classes.frame, "host", size=classes.size)
     templates = store(classes.frame.join(_slot_kinds(filled.mapInArrow(_sight_slots, _SIGHTINGS)), "host", "left"))
     for table in (outlines, candidates, classes):
         table.discard()
@@ -90,8 +89,8 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id, url, text, templated``: each page's article, as blocks of text with blank lines between them.
 
-    Templates are deduced from ``pages`` unless given. A page whose host has none, or whose URL is
-    null, is judged by its own markup and text alone, and ``templated`` is then false. Null or empty
+    Templates are deduced from ``pages`` unless given. A page that holds no part of one, or whose URL
+    is null, is judged by its own markup and text alone, and ``templated`` is then false. Null or empty
     HTML gives empty text. Every row gets a result, repeated or not, and no other column is read.
     Of equally good boxes the first wins.
     """
@@ -101,27 +100,41 @@ def extract_main_text(
     return lookup_join(rows, templates.frame, "host", "left", size=templates.size).mapInArrow(_extract_pages, schema)
 
 
-def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per host, the frequent tokens that share their vector: ``members``, with their ``vectors`` and ``supports``.
+def _equivalence_classes(outlines: DataFrame, min_pages: int) -> DataFrame:
+    """``host, token, vector, support`` for the recurring tokens that share their vector with another.
 
     A vector is stood in for by sums of page hashes, one term per occurrence. Those add up in any
     order, so tokens are counted before the shuffle.
     """
-    hashed = outlines.selectExpr("host", "tokens", "hash(tokens) AS one", "shiftright(xxhash64(tokens), 32) AS other")
+    hashed = outlines.selectExpr(
+        "host", "article", "tokens", "hash(tokens) AS one", "shiftright(xxhash64(tokens), 32) AS other"
+    )
     # The distinct tokens follow the page's own, to count pages in the same pass.
     occurrences = hashed.selectExpr(
         "* EXCEPT (tokens)", "size(tokens) AS length", "posexplode(tokens || array_distinct(tokens)) AS (place, token)"
     )
     tokens = occurrences.groupBy("host", "token").agg(
-        F.expr("xxhash64(sum(one), sum(other)) AS vector"), F.expr("count_if(place >= length) AS support")
+        F.expr("xxhash64(sum(one), sum(other)) AS vector"),
+        F.expr("count_if(place >= length) AS support"),
+        F.expr("min(article) < max(article) AS shared"),
     )
     sizes = store(outlines.groupBy("host").count().where(F.col("count") >= min_pages))
     sized = lookup_join(store(tokens.where(F.col("support") >= min_pages)).frame, sizes.frame, "host", size=sizes.size)
-    frequent = sized.where(F.col("support") >= min_share * F.col("count"))
-    classes = frequent.groupBy("host", "vector", "support").agg(F.collect_list("token").alias("tokens"))
-    members = classes.where("size(tokens) > 1").selectExpr("host", "vector", "support", "explode(tokens) AS token")
-    listed = members.groupBy("host").agg(F.expr("collect_list(struct(token, vector, support)) AS list"))
-    return listed.selectExpr("host", "list.token AS members", "list.vector AS vectors", "list.support AS supports")
+    recurring = store(sized.where("shared OR support = count").select("host", "token", "vector", "support"))
+    classes = recurring.frame.groupBy("host", "vector", "support").count().where("count > 1").drop("count")
+    return lookup_join(recurring.frame, classes, classes.columns, "left_semi", size=recurring.size)
+
+
+def _candidates_by_page(outlines: DataFrame, candidates: Stored) -> DataFrame:
+    """Per page, its ``tokens`` that are in a class, in order, with their ``vectors`` and ``supports``.
+
+    Candidates grow with the text that a host repeats, so a page is given only those that it holds.
+    """
+    occurrences = outlines.selectExpr("host", "page", "posexplode(tokens) AS (place, token)")
+    found = lookup_join(occurrences, candidates.frame, ["host", "token"], size=candidates.size)
+    in_order = F.expr("sort_array(collect_list(struct(place, token, vector, support))) AS list")
+    listed = found.groupBy("page", "host").agg(in_order)
+    return listed.selectExpr("host", "list.token AS tokens", "list.vector AS vectors", "list.support AS supports")
 
 
 def _slot_kinds(sightings: DataFrame) -> DataFrame:
@@ -169,6 +182,9 @@ class _Template(NamedTuple):
         return cls(_places(classes), bodies or [], frozenset(menus or ()), frozenset(stale or ()))
 
 
+_NO_TEMPLATE = _Template({}, [], frozenset(), frozenset())
+
+
 def _places(classes: Iterable[tuple[list[int], int]]) -> dict[int, _Place]:
     return {
         token: _Place(before, token == order[-1], pages)
@@ -224,29 +240,45 @@ def _outline(page: Page) -> _Outline:
     return _Outline(page.tokens, chars, links, boxes, page.headline_place)
 
 
+def _article_key(template: _Template, outline: _Outline) -> int:
+    """What the copies of an article share: its headline and the longest text in its box.
+
+    With neither a headline nor a template, that box may as well be a long notice, so all text counts.
+    """
+    tokens, chars, links, boxes, headline = outline
+    places, weights = [place for place, size in enumerate(chars) if size], _box_weights(template, outline)
+    if weights and (headline or template.places):
+        box = max(weights, key=weights.get)
+        own = (place for place in places if boxes[place] == box and tokens[place] not in template.places)
+        places = [headline, max(own, key=lambda place: chars[place] - links[place])]
+    return hash(tuple(tokens[place] for place in places))
+
+
 def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
-        rows = [(page["host"], *_outline(Page(page["html"]))) for page in batch.to_pylist()]
+        outlines = ((page["host"], _outline(Page(page["html"]))) for page in batch.to_pylist())
+        rows = [(host, *outline, _article_key(_NO_TEMPLATE, outline)) for host, outline in outlines]
         lists = dict.fromkeys(["tokens", "chars", "links", "boxes"], _NUMBERS)
-        yield _as_batch(rows, host=pa.string(), **lists, headline=pa.int64())
+        yield _as_batch(rows, host=pa.string(), **lists, headline=pa.int64(), article=pa.int64())
 
 
 def _check_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the pages on which each class is valid, by the order of its tokens there."""
-
-    def decode(members: list[int], vectors: list[int], supports: list[int]) -> dict[int, tuple[int, int]]:
-        return dict(zip(members, zip(vectors, supports)))
-
     for batch in _small_batches(batches):
         seen = Counter()
-        for host, classes, tokens in _pages_with(batch, ["tokens"], decode):
+        for cells in zip(*batch.columns):
+            host, tokens, vectors, supports = map(_value, cells)
+            classes = dict(zip(tokens, zip(vectors, supports)))
             seen.update((host, tuple(order), pages) for order, pages in _valid_classes(tokens, classes))
         rows = [(*found, count) for found, count in seen.items()]
         yield _as_batch(rows, host=pa.string(), members=_NUMBERS, pages=pa.int64(), seen=pa.int64())
 
 
 def _valid_classes(tokens: list[int], classes: dict[int, tuple[int, int]]) -> list[tuple[list[int], int]]:
-    """The classes that repeat one order on this page and nest. Where two cross, the more frequent or larger stays."""
+    """The classes that repeat one order on this page and nest. Where two cross, the more frequent or larger stays.
+
+    The other stays too if it falls into parts that all nest, like a layout that fills several slots of a frame.
+    """
     tokens, occurrences = [token for token in tokens if token in classes], defaultdict(list)
     for token in tokens:
         occurrences[classes[token]].append(token)
@@ -261,6 +293,14 @@ def _valid_classes(tokens: list[int], classes: dict[int, tuple[int, int]]) -> li
     for candidate in sorted(ordered, key=lambda found: (-found[1], -len(found[0]), found[0])):
         if _nest(tokens, _places([*valid, candidate]))[1]:
             valid.append(candidate)
+            continue
+        order, pages = candidate
+        slots, parts = dict(zip(tokens, _nest(tokens, _places(valid))[0])), defaultdict(list)
+        for token in order:
+            parts[slots[token]].append(token)
+        split = [(part, pages) for part in parts.values()]
+        if min(map(len, parts.values())) > 1 and _nest(tokens, _places(valid + split))[1]:
+            valid += split
     return valid
 
 
@@ -299,8 +339,13 @@ def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for whole in batches:
         for batch in (whole[rows] for rows in text_slices(whole["html"])):
             pages = _pages_with(batch.drop_columns(["page_id", "url"]), ["html"], _Template.of)
-            texts = [_main_text(Page(source), template) for _, template, source in pages]
-            columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), batch["template"].is_valid()]
+            texts, templated = [], []
+            for _, template, source in pages:
+                page = Page(source)
+                # The first and last token are the same on every page.
+                templated.append(not template.places.keys().isdisjoint(page.tokens[1:-1]))
+                texts.append(_main_text(page, template if templated[-1] else _NO_TEMPLATE))
+            columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(templated, pa.bool_())]
             yield pa.record_batch(columns, ["page_id", "url", "text", "templated"])
 
 
@@ -309,7 +354,7 @@ def _main_text(page: Page, template: _Template) -> str:
     outline = _outline(page)
     weights = _box_weights(template, outline)
     if not weights and not template.bodies:
-        template = _Template.of([], [], [])
+        template = _NO_TEMPLATE
         weights = _box_weights(template, outline)
     body = _body(page, template, weights)
     first, last = _article_span(page, template, weights, body)
