@@ -96,6 +96,26 @@ def test_the_copies_of_a_page_with_a_layout_of_its_own_are_no_template(spark):
     assert len(wrong_pages(spark, cases)) == 0
 
 
+def classed_page(seed, blocks):
+    """The lead, the other paragraphs and a rotating message differ only in their class."""
+    paragraphs = "".join(f'<p class="para">{block}</p>' for block in blocks[2:])
+    return (
+        f'<div class="a">{prose(seed, 8, "bb")}</div><div class="b"><h1>{blocks[0]}</h1>'
+        f'<p class="lead">{blocks[1]}</p>{paragraphs}<p class="c">{prose(seed % 3, 9, "cc")}</p></div>'
+    )
+
+
+@pytest.mark.parametrize("seeds", [[*range(25)] * 4, [*range(20), *[7] * 180]], ids=["four-of-each", "one-large-group"])
+def test_copies_do_not_make_classed_paragraphs_stale(spark, seeds):
+    articles = [[prose(seed, 5), prose(9000 + seed, 15), *article(seed, 2)[1:]] for seed in seeds]
+    assert len(wrong_pages(spark, [(classed_page(n, blocks), blocks, True) for n, blocks in enumerate(articles)])) == 0
+
+
+def test_a_body_that_is_reprinted_under_other_headlines_is_not_stale(spark):
+    articles = [[prose(seed, 5), prose(9000 + seed, 15), *article(seed % 5, 2)[1:]] for seed in range(60)]
+    assert len(wrong_pages(spark, [(classed_page(n, blocks), blocks, True) for n, blocks in enumerate(articles)])) == 0
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",

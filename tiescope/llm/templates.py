@@ -33,7 +33,7 @@ from tiescope.plans.scratch import Stored, store
 _VALID_SHARE = 0.9
 # Fixed text that looks like the article's own paragraphs needs this many pages to count as template.
 _SURE_PAGES = 10
-# A slot holds rotating messages if fewer than this share of its texts differ.
+# A slot holds rotating messages if fewer than this share of its texts differ, each counted once per article.
 _STALE_SHARE = 0.3
 # A box that begins within this many characters of the headline counts this many times, to outweigh long threads.
 _LEAD_CHARS, _LEAD_WEIGHT = 300, 4
@@ -42,7 +42,9 @@ _PAGES_AT_ONCE = 256
 _OUTLINES = (
     "host STRING, tokens ARRAY<BIGINT>, chars ARRAY<BIGINT>, links ARRAY<BIGINT>, boxes ARRAY<BIGINT>, headline BIGINT"
 )
-_SIGHTINGS = "host STRING, token BIGINT, text BIGINT, chars BIGINT, links BIGINT, vote BIGINT"
+_SIGHTINGS = (
+    "host STRING, article BIGINT, token BIGINT, text BIGINT, chars BIGINT, links BIGINT, main BIGINT, vote BIGINT"
+)
 _NUMBERS = pa.list_(pa.int64())
 
 
@@ -138,9 +140,15 @@ def _candidates_by_page(outlines: DataFrame, candidates: Stored) -> DataFrame:
 
 
 def _slot_kinds(sightings: DataFrame) -> DataFrame:
-    """Per host, the template tokens that open ``bodies``, ``menus`` and ``stale`` slots."""
-    stale = f"count(text) >= {_SURE_PAGES} AND approx_count_distinct(text) < {_STALE_SHARE} * count(text)"
-    tokens = sightings.groupBy("host", "token").agg(
+    """Per host, the template tokens that open ``bodies``, ``menus`` and ``stale`` slots.
+
+    The copies of an article count once. A slot that mostly holds the bulk of an article is never stale.
+    """
+    once = sightings.groupBy("host", "token", "text", "article").agg(
+        *(F.avg(name).alias(name) for name in ("chars", "links", "main", "vote"))
+    )
+    stale = f"count(text) >= {_SURE_PAGES} AND count(DISTINCT text) < {_STALE_SHARE} * count(text) AND avg(main) <= 0.5"
+    tokens = once.groupBy("host", "token").agg(
         F.expr("avg(vote) AS votes"), F.expr("2 * sum(links) > sum(chars) AS is_menu"), F.expr(f"{stale} AS is_stale")
     )
     return tokens.groupBy("host").agg(
@@ -319,19 +327,27 @@ def _box_weights(template: _Template, outline: _Outline) -> dict[int, int]:
 
 
 def _sight_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text in a slot, and a vote for or against each template box that has text."""
+    """A row for each text in a slot, and a vote for or against each template box that has text.
+
+    ``main`` marks the slot that holds most of the text in the box that the page votes for.
+    """
     for batch in _small_batches(batches):
         rows = []
-        for host, template, *outline in _pages_with(batch, list(_Outline._fields), _Template.of):
-            tokens, chars, links, *_ = outline
-            for slot, token, size, linked in zip(_nest(tokens, template.places)[0], tokens, chars, links):
+        for host, template, *fields in _pages_with(batch, list(_Outline._fields), _Template.of):
+            outline = _Outline(*fields)
+            tokens, chars, links, boxes, _ = outline
+            article, weights = _article_key(template, outline), _box_weights(template, outline)
+            winner, texts, sizes = max(weights, key=weights.get, default=None), [], Counter()
+            for slot, token, size, linked, box in zip(_nest(tokens, template.places)[0], tokens, chars, links, boxes):
                 if size and slot is not None and token not in template.places:
-                    rows.append((host, slot, token, size, linked, None))
-            if weights := _box_weights(template, _Outline(*outline)):
-                winner = tokens[max(weights, key=weights.get)]
-                boxes = {tokens[box] for box in weights} & template.places.keys()
-                rows += [(host, box, None, 0, 0, int(box == winner)) for box in boxes]
-        numbers = dict.fromkeys(["token", "text", "chars", "links", "vote"], pa.int64())
+                    texts.append((slot, token, size, linked))
+                    if box == winner:
+                        sizes[slot] += size - linked
+            main = max(sizes, key=sizes.get, default=None)
+            rows += [(host, article, slot, *text, int(slot == main), None) for slot, *text in texts]
+            roles = {tokens[box] for box in weights} & template.places.keys()
+            rows += [(host, article, role, None, 0, 0, None, int(role == tokens[winner])) for role in roles]
+        numbers = dict.fromkeys(["article", "token", "text", "chars", "links", "main", "vote"], pa.int64())
         yield _as_batch(rows, host=pa.string(), **numbers)
 
 
