@@ -80,6 +80,31 @@ def test_every_sequence_has_the_mixture_until_a_source_runs_out(spark, no_broadc
     assert sorted(pack(frame(spark, rows[::-1], SOURCED).repartition(5), 1, 100, mixture).collect()) == sorted(pieces)
 
 
+def test_each_of_a_hundred_sources_has_its_share_of_every_sequence(spark, no_broadcast):
+    sources = [None, *(f"site{number}" for number in range(99))]
+    rows = [(seed, prose(seed, 40 + seed % 100), sources[seed % 100]) for seed in range(200)]
+    pieces, sent, totals = pack(frame(spark, rows, SOURCED), end_id=1).collect(), Counter(), Counter()
+    for piece in pieces:
+        sent[piece.sequence_id, piece.source] += piece.length
+        totals[piece.source] += piece.length
+    shares = {source: 2048 * totals[source] / totals.total() for source in sources}
+    assert max(abs(sent[n, source] - shares[source]) for n in range(totals.total() // 2048) for source in sources) < 2
+    spans = sorted((2048 * piece.sequence_id + piece.offset, piece.length) for piece in pieces)
+    assert [start for start, _ in spans] == [0, *(start + length for start, length in spans[:-1])]
+    packed = Counter()
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert piece.start == packed[piece.doc_id]
+        packed[piece.doc_id] += piece.length
+    assert len(packed) == len(rows) and packed == {piece.doc_id: piece.doc_tokens for piece in pieces}
+
+
+def test_a_pool_of_trillions_of_tokens_is_divided_exactly():
+    pool = [10**12 + 7, 3 * 10**11 + 1, 10**9 + 9, 5, 1]
+    schedule, members = RoundRobin([Queue(None, sum(pool), 1)], 2048, pool), np.arange(len(pool))
+    sent, sending, offsets = schedule.turns(0, np.full(len(pool), sum(pool) // 2048), members)
+    assert (sent + sending).tolist() == pool and offsets.tolist() == (np.cumsum(sending) - sending).tolist()
+
+
 def test_repeated_rows_and_null_keys_are_all_packed(spark):
     rows = [(1, "one two", "web")] * 3 + [(None, None, None)] * 2
     pieces = pack(frame(spark, rows, SOURCED), end_id=70_000, window=64)

@@ -11,7 +11,7 @@ them. Texts are encoded once and their ids are shuffled once, into queue order.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -53,17 +53,23 @@ class RoundRobin:
 
     Queues take their turns in the order in which they will run dry. Each is credited its share of
     the room that is left, so whatever a dry queue cannot use goes to the others by their weights.
+
+    ``pool`` lists the tokens of the sources that make up the queue ``None``. Its turn is divided
+    among these *members* by a second round-robin, in proportion to their tokens.
     """
 
-    def __init__(self, queues: list[Queue], window: int):
+    def __init__(self, queues: list[Queue], window: int, pool: Sequence[int] = ()):
+        self.pool_bounds = bounds_of(pool)
         self.queues = sorted(queues, key=lambda queue: (Fraction(queue.tokens, queue.weight), -queue.weight))
         self.window = window
         self.tokens = sum(queue.tokens for queue in queues)
         if self.tokens * sum(queue.weight for queue in queues) >= 1 << 63:
             raise ValueError("too many tokens for 64-bit deficits; pack the corpus in parts")
 
-    def turns(self, number: int, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For queue ``number`` in each of ``sequences``: its tokens sent before, those sent now, and their offset."""
+    def turns(
+        self, number: int, sequences: np.ndarray, members: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For queue ``number``, or its ``members``, in ``sequences``: the tokens sent before, now, and their offset."""
         earlier_room = np.minimum(sequences * self.window, self.tokens)
         room = full_room = np.minimum(self.tokens - earlier_room, self.window)
         for turn in range(number + 1):
@@ -72,16 +78,29 @@ class RoundRobin:
             earlier_room = earlier_room - sent
             sending, _ = self._serve(turn, room, sent, deficit, passed_on=earlier_room)
             room = room - sending
-        return sent, sending, offset
+        return (sent, sending, offset) if members is None else self._divide(members, sent, sending, offset)
 
-    def sequences_of(self, number: int, positions: np.ndarray) -> np.ndarray:
-        """The sequences in which queue ``number`` sends the tokens at ``positions``."""
+    def sequences_of(self, number: int, positions: np.ndarray, members: np.ndarray | None = None) -> np.ndarray:
+        """The sequences in which queue ``number``, or its ``members``, send their tokens at ``positions``."""
         found = np.zeros_like(positions)
         for bit in reversed(range((self.tokens // self.window).bit_length())):
             later = found + (1 << bit)
-            found = np.where(self.turns(number, later)[0] <= positions, later, found)
+            found = np.where(self.turns(number, later, members)[0] <= positions, later, found)
         return found
 
+    def _divide(self, members: np.ndarray, sent, sending, offset) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The members' parts of the pool's turns. The halves of the pool take turns, then their halves, and so on."""
+        bounds, low, high = self.pool_bounds, 0, len(self.pool_bounds) - 1
+        for _ in range((high - 1).bit_length()):
+            middle = (low + high + 1) // 2
+            part, whole = bounds[middle] - bounds[low], bounds[high] - bounds[low]
+            before = _credited(sent, part, whole)
+            now, first = _credited(sent + sending, part, whole) - before, members < middle
+            sent, sending = np.where(first, before, sent - before), np.where(first, now, sending - now)
+            offset = np.where(first, offset, offset + now)
+            low, high = np.where(first, low, middle), np.where(first, middle, high)
+        return sent, sending, offset
+
     def _serve(self, turn: int, room: np.ndarray, sent, deficit, passed_on) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that a queue sends into ``room``, and its new deficit.
 
@@ -116,7 +135,8 @@ def pack(
     ``mixture`` gives the sources' relative token shares, by default those in the corpus. A source
     keeps its share until it runs out. Null and unnamed sources share one queue, whose weight is
     ``mixture[None]`` or else next to nothing. Without a mixture, the ``max_queues`` largest sources
-    have their own queues and the rest share one. Each queue is in an order that ``seed`` shuffles.
+    take a turn each and the rest divide one, so that every source keeps its share however many
+    there are. Each queue is in an order that ``seed`` shuffles.
 
     Null text is empty. Repeated rows and null or repeated keys are each packed as a document. The
     result does not depend on how the input is partitioned, and is empty for no input.
@@ -134,8 +154,9 @@ def pack(
             encode, f"{names}, draw BIGINT, copy BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
         )
     )
-    schedule = RoundRobin(_queues(chunks, mixture, max_queues), window)
-    return _line_up(chunks, schedule).mapInArrow(partial(_cut_pieces, schedule=schedule), f"{names}, {_PIECES}")
+    queues, pool = _queues(chunks, mixture, max_queues)
+    schedule = RoundRobin(queues, window, list(pool.values()))
+    return _line_up(chunks, schedule, pool).mapInArrow(partial(_cut_pieces, schedule=schedule), f"{names}, {_PIECES}")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -154,32 +175,54 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _queues(chunks: DataFrame, mixture: Mapping[str | None, float] | None, max_queues: int) -> list[Queue]:
-    """The non-empty queues. No more rows are collected than there can be queues."""
+def _credited(room: np.ndarray, part, whole) -> np.ndarray:
+    """``room * part // whole``. The product may pass 64 bits, so an estimate is mended by its remainder, which fits."""
+    estimate = (room * (part / whole)).astype(np.int64)
+    return estimate + (room * part - estimate * whole) // whole
+
+
+def _queues(
+    chunks: DataFrame, mixture: Mapping[str | None, float] | None, max_queues: int
+) -> tuple[list[Queue], dict[str | None, int]]:
+    """The non-empty queues, and the tokens of the sources that divide the queue ``None``, the null source first."""
     totals = store(chunks.groupBy("source").agg(F.sum("length").alias("tokens")), tokens="sum(tokens)")
     named = totals.frame.where(F.col("source").isin(list(mixture)) if mixture else F.col("source").isNotNull())
     tokens = dict(named.orderBy(F.desc("tokens"), "source").take(len(mixture) if mixture else max_queues))
-    totals.discard()
+    pool = {}
     if others := (totals.metrics["tokens"] or 0) - sum(tokens.values()):
+        if not mixture and totals.rows > len(tokens) + 1:
+            ordered = totals.frame.orderBy(F.col("source").isNotNull(), F.desc("tokens"), "source")
+            pool = {source: count for source, count in ordered.collect() if source not in tokens}
         tokens[None] = others
+    totals.discard()
     shares = {source: mixture.get(source, 0) for source in tokens} if mixture else tokens
     scale = _WEIGHT_SCALE / (sum(shares.values()) or 1)
-    return [Queue(source, tokens[source], max(round(share * scale), 1)) for source, share in shares.items()]
+    return [Queue(source, tokens[source], max(round(share * scale), 1)) for source, share in shares.items()], pool
 
 
-def _line_up(chunks: DataFrame, schedule: RoundRobin) -> DataFrame:
+def _line_up(chunks: DataFrame, schedule: RoundRobin, pool: Mapping[str | None, int]) -> DataFrame:
     """Add each chunk's ``queue`` and the ``position`` of its first id there.
 
     A queue is cut by ``draw`` into stretches, the more the longer it is, so a dominant source is
-    spread over many tasks. The stretches' offsets are summed from the lengths alone.
+    spread over many tasks. The stretches' offsets are summed from the lengths alone. The sources
+    of the ``pool`` follow one another in their queue, each in stretches of its own.
     """
     sources = [queue.source for queue in schedule.queues]
     slots = _STRETCHES_PER_PARTITION * shuffle_partitions(chunks.sparkSession)
     stretches = [-(-queue.tokens * slots // schedule.tokens) for queue in schedule.queues]
     place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     number = F.when(place > 0, place - 1).otherwise(sources.index(None) if None in sources else None).cast("int")
-    within_queue = F.shiftright(F.shiftrightunsigned("draw", 32) * _by_queue(stretches), 32)
-    placed = chunks.withColumn("queue", number).withColumn("stretch", _by_queue(bounds_of(stretches)) + within_queue)
+    placed, first, count = chunks.withColumn("queue", number), F.lit(0), _by_queue(stretches)
+    if pool:
+        counts = [-(-tokens * slots // schedule.tokens) for tokens in pool.values()]
+        members = pa.table({"source": list(pool), "first": bounds_of(counts)[:-1], "stretches": counts})
+        members = store(chunks.sparkSession.createDataFrame(members))
+        placed = lookup_join(placed, members.frame, "source", "left", size=members.size)
+        first = F.coalesce("first", first)
+        count = F.when(F.col("source").isNull(), counts[0]).otherwise(F.coalesce("stretches", count))
+        stretches[sources.index(None)] = sum(counts)
+    within_queue = first + F.shiftright(F.shiftrightunsigned("draw", 32) * count, 32)
+    placed = placed.withColumn("stretch", _by_queue(bounds_of(stretches)) + within_queue).drop("first", "stretches")
     placed = _split_repeats(placed, schedule.tokens / slots)
     lengths = store(placed.groupBy("stretch").agg(F.sum("length").alias("length")))
     bases = running_totals(lengths.frame, F.col("stretch"), end="length").selectExpr("stretch", "end - length AS base")
@@ -240,11 +283,14 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], schedule: RoundRobin) -> Iter
 
 
 def _cut_at_turns(chunks: pa.RecordBatch, number: int, schedule: RoundRobin) -> pa.RecordBatch:
-    """Cut chunks of one queue wherever its turn in a sequence ends."""
-    positions, lengths = chunks["position"].to_numpy(), chunks["length"].to_numpy()
-    first, last = schedule.sequences_of(number, np.stack([positions, positions + lengths - 1]))
+    """Cut chunks of one queue wherever their source's turn in a sequence ends."""
+    positions, lengths, members = chunks["position"].to_numpy(), chunks["length"].to_numpy(), None
+    if schedule.queues[number].source is None and len(schedule.pool_bounds) > 1:
+        members = np.searchsorted(schedule.pool_bounds, positions, "right") - 1
+        positions = positions - schedule.pool_bounds[members]
+    first, last = schedule.sequences_of(number, np.stack([positions, positions + lengths - 1]), members)
     rows, sequences = owners(last - first + 1), ranges(first, last - first + 1)
-    sent, sending, offsets = schedule.turns(number, sequences)
+    sent, sending, offsets = schedule.turns(number, sequences, None if members is None else members[rows])
     rows, sequences, sent, sending, offsets = np.stack([rows, sequences, sent, sending, offsets])[:, sending > 0]
     begins, ends = np.maximum(sent, positions[rows]), np.minimum(sent + sending, (positions + lengths)[rows])
     stored = flat_bytes(chunks["ids"])[0]
