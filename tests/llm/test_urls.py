@@ -60,6 +60,17 @@ def test_ratios_match_a_plain_model_and_separate_new_urls(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(judged))
 
 
+def test_a_rare_pattern_keeps_its_long_contexts_in_a_large_crawl(spark):
+    crawl = {f"{url}/{'page/' * 400}": good for url, good in labelled_urls(0, 600).items()}
+    crawl |= {f"https://qjz-vfq.test/{number}": False for number in range(4)}
+    examples, url = frame(spark, crawl.items(), EXAMPLES), "https://qjz-vfq.test/9"
+    judged = filter_urls(frame(spark, [(url, False)], EXAMPLES), [], fit_url_model(examples))
+    trained = examples.where("pmod(xxhash64(url), 5) <> 0").collect()
+    good, bad = (witten_bell([url for url, label in trained if label == side], 4) for side in (True, False))
+    expected = mean_log_chance(url, good, bad, 4) - mean_log_chance(url, bad, good, 4)
+    assert judged.first().log_ratio == pytest.approx(expected, abs=1e-8)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "https://Blog.EXAMPLE.org/en/12?x=/": ("blog.example.org", "/en/12", "example.org/en/1"),

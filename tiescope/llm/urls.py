@@ -1,7 +1,7 @@
 """URL filtering by rules, and by character language models where no rule fits.
 
 One Markov model is trained on accepted URLs and one on rejected ones. Each predicts a character from
-the longest context that is common enough to keep, and passes the rest of its probability down to
+the longest context that it has followed twice, and passes the rest of its probability down to
 shorter contexts (Witten and Bell, 1991). A URL's evidence is the difference of its two
 log-likelihoods per character, which a logistic curve turns into a probability (Platt, 1999).
 
@@ -30,6 +30,8 @@ _START, _END, _UNSEEN = "\x02", "\x03", 1 / 256
 # One in this many labelled URLs is kept out of the models, to calibrate them.
 _CALIBRATION_ONE_IN = 5
 _NEWTON_STEPS = 50
+# A character seen only once after a context is left to the shorter contexts.
+_MIN_SIGHTINGS = 2
 
 
 class Rule(NamedTuple):
@@ -88,16 +90,16 @@ def filter_urls(
     return judged.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
-def fit_url_model(examples: DataFrame, order: int = 4, min_share: float = 2e-5) -> UrlModel:
+def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
     """Learn from ``url, accepted`` rows. Rows with a null are skipped, and repeated rows count once.
 
-    Contexts have up to ``order`` characters. A character is kept after a context if the two make up
-    ``min_share`` of either model's text, which bounds the tables at ``2 / min_share`` rows per order
-    whatever the input. With nothing to learn from, every URL gets probability one half.
+    Contexts have up to ``order`` characters. A character is kept after a context if either model has
+    seen it there twice, however many URLs there are, so the tables grow with the variety of the input.
+    With nothing to learn from, every URL gets probability one half.
     """
     labelled = store(examples.select("url", "accepted").dropna().distinct())
     held_back = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_ONE_IN)) == 0
-    model = UrlModel(order, *_estimate(labelled.frame.where(~held_back), order, min_share))
+    model = UrlModel(order, *_estimate(labelled.frame.where(~held_back), order))
     scored = _log_ratios(_with_digest(labelled.frame.where(held_back)), model)
     # A character's log-probability is above -250, so there are fewer than 50,000 of these bins.
     bins = scored.groupBy(F.round("log_ratio", 2)).agg(F.count_if("accepted"), F.count_if(~F.col("accepted")))
@@ -135,16 +137,13 @@ def _as_grams(urls: DataFrame, order: int) -> DataFrame:
     return urls.withColumn("gram", F.explode(grams)).drop("url")
 
 
-def _estimate(labelled: DataFrame, order: int, min_share: float) -> tuple[Stored, Stored]:
+def _estimate(labelled: DataFrame, order: int) -> tuple[Stored, Stored]:
     """The tables ``grams`` and ``contexts``, each with a ``key`` and one weight per model."""
     longest = _as_grams(labelled, order).groupBy("gram")
     longest = longest.agg(F.expr("count_if(accepted) AS accepted"), F.expr("count_if(NOT accepted) AS rejected"))
     suffixes = longest.withColumn("gram", F.expr(f"explode(transform(sequence(1, {order + 1}), n -> right(gram, n)))"))
-    counts = store(
-        suffixes.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _MODELS)),
-        **{name: f"coalesce(sum(if(length(gram) = 1, {name}, 0)), 0)" for name in _MODELS},
-    )
-    common = " OR ".join(f"{name} >= {max(2, math.ceil(min_share * counts.metrics[name]))}" for name in _MODELS)
+    counts = store(suffixes.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _MODELS)))
+    common = " OR ".join(f"{name} >= {_MIN_SIGHTINGS}" for name in _MODELS)
     marked = counts.frame.selectExpr("*", "left(gram, length(gram) - 1) AS context", f"{common} AS common")
     # A context's mass is its count plus its number of different followers. What it does not keep is passed on.
     masses = [F.expr(f"greatest(sum({name}) + count_if({name} > 0), 1) AS {name}_mass") for name in _MODELS]
