@@ -1,8 +1,8 @@
 """The operators applied to a folder of Parquet tables, as reports with one row per document or page.
 
 The tables are ``documents`` (``doc_id, text, lang, source``), ``pages`` (``page_id, url, html``),
-``benchmark`` (``item_id, text``) and ``labels`` (``doc_id, quality``). Where SQL can state a
-report's fixed columns, it stands beside the report.
+``benchmark`` (``item_id, text``), ``labels`` (``doc_id, quality``) and ``embeddings`` (``vec_id,
+embedding``). Where SQL can state a report's fixed columns, it stands beside the report.
 """
 
 from __future__ import annotations
@@ -10,11 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiescope.llm import decontamination, languages, licenses, packing, quality, simhash, templates, token_counts, urls
+from tiescope.llm import (
+    conversations,
+    decontamination,
+    languages,
+    licenses,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    templates,
+    token_counts,
+    urls,
+    whitening,
+)
 from tiescope.llm.urls import ALLOW, BLOCK, Rule
 
 MIN_QUALITY = 0.7
 END_OF_DOCUMENT_ID = 1
+# The integer grid of embeddings: its steps per unit, and the number that stands for 0.
+GRID_SCALE, GRID_ZERO = 64, 1_000_000
 # The notices whose places the licence report counts.
 CORE_NOTICES = ("cc by", "general public license", "all rights reserved")
 URL_RULES = (
@@ -179,3 +194,44 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
     scored = quality.score_quality(documents, model).select("doc_id", held_out, "quality_score")
     return scored.toDF("doc_id", "held_out", "score").withColumn("predicted", F.expr(f"int(score >= {MIN_QUALITY}D)"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every usable embedding, one per row.
+
+    ``deviation`` is the vector's squared distance from the mean on the grid, times ``n`` squared so
+    that it is exact. It is null where that does not fit into 64 bits.
+    """
+    on_grid = whitening.quantize("embedding", GRID_SCALE, GRID_ZERO).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", on_grid)
+    model = whitening.fit_whitening(vectors, components=16)
+    components = whitening.whiten(vectors, model).selectExpr("vec_id", "deviation", "posexplode(whitened)")
+    return components.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document as ``kind:start:end``, with counts and a digest of those that rules found."""
+    scanned = secrets.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    by_rule = f"filter(secrets, span -> span.kind <> '{secrets.RANDOM}')"
+    return scanned.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}" for kind, *_ in secrets.RULES),
+        f"sha2({listed.format(by_rule)}, 256) AS base_sha256",
+        f"{listed.format('secrets')} AS spans",
+    )
+
+
+def shared_prefixes(steps: DataFrame) -> DataFrame:
+    """Every node of the trie of ``conversation_steps``, with a digest of the conversations that end there."""
+    trie = conversations.prefix_trie(steps)
+    digested = trie.nodes.join(conversations.ending_digests(trie.endings), "node", "left")
+    return digested.withColumn("ends_sha256", F.expr("coalesce(ends_sha256, sha2('', 256))")).drop("node", "parent")
