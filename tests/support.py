@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -56,6 +56,16 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_files(spark) -> dict[Path, int]:
+    """The shuffle files that the session holds at this moment, with their sizes."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -9,7 +9,7 @@ from tests import naive, networks
 from tests.support import Stopped, by_key, graph_of, run_sql, session_settings, stopping_at
 from tiescope import build_undirected, louvain, louvain_hierarchy
 from tiescope.plans import progress
-from tiescope.queries import communities, sql
+from tiescope.queries import communities, files, sql
 
 CLIQUES = [range(start, start + 6) for start in range(0, 48, 6)]
 RING_OF_CLIQUES = [tie for members in CLIQUES for tie in [*networks.clique(members), (members[-1], members.stop % 48)]]
@@ -47,6 +47,30 @@ def test_a_graph_without_clear_communities(spark, vertices):
     assert naive.modularity(naive.flows(arcs), found) >= 0.95 * naive.sequential_louvain(naive.flows(arcs))
 
 
+def test_a_grid(spark):
+    ties = [(cell, cell + 12) for cell in range(132)] + [(cell, cell + 1) for cell in range(144) if cell % 12 < 11]
+    flows = naive.flows(networks.both_directions(ties))
+    found = by_key(louvain(graph_of(spark, networks.both_directions(ties))))
+    assert naive.modularity(flows, found) >= 0.95 * naive.sequential_louvain(flows)
+
+
+def test_a_run_that_stops_inside_a_sweep_ends_alike_and_keeps_only_its_last_sweep(spark, tmp_path, monkeypatch):
+    graph = graph_of(spark, networks.both_directions(networks.KARATE)).stored()
+    for call in (6, 2):
+        with stopping_at(monkeypatch, progress, "store_progress", call), pytest.raises(Stopped):
+            louvain(graph, resume_in=str(tmp_path))
+        assert call == 2 or len(list(tmp_path.glob("_progress/*/*-sweeps/*"))) == 1
+    assert by_key(louvain(graph, resume_in=str(tmp_path))) == by_key(louvain(graph))
+
+
+def test_the_communities_of_sample_files(spark, data_root):
+    folder = data_root / "sf0.001"
+    lines = run_sql(sql.statement(sql.file_input(), sql.MERGED_GRAPH, "SELECT src, dst, weight FROM used"), folder)
+    flows = naive.flows([(row["src"], row["dst"], max(row["weight"], 0)) for row in lines.to_pylist()])
+    found = by_key(files.louvain_from_files(spark, str(folder)))
+    assert naive.modularity(flows, found) >= 0.95 * naive.sequential_louvain(flows)
+
+
 def test_parallel_edges_add_up(spark):
     square = [(1, 2), (2, 1), (1, 2), (3, 4), (3, 4), (4, 3), (2, 3, 1.5), (4, 1, 1.5)]
     assert by_key(louvain(graph_of(spark, square, build=build_undirected))) == {1: 1, 2: 1, 3: 3, 4: 3}

@@ -1,9 +1,9 @@
 """Louvain community detection (Blondel et al., 2008) for directed, weighted modularity.
 
-A level starts with every node alone. In a sweep, all nodes work out their best move at once, and a
-hashed share of them then make it. When little is left to gain, communities become the nodes of the
-next level. Each sweep also scores the moves before it: if they did not raise modularity, they are
-tried again with fewer movers, down to the single best one. Every level stays on Spark.
+A level starts with every node alone. In its *opening*, all nodes join their best neighbour at once.
+Sweeps then move single nodes, and look again only at those near a move. When little is left to gain,
+communities become the nodes of the next level. An opening or a level that did not raise modularity is
+tried again with fewer moves. Every level stays on Spark.
 
 Weights are scaled to whole numbers, so that no sum depends on the order of its terms and a rerun or
 a retried task makes the same moves.
@@ -14,27 +14,36 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.graph import Graph, attach, both_ways, edge_ends, from_both_ends
-from tiescope.plans.lookup import Lookup
+from tiescope.graph import Graph, attach, edge_ends, from_both_ends
+from tiescope.operators.moves import Level
+from tiescope.plans.lookup import Lookup, lookup_join
+from tiescope.plans.overlay import Overlay
 from tiescope.plans.progress import Progress
-from tiescope.plans.scratch import Stored, store
+from tiescope.plans.scratch import Stored, measure, store
+from tiescope.plans.sizes import fits_broadcast
 
 logger = logging.getLogger(__name__)
 
 # The scaled weights sum to about 2 ** _TOTAL_BITS.
 _TOTAL_BITS = 54
-# The share of willing nodes that move in each sweep of a level; the last value holds from then on.
-_SHARES = (0.95, 0.95, 0.95, 0.85, 0.77, 0.7, 0.62, 0.56, 0.5)
-# Above level 1, that share shrinks as modularity falls below the first value, at most by the second.
-_CLEAR_MODULARITY, _MOST_CAUTION = 0.625, 0.3
-# It is then multiplied by these in turn until the moves raise modularity.
-_RETREAT = (1.0, 0.5, 0.2)
+# The share of willing nodes that move in each sweep. It then fades towards a single move, so every level ends.
+_SHARES, _FADING = (0.9, 0.9, 0.8, 0.8, 0.7, 0.6), 0.97
+# The shares that an opening tries until it raises modularity, and the part of them that holds for joining a heavy node.
+_OPENING_SHARES, _HEAVY_CAUTION = (1, 0.5, 0.2, 0), 0.7
+_OFFERS = {
+    "on_offer": "coalesce(sum(greatest(gain, 0)), 0)",
+    "keenest": "max(struct(gain, id)).id",
+    "active": "count_if(gain > 0)",
+    "reach": "coalesce(sum(if(gain > 0, ends + 2, 0)), 0)",
+}
+_Figures = Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -54,40 +63,38 @@ def louvain(graph: Graph, settings: LouvainSettings | None = None, resume_in: st
     """``id, community`` for every vertex; a community is named by its smallest id.
 
     A run given a folder to ``resume_in`` continues from its last finished sweep when started again on
-    the same graph with the same settings.
+    the same graph with the same settings. Earlier sweeps are not kept.
     """
-    levels = _levels_by_vertex(graph, settings or LouvainSettings(), resume_in)
-    return levels.select("id", F.col(levels.columns[-1]).alias("community"))
+    levels = _labels_by_vertex(graph, settings or LouvainSettings(), resume_in)
+    return _named(levels.select("id", F.col(levels.columns[-1]).alias("label")))
 
 
 def louvain_hierarchy(graph: Graph, settings: LouvainSettings | None = None, resume_in: str | None = None) -> DataFrame:
     """``level, id, community``: nested groupings from level 1 up, each of higher modularity than the last."""
-    levels = _levels_by_vertex(graph, settings or LouvainSettings(), resume_in)
-    stacked = levels.select("id", F.posexplode(F.array(*levels.columns[1:])).alias("position", "community"))
-    return stacked.selectExpr("position + 1L AS level", "id", "community")
+    levels = _labels_by_vertex(graph, settings or LouvainSettings(), resume_in)
+    stacked = levels.select("id", F.posexplode(F.array(*levels.columns[1:])).alias("position", "label"))
+    return _named(stacked.selectExpr("position + 1L AS level", "id", "label"), "level")
 
 
-def _levels_by_vertex(graph: Graph, settings: LouvainSettings, resume_in: str | None) -> DataFrame:
-    """``id`` and one community column per level; at least one, even if everyone stays alone."""
+def _labels_by_vertex(graph: Graph, settings: LouvainSettings, resume_in: str | None) -> DataFrame:
+    """``id`` and one column of community labels per level; at least one, even if everyone stays alone."""
     edges = store(graph.edges.where("w_fwd + w_bwd > 0"), total="sum(w_fwd + w_bwd)")
-    groupings = _Search(graph, edges, settings, resume_in).run() if edges.rows else []
+    groupings = list(_Search(graph, edges, settings, resume_in).groupings()) if edges.rows else []
     edges.discard()
     levels = graph.vertices.selectExpr("id", "id AS node")
     names = [f"level_{number}" for number in range(1, len(groupings) + 1)]
     for name, (grouping, node_count) in zip(names, groupings):
-        joined = Lookup(levels.select("node"), node_count).join(levels, grouping.toDF("node", "name"), "node", "left")
-        levels = joined.withColumns(dict.fromkeys([name, "node"], F.coalesce("name", "node"))).drop("name")
+        labels = grouping.selectExpr("id AS node", "community")
+        joined = Lookup(levels.select("node"), node_count).join(levels, labels, "node", "left")
+        levels = joined.withColumns(dict.fromkeys([name, "node"], F.coalesce("community", "node"))).drop("community")
     return levels.select("id", *(names or ["node"]))
 
 
-@dataclass(frozen=True)
-class _Level:
-    """A level's ``src, dst, weight`` pairs. Every node is in one, if only with itself at weight 0."""
-
-    number: int
-    pairs: DataFrame
-    lookup: Lookup
-    merged: bool = True
+def _named(labelled: DataFrame, *within: str) -> DataFrame:
+    """Replace each ``label`` by ``community``, the smallest ``id`` that has it."""
+    labels, key = store(labelled), [*within, "label"]
+    names = labels.frame.groupBy(key).agg(F.expr("min(id) AS community"))
+    return lookup_join(labels.frame, names, key, size=labels.size).select(*within, "id", "community")
 
 
 class _Search:
@@ -98,156 +105,131 @@ class _Search:
         scale = f"pow(2, {shift // 2}) * pow(2, {shift - shift // 2})"
         scaled = edges.frame.selectExpr("src", "dst", *(f"ceil({w} * {scale}) AS {w}" for w in ("w_fwd", "w_bwd")))
         volumes = from_both_ends(scaled).groupBy("id").sum("w_out", "w_in").toDF("id", "sent", "received")
-        self._vertices = store(volumes, total="sum(sent)")
-        self._total = self._vertices.metrics["total"]
-        pairs = scaled.selectExpr("src", "dst", "if(src = dst, 0, w_fwd + w_bwd) AS weight")
-        self._first = _Level(1, pairs, graph.lookup, graph.merged)
+        vertices = store(volumes, total="sum(sent)")
+        self._total = vertices.metrics["total"]
         self._settings = settings
         self._progress = Progress.of(resume_in, scaled, "louvain", settings)
-        self._steps: list[Stored] = []
-        self._groupings: list[tuple[DataFrame, Stored]] = []
-
-    def run(self) -> list[tuple[DataFrame, int]]:
-        """For each level, its nodes with the names of their communities, and the number of nodes."""
-        level, groupings = self._first, []
-        start = self._first_sweep(level, self._vertices.frame)
-        last_level = False
-        while start.metrics["on_offer"] and not last_level:
-            last_level = self._converged(start)
-            best, sweeps = (start, 0) if last_level else self._improve(level, start)
-            # Each node's part of the quality is cut to a whole number, so smaller differences mean nothing.
-            noise = 2 * start.rows + 1024
-            for members in self._proposals(level, best, sweeps, may_rest=True):
+        self._steps = 0
+        self._graph_tables = [vertices]
+        pairs = scaled.selectExpr("src", "dst", "if(src = dst, 0, w_fwd + w_bwd) AS weight")
+        if not graph.merged:
+            self._graph_tables.append(store(_summed(pairs)))
+            pairs = self._graph_tables[-1].frame
+        self._first = self._level(vertices.frame, pairs, edges.rows, graph.lookup)
+
+    def groupings(self) -> Iterator[tuple[DataFrame, int]]:
+        """For each level, its nodes' ``id, community``, and the number of nodes."""
+        level = self._first
+        start = self._scored(level, level.first_offers())
+        while start.metrics["on_offer"] and (opening := self._open(level, start)):
+            if self._converged(start.metrics):
+                yield opening.frame, start.rows
+                break
+            for members in self._improved(level, opening):
                 following, tried = self._contract(level, members)
-                if _quality(tried) > max(_quality(best) - noise, _quality(start) + noise):
+                if _quality(tried) >= _quality(opening):
                     break
-            else:
-                break
-            groupings.append((members.select("id", "name"), best))
+            yield members, start.rows
             level, start = following, tried
-        # A resumable run keeps its steps, since it may yet be stopped while its result is written.
-        for table in (self._vertices, *([] if self._progress.resumable else self._steps)):
-            if not any(table is source for _, source in groupings):
-                table.discard()
-        return [(grouping, source.rows) for grouping, source in groupings]
-
-    def _improve(self, level: _Level, start: Stored) -> tuple[Stored, int]:
-        """Sweep until the level has converged. Returns the best sweep and the number of sweeps that helped."""
-        best, sweeps = start, 0
-        with level.lookup.pinned(both_ways(level.pairs), "nbr") as links:
-            while not self._converged(best):
-                tries = (self._sweep(level, links, members) for members in self._proposals(level, best, sweeps))
-                better = next((tried for tried in tries if _quality(tried) > _quality(best)), None)
-                if better is None:
-                    break
-                if not self._progress.resumable:
-                    best.discard()
-                best, sweeps = better, sweeps + 1
-        return best, sweeps
-
-    def _converged(self, offers: Stored) -> bool:
-        return offers.metrics["on_offer"] <= self._settings.tolerance * max(_quality(offers), 0)
-
-    def _proposals(self, level: _Level, offers: Stored, sweeps: int, may_rest: bool = False) -> Iterator[DataFrame]:
-        """Groupings that make ever fewer of the moves on offer, down to the best one or, if ``may_rest``, none.
-
-        Moves made together can work against each other. That is likelier in a level that drags on,
-        and among the densely linked nodes of a higher level with low modularity.
+        for table in self._graph_tables:
+            table.discard()
+
+    def _open(self, level: Level, start: Stored) -> Stored | None:
+        """The state after the first moves, unless even the single best one gains nothing."""
+        # Each community's part of the quality is cut to a whole number, so smaller differences mean nothing.
+        noise = 2 * start.rows + 1024
+        for share in _OPENING_SHARES:
+            moving = _drawn(f"if(light, {share}, {share * _HEAVY_CAUTION})", f"step {self._steps}", start.metrics)
+            grouped = store(level.opened(start.frame, moving))
+            opening = self._scored(level, level.rescored(grouped.frame, grouped.frame, grouped.rows, level.links))
+            grouped.discard()
+            if _quality(opening) > _quality(start) + noise:
+                return opening
+        return None
+
+    def _improved(self, level: Level, opening: Stored) -> list[DataFrame]:
+        """Sweep until the level has converged. Returns its grouping, and more cautious ones to fall back on.
+
+        A sweep updates the state twice: for its moves, and for the offers of the nodes that they unsettle.
         """
-        share = _SHARES[min(sweeps, len(_SHARES) - 1)]
-        if level.number > 1:
-            share *= min(max(_quality(offers) / self._total / _CLEAR_MODULARITY, _MOST_CAUTION), 1)
-        for retreat in _RETREAT:
-            draw = f"pmod(xxhash64(id, 'step {len(self._steps)}'), 1000)"
-            yield _after_moves(offers, f"may_move AND {draw} < {int(1000 * share * retreat)}")
-        yield _after_moves(offers, f"id = bigint('{offers.metrics['keenest']}')")
-        if may_rest:
-            yield _after_moves(offers, "false")
-
-    def _contract(self, level: _Level, members: DataFrame) -> tuple[_Level, Stored]:
-        """The level whose nodes are these communities, and its first sweep."""
-        named = attach(level.lookup, level.pairs, members.select("id", "name"), "src", "dst").selectExpr(
-            "least(src_name, dst_name) AS src",
-            "greatest(src_name, dst_name) AS dst",
-            "if(src_name = dst_name, 0, weight) AS weight",
+        name = f"{self._steps:05d}-sweeps"
+        with Overlay(opening.frame, ["id"], self._progress.within(name)) as state, ExitStack() as cache:
+            figures = measure(state.frame, **_OFFERS, quality=level.quality) if state.updates else opening.metrics
+            links = None
+            while state.updates % 2 or not self._converged(figures):
+                links = links or cache.enter_context(level.lookup.pinned(level.links, "id"))
+                figures = self._advance(level, state, links, figures, _sweeping(name, state, figures), opening)
+            last_moves = F.expr(f"if({_sweeping(name, state, figures)}, target, community)")
+            return [state.frame.withColumn("community", last_moves), state.frame, opening.frame]
+
+    def _advance(
+        self, level: Level, state: Overlay, links: DataFrame, figures: _Figures, moving: str, opening: Stored
+    ) -> _Figures:
+        """Make the next update of the state. A small state, or one that mostly changes, is written whole."""
+        rescoring, active = state.updates % 2, figures["active"]
+        expected = active if rescoring else figures["reach"]
+        whole = not state.updates or expected > opening.rows or fits_broadcast(links.sparkSession, opening.size)
+        rows = state.frame if whole else state.fresh.where("gain > 0")
+        if rescoring:
+            logger.info("Modularity about %.5f; scoring %d nodes again", self._modularity(figures), active)
+            changed = level.rescored(state.frame, rows, active, links)
+        else:
+            changed = level.moved(state.frame, level.differences(rows, active, moving, links), moving, whole)
+        metrics = {**_OFFERS, "rise": "coalesce(sum(if(_fresh, rise, 0)), 0)"}
+        written = state.replace(changed, **metrics) if whole else state.update(changed, expected, **metrics)
+        return {**written.metrics, "quality": figures["quality"] + written.metrics["rise"]}
+
+    def _converged(self, figures: _Figures) -> bool:
+        return figures["on_offer"] <= self._settings.tolerance * max(self._modularity(figures), 0) * self._total
+
+    def _modularity(self, figures: _Figures) -> float:
+        return figures["quality"] / 2 / self._total
+
+    def _contract(self, level: Level, members: DataFrame) -> tuple[Level, Stored]:
+        """The level whose nodes are these communities, and its first offers."""
+        between = attach(level.lookup, level.pairs, members.select("id", "community"), "src", "dst").selectExpr(
+            "src_community AS src", "dst_community AS dst", "if(src_community = dst_community, 0, weight) AS weight"
         )
-        volumes = members.selectExpr("name AS src", "name AS dst", "0L AS weight", "sent", "received")
-        merged = named.unionByName(volumes, allowMissingColumns=True).groupBy("src", "dst")
-        table = self._step(merged.sum("weight", "sent", "received").toDF(*volumes.columns), nodes="count(sent)")
+        volumes = members.selectExpr("community AS src", "community AS dst", "0L AS weight", "sent", "received")
+        table = self._step(_summed(between.unionByName(volumes, allowMissingColumns=True)), nodes="count(sent)")
         pairs = table.frame.select("src", "dst", "weight")
-        following = _Level(level.number + 1, pairs, Lookup(edge_ends(pairs), table.metrics["nodes"]))
         nodes = table.frame.where("sent IS NOT NULL").selectExpr("src AS id", "sent", "received")
-        return following, self._first_sweep(following, nodes)
-
-    def _first_sweep(self, level: _Level, nodes: DataFrame) -> Stored:
-        alone = nodes.selectExpr("*", "id AS community", "sent AS all_sent", "received AS all_received", "true AS lone")
-        return self._sweep(level, both_ways(level.pairs), alone, summed=level.merged)
-
-    def _sweep(self, level: _Level, links: DataFrame, members: DataFrame, summed: bool = False) -> Stored:
-        """Score a grouping and find the moves on offer. If ``summed``, no node has two links into one community."""
-        pulls = attach(level.lookup, links, members.drop("sent", "received", "name"), "nbr").drop("nbr")
-        if not summed:
-            pulls = pulls.groupBy(*pulls.drop("weight").columns).agg(F.expr("sum(weight) AS weight"))
-        options = level.lookup.join(pulls.withColumnRenamed("weight", "pull"), members.drop("name"), "id")
-        offers = _offers(options, self._settings.resolution / self._total)
-        swept = self._step(
-            offers, quality="sum(quality) DIV 2", on_offer="sum(gain)", keenest="max(struct(gain, id)).id"
-        )
-        logger.info("Level %d, %d nodes: modularity %.5f", level.number, swept.rows, _quality(swept) / self._total)
-        return swept
+        following = self._level(nodes, pairs, table.rows, Lookup(edge_ends(pairs), table.metrics["nodes"]))
+        # A resumable run keeps its steps, since it may yet be stopped while its result is written.
+        self._graph_tables += [] if self._progress.resumable else [table]
+        return following, self._scored(following, following.first_offers())
+
+    def _level(self, nodes: DataFrame, pairs: DataFrame, pair_count: int, lookup: Lookup) -> Level:
+        return Level(nodes, pairs, pair_count, lookup, self._total, self._settings.resolution)
+
+    def _scored(self, level: Level, state: DataFrame) -> Stored:
+        scored = self._step(state, **_OFFERS, quality=level.quality)
+        logger.info("%d nodes: modularity %.5f", scored.rows, self._modularity(scored.metrics))
+        return scored
 
     def _step(self, frame: DataFrame, **metrics: str) -> Stored:
-        self._steps.append(self._progress.step(f"{len(self._steps):05d}", frame, **metrics))
-        return self._steps[-1]
+        self._steps += 1
+        return self._progress.step(f"{self._steps:05d}", frame, **metrics)
 
 
-def _quality(offers: Stored) -> int:
-    """The modularity of the swept grouping, times the total weight."""
-    return offers.metrics["quality"]
+def _quality(state: Stored) -> int:
+    return state.metrics["quality"]
 
 
-def _after_moves(offers: Stored, moving: str) -> DataFrame:
-    """The nodes once the chosen ones have moved, each with its community's totals and name."""
-    community = f"if(gain > 0 AND ({moving}), target, community) AS community"
-    members = offers.frame.selectExpr("id", "sent", "received", community)
-    totals = members.groupBy("community").agg(
-        F.expr("sum(sent) AS all_sent"),
-        F.expr("sum(received) AS all_received"),
-        F.expr("count(*) = 1 AS lone"),
-        F.expr("min(id) AS name"),
-    )
-    return Lookup(members.select("community"), offers.rows).join(members, totals, "community")
+def _drawn(share: str, seed: str, figures: _Figures) -> str:
+    """SQL for whether a node moves: the keenest does, and a hashed ``share`` of the other willing ones."""
+    draw = f"pmod(xxhash64(id, '{seed}'), 1000000) + 1 <= 1e6 * {share}"
+    return f"gain > 0 AND ({draw} OR id = bigint('{figures['keenest']}'))"
 
 
-def _offers(options: DataFrame, rate: float) -> DataFrame:
-    """Each node's best move with its ``gain``, and twice its part of the grouping's ``quality``.
+def _sweeping(name: str, state: Overlay, figures: _Figures) -> str:
+    """SQL for whether a node moves in the sweep that ``state`` has come to."""
+    sweep = state.updates // 2
+    share = _SHARES[min(sweep, len(_SHARES) - 1)] * _FADING ** max(sweep - len(_SHARES), 0)
+    return _drawn(str(share), f"{name} {sweep}", figures)
 
-    ``options`` has a row per node and neighbouring community, with the weight between them as
-    ``pull``. ``rate`` turns a product of volumes into the weight that chance would put there.
-    """
-    rate = f"double('{rate}')"
-    score = f"pull - {rate} * (double(sent) * nbr_all_received + double(received) * nbr_all_sent)"
-    # Two lone nodes would only trade places, so the lighter one joins the heavier.
-    heavier = "(nbr_all_sent + nbr_all_received, xxhash64(nbr_community)) > (sent + received, xxhash64(community))"
-    offer = (
-        f"struct({score} AS score, xxhash64(nbr_community) AS draw, nbr_community AS target,"
-        f" NOT (lone AND nbr_lone) OR {heavier} AS may_move)"
-    )
-    home_chance = f"{rate} * (double(sent) * (all_received - received) + double(received) * (all_sent - sent))"
-    weighed = options.groupBy("id").agg(
-        *(F.expr(f"max({name}) AS {name}") for name in ("sent", "received", "community")),
-        F.expr(f"max({offer}) FILTER (WHERE nbr_community <> community) AS best"),
-        F.expr(f"sum(if(nbr_community = community, pull, 0)) - max({home_chance}) AS staying"),
-        F.expr("sum(if(nbr_community = community, 0, pull)) AS cut"),
-        F.expr(f"max(bigint({rate} * sent * all_received)) AS expected"),
-    )
-    return weighed.selectExpr(
-        "id",
-        "sent",
-        "received",
-        "community",
-        "best.target",
-        "best.may_move",
-        "greatest(bigint(best.score - staying), 0) AS gain",
-        "2 * (sent - expected) - cut AS quality",
-    )
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    """One row per unordered pair, with the sums of the other columns."""
+    merged = pairs.groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
+    return merged.sum(*pairs.columns[2:]).toDF(*pairs.columns)

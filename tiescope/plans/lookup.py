@@ -141,6 +141,24 @@ def lookup_join(
     return Lookup(rows.select(*_names(on))).join(rows, table, on, how, size)
 
 
+def join_in_place(rows: DataFrame, table: DataFrame, on: str, uses: str, all_uses: int, size: float) -> DataFrame:
+    """A left join on a bigint column that never shuffles a ``table`` which is already partitioned by it.
+
+    The table's column ``uses``, which is dropped, bounds the rows that have each key, and adds up to
+    at most ``all_uses``. That leaves room for only a few frequent keys. Their values are broadcast,
+    and their rows pass through the shuffle under scattered keys.
+    """
+    spark = rows.sparkSession
+    if fits_broadcast(spark, size):
+        return rows.join(F.broadcast(table.drop(uses)), on, "left")
+    values = F.struct(*table.drop(on, uses).columns)
+    frequent = table.where(F.col(uses) > all_uses / (PIECES_PER_PARTITION * shuffle_partitions(spark)))
+    marked = rows.join(F.broadcast(frequent.select(on, values.alias("_frequent"))), on, "left")
+    scattered = marked.withColumn("_key", F.when(F.isnull("_frequent"), F.col(on)).otherwise(F.xxhash64(*rows.columns)))
+    joined = scattered.join(table.select(F.col(on).alias("_key"), values.alias("_values")), "_key", "left")
+    return joined.withColumn("_values", F.coalesce("_frequent", "_values")).select(*rows.columns, "_values.*")
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 

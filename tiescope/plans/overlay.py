@@ -59,24 +59,32 @@ class Overlay:
         Older rows that fail ``keep`` may be dropped. The ``metrics`` are taken over the rows
         written, among which ``_fresh`` marks those of ``changed``.
         """
-        self.updates += 1
-        fresh, outdated = changed.withColumn("_fresh", F.lit(True)), [self._changes]
+        fresh = changed.withColumn("_fresh", F.lit(True))
         pending = expected + (self._changes.rows if self._changes else 0)
         if self._base is None or pending > REWRITE_SHARE * self._base.rows:
-            whole = self._covered(self.frame, fresh).where(f"_fresh OR {keep}")
-            written = self._progress.step(_step_name(self.updates, self.updates), whole, **metrics)
-            outdated.append(self._base)
-            self._rest_on(written)
-            self._changes, self._base_update = None, self.updates
-        else:
-            if self._changes:
-                both = fresh.unionByName(self._changes.frame.withColumn("_fresh", F.lit(False)))
-                latest = (F.max_by(name, "_fresh").alias(name) for name in fresh.drop(*self._key).columns)
-                fresh = both.groupBy(*self._key).agg(*latest)
-            written = self._changes = self._progress.step(_step_name(self.updates, self._base_update), fresh, **metrics)
+            return self._rewrite(self._covered(self.frame, fresh).where(f"_fresh OR {keep}"), metrics)
+        if outdated := self._changes:
+            both = fresh.unionByName(outdated.frame.withColumn("_fresh", F.lit(False)))
+            latest = (F.max_by(name, "_fresh").alias(name) for name in fresh.drop(*self._key).columns)
+            fresh = both.groupBy(*self._key).agg(*latest)
+        self.updates += 1
+        self._changes = self._progress.step(_step_name(self.updates, self._base_update), fresh, **metrics)
+        if outdated:
+            outdated.discard()
+        return self._changes
+
+    def replace(self, rows: DataFrame, **metrics: str) -> Stored:
+        """An update that gives every row, and so needs no join."""
+        return self._rewrite(rows.withColumn("_fresh", F.lit(True)), metrics)
+
+    def _rewrite(self, whole: DataFrame, metrics: dict[str, str]) -> Stored:
+        self.updates += 1
+        outdated = [self._changes, self._base]
+        self._rest_on(self._progress.step(_step_name(self.updates, self.updates), whole, **metrics))
+        self._changes, self._base_update = None, self.updates
         for table in filter(None, outdated):
             table.discard()
-        return written
+        return self._base
 
     def _covered(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """``rows`` with the values of ``changes``, and its column ``_fresh``."""

@@ -36,6 +36,10 @@ class Progress:
         """Whether a later run can find these steps."""
         return self._folder is not None
 
+    def within(self, name: str) -> Progress:
+        """The steps of an inner loop, kept apart from these."""
+        return Progress(self._spark, self._folder and f"{self._folder}/{name}")
+
     def find(self, name: str, **metrics: str) -> Stored | None:
         """The step called ``name``, if it was finished."""
         path = self.resumable and Commits(self._spark, self._folder).path(name)

@@ -147,7 +147,12 @@ def write_measured(
 def read_measured(spark: SparkSession, path: str, metrics: Mapping[str, str]) -> Stored:
     """Open and measure a table that an earlier run wrote."""
     frame = spark.read.parquet(path)
-    return Stored(frame, frame.selectExpr(*_aggregates(frame, metrics)).first().asDict())
+    return Stored(frame, measure(frame, **metrics))
+
+
+def measure(frame: DataFrame, **metrics: str) -> dict[str, Any]:
+    """The ``rows`` and ``size`` of ``frame`` and the given SQL aggregates, without storing it."""
+    return frame.selectExpr(*_aggregates(frame, metrics)).first().asDict()
 
 
 def _aggregates(frame: DataFrame, metrics: Mapping[str, str]) -> list[str]:
