@@ -17,7 +17,7 @@ from tiescope.jobs.merge_batches import MergedEdges
 from tiescope.jobs.refresh import StoredCoreNumbers, StoredTriangleCounts
 from tiescope.plans.progress import Progress
 from tiescope.queries import files as file_queries
-from tiescope.sources.keyed_table import KeyedTable
+from tiescope.sources.upserts import TableFolder
 
 
 @pytest.fixture
@@ -140,9 +140,9 @@ def test_batches_merge_once_across_a_restart(spark, tmp_path, monkeypatch):
             edges.merge(arcs_of(spark, arcs), name)
         return edges
 
-    with stopping_at(monkeypatch, KeyedTable, "upsert", call=3), pytest.raises(Stopped):
+    with stopping_at(monkeypatch, TableFolder, "_stage", call=3), pytest.raises(Stopped):
         run()
-    with stopping_at(monkeypatch, KeyedTable, "upsert", call=2):
+    with stopping_at(monkeypatch, TableFolder, "_stage", call=2):
         edges = run()
     edges.merge(arcs_of(spark, batches["monday"]))
     assert by_key(edges.read(), 2) == {
@@ -158,7 +158,7 @@ def test_triangle_counts_follow_new_contacts(spark, tmp_path, monkeypatch):
     before, after = ({**dict.fromkeys(range(26), 0), **naive.triangle_counts(arcs)} for arcs in (old, old + new))
     counts = StoredTriangleCounts(spark, str(tmp_path))
     counts.create(graph_of(spark, old, isolated=range(26)))
-    with stopping_at(monkeypatch, KeyedTable, "upsert", call=2), pytest.raises(Stopped):
+    with stopping_at(monkeypatch, TableFolder, "_stage", call=2), pytest.raises(Stopped):
         counts.add_contacts(arcs_of(spark, networks.clique(range(20, 26))))
     assert by_key(counts.read()) == before
 

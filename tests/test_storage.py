@@ -9,14 +9,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import Stopped, by_key, frame, graph_of, rows_of
+from tests.support import Stopped, by_key, frame, graph_of, rows_of, session_settings, stopping_at
 from tiescope import read_graph, scratch_scope, write_graph, write_result
 from tiescope.plans.progress import Progress
 from tiescope.plans.scratch import shared_folder, store
-from tiescope.sources.keyed_table import FOLD, KeyedTable
 from tiescope.sources.sinks import write_table
+from tiescope.sources.upserts import Table, TableFolder, Upsert, aggregating
 
 COUNTS = "id BIGINT, n BIGINT"
+FIRST, SECOND = (Table(name, COUNTS, ["id"]) for name in ("first", "second"))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
@@ -42,41 +43,32 @@ def test_a_stored_graph_opens_again(spark, tmp_path):
     assert rows_of(graph.edges) == [(1, 2, 0.0, 3.0)]
 
 
+def plain_rows(spark, path) -> dict:
+    return by_key(spark.read.parquet(str(path)).select("id", "n"))
+
+
 def test_upserts_replace_delete_and_revive_rows(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), COUNTS, ["id"])
-    assert by_key(table.read()) == {}
-    table.upsert(frame(spark, [(1, 10), (2, 20), (3, 30)], COUNTS))
-    table.upsert(frame(spark, [(1, None), (4, 40)], COUNTS), delete=spark.range(2, 4))
-    table.upsert(frame(spark, [(3, 31)], COUNTS))
-    assert by_key(table.read()) == {1: None, 3: 31, 4: 40}
-    assert by_key(table.read(before=1)) == {1: 10, 2: 20, 3: 30}
-    assert by_key(table.find(store(spark.range(2, 4)))) == {3: 31}
-
-
-def test_a_replayed_version_counts_once_and_an_unfinished_one_not_at_all(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], {"n": "sum"})
-    for version in (0, 1, 1):
-        table.upsert(frame(spark, [(1, 5)], COUNTS), version)
-    unfinished = tmp_path / "0000000002-0000000002.1"
-    unfinished.mkdir()
-    # A made-up fragment, as a write that was cut short would leave.
-    (unfinished / "part-0.parquet").write_text("PAR1")
-    assert by_key(table.read()) == {1: 10}
-    table.upsert(frame(spark, [(1, 1)], COUNTS))
-    assert by_key(table.read()) == {1: 11}
-    with pytest.raises(ValueError, match="already at version 2"):
-        table.upsert(frame(spark, [(1, 1)], COUNTS), 0)
-
-
-def test_folding_keeps_the_rows_and_frees_the_old_versions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), f"{COUNTS}, latest BIGINT", ["id"], {"n": "sum"})
-    for version in (*range(FOLD + 1), FOLD):
-        table.upsert(frame(spark, [(version % 2, 1, version)], f"{COUNTS}, latest BIGINT"), version)
-    assert by_key(table.read()) == {0: (FOLD // 2 + 1, FOLD), 1: (FOLD // 2, FOLD - 1)}
-    in_use = {Path(urlparse(name).path).parent for name in table.read().inputFiles()}
-    assert len(in_use) == 2
-    assert set(map(Path, table.superseded())) == set(tmp_path.iterdir()) - in_use
-    assert [Path(path).name for path in table.superseded()] == [f"{FOLD:010d}-{FOLD:010d}.1"]
+    folder = TableFolder(spark, str(tmp_path), [FIRST])
+    assert by_key(folder.read(FIRST)) == {}
+    folder.commit(Upsert(FIRST, frame(spark, [(1, 10), (2, 20), (3, 30)], COUNTS)))
+    folder.commit(Upsert(FIRST, frame(spark, [(1, None), (4, 40)], COUNTS), delete=spark.range(2, 4)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        folder.commit(Upsert(FIRST, frame(spark, [(3, 31), (4, 1)], COUNTS), aggregating(FIRST)))
+    assert by_key(folder.read(FIRST)) == plain_rows(spark, tmp_path / "first") == {1: None, 3: 31, 4: 41}
+    folder.commit(Upsert(FIRST, frame(spark, [], COUNTS), delete=spark.range(5)))
+    assert plain_rows(spark, tmp_path / "first") == {} and not list((tmp_path / "_staged").iterdir())
+
+
+@pytest.mark.parametrize(("step", "expected"), [("_stage", 5), ("_publish", 10)])
+def test_a_stopped_batch_counts_for_all_its_tables_or_for_none(spark, tmp_path, monkeypatch, step, expected):
+    folder = TableFolder(spark, str(tmp_path), [FIRST, SECOND])
+    upserts = [Upsert(table, frame(spark, [(1, 5)], COUNTS), aggregating(table)) for table in (FIRST, SECOND)]
+    folder.commit(*upserts, batch="a/1")
+    with stopping_at(monkeypatch, TableFolder, step, call=2), pytest.raises(Stopped):
+        folder.commit(*upserts, batch="a/2")
+    assert by_key(folder.read(FIRST)) == by_key(folder.read(SECOND)) == {1: expected}
+    assert folder.has("a/1") and folder.has("a/2") == (expected == 10)
+    assert plain_rows(spark, tmp_path / "first") == plain_rows(spark, tmp_path / "second") == {1: expected}
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_closes(spark):

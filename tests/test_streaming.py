@@ -14,8 +14,8 @@ from tests import naive
 from tests.support import Stopped, arrow_table, by_key, memberships_of, rows_of, stopping_at
 from tiescope import streaming
 from tiescope.cli import main
-from tiescope.sources.keyed_table import KeyedTable
 from tiescope.sources.tables import SCHEMAS
+from tiescope.sources.upserts import TableFolder
 from tiescope.streaming.replay import HistoryChangedError
 
 FIRST, SECOND = datetime.date(2025, 1, 1), datetime.date(2025, 1, 2)
@@ -55,9 +55,9 @@ def deliver(inbox, name: str, events) -> None:
 
 @pytest.fixture
 def replay(spark, tmp_path, monkeypatch):
-    """Run both deliveries, losing the job once at the given table write of the second."""
+    """Run both deliveries, losing the job once in the second, as it stages or publishes the given table."""
 
-    def run(job_class, *known, stop_at: int):
+    def run(job_class, *known, stop_at: int, step: str = "_publish"):
         inbox = tmp_path / "inbox"
 
         def start():
@@ -68,16 +68,19 @@ def replay(spark, tmp_path, monkeypatch):
         deliver(inbox, "early", EARLY)
         start()
         deliver(inbox, "later", LATER)
-        stopping = stopping_at(monkeypatch, KeyedTable, "upsert", stop_at)
+        stopping = stopping_at(monkeypatch, TableFolder, step, stop_at)
         with stopping, pytest.raises(StreamingQueryException, match="Stopped"):
             start()
-        return start()
+        job = start()
+        plain = spark.read.parquet(f"{job.folder}/{job.tables[0].name}")
+        assert rows_of(plain.select(job.result().columns)) == rows_of(job.result())
+        return job
 
     return run
 
 
 def test_daily_strengths(replay):
-    job = replay(streaming.DailyStrengths, stop_at=2)
+    job = replay(streaming.DailyStrengths, stop_at=2, step="_stage")
     assert by_key(job.result(), 2) == {
         (FIRST, 1): (1, 1, 3, 1),
         (FIRST, 2): (2, 1, 3, 3),
@@ -99,7 +102,7 @@ def test_daily_modularity(spark, replay):
 
 def test_vertex_diversity(replay):
     entropy = -(0.75 * math.log10(0.75) + 0.25 * math.log10(0.25))
-    assert by_key(replay(streaming.VertexDiversity, stop_at=2).result()) == {
+    assert by_key(replay(streaming.VertexDiversity, stop_at=1).result()) == {
         1: (3, 4, approx(entropy / math.log10(3))),
         2: (2, 4, approx(1)),
         3: (3, 0, 0),
@@ -117,6 +120,18 @@ def test_triangle_closures(replay):
     assert by_key(found, 3) == {(1, 2, 3): (at(1), at(30)), (1, 3, 4): (at(30), at(33))}
 
 
+def test_a_batch_touches_only_its_own_part_of_the_state(spark, tmp_path):
+    job = streaming.VertexDiversity(spark, str(tmp_path / "job"))
+    touched = []
+    for name, contacts in (("history", range(1, 5000)), ("news", range(4998, 5003))):
+        deliver(tmp_path / "inbox", name, [(len(name) * 10_000 + other, 0, other, 1.0, 5, 5) for other in contacts])
+        query = job.start(streaming.read_feed(spark, str(tmp_path / "inbox")))
+        query.awaitTermination()
+        touched.append({state.numRowsUpdated for state in query.lastProgress.stateOperators})
+    assert touched == [{4999}, {5}]
+    assert by_key(job.result().where("id = 0").drop("diversity")) == {0: (5002, 5004)}
+
+
 def test_edge_files_count_once_when_a_finished_batch_is_replayed(spark, tmp_path, monkeypatch):
     inbox, output = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()

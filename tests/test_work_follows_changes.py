@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 from itertools import combinations
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import tiescope
 from tests import naive, networks
-from tests.support import arcs_of, by_key, frame, graph_of, rows_of, session_settings, stopping_at
+from tests.support import (
+    Stopped,
+    arcs_of,
+    by_key,
+    frame,
+    graph_of,
+    rows_of,
+    session_settings,
+    shuffle_files,
+    stopping_at,
+)
 from tiescope.jobs.refresh import StoredCoreNumbers
-from tiescope.operators import cores, similarity
+from tiescope.operators import cores, louvain, similarity
 from tiescope.plans.lookup import Lookup
 from tiescope.plans.overlay import Overlay
 from tiescope.plans.progress import Progress
-from tiescope.plans.scratch import store
 from tiescope.plans.tiles import tiled_join
-from tiescope.sources.keyed_table import KeyedTable
+from tiescope.sources.upserts import Table, TableFolder, Upsert
 
 # A large part that is stable from the start: every vertex has four neighbours.
 STABLE = 20_000
@@ -28,14 +36,13 @@ RING = [(vertex, (vertex + step) % STABLE) for vertex in range(STABLE) for step
 @pytest.fixture
 def passes(spark, no_broadcast, monkeypatch):
     """For each update of a loop's state: the rows written, and the bytes shuffled since the update before."""
-    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     seen, costs, update = set(), [], Overlay.update
 
     def measured(*args, **kwargs):
         written = update(*args, **kwargs)
-        files = {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")} - seen
+        files = shuffle_files(spark)
+        costs.append((written.rows, sum(size for file, size in files.items() if file not in seen)))
         seen.update(files)
-        costs.append((written.rows, sum(file.stat().st_size for file in files if file.exists())))
         return written
 
     monkeypatch.setattr(Overlay, "update", measured)
@@ -68,6 +75,18 @@ def test_late_truss_passes_next_to_a_hub(spark, passes):
     assert_late_passes_are_small(passes)
 
 
+def test_late_louvain_sweeps_next_to_a_hub(spark, passes, monkeypatch):
+    # Pairs settle in the opening. The hub belongs to one of them, and is lightly tied to everyone else.
+    settled = [(vertex, vertex + 1, 1e6 if vertex == 0 else 10.0) for vertex in range(0, STABLE, 2)]
+    unsettled = [(-src, -dst, 10.0) for src, dst in networks.KARATE]
+    spokes = [(0, vertex, 0.01) for vertex in (*range(-34, 0), *range(2, STABLE))]
+    graph = graph_of(spark, [*settled, *unsettled, *spokes, *((*tie, 0.01) for tie in RING)])
+    with stopping_at(monkeypatch, louvain._Search, "_contract", call=1), pytest.raises(Stopped):
+        tiescope.louvain(graph, tiescope.LouvainSettings(tolerance=0))
+    assert len(passes) > 2
+    assert all(rows < STABLE / 100 and shuffled < 2 * STABLE for rows, shuffled in passes[1:]), passes
+
+
 @pytest.mark.parametrize("hub_rows", [0, 100_000])
 def test_a_few_keys_read_a_small_part_of_pinned_rows(spark, no_broadcast, hub_rows):
     size, wanted = 300_000, [-1, 60_000, 77_777, 149_999, 10**12]
@@ -128,11 +147,11 @@ def test_the_pairs_of_one_key_are_spread_over_the_tasks(spark):
     assert max(by_key(joined.groupBy(F.spark_partition_id()).count()).values()) < 1500**2 / 4
 
 
-def test_finding_a_few_keys_reads_a_small_part_of_a_table(spark, tmp_path):
-    table, size = KeyedTable(spark, str(tmp_path), "id BIGINT, n BIGINT", ["id"]), 3_000_000
-    table.upsert(spark.range(size).selectExpr("id", "-id AS n"))
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = table.find(store(spark.range(12)))
-        assert by_key(found) == {key: -key for key in range(12)}
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 12 < scan.metrics().apply("numOutputRows").value() < size / 3
+def test_an_upsert_rewrites_only_the_bucket_of_its_key(spark, tmp_path):
+    table = Table("numbers", "id BIGINT, n BIGINT", ["id"])
+    folder = TableFolder(spark, str(tmp_path), [table])
+    folder.commit(Upsert(table, spark.range(1000).selectExpr("id", "0L AS n")))
+    before = set(tmp_path.glob("numbers/*/*.parquet"))
+    folder.commit(Upsert(table, spark.range(7, 8).selectExpr("id", "1L AS n")))
+    assert len(before) == 8 and len({file.parent for file in before ^ set(tmp_path.glob("numbers/*/*.parquet"))}) == 1
+    assert by_key(folder.read(table)) == dict.fromkeys(range(1000), 0) | {7: 1}

@@ -129,7 +129,7 @@ def _add_stream_jobs(jobs) -> None:
         parser.add_argument("--input", required=True, help="folder to watch")
         parser.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
         parser.add_argument("--files-per-batch", type=int, help="the most new files to take at once")
-        parser.add_argument("--export", action="store_true", help="at the end, write the plain table 'result'")
+        parser.add_argument("--export", action="store_true", help="at the end, copy the result to 'result'")
         if job is streaming.EdgeFiles:
             parser.add_argument("--vertices", required=True, help="files of id,label lines")
         if job is streaming.DailyModularity:

@@ -2,58 +2,56 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiescope.graph import attach, edge_ends
 from tiescope.operators.build import clean_weights, distinct_vertices, fold_pairs, zero_absent
 from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import store
-from tiescope.sources import filesystem
-from tiescope.sources.keyed_table import KeyedTable
+from tiescope.sources.upserts import Table, TableFolder, Upsert, aggregating
+
+_EDGES = Table(
+    "edges",
+    "src BIGINT, dst BIGINT, w_fwd DOUBLE, w_bwd DOUBLE, status STRING, base_fwd DOUBLE, base_bwd DOUBLE",
+    ["src", "dst"],
+)
 
 
 class MergedEdges:
-    """The edges between ``vertices`` with each direction's largest clean weight, stored in ``folder``.
+    """The edges between ``vertices`` with each direction's largest clean weight, as the table ``folder/edges``.
 
     A batch appears whole or not at all. Taking a maximum twice changes nothing, so a batch may
     safely be merged again after a stop; its name only spares that work when it is known to be done.
     """
 
     def __init__(self, spark: SparkSession, folder: str, vertices: DataFrame):
-        self._spark = spark
-        self._folder = folder
         self._declared = store(distinct_vertices(vertices.select("id")))
-        self._table = KeyedTable(
-            spark,
-            f"{folder}/edges",
-            "src BIGINT, dst BIGINT, w_fwd DOUBLE, w_bwd DOUBLE, base_fwd DOUBLE, base_bwd DOUBLE",
-            ["src", "dst"],
-            dict.fromkeys(["w_fwd", "w_bwd", "base_fwd", "base_bwd"], "max"),
-        )
+        self._stored = TableFolder(spark, folder, [_EDGES])
 
     def create(self, arcs: DataFrame) -> None:
-        """Write the starting edges, unless the table exists."""
-        if self._table.next_version == 0:
-            self._table.upsert(self._edges(arcs).selectExpr("*", "w_fwd AS base_fwd", "w_bwd AS base_bwd"))
+        """Write the starting edges, unless that has been done."""
+        if not self._stored.has("start"):
+            edges = self._edges(arcs).selectExpr("*", "w_fwd AS base_fwd", "w_bwd AS base_bwd")
+            self._stored.commit(Upsert(_EDGES, edges, _largest), batch="start")
 
     def merge(self, arcs: DataFrame, name: str | None = None) -> None:
-        """Upsert a batch, unless one with this name has been merged. Only the batch's own pairs are written."""
-        marker = name and f"{self._folder}/merged/batch-{quote(name, safe='')}"
-        if marker and filesystem.exists(self._spark, marker):
-            return
-        self._table.upsert(self._edges(arcs))
-        if marker:
-            filesystem.touch(self._spark, marker)
+        """Upsert a batch, unless one with this name has been merged. Only the buckets of its pairs are rewritten."""
+        batch = f"arcs {name}" if name else ""
+        if not (batch and self._stored.has(batch)):
+            self._stored.commit(Upsert(_EDGES, self._edges(arcs), _largest), batch=batch)
 
     def read(self) -> DataFrame:
         """``src, dst, w_fwd, w_bwd, status``; against the start, an edge is inserted, updated or unchanged."""
-        status = """CASE WHEN base_fwd IS NULL THEN 'inserted'
-                         WHEN w_fwd > base_fwd OR w_bwd > base_bwd THEN 'updated' ELSE 'unchanged' END"""
-        return self._table.read().selectExpr("src", "dst", "w_fwd", "w_bwd", f"{status} AS status")
+        return self._stored.read(_EDGES).drop("base_fwd", "base_bwd")
 
     def _edges(self, arcs: DataFrame) -> DataFrame:
         pairs = zero_absent(fold_pairs(clean_weights(arcs), w="max(weight)"))
         lookup = Lookup(edge_ends(arcs), self._declared.rows)
         return attach(lookup, pairs, self._declared.frame, "src", "dst", how="left_semi")
+
+
+def _largest(edges: DataFrame) -> DataFrame:
+    status = """CASE WHEN base_fwd IS NULL THEN 'inserted'
+                     WHEN w_fwd > base_fwd OR w_bwd > base_bwd THEN 'updated' ELSE 'unchanged' END"""
+    return aggregating(_EDGES, **dict.fromkeys(_EDGES.columns, "max"))(edges).withColumn("status", F.expr(status))

@@ -12,41 +12,37 @@ from tiescope.operators.cores import core_numbers
 from tiescope.operators.triangles import corner_counts, sorted_corners, triangle_counts
 from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import Stored, materialize, store
-from tiescope.sources.keyed_table import KeyedTable
+from tiescope.sources.upserts import Table, TableFolder, Upsert
 
 
 class _MaintainedMeasure:
-    """A measure for every vertex, stored in ``folder`` beside the ties that it was taken on.
+    """A measure for every vertex, as a table in ``folder`` beside that of the ties that it was taken on.
 
-    An update writes the measure first and the ties last, under one version number, and readers
-    follow the ties. A stop in between leaves the old state in force, and the next update replaces
-    the half-finished one.
+    An update changes both tables or neither.
     """
 
     def __init__(self, spark: SparkSession, folder: str, measure: str):
-        self._ties = KeyedTable(spark, f"{folder}/{measure}_ties", "src BIGINT, dst BIGINT", ["src", "dst"])
-        self._values = KeyedTable(spark, f"{folder}/{measure}", f"id BIGINT, {measure} BIGINT", ["id"])
+        self._values = Table(measure, f"id BIGINT, {measure} BIGINT", ["id"])
+        self._ties = Table(f"{measure}_ties", "src BIGINT, dst BIGINT", ["src", "dst"])
+        self._stored = TableFolder(spark, folder, [self._values, self._ties])
 
     @property
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._ties.next_version > 0
+        return self._stored.has("start")
 
     def read(self) -> DataFrame:
         """The current value for every vertex."""
-        return self._values.read(before=self._ties.next_version)
+        return self._stored.read(self._values)
+
+    def _create(self, values: DataFrame, ties: DataFrame) -> None:
+        self._stored.commit(Upsert(self._values, values), Upsert(self._ties, ties), batch="start")
 
     def _new_ties(self, vertices: DataFrame, arcs: DataFrame) -> Stored:
         edges = build_directed(vertices.select("id"), arcs.select("src", "dst")).edges
-        offered = store(edges.where("src <> dst").select("src", "dst"))
-        return store(offered.frame.join(self._ties.find(offered), ["src", "dst"], "left_anti"))
-
-    def _commit(
-        self, values: DataFrame, ties: DataFrame, lost_ids: DataFrame | None = None, lost_ties: DataFrame | None = None
-    ) -> None:
-        version = self._ties.next_version
-        self._values.upsert(values, version, lost_ids)
-        self._ties.upsert(ties, version, lost_ties)
+        offered = store(edges.where("src <> dst").select("src", "dst")).frame
+        known = self._stored.read(self._ties).join(offered, ["src", "dst"], "left_semi")
+        return store(offered.join(known, ["src", "dst"], "left_anti"))
 
 
 class StoredTriangleCounts(_MaintainedMeasure):
@@ -58,18 +54,20 @@ class StoredTriangleCounts(_MaintainedMeasure):
     def create(self, graph: Graph) -> None:
         """Count the graph's triangles and store them, unless the table exists."""
         if not self.exists:
-            self._commit(triangle_counts(graph), graph.ties)
+            self._create(triangle_counts(graph), graph.ties)
 
     def add_contacts(self, arcs: DataFrame) -> DataFrame:
         """Link the known vertices that ``arcs`` join; return ``id, old_triangles, new_triangles`` where changed."""
+        self._stored.recover()
         counts = self.read()
         added = self._new_ties(counts, arcs)
-        found = shared_contacts(self._ties.unmerged().union(added.frame), added)
+        found = shared_contacts(self._stored.read(self._ties).union(added.frame), added)
         gains = corner_counts(sorted_corners(found.selectExpr("src AS a", "dst AS b", "contact AS c")).distinct())
         joined = counts.toDF("id", "old_triangles").join(gains, "id")
         changes = materialize(joined.selectExpr("id", "old_triangles", "old_triangles + triangles AS new_triangles"))
         if added.rows:
-            self._commit(changes.selectExpr("id", "new_triangles AS triangles"), added.frame)
+            raised = changes.selectExpr("id", "new_triangles AS triangles")
+            self._stored.commit(Upsert(self._values, raised), Upsert(self._ties, added.frame))
         return changes
 
 
@@ -82,13 +80,14 @@ class StoredCoreNumbers(_MaintainedMeasure):
     def create(self, graph: Graph) -> None:
         """Find the graph's core numbers and store them, unless the table exists."""
         if not self.exists:
-            self._commit(core_numbers(graph), graph.ties)
+            self._create(core_numbers(graph), graph.ties)
 
     def apply_changes(self, arcs: DataFrame, leavers: DataFrame) -> DataFrame:
         """Link the known vertices that ``arcs`` join, and drop the ``id`` values in ``leavers`` with their ties.
 
         Returns ``id, old_core, new_core`` for the vertices that moved; ``new_core`` is null for a dropped one.
         """
+        self._stored.recover()
         leaving = leavers.select("id").distinct().selectExpr("id", "true AS leaving")
         members = store(self.read().join(leaving, "id", "left"), dropped="count(leaving)")
         staying = members.frame.where("leaving IS NULL").drop("leaving")
@@ -96,19 +95,21 @@ class StoredCoreNumbers(_MaintainedMeasure):
         if not added.rows and not members.metrics["dropped"]:
             return staying.selectExpr("id", "core AS old_core", "core AS new_core").limit(0)
 
-        # Older versions of a tie do no harm where hubs are spotted or deletions listed, and save a merge.
-        ever_stored = self._ties.unmerged()
-        lookup = Lookup(edge_ends(ever_stored.union(added.frame)), members.rows)
-        kept = attach(lookup, self._ties.read(), staying.select("id"), "src", "dst", how="left_semi")
+        old_ties = self._stored.read(self._ties)
+        lookup = Lookup(edge_ends(old_ties.union(added.frame)), members.rows)
+        kept = attach(lookup, old_ties, staying.select("id"), "src", "dst", how="left_semi")
         new = Graph(staying, kept.union(added.frame).selectExpr("*", "1D AS w_fwd", "1D AS w_bwd"), True, lookup)
-        lost = attach(lookup, ever_stored, members.frame.select("id", "leaving"), "src", "dst")
+        lost = attach(lookup, old_ties, members.frame.select("id", "leaving"), "src", "dst")
         lost = materialize(lost.where("src_leaving OR dst_leaving").select("src", "dst").distinct())
 
         cores = core_numbers(new, upper_bounds=_upper_bounds(new, added.frame, lost))
         compared = members.frame.selectExpr("id", "core AS old_core").join(cores.toDF("id", "new_core"), "id", "left")
         changes = materialize(compared.where("old_core IS DISTINCT FROM new_core"))
         moved = changes.selectExpr("id", "new_core AS core")
-        self._commit(moved.dropna(), added.frame, moved.where("core IS NULL"), lost)
+        self._stored.commit(
+            Upsert(self._values, moved.dropna(), delete=moved.where("core IS NULL")),
+            Upsert(self._ties, added.frame, delete=lost),
+        )
         return changes
 
 

@@ -11,6 +11,8 @@ from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.scratch import Stored, store
 from tiescope.plans.sizes import size_bound
 
+_SIDE = ["_low", "_high"]
+
 
 def shared_contacts(ties: DataFrame, pairs: Stored) -> DataFrame:
     """One row per pair and vertex tied to both its ends: the pair's columns and ``contact``.
@@ -34,6 +36,22 @@ def shared_contacts(ties: DataFrame, pairs: Stored) -> DataFrame:
     return lookup_join(wedges, closing, ["_far", "contact"], size=near.size).drop("_near", "_far")
 
 
+def shared_contacts_by_degree(ties: DataFrame, pairs: Stored, degrees: DataFrame) -> DataFrame:
+    """As ``shared_contacts``, for ties with ``src < dst`` and a table of the ``id, degree`` of the pairs' ends.
+
+    ``ties`` is scanned twice. In return, nothing is written for the neighbours of a pair's larger end.
+    """
+    ends = attach(Lookup(edge_ends(pairs.frame), 2 * pairs.rows), pairs.frame, degrees, "src", "dst")
+    probes = ends.selectExpr("if(src_degree <= dst_degree, src, dst) AS _near", "* EXCEPT (src_degree, dst_degree)")
+    extras, far = ties.columns[2:], "if(_near = src, dst, src)"
+    opening = both_ways(ties).toDF("_near", "contact", *(f"near_{name}" for name in extras))
+    opened = lookup_join(opening, probes, "_near", size=size_bound(probes, pairs.rows))
+    wedges = store(opened.selectExpr("*", f"least({far}, contact) AS _low", f"greatest({far}, contact) AS _high"))
+    closing = ties.toDF(*_SIDE, *(f"far_{name}" for name in extras))
+    sides = store(lookup_join(closing, wedges.frame.select(_SIDE).distinct(), _SIDE, "left_semi", size=wedges.size))
+    return lookup_join(wedges.frame, sides.frame, _SIDE, size=sides.size).drop("_near", *_SIDE)
+
+
 def pair_measures(graph: Graph, pairs: Stored) -> DataFrame:
     """For distinct pairs with ``src < dst``: degrees, ``common``, ``overlap``, ``allocation``, ``is_linked``.
 

@@ -10,92 +10,89 @@ from pyspark.sql import functions as F
 from tiescope.graph import attach, edge_ends
 from tiescope.operators.modularity import assign_communities, community_volumes, modularity_of_volumes
 from tiescope.plans.lookup import Lookup
-from tiescope.plans.scratch import store
+from tiescope.plans.scratch import materialize, store
 from tiescope.sources.tables import SCHEMAS
-from tiescope.streaming.feeds import EventLedger, usable_events
+from tiescope.sources.upserts import Table, Upsert, aggregating
+from tiescope.streaming.feeds import first_deliveries, usable_events
 from tiescope.streaming.job import StreamJob
 
+_STRENGTHS = Table(
+    "daily_strengths",
+    "event_date DATE, id BIGINT, sent BIGINT, received BIGINT, out_strength DOUBLE, in_strength DOUBLE",
+    ["event_date", "id"],
+    "event_date",
+)
+_LATE = Table("late_events", f"{SCHEMAS['arc_feed']}, logged_on DATE", ["event_id"], "logged_on")
+_SCORES = Table(
+    "daily_modularity", "event_date DATE, total_weight DOUBLE, modularity DOUBLE", ["event_date"], "event_date"
+)
+_VOLUMES = Table(
+    "volumes",
+    "event_date DATE, community BIGINT, alone BOOLEAN, internal DOUBLE, out_volume DOUBLE, in_volume DOUBLE",
+    ["event_date", "community", "alone"],
+    "event_date",
+)
+
 
 class DailyStrengths(StreamJob):
     """``event_date, id, sent, received, out_strength, in_strength``: each id's contacts and volume per day.
 
     Events logged more than ``max_delay`` after they happened go to a side table instead. That test
-    uses the event's own two times, so it does not depend on the order of arrival.
+    uses the event's own two times, so it does not depend on the order of arrival. The sums are
+    kept in the state store, and a batch rewrites only the days that it touches.
     """
 
+    tables = (_STRENGTHS, _LATE)
+
     def __init__(self, spark: SparkSession, folder: str, max_delay: datetime.timedelta = datetime.timedelta(hours=24)):
         super().__init__(spark, folder)
         self._max_delay = max_delay
-        self._ledger = EventLedger(spark, f"{folder}/events")
-        self._late = self._table("late_events", SCHEMAS["arc_feed"], ["event_id"])
-        self._totals = self._table(
-            "daily_strengths",
-            "event_date DATE, id BIGINT, sent BIGINT, received BIGINT, out_strength DOUBLE, in_strength DOUBLE",
-            ["event_date", "id"],
-            dict.fromkeys(["sent", "received", "out_strength", "in_strength"], "sum"),
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_events(stream, keep_loops=True)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._ledger.admit(batch, batch_id)
+        events = first_deliveries(usable_events(stream, keep_loops=True))
         too_late = (F.col("logged_at") > F.col("event_time") + F.lit(self._max_delay)).eqNullSafe(True)
-        self._late.upsert(events.where(too_late), batch_id)
-        ends = events.where(~too_late).selectExpr(
-            "date(event_time) AS event_date", "weight", "stack(2, src, true, dst, false) AS (id, sending)"
+        ends = events.withColumn("late", F.when(too_late, F.struct(*_LATE.columns[:-1]))).selectExpr(
+            "late", "date(event_time) AS event_date", "weight", "stack(2, src, true, dst, false) AS (id, sending)"
         )
-        totals = ends.groupBy("event_date", "id").agg(
+        # A late event passes through the aggregation as a group of its own.
+        groups = ends.where("sending OR late IS NULL").groupBy("late", "event_date", "id")
+        return groups.agg(
             F.expr("count_if(sending) AS sent"),
             F.expr("count_if(NOT sending) AS received"),
             F.expr("sum(if(sending, weight, 0)) AS out_strength"),
             F.expr("sum(if(sending, 0, weight)) AS in_strength"),
         )
-        self._totals.upsert(totals, batch_id)
 
-    def result(self) -> DataFrame:
-        return self._totals.read()
+    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
+        late = batch.where("late IS NOT NULL").selectExpr("late.*", "date(late.logged_at) AS logged_on")
+        return [Upsert(_STRENGTHS, batch.where("late IS NULL")), Upsert(_LATE, late)]
 
     def late_events(self) -> DataFrame:
         """The events that came too late to count."""
-        return self._late.unmerged()
+        return self.stored.read(_LATE).drop("logged_on")
 
 
 class DailyModularity(StreamJob):
     """``event_date, total_weight, modularity``: how well the given communities explain each day's traffic.
 
-    The state is three sums per day and community, and a batch rescores only the days that it touches.
+    Three sums are stored per day and community, and a batch reads and rescores only the days that it touches.
     """
 
+    tables = (_SCORES, _VOLUMES)
+
     def __init__(self, spark: SparkSession, folder: str, memberships: DataFrame):
         super().__init__(spark, folder)
         self._communities = store(assign_communities(memberships))
-        self._ledger = EventLedger(spark, f"{folder}/events")
-        self._volumes = self._table(
-            "volumes",
-            "event_date DATE, community BIGINT, alone BOOLEAN, internal DOUBLE, out_volume DOUBLE, in_volume DOUBLE",
-            ["event_date", "community", "alone"],
-            dict.fromkeys(["internal", "out_volume", "in_volume"], "sum"),
-        )
-        self._days = self._table(
-            "daily_modularity", "event_date DATE, total_weight DOUBLE, modularity DOUBLE", ["event_date"]
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_events(stream)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        edges = self._ledger.admit(batch, batch_id).selectExpr(
-            "date(event_time) AS event_date", "src", "dst", "weight AS w_fwd", "0D AS w_bwd"
-        )
-        lookup = Lookup(edge_ends(edges), self._communities.rows)
-        placed = attach(lookup, edges, self._communities.frame, "src", "dst", how="left")
-        added = self._volumes.upsert(community_volumes(placed, "event_date"), batch_id)
-        # One value per calendar day, which lets the scan skip the files of other days.
-        touched = [row["event_date"] for row in added.frame.select("event_date").distinct().collect()]
-        days = self._volumes.read(where=F.col("event_date").isin(touched)).groupBy("event_date")
-        scores = days.agg(F.expr("sum(out_volume) AS total_weight"), modularity_of_volumes().alias("modularity"))
-        self._days.upsert(scores, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._days.read()
+        events = first_deliveries(usable_events(stream))
+        return events.selectExpr("date(event_time) AS event_date", "src", "dst", "weight AS w_fwd", "0D AS w_bwd")
+
+    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
+        lookup = Lookup(edge_ends(batch), self._communities.rows)
+        placed = attach(lookup, batch, self._communities.frame, "src", "dst", how="left")
+        added = store(community_volumes(placed, "event_date").select(_VOLUMES.columns), days="collect_set(event_date)")
+        earlier = self.stored.read(_VOLUMES, added.metrics["days"])
+        volumes = materialize(aggregating(_VOLUMES)(added.frame.union(earlier)))
+        figures = F.expr("sum(out_volume) AS total_weight"), modularity_of_volumes().alias("modularity")
+        return [Upsert(_SCORES, volumes.groupBy("event_date").agg(*figures)), Upsert(_VOLUMES, volumes)]

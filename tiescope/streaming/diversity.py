@@ -2,63 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.functions.formulas import diversity, entropy_of_sums, entropy_term
 from tiescope.operators.build import fold_pairs, zero_absent
-from tiescope.plans.scratch import store
-from tiescope.streaming.feeds import EventLedger, usable_events
+from tiescope.sources.upserts import Table, Upsert, aggregating
+from tiescope.streaming.feeds import first_deliveries, usable_events
 from tiescope.streaming.job import StreamJob
 
-_SUMS = ("degree", "out_strength", "entropy_terms", "receivers")
+_DIVERSITY = Table(
+    "diversity",
+    "id BIGINT, degree BIGINT, out_strength DOUBLE, diversity DOUBLE, entropy_terms DOUBLE, receivers BIGINT",
+    ["id"],
+)
 
 
 class VertexDiversity(StreamJob):
     """``id, degree, out_strength, diversity`` over all events so far.
 
-    Entropy follows from sums over a vertex's pairs, so a batch adds only the difference that its own
-    pairs make. A new contact of a hub does not cause the hub's other contacts to be read again.
+    The state store holds each pair's totals. Entropy follows from sums over a vertex's pairs, so a batch
+    adds only the difference that its own pairs make. No other pair is read, not even a hub's.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._ledger = EventLedger(spark, f"{folder}/events")
-        self._pairs = self._table(
-            "pairs",
-            "src BIGINT, dst BIGINT, w_fwd DOUBLE, w_bwd DOUBLE",
-            ["src", "dst"],
-            {"w_fwd": "sum", "w_bwd": "sum"},
-        )
-        self._vertices = self._table(
-            "diversity",
-            "id BIGINT, degree BIGINT, out_strength DOUBLE, diversity DOUBLE, entropy_terms DOUBLE, receivers BIGINT",
-            ["id"],
-        )
+    tables = (_DIVERSITY,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_events(stream)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._ledger.admit(batch, batch_id)
-        added = self._pairs.upsert(zero_absent(fold_pairs(events, w="sum(weight)")), batch_id)
-        earlier = self._pairs.find(added, before=batch_id).toDF("src", "dst", "old_fwd", "old_bwd")
-        ends = added.frame.join(earlier, ["src", "dst"], "left").selectExpr(
-            "old_fwd IS NULL AS is_new",
-            "stack(2, src, w_fwd, coalesce(old_fwd, 0), dst, w_bwd, coalesce(old_bwd, 0)) AS (id, added, old)",
+        events = first_deliveries(usable_events(stream)).select("src", "dst", "weight")
+        return _pair_totals(events).unionByName(events, allowMissingColumns=True)
+
+    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
+        added = _pair_totals(batch.where("weight IS NOT NULL").select("src", "dst", "weight"))
+        added = added.select("src", "dst", F.struct("*").alias("added"))
+        pairs = batch.where("weight IS NULL").join(added, ["src", "dst"])
+        ends = pairs.selectExpr(
+            "n_fwd + n_bwd = added.n_fwd + added.n_bwd AS is_new",
+            "stack(2, src, w_fwd, added.w_fwd, weighty_fwd > added.weighty_fwd,"
+            " dst, w_bwd, added.w_bwd, weighty_bwd > added.weighty_bwd) AS (id, total, more, had_weight)",
         )
-        changes = store(
-            ends.groupBy("id").agg(
-                F.expr("count_if(is_new) AS degree"),
-                F.expr("sum(added) AS out_strength"),
-                F.expr(f"sum({entropy_term('old + added')} - {entropy_term('old')}) AS entropy_terms"),
-                F.expr("count_if(old = 0 AND added > 0) AS receivers"),
-            )
+        old_term = f"if(had_weight, {entropy_term('total - more')}, 0)"
+        differences = ends.groupBy("id").agg(
+            F.expr("count_if(is_new) AS degree"),
+            F.expr("sum(more) AS out_strength"),
+            F.expr(f"sum({entropy_term('total')} - {old_term}) AS entropy_terms"),
+            F.expr("count_if(more > 0 AND NOT had_weight) AS receivers"),
         )
-        together = changes.frame.unionByName(self._vertices.find(changes, before=batch_id).drop("diversity"))
-        totals = together.groupBy("id").agg(*(F.sum(name).alias(name) for name in _SUMS))
-        totals = totals.withColumn("entropy", entropy_of_sums("out_strength", "entropy_terms", "receivers"))
-        self._vertices.upsert(totals.withColumn("diversity", diversity("entropy", "degree")), batch_id)
+        return [Upsert(_DIVERSITY, differences, _added_up)]
 
     def result(self) -> DataFrame:
-        return self._vertices.read().select("id", "degree", "out_strength", "diversity")
+        return super().result().select("id", "degree", "out_strength", "diversity")
+
+
+def _pair_totals(events: DataFrame) -> DataFrame:
+    return zero_absent(fold_pairs(events, w="sum(weight)", n="count(*)", weighty="count_if(weight > 0)"))
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    entropy = entropy_of_sums("out_strength", "entropy_terms", "receivers")
+    totals = aggregating(_DIVERSITY)(rows).withColumn("entropy", entropy)
+    return totals.withColumn("diversity", diversity("entropy", "degree"))

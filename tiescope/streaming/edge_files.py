@@ -3,48 +3,63 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiescope.graph import attach, edge_ends
 from tiescope.operators.build import distinct_vertices, fold_pairs, zero_absent
 from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import store
 from tiescope.sources.text import Delivery, located_lines
+from tiescope.sources.upserts import Table, Upsert, aggregating
 from tiescope.streaming.job import StreamJob
 
+_EDGES = Table(
+    "edges",
+    "src BIGINT, dst BIGINT, w_fwd DOUBLE, w_bwd DOUBLE, line_count BIGINT, n_fwd BIGINT, n_bwd BIGINT",
+    ["src", "dst"],
+)
+_QUARANTINE = Table(
+    "quarantine",
+    "file_name STRING, line_no BIGINT, line STRING, reason STRING, batch BIGINT",
+    ["file_name", "line_no"],
+    "batch",
+)
+
 
 class EdgeFiles(StreamJob):
     """``src, dst, w_fwd, w_bwd, line_count``: each linked pair of ``vertices`` with its largest weights.
 
-    A direction without an arc is stored as null and read as 0, so that a later negative weight can fill it.
+    The table also counts each direction's lines, so that a negative weight can replace the 0 of one that had none.
     """
 
+    tables = (_EDGES, _QUARANTINE)
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str, vertices: DataFrame):
         super().__init__(spark, folder)
         self._declared = store(distinct_vertices(vertices.select("id")))
-        self._edges = self._table(
-            "edges",
-            "src BIGINT, dst BIGINT, w_fwd DOUBLE, w_bwd DOUBLE, line_count BIGINT",
-            ["src", "dst"],
-            {"w_fwd": "max", "w_bwd": "max", "line_count": "sum"},
-        )
-        self._quarantine = self._table(
-            "quarantine", "file_name STRING, line_no BIGINT, line STRING, reason STRING", ["file_name", "line_no"]
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return located_lines(stream)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
         delivery = Delivery.parse({"arc": batch})
-        self._quarantine.upsert(delivery.rejected, batch_id)
         pairs = fold_pairs(delivery.arcs, w="max(weight)", n="count(*)")
         pairs = pairs.selectExpr("*", "if(src = dst, n_fwd, n_fwd + n_bwd) AS line_count")
         lookup = Lookup(edge_ends(delivery.arcs), self._declared.rows)
-        self._edges.upsert(attach(lookup, pairs, self._declared.frame, "src", "dst", how="left_semi"), batch_id)
+        return [
+            Upsert(_EDGES, attach(lookup, pairs, self._declared.frame, "src", "dst", how="left_semi"), _merged),
+            Upsert(_QUARANTINE, delivery.rejected.withColumn("batch", F.lit(batch_id))),
+        ]
 
     def result(self) -> DataFrame:
-        return zero_absent(self._edges.read())
+        return super().result().drop("n_fwd", "n_bwd")
 
     def quarantine(self) -> DataFrame:
         """``file_name, line_no, line, reason`` for each malformed line so far."""
-        return self._quarantine.unmerged()
+        return self.stored.read(_QUARANTINE).drop("batch")
+
+
+def _merged(edges: DataFrame) -> DataFrame:
+    real = edges.withColumns({f"w_{way}": F.expr(f"if(n_{way} > 0, w_{way}, NULL)") for way in ("fwd", "bwd")})
+    return zero_absent(aggregating(_EDGES, w_fwd="max", w_bwd="max")(real))

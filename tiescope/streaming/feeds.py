@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from tiescope.operators.build import clean_weights
-from tiescope.sources import filesystem
 from tiescope.sources.tables import SCHEMAS
 
 
@@ -28,35 +25,13 @@ def usable_events(events: DataFrame, keep_loops: bool = False) -> DataFrame:
     return clean_weights(events.where(f"{ends} AND event_time IS NOT NULL"))
 
 
-class EventLedger:
-    """Lets each ``event_id`` of an at-least-once feed through exactly once, however late a copy comes.
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each ``event_id`` of an at-least-once feed once, however late a copy comes.
 
-    A watermark would have to drop very late events, and ``dropDuplicates`` without one keeps every
-    id on the executors for ever. The ledger is a table partitioned by the day of ``logged_at``.
-    Copies agree on that day, so a batch is compared only with the days that it touches.
+    A watermark would have to drop very late events, so the state store keeps every id. With RocksDB,
+    which ``build_session`` selects, those lie on disk and a batch looks up only its own.
     """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-
-    def admit(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the events that no earlier batch has held. Only the list of days is collected."""
-        day = "coalesce(string(date(logged_at)), 'unknown')"
-        dated = events.selectExpr("*", f"{day} AS logged_on", f"{batch_id}L AS batch")
-        days = [row["logged_on"] for row in dated.select("logged_on").distinct().collect()]
-        seen = self._read(days, dated.schema).where(f"batch < {batch_id}")
-        fresh = dated.dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
-        writer = fresh.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy=["logged_on", "batch"])
-        return self._read(days, dated.schema).where(F.col("batch") == batch_id).select(*events.columns)
-
-    def _read(self, days: list[str], schema: StructType) -> DataFrame:
-        wanted = {f"logged_on={day}" for day in days}
-        folders = [f"{self._path}/{name}" for name in filesystem.children(self._spark, self._path) if name in wanted]
-        if not folders:
-            return self._spark.range(0).select().to(schema.toNullable())
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+    return events.dropDuplicates(["event_id"])
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

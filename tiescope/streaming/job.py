@@ -3,42 +3,46 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tiescope.plans.scratch import scratch_scope
-from tiescope.sources.keyed_table import KeyedTable
+from tiescope.plans.scratch import materialize, scratch_scope
+from tiescope.sources.upserts import Table, TableFolder, Upsert
 
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in ``folder``.
 
-    Each batch writes the table version with its own number and reads only earlier versions. When
-    Spark replays a batch after a stop, it therefore produces the same rows and replaces its first try.
+    What a job must remember per event or pair is kept in Spark's state store. Its ``tables`` are plain
+    Parquet, and the first is its result. A batch changes them all together, under its number, so one
+    that Spark replays after a stop counts once.
     """
 
-    output_mode = "append"
+    tables: Sequence[Table]
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.stored = TableFolder(spark, folder, self.tables)
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations that come before ``apply``."""
-        return stream
+        """The streaming transformations, whose output comes in update mode."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of the prepared stream."""
+    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
+        """What one batch of the prepared stream does to the tables."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The stored result so far. It can be read while the stream runs."""
+        """The result as of the last finished batch."""
+        return self.stored.read(self.tables[0])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``, or without one until the input is used up."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -46,9 +50,10 @@ class StreamJob(ABC):
         """Process whatever has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch, unless they already are."""
         with scratch_scope():
-            self.apply(batch, batch_id)
-
-    def _table(self, name: str, *layout, **options) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", *layout, **options)
+            # Computing a stateful batch is what advances the state store, so that must happen exactly once.
+            rows = materialize(batch) if self.stateful else batch
+            if not self.stored.has(str(batch_id)):
+                self.stored.commit(*self.changes(rows, batch_id), batch=str(batch_id))

@@ -6,17 +6,33 @@ late one can only lower. They need neither deduplication nor a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.graph import both_ways, edge_ends, unordered_pairs
+from tiescope.graph import unordered_pairs
 from tiescope.operators.build import fold_pairs
-from tiescope.operators.contacts import shared_contacts
+from tiescope.operators.contacts import shared_contacts_by_degree
 from tiescope.operators.triangles import sorted_corners
-from tiescope.plans.scratch import materialize, store
+from tiescope.plans.scratch import store
+from tiescope.sources.upserts import Table, Upsert
 from tiescope.streaming.feeds import usable_events
 from tiescope.streaming.job import StreamJob
 
+_MUTUAL = Table(
+    "mutual_ties",
+    "src BIGINT, dst BIGINT, initiator BIGINT, first_at TIMESTAMP_NTZ, mutual_at TIMESTAMP_NTZ",
+    ["src", "dst"],
+)
+_CLOSURES = Table(
+    "closures",
+    "id_a BIGINT, id_b BIGINT, id_c BIGINT, opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ",
+    ["id_a", "id_b", "id_c"],
+)
+_STARTS = Table("starts", "src BIGINT, dst BIGINT, start TIMESTAMP_NTZ, span BIGINT", ["span", "src", "dst"], "span")
+_DEGREES = Table("degrees", "id BIGINT, degree BIGINT", ["id"])
+# The pairs' starts are logged in one partition per this many batches, so that older ones are never rewritten.
+_SPAN_BATCHES = 16
+
 
 class MutualTies(StreamJob):
     """``src, dst, initiator, first_at, mutual_at`` for each pair that has had contact both ways.
@@ -24,15 +40,7 @@ class MutualTies(StreamJob):
     Spark's state store holds two times per pair. ``initiator`` is ``src`` if both began at once.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._ties = self._table(
-            "mutual_ties",
-            "src BIGINT, dst BIGINT, initiator BIGINT, first_at TIMESTAMP_NTZ, mutual_at TIMESTAMP_NTZ",
-            ["src", "dst"],
-        )
+    tables = (_MUTUAL,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         starts = fold_pairs(usable_events(stream), start="min(event_time)")
@@ -44,45 +52,37 @@ class MutualTies(StreamJob):
             "greatest(start_fwd, start_bwd) AS mutual_at",
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ties.upsert(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._ties.read()
+    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
+        return [Upsert(_MUTUAL, batch)]
 
 
 class TriangleClosures(StreamJob):
     """``id_a, id_b, id_c, opened_at, closed_at``: when the first and the last pair of each triangle began.
 
-    A batch searches only for triangles on the pairs that it adds or dates back. Pairs are kept
-    under both ends, so it reads only the contacts of its own members.
+    The state store tells which pairs a batch adds or dates back, and only triangles on those are searched
+    for. The search scans the logged pairs, but follows each new one only from its end with fewer contacts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._contacts = self._table(
-            "contacts", "id BIGINT, nbr BIGINT, start TIMESTAMP_NTZ", ["id", "nbr"], {"start": "min"}, lookup_keys=1
-        )
-        self._closures = self._table(
-            "closures",
-            "id_a BIGINT, id_b BIGINT, id_c BIGINT, opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ",
-            ["id_a", "id_b", "id_c"],
-            {"opened_at": "min", "closed_at": "min"},
-        )
+    tables = (_CLOSURES, _STARTS, _DEGREES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return unordered_pairs(usable_events(stream), "event_time")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        offered = store(batch.groupBy("src", "dst").agg(F.expr("min(event_time) AS start")))
-        around = self._contacts.find(store(edge_ends(offered.frame).distinct()), before=batch_id)
-        pairs = unordered_pairs(around.toDF("src", "dst", "start"), "start").groupBy("src", "dst")
-        known = materialize(pairs.agg(F.expr("min(start) AS known_start")))
-        news = offered.frame.join(known, ["src", "dst"], "left").where("known_start IS NULL OR start < known_start")
-        changed = store(news.drop("known_start"))
-        self._contacts.upsert(both_ways(changed.frame), batch_id)
+        events = unordered_pairs(usable_events(stream), "event_time")
+        so_far = events.groupBy("src", "dst").agg(F.expr("min(event_time) AS start"), F.expr("count(*) AS events"))
+        return so_far.unionByName(events, allowMissingColumns=True)
+
+    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
+        pairs = batch.groupBy("src", "dst").agg(
+            F.expr("min(start) AS start"),
+            F.expr("min(event_time) = min(start) AS is_earliest"),
+            F.expr("count(event_time) = max(events) AS is_new"),
+        )
+        changed = store(pairs.where("is_earliest").drop("is_earliest"))
+        gained = changed.frame.selectExpr("stack(2, src, dst) AS id", "is_new").groupBy("id").agg(F.count_if("is_new"))
+        known = gained.toDF("id", "gained").join(self.stored.read(_DEGREES), "id", "left")
+        degrees = store(known.selectExpr("id", "gained + coalesce(degree, 0) AS degree")).frame
         # A pair's older, later starts only yield later times, which the minimum discards.
-        found = shared_contacts(changed.frame.union(known), changed).selectExpr(
+        ties = self.stored.read(_STARTS).drop("span").union(changed.frame.drop("is_new"))
+        found = shared_contacts_by_degree(ties, changed, degrees).selectExpr(
             "src AS a",
             "dst AS b",
             "contact AS c",
@@ -90,7 +90,8 @@ class TriangleClosures(StreamJob):
             "greatest(start, near_start, far_start) AS closed_at",
         )
         closures = sorted_corners(found).groupBy("a", "b", "c").agg(F.min("opened_at"), F.min("closed_at"))
-        self._closures.upsert(closures.toDF("id_a", "id_b", "id_c", "opened_at", "closed_at"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._closures.read()
+        return [
+            Upsert(_CLOSURES, closures.toDF(*_CLOSURES.columns)),
+            Upsert(_STARTS, changed.frame.withColumn("span", F.lit(batch_id // _SPAN_BATCHES))),
+            Upsert(_DEGREES, degrees),
+        ]
