@@ -5,15 +5,19 @@ The filters are bit-sliced: they share their hash functions, and slot ``i`` of t
 have it. A text goes to the language whose bit is set most often, once the hits that the filter's
 false positives explain are taken off.
 
-N-grams are taken inside lower-cased words of letters, with a space on either side. A word that
-recurs in a slice of texts is looked up only once.
+N-grams are taken inside lower-cased words of letters, with a space on either side. In the large
+scripts of East Asia, a character is also an n-gram by itself. A word that recurs in a slice of texts
+is looked up only once.
+
+The filters grow with the n-grams that they hold, in shards of a fixed size. While all shards fit
+into a broadcast they travel to the texts. Beyond that, the texts' distinct n-grams travel to them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiescope.llm.arrays import bounds_of, owners, row_sums, scramble
+from tiescope.llm.arrays import bounds_of, owners, ranges, row_sums, scramble
 from tiescope.llm.texts import (
     SPACE,
     flat_bytes,
@@ -34,99 +38,183 @@ from tiescope.llm.texts import (
     word_alphabet,
 )
 from tiescope.plans.lookup import lookup_join
-from tiescope.plans.scratch import store
+from tiescope.plans.scratch import Stored, scratch_scope, store
+from tiescope.plans.sizes import fits_broadcast
 
 UNDETERMINED = "und"
-# Together with the share that an n-gram needs, this bounds the size of the filters.
+# A few numbers per language are collected. More languages than this suggest that the wrong column was given.
 MAX_LANGUAGES = 1024
 _HASHES = 3
 _BITS_PER_GRAM = 10
+# A shard has at most this many slots. The bits of a hash above those of the first slot choose the shard.
+_SHARD_BITS = 22
+# The code point at which the CJK scripts begin.
+_LARGE_SCRIPTS = 0x2E80
+# A text is in a language if it scores this part of what that language's new texts are expected to score,
+# and this many standard deviations more than false positives would give it.
+_USUAL_SCORE_PART, _MIN_DEVIATIONS = 0.3, 3
+_VERDICT = "lang_pred STRING, lang_score DOUBLE, lang_known BOOLEAN"
 _LETTERS = word_alphabet(rb"[\x00-\x60\x7B-\x7F]")
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``l % 8`` of ``table[l // 8, slot]`` belongs to the filter of ``languages[l]``.
+    """The filters as ``shard_count`` shards of ``shard_slots`` slots each.
+
+    ``shards`` holds them as ``shard, number, bits`` rows, where ``number`` is a place in ``languages``.
+    If they fit into a broadcast, bit ``number % 8`` of ``table[number // 8, slot]`` holds them too.
 
-    ``false_positives`` is each filter's chance of answering yes for an n-gram that it does not hold.
+    ``false_positives`` is each filter's chance of answering yes for an n-gram that it does not hold,
+    and ``coverages`` the share of a new text's n-grams that it is expected to hold.
     """
 
     languages: tuple[str, ...]
     orders: tuple[int, ...]
-    table: np.ndarray
+    shard_count: int
+    shard_slots: int
+    shards: Stored | None
+    table: np.ndarray | None
     false_positives: np.ndarray
+    coverages: np.ndarray
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
         """The languages of each hashed n-gram, laid out like the table."""
-        return np.bitwise_and.reduce([self.table.take(slots, axis=1) for slots in _slots(grams, self.table.shape[1])])
+        slots = _slots(grams, self.shard_slots)
+        if self.shard_count > 1:
+            slots += ((grams >> _SHARD_BITS) % self.shard_count).view(np.int64) * self.shard_slots
+        return _masks(self.table, slots)
 
 
 def fit_language_filters(
     examples: DataFrame,
     orders: Sequence[int] = (2, 3, 4, 5),
-    min_share: float = 2e-6,
+    min_count: int = 1,
     min_ratio: float = 0.25,
     text: Column | str = "text",
     language: Column | str = "lang",
+    max_shard_slots: int = 1 << _SHARD_BITS,
 ) -> LanguageFilters:
     """Learn from every row that has a language and some letters.
 
-    A language's filter gets the n-grams that make up ``min_share`` of its own, so at most ``1 /
-    min_share`` of them. It leaves out any that it uses at under ``min_ratio`` of the rate of another
-    language, since those come from quotations and boilerplate. Repeated rows count each time.
+    A language's filter gets every n-gram that it uses ``min_count`` times, however large the corpus.
+    It leaves out any that it uses at under ``min_ratio`` of the rate of another language, since those
+    come from quotations and boilerplate. Its coverage is the share of its n-grams that it would hold
+    without their own occurrence (Good, 1953). Repeated rows count each time.
     """
     rows = examples.select(language, whole_text(text)).toDF("lang", "text").selectExpr("string(lang) AS lang", "text")
     count = partial(_count_grams, orders=orders)
     partial_counts = rows.dropna().mapInArrow(count, "lang STRING, gram BIGINT, n BIGINT")
-    counts = store(partial_counts.groupBy("lang", "gram").agg(F.expr("sum(n) AS n")))
-    totals = store(counts.frame.groupBy("lang").agg(F.expr("sum(n) AS total")))
-    if totals.rows > MAX_LANGUAGES:
-        raise ValueError(f"{totals.rows} languages are more than the {MAX_LANGUAGES} that the filters can hold")
-    shares = lookup_join(counts.frame, totals.frame, "lang", size=totals.size).withColumn("share", F.expr("n / total"))
-    highest = F.max("share").over(Window.partitionBy("gram"))
-    compared = shares.where(F.col("share") >= min_share).withColumn("ratio", F.col("share") / highest)
-    profiles = store(compared.where(F.col("ratio") >= min_ratio).select("lang", "gram"))
-    filters = _build_filters(profiles.frame, tuple(orders))
-    for table in (counts, totals, profiles):
-        table.discard()
+    with scratch_scope() as scope:
+        counts = store(partial_counts.groupBy("lang", "gram").agg(F.expr("sum(n) AS n")))
+        totals = store(counts.frame.groupBy("lang").agg(F.expr("sum(n) AS total")))
+        if totals.rows > MAX_LANGUAGES:
+            raise ValueError(f"{totals.rows} languages are more than the {MAX_LANGUAGES} that the filters can hold")
+        shares = lookup_join(counts.frame, totals.frame, "lang", size=totals.size).selectExpr("*", "n / total AS share")
+        compared = shares.withColumn("ratio", F.col("share") / F.max("share").over(Window.partitionBy("gram")))
+        kept = compared.where((F.col("n") >= min_count) & (F.col("ratio") >= min_ratio))
+        profiles = store(kept.drop("ratio", "share"))
+        filters = _build_filters(profiles.frame, tuple(orders), min_count, max_shard_slots)
+        scope.keep(filters.shards)
     return filters
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters, text: Column | str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score``, the share of the text's n-grams that this language has.
+    """Add ``lang_pred``, the share of the text's n-grams that this language has as ``lang_score``, and ``lang_known``.
+
+    A text is known if its score is near enough to that language's own coverage, and clearly above
+    chance. So a language with many rare n-grams is held to a lower bar than one with few.
 
-    Ties go to the language that sorts first. A text that is null or has no letter gets ``und`` and
-    0, as does every text if the filters learned no language. Rows are judged one by one, so
-    repeated rows stay. Columns with these names are replaced.
+    Ties go to the language that sorts first. A text that is null or has no letter gets ``und``, 0 and
+    false, as does every text if the filters learned no language. A very long text counts whole. Repeated
+    rows stay, no rows give none, and columns with these names are replaced.
     """
-    return with_measures(documents, text, partial(_identify, filters=filters), "lang_pred STRING, lang_score DOUBLE")
+    if filters.table is None:
+        return _identify_by_shuffle(documents, filters, whole_text(text))
+    return with_measures(documents, text, partial(_identify, filters=replace(filters, shards=None)), _VERDICT)
 
 
-def _build_filters(profiles: DataFrame, orders: tuple[int, ...]) -> LanguageFilters:
-    """Fill each language's filter in a task of its own, and slice them together."""
-    largest = profiles.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
-    size = 1 << math.ceil(math.log2(largest * _BITS_PER_GRAM))
+def _build_filters(profiles: DataFrame, orders: tuple[int, ...], min_count: int, most_slots: int) -> LanguageFilters:
+    """Fill each shard of each language's filter in a task, and slice them together if they are small enough."""
+    coverage = F.expr(f"sum(if(n > {min_count}, n, 0)) / max(total) AS coverage")
+    facts = sorted(profiles.groupBy("lang").agg(F.expr("count(*) AS grams"), coverage).collect())
+    languages, slots = [row.lang for row in facts], _BITS_PER_GRAM * max((row.grams for row in facts), default=1)
+    size = 1 << math.ceil(math.log2(min(slots, most_slots)))
+    count = -(-slots // size)
 
     def fill(profile: pa.Table) -> pa.Table:
-        bits = np.zeros(size, bool)
+        bits, number = np.zeros(size, bool), languages.index(profile["lang"][0].as_py())
         bits[_slots(profile["gram"].to_numpy().view(np.uint64), size)] = True
-        return pa.table({"lang": profile["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+        filled = {"number": [number], "bits": [np.packbits(bits).tobytes()], "ones": [bits.sum()]}
+        return pa.table({"shard": profile["shard"][:1], **filled})
+
+    dealt = profiles.select("lang", "gram", _shard(count)).groupBy("lang", "shard")
+    shards = store(dealt.applyInArrow(fill, "shard BIGINT, number BIGINT, bits BINARY, ones BIGINT"))
+    ones = np.array([total for _, total in sorted(shards.frame.groupBy("number").sum("ones").collect())])
+    table = None
+    if fits_broadcast(profiles.sparkSession, -(-len(languages) // 8) * count * size):
+        table = _sliced(shards.frame.toArrow(), len(languages), count, size)
+    chances, coverages = (ones / (count * size)) ** _HASHES, np.array([row.coverage for row in facts])
+    return LanguageFilters(tuple(languages), orders, count, size, shards, table, chances, coverages)
+
+
+def _shard(count: int) -> Column:
+    return F.expr(f"shiftrightunsigned(gram, {_SHARD_BITS}) % {count} AS shard")
 
-    filled = sorted(profiles.groupBy("lang").applyInArrow(fill, "lang STRING, bits BINARY").collect())
-    table, densities = np.zeros((-(-len(filled) // 8), size), np.uint8), np.zeros(len(filled))
-    for number, (_, packed) in enumerate(filled):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-        table[number // 8] |= bits << number % 8
-        densities[number] = bits.mean()
-    return LanguageFilters(tuple(language for language, _ in filled), orders, table, densities**_HASHES)
+
+def _sliced(shards: pa.Table, languages: int, count: int, size: int) -> np.ndarray:
+    """The bit-sliced table of all ``count`` shards or, if that is 1, of any single one."""
+    table = np.zeros((-(-languages // 8), count, size), np.uint8)
+    for row in shards.to_pylist():
+        plane, bit = divmod(row["number"], 8)
+        table[plane, row["shard"] % count] |= np.unpackbits(np.frombuffer(row["bits"], np.uint8)) << bit
+    return table.reshape(len(table), count * size)
 
 
 def _slots(grams: np.ndarray, size: int) -> np.ndarray:
-    """The slots of hashed n-grams, by double hashing, in a table whose size is a power of two."""
-    first, step = grams.view(np.int64), grams.view(np.int64) >> 32 | 1
+    """The slots of hashed n-grams, by double hashing, in a shard whose size is a power of two."""
+    first, step = grams.view(np.int64), grams.view(np.int64) >> 40 | 1
     return np.stack([first + number * step & size - 1 for number in range(_HASHES)])
 
 
+def _masks(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return np.bitwise_and.reduce([table.take(own, axis=1) for own in slots])
+
+
+def _identify_by_shuffle(documents: DataFrame, filters: LanguageFilters, text: Column) -> DataFrame:
+    """Look each distinct n-gram up where its shard is, and add up the hits of each distinct text."""
+    rows = documents.select(F.struct("*"), F.unhex(F.sha2(text, 224)), text).toDF("row", "digest", "text")
+    decide = partial(_decide_lists, filters=replace(filters, shards=None))
+    with scratch_scope() as scope:
+        texts, split = rows.drop("row").dropDuplicates(["digest"]), partial(_list_grams, orders=filters.orders)
+        uses = store(texts.mapInArrow(split, "digest BINARY, gram BIGINT, n BIGINT"))
+        holders = store(_holders(store(uses.frame.select("gram").distinct()), filters))
+        found = lookup_join(uses.frame, holders.frame, "gram", size=holders.size)
+        hits = found.withColumn("number", F.explode("numbers")).groupBy("digest", "number").agg(F.expr("sum(n) AS n"))
+        listed = hits.groupBy("digest").agg(F.collect_list(F.struct("number", "n")).alias("hits"))
+        verdicts = scope.keep(store(listed.mapInArrow(decide, f"digest BINARY, {_VERDICT}")))
+    added = {"lang_pred": UNDETERMINED, "lang_score": 0.0, "lang_known": False}
+    judged = lookup_join(rows.drop("text"), verdicts.frame, "digest", "left", size=verdicts.size).fillna(added)
+    return judged.select(*(F.col("row")[name].alias(name) for name in documents.drop(*added).columns), *added)
+
+
+def _holders(grams: Stored, filters: LanguageFilters) -> DataFrame:
+    """``gram, numbers``: the languages whose filters hold each n-gram, and one more number that stands for all."""
+    languages, size = len(filters.languages), filters.shard_slots
+
+    def probe(wanted: pa.Table, shard: pa.Table) -> pa.Table:
+        masks = _masks(_sliced(shard, languages, 1, size), _slots(wanted["gram"].to_numpy().view(np.uint64), size))
+        held = np.insert(np.unpackbits(masks, axis=0, count=languages, bitorder="little"), languages, 1, axis=0).T
+        numbers = pa.ListArray.from_arrays(bounds_of(held.sum(axis=1)).astype(np.int32), held.nonzero()[1])
+        return pa.table({"gram": wanted["gram"], "numbers": numbers})
+
+    # A shard that is asked for very many n-grams is copied to several tasks.
+    copies = grams.rows * (languages + 16) // (filters.shard_count << 26) + 1
+    wanted = grams.frame.select("gram", _shard(filters.shard_count), F.expr(f"pmod(hash(gram), {copies}) AS copy"))
+    offered = filters.shards.frame.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
+    paired = wanted.groupBy("shard", "copy").cogroup(offered.groupBy("shard", "copy"))
+    return paired.applyInArrow(probe, "gram BIGINT, numbers ARRAY<BIGINT>")
+
+
 def _word_grams(vocabulary: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the hashed n-grams of the words, and how many each word has."""
     letters = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"^\PL+|[^\pL\pM]\PL*", " ")
@@ -137,8 +225,9 @@ def _word_grams(vocabulary: pa.Array, orders: Sequence[int]) -> Iterator[tuple[n
     for order in range(1, max(orders) + 1):
         last = points[order - 1 :]
         hashes, lettered = scramble(hashes[:-1] + last), lettered[:-1] | (last != SPACE)
-        if order in orders:
-            inside = lettered & (words[: len(last)] == words[order - 1 :])
+        if order in orders or order == 1:
+            in_one_word = words[: len(last)] == words[order - 1 :]
+            inside = lettered & in_one_word if order in orders else last >= _LARGE_SCRIPTS
             yield hashes[inside], np.bincount(words[: len(last)][inside], minlength=len(vocabulary))
 
 
@@ -164,11 +253,43 @@ def _identify(texts: pa.Array, filters: LanguageFilters) -> pa.StructArray:
     codes, vocabulary = words.encoded()
     looked_up = [(filters.masks(grams), bounds_of(counts)) for grams, counts in _word_grams(vocabulary, filters.orders)]
     totals = row_sums(sum(np.diff(bounds) for _, bounds in looked_up)[codes], words.bounds)
-    best, scores = np.zeros(len(texts), np.int64), np.full(len(texts), -np.inf)
-    for number, chance in enumerate(filters.false_positives):
-        word_hits = sum(row_sums(masks[number // 8] >> number % 8 & 1, bounds) for masks, bounds in looked_up)
-        shares = (row_sums(word_hits[codes], words.bounds) / np.maximum(totals, 1) - chance) / (1 - chance)
+
+    def hits(number: int) -> np.ndarray:
+        by_word = sum(row_sums(masks[number // 8] >> number % 8 & 1, bounds) for masks, bounds in looked_up)
+        return row_sums(by_word[codes], words.bounds)
+
+    return _decide(map(hits, range(len(filters.languages))), totals, filters)
+
+
+def _list_grams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    for batch in releasing_memory(batches):
+        for rows in text_slices(batch["text"]):
+            words = split_words(batch["text"][rows], _LETTERS)
+            codes, vocabulary = words.encoded()
+            for grams, counts in _word_grams(vocabulary, orders):
+                used = grams[ranges(bounds_of(counts)[codes], counts[codes])].view(np.int64)
+                uses = pa.table({"row": np.repeat(owners(words.counts), counts[codes]), "gram": used})
+                counted = uses.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
+                columns = [batch["digest"][rows].take(counted["row"]), counted["gram"], counted["count_all"]]
+                yield from pa.table(columns, ["digest", "gram", "n"]).to_batches()
+
+
+def _decide_lists(batches: Iterator[pa.RecordBatch], filters: LanguageFilters) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts, (numbers, hits) = np.zeros((len(filters.languages) + 1, len(batch))), batch["hits"].flatten().flatten()
+        counts[numbers.to_numpy(), batch["hits"].value_parent_indices().to_numpy()] = hits.to_numpy()
+        verdicts = pa.RecordBatch.from_struct_array(_decide(counts[:-1], counts[-1], filters))
+        yield verdicts.add_column(0, "digest", batch["digest"])
+
+
+def _decide(hits: Iterable[np.ndarray], totals: np.ndarray, filters: LanguageFilters) -> pa.StructArray:
+    """The verdicts on texts with ``totals`` n-grams, given how many of them each language's filter holds."""
+    best, scores, sizes = np.zeros(len(totals), np.int64), np.full(len(totals), -np.inf), np.maximum(totals, 1)
+    for number, (own, chance) in enumerate(zip(hits, filters.false_positives), 1):
+        shares = (own / sizes - chance) / (1 - chance)
         better = (shares > scores) & (totals > 0)
-        best[better], scores[better] = number + 1, shares[better]
-    names = pa.array([UNDETERMINED, *filters.languages]).take(best)
-    return pa.StructArray.from_arrays([names, np.clip(scores, 0, 1)], ["lang_pred", "lang_score"])
+        best[better], scores[better] = number, shares[better]
+    chances, coverages = (np.append(0, values)[best] for values in (filters.false_positives, filters.coverages))
+    bars = np.maximum(_USUAL_SCORE_PART * coverages, _MIN_DEVIATIONS * np.sqrt(chances / (1 - chances) / sizes))
+    verdicts = [pa.array([UNDETERMINED, *filters.languages]).take(best), np.clip(scores, 0, 1), scores > bars]
+    return pa.StructArray.from_arrays(verdicts, ["lang_pred", "lang_score", "lang_known"])
