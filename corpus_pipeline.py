@@ -4,8 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the rows of
 keep, with all their columns. ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
 
 Null and empty texts go at the language stage at the latest, and of repeated rows one is left after
-the duplicate stage. A null in any other column is kept. Long texts are handled whole, and a stage
-that is given no rows returns none.
+the duplicate stage. Given to a later stage directly, they count as one empty text. A null in any other
+column is kept. Further columns pass through unchanged, whatever their names, until packing drops them.
+Long texts are handled whole, and a stage that is given no rows returns none.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from tiescope.llm import decontamination, languages, packing, quality, simhash
 from tiescope.llm.queries import END_OF_DOCUMENT_ID, MIN_QUALITY, packing_manifest, read_table
 from tiescope.plans.scratch import scratch_scope, store
 
-# A text is in no known language if even the best one has less than this share of its n-grams.
-MIN_LANGUAGE_SCORE = 0.3
 # Spark's own batch sizes suit short rows. These suit documents, and apply unless the session sets its own.
 BATCH_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": 8 * 1024 * 1024,
@@ -58,13 +57,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose text is in one of the languages that ``lang`` names somewhere in ``docs``.
 
-    If it names none, no language can be told from another, and only texts without a letter go.
+    Each language sets its own bar, so none is lost for having a large script or many documents.
+    If ``lang`` names none, no language can be told from another, and only texts without a letter go.
     """
     filters = languages.fit_language_filters(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = languages.identify_languages(_wrapped(docs), filters)
-    return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    return identified.where("lang_known").select("document.*")
 
 
 @_in_small_batches
@@ -95,14 +95,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads that."""
+    """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads that.
+
+    The session is left with the batch sizes that it came with.
+    """
     docs, written = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        with scratch_scope() as scope:
-            previous, written = written, scope.keep(store(stage(spark, docs, sf_dir)))
-        docs = written.frame
-        if previous:
-            previous.discard()
+    borrowed = [name for name in BATCH_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for _, stage in STAGES:
+            with scratch_scope() as scope:
+                previous, written = written, scope.keep(store(stage(spark, docs, sf_dir)))
+            docs = written.frame
+            if previous:
+                previous.discard()
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
     return docs
 
 
