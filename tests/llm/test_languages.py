@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents_of, prose
-from tests.support import by_key, frame
+from tests.support import by_key, frame, rows_of, session_settings
 from tiescope.llm.languages import fit_language_filters, identify_languages
 
 EXAMPLES = "text STRING, lang STRING"
@@ -22,7 +25,8 @@ def filters(spark):
 
 def identify(spark, filters, texts):
     documents = documents_of(spark, texts).withColumn("lang_pred", F.lit(0))
-    return [found for _, found in sorted(by_key(identify_languages(documents, filters).drop("text")).items())]
+    identified = identify_languages(documents, filters).select("doc_id", "lang_pred", "lang_score")
+    return [found for _, found in sorted(by_key(identified).items())]
 
 
 def test_new_texts_get_their_language(spark, filters):
@@ -64,3 +68,53 @@ def test_more_languages_than_a_byte_has_bits_and_a_tie(spark):
 def test_empty_tables(spark, filters):
     assert identify(spark, filters, []) == []
     assert identify(spark, fit_language_filters(frame(spark, [], EXAMPLES)), ["words"] * 2) == [("und", 0)] * 2
+
+
+def grams_of(text):
+    padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    return [word[start : start + n] for word in padded for n in (2, 3, 4, 5) for start in range(len(word) - n + 1)]
+
+
+def test_scores_are_those_of_exact_sets_of_grams(spark):
+    rows = [(prose(seed, 40, name), name) for name in SYLLABLES for seed in range(3)]
+    counts = defaultdict(Counter)
+    for text, name in rows:
+        counts[name].update(grams_of(text))
+    shares = {name: {gram: n / own.total() for gram, n in own.items()} for name, own in counts.items()}
+    highest = {gram: max(own.get(gram, 0) for own in shares.values()) for gram in sum(counts.values(), Counter())}
+    held = {name: {gram for gram in own if own[gram] >= highest[gram] / 4} for name, own in shares.items()}
+    texts = [f"{prose(seed, 900, name)} {prose(seed, 30 * seed)}" for name in SYLLABLES for seed in range(5, 15)]
+    fitted = fit_language_filters(frame(spark, rows, EXAMPLES))
+    for text, (name, score) in zip(texts, identify(spark, fitted, texts)):
+        exact = {name: np.mean([gram in own for gram in grams_of(text)]) for name, own in held.items()}
+        assert name == max(exact, key=exact.get) and score == pytest.approx(exact[name], abs=0.03)
+    repeated = [sum(shares[name][gram] for gram in held[name] if counts[name][gram] > 1) for name in sorted(held)]
+    assert fitted.coverages == pytest.approx(repeated)
+
+
+def unspaced(seed, first=0x4E00):
+    """A text in a made-up language of 3,000 characters that writes no spaces."""
+    return "".join(chr(first + int(3000 * random.Random(f"{seed} {n}").random() ** 2)) for n in range(150))
+
+
+@pytest.mark.parametrize("count", [100, 3000])
+def test_a_language_with_a_large_script_is_kept_at_any_size(spark, tmp_path, count):
+    texts = [(prose(seed, 60, name), name) for name in ("aa", "bb") for seed in range(50)]
+    texts += [(unspaced(seed), "zz" if seed % 10 else None) for seed in range(count)]
+    unlearned = [(text, None) for seed in range(20) for text in (prose(seed, 60, "cc"), unspaced(seed, 0xAC00))]
+    rows = [(number, *text) for number, text in enumerate(texts + unlearned)]
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, rows, f"doc_id BIGINT, {EXAMPLES}"), str(tmp_path))
+    assert rows_of(kept.select("doc_id")) == [(number,) for number in range(len(texts))]
+
+
+def test_filters_too_large_to_broadcast_give_the_same_verdicts(spark):
+    rows = [(prose(seed, 200, name), name) for name in SYLLABLES for seed in range(5)] + [(unspaced(0), "zz")]
+    texts = [*ODD_TEXTS, unspaced(0), unspaced(1), *(prose(n // 2, 30, name) for name in SYLLABLES for n in range(20))]
+    documents = documents_of(spark, texts).withColumns(dict.fromkeys(["lang_score", "digest", "row"], F.lit("clash")))
+    columns, found = ["doc_id", "digest", "lang_pred", "lang_score", "lang_known"], []
+    for limit in (10**6, 1000):
+        with session_settings(spark, {"spark.tiescope.broadcastBytes": str(limit)}):
+            fitted = fit_language_filters(frame(spark, rows, EXAMPLES), max_shard_slots=2048)
+            assert fitted.shard_count > 2 and (fitted.table is None) == (limit == 1000)
+            found.append(rows_of(identify_languages(documents, fitted).select(columns)))
+    assert len(found[0]) == len(texts) and found[0] == found[1]
