@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose
 from tests.support import by_key, frame, rows_of
+from tiescope.llm import templates as deduction
 from tiescope.llm.markup import Page
 from tiescope.llm.templates import deduce_templates, extract_main_text
 
@@ -55,7 +58,8 @@ def test_templates_separate_articles_from_their_sites(spark, no_broadcast):
     cases += [("alone.test", marked_page, article(5))]
     rows = [(n, f"https://{host}/{n}", render(n, blocks)) for n, (host, render, blocks) in enumerate(cases)]
     found = by_key(extract_main_text(frame(spark, rows, PAGES)).drop("url"))
-    assert found == {n: ("\n\n".join(blocks), host != "alone.test") for n, (host, _, blocks) in enumerate(cases)}
+    one_article = ("alone.test", "copies.test")
+    assert found == {n: ("\n\n".join(blocks), host not in one_article) for n, (host, _, blocks) in enumerate(cases)}
 
 
 def test_a_stored_template_serves_new_pages_that_markup_alone_gets_wrong(spark):
@@ -116,6 +120,107 @@ def test_a_body_that_is_reprinted_under_other_headlines_is_not_stale(spark):
     assert len(wrong_pages(spark, [(classed_page(n, blocks), blocks, True) for n, blocks in enumerate(articles)])) == 0
 
 
+def story_page(seed, inside):
+    return f'<div class="a">{prose(seed, 8, "bb")}</div><article>{inside}</article><div class="z">Daily</div>'
+
+
+def told(blocks):
+    return f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
+
+
+def wrong_hosts(spark, sites):
+    """The hosts on which any of the (source, blocks) cases comes out otherwise."""
+    cases = [(host, *case) for host, own in sites.items() for case in own]
+    rows = [(n, f"https://{host}.test/{n}", source) for n, (host, source, _) in enumerate(cases)]
+    found = by_key(extract_main_text(frame(spark, rows, PAGES)).select("page_id", "text"))
+    return {host for n, (host, _, blocks) in enumerate(cases) if found[n] != "\n\n".join(blocks)}
+
+
+def test_the_versions_of_one_story_stay_whole_however_many_there_are(spark):
+    sites = {}
+    for count in (3, 9, 10, 200):
+        for words in (3, 90):
+            versions = [[*article(0, 4), prose(7000 + number, words)] for number in range(count)]
+            sites[f"{count}-{words}"] = [(story_page(n, told(blocks)), blocks) for n, blocks in enumerate(versions)]
+    sites["among-others"] = sites["200-3"] + [(story_page(n, told(article(n))), article(n)) for n in range(1, 5)]
+    assert wrong_hosts(spark, sites) == set()
+
+
+def test_what_authors_write_stays_and_what_the_site_adds_goes(spark):
+    def site(extra, count=30):
+        pages = [(seed, article(seed), *extra(seed)) for seed in range(count)]
+        return [(story_page(seed, told(own) + markup), own + blocks) for seed, own, markup, blocks in pages]
+
+    def quotation(seed):
+        return (f"<blockquote>{prose(999, 20)}</blockquote>", [prose(999, 20)]) if seed % 10 == 0 else ("", [])
+
+    def telling_names(seed):
+        one, two, three = (prose(8000 + 3 * seed + number, 12) for number in range(3))
+        markup = (
+            f'<h2 id="social-policy">Social policy</h2><p>{one} <span class="share-price">{seed}</span></p>'
+            f'<section id="related-work"><h2>Related work</h2><p>{two}</p><p>{three}</p></section>'
+        )
+        return markup, ["Social policy", f"{one} {seed}", "Related work", two, three]
+
+    def one_telling_box(seed):
+        return (f'<div class="share-price">{prose(seed, 9)}</div>', [prose(seed, 9)]) if seed == 7 else ("", [])
+
+    def thread(item):
+        def extra(seed):
+            items = "".join(item.format(prose(9 * seed + number, 20, "cc")) for number in range(seed % 4))
+            return f'<div class="x"><h3>What readers say</h3>{items}</div>', []
+
+        return extra
+
+    sites = {
+        "quotation": site(quotation),
+        "quotation-on-a-large-site": site(quotation, 300),
+        "telling-names": site(telling_names),
+        "telling-names-alone": site(telling_names, 1),
+        "one-telling-box": site(one_telling_box),
+        "doubtful-box-on-every-page": site(lambda seed: (f'<div class="ad-wide">{prose(seed, 9, "cc")}</div>', [])),
+        "boxed-comments": site(thread('<div class="y"><p>{}</p></div>')),
+        "plain-comments": site(thread("<p>{}</p>")),
+        "closing-line": site(lambda seed: ("<p>Thank you for reading.</p>", [])),
+    }
+    assert wrong_hosts(spark, sites) == set()
+
+
+def nests(page, classes):
+    """Whether striking out unbroken occurrences of the classes, again and again, leaves none of their tokens."""
+    left = "".join(f"<{token}>" for token in page if any(token in members for members in classes))
+    for members in classes * len(classes):
+        left = left.replace("".join(f"<{token}>" for token in members), "")
+    return not left
+
+
+def test_the_classes_are_those_of_plain_occurrence_vectors(spark):
+    sources = [unmarked_page(seed, article(seed)) for seed in range(1, 25)]
+    pages, by_vector = [Page(source).tokens for source in sources], defaultdict(list)
+    for token in dict.fromkeys(token for page in pages for token in page):
+        by_vector[tuple(page.count(token) for page in pages)].append(token)
+    expected = []
+    for vector, tokens in sorted(by_vector.items(), key=lambda item: (item[0].count(0), -len(item[1]))):
+        accepted = [tokens, *(members for members, *_ in expected)]
+        if len(tokens) > 1 and sum(map(bool, vector)) >= 3 and all(nests(page, accepted) for page in pages):
+            expected.append((tokens, sum(map(bool, vector)), max(vector) > 1))
+    rows = [(n, "http://plain.test/", source) for n, source in enumerate(sources + sources[:1] * 9)]
+    classes = deduce_templates(frame(spark, rows, PAGES)).frame
+    assert len(expected) > 2 and rows_of(classes.select("members", "articles", "repeats")) == sorted(expected)
+
+
+def test_a_page_is_given_no_more_template_when_its_host_has_more_layouts(spark, monkeypatch):
+    joined, with_layouts = [], deduction._with_layouts
+    monkeypatch.setattr(deduction, "_with_layouts", lambda *given: joined.append(with_layouts(*given)) or joined[-1])
+    rows = [
+        (n, f"http://{layouts}/", f'<nav>Home</nav><div class="x{n // 3}y"><h1>Story {n}</h1><p>Text {n}</div>')
+        for layouts in (100, 2000)
+        for n in range(3 * layouts)
+    ]
+    assert extract_main_text(frame(spark, rows, PAGES)).where("NOT templated").isEmpty()
+    assert by_key(joined[-1].groupBy("host").agg(F.max(F.size("members")))) == {"100": 11, "2000": 11}
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
@@ -127,6 +232,7 @@ def test_odd_pages(spark):
         ),
         '<form><div class="with-sidebar"><main><p>kept<span hidden>no</span><button>no</button> whole': "kept whole",
         "<div><section><p>one</section><section><ul><li>two<li>three</ul></section></div>": "one\n\ntwo\n\nthree",
+        '<div class="a"><p>first</div><div class="b"><p>other</div>': "first",
         "<div>" * 20_000 + "deep": "deep",
     }
     rows = [(number, None, source) for number, source in enumerate(cases)] + [(None, "http://a.test/", "<p>same")] * 5

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import xxhash
 
@@ -32,6 +33,12 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar""".split()
 )
+# Words that say only what shape or place a thing has. In a name, the last other word says what the thing is.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box btn button buttons container content form holder icons inner item items left
+    link links list main module outer panel posts right section slot stories text thread tools top unit widget wrap
+    wrapper""".split()
+)
 # The captions that open a box of comments, adverts or teasers, in English, German, French and Spanish.
 _FURNITURE_CAPTION = re.compile(
     r"(?:\d+ )?(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
@@ -70,6 +77,8 @@ class Element:
     last: int = 0
     marked: bool = False
     furniture: bool = False
+    anchor: frozenset[str] = frozenset()
+    suspect: Element | None = None
     box: Element | None = None
     article: Element | None = None
 
@@ -88,12 +97,30 @@ class Block:
     links: int
     element: Element
 
+    @property
+    def is_anchored(self) -> bool:
+        """Whether it is a heading from whose words its id or its box's was made, as authors' sections have."""
+        anchors = (self.element.anchor, self.element.box.anchor) if self.element.tag in HEADINGS else ()
+        return any(anchor and anchor.issubset(_WORD.findall(self.text.lower())) for anchor in anchors)
+
+
+class _Description(NamedTuple):
+    """An element's first class or id, the words of its id, and what its attributes say about furniture."""
+
+    name: str = ""
+    anchor: frozenset[str] = frozenset()
+    hidden: bool = False
+    named: bool = False
+    mentioned: bool = False
+
 
 class Page:
     """The ``tokens``, ``elements`` and ``blocks`` of a page, each in page order.
 
     An element's ``box`` is the nearest layout element at or above it, and its ``article`` the
     nearest ``article`` or ``main``. It is ``furniture`` if its markup, or an ancestor's, says so.
+    A name that merely mentions furniture, like ``share-price``, decides nothing: it makes a ``div``
+    the ``suspect`` of all that it holds. The names of headings and inline elements never count.
     ``headlines`` are the ``h1`` blocks outside furniture, and any other heading that the title repeats.
     """
 
@@ -115,7 +142,7 @@ class Page:
         self._end_block()
         while self._current:
             self._close()
-        self._title = " ".join(_decode(title[1]).split()) if (title := _TITLE.search(source)) else ""
+        self.title = " ".join(_decode(title[1]).split()) if (title := _TITLE.search(source)) else ""
         self._settle_furniture()
         self.headlines = self._find_headlines()
 
@@ -140,15 +167,17 @@ class Page:
         elif self._muted:
             if tag == self._muting_tag:
                 self._muted += -1 if closing else 1
-        elif attributes and tag not in _VOID and tag not in ("html", "body") and _describe(attributes)[1]:
+        elif attributes and tag not in _VOID and tag not in ("html", "body") and _describe(attributes).hidden:
             self._muting_tag, self._muted = tag, 1
 
     def _open(self, tag: str, attributes: str) -> None:
         while self._current.tag == "p" or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
             self._close()
-        parent, (name, marked) = self._current, _describe(attributes) if attributes else ("", False)
-        role = _token(f"{tag}.{name}", parent.role)
-        element = Element(tag, name, role, parent, len(self.tokens), marked=marked or tag == "form")
+        parent, about = self._current, _describe(attributes) if attributes else _Description()
+        role = _token(f"{tag}.{about.name}", parent.role)
+        marked = about.hidden or tag == "form" or (about.named and tag not in HEADINGS)
+        element = Element(tag, about.name, role, parent, len(self.tokens), marked=marked, anchor=about.anchor)
+        element.suspect = element if about.mentioned and tag == "div" else parent.suspect
         element.box = element if tag in _BOXES else parent.box
         element.article = element if tag in ("article", "main") else parent.article
         self.tokens.append(role)
@@ -173,7 +202,8 @@ class Page:
     def _settle_furniture(self) -> None:
         """A marked element that wraps a landmark and most of the text is the page's layout, not furniture.
 
-        A caption marks the box that it opens, unless the box holds a landmark.
+        A caption marks the box that it opens, unless the box holds a landmark. A box that is named
+        after its own heading is no suspect.
         """
         text, landmarks = [0] * len(self.tokens), [0] * len(self.tokens)
         openings = {}
@@ -188,11 +218,14 @@ class Page:
             opens = box.parent and text[block.place - 1] == text[box.first]
             if opens and landmarks[box.last] == landmarks[box.first - 1] and _FURNITURE_CAPTION.fullmatch(block.text):
                 box.marked = True
+        cleared = {box for box, block in openings.items() if box.suspect is box and block.is_anchored}
         for element in self.elements[1:]:
             parent, first, last = element.parent, element.first - 1, element.last
             wrapper = landmarks[last] > landmarks[first] and 2 * (text[last] - text[first]) > text[-1]
             by_tag = element.tag in _FURNITURE_TAGS or element.is_header
             element.furniture = parent.furniture or by_tag or (element.marked and not wrapper)
+            if element.suspect is not element or wrapper or element in cleared:
+                element.suspect = parent.suspect
 
     def _find_headlines(self) -> list[Block]:
         """Headings in an article's own header are not furniture, nor is one in an inner header that opens the title."""
@@ -202,14 +235,18 @@ class Page:
             if header.is_header and (header.article or (header.parent.parent and self._opens_title(block.text))):
                 block.element.furniture = header.parent.furniture
         shown = (block for block in headings if not block.element.furniture)
-        return [block for block in shown if block.element.tag == "h1" or self._in_title(block.text)]
+        return [
+            block
+            for block in shown
+            if (block.element.tag == "h1" and not block.element.suspect) or self._in_title(block.text)
+        ]
 
     def _in_title(self, text: str) -> bool:
         """A title is usually the headline, with the site's name before or after it."""
-        return 3 * len(text) >= len(self._title) and (self._title.startswith(text) or self._title.endswith(text))
+        return 3 * len(text) >= len(self.title) and (self.title.startswith(text) or self.title.endswith(text))
 
     def _opens_title(self, text: str) -> bool:
-        return self._in_title(text) and self._title.startswith(text)
+        return self._in_title(text) and self.title.startswith(text)
 
 
 def _decode(text: str) -> str:
@@ -222,14 +259,16 @@ def _token(content: str, role: int) -> int:
     return xxhash.xxh3_64_intdigest(content.encode(errors="replace"), role) >> 3 << 2
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's first class or id, and whether its attributes mark it as furniture.
-
-    Numbers at the end of a name are dropped, since they tend to change from page to page.
-    """
+def _describe(attributes: str) -> _Description:
+    """Numbers at the end of a name are dropped, since they tend to change from page to page."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    written = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    names, words = written.lower().split(), _WORD.findall(f"{written} {_CAMEL_HUMP.sub(' ', written)}".lower())
-    hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
-    marked = bool(hidden) or not _FURNITURE_WORDS.isdisjoint(words)
-    return re.sub(r"[-_]\d+$", "", names[0]) if names else "", marked
+    names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))).split()
+    readings = [_WORD.findall(form.lower()) for name in names for form in {name, _CAMEL_HUMP.sub(" ", name)}]
+    telling = [words for words in readings if not _FURNITURE_WORDS.isdisjoint(words)]
+    return _Description(
+        name=re.sub(r"[-_]\d+$", "", names[0].lower()) if names else "",
+        anchor=frozenset(_WORD.findall(values.get("id", "").lower())),
+        hidden="hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", ""))),
+        named=any([word for word in words if word not in _LAYOUT_WORDS][-1] in _FURNITURE_WORDS for words in telling),
+        mentioned=bool(telling),
+    )

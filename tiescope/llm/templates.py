@@ -2,21 +2,25 @@
 
 Templates are deduced from equivalence classes (Arasu and Garcia-Molina, 2003):
 
-1. A token's occurrence vector counts it in every page of its host. Recurring tokens with the same
-   vector form a class, since one piece of the template must have written them all.
+1. A token's occurrence vector counts it in one page of every article of its host. Recurring tokens
+   with the same vector form a class, since one piece of the template must have written them all.
 2. A class is valid if its tokens keep one order, and its occurrences nest with those of the others.
    The valid classes are the template, and the gaps between their tokens are its slots.
 3. Over all pages, a slot shows whether it holds links, a few rotating messages, or fresh text, and
    each page votes for the template's box that holds most of its own text, near its headline.
 4. A page's main text is what stands in the slots of that box.
 
-Each step is an aggregation or join by host and token, or a map over pages. No task needs all pages of a host.
+Each step is an aggregation or join by host and token, or a map over pages. No task needs all pages
+or all classes of a host: a page is given only its *layout*, the classes that it holds.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,64 +30,43 @@ from pyspark.sql import functions as F
 from tiescope.llm.markup import HEADINGS, Block, Element, Page
 from tiescope.llm.texts import declaration, text_slices, whole_text
 from tiescope.llm.urls import url_host
-from tiescope.plans.lookup import Lookup, lookup_join
-from tiescope.plans.scratch import Stored, store
+from tiescope.plans.lookup import lookup_join
+from tiescope.plans.scratch import Stored, scratch_scope, store
+from tiescope.plans.sizes import fits_broadcast
 
 # A class must be ordered and nested on this share of its pages, so that a few broken pages do not undo it.
 _VALID_SHARE = 0.9
-# Fixed text that looks like the article's own paragraphs needs this many pages to count as template.
-_SURE_PAGES = 10
+# Fixed text in an article is the site's if the layout's next article is at least this likely to carry it too.
+# The second value is for text that is marked up like the article's own.
+_CARRIED, _CARRIED_AS_PROSE = 0.5, 0.9
 # A slot holds rotating messages if fewer than this share of its texts differ, each counted once per article.
 _STALE_SHARE = 0.3
 # A box that begins within this many characters of the headline counts this many times, to outweigh long threads.
 _LEAD_CHARS, _LEAD_WEIGHT = 300, 4
+# Text under a name that mentions furniture must be this many times as long to win.
+_SUSPECT_DISCOUNT = 8
 _PAGES_AT_ONCE = 256
 
-_OUTLINES = (
-    "host STRING, tokens ARRAY<BIGINT>, chars ARRAY<BIGINT>, links ARRAY<BIGINT>, boxes ARRAY<BIGINT>, headline BIGINT"
-)
-_SIGHTINGS = (
-    "host STRING, article BIGINT, token BIGINT, text BIGINT, chars BIGINT, links BIGINT, main BIGINT, vote BIGINT"
-)
+_OUTLINES = "tokens ARRAY<BIGINT>, chars ARRAY<BIGINT>, links ARRAY<BIGINT>, boxes ARRAY<BIGINT>, headline BIGINT"
+_SIGHTINGS = ("article", "head", "token", "text", "chars", "links", "main", "vote")
+_SLOT_LISTS = ("bodies", "votes", "menus", "stale")
+_LAYOUT_LISTS = ("members", "sizes", "articles", "repeats", *_SLOT_LISTS)
 _NUMBERS = pa.list_(pa.int64())
+_PAGE, _CLASS = ["host", "page"], ["host", "head"]
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, url: str = "url", html: str = "html") -> Stored:
-    """One row for each ``host`` that has a template.
+def deduce_templates(pages: DataFrame, min_articles: int = 3, url: str = "url", html: str = "html") -> Stored:
+    """One row per class of each ``host``, named by its first token, the ``head``.
 
-    ``template`` lists its classes one after another, and ``sizes`` and ``pages`` give each class's
-    number of tokens and of pages. ``bodies`` are the boxes that hold articles, best first, and
-    ``menus`` and ``stale`` the slots of links and of rotating messages.
+    ``members`` lists its tokens in order, ``articles`` counts those that hold it, and ``repeats`` tells
+    whether any holds it twice. Among the members, ``bodies`` are the boxes that hold articles, with their
+    share of ``votes``, and ``menus`` and ``stale`` open the slots of links and of rotating messages.
 
-    A class must be on ``min_pages`` pages, however large the host, so a template holds all of the
-    host's layouts. Identical pages count once, and what only the copies of one article share is no
-    template, unless the host has no other page.
+    A class must be in ``min_articles`` different articles, however large the host. Pages with the same
+    title, headline and longest paragraph are versions of one article, and never make a template.
     """
-    sources = pages.select(url_host(url).alias("host"), whole_text(html).alias("html")).where("host <> ''")
-    distinct = sources.mapInArrow(_outline_pages, f"{_OUTLINES}, article BIGINT").distinct()
-    outlines = store(distinct.withColumn("page", F.monotonically_increasing_id()))
-    by_host = Lookup(outlines.frame.select("host"))
-
-    candidates = store(_equivalence_classes(outlines.frame, min_pages))
-    orders = _candidates_by_page(outlines.frame, candidates).mapInArrow(
-        _check_classes, "host STRING, members ARRAY<BIGINT>, pages BIGINT, seen BIGINT"
-    )
-    valid = orders.groupBy("host", "members", "pages").agg(F.sum("seen").alias("seen"))
-    listed = valid.where(f"seen >= {_VALID_SHARE} * pages").groupBy("host")
-    classes = store(
-        listed.agg(F.expr("sort_array(collect_list(struct(members, pages))) AS classes")).selectExpr(
-            "host",
-            "flatten(classes.members) AS template",
-            "transform(classes.members, members -> size(members)) AS sizes",
-            "classes.pages",
-        )
-    )
-
-    filled = by_host.join(outlines.frame.drop("article", "page"), classes.frame, "host", size=classes.size)
-    templates = store(classes.frame.join(_slot_kinds(filled.mapInArrow(_sight_slots, _SIGHTINGS)), "host", "left"))
-    for table in (outlines, candidates, classes):
-        table.discard()
-    return templates
+    with scratch_scope() as scope:
+        return scope.keep(_deduce(_outlines(_sources(pages, url, html)).frame, min_articles))
 
 
 def extract_main_text(
@@ -93,77 +76,125 @@ def extract_main_text(
 
     Templates are deduced from ``pages`` unless given. A page that holds no part of one, or whose URL
     is null, is judged by its own markup and text alone, and ``templated`` is then false. Null or empty
-    HTML gives empty text. Every row gets a result, repeated or not, and no other column is read.
-    Of equally good boxes the first wins.
+    HTML gives empty text, and a very long page is read whole. Every row gets a result, repeated or not,
+    so no rows give none. No other column is read. Of equally good boxes the first wins.
     """
-    templates = templates or deduce_templates(pages, url=url, html=html)
-    rows = pages.select(key, url, url_host(url), whole_text(html)).toDF("page_id", "url", "host", "html")
+    rows = _sources(pages, url, html, page_id=key, url_given=url).withColumnRenamed("url_given", "url")
+    outlines = _outlines(rows)
+    laid_out = _with_layouts(rows, outlines.frame, templates or _deduce(outlines.frame))
+    outlines.discard()
     schema = f"{declaration(rows, 'page_id')}, url STRING, text STRING, templated BOOLEAN"
-    return lookup_join(rows, templates.frame, "host", "left", size=templates.size).mapInArrow(_extract_pages, schema)
+    return laid_out.mapInArrow(_extract_pages, schema)
+
+
+def _sources(pages: DataFrame, url: str, html: str, **kept: str) -> DataFrame:
+    """``host, html`` and the ``kept`` columns, with a hash of the HTML as ``page``."""
+    rows = pages.select(url_host(url), whole_text(html), *kept.values()).toDF("host", "html", *kept)
+    return rows.withColumn("page", F.xxhash64("html"))
+
+
+def _outlines(sources: DataFrame) -> Stored:
+    hosted = sources.where("host <> ''").select(*_PAGE, "html")
+    return store(hosted.mapInArrow(_outline_pages, f"host STRING, page BIGINT, {_OUTLINES}, article BIGINT"))
+
+
+def _deduce(outlines: DataFrame, min_articles: int = 3) -> Stored:
+    with scratch_scope() as scope:
+        one_page = F.min(F.struct("page", *_Outline._fields)).alias("version")
+        articles = store(outlines.groupBy("host", "article").agg(one_page).select("host", "version.*")).frame
+        orders = _candidates_by_page(articles, store(_equivalence_classes(articles, min_articles))).mapInArrow(
+            _check_classes, "host STRING, members ARRAY<BIGINT>, articles BIGINT, repeats BOOLEAN, seen BIGINT"
+        )
+        tallied = orders.groupBy("host", "members", "articles").agg(
+            F.expr("max(repeats) AS repeats"), F.expr(f"sum(seen) >= {_VALID_SHARE} * articles AS valid")
+        )
+        classes = store(tallied.where("valid").selectExpr("* EXCEPT (valid)", "members[0] AS head"))
+        sightings = _with_layouts(articles, articles, classes).mapInArrow(
+            _sight_slots, ", ".join(["host STRING", *(f"{name} BIGINT" for name in _SIGHTINGS)])
+        )
+        return scope.keep(store(classes.frame.join(_slot_kinds(sightings), _CLASS, "left")))
 
 
-def _equivalence_classes(outlines: DataFrame, min_pages: int) -> DataFrame:
+def _equivalence_classes(articles: DataFrame, min_articles: int) -> DataFrame:
     """``host, token, vector, support`` for the recurring tokens that share their vector with another.
 
     A vector is stood in for by sums of page hashes, one term per occurrence. Those add up in any
     order, so tokens are counted before the shuffle.
     """
-    hashed = outlines.selectExpr(
-        "host", "article", "tokens", "hash(tokens) AS one", "shiftright(xxhash64(tokens), 32) AS other"
-    )
     # The distinct tokens follow the page's own, to count pages in the same pass.
-    occurrences = hashed.selectExpr(
-        "* EXCEPT (tokens)", "size(tokens) AS length", "posexplode(tokens || array_distinct(tokens)) AS (place, token)"
+    occurrences = articles.selectExpr(
+        *_PAGE, "size(tokens) AS length", "posexplode(tokens || array_distinct(tokens)) AS (place, token)"
     )
     tokens = occurrences.groupBy("host", "token").agg(
-        F.expr("xxhash64(sum(one), sum(other)) AS vector"),
+        F.expr("xxhash64(sum(hash(page)), sum(shiftright(page, 32))) AS vector"),
         F.expr("count_if(place >= length) AS support"),
-        F.expr("min(article) < max(article) AS shared"),
     )
-    sizes = store(outlines.groupBy("host").count().where(F.col("count") >= min_pages))
-    sized = lookup_join(store(tokens.where(F.col("support") >= min_pages)).frame, sizes.frame, "host", size=sizes.size)
-    recurring = store(sized.where("shared OR support = count").select("host", "token", "vector", "support"))
+    recurring = store(tokens.where(F.col("support") >= min_articles))
     classes = recurring.frame.groupBy("host", "vector", "support").count().where("count > 1").drop("count")
     return lookup_join(recurring.frame, classes, classes.columns, "left_semi", size=recurring.size)
 
 
-def _candidates_by_page(outlines: DataFrame, candidates: Stored) -> DataFrame:
-    """Per page, its ``tokens`` that are in a class, in order, with their ``vectors`` and ``supports``.
-
-    Candidates grow with the text that a host repeats, so a page is given only those that it holds.
-    """
-    occurrences = outlines.selectExpr("host", "page", "posexplode(tokens) AS (place, token)")
+def _candidates_by_page(articles: DataFrame, candidates: Stored) -> DataFrame:
+    """Per page, its ``tokens`` that are in a class, in order, with their ``vectors`` and ``supports``."""
+    occurrences = articles.selectExpr(*_PAGE, "posexplode(tokens) AS (place, token)")
     found = lookup_join(occurrences, candidates.frame, ["host", "token"], size=candidates.size)
     in_order = F.expr("sort_array(collect_list(struct(place, token, vector, support))) AS list")
-    listed = found.groupBy("page", "host").agg(in_order)
+    listed = found.groupBy(_PAGE).agg(in_order)
     return listed.selectExpr("host", "list.token AS tokens", "list.vector AS vectors", "list.support AS supports")
 
 
+def _with_layouts(rows: DataFrame, outlines: DataFrame, classes: Stored) -> DataFrame:
+    """Add each page's ``layout`` and the lists that describe its classes, which are never longer than the page.
+
+    A page that holds the head of a class holds all of it. ``rows`` are shuffled at most once.
+    """
+    tokens = outlines.selectExpr(*_PAGE, "explode(array_distinct(tokens)) AS head")
+    heads = lookup_join(tokens, classes.frame.select(_CLASS), _CLASS, "left_semi", size=classes.size)
+    listed = heads.groupBy(_PAGE).agg(F.expr("sort_array(collect_set(head)) AS heads"))
+    held = store(listed.withColumn("layout", F.xxhash64("host", "heads")))
+    wanted = held.frame.selectExpr("layout", "host", "explode(heads) AS head").distinct()
+    found = lookup_join(wanted, classes.frame, _CLASS, size=classes.size)
+    lists = ["flatten(own.members) AS members", "transform(own, one -> size(one.members)) AS sizes"]
+    lists += ["own.articles", "own.repeats"]
+    lists += [f"flatten(array_compact(own.{name})) AS {name}" for name in _SLOT_LISTS if name in found.columns]
+    gathered = found.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct(classes.frame.columns))).alias("own"))
+    layouts, chosen = store(gathered.selectExpr("layout", *lists)), held.frame.drop("heads")
+    if fits_broadcast(rows.sparkSession, layouts.size):
+        placed = lookup_join(rows, chosen, _PAGE, "left", size=held.size)
+        return placed.join(F.broadcast(layouts.frame), "layout", "left")
+    described = lookup_join(chosen, layouts.frame, "layout", size=layouts.size)
+    return lookup_join(rows, described, _PAGE, "left", size=math.inf)
+
+
 def _slot_kinds(sightings: DataFrame) -> DataFrame:
-    """Per host, the template tokens that open ``bodies``, ``menus`` and ``stale`` slots.
+    """Per class, the tokens that open ``bodies``, with their ``votes``, and ``menus`` and ``stale`` slots.
 
     The copies of an article count once. A slot that mostly holds the bulk of an article is never stale.
     """
-    once = sightings.groupBy("host", "token", "text", "article").agg(
+    once = sightings.groupBy(*_CLASS, "token", "text", "article").agg(
         *(F.avg(name).alias(name) for name in ("chars", "links", "main", "vote"))
     )
-    stale = f"count(text) >= {_SURE_PAGES} AND count(DISTINCT text) < {_STALE_SHARE} * count(text) AND avg(main) <= 0.5"
-    tokens = once.groupBy("host", "token").agg(
+    stale = f"count(DISTINCT text) < {_STALE_SHARE} * count(text) AND avg(main) <= 0.5"
+    tokens = once.groupBy(*_CLASS, "token").agg(
         F.expr("avg(vote) AS votes"), F.expr("2 * sum(links) > sum(chars) AS is_menu"), F.expr(f"{stale} AS is_stale")
     )
-    return tokens.groupBy("host").agg(
-        F.expr("sort_array(collect_list(if(votes > 0.5, struct(votes, token), NULL)), false).token AS bodies"),
+    elected = "sort_array(collect_list(if(votes > 0.5, struct(token, votes), NULL)))"
+    return tokens.groupBy(_CLASS).agg(
+        F.expr(f"{elected}.token AS bodies"),
+        F.expr(f"{elected}.votes AS votes"),
         F.expr("collect_list(if(is_menu, token, NULL)) AS menus"),
         F.expr("collect_list(if(is_stale, token, NULL)) AS stale"),
     )
 
 
 class _Place(NamedTuple):
-    """A token's place in its class: the token ``before`` it, whether it is the ``last``, and the class's ``pages``."""
+    """A token's place in its class: the token ``before`` it and whether it is the ``last``, then facts of the class."""
 
     before: int | None
     last: bool
-    pages: int
+    head: int
+    articles: int
+    repeats: bool = False
 
 
 class _Outline(NamedTuple):
@@ -183,20 +214,22 @@ class _Template(NamedTuple):
     stale: frozenset[int]
 
     @classmethod
-    def of(cls, template, sizes, pages, bodies=None, menus=None, stale=None) -> _Template:
-        """The template in a row of ``deduce_templates``; an empty one if its lists are null."""
-        tokens = iter(template or ())
-        classes = (([next(tokens) for _ in range(size)], count) for size, count in zip(sizes or (), pages or ()))
-        return cls(_places(classes), bodies or [], frozenset(menus or ()), frozenset(stale or ()))
+    def of(cls, layout: dict[str, list | None]) -> _Template:
+        """The template in the lists of a layout; an empty one if they are null."""
+        members, sizes, articles, repeats, bodies, votes, menus, stale = (layout.get(n) or () for n in _LAYOUT_LISTS)
+        tokens = iter(members)
+        classes = (([next(tokens) for _ in range(size)], *facts) for size, *facts in zip(sizes, articles, repeats))
+        best_first = [body for _, body in sorted(zip(votes, bodies), reverse=True)]
+        return cls(_places(classes), best_first, frozenset(menus), frozenset(stale))
 
 
 _NO_TEMPLATE = _Template({}, [], frozenset(), frozenset())
 
 
-def _places(classes: Iterable[tuple[list[int], int]]) -> dict[int, _Place]:
+def _places(classes: Iterable[tuple]) -> dict[int, _Place]:
     return {
-        token: _Place(before, token == order[-1], pages)
-        for order, pages in classes
+        token: _Place(before, token == order[-1], order[0], *facts)
+        for order, *facts in classes
         for before, token in zip([None, *order], order)
     }
 
@@ -217,13 +250,13 @@ def _nest(tokens: list[int], places: dict[int, _Place]) -> tuple[list[int | None
     return slots, nested
 
 
-def _pages_with(batch: pa.RecordBatch, own: list[str], decode: Callable) -> Iterator[tuple]:
-    """Each page's host, ``decode`` of the other columns, which are the same for a host, and its ``own`` columns."""
-    shared, decoded = batch.drop_columns(["host", *own]), {}
-    for row, host in enumerate(batch["host"].to_pylist()):
-        if host not in decoded:
-            decoded[host] = decode(**shared[row : row + 1].to_pylist()[0])
-        yield host, decoded[host], *(_value(batch[name][row]) for name in own)
+def _with_templates(batch: pa.RecordBatch, own: Iterable[str]) -> Iterator[tuple]:
+    """Each page's template, which is decoded once per layout, and its ``own`` columns."""
+    lists, decoded = batch.select([name for name in _LAYOUT_LISTS if name in batch.schema.names]), {}
+    for row, layout in enumerate(batch["layout"].to_pylist()):
+        if layout not in decoded:
+            decoded[layout] = _Template.of(lists[row : row + 1].to_pylist()[0])
+        yield decoded[layout], *(_value(batch[name][row]) for name in own)
 
 
 def _value(cell: pa.Scalar) -> str | int | list[int]:
@@ -243,7 +276,8 @@ def _outline(page: Page) -> _Outline:
     chars, links, boxes = ([0] * len(page.tokens) for _ in range(3))
     for block in page.blocks:
         if not block.element.furniture:
-            chars[block.place], links[block.place] = len(block.text), block.links
+            discount = _SUSPECT_DISCOUNT if block.element.suspect else 1
+            chars[block.place], links[block.place] = -(-len(block.text) // discount), -(-block.links // discount)
             boxes[block.place] = block.element.box.first
     return _Outline(page.tokens, chars, links, boxes, page.headline_place)
 
@@ -264,10 +298,13 @@ def _article_key(template: _Template, outline: _Outline) -> int:
 
 def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
-        outlines = ((page["host"], _outline(Page(page["html"]))) for page in batch.to_pylist())
-        rows = [(host, *outline, _article_key(_NO_TEMPLATE, outline)) for host, outline in outlines]
+        rows = []
+        for row in batch.to_pylist():
+            page = Page(row["html"])
+            outline, title = _outline(page), zlib.crc32(page.title.encode(errors="replace"))
+            rows.append((row["host"], row["page"], *outline, _article_key(_NO_TEMPLATE, outline) ^ title))
         lists = dict.fromkeys(["tokens", "chars", "links", "boxes"], _NUMBERS)
-        yield _as_batch(rows, host=pa.string(), **lists, headline=pa.int64(), article=pa.int64())
+        yield _as_batch(rows, host=pa.string(), page=pa.int64(), **lists, headline=pa.int64(), article=pa.int64())
 
 
 def _check_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,9 +314,11 @@ def _check_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for cells in zip(*batch.columns):
             host, tokens, vectors, supports = map(_value, cells)
             classes = dict(zip(tokens, zip(vectors, supports)))
-            seen.update((host, tuple(order), pages) for order, pages in _valid_classes(tokens, classes))
+            uses, valid = Counter(tokens), _valid_classes(tokens, classes)
+            seen.update((host, tuple(order), pages, uses[order[0]] > 1) for order, pages in valid)
         rows = [(*found, count) for found, count in seen.items()]
-        yield _as_batch(rows, host=pa.string(), members=_NUMBERS, pages=pa.int64(), seen=pa.int64())
+        facts = {"articles": pa.int64(), "repeats": pa.bool_(), "seen": pa.int64()}
+        yield _as_batch(rows, host=pa.string(), members=_NUMBERS, **facts)
 
 
 def _valid_classes(tokens: list[int], classes: dict[int, tuple[int, int]]) -> list[tuple[list[int], int]]:
@@ -333,7 +372,7 @@ def _sight_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in _small_batches(batches):
         rows = []
-        for host, template, *fields in _pages_with(batch, list(_Outline._fields), _Template.of):
+        for template, host, *fields in _with_templates(batch, ["host", *_Outline._fields]):
             outline = _Outline(*fields)
             tokens, chars, links, boxes, _ = outline
             article, weights = _article_key(template, outline), _box_weights(template, outline)
@@ -344,19 +383,18 @@ def _sight_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if box == winner:
                         sizes[slot] += size - linked
             main = max(sizes, key=sizes.get, default=None)
-            rows += [(host, article, slot, *text, int(slot == main), None) for slot, *text in texts]
+            seen = [(slot, *text, int(slot == main), None) for slot, *text in texts]
             roles = {tokens[box] for box in weights} & template.places.keys()
-            rows += [(host, article, role, None, 0, 0, None, int(role == tokens[winner])) for role in roles]
-        numbers = dict.fromkeys(["article", "token", "text", "chars", "links", "main", "vote"], pa.int64())
-        yield _as_batch(rows, host=pa.string(), **numbers)
+            seen += [(role, None, 0, 0, None, int(role == tokens[winner])) for role in roles]
+            rows += [(host, article, template.places[sighting[0]].head, *sighting) for sighting in seen]
+        yield _as_batch(rows, host=pa.string(), **dict.fromkeys(_SIGHTINGS, pa.int64()))
 
 
 def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in (whole[rows] for rows in text_slices(whole["html"])):
-            pages = _pages_with(batch.drop_columns(["page_id", "url"]), ["html"], _Template.of)
             texts, templated = [], []
-            for _, template, source in pages:
+            for template, source in _with_templates(batch, ["html"]):
                 page = Page(source)
                 # The first and last token are the same on every page.
                 templated.append(not template.places.keys().isdisjoint(page.tokens[1:-1]))
@@ -376,12 +414,16 @@ def _main_text(page: Page, template: _Template) -> str:
     first, last = _article_span(page, template, weights, body)
     blocks = [block for block in page.blocks if first <= block.place <= last and not block.element.furniture]
     slots = _nest(page.tokens, template.places)[0]
-    varying = {block.element.role for block in blocks if page.tokens[block.place] not in template.places}
+    fixed, appended = _site_text(page, template, body, blocks), _appended_list(page, template, body, blocks)
 
     def belongs(block: Block) -> bool:
-        element, slot = block.element, slots[block.place]
-        if place := template.places.get(page.tokens[block.place]):
-            return element.role in varying and (place.pages < _SURE_PAGES or element.tag in HEADINGS)
+        element, slot, suspect = block.element, slots[block.place], block.element.suspect
+        if block in fixed or block in appended:
+            return False
+        # A doubtful name decides only against a box that the site writes, or where there is no template to ask.
+        if suspect and not suspect.first <= body.first < suspect.last and block.place != outline.headline:
+            if suspect.role in template.places or not template.places:
+                return False
         if element.tag == "h1" or block.place == outline.headline or element is body:
             return True
         if element.role == body.role:
@@ -390,7 +432,67 @@ def _main_text(page: Page, template: _Template) -> str:
             return element.tag == "p" or slot not in template.menus
         return slot not in template.menus and slot not in template.stale and 2 * block.links <= len(block.text)
 
-    return "\n\n".join(block.text for block in blocks if belongs(block))
+    kept = set(filter(belongs, blocks))
+    # A subheading that all articles share is still theirs if their own text follows it.
+    subheadings = {block for block in fixed if block.element.tag in HEADINGS and block.place > outline.headline > 0}
+    kept |= {heading for heading, following in pairwise(blocks) if heading in subheadings and following in kept}
+    return "\n\n".join(block.text for block in blocks if block in kept)
+
+
+def _site_text(page: Page, template: _Template, body: Element, blocks: list[Block]) -> set[Block]:
+    """The blocks that the articles of this layout generally carry. What a few of them share is a quotation.
+
+    Pages retell one story, and keep it, if they share several paragraphs and either the headline or most of the text.
+    """
+    places = {block: place for block in blocks if (place := template.places.get(page.tokens[block.place]))}
+    around = (template.places.get(element.role) for element in _upwards(body))
+    articles = next((place.articles for place in around if place), 0)
+    own = [block for block in blocks if block not in places]
+    varying = {block.element.role for block in own}
+    fixed = {
+        block
+        for block, place in places.items()
+        if (place.articles + 1) / (articles + 2) >= (_CARRIED_AS_PROSE if block.element.role in varying else _CARRIED)
+    }
+    plain = (block for block in places if block.element.role in varying or not block.element.name)
+    story = {block for block in plain if block.element.box is body} | (places.keys() & page.headlines)
+    paragraphs = sum(block.element.tag not in HEADINGS for block in story)
+    same_headline = page.headlines and story.issuperset(page.headlines)
+    retold = paragraphs > 1 and (same_headline or _length(story) > _length(own))
+    return fixed - story if retold else fixed
+
+
+def _appended_list(page: Page, template: _Template, body: Element, blocks: list[Block]) -> set[Block]:
+    """The blocks of a repeating class that follows the body's text behind a fixed caption, as reader comments do."""
+    tail = []
+    for block in reversed(blocks):
+        if block.element.box.role == body.role and page.tokens[block.place] not in template.places:
+            break
+        tail.append(block)
+    repeating = set()
+    for element in page.elements if tail else ():
+        place = template.places.get(element.role)
+        if element.first > body.first and (element.parent in repeating or (place and place.repeats)):
+            repeating.add(element)
+    appended, caption = set(), None
+    for block in reversed(tail):
+        if block.is_anchored:
+            caption = None
+        elif caption and block.element in repeating:
+            appended |= {caption, block}
+        elif page.tokens[block.place] in template.places:
+            caption = block
+    return appended
+
+
+def _upwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _length(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) - block.links for block in blocks)
 
 
 def _body(page: Page, template: _Template, weights: dict[int, int]) -> Element:
