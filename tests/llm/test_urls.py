@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import lower
-from tests.support import by_key, frame, plan_of
+from tests.support import by_key, frame, plan_of, shuffle_files
 from tiescope.llm.queries import URL_RULES
 from tiescope.llm.urls import ALLOW, BLOCK, Rule, filter_urls, fit_url_model
 
@@ -71,6 +71,21 @@ def test_a_rare_pattern_keeps_its_long_contexts_in_a_large_crawl(spark):
     assert judged.first().log_ratio == pytest.approx(expected, abs=1e-8)
 
 
+def test_characters_are_shuffled_once_when_the_model_cannot_be_broadcast(spark, no_broadcast):
+    crawl = labelled_urls(0, 2500)
+    rules = [Rule(ALLOW, "news.test", "/"), Rule(BLOCK, "casino.test", "/")]
+    jobs, files = spark.sparkContext._jsc.sc().dagScheduler().nextJobId(), shuffle_files(spark)
+    judged = filter_urls(frame(spark, crawl.items(), EXAMPLES), rules).collect()
+    assert spark.sparkContext._jsc.sc().dagScheduler().nextJobId() - jobs <= 45
+    assert sum(size for file, size in shuffle_files(spark).items() if file not in files) < 30 * sum(map(len, crawl))
+    trained = {row.url for row in frame(spark, crawl.items(), EXAMPLES).where("pmod(xxhash64(url), 5) <> 0").collect()}
+    decided = [row for row in judged if row.rule and row.url in trained]
+    good, bad = (witten_bell([row.url for row in decided if row.verdict == side], 4) for side in (ALLOW, BLOCK))
+    for row in judged[::25]:
+        expected = mean_log_chance(row.url, good, bad, 4) - mean_log_chance(row.url, bad, good, 4)
+        assert row.log_ratio == pytest.approx(expected, abs=1e-8)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "https://Blog.EXAMPLE.org/en/12?x=/": ("blog.example.org", "/en/12", "example.org/en/1"),

@@ -5,7 +5,8 @@ the longest context that it has followed twice, and passes the rest of its proba
 shorter contexts (Witten and Bell, 1991). A URL's evidence is the difference of its two
 log-likelihoods per character, which a logistic curve turns into a probability (Platt, 1999).
 
-Everything that touches URLs is a built-in Spark function.
+Everything that touches URLs is a built-in Spark function. The back-off is worked out once for each
+distinct run of characters, so the characters themselves are joined once however large the model is.
 """
 
 from __future__ import annotations
@@ -14,22 +15,24 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.plans.lookup import lookup_join
-from tiescope.plans.scratch import Stored, store
+from tiescope.plans.scratch import Stored, materialize, scratch_scope, store
 
 ALLOW, BLOCK = "allow", "block"
 _MODELS = ("accepted", "rejected")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # The marks before and after a URL, and the chance of a character that a model knows nothing about.
 _START, _END, _UNSEEN = "\x02", "\x03", 1 / 256
-# One in this many labelled URLs is kept out of the models, to calibrate them.
-_CALIBRATION_ONE_IN = 5
+# One in five labelled URLs is kept out of the models, to calibrate them.
+_HELD_BACK = "pmod(xxhash64(url), 5) = 0"
 _NEWTON_STEPS = 50
+_ORDER = 4
 # A character seen only once after a context is left to the shorter contexts.
 _MIN_SIGHTINGS = 2
 
@@ -44,11 +47,13 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both models: ``P(char | context) = grams[context + char] + contexts[context] * P(char | shorter context)``."""
+    """Both models: ``P(char | context) = own[context + char] + passed[context] * P(char | shorter context)``.
+
+    ``weights`` has a row per ``key`` and ``role``, which is ``own`` or ``passed``, with one weight per model.
+    """
 
     order: int
-    grams: Stored
-    contexts: Stored
+    weights: Stored
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -72,15 +77,18 @@ def filter_urls(
     null and the URL is allowed if the model's ``probability`` of acceptance reaches ``threshold``.
     Without a ``model``, one is learned from the URLs that the rules decide.
 
-    A null URL is judged as an empty one. Repeated rows stay, and columns with these names are replaced.
+    A null URL is judged as an empty one, and a very long one whole. Repeated rows stay, no rows give
+    none, and columns with these names are replaced.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
     parsed = rows.select(F.struct("*"), F.coalesce(url, F.lit("")), url_host(url), url_path(url))
     ruled = _with_digest(parsed.toDF("row", "url", "host", "path")).withColumn("fit", _longest_fit(rules))
-    if model is None:
-        model = fit_url_model(ruled.select("url", (F.col("fit.verdict") == ALLOW).alias("accepted")))
-    ratios = store(_log_ratios(ruled.select("digest", "url").dropDuplicates(["digest"]), model))
+    distinct = store(ruled.select("url", (F.col("fit.verdict") == ALLOW).alias("accepted")).distinct())
+    uncalibrated = model or _estimate(distinct.frame, _ORDER)
+    ratios = _log_ratios(distinct.frame, uncalibrated)
+    model = model or _calibrated(uncalibrated, ratios.frame)
+    distinct.discard()
     probability = 1 / (1 + F.exp(-(model.slope * F.col("log_ratio") + model.intercept)))
     verdict = F.coalesce("fit.verdict", F.when(probability >= threshold, ALLOW).otherwise(BLOCK))
     added = {name: F.col(name) for name in ("host", "path")} | {"rule": F.col("fit.rule"), "verdict": verdict}
@@ -90,7 +98,7 @@ def filter_urls(
     return judged.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
-def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
+def fit_url_model(examples: DataFrame, order: int = _ORDER) -> UrlModel:
     """Learn from ``url, accepted`` rows. Rows with a null are skipped, and repeated rows count once.
 
     Contexts have up to ``order`` characters. A character is kept after a context if either model has
@@ -98,14 +106,12 @@ def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
     With nothing to learn from, every URL gets probability one half.
     """
     labelled = store(examples.select("url", "accepted").dropna().distinct())
-    held_back = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_ONE_IN)) == 0
-    model = UrlModel(order, *_estimate(labelled.frame.where(~held_back), order))
-    scored = _log_ratios(_with_digest(labelled.frame.where(held_back)), model)
-    # A character's log-probability is above -250, so there are fewer than 50,000 of these bins.
-    bins = scored.groupBy(F.round("log_ratio", 2)).agg(F.count_if("accepted"), F.count_if(~F.col("accepted")))
-    slope, intercept = _calibrate(sorted(map(tuple, bins.collect())))
+    model = _estimate(labelled.frame, order)
+    ratios = _log_ratios(labelled.frame.where(_HELD_BACK), model)
+    calibrated = _calibrated(model, ratios.frame)
     labelled.discard()
-    return replace(model, slope=slope, intercept=intercept)
+    ratios.discard()
+    return calibrated
 
 
 def _lower(text: Column) -> Column:
@@ -137,43 +143,62 @@ def _as_grams(urls: DataFrame, order: int) -> DataFrame:
     return urls.withColumn("gram", F.explode(grams)).drop("url")
 
 
-def _estimate(labelled: DataFrame, order: int) -> tuple[Stored, Stored]:
-    """The tables ``grams`` and ``contexts``, each with a ``key`` and one weight per model."""
-    longest = _as_grams(labelled, order).groupBy("gram")
+def _estimate(urls: DataFrame, order: int) -> UrlModel:
+    """The models of the labelled URLs that are not held back."""
+    longest = _as_grams(urls.where(f"accepted IS NOT NULL AND NOT {_HELD_BACK}"), order).groupBy("gram")
     longest = longest.agg(F.expr("count_if(accepted) AS accepted"), F.expr("count_if(NOT accepted) AS rejected"))
     suffixes = longest.withColumn("gram", F.expr(f"explode(transform(sequence(1, {order + 1}), n -> right(gram, n)))"))
-    counts = store(suffixes.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _MODELS)))
+    counts = suffixes.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _MODELS))
     common = " OR ".join(f"{name} >= {_MIN_SIGHTINGS}" for name in _MODELS)
-    marked = counts.frame.selectExpr("*", "left(gram, length(gram) - 1) AS context", f"{common} AS common")
-    # A context's mass is its count plus its number of different followers. What it does not keep is passed on.
-    masses = [F.expr(f"greatest(sum({name}) + count_if({name} > 0), 1) AS {name}_mass") for name in _MODELS]
-    retained = [F.expr(f"sum(if(common, {name}, 0)) AS {name}_kept") for name in _MODELS]
-    totals = store(marked.groupBy("context").agg(*masses, *retained).where("accepted_kept + rejected_kept > 0"))
-    weighed = lookup_join(marked.where("common"), totals.frame, "context", size=totals.size)
-    grams = store(weighed.selectExpr("gram AS key", *(f"{name} / {name}_mass AS {name}" for name in _MODELS)))
-    passed_on = (f"({name}_mass - {name}_kept) / {name}_mass AS {name}" for name in _MODELS)
-    contexts = store(totals.frame.selectExpr("context AS key", *passed_on))
-    counts.discard()
-    totals.discard()
-    return grams, contexts
-
-
-def _log_ratios(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """Replace ``url`` by its ``log_ratio``, in rows that their other columns tell apart."""
-    scored, chances = _as_grams(urls, model.order), dict.fromkeys(_MODELS, F.lit(_UNSEEN))
-    for length in range(model.order + 1):
-        for role, table, characters in (("own", model.grams, length + 1), ("passed", model.contexts, length)):
-            keyed = scored.withColumn("key", F.substring("gram", model.order + 1 - length, characters))
-            weights = table.frame.toDF("key", *(f"{name}_{role}_{length}" for name in _MODELS))
-            scored = lookup_join(keyed, weights, "key", "left", size=table.size)
-        chances = {
-            name: F.expr(f"coalesce({name}_own_{length}, 0)") + F.expr(f"coalesce({name}_passed_{length}, 1)") * chance
-            for name, chance in chances.items()
-        }
+    marked = counts.selectExpr("*", "left(gram, length(gram) - 1) AS context", f"{common} AS common")
+    # A context has one row per following character. Its mass is its count plus their number.
+    followers, weights = "OVER (PARTITION BY context)", []
+    for name in _MODELS:
+        mass = f"greatest(sum({name} + int({name} > 0)) {followers}, 1)"
+        kept = f"sum(if(common, {name}, 0)) {followers}"
+        weights += [f"{name} / {mass} AS {name}_own", f"({mass} - {kept}) / {mass} AS {name}_rest"]
+    weighed = marked.selectExpr("*", f"gram = min(if(common, gram, NULL)) {followers} AS is_first", *weights)
+    both_roles = weighed.selectExpr(
+        "stack(2, common, 'own', gram, accepted_own, rejected_own, is_first, 'passed', context, accepted_rest,"
+        " rejected_rest) AS (kept, role, key, accepted, rejected)"
+    )
+    return UrlModel(order, store(both_roles.where("kept").drop("kept")))
+
+
+def _evidence(grams: DataFrame, model: UrlModel) -> DataFrame:
+    """``gram, evidence``: for each of the distinct ``grams``, the log-ratio of its last character's two chances."""
+    lengths = grams.selectExpr("gram", f"explode(sequence(0, {model.order})) AS length")
+    context = f"substring(gram, {model.order + 1} - length, length)"
+    keys = lengths.selectExpr("*", f"stack(2, 'own', right(gram, length + 1), 'passed', {context}) AS (role, key)")
+    weighed = lookup_join(keys, model.weights.frame, ["role", "key"], "left", size=model.weights.size)
+
+    def weight(name: str, role: str, length: int, default: int) -> Column:
+        return F.expr(f"coalesce(max({name}) FILTER (WHERE role = '{role}' AND length = {length}), {default})")
+
+    chances = dict.fromkeys(_MODELS, F.lit(_UNSEEN))
+    for length, name in product(range(model.order + 1), _MODELS):
+        chances[name] = weight(name, "own", length, 0) + weight(name, "passed", length, 1) * chances[name]
     # Decimals add up exactly, so a URL's ratio does not depend on the order of its rows.
     evidence = F.ln(chances["accepted"] / chances["rejected"]).cast("DECIMAL(14, 9)")
-    mean = F.sum(evidence).cast("double") / F.count("*")
-    return scored.groupBy(*urls.drop("url").columns).agg(mean.alias("log_ratio"))
+    return weighed.groupBy("gram").agg(evidence.alias("evidence"))
+
+
+def _log_ratios(urls: DataFrame, model: UrlModel) -> Stored:
+    """``digest, accepted, held_back, log_ratio`` for distinct ``url, accepted`` rows."""
+    characters = _as_grams(_with_digest(urls).withColumn("held_back", F.expr(_HELD_BACK)), model.order)
+    with scratch_scope() as scope:
+        table = store(_evidence(materialize(characters.select("gram").distinct()), model))
+        scored = lookup_join(characters, table.frame, "gram", size=table.size)
+        mean = F.expr("double(sum(evidence)) / count(*) AS log_ratio")
+        return scope.keep(store(scored.groupBy("digest", "accepted", "held_back").agg(mean)))
+
+
+def _calibrated(model: UrlModel, ratios: DataFrame) -> UrlModel:
+    # A character's log-probability is above -250, so there are fewer than 50,000 of these bins.
+    bins = ratios.where("held_back AND accepted IS NOT NULL").groupBy(F.round("log_ratio", 2))
+    counts = bins.agg(F.count_if("accepted"), F.count_if(~F.col("accepted")))
+    slope, intercept = _calibrate(sorted(map(tuple, counts.collect())))
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def _calibrate(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
