@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose
-from tests.support import frame, rows_of, session_settings
+from tests.support import by_key, frame, rows_of, session_settings
 from tiescope.llm.packing import Queue, RoundRobin, assemble_sequences, pack
 from tiescope.llm.tokenizer import read_tokenizer
 
@@ -83,7 +83,7 @@ def test_every_sequence_has_the_mixture_until_a_source_runs_out(spark, no_broadc
 def test_each_of_a_hundred_sources_has_its_share_of_every_sequence(spark, no_broadcast):
     sources = [None, *(f"site{number}" for number in range(99))]
     rows = [(seed, prose(seed, 40 + seed % 100), sources[seed % 100]) for seed in range(200)]
-    pieces, sent, totals = pack(frame(spark, rows, SOURCED), end_id=1).collect(), Counter(), Counter()
+    pieces, sent, totals = pack(frame(spark, rows, SOURCED), end_id=1, min_piece=1).collect(), Counter(), Counter()
     for piece in pieces:
         sent[piece.sequence_id, piece.source] += piece.length
         totals[piece.source] += piece.length
@@ -98,11 +98,24 @@ def test_each_of_a_hundred_sources_has_its_share_of_every_sequence(spark, no_bro
     assert len(packed) == len(rows) and packed == {piece.doc_id: piece.doc_tokens for piece in pieces}
 
 
-def test_a_pool_of_trillions_of_tokens_is_divided_exactly():
-    pool = [10**12 + 7, 3 * 10**11 + 1, 10**9 + 9, 5, 1]
-    schedule, members = RoundRobin([Queue(None, sum(pool), 1)], 2048, pool), np.arange(len(pool))
-    sent, sending, offsets = schedule.turns(0, np.full(len(pool), sum(pool) // 2048), members)
-    assert (sent + sending).tolist() == pool and offsets.tolist() == (np.cumsum(sending) - sending).tolist()
+def test_a_thousand_small_sources_save_up_for_useful_pieces(spark):
+    rows = [(seed, prose(seed, 60 + seed % 90), f"site{seed}" if seed < 1000 else "web") for seed in range(1300)]
+    pieces = pack(frame(spark, rows, SOURCED), end_id=1).drop("ids").toPandas()
+    assert pieces["length"].median() >= 60
+    sent = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum()
+    due = np.outer(sent.sum(axis=1), sent.iloc[-1] / pieces["length"].sum())
+    assert (sent - due).abs().max().max() < 66 and (sent - due)["web"].abs().max() < 8
+    dealt_otherwise = pack(frame(spark, rows[::-1], SOURCED).repartition(3), end_id=1).drop("ids")
+    assert rows_of(dealt_otherwise) == sorted(pieces.itertuples(index=False, name=None))
+
+
+def test_the_sources_are_never_collected(spark, monkeypatch):
+    documents = spark.range(100_000).selectExpr("id AS doc_id", "'one two' AS text", "string(id) AS source")
+    collected, collect = [], type(documents).collect
+    monkeypatch.setattr(type(documents), "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+    sequences = pack(documents, end_id=1).groupBy("sequence_id").agg(F.sum("length"), F.expr("max(offset + length)"))
+    assert by_key(sequences) == dict.fromkeys(range(146), (2048, 2048)) | {146: (992, 992)}
+    assert max(map(len, collected[:-1])) <= 64
 
 
 def test_repeated_rows_and_null_keys_are_all_packed(spark):

@@ -7,11 +7,14 @@ the whole tokens that its credit covers, and carries the rest as its deficit int
 Credits add up, so the deficits after any number of sequences come from a single round with all
 their room. That is how a partition takes over the deficits of those before it without waiting for
 them. Texts are encoded once and their ids are shuffled once, into queue order.
+
+Sources whose turn would be only a few tokens form a *pool*, which takes one turn for them all. Each
+is credited its share of that turn, and saves its deficit until it covers a useful piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -53,23 +56,17 @@ class RoundRobin:
 
     Queues take their turns in the order in which they will run dry. Each is credited its share of
     the room that is left, so whatever a dry queue cannot use goes to the others by their weights.
-
-    ``pool`` lists the tokens of the sources that make up the queue ``None``. Its turn is divided
-    among these *members* by a second round-robin, in proportion to their tokens.
     """
 
-    def __init__(self, queues: list[Queue], window: int, pool: Sequence[int] = ()):
-        self.pool_bounds = bounds_of(pool)
+    def __init__(self, queues: list[Queue], window: int):
         self.queues = sorted(queues, key=lambda queue: (Fraction(queue.tokens, queue.weight), -queue.weight))
         self.window = window
         self.tokens = sum(queue.tokens for queue in queues)
         if self.tokens * sum(queue.weight for queue in queues) >= 1 << 63:
             raise ValueError("too many tokens for 64-bit deficits; pack the corpus in parts")
 
-    def turns(
-        self, number: int, sequences: np.ndarray, members: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For queue ``number``, or its ``members``, in ``sequences``: the tokens sent before, now, and their offset."""
+    def turns(self, number: int, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For queue ``number`` in ``sequences``: the tokens sent before, now, and their offset."""
         earlier_room = np.minimum(sequences * self.window, self.tokens)
         room = full_room = np.minimum(self.tokens - earlier_room, self.window)
         for turn in range(number + 1):
@@ -78,29 +75,16 @@ class RoundRobin:
             earlier_room = earlier_room - sent
             sending, _ = self._serve(turn, room, sent, deficit, passed_on=earlier_room)
             room = room - sending
-        return (sent, sending, offset) if members is None else self._divide(members, sent, sending, offset)
+        return sent, sending, offset
 
-    def sequences_of(self, number: int, positions: np.ndarray, members: np.ndarray | None = None) -> np.ndarray:
-        """The sequences in which queue ``number``, or its ``members``, send their tokens at ``positions``."""
+    def sequences_of(self, number: int, positions: np.ndarray) -> np.ndarray:
+        """The sequences in which queue ``number`` sends its tokens at ``positions``."""
         found = np.zeros_like(positions)
         for bit in reversed(range((self.tokens // self.window).bit_length())):
             later = found + (1 << bit)
-            found = np.where(self.turns(number, later, members)[0] <= positions, later, found)
+            found = np.where(self.turns(number, later)[0] <= positions, later, found)
         return found
 
-    def _divide(self, members: np.ndarray, sent, sending, offset) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The members' parts of the pool's turns. The halves of the pool take turns, then their halves, and so on."""
-        bounds, low, high = self.pool_bounds, 0, len(self.pool_bounds) - 1
-        for _ in range((high - 1).bit_length()):
-            middle = (low + high + 1) // 2
-            part, whole = bounds[middle] - bounds[low], bounds[high] - bounds[low]
-            before = _credited(sent, part, whole)
-            now, first = _credited(sent + sending, part, whole) - before, members < middle
-            sent, sending = np.where(first, before, sent - before), np.where(first, now, sending - now)
-            offset = np.where(first, offset, offset + now)
-            low, high = np.where(first, low, middle), np.where(first, middle, high)
-        return sent, sending, offset
-
     def _serve(self, turn: int, room: np.ndarray, sent, deficit, passed_on) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that a queue sends into ``room``, and its new deficit.
 
@@ -121,6 +105,7 @@ def pack(
     window: int = 2048,
     mixture: Mapping[str | None, float] | None = None,
     max_queues: int = 64,
+    min_piece: int = 64,
     seed: int = 0,
     tokenizer_path: str | None = None,
     key: Column | str = "doc_id",
@@ -134,15 +119,17 @@ def pack(
 
     ``mixture`` gives the sources' relative token shares, by default those in the corpus. A source
     keeps its share until it runs out. Null and unnamed sources share one queue, whose weight is
-    ``mixture[None]`` or else next to nothing. Without a mixture, the ``max_queues`` largest sources
-    take a turn each and the rest divide one, so that every source keeps its share however many
-    there are. Each queue is in an order that ``seed`` shuffles.
-
-    Null text is empty. Repeated rows and null or repeated keys are each packed as a document. The
-    result does not depend on how the input is partitioned, and is empty for no input.
+    ``mixture[None]`` or else next to nothing. Without a mixture, up to ``max_queues`` sources with at
+    least ``min_piece`` tokens per sequence take a turn each. Any number of others send ``min_piece``
+    tokens at a time, and are never much more than that ahead of or behind their share. Each source is
+    in an order that ``seed`` shuffles.
+
+    Null text is empty, and a very long one is packed whole. Repeated rows and null or repeated keys
+    are each packed as a document, and no other column is read. The result does not depend on how the
+    input is partitioned, and is empty for no input.
     """
-    if window < 1 or min((mixture or {}).values(), default=1) <= 0:
-        raise ValueError("window and all shares must be positive")
+    if min(window, min_piece) < 1 or min((mixture or {}).values(), default=1) <= 0:
+        raise ValueError("window, min_piece and all shares must be positive")
     rows = documents.select(key, source, whole_text(text)).toDF("doc_id", "source", "text")
     rows = rows.withColumn("source", F.col("source").cast("string")).withColumn(
         "draw", F.xxhash64(F.lit(seed), "doc_id", "source", "text")
@@ -154,9 +141,14 @@ def pack(
             encode, f"{names}, draw BIGINT, copy BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
         )
     )
-    queues, pool = _queues(chunks, mixture, max_queues)
-    schedule = RoundRobin(queues, window, list(pool.values()))
-    return _line_up(chunks, schedule, pool).mapInArrow(partial(_cut_pieces, schedule=schedule), f"{names}, {_PIECES}")
+    totals = store(chunks.groupBy("source").agg(F.sum("length").alias("tokens")), tokens="coalesce(sum(tokens), 0)")
+    schedule = RoundRobin(_queues(totals, mixture, max_queues, min(min_piece / window, 1)), window)
+    if mixture or totals.rows == len(schedule.queues):
+        lined_up = _line_up(chunks, schedule)
+    else:
+        lined_up = _with_pool_interleaved(chunks, schedule, totals, min_piece)
+    cut = partial(_cut_pieces, schedule=schedule)
+    return lined_up.drop("draw", "copy").mapInArrow(cut, f"{names}, {_PIECES}")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -175,62 +167,99 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _credited(room: np.ndarray, part, whole) -> np.ndarray:
-    """``room * part // whole``. The product may pass 64 bits, so an estimate is mended by its remainder, which fits."""
-    estimate = (room * (part / whole)).astype(np.int64)
-    return estimate + (room * part - estimate * whole) // whole
-
-
-def _queues(
-    chunks: DataFrame, mixture: Mapping[str | None, float] | None, max_queues: int
-) -> tuple[list[Queue], dict[str | None, int]]:
-    """The non-empty queues, and the tokens of the sources that divide the queue ``None``, the null source first."""
-    totals = store(chunks.groupBy("source").agg(F.sum("length").alias("tokens")), tokens="sum(tokens)")
-    named = totals.frame.where(F.col("source").isin(list(mixture)) if mixture else F.col("source").isNotNull())
-    tokens = dict(named.orderBy(F.desc("tokens"), "source").take(len(mixture) if mixture else max_queues))
-    pool = {}
-    if others := (totals.metrics["tokens"] or 0) - sum(tokens.values()):
-        if not mixture and totals.rows > len(tokens) + 1:
-            ordered = totals.frame.orderBy(F.col("source").isNotNull(), F.desc("tokens"), "source")
-            pool = {source: count for source, count in ordered.collect() if source not in tokens}
+def _queues(totals: Stored, mixture: Mapping[str | None, float] | None, most: int, min_share: float) -> list[Queue]:
+    """The non-empty queues. Only the sources that get one of their own are collected."""
+    large = F.col("source").isNotNull() & (F.col("tokens") >= min_share * totals.metrics["tokens"])
+    named = totals.frame.where(F.col("source").isin(list(mixture)) if mixture else large)
+    tokens = dict(named.orderBy(F.desc("tokens"), "source").take(len(mixture) if mixture else most))
+    if others := totals.metrics["tokens"] - sum(tokens.values()):
         tokens[None] = others
-    totals.discard()
     shares = {source: mixture.get(source, 0) for source in tokens} if mixture else tokens
     scale = _WEIGHT_SCALE / (sum(shares.values()) or 1)
-    return [Queue(source, tokens[source], max(round(share * scale), 1)) for source, share in shares.items()], pool
+    return [Queue(source, tokens[source], max(round(share * scale), 1)) for source, share in shares.items()]
 
 
-def _line_up(chunks: DataFrame, schedule: RoundRobin, pool: Mapping[str | None, int]) -> DataFrame:
-    """Add each chunk's ``queue`` and the ``position`` of its first id there.
+def _stretch_tokens(chunks: DataFrame, schedule: RoundRobin) -> int:
+    return schedule.tokens // (_STRETCHES_PER_PARTITION * shuffle_partitions(chunks.sparkSession)) + 1
 
-    A queue is cut by ``draw`` into stretches, the more the longer it is, so a dominant source is
-    spread over many tasks. The stretches' offsets are summed from the lengths alone. The sources
-    of the ``pool`` follow one another in their queue, each in stretches of its own.
-    """
+
+def _line_up(chunks: DataFrame, schedule: RoundRobin, pooled: bool = False) -> DataFrame:
+    """Add each chunk's ``queue`` and its first id's ``position`` there. If ``pooled``, none is in queue ``None``."""
     sources = [queue.source for queue in schedule.queues]
-    slots = _STRETCHES_PER_PARTITION * shuffle_partitions(chunks.sparkSession)
-    stretches = [-(-queue.tokens * slots // schedule.tokens) for queue in schedule.queues]
+    tokens = np.array([0 if pooled and queue.source is None else queue.tokens for queue in schedule.queues], np.int64)
+    stretch_tokens = _stretch_tokens(chunks, schedule)
+    stretches = -(-tokens // stretch_tokens)
     place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     number = F.when(place > 0, place - 1).otherwise(sources.index(None) if None in sources else None).cast("int")
-    placed, first, count = chunks.withColumn("queue", number), F.lit(0), _by_queue(stretches)
-    if pool:
-        counts = [-(-tokens * slots // schedule.tokens) for tokens in pool.values()]
-        members = pa.table({"source": list(pool), "first": bounds_of(counts)[:-1], "stretches": counts})
-        members = store(chunks.sparkSession.createDataFrame(members))
-        placed = lookup_join(placed, members.frame, "source", "left", size=members.size)
-        first = F.coalesce("first", first)
-        count = F.when(F.col("source").isNull(), counts[0]).otherwise(F.coalesce("stretches", count))
-        stretches[sources.index(None)] = sum(counts)
-    within_queue = first + F.shiftright(F.shiftrightunsigned("draw", 32) * count, 32)
-    placed = placed.withColumn("stretch", _by_queue(bounds_of(stretches)) + within_queue).drop("first", "stretches")
-    placed = _split_repeats(placed, schedule.tokens / slots)
+    placed = chunks.withColumn("queue", number)
+    positioned = _end_to_end(placed, _by_queue(bounds_of(stretches)), _by_queue(stretches), stretch_tokens)
+    return positioned.withColumn("position", F.col("position") - _by_queue(bounds_of(tokens)))
+
+
+def _end_to_end(chunks: DataFrame, first: Column, stretches: Column, stretch_tokens: int) -> DataFrame:
+    """Add the ``position`` of each chunk's first id when all are laid end to end, one source after another.
+
+    A source is cut by ``draw`` into ``stretches`` that are numbered from its ``first``, so a dominant
+    one is spread over many tasks. The stretches' offsets are summed from the lengths alone.
+    """
+    placed = chunks.withColumn("stretch", first + F.shiftright(F.shiftrightunsigned("draw", 32) * stretches, 32))
+    placed = _split_repeats(placed, stretch_tokens)
     lengths = store(placed.groupBy("stretch").agg(F.sum("length").alias("length")))
     bases = running_totals(lengths.frame, F.col("stretch"), end="length").selectExpr("stretch", "end - length AS base")
     joined = lookup_join(placed, bases, "stretch", size=lengths.size)
     so_far = Window.partitionBy("stretch").orderBy("draw", "copy", "start").rowsBetween(Window.unboundedPreceding, 0)
-    queue_base = _by_queue(bounds_of([queue.tokens for queue in schedule.queues]))
-    position = F.col("base") - queue_base + F.sum("length").over(so_far) - F.col("length")
-    return joined.withColumn("position", position).drop("stretch", "base", "draw", "copy")
+    position = F.col("base") + F.sum("length").over(so_far) - F.col("length")
+    return joined.withColumn("position", position).drop("stretch", "base")
+
+
+def _with_pool_interleaved(chunks: DataFrame, schedule: RoundRobin, totals: Stored, min_piece: int) -> DataFrame:
+    """As ``_line_up``, but the chunks of queue ``None`` are cut into parts that let its sources take turns."""
+    sources = [queue.source for queue in schedule.queues]
+    has_queue = F.col("source").isin(sources).eqNullSafe(True)
+    pool, stretch_tokens = chunks.where(~has_queue), _stretch_tokens(chunks, schedule)
+    # The null source is a member too, and must be found by a join.
+    member = "concat_ws(' ', 'source', source) AS member"
+    stretches = f"tokens DIV {stretch_tokens} + 1 AS stretches"
+    members = totals.frame.where(~has_queue).selectExpr(member, "tokens", stretches)
+    members = store(running_totals(members, F.col("member"), tokens_end="tokens", stretches_end="stretches"))
+    sized = lookup_join(pool.drop("ids").selectExpr("*", member), members.frame, "member", size=members.size)
+    lined_up = _end_to_end(sized, F.expr("stretches_end - stretches"), F.col("stretches"), stretch_tokens)
+    turns = _pool_turns(lined_up.withColumn("position", F.expr("position - (tokens_end - tokens)")), min_piece)
+    width = "int(length(ids) DIV length)"
+    parted = pool.join(turns, ["copy", "start"]).withColumn("part", F.explode("parts"))
+    parts = parted.withColumns(
+        {
+            "queue": F.lit(sources.index(None)),
+            "position": F.col("part.position"),
+            "start": F.expr("start + part.skipped"),
+            "length": F.col("part.length"),
+            "ids": F.expr(f"substring(ids, int(part.skipped) * {width} + 1, int(part.length) * {width})"),
+        }
+    )
+    return _line_up(chunks.where(has_queue), schedule, pooled=True).unionByName(parts.drop("parts", "part"))
+
+
+def _pool_turns(chunks: DataFrame, min_piece: int) -> DataFrame:
+    """For each chunk, its ``parts``: the ids ``skipped`` before each, its ``length`` and its ``position`` in the pool.
+
+    ``chunks`` have their ``position`` among their member's ``tokens``. Credit grows in proportion to those,
+    so the moment at which a deficit covers the next piece is known in advance, and one sort by that moment
+    replaces the rounds. Each member starts with a hashed deficit, so that equal ones do not come in a bunch.
+    """
+    pieces = f"explode(sequence(position DIV {min_piece}, (position + length - 1) DIV {min_piece})) AS piece"
+    bounded = chunks.selectExpr("*", pieces).selectExpr(
+        "*", f"piece * {min_piece} AS low", f"least((piece + 1) * {min_piece}, tokens) AS high"
+    )
+    parts = bounded.selectExpr(
+        "copy",
+        "start",
+        "greatest(low - position, 0) AS skipped",
+        "least(high, position + length) - greatest(low, position) AS length",
+        "struct((high - (high - low) * pmod(xxhash64(member), 65536) / 65536) / tokens, member, low, position) AS due",
+    )
+    sent = running_totals(materialize(parts), F.col("due"), end="length")
+    listed = F.expr("collect_list(struct(skipped, length, end - length AS position)) AS parts")
+    return sent.groupBy("copy", "start").agg(listed)
 
 
 def _split_repeats(placed: DataFrame, stretch_tokens: float) -> DataFrame:
@@ -284,13 +313,10 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], schedule: RoundRobin) -> Iter
 
 def _cut_at_turns(chunks: pa.RecordBatch, number: int, schedule: RoundRobin) -> pa.RecordBatch:
     """Cut chunks of one queue wherever their source's turn in a sequence ends."""
-    positions, lengths, members = chunks["position"].to_numpy(), chunks["length"].to_numpy(), None
-    if schedule.queues[number].source is None and len(schedule.pool_bounds) > 1:
-        members = np.searchsorted(schedule.pool_bounds, positions, "right") - 1
-        positions = positions - schedule.pool_bounds[members]
-    first, last = schedule.sequences_of(number, np.stack([positions, positions + lengths - 1]), members)
+    positions, lengths = chunks["position"].to_numpy(), chunks["length"].to_numpy()
+    first, last = schedule.sequences_of(number, np.stack([positions, positions + lengths - 1]))
     rows, sequences = owners(last - first + 1), ranges(first, last - first + 1)
-    sent, sending, offsets = schedule.turns(number, sequences, None if members is None else members[rows])
+    sent, sending, offsets = schedule.turns(number, sequences)
     rows, sequences, sent, sending, offsets = np.stack([rows, sequences, sent, sending, offsets])[:, sending > 0]
     begins, ends = np.maximum(sent, positions[rows]), np.minimum(sent + sending, (positions + lengths)[rows])
     stored = flat_bytes(chunks["ids"])[0]
