@@ -14,9 +14,12 @@ from tiescope.operators.build import (
 from tiescope.operators.components import connected_components
 from tiescope.operators.cores import approx_core_numbers, core_numbers
 from tiescope.operators.degrees import degrees, directed_degrees, neighbor_pages, neighbor_sets, reciprocity, strengths
+from tiescope.operators.distances import mean_separation, separation
+from tiescope.operators.influence import influence
 from tiescope.operators.louvain import LouvainSettings, louvain, louvain_hierarchy
 from tiescope.operators.modularity import best_moves, community_stats, modularity
 from tiescope.operators.peeling import k_core, strength_core
+from tiescope.operators.reach import flow_regions, strong_components
 from tiescope.operators.reports import edge_profile, graph_summary, vertex_profile
 from tiescope.operators.similarity import similar_pairs
 from tiescope.operators.triangles import (
@@ -67,13 +70,16 @@ __all__ = [
     "edge_overlap",
     "edge_profile",
     "edge_significance",
+    "flow_regions",
     "graph_summary",
+    "influence",
     "k_core",
     "k_truss",
     "labelled_edges",
     "load_files",
     "louvain",
     "louvain_hierarchy",
+    "mean_separation",
     "modularity",
     "neighbor_pages",
     "neighbor_sets",
@@ -83,10 +89,12 @@ __all__ = [
     "read_vertices",
     "reciprocity",
     "scratch_scope",
+    "separation",
     "similar_pairs",
     "social_leaders",
     "strength_core",
     "strengths",
+    "strong_components",
     "subgraph",
     "threshold_sweep",
     "triangle_counts",

@@ -19,6 +19,7 @@ from tiescope.queries import (
     estimates,
     files,
     graphs,
+    paths,
     predictions,
     reports,
     streams,
@@ -29,7 +30,8 @@ from tiescope.session import build_session
 from tiescope.sources.sinks import write_result, write_table
 from tiescope.sources.text import read_vertices
 
-QUERIES = (files, graphs, degrees, weights, triangles, cores, communities, reports, estimates, predictions, streams)
+QUERIES = (files, graphs, degrees, weights, triangles, cores, paths, communities, reports)
+QUERIES += (estimates, predictions, streams)
 STREAM_JOBS = {
     "edge_files": streaming.EdgeFiles,
     "daily_strengths": streaming.DailyStrengths,

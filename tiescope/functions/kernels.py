@@ -86,3 +86,26 @@ def _block_roots(edges: pa.Table, seed: int) -> pa.RecordBatch:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     return pa.record_batch({"id": ids, "root": ids[root], "rank": ranks[root]})
+
+
+def distance_sums(links: pa.Table) -> pa.Table:
+    """``id, steps, closeness``: each vertex's sum of distances and of their inverses, in small whole components.
+
+    ``links`` has every tie from both ends as ``id, nbr, component``. A vertex has a bit for each member
+    of its component, so all breadth-first searches advance together.
+    """
+    sources, ids = pd.factorize(links["id"].to_numpy())
+    targets = pd.Index(ids).get_indexer(links["nbr"].to_numpy())
+    components = pd.Series(links["component"].to_numpy()).groupby(sources).first()
+    places = components.groupby(components).cumcount().to_numpy()
+    seen = np.zeros((len(ids), places.max() // 64 + 1), np.uint64)
+    seen[np.arange(len(ids)), places // 64] = np.uint64(1) << (places % 64).astype(np.uint64)
+    steps, closeness, distance = np.zeros(len(ids)), np.zeros(len(ids)), 0
+    while len(sources):
+        waiting, distance = np.unique(targets), distance + 1
+        before, found = seen[waiting], np.zeros(len(ids))
+        np.bitwise_or.at(seen, targets, seen[sources])
+        found[waiting] = np.bitwise_count(seen[waiting] ^ before).sum(axis=1)
+        steps, closeness = steps + found * distance, closeness + found / distance
+        sources, targets = sources[found[sources] > 0], targets[found[sources] > 0]
+    return pa.table({"id": ids, "steps": steps, "closeness": closeness})
