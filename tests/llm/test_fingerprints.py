@@ -1,15 +1,50 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
-from tests.support import by_key, frame
+from tests.support import by_key, frame, rows_of
 from tiescope.llm.fingerprints import fingerprint, likeness, phrases
 
 
+def mixed(value: int) -> int:
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def parsed_once(symbols: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The next level of (name, bytes) symbols, worked out one symbol at a time."""
+    runs = [(name, [size for _, size in run]) for name, run in groupby(symbols, lambda symbol: symbol[0])]
+    labels = [name for name, _ in runs]
+    for _ in range(4):
+        bits = [0, *(next(bit for bit in range(64) if (one ^ other) >> bit & 1) for one, other in pairwise(labels))]
+        labels = [2 * bit + (label >> bit & 1) for label, bit in zip(labels, bits)]
+    peaks = [place for place in range(2, len(runs) - 1) if labels[place - 1] < labels[place] > labels[place + 1]]
+    level = []
+    for phrase in (runs[start:stop] for start, stop in pairwise([0, *peaks, len(runs)])):
+        parts = (mixed(name ^ len(sizes) << 32) * (mixed(place) | 1) for place, (name, sizes) in enumerate(phrase, 1))
+        level.append((mixed(sum(parts)), sum(sum(sizes) for _, sizes in phrase)))
+    return level
+
+
+def test_phrases_match_a_plain_parser(spark):
+    texts, expected = [*ODD_TEXTS, *(prose(seed, 7 * seed, "cc") for seed in range(25))], []
+    for number, text in enumerate(texts):
+        symbols, level = [(byte, 1) for byte in (text or "").encode()], 0
+        while len(symbols) > min(level, 1):
+            symbols, level = parsed_once(symbols), level + 1
+            spans = pairwise(accumulate((size for _, size in symbols), initial=0))
+            expected += [(number, level, *span, name) for span, (name, _) in zip(spans, symbols)]
+    found = rows_of(phrases(documents_of(spark, texts), min_level=1))
+    assert [(*row[:-1], row[-1] % 2**64) for row in found] == expected
+
+
 def test_each_level_spells_the_text_and_names_stand_for_content(spark):
     texts = [*ODD_TEXTS, *(prose(seed, 10 * seed, "bb") for seed in range(12))]
     levels, contents = defaultdict(list), {}

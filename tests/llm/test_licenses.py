@@ -81,6 +81,8 @@ def test_the_strictest_claim_binds(spark):
         "SPDX-License-Identifier: MIT\nAll rights reserved.": (["mit", "reserved"], "reserved", 1.0),
         "spdx-license-identifier: (MIT OR\nApache-2.0)": (["unknown"], "unknown", 0.9),
         "the GNU Lesser General Public License": (["gpl", "lgpl"], "lgpl", 0.5),
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: BSD-2-Clause": (["bsd", "mit"], "MIT", 0.1),
+        "SPDX-License-Identifier: BSD-2-Clause\nSPDX-License-Identifier: MIT": (["bsd", "mit"], "MIT", 0.1),
         None: ([], None, 0.0),
     }
     documents = documents_of(spark, cases)

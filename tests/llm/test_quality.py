@@ -40,6 +40,48 @@ def test_single_tables_recover_the_true_probabilities():
     assert np.abs(model.probabilities(rows) - chances).mean() < 0.04
 
 
+def plain_tree(rows, slopes, curvatures, inside, plans):
+    """The gain and row values of the best tree that cuts the rows ``inside`` on the features of some plan in turn."""
+    trees = []
+    for feature, *later in plans:
+        for value in np.unique(rows[:, feature]):
+            sides = [inside & (rows[:, feature] <= value), inside & (rows[:, feature] > value)]
+            steps = [slopes[side].sum() / (curvatures[side].sum() + 1) for side in sides]
+            leaves = [(step * slopes[side].sum(), step * side) for step, side in zip(steps, sides)]
+            deeper = [plain_tree(rows, slopes, curvatures, side, [later]) for side in sides] if later else leaves
+            # A tree on one feature is greedy, and a tree on two looks ahead.
+            gain = sum(gain for gain, _ in (leaves if later == [feature] else deeper))
+            trees.append((gain, sum(values for _, values in deeper)))
+    return max(trees, key=lambda tree: tree[0])
+
+
+def test_the_tables_add_up_to_plainly_boosted_trees():
+    draw = np.random.default_rng(3)
+    rows = draw.integers(0, 5, (400, 3)).astype(float)
+    labels = (draw.random(400) < 0.1 + 0.05 * rows[:, 1] + 0.5 * ((rows[:, 0] > 1) ^ (rows[:, 2] > 2))).astype(float)
+    odds, everyone = np.full(400, np.log((labels.sum() + 1) / (401 - labels.sum()))), np.ones(400, bool)
+
+    def tree(one, other):
+        chances = 1 / (1 + np.exp(-odds))
+        return plain_tree(rows, labels - chances, chances * (1 - chances), everyone, [(one, other), (other, one)])
+
+    for feature in [0, 1, 2] * 4:
+        odds += 0.3 * tree(feature, feature)[1]
+    pair = max([(0, 1), (0, 2), (1, 2)], key=lambda features: tree(*features)[0])
+    for _ in range(3):
+        odds += 0.3 * tree(*pair)[1]
+    model = fit_additive_model(rows, labels, Boosting(rounds=4, pairs=1, pair_rounds=3, learning_rate=0.3))
+    assert model.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-12)
+
+
+@pytest.mark.parametrize(("marks", "expected"), [((0, 1), 0.5), ((1,), 1), ((0,), 0)], ids=["both", "good", "bad"])
+def test_labels_that_contradict_each_other_or_are_all_alike(spark, marks, expected):
+    documents = documents_of(spark, [prose(seed, 30) for seed in range(40)])
+    model = fit_quality_model(documents, frame(spark, [(seed, mark) for seed in range(40) for mark in marks], LABELS))
+    scores = by_key(score_quality(documents, model).drop("text"))
+    assert scores == pytest.approx(dict.fromkeys(range(40), expected), abs=0.02)
+
+
 def test_signals_by_hand():
     signals = text_signals(pa.array(["a a", "", "A a a a a | extraordinary!\n", "a"]))
     assert not signals[1].any()

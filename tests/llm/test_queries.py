@@ -99,4 +99,29 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, tmp_path):
         assert docs.columns == documents.columns and docs.exceptAll(documents).isEmpty()
     starts = corpus_pipeline.pack_for_training(spark, docs, str(tmp_path)).where("start = 0")
     assert rows_of(starts.select("doc_id")) == [*((number,) for number in range(60)), (None,)]
+    for name in corpus_pipeline.BATCH_SETTINGS:
+        spark.conf.unset(name)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert not any(spark.conf.get(name, None) for name in corpus_pipeline.BATCH_SETTINGS)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", [2, 3, 3, None]),
+        ("language", [2, 3, 3, None]),
+        ("near_duplicates", [0, 2, 3, None]),
+        ("decontamination", [0, 1, 2, 3, 3]),
+        ("packing", [0, 1, 2, 3, 3, None]),
+    ],
+)
+def test_a_stage_that_is_given_odd_rows_directly(spark, tmp_path, name, kept):
+    texts = [(0, None), (1, ""), (2, prose(2, 150_000)), *[(3, prose(3, 90))] * 2, (None, prose(4, 90))]
+    rows = frame(spark, [(*row, "aa", None) for row in texts], "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    documents = rows.withColumns(dict.fromkeys(["lang_known", "identity", "document", "length"], F.lit("clash")))
+    labels = frame(spark, [(0, 0), (1, 0), (2, 1), (3, 1)], "doc_id BIGINT, quality INT")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    frame(spark, [(1, prose(4, 90))], "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, str(tmp_path))
+    whole = result.where("start = 0" if name == "packing" else "lang_known = 'clash' AND document = 'clash'")
+    assert [doc_id for (doc_id,) in rows_of(whole.select("doc_id"))] == kept

@@ -26,7 +26,9 @@ def contamination(
     stop, item_id``, and ``items`` their distinct non-null ids. A document is contaminated if at
     least one in ``one_in`` of its words is hit.
 
-    Null text has no words and is clean. Repeated rows and keys are each judged by themselves.
+    Null text has no words and is clean, and a very long one is searched whole. Repeated rows and keys
+    are each judged by themselves. No documents give no rows, an empty benchmark leaves all clean, and
+    no other column of either table is read.
     """
     index = store(build_index(documents, key, text))
     report = materialize(contamination_in_index(index.frame, benchmark, window, slop, one_in))

@@ -37,7 +37,10 @@ _SLICE_BYTES = 256 * 1024
 
 
 def fingerprint(text: Column | str) -> Column:
-    """A text's fingerprint, as hexadecimal digits of fixed length. Null text has that of the empty text."""
+    """A text's fingerprint, as hexadecimal digits of fixed length.
+
+    Null text has that of the empty text, and a very long text is parsed whole.
+    """
     return measure_texts(text, _fingerprints, "STRING", _SLICE_BYTES)
 
 
@@ -61,7 +64,8 @@ def phrases(
     """``doc_id, level, start, stop, name``: every phrase from ``min_level`` up, with its span in UTF-8 bytes.
 
     Phrases with one name have the same text, so grouping by it finds shared passages. They grow
-    about threefold per level. Null and empty texts have none, and repeated rows repeat theirs.
+    about threefold per level. Null and empty texts have none, a very long one is parsed whole, and
+    repeated rows repeat theirs. No rows give none, and no other column is read.
     """
     rows = documents.select(key, whole_text(text)).toDF("doc_id", "text")
     schema = f"{declaration(rows, 'doc_id')}, level INT, start BIGINT, stop BIGINT, name BIGINT"

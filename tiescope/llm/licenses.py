@@ -70,8 +70,9 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES, te
     ``restriction`` says how much, from 0 to 1. A phrase inside a longer notice or an expression is
     listed but does not bind. Malformed expressions and unfamiliar licences count as ``unknown``.
 
-    A text without findings, such as a null or empty one, has a null ``license`` and restriction 0.
-    Rows are judged one by one, so repeated rows stay. Columns with these names are replaced.
+    Of equally strict licences, the one whose name sorts last is given. A text without findings, such as
+    a null or empty one, has a null ``license`` and restriction 0, and a very long one is scanned whole.
+    Rows are judged one by one, so repeated rows stay and no rows give none. Columns with these names are replaced.
     """
     phrases = {_spaced(phrase): (phrase, label) for phrase, label in {**notices, TAG: UNKNOWN}.items()}
     if not all(pattern.strip() for pattern in phrases):

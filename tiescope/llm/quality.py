@@ -59,7 +59,7 @@ def fit_quality_model(
 
     Null keys, labels other than 0 and 1, and labels without a document are skipped. Several labels
     for a key count as their mean, and of several texts one is used. With nothing to learn from,
-    every score is one half.
+    every score is one half, and with labels of one class only, every score is near that class.
     """
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
     texts = documents.select(key, text).toDF("key", "text")
@@ -76,8 +76,8 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: AdditiveModel, text: Column | str = "text") -> DataFrame:
     """Add ``quality_score``, the chance of label 1, replacing any column of that name.
 
-    Null text is scored as empty text, whose signals are all 0. Rows are scored one by one, so
-    repeated rows stay.
+    Null text is scored as empty text, whose signals are all 0, and a very long text is measured whole.
+    Rows are scored one by one, so repeated rows stay and no rows give none.
     """
     return documents.withColumn("quality_score", measure_texts(text, partial(_scores, model=model), "DOUBLE"))
 

@@ -49,7 +49,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. A component
     is all that can be reached through links, and is named by its smallest key that is not null.
-    Texts without words share the fingerprint 0, and so a component. No input gives no rows.
+    Texts without words share the fingerprint 0, and so a component. A very long text counts whole.
+    No input gives no rows, and no other column is read.
     """
     prints = materialize(documents.select(key, simhash(text, shingle_words)).toDF("doc_id", "fingerprint"))
     classes = materialize(prints.groupBy("fingerprint").agg(F.expr("min(doc_id) AS least"), F.expr("count(*) AS size")))
@@ -76,6 +77,7 @@ def drop_near_duplicates(
 
     The row with the smallest key stays, and a null key comes last. Texts under one key are ranked
     by a hash. Of rows with the same key and text, a hash of their other columns picks one.
+    Those columns pass through unchanged, whatever their names.
     """
     identity = F.struct(
         F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.xxhash64(F.col(text).cast("string")).alias("text")

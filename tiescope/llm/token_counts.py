@@ -45,7 +45,8 @@ def count_tokens(
 
     Tokens that touch no section are in a row whose ``section``, ``start`` and ``stop`` are null, so
     ``tokens`` always add up to ``doc_tokens``. A document without sections has just that row. Null
-    text is empty, and repeated rows and keys are each counted by themselves.
+    text is empty, and a very long one is encoded whole. Repeated rows and keys are each counted by
+    themselves, no rows give none, and no other column is read.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
