@@ -90,10 +90,10 @@ def test_ratios_match_plain_markov_models(spark, order):
     keys, names = [*map(key, range(300)), key(0)], [*map(identifier, range(300))]
     rows = [*((sample, True) for sample in keys), *((sample, False) for sample in names)]
     fitted = fit_secret_model(frame(spark, [*rows, (None, True), ("", False), ("unlabelled", None)], SAMPLES), order)
-    values = ["", key(1000), key(1001), identifier(1000), identifier(1004)]
+    values = ["", key(1000), key(1001), identifier(1000), identifier(1004), "".join(map(key, range(2000, 2300)))]
     expected = {v: plain_log_chance(v, keys, order) - plain_log_chance(v, names, order) for v in values}
     scored = frame(spark, [(value,) for value in values], "value STRING").select("value", log_ratio("value", fitted))
-    assert by_key(scored) == pytest.approx(expected, abs=0.02)
+    assert by_key(scored) == pytest.approx(expected, abs=0.02, rel=1e-5)
 
 
 def test_new_keys_are_found_and_new_identifiers_left_alone(spark, model):

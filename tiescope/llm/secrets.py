@@ -97,8 +97,8 @@ def scan_secrets(
 
     def scored(match: Column) -> Column:
         kind = F.get(F.lit([rule.kind for rule in everything]), match["rule"])
-        varied = F.array_size(F.array_distinct(F.split(match["value"], ""))) >= _MIN_VARIETY
-        ratio = log_ratio(match["value"], model)
+        used = F.filter(F.split(F.lit(ALPHABET), ""), lambda character: F.contains(match["value"], character))
+        ratio, varied = log_ratio(match["value"], model), F.array_size(used) >= _MIN_VARIETY
         return _record(kind=kind, start=match["start"], end=match["end"], log_ratio=ratio, varied=varied)
 
     def counts(span: Column) -> Column:
@@ -119,8 +119,10 @@ def log_ratio(value: Column | str, model: SecretModel) -> Column:
         cell = (state["cell"] * _CODES + _code(character)) % len(model.evidence)
         return _record(cell=cell, total=state["total"] + F.get(evidence, cell))
 
-    start = F.expr("struct(0 AS cell, 0L AS total)")
-    return F.aggregate(F.array_remove(F.split(value, ""), ""), start, read, lambda state: state["total"] / _UNITS)
+    # A list of characters takes many times their size, so a long value is taken apart a stretch at a time.
+    stretches, start = F.regexp_extract_all(value, F.lit("(?s).{1,4096}"), 0), F.expr("struct(0 AS cell, 0L AS total)")
+    final = F.aggregate(stretches, start, lambda state, stretch: F.aggregate(F.split(stretch, ""), state, read))
+    return final["total"] / _UNITS
 
 
 def fit_secret_model(samples: DataFrame, order: int = 1) -> SecretModel:
