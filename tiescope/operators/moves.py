@@ -151,7 +151,7 @@ class Level:
         # The draw is the same from both ends, so lone nodes never choose each other in a circle of three or more.
         offer = (
             f"struct({score} AS score, xxhash64(least(id, option), greatest(id, option)) AS draw, option AS target,"
-            f" all_sent + all_received < {int(_LIGHT_SHARE * self.total)}L AS light)"
+            f" all_sent + all_received < {int(_LIGHT_SHARE * self.total / max(self.resolution, 1))}L AS light)"
         )
         return options.selectExpr(
             "id",
