@@ -113,16 +113,18 @@ def scan_secrets(
 
 def log_ratio(value: Column | str, model: SecretModel) -> Column:
     """How much likelier a string is as a random one than as an identifier, as a natural logarithm."""
-    evidence = F.split(F.lit(",".join(map(str, model.evidence))), ",").cast("ARRAY<INT>")
-
-    def read(state: Column, character: Column) -> Column:
-        cell = (state["cell"] * _CODES + _code(character)) % len(model.evidence)
-        return _record(cell=cell, total=state["total"] + F.get(evidence, cell))
-
     # A list of characters takes many times their size, so a long value is taken apart a stretch at a time.
     stretches, start = F.regexp_extract_all(value, F.lit("(?s).{1,4096}"), 0), F.expr("struct(0 AS cell, 0L AS total)")
-    final = F.aggregate(stretches, start, lambda state, stretch: F.aggregate(F.split(stretch, ""), state, read))
-    return final["total"] / _UNITS
+
+    def summed(evidence: Column) -> Column:
+        def read(state: Column, character: Column) -> Column:
+            cell = (state["cell"] * _CODES + _code(character)) % len(model.evidence)
+            return _record(cell=cell, total=state["total"] + F.get(evidence, cell))
+
+        return F.aggregate(stretches, start, lambda state, stretch: F.aggregate(F.split(stretch, ""), state, read))
+
+    table = F.split(F.lit(",".join(map(str, model.evidence))), ",").cast("ARRAY<INT>")
+    return _let(table, summed)["total"] / _UNITS
 
 
 def fit_secret_model(samples: DataFrame, order: int = 1) -> SecretModel:
