@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents_of, prose, words_of
@@ -64,6 +65,25 @@ def test_all_blocks_of_queries_share_one_shuffle_of_the_index(spark):
     assert (plan.count("FlatMapGroupsInArrow"), plan.count("- Exchange hashpartitioning(segment")) == (4, 1)
 
 
+def test_only_one_wave_of_blocks_is_broadcast_at_a_time(spark, monkeypatch):
+    held, share, destroy = [0], SparkContext.broadcast, Broadcast.destroy
+
+    def counted(call, change):
+        def run(*args):
+            held.append(held[-1] + change)
+            return call(*args)
+
+        return run
+
+    monkeypatch.setattr(SparkContext, "broadcast", counted(share, 1))
+    monkeypatch.setattr(Broadcast, "destroy", counted(destroy, -1))
+    texts = [prose(seed, 30) for seed in range(5)]
+    index = materialize(build_index(documents_of(spark, texts)))
+    found = search(index, frame(spark, list(enumerate(texts)), BENCHMARK), block_bytes=1, wave_blocks=2)
+    assert held == [0, 1, 2, 1, 0, 1, 2, 1, 0, 1]
+    assert sorted(row[2:] for row in rows_of(found)) == [(number, number, 0, 30) for number in range(5)]
+
+
 def test_a_document_is_contaminated_from_one_hit_word_in_twenty(spark):
     item = prose(0, 15, "bb")
     benchmark = frame(spark, [(7, item), (7, item), (10, item.upper()[:-1].replace("Ö", "ö")), (None, "x")], BENCHMARK)

@@ -27,11 +27,11 @@ from tiescope.llm.arrays import bounds_of, owners, ranges, slices_by_weight
 from tiescope.llm.texts import ALPHANUMERIC, declaration, releasing_memory, split_words, text_slices, whole_text
 from tiescope.plans.lookup import lookup_join
 from tiescope.plans.ordering import running_totals
-from tiescope.plans.scratch import store
+from tiescope.plans.scratch import scratch_scope, store
 
 SEGMENT_BYTES = 4 * 1024 * 1024
-# Queries are searched in blocks of about this size. One block at a time is sent to the tasks.
-BLOCK_BYTES = 8 * 1024 * 1024
+# Queries are searched in blocks of about this size, and at most one wave of this many blocks is broadcast at a time.
+BLOCK_BYTES, WAVE_BLOCKS = 8 * 1024 * 1024, 4
 # The candidate places that a task checks at a time.
 _CANDIDATES = 1 << 20
 _ROW_OVERHEAD = 32
@@ -65,6 +65,7 @@ def search(
     key: Column | str = "item_id",
     text: Column | str = "text",
     block_bytes: int = BLOCK_BYTES,
+    wave_blocks: int = WAVE_BLOCKS,
 ) -> DataFrame:
     """``segment, origin, doc_id, item_id, start, stop``: the runs of a document's words that match a query.
 
@@ -73,18 +74,35 @@ def search(
     ``slop`` others between them in all, and contains no shorter match. Overlapping matches of one
     query row come as one run. Words are counted from 0 and ``stop`` is exclusive.
 
-    A query without words matches nothing, and repeated query rows count once. The index is scanned
-    and shuffled once, however many blocks of ``block_bytes`` the queries fill.
+    A query without words matches nothing, and repeated query rows count once. Queries go in waves of
+    ``wave_blocks`` blocks of ``block_bytes``. A wave scans the index once and shuffles only the lists of its
+    own terms. Its matches are stored and its blocks freed before the next, so memory does not follow the queries.
     """
-    if slop < 0 or (window is not None and window < 1):
-        raise ValueError("slop must not be negative and window must be positive")
+    if slop < 0 or wave_blocks < 1 or (window is not None and window < 1):
+        raise ValueError("slop must not be negative, and window and wave_blocks must be positive")
     items = queries.select(key, whole_text(text)).toDF("item_id", "text").distinct()
     keys = f"{declaration(index, 'doc_id')}, {declaration(items, 'item_id')}"
     schema = f"segment BIGINT, origin BIGINT, {keys}, start BIGINT, stop BIGINT"
-    segments, share = _needed_rows(index, items), index.sparkSession.sparkContext.broadcast
-    blocks = (share(tuple(_Windows.of(block, window))) for block in _blocks(items, block_bytes))
-    found = [_search_block(segments, block, slop, schema) for block in blocks]
-    return reduce(DataFrame.union, found) if found else index.sparkSession.createDataFrame([], schema)
+    numbered, share = _in_blocks(items, block_bytes), index.sparkSession.sparkContext.broadcast
+    numbers = sorted(number for (number,) in numbered.select("block").distinct().collect())
+    if not numbers:
+        return index.sparkSession.createDataFrame([], schema)
+
+    def search_wave(wave: list[int]) -> tuple[DataFrame, list[Broadcast]]:
+        segments = _needed_rows(index, numbered.where(F.col("block").isin(wave)))
+        tables = (numbered.where(F.col("block") == number).toArrow() for number in wave)
+        blocks = [share(tuple(_Windows.of(table, window))) for table in tables]
+        return reduce(DataFrame.union, (_search_block(segments, block, slop, schema) for block in blocks)), blocks
+
+    *earlier, last = (numbers[first : first + wave_blocks] for first in range(0, len(numbers), wave_blocks))
+    finished = []
+    for wave in earlier:
+        with scratch_scope() as scope:
+            matches, blocks = search_wave(wave)
+            finished.append(scope.keep(store(matches)).frame)
+        for block in blocks:
+            block.destroy()
+    return reduce(DataFrame.union, finished, search_wave(last)[0])
 
 
 class _Windows(NamedTuple):
@@ -147,13 +165,11 @@ def _invert(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[p
             yield from segment.add_column(0, "segment", [np.full(len(segment), next(segments))]).to_batches()
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The queries, in tables of at most ``block_bytes`` and one query."""
+def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
+    """The queries with the number of their ``block``, which holds at most ``block_bytes`` and one query."""
     sized = items.selectExpr("*", f"octet_length(text) + {_ROW_OVERHEAD}L AS bytes")
     totals = running_totals(sized, F.xxhash64("item_id", "text"), through="bytes")
-    numbered = totals.selectExpr("item_id", "text", f"(through - bytes) DIV {block_bytes} AS block")
-    for (number,) in numbered.select("block").distinct().collect():
-        yield numbered.where(F.col("block") == number).toArrow()
+    return totals.selectExpr("item_id", "text", f"(through - bytes) DIV {block_bytes} AS block")
 
 
 def _needed_rows(index: DataFrame, items: DataFrame) -> GroupedData:
