@@ -132,6 +132,39 @@ def test_a_batch_touches_only_its_own_part_of_the_state(spark, tmp_path):
     assert by_key(job.result().where("id = 0").drop("diversity")) == {0: (5002, 5004)}
 
 
+@pytest.mark.parametrize(
+    ("job_class", "arcs", "expected"),
+    [
+        (streaming.MutualTies, [(0, 1), (1, 0)], lambda low, *times: (low, low + 1, low, *times)),
+        (streaming.TriangleClosures, [(0, 1), (1, 2), (2, 0)], lambda low, *times: (low, low + 1, low + 2, *times)),
+    ],
+    ids=["mutual ties", "closures"],
+)
+def test_a_batch_rewrites_only_the_days_that_it_changes(spark, tmp_path, job_class, arcs, expected):
+    def contacts(low, opened, closed):
+        hours = [opened] * (len(arcs) - 1) + [closed]
+        return [(1000 * hour + low + src, low + src, low + dst, 1.0, hour, 200) for (src, dst), hour in zip(arcs, hours)]
+
+    def files_after(name, *groups):
+        deliver(tmp_path / "inbox", name, [event for group in groups for event in contacts(*group)])
+        job.catch_up(streaming.read_feed(spark, str(tmp_path / "inbox")))
+        return set((tmp_path / "job" / job.tables[0].name).glob("*/*.parquet"))
+
+    job = job_class(spark, str(tmp_path / "job"))
+    before = files_after("history", (10, 1, 2), (20, 1, 26), (30, 1, 74), (40, 1, 98))
+    # Later contacts of the first group, copies of the second's, a late one that dates the third back, and a new group.
+    after = files_after("news", (10, 121, 122), (20, 1, 26), (30, 1, 50), (50, 121, 122))
+    assert {int(file.parent.name[-2:]) for file in before ^ after} == {3, 4, 6}
+    groups = [(10, 1, 2), (20, 1, 26), (30, 1, 50), (40, 1, 98), (50, 121, 122)]
+    assert rows_of(job.result()) == [expected(low, at(opened), at(closed)) for low, opened, closed in groups]
+
+
+def test_a_result_with_other_partitions_is_refused(spark, tmp_path):
+    (tmp_path / "mutual_ties" / "bucket_of_8=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not partitioned by mutual_on"):
+        streaming.MutualTies(spark, str(tmp_path)).result()
+
+
 def test_edge_files_count_once_when_a_finished_batch_is_replayed(spark, tmp_path, monkeypatch):
     inbox, output = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()

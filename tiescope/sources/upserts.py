@@ -161,7 +161,9 @@ class TableFolder:
         """The published rows with their partition column. Only the folders of the wanted partitions are listed."""
         path, column = f"{self._path}/{table.name}", self._partition_column(table)
         schema = StructType.fromDDL(table.schema if table.partition else f"{table.schema}, {column} INT")
-        names = {name for name in filesystem.children(self._spark, path) if name.startswith(f"{column}=")}
+        names = {name for name in filesystem.children(self._spark, path) if "=" in name}
+        if any(not name.startswith(f"{column}=") for name in names):
+            raise ValueError(f"{path} is not partitioned by {column}, so it cannot be continued. Use a new folder.")
         if partitions is not None:
             names &= {f"{column}={value}" for value in partitions}
         if not names:

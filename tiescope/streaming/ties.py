@@ -2,6 +2,10 @@
 
 Both depend only on the earliest time of each pair, which a redelivered event cannot change and a
 late one can only lower. They need neither deduplication nor a watermark.
+
+Both results are partitioned by the day on which a row came true. An event cannot affect a row from
+before it happened, so a batch reads them only as far back as its events go, and rewrites only the days
+that it changes.
 """
 
 from __future__ import annotations
@@ -13,20 +17,23 @@ from tiescope.graph import unordered_pairs
 from tiescope.operators.build import fold_pairs
 from tiescope.operators.contacts import shared_contacts_by_degree
 from tiescope.operators.triangles import sorted_corners
-from tiescope.plans.scratch import store
-from tiescope.sources.upserts import Table, Upsert
+from tiescope.plans.lookup import lookup_join
+from tiescope.plans.scratch import materialize, store
+from tiescope.sources.upserts import Table, TableFolder, Upsert
 from tiescope.streaming.feeds import usable_events
 from tiescope.streaming.job import StreamJob
 
 _MUTUAL = Table(
     "mutual_ties",
-    "src BIGINT, dst BIGINT, initiator BIGINT, first_at TIMESTAMP_NTZ, mutual_at TIMESTAMP_NTZ",
-    ["src", "dst"],
+    "src BIGINT, dst BIGINT, initiator BIGINT, first_at TIMESTAMP_NTZ, mutual_at TIMESTAMP_NTZ, mutual_on DATE",
+    ["mutual_on", "src", "dst"],
+    "mutual_on",
 )
 _CLOSURES = Table(
     "closures",
-    "id_a BIGINT, id_b BIGINT, id_c BIGINT, opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ",
-    ["id_a", "id_b", "id_c"],
+    "id_a BIGINT, id_b BIGINT, id_c BIGINT, opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ, closed_on DATE",
+    ["closed_on", "id_a", "id_b", "id_c"],
+    "closed_on",
 )
 _STARTS = Table("starts", "src BIGINT, dst BIGINT, start TIMESTAMP_NTZ, span BIGINT", ["span", "src", "dst"], "span")
 _DEGREES = Table("degrees", "id BIGINT, degree BIGINT", ["id"])
@@ -43,17 +50,24 @@ class MutualTies(StreamJob):
     tables = (_MUTUAL,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        starts = fold_pairs(usable_events(stream), start="min(event_time)")
-        return starts.where("start_fwd IS NOT NULL AND start_bwd IS NOT NULL").selectExpr(
+        events = usable_events(stream)
+        starts = fold_pairs(events, start="min(event_time)").where("start_fwd IS NOT NULL AND start_bwd IS NOT NULL")
+        return starts.unionByName(unordered_pairs(events, "event_time"), allowMissingColumns=True)
+
+    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
+        earliest = (F.min(name).alias(name) for name in ("start_fwd", "start_bwd", "event_time"))
+        pairs = batch.groupBy("src", "dst").agg(*earliest)
+        ties = pairs.where("event_time <= greatest(start_fwd, start_bwd)").selectExpr(
             "src",
             "dst",
             "if(start_fwd <= start_bwd, src, dst) AS initiator",
             "least(start_fwd, start_bwd) AS first_at",
             "greatest(start_fwd, start_bwd) AS mutual_at",
         )
+        return [_revised(self.stored, _MUTUAL, ties.withColumn("mutual_on", F.to_date("mutual_at")))]
 
-    def changes(self, batch: DataFrame, batch_id: int) -> list[Upsert]:
-        return [Upsert(_MUTUAL, batch)]
+    def result(self) -> DataFrame:
+        return super().result().drop("mutual_on")
 
 
 class TriangleClosures(StreamJob):
@@ -90,8 +104,22 @@ class TriangleClosures(StreamJob):
             "greatest(start, near_start, far_start) AS closed_at",
         )
         closures = sorted_corners(found).groupBy("a", "b", "c").agg(F.min("opened_at"), F.min("closed_at"))
+        dated = closures.toDF(*_CLOSURES.columns[:-1]).withColumn("closed_on", F.to_date("closed_at"))
         return [
-            Upsert(_CLOSURES, closures.toDF(*_CLOSURES.columns)),
+            _revised(self.stored, _CLOSURES, dated),
             Upsert(_STARTS, changed.frame.withColumn("span", F.lit(batch_id // _SPAN_BATCHES))),
             Upsert(_DEGREES, degrees),
         ]
+
+    def result(self) -> DataFrame:
+        return super().result().drop("closed_on")
+
+
+def _revised(folder: TableFolder, table: Table, rows: DataFrame) -> Upsert:
+    """Those of ``rows`` that the table lacks. One that is dated back to an earlier day leaves its old one."""
+    new = store(rows, since=f"min({table.partition})")
+    ids = [key for key in table.keys if key != table.partition]
+    recent = folder.read(table).where(F.col(table.partition) >= F.lit(new.metrics["since"]))
+    old = materialize(lookup_join(recent, new.frame.select(ids), ids, "left_semi", size=new.size))
+    moved = old.join(new.frame, list(table.keys), "left_anti").select(*table.keys)
+    return Upsert(table, new.frame.join(old, table.columns, "left_anti"), delete=moved)
