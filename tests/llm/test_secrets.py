@@ -8,6 +8,7 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
 from tests.support import by_key, frame, plan_of
 from tiescope.llm import queries
-from tiescope.llm.secrets import ALPHABET, fit_secret_model, labelled_samples, log_ratio, scan_secrets
+from tiescope.llm.secrets import ALPHABET, fit_secret_model, labelled_samples, log_ratio, redact_secrets, scan_secrets
 
 SAMPLES = "sample STRING, secret BOOLEAN"
 PLAIN_RULES = {
@@ -104,6 +105,25 @@ def test_new_keys_are_found_and_new_identifiers_left_alone(spark, model):
     assert flagged <= set(keys) and len(flagged) >= 0.98 * len(keys)
 
 
+def test_redaction_masks_exactly_what_the_secrets_cover(spark, model):
+    def masked(text, spans):
+        covered = {place for span in spans for place in range(span.start, span.end)}
+        runs = groupby(range(len(text)), covered.__contains__)
+        return "".join("<>" if hidden else "".join(text[place] for place in run) for hidden, run in runs)
+
+    draw = random.Random(1)
+    parts = ["token=", " ", "\n", "😀", "AKIA" + "Z" * 14, "0123456789abcdef", "a.b", key(3)]
+    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=size % 40)) for size in range(200))]
+    texts += [key(1), key(1), "😀 secret='0123456789abcdef' " * 20_000]
+    scanned = scan_secrets(documents_of(spark, texts), model).withColumn("start", F.lit("clash"))
+    redacted = redact_secrets(scanned, "<>")
+    found = by_key(redacted.select("doc_id", "text", "secrets"))
+    assert redacted.columns == scanned.columns and not re.search("Python|Arrow|Pandas", plan_of(redacted))
+    for number, text in enumerate(texts):
+        assert found[number][0] == (text and masked(text, found[number][1]))
+    assert found[len(texts) - 2][0] == "<>" and redact_secrets(scanned.limit(0)).isEmpty()
+
+
 def test_repeated_rows_stay_and_empty_tables_work(spark, model):
     rows = frame(spark, [(None, key(1))] * 2, "doc_id BIGINT, text STRING")
     assert [len(row.secrets) for row in scan_secrets(rows, model, rules=[]).collect()] == [1, 1]

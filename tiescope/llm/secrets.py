@@ -111,6 +111,28 @@ def scan_secrets(
     return documents.withColumn("secrets", F.transform(spans, lambda span: span.dropFields("varied")))
 
 
+def redact_secrets(scanned: DataFrame, mask: str = "[SECRET]", text: str = "text") -> DataFrame:
+    """The rows of ``scan_secrets``, with ``mask`` in the text in place of each of its ``secrets``.
+
+    Secrets that overlap or touch share one mask. A text without any stays as it is, also if it is null or
+    empty, and a long one is redacted whole. Rows and other columns are kept, so ``secrets`` still gives
+    the places in the original text.
+    """
+
+    def is_kept(gap: Column, place: Column) -> Column:
+        return (gap["start"] < gap["end"]) | (place == 0) | (place == F.array_size("secrets"))
+
+    def redacted(whole: Column) -> Column:
+        # With starts and ends sorted apart, text is uncovered exactly from one end to the start after it.
+        ends = F.concat(F.array(F.lit(0)), F.sort_array("secrets.end"))
+        starts = F.concat(F.sort_array("secrets.start"), F.array(F.length(whole)))
+        gaps = F.filter(F.zip_with(ends, starts, lambda end, start: _record(start=end, end=start)), is_kept)
+        return F.array_join(_let(gaps, lambda spans: _excerpts(whole, spans)), mask)
+
+    changed = F.when(F.array_size("secrets") > 0, _let(whole_text(text), redacted))
+    return scanned.withColumn(text, changed.otherwise(F.col(text)))
+
+
 def log_ratio(value: Column | str, model: SecretModel) -> Column:
     """How much likelier a string is as a random one than as an identifier, as a natural logarithm."""
     # A list of characters takes many times their size, so a long value is taken apart a stretch at a time.
@@ -222,6 +244,23 @@ def _running_sums(numbers: Column) -> Column:
     return _let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.array_size(own)))), own, widen))
 
 
+def _excerpts(text: Column, spans: Column) -> Column:
+    """The text of ascending spans that begin at 0. A cut walks its string from the start, so each step only halves."""
+
+    def halve(parts: Column, step: Column) -> Column:
+        half = F.pow(F.lit(2), step).cast("int")
+
+        def cut(part: Column, place: Column) -> Column:
+            middle = F.get(spans, (2 * place + 1) * half)["start"] - F.get(spans, 2 * place * half)["start"]
+            both = F.array(F.left(part, middle), F.substr(part, middle + 1))
+            return F.when(middle.isNotNull(), both).otherwise(F.array(part))
+
+        return F.flatten(F.transform(parts, cut))
+
+    parts = F.aggregate(F.sequence(F.floor(F.log2(F.array_size(spans))), F.lit(0), F.lit(-1)), F.array(text), halve)
+    return F.zip_with(parts, spans, lambda part, span: F.left(part, span["end"] - span["start"]))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
