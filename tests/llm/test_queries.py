@@ -27,14 +27,20 @@ def data_dir(data_root):
         (queries.benchmark_contamination, queries.CONTAMINATION_SQL),
         (queries.license_report, queries.CORE_NOTICES_SQL),
         (queries.url_verdicts, queries.URL_RULES_SQL),
+        (queries.secret_report, queries.SECRET_RULES_SQL),
     ],
-    ids=["contamination", "licenses", "urls"],
+    ids=["contamination", "licenses", "urls", "secrets"],
 )
 def test_fixed_columns_match_their_sql(spark, data_dir, query, statement):
     expected = run_sql(statement, data_dir)
     assert_same_rows(query(spark, data_dir).select(*expected.column_names).toArrow(), expected)
 
 
+def test_deviations_of_embeddings_match_their_sql(spark, data_dir):
+    found = queries.whitened_embeddings(spark, data_dir).select("vec_id", "n", "deviation").distinct()
+    assert_same_rows(found.toArrow(), run_sql(queries.DEVIATIONS_SQL, data_dir))
+
+
 def test_main_texts_are_the_articles(spark, data_dir):
     def article(source):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])

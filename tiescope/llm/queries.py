@@ -196,6 +196,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.toDF("doc_id", "held_out", "score").withColumn("predicted", F.expr(f"int(score >= {MIN_QUALITY}D)"))
 
 
+DEVIATIONS_SQL = f"""
+WITH grid AS (
+    SELECT vec_id, [floor({GRID_SCALE} * entry::DOUBLE)::BIGINT + {GRID_ZERO} FOR entry IN embedding] AS x
+    FROM embeddings WHERE list_bool_and([coalesce(isfinite(entry), false) FOR entry IN embedding])
+),
+sums AS (
+    SELECT place, count(*) AS n, sum(entry) AS total
+    FROM (SELECT generate_subscripts(x, 1) AS place, unnest(x) AS entry FROM (SELECT DISTINCT x FROM grid))
+    GROUP BY place
+)
+SELECT vec_id, n, sum((n * entry - total) * (n * entry - total))::BIGINT AS deviation
+FROM (SELECT vec_id, generate_subscripts(x, 1) AS place, unnest(x) AS entry FROM grid) JOIN sums USING (place)
+GROUP BY vec_id, n
+"""
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 leading whitened components of every usable embedding, one per row.
 
@@ -217,6 +233,30 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SECRET_RULES_SQL = f"""
+WITH docs AS (SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text FROM documents),
+searches (row, rule, kind, shortest, text, pattern) AS (
+    SELECT row, 0, 'assign', 12, {_LOWER_SQL.format("text")},
+           '(?:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)' FROM docs
+    UNION ALL SELECT row, 1, 'access', 18, text, '(AKIA[A-Z0-9]+)' FROM docs
+    UNION ALL SELECT row, 2, 'hex', 16, text, '([0-9a-f]+)' FROM docs
+),
+matches AS (
+    SELECT row, rule, kind, shortest, generate_subscripts(found, 1) AS number, length(unnest(found)) AS width,
+           length(unnest(regexp_extract_all(text, '(?s:.*?)' || pattern))) AS passed
+    FROM (SELECT *, regexp_extract_all(text, pattern, 1) AS found FROM searches)
+),
+spans AS (
+    SELECT row, rule, kind, sum(passed) OVER (PARTITION BY row, rule ORDER BY number) AS stop, stop - width AS start
+    FROM matches QUALIFY width >= shortest
+)
+SELECT doc_id, count(*) FILTER (rule = 0) AS n_assign, count(*) FILTER (rule = 1) AS n_access,
+       count(*) FILTER (rule = 2) AS n_hex,
+       sha256(coalesce(string_agg(kind || ':' || start || ':' || stop, ',' ORDER BY start, rule), '')) AS base_sha256
+FROM docs LEFT JOIN spans USING (row) GROUP BY row, doc_id
+"""
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document as ``kind:start:end``, with counts and a digest of those that rules found."""
     scanned = secrets.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
