@@ -38,6 +38,19 @@ def test_the_polynomial_is_exact(spark, density):
     assert characteristic_polynomial(spark, rows.T @ rows) == traces_polynomial(rows.T @ rows)
 
 
+def test_the_polynomial_of_a_matrix_with_equal_blocks_and_an_empty_one(spark):
+    matrix = np.kron(np.diag([1, 0, 1]), [[5, 2, 0], [2, 10**15, 1], [0, 1, 3]]).astype(object)
+    assert characteristic_polynomial(spark, matrix) == traces_polynomial(matrix)
+
+
+def test_wide_vectors_match_a_plain_decomposition(spark):
+    vectors = np.random.default_rng(3).integers(-100, 100, (400, 128))
+    model = fit_whitening(vectors_of(spark, vectors.tolist()))
+    values, axes = (part[..., :-17:-1] for part in np.linalg.eigh(np.cov(vectors.T, bias=True)))
+    assert model.variances == pytest.approx(values, rel=1e-13) and model.identity_error < 1e-13
+    assert np.abs(model.axes @ axes) == pytest.approx(np.eye(16), abs=1e-11)
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.sampled_from([1, 2, 3, 64, 10**20, 10**20 + 1, 10**45]), min_size=1, max_size=7))
 def test_roots_are_isolated_with_their_multiplicity(roots):

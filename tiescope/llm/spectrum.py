@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 _ROOT_BITS = 128
 _WORKING_DIGITS = 50
 _INVERSE_STEPS = 2
-# The product of two residues below this fits into 64 bits.
-_PRIME_LIMIT = 1 << 31
+# Doubles add and multiply whole numbers exactly below this. The primes keep a row's products with a vector under it.
+_EXACT_LIMIT = 1 << 53
 
 
 class Root(NamedTuple):
@@ -60,7 +60,8 @@ def leading_eigenpairs(spark: SparkSession, scatter: np.ndarray, count: int) ->
 def characteristic_polynomial(spark: SparkSession, scatter: np.ndarray) -> list[int]:
     """The coefficients of ``det(t * I - scatter)``, highest power first, for a positive semi-definite matrix."""
     # Their magnitudes add up to det(I + scatter), which the product of its diagonal bounds.
-    primes = _primes_beyond(2 * math.prod(1 + entry for entry in scatter.diagonal()))
+    bound = 2 * math.prod(1 + entry for entry in scatter.diagonal())
+    primes = _primes_beyond(bound, math.isqrt(_EXACT_LIMIT // (len(scatter) + 1)))
     reduce = partial(_residues, scatter=scatter, primes=primes)
     coefficients, modulus = np.zeros(len(scatter) + 1, object), 1
     for prime, residues in _spread(spark, len(primes)).mapInArrow(reduce, "p BIGINT, r ARRAY<BIGINT>").collect():
@@ -91,10 +92,10 @@ def _spread(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(0, count, 1, max(min(count, spark.sparkContext.defaultParallelism), 1))
 
 
-def _primes_beyond(bound: int) -> list[int]:
-    """The fewest of the largest usable primes whose product exceeds ``bound``."""
-    divisors, primes, product = np.arange(3, math.isqrt(_PRIME_LIMIT) + 1, 2, np.uint32), [], 1
-    candidate = _PRIME_LIMIT - 1
+def _primes_beyond(bound: int, limit: int) -> list[int]:
+    """The fewest of the largest primes under ``limit`` whose product exceeds ``bound``."""
+    divisors, primes, product = np.arange(3, math.isqrt(limit) + 1, 2, np.uint32), [], 1
+    candidate = (limit - 2) | 1
     while product <= bound:
         if pow(2, candidate - 1, candidate) == 1 and (candidate % divisors).all():
             primes.append(candidate)
@@ -106,35 +107,45 @@ def _primes_beyond(bound: int) -> list[int]:
 def _residues(batches: Iterator[pa.RecordBatch], scatter: np.ndarray, primes: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = [primes[number] for number in batch["id"].to_pylist()]
-        forms = (_hessenberg((scatter % prime).astype(np.int64), prime) for prime in own)
+        forms = (_hessenberg((scatter % prime).astype(float), prime) for prime in own)
         yield pa.record_batch({"p": own, "r": [_expand(form, prime) for form, prime in zip(forms, own)]})
 
 
 def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """Clear all below the subdiagonal. Each row operation is undone on the columns, which keeps the polynomial."""
-    for row in range(1, len(matrix) - 1):
-        filled = np.flatnonzero(matrix[row:, row - 1])
-        if len(filled):
-            swap = [row, row + filled[0]]
-            matrix[swap] = matrix[swap[::-1]]
-            matrix[:, swap] = matrix[:, swap[::-1]]
-            factors = matrix[row + 1 :, row - 1] * pow(int(matrix[row, row - 1]), -1, prime) % prime
-            rest = matrix[row + 1 :, row - 1 :]
-            rest[:] = (rest - np.outer(factors, matrix[row, row - 1 :])) % prime
-            matrix[:, row] = (matrix[:, row] + (matrix[:, row + 1 :] * factors % prime).sum(axis=1)) % prime
-    return matrix
+    """The matrix in a basis that leaves nothing below the subdiagonal, by Hessenberg's direct reduction.
+
+    Each basis vector is what remains of the last one's image once all earlier ones are eliminated from
+    it, or a fresh unit vector if nothing does. ``inverse`` gives a vector's coordinates in that basis.
+    """
+    form, basis, inverse = np.zeros((3, *matrix.shape))
+    rest, unused = np.zeros(len(matrix), np.int64), np.ones(len(matrix), bool)
+    for step in range(len(matrix)):
+        pivot = (rest if rest.any() else unused).argmax()
+        if rest[pivot]:
+            form[step, step - 1] = rest[pivot]
+            basis[step] = rest * pow(int(rest[pivot]), -1, prime) % prime
+        inverse[step] = _times(-basis[:step, pivot], inverse[:step], prime)
+        basis[step, pivot], inverse[step, pivot], unused[pivot] = 1, 1, False
+        image = _times(matrix, basis[step], prime)
+        form[: step + 1, step] = coordinates = _times(inverse[: step + 1], image, prime)
+        rest = (image - _times(coordinates, basis[: step + 1], prime)) % prime
+    return form.astype(np.int64)
 
 
 def _expand(form: np.ndarray, prime: int) -> np.ndarray:
     """The polynomial of a Hessenberg matrix. That of each leading block follows from those of the smaller ones."""
-    blocks, products = np.zeros((len(form) + 1, len(form) + 1), np.int64), np.zeros(0, np.int64)
+    blocks, products = np.zeros((len(form) + 1, len(form) + 1)), np.zeros(0, np.int64)
     blocks[0, -1] = 1
     for last in range(len(form)):
         products = np.append(products * form[last, last - 1] % prime, 1)
-        weights = products * form[: last + 1, last] % prime
-        earlier = (weights[:, None] * blocks[: last + 1] % prime).sum(axis=0)
-        blocks[last + 1] = (np.roll(blocks[last], -1) - earlier) % prime
-    return blocks[-1]
+        earlier = _times(products * form[: last + 1, last] % prime, blocks[: last + 1], prime)
+        blocks[last + 1] = (np.roll(blocks[last], -1).astype(np.int64) - earlier) % prime
+    return blocks[-1].astype(np.int64)
+
+
+def _times(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:
+    """A product of residues. It is exact in doubles, so only the result is reduced and not every term."""
+    return (left.astype(float, copy=False) @ right.astype(float, copy=False)).astype(np.int64) % prime
 
 
 def _taylor_terms(polynomial: list[int], point: Fraction) -> Iterator[int]:
