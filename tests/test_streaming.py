@@ -142,8 +142,8 @@ def test_a_batch_touches_only_its_own_part_of_the_state(spark, tmp_path):
 )
 def test_a_batch_rewrites_only_the_days_that_it_changes(spark, tmp_path, job_class, arcs, expected):
     def contacts(low, opened, closed):
-        hours = [opened] * (len(arcs) - 1) + [closed]
-        return [(1000 * hour + low + src, low + src, low + dst, 1.0, hour, 200) for (src, dst), hour in zip(arcs, hours)]
+        timed = zip(arcs, [opened] * (len(arcs) - 1) + [closed])
+        return [(1000 * hour + low + src, low + src, low + dst, 1.0, hour, 200) for (src, dst), hour in timed]
 
     def files_after(name, *groups):
         deliver(tmp_path / "inbox", name, [event for group in groups for event in contacts(*group)])
