@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import by_key, frame, rows_of
 from tiescope.llm import queries
 from tiescope.llm.spectrum import characteristic_polynomial, isolate_root, leading_eigenpairs
-from tiescope.llm.whitening import fit_whitening, quantize, whiten
+from tiescope.llm.whitening import Whitening, fit_whitening, quantize, whiten
 
 VECTORS = "id BIGINT, vector ARRAY<BIGINT>"
 
@@ -106,6 +106,17 @@ def test_entries_of_very_different_sizes(spark):
     assert whiten(vectors_of(spark, vectors), model).where("deviation IS NOT NULL").isEmpty()
 
 
+@pytest.mark.parametrize(("n", "spread"), [(7, 100), (10**8, 100), (10**12, 10**4), (10**6, 10**12), (10**12, 10**9)])
+def test_deviations_stay_exact_for_any_number_of_fitted_vectors(spark, n, spread):
+    draw = np.random.default_rng(4)
+    vectors = (10**6 + draw.integers(-spread, spread, (20, 8))).tolist()
+    sums = tuple(n * 10**6 + rest for rest in draw.integers(-3 * n, 3 * n, 8).tolist())
+    whitened = whiten(vectors_of(spark, vectors), Whitening(n, sums, np.eye(8), np.ones(8), 8.0))
+    exact = [sum((n * entry - total) ** 2 for entry, total in zip(vector, sums)) for vector in vectors]
+    expected = [tuple(value if value < limit else None for limit in (2**63, 10**38)) for value in exact]
+    assert by_key(whitened.select("id", "deviation", "wide_deviation")) == dict(enumerate(expected))
+
+
 def test_odd_vectors_get_null(spark):
     odd = [None, [], [1, None], [1, 2, 3], *([number, None, 3] for number in range(9))]
     rows = vectors_of(spark, [[0, 0], [3, 4], [3, 4], *odd]).withColumn("whitened", F.lit("clash"))

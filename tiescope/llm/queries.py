@@ -216,12 +216,12 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 leading whitened components of every usable embedding, one per row.
 
     ``deviation`` is the vector's squared distance from the mean on the grid, times ``n`` squared so
-    that it is exact. It is null where that does not fit into 64 bits.
+    that it is exact. It is null where that does not fit into 64 bits; ``wide_deviation`` holds it to 38 digits.
     """
     on_grid = whitening.quantize("embedding", GRID_SCALE, GRID_ZERO).alias("vector")
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", on_grid)
     model = whitening.fit_whitening(vectors, components=16)
-    components = whitening.whiten(vectors, model).selectExpr("vec_id", "deviation", "posexplode(whitened)")
+    components = whitening.whiten(vectors, model).selectExpr("* EXCEPT (vector, whitened)", "posexplode(whitened)")
     return components.select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
@@ -230,6 +230,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
+        "wide_deviation",
     )
 
 

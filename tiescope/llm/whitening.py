@@ -28,6 +28,8 @@ _GRID_LIMIT = float(1 << 61)
 _DIGIT_BITS, _EXACT_ROWS = 20, 1 << 13
 # A task's sums are passed on in two decimals, below and above this, since one could overflow.
 _CARRY = 10**24
+_DECIMAL_LIMIT = 10**38
+_ADDED = {"whitened": "ARRAY<DOUBLE>", "deviation": "BIGINT", "wide_deviation": "DECIMAL(38, 0)"}
 # A search for a value that an array lacks is null exactly if the array holds a null.
 _HAS_NO_NULL = "array_contains(array_remove(x, 0), 0) IS NOT NULL"
 
@@ -56,13 +58,18 @@ class Whitening:
         """The whitened rows of an integer matrix."""
         return self._centred(vectors) @ (self.axes.T / np.sqrt(self.variances))
 
-    def deviations(self, vectors: np.ndarray) -> np.ma.MaskedArray:
-        """Each row's squared distance from the mean times ``n`` squared, masked where that passes 64 bits."""
-        # These integers wrap around, which leaves every result that fits exact.
-        sums = np.array([total % (1 << 64) for total in self.sums], np.uint64).view(np.int64)
-        exact = np.square(self.n * vectors - sums).sum(axis=1)
-        rough = np.square(self.n * self._centred(vectors)).sum(axis=1)
-        return np.ma.masked_where((exact < 0) | (rough > 1.5 * 2**63), exact)
+    def deviations(self, vectors: np.ndarray) -> np.ndarray:
+        """Each row's squared distance from the mean times ``n`` squared, as Python integers.
+
+        The square is expanded around the mean's whole part, so that the sums over a row stay small.
+        """
+        offsets = vectors - np.array([total // self.n for total in self.sums], np.int64)
+        rests = [total % self.n for total in self.sums]
+        reach = int(np.abs(offsets).max(initial=0))
+        if len(rests) * reach * max(reach, self.n) >= 1 << 63:
+            offsets = offsets.astype(object)
+        squares, mixed = np.square(offsets).sum(axis=1), offsets @ np.array(rests, offsets.dtype)
+        return self.n**2 * squares.astype(object) - 2 * self.n * mixed.astype(object) + sum(rest**2 for rest in rests)
 
     def _centred(self, vectors: np.ndarray) -> np.ndarray:
         """The mean's whole part is taken off first, so that a large common offset costs no digits."""
@@ -104,20 +111,26 @@ def whiten(rows: DataFrame, model: Whitening, vector: Column | str = "vector") -
     """Add ``whitened``, with one double per component, and ``deviation``, an exact measure of how unusual a row is.
 
     ``deviation`` is the squared distance from the mean times ``model.n`` squared, or null if that
-    does not fit into 64 bits. Both are null for a vector that is null or empty, holds a null, or has
-    another length than the model's. Rows are transformed one by one, so repeated rows stay and no
-    rows give none. Columns with these names are replaced.
+    does not fit into 64 bits, as happens with tens of millions of vectors. ``wide_deviation`` is the same
+    number as a decimal, null only beyond 38 digits. All three are null for a vector that is null or empty,
+    holds a null, or has another length than the model's. Rows are transformed one by one, so repeated rows
+    stay and no rows give none. Columns with these names are replaced.
     """
 
     def transform(vectors: pa.Array) -> pa.Array:
         usable, matrix = _as_matrix(vectors, len(model.sums))
         bounds = np.arange(len(matrix) + 1, dtype=np.int32) * len(model.axes)
-        fields = [pa.ListArray.from_arrays(bounds, model.project(matrix).ravel()), pa.array(model.deviations(matrix))]
+        exact = model.deviations(matrix)
+        fields = [
+            pa.ListArray.from_arrays(bounds, model.project(matrix).ravel()),
+            pa.array(exact, pa.int64(), mask=exact >= 1 << 63),
+            pa.array(exact, pa.decimal128(38, 0), mask=exact >= _DECIMAL_LIMIT),
+        ]
         places = pa.array(np.cumsum(usable) - 1, mask=~usable)
-        return pa.StructArray.from_arrays([field.take(places) for field in fields], ["whitened", "deviation"])
+        return pa.StructArray.from_arrays([field.take(places) for field in fields], list(_ADDED))
 
-    transformed = F.arrow_udf(transform, "whitened ARRAY<DOUBLE>, deviation BIGINT")(vector)
-    return rows.withColumns({name: transformed[name] for name in ("whitened", "deviation")})
+    transformed = F.arrow_udf(transform, ", ".join(map(" ".join, _ADDED.items())))(vector)
+    return rows.withColumns({name: transformed[name] for name in _ADDED})
 
 
 def _as_matrix(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
