@@ -9,6 +9,7 @@ from tiescope.functions import formulas
 from tiescope.graph import Graph, attach, both_ways, edge_ends
 from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.scratch import Stored, store
+from tiescope.plans.sieve import sift
 from tiescope.plans.sizes import size_bound
 
 _SIDE = ["_low", "_high"]
@@ -22,7 +23,7 @@ def shared_contacts(ties: DataFrame, pairs: Stored) -> DataFrame:
     each pair costs as much as its end with fewer neighbours, so pairing with a hub is cheap.
     """
     ends = edge_ends(pairs.frame).distinct()
-    near = store(lookup_join(both_ways(ties), ends, "id", "left_semi", size=size_bound(ends, 2 * pairs.rows)))
+    near = store(_join_few(both_ways(ties), ends, ["id"], 2 * pairs.rows, "left_semi"))
     extras = near.frame.columns[2:]
     counts = near.frame.groupBy("id").count()
     probes = attach(Lookup(edge_ends(pairs.frame), 2 * pairs.rows), pairs.frame, counts, "src", "dst").selectExpr(
@@ -39,16 +40,16 @@ def shared_contacts(ties: DataFrame, pairs: Stored) -> DataFrame:
 def shared_contacts_by_degree(ties: DataFrame, pairs: Stored, degrees: DataFrame) -> DataFrame:
     """As ``shared_contacts``, for ties with ``src < dst`` and a table of the ``id, degree`` of the pairs' ends.
 
-    ``ties`` is scanned twice. In return, nothing is written for the neighbours of a pair's larger end.
+    ``ties`` is scanned twice. In return, the neighbours of a pair's larger end are not gathered.
     """
     ends = attach(Lookup(edge_ends(pairs.frame), 2 * pairs.rows), pairs.frame, degrees, "src", "dst")
     probes = ends.selectExpr("if(src_degree <= dst_degree, src, dst) AS _near", "* EXCEPT (src_degree, dst_degree)")
     extras, far = ties.columns[2:], "if(_near = src, dst, src)"
     opening = both_ways(ties).toDF("_near", "contact", *(f"near_{name}" for name in extras))
-    opened = lookup_join(opening, probes, "_near", size=size_bound(probes, pairs.rows))
+    opened = _join_few(opening, probes, ["_near"], pairs.rows)
     wedges = store(opened.selectExpr("*", f"least({far}, contact) AS _low", f"greatest({far}, contact) AS _high"))
     closing = ties.toDF(*_SIDE, *(f"far_{name}" for name in extras))
-    sides = store(lookup_join(closing, wedges.frame.select(_SIDE).distinct(), _SIDE, "left_semi", size=wedges.size))
+    sides = store(_join_few(closing, wedges.frame.select(_SIDE).distinct(), _SIDE, wedges.rows, "left_semi"))
     return lookup_join(wedges.frame, sides.frame, _SIDE, size=sides.size).drop("_near", *_SIDE)
 
 
@@ -69,3 +70,9 @@ def pair_measures(graph: Graph, pairs: Stored) -> DataFrame:
         {"common": 0, "allocation": 0.0, "is_linked": False, "src_degree": 0, "dst_degree": 0}
     )
     return filled.withColumn("overlap", formulas.overlap("common", "src_degree", "dst_degree", "is_linked"))
+
+
+def _join_few(ties: DataFrame, table: DataFrame, on: list[str], count: int, how: str = "inner") -> DataFrame:
+    """An inner or semi join with a table of at most ``count`` rows, which most ties are expected not to match."""
+    size = size_bound(table, count)
+    return lookup_join(sift(ties, table.select(on), count, size).candidates, table, on, how, size=size)

@@ -43,11 +43,16 @@ def measured_size(table: DataFrame) -> str:
     return " + ".join([f"nanvl(count(*) * double('{fixed}'), 0)", *(f"coalesce(sum({part}), 0)" for part in varying)])
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor; -1 if Spark's own broadcasts are off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, size: float) -> bool:
     """Whether ``size`` bytes may be sent to every executor. Never, if Spark's own broadcasts are off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= broadcast_limit(spark)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiescope.plans.scratch import Stored, store, write_measured
+from tiescope.plans.sieve import sift
 from tiescope.plans.sizes import shuffle_partitions
 from tiescope.sources import filesystem
 
@@ -121,10 +122,12 @@ class TableFolder:
         changes = store(given.withColumn(column, _partition_value(table, column)), touched=f"collect_set({column})")
         staged = None
         if changes.rows:
-            old, new = self._stored(table, changes.metrics["touched"]), changes.frame.where("_is_row")
+            stored, new = self._stored(table, changes.metrics["touched"]), changes.frame.where("_is_row")
+            old, unchanged = sift(stored, changes.frame.select(keys), changes.rows, changes.size)
             if upsert.combine:
                 new = upsert.combine(new.drop("_is_row").unionByName(old.join(new, keys, "left_semi")))
-            rows = old.join(changes.frame, keys, "left_anti").select(table.columns).union(new.select(table.columns))
+            kept = old.join(changes.frame, keys, "left_anti").unionByName(unchanged)
+            rows = kept.select(table.columns).union(new.select(table.columns))
             placed = rows.withColumns({column: _partition_value(table, column), "_is_row": F.lit(True)})
             named = changes.frame.select(column).distinct().withColumn("_is_row", F.lit(False))
             lists = {"touched": f"collect_set({column})", "filled": f"collect_set(if(_is_row, {column}, NULL))"}
