@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.tries import TURNS, in_order, random_turns, trie_rows
 from tests.support import by_key, frame, stopping_at
 from tiescope.llm import centroids
-from tiescope.llm.conversations import conversation_steps, ending_digests, prefix_trie
+from tiescope.llm.conversations import conversation_steps, ending_digests, prefix_trie, with_last_turns
 from tiescope.llm.queries import shared_prefixes
 
 ROWS = [*random_turns(0, range(-5, 150)), (None, 0, "user", "nobody"), (900, 0, "user", "long " * 300_000)]
@@ -43,6 +43,22 @@ def test_small_blocks_and_many_levels_give_the_same_trie(spark, no_broadcast):
     assert by_key(digested.fillna(hashlib.sha256().hexdigest()), 2) == trie_rows(in_order(rows))
 
 
+def test_every_conversation_can_be_read_back_from_the_trie(spark):
+    turns = frame(spark, ROWS, TURNS)
+    steps = conversation_steps(turns).frame
+    nodes, endings = prefix_trie(steps)
+    named = with_last_turns(nodes.withColumns(dict.fromkeys(["text", "digest", "row"], F.lit("clash"))), steps, turns)
+    stored = by_key(named.where("digest = row").select("node", "parent", "role", "text"))
+
+    def turns_to(node):
+        parent, *last = stored[node]
+        assert (parent is None) == (last == [None, None])
+        return [*turns_to(parent), tuple(last)] if parent else []
+
+    assert {conv_id: turns_to(node) for node, conv_id in endings.collect()} == in_order(ROWS)
+    assert with_last_turns(nodes.limit(0), steps, turns).isEmpty()
+
+
 def test_a_very_long_conversation_takes_few_levels(spark, monkeypatch):
     length = 50_000
     turns = spark.range(2 * length).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "'a b' AS text")

@@ -8,13 +8,14 @@ are reduced to a hash and a word count where they are read. Only those that deci
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiescope.llm.centroids import LIGHT_WEIGHT, subtree_sums
@@ -45,16 +46,14 @@ def conversation_steps(turns: DataFrame, block_bits: int = BLOCK_BITS) -> Stored
     ``words`` counts the runs between ASCII white space. No other column is read.
     """
     block = F.coalesce(F.shiftright(F.col("turn").cast("bigint"), block_bits), F.lit(-(1 << 63)))
-    content = F.struct(*(whole_text(name).alias(name) for name in ("role", "text")))
-    rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", block.alias("block"), content.alias("content"))
+    rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", block.alias("block"), _content())
     unusual = store(_unusual_blocks(rows, 2 << block_bits), crowded="count_if(crowded)")
-    digest = F.struct(*(F.xxhash64(F.lit(lane), "content").alias(lane) for lane in _LANES))
     slim = lookup_join(rows, unusual.frame, _BLOCK, "left", size=unusual.size).select(
         *_BLOCK,
         F.coalesce("before", F.lit(0)).alias("before"),
         F.coalesce("crowded", F.lit(False)).alias("crowded"),
         F.struct("turn", F.when(F.col("tied"), F.col("content")).alias("content")).alias("order"),
-        digest.alias("digest"),
+        _digest(),
         measure_texts("content.text", _count_words, "BIGINT").alias("words"),
     )
     in_block = Window.partitionBy(_BLOCK).orderBy("order")
@@ -105,6 +104,21 @@ def prefix_trie(steps: DataFrame, block_bits: int = BLOCK_BITS, light_weight: in
     return PrefixTrie(nodes, visits.frame.where("turns_left = 0").selectExpr("node", "path AS conv_id"))
 
 
+def with_last_turns(nodes: DataFrame, steps: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add each node's last ``role`` and ``text``, from the ``turns`` whose ``steps`` the trie was built of.
+
+    With these and the endings, the trie holds every conversation while storing a shared opening once.
+    ``nodes`` may be any selection, even an empty one. The root gets nulls, a null role or text comes back
+    empty, and a long one whole. Copies of a turn are reduced before its text is shuffled. Columns with
+    these names are replaced.
+    """
+    placed = nodes.drop("role", "text").select(F.struct("*").alias("row"), "conv_id", "depth")
+    named = placed.join(steps.select("conv_id", "depth", "digest"), ["conv_id", "depth"])
+    contents = turns.select(_content()).distinct().select(_digest(), "content.*").select("digest.*", "role", "text")
+    wanted = materialize(named.select("row", "digest.*"))
+    return lookup_join(wanted, contents, _LANES, "left", size=math.inf).select("row.*", "role", "text")
+
+
 def ending_digests(endings: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """``node, ends_sha256``: the SHA-256 of the integer ids that end at a node, ascending and joined by commas.
 
@@ -117,6 +131,14 @@ def ending_digests(endings: DataFrame, block_bits: int = BLOCK_BITS) -> DataFram
     return in_order.mapInArrow(_hash_pages, "node BINARY, ends_sha256 STRING")
 
 
+def _content() -> Column:
+    return F.struct(*(whole_text(name).alias(name) for name in ("role", "text"))).alias("content")
+
+
+def _digest() -> Column:
+    return F.struct(*(F.xxhash64(F.lit(lane), "content").alias(lane) for lane in _LANES)).alias("digest")
+
+
 def _count_words(texts: pa.Array) -> pa.Array:
     return pa.array(split_words(texts, NON_BLANK).counts)
 
