@@ -21,6 +21,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("local[*]", settings)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql, session_settings
 from tiescope.cli import table_queries
+from tiescope.plans.sizes import BROADCAST_SETTING
 from tiescope.queries import communities, cores, degrees, files, graphs, reports, streams, triangles, weights
 
 STATEMENTS = {
@@ -132,6 +133,14 @@ def test_on_unclean_tables_without_broadcasts(spark, odd_folder, no_broadcast, q
     check(spark, query, odd_folder)
 
 
+@pytest.mark.parametrize(
+    "query", [streams.stream_triangle_closures, graphs.merge_arc_batches], ids=lambda query: query.__name__
+)
+def test_with_batches_too_large_to_broadcast(spark, data_root, query):
+    with session_settings(spark, {BROADCAST_SETTING: "4000"}):
+        check(spark, query, data_root / "sf0.001")
+
+
 @pytest.mark.slow
 @every_query
 def test_on_sample_tables_without_broadcasts(spark, data_root, no_broadcast, query):
