@@ -28,7 +28,7 @@ PLAIN_RULES = {
 
 def plain_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -86,6 +86,13 @@ def test_the_report_matches_plain_regular_expressions(spark, tmp_path):
         assert ",".join(span for span in listed.split(",") if not span.startswith("random")) == expected
 
 
+def test_an_assignment_is_located_with_its_name_and_redacted_without(spark, model):
+    scanned = scan_secrets(documents_of(spark, ["😀 Token = 'zzzz.zzzz.zzzz'"]), model)
+    (span,) = scanned.first().secrets
+    assert (span.kind, span.match_start, span.start, span.end) == ("assign", 2, 11, 25)
+    assert redact_secrets(scanned, "<>").first().text == "😀 Token = '<>'"
+
+
 @pytest.mark.parametrize("order", [1, 2])
 def test_ratios_match_plain_markov_models(spark, order):
     keys, names = [*map(key, range(300)), key(0)], [*map(identifier, range(300))]

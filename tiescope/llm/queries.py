@@ -244,11 +244,12 @@ searches (row, rule, kind, shortest, text, pattern) AS (
 ),
 matches AS (
     SELECT row, rule, kind, shortest, generate_subscripts(found, 1) AS number, length(unnest(found)) AS width,
+           length(unnest(regexp_extract_all(text, pattern))) AS matched,
            length(unnest(regexp_extract_all(text, '(?s:.*?)' || pattern))) AS passed
     FROM (SELECT *, regexp_extract_all(text, pattern, 1) AS found FROM searches)
 ),
 spans AS (
-    SELECT row, rule, kind, sum(passed) OVER (PARTITION BY row, rule ORDER BY number) AS stop, stop - width AS start
+    SELECT row, rule, kind, sum(passed) OVER (PARTITION BY row, rule ORDER BY number) AS stop, stop - matched AS start
     FROM matches QUALIFY width >= shortest
 )
 SELECT doc_id, count(*) FILTER (rule = 0) AS n_assign, count(*) FILTER (rule = 1) AS n_access,
@@ -259,11 +260,16 @@ FROM docs LEFT JOIN spans USING (row) GROUP BY row, doc_id
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in every document as ``kind:start:end``, with counts and a digest of those that rules found."""
+    """The secrets in every document as ``kind:start:end``, with counts and a digest of those that rules found.
+
+    A rule's span is its whole match, so that of an assignment includes the name.
+    """
     scanned = secrets.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
     by_rule = f"filter(secrets, span -> span.kind <> '{secrets.RANDOM}')"
-    return scanned.selectExpr(
+    kinds = ", ".join(f"'{kind}'" for kind in (*(rule.kind for rule in secrets.RULES), secrets.RANDOM))
+    match = f"struct(span.match_start AS start, array_position(array({kinds}), span.kind) AS rank, span.end, span.kind)"
+    return scanned.selectExpr("doc_id", f"sort_array(transform(secrets, span -> {match})) AS secrets").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}" for kind, *_ in secrets.RULES),
         f"sha2({listed.format(by_rule)}, 256) AS base_sha256",

@@ -80,8 +80,9 @@ def scan_secrets(
     min_log_ratio: float = 8.0,
     text: Column | str = "text",
 ) -> DataFrame:
-    """Add ``secrets``, a list of ``kind, start, end, log_ratio`` in code points from 0, the end excluded.
+    """Add ``secrets``, a list of ``kind, start, end, log_ratio, match_start`` in code points from 0, the end excluded.
 
+    The secret itself begins at ``start``, and the rule's whole match, as in ``token = ...``, at ``match_start``.
     Each of the ``rules`` reports its own kind. The kind ``random`` is for runs of ``min_length``
     characters of ``ALPHABET`` whose ``log_ratio``, the natural logarithm of how much likelier they
     are as random strings than as identifiers, reaches ``min_log_ratio``. Runs of under six different
@@ -99,7 +100,8 @@ def scan_secrets(
         kind = F.get(F.lit([rule.kind for rule in everything]), match["rule"])
         used = F.filter(F.split(F.lit(ALPHABET), ""), lambda character: F.contains(match["value"], character))
         ratio, varied = log_ratio(match["value"], model), F.array_size(used) >= _MIN_VARIETY
-        return _record(kind=kind, start=match["start"], end=match["end"], log_ratio=ratio, varied=varied)
+        span = _record(kind=kind, start=match["start"], end=match["end"], log_ratio=ratio, varied=varied)
+        return span.withField("match_start", match["match_start"])
 
     def counts(span: Column) -> Column:
         return (span["kind"] != RANDOM) | (span["varied"] & (span["log_ratio"] >= min_log_ratio))
@@ -220,15 +222,19 @@ def _gram_counts(samples: DataFrame, order: int) -> DataFrame:
 
 
 def _matches(text: Column, rule: Rule, number: int) -> Column:
-    """A list of ``start, rule, end, value``. Only a text that has a match is searched again for the places."""
-    stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
+    """A list of ``start, rule, end, value, match_start``. Only a text with a match is searched again for the places."""
 
-    def place(value: Column, end: Column) -> Column:
-        return _record(start=end - F.length(value), rule=F.lit(number), end=end, value=value)
+    def lengths(pattern: str) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda part: F.length(part))
+
+    def place(value: Column, whole: Column) -> Column:
+        first, end = whole["start"], whole["end"]
+        return _record(start=end - F.length(value), rule=F.lit(number), end=end, value=value, match_start=first)
 
     def located(values: Column) -> Column:
-        ends = F.when(F.array_size(values) > 0, _running_sums(F.transform(stretches, lambda part: F.length(part))))
-        return F.zip_with(values, ends.otherwise(F.array()), place)
+        ends = _running_sums(lengths(rf"\G(?s:.*?)(?:{rule.pattern})"))
+        wholes = F.zip_with(ends, lengths(rule.pattern), lambda end, length: _record(start=end - length, end=end))
+        return F.zip_with(values, F.when(F.array_size(values) > 0, wholes).otherwise(F.array()), place)
 
     found = _let(F.regexp_extract_all(text, F.lit(rule.pattern), 1), located)
     return F.filter(found, lambda match: match["end"] - match["start"] >= rule.min_length)
