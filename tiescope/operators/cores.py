@@ -6,6 +6,10 @@ of the neighbours' bounds, which ends at the core numbers (Montresor, De Pellegr
 bands by their bound, bands are cut into blocks of limited size, and each block is made stable inside
 its task. A pass then shuffles only the part of the graph that the last one disturbed, and writes
 only the bounds that fell.
+
+In a large graph a band fills many blocks, and nearly every link of a chain would take such a pass.
+While many vertices are disturbed, the graph is therefore packed, and all bounds are lowered together
+in steps that shuffle under a byte per link.
 """
 
 from __future__ import annotations
@@ -13,14 +17,18 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.functions.kernels import lower_core_bounds
+from tiescope.functions.parcels import lower_bounds
 from tiescope.graph import Graph
+from tiescope.plans.blocks import BLOCK_ROWS, block_count, block_of, packed, worth_packing
 from tiescope.plans.overlay import REWRITE_SHARE, Overlay
 from tiescope.plans.progress import Progress
 from tiescope.plans.scratch import materialize, scratch_scope, store
@@ -28,8 +36,8 @@ from tiescope.plans.sizes import fits_broadcast, shuffle_partitions, size_bound
 
 logger = logging.getLogger(__name__)
 
-# The edge ends that one task is given to settle at a time.
-BLOCK_ROWS = 2_000_000
+# Packed passes look for a chain that a band could finish after this many, and whenever their number has doubled.
+_FIRST_CHAIN_PASS = 16
 
 
 def core_numbers(
@@ -73,11 +81,15 @@ def approx_core_numbers(graph: Graph, factor: float = 1.5, block_rows: int = BLO
 
 @dataclass(frozen=True)
 class _Pass:
-    """The ``blocks`` of each band that needs work, the vertices that just fell, and the most that can be active."""
+    """The ``blocks`` of each band that needs work, the vertices that just fell, and the most that can be active.
+
+    ``links`` bounds the links from those vertices, other than hubs, into these bands.
+    """
 
     blocks: dict[int, int]
     fallen: int
     active: int
+    links: int
 
 
 def _lower_until_stable(graph: Graph, start: DataFrame, progress: Progress, block_rows: int) -> DataFrame:
@@ -86,21 +98,51 @@ def _lower_until_stable(graph: Graph, start: DataFrame, progress: Progress, bloc
     Afterwards ``was`` is the bound that a vertex had before it fell in the pass ``fell_in``.
     """
     state = Overlay(start.withColumn("fell_in", F.lit(0)), ["id"], progress)
-    with state, graph.lookup.pinned(graph.neighbors, "id") as neighbors:
-        last_blocks = {}
+    graph.lookup.prepare()
+    with state, ExitStack() as cache:
+        last_blocks, pinned, pin_from = {}, None, 0
         while True:
             bounds = state.frame.selectExpr("id", "degree", "core", f"if(fell_in = {state.updates}, was, NULL) AS was")
             work, number = _plan_pass(bounds, last_blocks, block_rows), state.updates + 1
             if not work.blocks:
                 return bounds
             logger.info("Pass %d: up to %d vertices in %d blocks", number, work.active, sum(work.blocks.values()))
+            if worth_packing(graph.spark, work.links):
+                with scratch_scope() as scope:
+                    scope.keep(state.replace(_lower_together(graph, bounds, number, progress, block_rows)))
+                # Two passes usually finish the hubs, which does not repay pinning the links.
+                last_blocks, pin_from = {}, number + 3
+                continue
+            if pinned is None and number >= pin_from:
+                pinned = cache.enter_context(graph.lookup.pinned(graph.neighbors, "id"))
             with scratch_scope() as scope:
-                placed = _place(bounds, work)
+                placed, neighbors = _place(bounds, work), pinned or graph.neighbors
                 settled = _settle(graph, neighbors, placed, _active(graph, neighbors, placed, work, number), work)
                 scope.keep(state.update(settled.withColumn("fell_in", F.lit(number)), min(work.active, work.fallen)))
             last_blocks = work.blocks
 
 
+def _lower_together(graph: Graph, bounds: DataFrame, number: int, progress: Progress, block_rows: int) -> DataFrame:
+    """The whole state, once no bound falls or the last falls are in bands that one task can settle.
+
+    A hub, whose links would overfill a block, keeps its bound here and is marked for the next pass.
+    """
+    count = block_count(graph.spark, 2 * graph.tie_count, block_rows)
+    home, is_hub = f"{block_of('id', count)} AS block", f"degree > {block_rows}"
+    hubs = bounds.where(is_hub).select("id")
+    links = graph.lookup.join(graph.neighbors, hubs, "id", "left_anti", size_bound(hubs, count))
+    links = links.selectExpr(home, "id", f"{block_of('nbr', count)} AS origin", "nbr")
+    with packed(bounds.selectExpr(home, "id", "degree", "core AS start"), links, count) as blocks:
+        for done, state in enumerate(blocks.passes(lower_bounds, progress.within(f"packed-{number}")), 1):
+            lowered = blocks.rows(state, **dict.fromkeys(bounds.columns, pa.int64()))
+            lowered = lowered.withColumn("was", F.nullif("was", "core"))
+            if done >= _FIRST_CHAIN_PASS and done.bit_count() == 1:
+                if set(_plan_pass(lowered, {}, block_rows).blocks.values()) == {1}:
+                    break
+    logger.info("Pass %d: lowered all bounds in %d packed passes over %d blocks", number, done, count)
+    return lowered.withColumns({"was": F.expr(f"if({is_hub}, core, was)"), "fell_in": F.lit(number)})
+
+
 def _band(bound: str) -> str:
     """There are two bands per doubling, so at most 128, which limits the summary that each pass collects."""
     return f"int(2 * log2({bound}))"
@@ -111,18 +153,21 @@ def _plan_pass(bounds: DataFrame, last_blocks: dict[int, int], block_rows: int)
 
     A band that was settled as one block has already seen the falls that started in it.
     """
-    moves = bounds.groupBy(F.expr(_band("core")), F.expr(_band("was"))).agg(F.count("*"), F.sum("degree"))
+    moves = bounds.groupBy(F.expr(_band("core")), F.expr(_band("was"))).agg(
+        F.count("*"), F.sum("degree"), F.expr(f"sum(if(degree > {block_rows}, 0, degree))")
+    )
     members, ends, disturbed = Counter(), Counter(), set()
-    fallen = near_fallen = 0
-    for band, origin, count, degrees in moves.collect():
+    fallen = near_fallen = links = 0
+    for band, origin, count, degrees, without_hubs in moves.collect():
         members[band] += count
         ends[band] += degrees
         if origin is not None:
-            fallen, near_fallen = fallen + count, near_fallen + degrees
+            fallen, near_fallen, links = fallen + count, near_fallen + degrees, links + without_hubs
             disturbed.update(range(band, origin if last_blocks.get(origin) == 1 else origin + 1))
     blocks = {band: math.ceil(ends[band] / block_rows) for band in disturbed if ends[band]}
     whole = sum(members[band] for band, count in blocks.items() if count == 1)
-    return _Pass(blocks, fallen, min(whole + near_fallen, sum(members[band] for band in blocks)))
+    active = min(whole + near_fallen, sum(members[band] for band in blocks))
+    return _Pass(blocks, fallen, active, min(links, sum(ends[band] for band in blocks)))
 
 
 def _place(bounds: DataFrame, work: _Pass) -> DataFrame:
@@ -138,10 +183,10 @@ def _active(graph: Graph, neighbors: DataFrame, placed: DataFrame, work: _Pass,
     candidates = placed.where("block IS NOT NULL")
     if number == 1 or max(work.blocks.values()) == 1:
         return candidates.where("blocks = 1 OR was IS NOT NULL")
-    fallen = placed.where("was IS NOT NULL").select("id", "core", "was")
+    fallen = placed.where("was > core").select("id", "core", "was")
     links = graph.lookup.join_pinned(neighbors, fallen, "id", work.fallen)
     shaken = links.groupBy("nbr").agg(F.min("core"), F.max("was")).toDF("id", "lowest", "highest")
-    return candidates.join(shaken, "id", "left").where("blocks = 1 OR (lowest < core AND core <= highest)")
+    return candidates.join(shaken, "id", "left").where("blocks = 1 OR was = core OR (lowest < core AND core <= highest)")
 
 
 def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame, work: _Pass) -> DataFrame:
