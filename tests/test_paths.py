@@ -9,9 +9,11 @@ import pytest
 
 from tests import naive, networks
 from tests.odd_tables import write_tables
-from tests.support import Stopped, by_key, graph_of, rows_of, stopping_at
+from tests.support import Stopped, by_key, graph_of, rows_of, session_settings, stopping_at
 from tiescope import flow_regions, influence, separation
 from tiescope.plans import progress
+from tiescope.plans.blocks import PACKING_SETTING
+from tiescope.plans.lookup import Lookup
 from tiescope.queries import paths
 
 
@@ -56,6 +58,19 @@ def test_influence_solves_its_equation_also_after_a_stop(spark, tmp_path, monkey
     assert after[0][1] == before[-1][1]
 
 
+def test_packed_influence_solves_its_equation_around_a_hub(spark, monkeypatch):
+    arcs = [*networks.random_arcs(3, range(40), 70), *((vertex, 7, 2.0) for vertex in range(60)), (60, 0, 0.0)]
+    weights = np.zeros((62, 62))
+    for (src, dst), weight in naive.flows(arcs).items():
+        weights[src, dst] = weight
+    weights[weights.sum(axis=1) == 0] = 1
+    expected = np.linalg.solve(np.eye(62) - 0.5 * weights.T / weights.sum(axis=1), np.full(62, 0.5 / 62))
+    settings = {PACKING_SETTING: "0", "spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, settings), stopping_at(monkeypatch, Lookup, "pinned", call=1):
+        found = by_key(influence(graph_of(spark, arcs, isolated=range(62)), damping=0.5, block_rows=50))
+    assert found == pytest.approx(dict(enumerate(expected)), rel=1e-4)
+
+
 def test_without_weight_all_have_the_same_influence(spark, no_broadcast):
     found = by_key(influence(graph_of(spark, [(1, 2, 0.0)], isolated=[3, 4])))
     assert found == pytest.approx(dict.fromkeys(range(1, 5), 0.25))

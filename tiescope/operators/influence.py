@@ -2,20 +2,25 @@
 
 What vertices without outgoing weight give away goes to everyone alike, which only scales the result.
 The iteration therefore leaves it out, needs no global sum between its steps, and normalises at the end.
+A small graph is iterated by joins. A large one is packed, and its vertices pass on only what they gain.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.functions.formulas import unit_scale
+from tiescope.functions.parcels import pass_on
 from tiescope.graph import Graph
+from tiescope.plans.blocks import BLOCK_ROWS, block_count, block_of, packed, worth_packing
 from tiescope.plans.progress import Progress
-from tiescope.plans.scratch import store
+from tiescope.plans.scratch import Stored, store
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +29,13 @@ _STEPS_PER_PASS = 6
 _METRICS = {"total": "sum(score)", "change": "coalesce(max(abs(score - before) / least(score, before)), 0)"}
 
 
-def influence(graph: Graph, damping: float = 0.85, error: float = 0.001, resume_in: str | None = None) -> DataFrame:
+def influence(
+    graph: Graph,
+    damping: float = 0.85,
+    error: float = 0.001,
+    resume_in: str | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
     """``id, influence`` for every vertex: the share of its time that a random walk spends there.
 
     With chance ``damping`` the walk follows an outgoing weight, and otherwise, or if there is none, it
@@ -36,6 +47,17 @@ def influence(graph: Graph, damping: float = 0.85, error: float = 0.001, resume_
     shares = store(_shares(graph.stored()), vertices="count_if(share IS NULL)")
     enough = _small_enough_change(shares.metrics["vertices"], damping, error)
     progress = Progress.of(resume_in, shares.frame.drop("share"), "influence", damping)
+    if worth_packing(graph.spark, shares.rows):
+        progress = progress.within(f"packed-{error}-{block_rows}")
+        scores = _packed_scores(graph, shares, damping, enough, progress, block_rows)
+    else:
+        scores = _joined_scores(graph, shares, damping, enough, progress)
+    shares.discard()
+    return scores.frame.select("id", (F.col("score") / F.lit(scores.metrics["total"])).alias("influence"))
+
+
+def _joined_scores(graph: Graph, shares: Stored, damping: float, enough: float, progress: Progress) -> Stored:
+    """``id, score`` with their ``total``, by power iteration."""
     passes = int(progress.latest() or 0)
     scores = progress.step(f"{passes:05d}", graph.vertices.selectExpr("id", "1D AS score", "2D AS before"), **_METRICS)
     with graph.lookup.pinned(shares.frame.drop("weight"), "id") as arcs:
@@ -50,8 +72,36 @@ def influence(graph: Graph, damping: float = 0.85, error: float = 0.001, resume_
             previous, scores = scores, progress.step(f"{passes:05d}", stepped, **_METRICS)
             previous.discard()
             logger.info("Pass %d: no score changed by more than %.1e of itself", passes, scores.metrics["change"])
-    shares.discard()
-    return scores.frame.select("id", (F.col("score") / F.lit(scores.metrics["total"])).alias("influence"))
+    return scores
+
+
+def _packed_scores(
+    graph: Graph, shares: Stored, damping: float, enough: float, progress: Progress, block_rows: int
+) -> Stored:
+    """``id, score`` with their ``total``, once no vertex has more than ``enough`` of its score left to pass on.
+
+    The arcs into a hub would overfill its block. They end at a deputy in each sender's block, which
+    hands its sum to the hub. The hub and its deputies may each keep back half of ``enough``.
+    """
+    count = block_count(graph.spark, shares.rows, block_rows)
+    home, senders_home = block_of("id", count), block_of("nbr", count)
+    arcs = shares.frame.where("share IS NOT NULL").selectExpr("nbr AS id", "id AS nbr", "share")
+    hubs = store(arcs.groupBy("id").count().where(f"count > {block_rows}").selectExpr("id", "true AS is_hub"))
+    deputies = hubs.frame.selectExpr("id", f"explode(sequence(0, {count - 1})) AS post").where(f"post <> {home}")
+    nodes = graph.vertices.selectExpr(f"{home} AS block", "id", f"1 - {damping}D AS start")
+    links = graph.lookup.join(arcs, hubs.frame, "id", "left", hubs.size).selectExpr(
+        f"if(is_hub, {senders_home}, {home}) AS block",
+        "id",
+        f"{senders_home} AS origin",
+        "nbr",
+        f"{damping}D * share AS weight",
+    )
+    nodes = nodes.union(deputies.selectExpr("post", "id", "0D"))
+    links = links.union(deputies.selectExpr(home, "id", "post", "id AS nbr", "1D"))
+    with packed(nodes, links, count) as blocks:
+        *_, state = blocks.passes(partial(pass_on, enough=enough / 2), progress)
+    held = blocks.rows(state, id=pa.int64(), start=pa.float64(), score=pa.float64(), due=pa.float64())
+    return store(held.where("start > 0").selectExpr("id", "score + due AS score"), total="sum(score)")
 
 
 def _shares(graph: Graph) -> DataFrame:
