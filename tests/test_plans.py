@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, frame, plan_of, rows_of, session_settings
-from tiescope import build_directed, edge_significance
+from tests.support import by_key, frame, graph_of, memberships_of, plan_of, rows_of, session_settings
+from tiescope import build_directed, edge_profile, edge_significance
 from tiescope.operators.triangles import fans
 from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.ordering import running_totals, top_rows
@@ -59,6 +60,11 @@ def test_a_hub_does_not_unbalance_an_edge_measure(spark, fixed_partitions):
     assert largest_task_share(edge_significance(graph)) < 0.35
 
 
+def test_an_edge_profile_shuffles_its_ties_once_per_end(spark, no_broadcast):
+    profile = edge_profile(graph_of(spark, [(1, 2), (2, 3), (3, 1)]), memberships_of(spark, {1: 7, 2: 7}))
+    assert sorted(re.findall(r"Exchange hashpartitioning\((src|dst)#\d+L, \d+\)", plan_of(profile))) == ["dst", "src"]
+
+
 def test_pinned_rows_are_not_shuffled_again(spark, fixed_partitions, skewed):
     lookup = Lookup(skewed.select("key"))
     with lookup.pinned(skewed, "key") as rows:

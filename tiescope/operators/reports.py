@@ -8,13 +8,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiescope.functions import formulas
 from tiescope.graph import Graph
-from tiescope.operators.backbone import scored_ties
 from tiescope.operators.build import stack_layers
 from tiescope.operators.components import connected_components
 from tiescope.operators.cores import core_numbers
 from tiescope.operators.modularity import vertex_communities
-from tiescope.operators.triangles import cohesion, embedded_ties, local_structure
+from tiescope.operators.triangles import cohesion, common_neighbors, embedded_ties, local_structure
 from tiescope.operators.weights import weight_spread
 from tiescope.plans.ordering import running_totals
 from tiescope.plans.scratch import materialize, store
@@ -37,10 +37,19 @@ def edge_profile(graph: Graph, memberships: DataFrame) -> DataFrame:
     if not graph.merged:
         raise ValueError("edge_profile needs one edge per pair; use build_directed or build_totals")
     graph = graph.stored()
-    measured = embedded_ties(graph, scored_ties(graph).drop("other_alpha"))
-    measured = measured.select("src", "dst", "w_fwd", "w_bwd", "alpha", "overlap")
-    placed = graph.attach(measured, vertex_communities(graph, memberships), "src", "dst", how="left")
-    return placed.selectExpr(*measured.columns, "src_community = dst_community AS same_community")
+    # All that a tie needs from its ends is gathered by vertex first, so the ties are shuffled once per end.
+    totals = graph.half_edges.groupBy("id").agg(
+        F.expr("count(*) AS ends"), F.expr("sum(w_out) AS strength"), F.expr("count_if(id <> nbr) AS degree")
+    )
+    members = totals.join(vertex_communities(graph, memberships), "id", "left")
+    forward = formulas.significance("w_fwd", "src_strength", "src_ends")
+    backward = formulas.significance("w_bwd", "dst_strength", "dst_ends")
+    return graph.attach(common_neighbors(graph, graph.ties), members, "src", "dst").select(
+        *graph.ties.columns,
+        F.least(forward, backward).alias("alpha"),
+        formulas.overlap("common", "src_degree", "dst_degree").alias("overlap"),
+        F.expr("src_community = dst_community AS same_community"),
+    )
 
 
 def graph_summary(graph: Graph) -> DataFrame:
