@@ -54,3 +54,8 @@ def test_a_long_chain_is_handed_back_to_its_band(spark, monkeypatch):
     graph = graph_of(spark, networks.path(range(2000)))
     with session_settings(spark, {PACKING_SETTING: "100"}), stopping_at(monkeypatch, progress.Progress, "step", call=6):
         assert by_key(tiescope.core_numbers(graph)) == dict.fromkeys(range(2000), 1)
+
+
+def test_a_hub_is_finished_without_broadcasts(spark, no_broadcast):
+    arcs = [*networks.clique(range(4)), *networks.star(-1, range(2, 40)), (10, 11)]
+    assert by_key(tiescope.core_numbers(graph_of(spark, arcs), block_rows=30)) == naive.core_numbers(arcs)
