@@ -186,7 +186,8 @@ def _active(graph: Graph, neighbors: DataFrame, placed: DataFrame, work: _Pass,
     fallen = placed.where("was > core").select("id", "core", "was")
     links = graph.lookup.join_pinned(neighbors, fallen, "id", work.fallen)
     shaken = links.groupBy("nbr").agg(F.min("core"), F.max("was")).toDF("id", "lowest", "highest")
-    return candidates.join(shaken, "id", "left").where("blocks = 1 OR was = core OR (lowest < core AND core <= highest)")
+    doubted = "was = core OR (lowest < core AND core <= highest)"
+    return candidates.join(shaken, "id", "left").where(f"blocks = 1 OR {doubted}")
 
 
 def _settle(graph: Graph, neighbors: DataFrame, placed: DataFrame, active: DataFrame, work: _Pass) -> DataFrame:
