@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import by_key, frame, graph_of, memberships_of, plan_of, rows_of, session_settings
 from tiescope import build_directed, edge_profile, edge_significance
 from tiescope.operators.triangles import fans
-from tiescope.plans.lookup import Lookup, lookup_join
+from tiescope.plans.lookup import Lookup, lookup_join, sum_and_join_in_place
 from tiescope.plans.ordering import running_totals, top_rows
 from tiescope.plans.scratch import store
 from tiescope.plans.sizes import BROADCAST_SETTING, fits_broadcast, size_bound
@@ -54,6 +54,14 @@ def test_a_frequent_key_is_spread_over_the_tasks_even_if_its_rows_are_copies(spa
     assert largest_task_share(lookup_join(skewed.select("key"), table, "key", size=math.inf)) < 0.3
 
 
+def test_summing_during_a_join_equals_summing_before_it(spark, no_broadcast, skewed):
+    rows = skewed.selectExpr("key", "value % 7 AS kind", "value")
+    table = spark.range(4000).selectExpr("id AS key", "-id AS extra", f"if(id = 0, {ROWS // 2}, 12) AS uses")
+    joined = sum_and_join_in_place(rows, "value", table, "key", "uses", 2 * ROWS, math.inf)
+    plain = rows.groupBy("key", "kind").sum("value").join(table.drop("uses"), "key", "left")
+    assert rows_of(joined) == rows_of(plain)
+
+
 def test_a_hub_does_not_unbalance_an_edge_measure(spark, fixed_partitions):
     graph = build_directed(spark.range(ROWS), spark.range(1, ROWS).selectExpr("id AS src", f"{ROWS - 1}L AS dst"))
     assert largest_task_share(graph.edges) < 0.35

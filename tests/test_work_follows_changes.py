@@ -87,6 +87,17 @@ def test_late_louvain_sweeps_next_to_a_hub(spark, passes, monkeypatch):
     assert all(rows < STABLE / 100 and shuffled < 2 * STABLE for rows, shuffled in passes[1:]), passes
 
 
+def test_opening_a_louvain_level_shuffles_few_bytes_per_link(spark, no_broadcast, monkeypatch):
+    pairs = 30_000
+    ends = (f"pmod(xxhash64(id, '{end}'), 2000) AS {end}" for end in ("src", "dst"))
+    graph = tiescope.build_directed(spark.range(2000), spark.range(pairs).selectExpr(*ends, "sqrt(id + 1) AS weight"))
+    graph, before = graph.stored(), shuffle_files(spark)
+    with stopping_at(monkeypatch, louvain._Search, "_improved", call=1), pytest.raises(Stopped):
+        tiescope.louvain(graph)
+    shuffled = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    assert shuffled / (2 * pairs) < 100
+
+
 @pytest.mark.parametrize("hub_rows", [0, 100_000])
 def test_a_few_keys_read_a_small_part_of_pinned_rows(spark, no_broadcast, hub_rows):
     size, wanted = 300_000, [-1, 60_000, 77_777, 149_999, 10**12]

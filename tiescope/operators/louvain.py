@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.graph import Graph, attach, edge_ends, from_both_ends
+from tiescope.graph import Graph, both_ways, edge_ends, from_both_ends
 from tiescope.operators.moves import Level
 from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.overlay import Overlay
@@ -79,7 +79,8 @@ def louvain_hierarchy(graph: Graph, settings: LouvainSettings | None = None, res
 def _labels_by_vertex(graph: Graph, settings: LouvainSettings, resume_in: str | None) -> DataFrame:
     """``id`` and one column of community labels per level; at least one, even if everyone stays alone."""
     edges = store(graph.edges.where("w_fwd + w_bwd > 0"), total="sum(w_fwd + w_bwd)")
-    groupings = list(_Search(graph, edges, settings, resume_in).groupings()) if edges.rows else []
+    with ExitStack() as cache:
+        groupings = list(_Search(graph, edges, settings, resume_in, cache).groupings()) if edges.rows else []
     edges.discard()
     levels = graph.vertices.selectExpr("id", "id AS node")
     names = [f"level_{number}" for number in range(1, len(groupings) + 1)]
@@ -98,9 +99,12 @@ def _named(labelled: DataFrame, *within: str) -> DataFrame:
 
 
 class _Search:
-    """One run. Its steps are numbered, so a resumed run reads the finished ones and decides as before."""
+    """One run. Its steps are numbered, so a resumed run reads the finished ones and decides as before.
 
-    def __init__(self, graph: Graph, edges: Stored, settings: LouvainSettings, resume_in: str | None):
+    Each level's links are pinned once for all its steps, until ``cache`` is closed.
+    """
+
+    def __init__(self, graph: Graph, edges: Stored, settings: LouvainSettings, resume_in: str | None, cache: ExitStack):
         shift = _TOTAL_BITS - round(math.log2(min(edges.metrics["total"], sys.float_info.max)))
         scale = f"pow(2, {shift // 2}) * pow(2, {shift - shift // 2})"
         scaled = edges.frame.selectExpr("src", "dst", *(f"ceil({w} * {scale}) AS {w}" for w in ("w_fwd", "w_bwd")))
@@ -108,6 +112,7 @@ class _Search:
         vertices = store(volumes, total="sum(sent)")
         self._total = vertices.metrics["total"]
         self._settings = settings
+        self._cache = cache
         self._progress = Progress.of(resume_in, scaled, "louvain", settings)
         self._steps = 0
         self._graph_tables = [vertices]
@@ -141,7 +146,7 @@ class _Search:
         for share in _OPENING_SHARES:
             moving = _drawn(f"if(light, {share}, {share * _HEAVY_CAUTION})", f"step {self._steps}", start.metrics)
             grouped = store(level.opened(start.frame, moving))
-            opening = self._scored(level, level.rescored(grouped.frame, grouped.frame, grouped.rows, level.links))
+            opening = self._scored(level, level.scored(grouped.frame))
             grouped.discard()
             if _quality(opening) > _quality(start) + noise:
                 return opening
@@ -153,28 +158,24 @@ class _Search:
         A sweep updates the state twice: for its moves, and for the offers of the nodes that they unsettle.
         """
         name = f"{self._steps:05d}-sweeps"
-        with Overlay(opening.frame, ["id"], self._progress.within(name)) as state, ExitStack() as cache:
+        with Overlay(opening.frame, ["id"], self._progress.within(name)) as state:
             figures = measure(state.frame, **_OFFERS, quality=level.quality) if state.updates else opening.metrics
-            links = None
             while state.updates % 2 or not self._converged(figures):
-                links = links or cache.enter_context(level.lookup.pinned(level.links, "id"))
-                figures = self._advance(level, state, links, figures, _sweeping(name, state, figures), opening)
+                figures = self._advance(level, state, figures, _sweeping(name, state, figures), opening)
             last_moves = F.expr(f"if({_sweeping(name, state, figures)}, target, community)")
             return [state.frame.withColumn("community", last_moves), state.frame, opening.frame]
 
-    def _advance(
-        self, level: Level, state: Overlay, links: DataFrame, figures: _Figures, moving: str, opening: Stored
-    ) -> _Figures:
+    def _advance(self, level: Level, state: Overlay, figures: _Figures, moving: str, opening: Stored) -> _Figures:
         """Make the next update of the state. A small state, or one that mostly changes, is written whole."""
         rescoring, active = state.updates % 2, figures["active"]
         expected = active if rescoring else figures["reach"]
-        whole = not state.updates or expected > opening.rows or fits_broadcast(links.sparkSession, opening.size)
+        whole = not state.updates or expected > opening.rows or fits_broadcast(level.links.sparkSession, opening.size)
         rows = state.frame if whole else state.fresh.where("gain > 0")
         if rescoring:
             logger.info("Modularity about %.5f; scoring %d nodes again", self._modularity(figures), active)
-            changed = level.rescored(state.frame, rows, active, links)
+            changed = level.rescored(state.frame, rows, active)
         else:
-            changed = level.moved(state.frame, level.differences(rows, active, moving, links), moving, whole)
+            changed = level.moved(state.frame, level.differences(rows, active, moving), moving, whole)
         metrics = {**_OFFERS, "rise": "coalesce(sum(if(_fresh, rise, 0)), 0)"}
         written = state.replace(changed, **metrics) if whole else state.update(changed, expected, **metrics)
         return {**written.metrics, "quality": figures["quality"] + written.metrics["rise"]}
@@ -187,9 +188,7 @@ class _Search:
 
     def _contract(self, level: Level, members: DataFrame) -> tuple[Level, Stored]:
         """The level whose nodes are these communities, and its first offers."""
-        between = attach(level.lookup, level.pairs, members.select("id", "community"), "src", "dst").selectExpr(
-            "src_community AS src", "dst_community AS dst", "if(src_community = dst_community, 0, weight) AS weight"
-        )
+        between = level.between(members)
         volumes = members.selectExpr("community AS src", "community AS dst", "0L AS weight", "sent", "received")
         table = self._step(_summed(between.unionByName(volumes, allowMissingColumns=True)), nodes="count(sent)")
         pairs = table.frame.select("src", "dst", "weight")
@@ -200,7 +199,8 @@ class _Search:
         return following, self._scored(following, following.first_offers())
 
     def _level(self, nodes: DataFrame, pairs: DataFrame, pair_count: int, lookup: Lookup) -> Level:
-        return Level(nodes, pairs, pair_count, lookup, self._total, self._settings.resolution)
+        links = self._cache.enter_context(lookup.pinned(both_ways(pairs), "id"))
+        return Level(nodes, links, pair_count, lookup, self._total, self._settings.resolution)
 
     def _scored(self, level: Level, state: DataFrame) -> Stored:
         scored = self._step(state, **_OFFERS, quality=level.quality)

@@ -20,8 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiescope.graph import both_ways
-from tiescope.plans.lookup import Lookup, join_in_place
+from tiescope.plans.lookup import Lookup, join_in_place, sum_and_join_in_place
 from tiescope.plans.sizes import size_bound
 
 _FIGURES = ("sent", "received", "ends")
@@ -34,23 +33,18 @@ _GAIN = "bigint(if(offer.score > staying, offer.score, least(greatest(offer.scor
 
 @dataclass(frozen=True)
 class Level:
-    """``nodes`` with ``id, sent, received``, and one ``src, dst, weight`` row per linked pair.
+    """``nodes`` with ``id, sent, received``, and pinned ``links`` with ``id, nbr, weight``: each pair from both ends.
 
     Every node is in a pair, if only with itself at weight 0. ``total`` is the weight that all nodes send.
     """
 
     nodes: DataFrame
-    pairs: DataFrame
+    links: DataFrame
     pair_count: int
     lookup: Lookup
     total: int
     resolution: float
 
-    @property
-    def links(self) -> DataFrame:
-        """``id, nbr, weight``: every pair from both ends."""
-        return both_ways(self.pairs)
-
     @property
     def quality(self) -> str:
         """A SQL aggregate over a state: its modularity times twice the total, as of each node's last scoring."""
@@ -58,10 +52,8 @@ class Level:
 
     def first_offers(self) -> DataFrame:
         """The state with everyone alone, and whether each node's target is ``light``."""
-        around = self.lookup.join(self.links, self.nodes.toDF("nbr", "all_sent", "all_received"), "nbr")
-        options = self.lookup.join(around, self.nodes, "id").selectExpr(
-            "*", "id AS community", "nbr AS option", "weight AS pull"
-        )
+        around = self._announced(self.nodes.toDF("id", "all_sent", "all_received"))
+        options = self.lookup.join(around, self.nodes, "id").selectExpr("*", "id AS community", "nbr AS option")
         weighed = self._weighed(options, "1L AS ends")
         return _with_best_offer(self.nodes.unionByName(weighed, allowMissingColumns=True)).selectExpr(
             "id",
@@ -92,10 +84,10 @@ class Level:
         )
         return state.selectExpr("*", "id AS target", "1L AS gain", "0L AS cut")
 
-    def differences(self, rows: DataFrame, count: int, moving: str, links: DataFrame) -> DataFrame:
+    def differences(self, rows: DataFrame, count: int, moving: str) -> DataFrame:
         """What to add to gains and totals when the ``moving`` ones of these rows, at most ``count``, move."""
         movers = rows.where(moving)
-        strains = self.lookup.join_pinned(links, movers.select("id"), "id", count, "left_semi")
+        strains = self.lookup.join_pinned(self.links, movers.select("id"), "id", count, "left_semi")
         shifts = movers.selectExpr("stack(2, community, -1, target, 1) AS (id, sign)", *_FIGURES)
         shifts = shifts.selectExpr("id", *(f"sign * {name} AS _all_{name}" for name in _FIGURES))
         return strains.selectExpr("nbr AS id", "2 * weight AS _gain").unionByName(shifts, allowMissingColumns=True)
@@ -109,19 +101,46 @@ class Level:
         changed["community"] = f"if({moving}, target, community)"
         return rows.selectExpr(*(f"{changed.get(name, name)} AS {name}" for name in state.columns))
 
-    def rescored(self, state: DataFrame, rows: DataFrame, count: int, links: DataFrame) -> DataFrame:
+    def scored(self, state: DataFrame) -> DataFrame:
+        """A state that has just been ``opened``, with offers for all its nodes."""
+        return self._with_offers(state, state, self._announced(state.selectExpr("id", "community AS option")))
+
+    def rescored(self, state: DataFrame, rows: DataFrame, count: int) -> DataFrame:
         """Some ``rows`` of the state, with new offers for the ``count`` of them that have a positive gain.
 
         Only the links of those are shuffled.
         """
+        around = self.lookup.join_pinned(self.links, rows.where("gain > 0").select("id"), "id", count, "left_semi")
+        labels = state.selectExpr("id AS nbr", "community AS option", "ends AS uses")
+        placed = join_in_place(around, labels, "nbr", "uses", 2 * self.pair_count, self._size(labels))
+        return self._with_offers(state, rows, placed.withColumnRenamed("weight", "pull"))
+
+    def between(self, members: DataFrame) -> DataFrame:
+        """``src, dst, weight``: the two communities of each pair whose ``members`` are in different ones."""
+        labels = members.select("id", "community")
+        halfway = self.lookup.join(self.links.where("id < nbr"), labels.toDF("id", "src"), "id").drop("id")
+        labelled = self.lookup.join(halfway, labels.toDF("nbr", "dst"), "nbr")
+        return labelled.where("src <> dst").select("src", "dst", "weight")
+
+    def _announced(self, table: DataFrame) -> DataFrame:
+        """``id, nbr, pull`` for every link, with what ``table`` says of ``nbr``.
+
+        Each link is read from its other end, where it is pinned, so only the table is shuffled.
+        """
+        joined = self.lookup.join(self.links, table, "id")
+        return joined.selectExpr("nbr AS id", "id AS nbr", "weight AS pull", *table.drop("id").columns)
+
+    def _with_offers(self, state: DataFrame, rows: DataFrame, placed: DataFrame) -> DataFrame:
+        """Score those ``rows`` that have a positive gain, from the ``id, option, pull`` of their links.
+
+        A node's own figures are joined last, so they do not travel with each of its links.
+        """
         own = rows.where("gain > 0").select("id", "sent", "received", "community")
-        around = self.lookup.join_pinned(links, own, "id", count)
-        placed = self._fetch(around, state.selectExpr("id AS nbr", "community AS option", "ends AS uses"), "nbr")
         # Staying is an option even for a node that has no link into its own community.
-        pulls = placed.select(*own.columns, "option", "weight").union(own.selectExpr("*", "community", "0L"))
-        summed = pulls.groupBy(*own.columns, "option").agg(F.expr("sum(weight) AS pull"))
+        pulls = placed.select("id", "option", "pull").union(own.selectExpr("id", "community", "0L"))
         totals = state.where("all_ends > 0").selectExpr("id AS option", "all_sent", "all_received", "all_ends AS uses")
-        weighed = self._weighed(self._fetch(summed, totals, "option"))
+        summed = sum_and_join_in_place(pulls, "pull", totals, "option", "uses", 2 * self.pair_count, self._size(totals))
+        weighed = self._weighed(self.lookup.join(summed, own, "id"))
         return _with_best_offer(rows.unionByName(weighed, allowMissingColumns=True)).selectExpr(
             "id",
             *_FIGURES,
@@ -133,8 +152,8 @@ class Level:
             "coalesce(cut - outward, 0) AS rise",
         )
 
-    def _fetch(self, rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        return join_in_place(rows, table, on, "uses", 2 * self.pair_count, size_bound(table, self.lookup.key_count))
+    def _size(self, table: DataFrame) -> float:
+        return size_bound(table, self.lookup.key_count)
 
     @property
     def _rate(self) -> str:
