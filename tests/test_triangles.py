@@ -7,7 +7,8 @@ from pytest import approx
 
 import tiescope
 from tests import naive, networks
-from tests.support import by_key, frame, graph_of, session_settings
+from tests.support import by_key, frame, graph_of, session_settings, stopping_at
+from tiescope.operators import similarity
 from tiescope.operators.contacts import pair_measures
 from tiescope.plans.scratch import store
 from tiescope.plans.sizes import BROADCAST_SETTING
@@ -71,6 +72,19 @@ def test_similar_pairs_match_brute_force(assorted, min_overlap, min_common):
     assert by_key(tiescope.similar_pairs(assorted, min_overlap, min_common, chunk_size=5), 2) == expected
 
 
+def test_few_lists_are_compared_in_vain_whether_shared_neighbours_are_rare_or_common(spark, monkeypatch):
+    arcs = networks.random_arcs(4, range(300), 1500)
+    arcs += [tie for hub in (-1, -2, -3) for tie in networks.star(hub, range(306))] + [(300, 301)]
+    around, expected = naive.neighbors(arcs), {}
+    for a, b in combinations(sorted(around), 2):
+        common, either = len(around[a] & around[b]), len((around[a] | around[b]) - {a, b})
+        if common >= 3 and common / either >= 0.5:
+            expected[a, b] = (common, common / either, b in around[a])
+    with stopping_at(monkeypatch, similarity, "_compare_chunks", call=0) as calls:
+        assert by_key(tiescope.similar_pairs(graph_of(spark, arcs)), 2) == expected
+    assert calls[0][1].count() < 5 * len(expected)
+
+
 def test_pairs_can_be_measured_whether_linked_or_unknown(spark):
     pairs = store(frame(spark, [(1, 2), (1, 4), (4, 99)], "src BIGINT, dst BIGINT"))
     measured = pair_measures(graph_of(spark, networks.TRIANGLE_WITH_TAIL), pairs)

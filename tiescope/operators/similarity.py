@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tiescope.functions import formulas
 from tiescope.graph import Graph
-from tiescope.operators.triangles import embedded_ties
 from tiescope.plans.lookup import Lookup
-from tiescope.plans.scratch import materialize, store
-from tiescope.plans.tiles import tiled_join
+from tiescope.plans.scratch import Stored, materialize, store
+from tiescope.plans.tiles import TILE_ROWS, tiled_join
 
 # Neighbour lists are compared in chunks of about this many ids at most.
 CHUNK_SIZE = 4096
 # Keeps a bound that is met exactly from being missed through floating-point error.
 _SLACK = 1e-6
+# Each neighbour sets one bit of a vertex's mark. A bit that another's mark lacks stands for a neighbour not shared.
+_MARK = "bit_or(shiftleft(1L, hash(nbr)))"
+_MOST_COMMON = "least(src_degree - bit_count(src_mark & ~dst_mark), dst_degree - bit_count(dst_mark & ~src_mark))"
+_PAIR = ["src", "dst", "src_degree", "dst_degree"]
 
 
 def similar_pairs(
@@ -24,66 +27,92 @@ def similar_pairs(
     """``src, dst, common, overlap, is_linked`` for the pairs, linked or not, that reach both minimums."""
     if not 0 < min_overlap <= 1 or min_common < 1:
         raise ValueError("min_overlap must be in (0, 1] and min_common at least 1")
-    compared = _compare_chunks(graph, materialize(_candidates(graph, min_overlap, min_common)), chunk_size)
-    hopeful = compared.where(f"chunks > 1 OR common + {_SLACK} >= greatest({min_common}, {_needed(min_overlap)})")
-    pairs = hopeful.groupBy("src", "dst", "src_degree", "dst_degree").agg(
-        F.expr("sum(common) AS common"), F.expr("max(is_linked) AS is_linked")
+    marks = materialize(graph.neighbors.groupBy("id").agg(F.expr("count(*) AS degree"), F.expr(f"{_MARK} AS mark")))
+    ties = materialize(graph.attach(graph.ties.select("src", "dst"), marks, "src", "dst"))
+    lists = _neighbor_lists(ties, chunk_size)
+
+    def enough(common: str, linked: str) -> str:
+        needed = f"double({min_overlap / (1 + min_overlap)}) * (src_degree + dst_degree - if({linked}, 2, 0))"
+        return f"{common} + {_SLACK} >= greatest({min_common}, {needed})"
+
+    meetings = _meetings(_prefixes(graph, lists.frame, min_overlap, min_common, chunk_size), min_overlap)
+    unlinked = meetings.where(enough(f"least(src_room, dst_room, {_MOST_COMMON})", "false")).selectExpr(
+        "least(src, dst)",
+        "greatest(src, dst)",
+        "if(src < dst, src_degree, dst_degree)",
+        "if(src < dst, dst_degree, src_degree)",
     )
-    overlap = formulas.overlap("common", "src_degree", "dst_degree", linked="false")
-    unlinked = pairs.where("NOT is_linked").select("src", "dst", "common", overlap.alias("overlap"), "is_linked")
-    linked = embedded_ties(graph).selectExpr("src", "dst", "common", "overlap", "true")
-    return unlinked.union(linked).where(f"common >= {min_common} AND overlap >= double('{min_overlap}')")
+    linked = ties.where(enough(f"least(src_degree - 1, dst_degree - 1, {_MOST_COMMON})", "true"))
+    compared = _compare_chunks(lists, materialize(linked.select(*_PAIR).union(unlinked).distinct()), chunk_size)
+    hopeful = compared.where(f"chunks > 1 OR {enough('common', 'is_linked')}")
+    pairs = hopeful.groupBy(*_PAIR).agg(F.expr("sum(common) AS common"), F.expr("max(is_linked) AS is_linked"))
+    overlap = formulas.overlap("common", "src_degree", "dst_degree", linked="is_linked")
+    measured = pairs.select("src", "dst", "common", overlap.alias("overlap"), "is_linked")
+    return measured.where(f"common >= {min_common} AND overlap >= double('{min_overlap}')")
 
 
-def _needed(min_overlap: float) -> str:
-    """SQL for the fewest common neighbours with which two unlinked vertices can reach the overlap."""
-    return f"double({min_overlap / (1 + min_overlap)}) * (src_degree + dst_degree)"
+def _neighbor_lists(ties: DataFrame, chunk_size: int) -> Stored:
+    """``id, chunk, degree, mark, ids, degrees``: the neighbours of each vertex, from the commonest to the rarest.
+
+    A list of several chunks is in order only within each, and has no mark.
+    """
+    links = ties.selectExpr(
+        "stack(2, src, dst, src_degree, dst_degree, dst, src, dst_degree, src_degree) AS (id, nbr, degree, nbr_degree)"
+    )
+    cut = links.selectExpr("*", f"pmod(hash(nbr), {_chunks('degree', chunk_size)}) AS chunk").repartition("id", "chunk")
+    lists = cut.groupBy("id", "chunk", "degree").agg(
+        F.expr(f"if(degree <= {chunk_size}, {_MARK}, NULL) AS mark"),
+        F.expr("sort_array(collect_list((nbr_degree, nbr)), false) AS ranked"),
+    )
+    return store(lists.selectExpr("* EXCEPT (ranked)", "ranked.nbr AS ids", "ranked.nbr_degree AS degrees"))
 
 
-def _candidates(graph: Graph, min_overlap: float, min_common: int) -> DataFrame:
-    """Every similar unlinked pair and few others, with their degrees, by prefix filtering (Xiao et al., 2008).
+def _prefixes(graph: Graph, lists: DataFrame, min_overlap: float, min_common: int, chunk_size: int) -> DataFrame:
+    """``id, degree, mark, nbr, nbr_degree, room``: the links at which similar vertices can meet (Xiao et al., 2008).
 
-    With neighbours ordered from rare to common, two similar vertices must share one early enough
-    to leave ``room`` for the rest of their overlap. Hubs come last, so they pair up their neighbours
-    only where hubs alone could make those similar. The room also limits a partner's degree, so the
-    size classes of the smaller and the larger vertex are part of the join key.
+    With neighbours ordered from rare to common, two similar unlinked vertices must share one early
+    enough to leave ``room`` for the rest of their overlap. Hubs come last, so they pair up their
+    neighbours only where hubs alone could make those similar.
     """
-    links = graph.attach(graph.neighbors, graph.neighbor_counts, "id", "nbr").where("nbr_degree > 1")
-    # The window runs over a vertex's distinct neighbour degrees, of which there are at most 2 * sqrt(ties).
-    from_commonest = Window.partitionBy("id").orderBy(F.desc("nbr_degree"))
-    early = store(
-        links.groupBy("id", "id_degree", "nbr_degree")
-        .count()
-        .withColumn("room", F.sum("count").over(from_commonest))
-        .where(f"room >= {min_common} AND room + {_SLACK} >= double({min_overlap}) * id_degree")
-        .select("id", "nbr_degree", "room")
+    links = lists.selectExpr("*", "posexplode(ids) AS (place, nbr)").selectExpr(
+        "id", "degree", "mark", "nbr", "degrees[place] AS nbr_degree", "place + 1L AS room"
     )
-    prefixes = store(graph.lookup.join(links, early.frame, ["id", "nbr_degree"], size=early.size).drop("nbr_degree"))
-    largest_partner = f"floor((room + {_SLACK}) * double({(1 + min_overlap) / min_overlap})) - id_degree"
-    smallest_partner = f"ceil(double({min_overlap}) * id_degree - {_SLACK})"
+    whole, cut = links.where(f"degree <= {chunk_size}"), links.where(f"degree > {chunk_size}").drop("room")
+    # The window runs over a vertex's distinct neighbour degrees, of which there are at most 2 * sqrt(ties).
+    room = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("nbr_degree")))
+    rooms = store(cut.groupBy("id", "nbr_degree").count().select("id", "nbr_degree", room.alias("room")))
+    placed = whole.unionByName(graph.lookup.join(cut, rooms.frame, ["id", "nbr_degree"], size=rooms.size))
+    return placed.where(f"nbr_degree > 1 AND room + {_SLACK} >= greatest({min_common}, double({min_overlap}) * degree)")
+
+
+def _meetings(prefixes: DataFrame, min_overlap: float) -> DataFrame:
+    """Two vertices with a neighbour in both prefixes, the smaller as ``src``, with each one's degree, room and mark.
+
+    The few vertices at a rare neighbour are paired up in one row. At a common one they are joined in
+    tiles. The room limits a partner's degree, so the size classes of both are part of that join's key.
+    """
+    rare = prefixes.where(f"nbr_degree <= {TILE_ROWS}").repartition("nbr").groupBy("nbr")
+    paired = rare.agg(F.expr("collect_list((id, degree, room, mark)) AS members"))
+    for end in ("src", "dst"):
+        paired = paired.selectExpr("*", f"inline(members) AS ({end}, {end}_degree, {end}_room, {end}_mark)")
+    common = materialize(prefixes.where(f"nbr_degree > {TILE_ROWS}"))
+    largest_partner = f"floor((room + {_SLACK}) * double({(1 + min_overlap) / min_overlap})) - degree"
+    smallest_partner = f"ceil(double({min_overlap}) * degree - {_SLACK})"
 
     def side(end: str, other: str, low: str, high: str) -> DataFrame:
-        return prefixes.frame.where(f"{low} <= {high}").selectExpr(
+        return common.where(f"{low} <= {high}").selectExpr(
             "nbr",
             f"id AS {end}",
-            f"id_degree AS {end}_degree",
-            f"room AS {end}_room",
-            f"{_size_class('id_degree')} AS {end}_class",
+            *(f"{name} AS {end}_{name}" for name in ("degree", "room", "mark")),
+            f"{_size_class('degree')} AS {end}_class",
             f"explode(sequence({_size_class(low)}, {_size_class(high)})) AS {other}_class",
         )
 
-    smaller = side("src", "dst", "id_degree", largest_partner)
-    larger = side("dst", "src", f"greatest({smallest_partner}, 1)", f"least(id_degree, {largest_partner})")
-    meetings = tiled_join(smaller, larger, ["nbr", "src_class", "dst_class"]).where(
-        "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
-    )
-    possible = meetings.where(f"least(src_room, dst_room) + {_SLACK} >= {_needed(min_overlap)}")
-    return possible.selectExpr(
-        "least(src, dst) AS src",
-        "greatest(src, dst) AS dst",
-        "if(src < dst, src_degree, dst_degree) AS src_degree",
-        "if(src < dst, dst_degree, src_degree) AS dst_degree",
-    ).distinct()
+    smaller = side("src", "dst", "degree", largest_partner)
+    larger = side("dst", "src", f"greatest({smallest_partner}, 1)", f"least(degree, {largest_partner})")
+    tiled = tiled_join(smaller, larger, ["nbr", "src_class", "dst_class"]).drop("src_class", "dst_class")
+    met = paired.drop("members").unionByName(tiled)
+    return met.where("src_degree < dst_degree OR src_degree = dst_degree AND src < dst")
 
 
 def _size_class(degree: str) -> str:
@@ -91,28 +120,28 @@ def _size_class(degree: str) -> str:
     return f"int(4 * log2({degree}))"
 
 
-def _compare_chunks(graph: Graph, pairs: DataFrame, chunk_size: int) -> DataFrame:
+def _chunks(degree: str, chunk_size: int) -> str:
+    """SQL for the power of two of chunks that a list is cut into."""
+    return f"shiftleft(1, int(ceil(log2(ceil({degree} / {chunk_size})))))"
+
+
+def _compare_chunks(lists: Stored, pairs: DataFrame, chunk_size: int) -> DataFrame:
     """``chunks`` rows per pair, whose ``common`` add up to the pair's shared neighbours.
 
     A list is cut by hash into a power of two of chunks, so each chunk of the longer list can share
     ids with just one chunk of the shorter.
     """
-
-    def chunks_of(end: str) -> str:
-        return f"shiftleft(1, int(ceil(log2(ceil({end}_degree / {chunk_size})))))"
-
-    links = graph.attach(graph.neighbors, graph.neighbor_counts, "id")
-    cut = links.selectExpr("id", f"pmod(hash(nbr), {chunks_of('id')}) AS chunk", "nbr").repartition("id", "chunk")
-    lists = store(cut.groupBy("id", "chunk").agg(F.expr("collect_list(nbr) AS ids")))
+    counts = {end: _chunks(f"{end}_degree", chunk_size) for end in ("src", "dst")}
     probes = (
-        pairs.selectExpr("*", f"greatest({chunks_of('src')}, {chunks_of('dst')}) AS chunks")
+        pairs.selectExpr("*", f"greatest({counts['src']}, {counts['dst']}) AS chunks")
         .selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk")
-        .selectExpr("*", *(f"pmod(chunk, {chunks_of(end)}) AS {end}_chunk" for end in ("src", "dst")))
+        .selectExpr("*", *(f"pmod(chunk, {count}) AS {end}_chunk" for end, count in counts.items()))
     )
+    chunks = lists.frame.select("id", "chunk", "ids")
     lookup = Lookup(probes.selectExpr("stack(2, src, src_chunk, dst, dst_chunk) AS (id, chunk)"))
     for end in ("src", "dst"):
         key = [end, f"{end}_chunk"]
-        probes = lookup.join(probes, lists.frame.toDF(*key, f"{end}_ids"), key, "left", lists.size)
+        probes = lookup.join(probes, chunks.toDF(*key, f"{end}_ids"), key, "left", lists.size)
     # Passing the results through a generator keeps a later filter from intersecting the lists again.
     found = "coalesce(array_size(array_intersect(src_ids, dst_ids)), 0), array_contains(src_ids, dst) IS TRUE"
     return probes.selectExpr(*pairs.columns, "chunks", f"stack(1, {found}) AS (common, is_linked)")
