@@ -10,6 +10,7 @@ from tests import naive, networks
 from tests.support import by_key, frame, graph_of, session_settings, stopping_at
 from tiescope.operators import similarity
 from tiescope.operators.contacts import pair_measures
+from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import store
 from tiescope.plans.sizes import BROADCAST_SETTING
 
@@ -62,6 +63,13 @@ def test_the_truss_matches_brute_force_when_the_first_weak_ties_are_too_many_to_
         assert by_key(tiescope.k_truss(assorted, k), 2) == naive.truss(ASSORTED, k)
 
 
+def test_the_4_truss_searches_no_neighbours_for_broken_triangles(spark, monkeypatch):
+    arcs = networks.random_arcs(5, [-(2**63), 2**63 - 1, *range(-20, 20)], 260)
+    with stopping_at(monkeypatch, Lookup, "join_pinned", call=1):
+        found = by_key(tiescope.k_truss(graph_of(spark, arcs), 4), 2)
+    assert found and found == naive.truss(arcs, 4)
+
+
 @pytest.mark.parametrize(("min_overlap", "min_common"), [(0.3, 1), (2 / 3, 2), (1.0, 3)])
 def test_similar_pairs_match_brute_force(assorted, min_overlap, min_common):
     expected = {}

@@ -1,21 +1,26 @@
 """The k-truss (Cohen, 2008): the largest set of ties in which each lies in ``k - 2`` triangles of the set.
 
 Triangles are counted once and never stored. A tie with too little support is weak and goes. A pass
-looks for just the triangles that the latest weak ties were in, and lowers the support of their
-other sides. It starts from each weak tie's end with fewer neighbours, so a hub's ties are not
-gathered, and ties and supports stay where they are while only the pass's own rows are shuffled.
+takes just the triangles that the latest weak ties were in, and lowers the support of their other
+sides. Ties and supports stay where they are while only the pass's own rows are shuffled.
+
+A tie keeps the XOR of its triangles' third ``corners``, which names the corner once only one is left.
+Up to ``k = 4`` that is all a pass needs. A weak tie with several triangles searches for them from its
+end with fewer neighbours, so a hub's ties are not gathered.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiescope.graph import Graph, both_ways, unordered_pairs
-from tiescope.operators.triangles import sides, sorted_corners, triangles
+from tiescope.operators.triangles import sorted_corners, triangles
 from tiescope.plans.lookup import lookup_join
 from tiescope.plans.overlay import Overlay
-from tiescope.plans.scratch import Stored, scratch_scope, store
+from tiescope.plans.scratch import scratch_scope, store
 
 _TIE = ["src", "dst"]
 
@@ -24,34 +29,46 @@ def k_truss(graph: Graph, k: int) -> DataFrame:
     """``src, dst, support``: the ties of the k-truss, with their number of triangles inside it."""
     if k < 3:
         raise ValueError("k must be at least 3")
-    too_low, enough = f"support < {k - 2}", f"support >= {k - 2}"
-    # Corners come in order of degree, so each side starts at its ``near`` end, the one with fewer neighbours.
-    counted = sides(triangles(graph)).groupBy(*_TIE).agg(F.expr("count(*) AS support"))
-    written = store(unordered_pairs(counted, "src AS near", "support"), weak=f"count_if({too_low})")
+    too_low, enough, searching = f"support BETWEEN 1 AND {k - 3}", f"support >= {k - 2}", k > 4
+    # Corners come in order of degree, so each side starts at its near end, the one with fewer neighbours.
+    counted = unordered_pairs(_by_side(triangles(graph)), "src < dst AS src_is_near", "support", "corners")
+    written = store(counted, weak=f"count_if({too_low})")
     changed, links = written.frame, both_ways(written.frame.select(*_TIE))
-    with Overlay(written.frame, _TIE) as support, graph.lookup.pinned(links, "id") as pinned:
+    pinning = graph.lookup.pinned(links, "id") if searching else nullcontext()
+    with Overlay(written.frame, _TIE) as support, pinning as pinned:
         while weak_count := written.metrics["weak"]:
-            weak = changed.where(too_low)
-            probes = weak.selectExpr("near AS id", "if(near = src, dst, src) AS far")
-            wedges = graph.lookup.join_pinned(pinned, probes, "id", weak_count).where("nbr <> far")
+            weak, strong = changed.where(too_low), support.frame.where(enough)
+            broken = weak.where("support = 1").selectExpr("src AS a", "dst AS b", "corners AS c")
             with scratch_scope() as scope:
-                standing = store(support.frame.where(enough).join(_other_sides(wedges), _TIE).unionByName(weak))
-                hit = standing.frame.where(enough).join(_losses(wedges, standing), _TIE)
-                lowered = hit.selectExpr(*_TIE, "near", "support - lost AS support")
+                if searching:
+                    broken = broken.union(_closed(_wedges(graph, pinned, weak, weak_count), weak, strong))
+                losses = _by_side(sorted_corners(broken).distinct()).toDF(*_TIE, "lost", "lost_corners")
+                lowered = strong.join(losses, _TIE).selectExpr(
+                    *_TIE, "src_is_near", "support - lost AS support", "corners ^ lost_corners AS corners"
+                )
                 tally = {"weak": f"count_if(_fresh AND {too_low})"}
                 written = scope.keep(support.update(lowered, 2 * (k - 3) * weak_count, enough, **tally))
             changed = support.fresh
-        return support.frame.where(enough).drop("near")
+        return support.frame.where(enough).select(*_TIE, "support")
+
+
+def _by_side(triangle_rows: DataFrame) -> DataFrame:
+    """``src, dst, support, corners``: how many of the triangles have each side, and the XOR of their third corners."""
+    facing = triangle_rows.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (src, dst, corner)")
+    return facing.groupBy(*_TIE).agg(F.expr("count(*) AS support"), F.expr("bit_xor(corner) AS corners"))
 
 
-def _other_sides(wedges: DataFrame) -> DataFrame:
-    """``src, dst``: the ties that would make a triangle of each weak tie ``id, far`` and its ``nbr``."""
-    return unordered_pairs(wedges.selectExpr("stack(2, id, far) AS src", "nbr AS dst")).distinct()
+def _wedges(graph: Graph, links: DataFrame, weak: DataFrame, weak_count: int) -> DataFrame:
+    """``id, far, nbr``: each weak tie with several triangles, and the other neighbours of its near end ``id``."""
+    ends = ("if(src_is_near, src, dst) AS id", "if(src_is_near, dst, src) AS far")
+    probes = weak.where("support > 1").selectExpr(*ends)
+    return graph.lookup.join_pinned(links, probes, "id", weak_count).where("nbr <> far")
 
 
-def _losses(wedges: DataFrame, standing: Stored) -> DataFrame:
-    """``src, dst, lost``: the triangles that each tie loses. A wedge is one if its other sides are ``standing``."""
-    links = both_ways(standing.frame.select(*_TIE))
+def _closed(wedges: DataFrame, weak: DataFrame, strong: DataFrame) -> DataFrame:
+    """``a, b, c``: the wedges that are triangles, because their other two sides have not gone in an earlier pass."""
+    other_sides = unordered_pairs(wedges.selectExpr("stack(2, id, far) AS src", "nbr AS dst")).distinct()
+    standing = store(strong.join(other_sides, _TIE).unionByName(weak).select(*_TIE))
+    links = both_ways(standing.frame)
     closed = lookup_join(wedges, links.toDF("far", "nbr"), ["far", "nbr"], "left_semi", size=2 * standing.size)
-    broken = closed.join(links, ["id", "nbr"], "left_semi").selectExpr("id AS a", "far AS b", "nbr AS c")
-    return sides(sorted_corners(broken).distinct()).groupBy(*_TIE).agg(F.expr("count(*) AS lost"))
+    return closed.join(links, ["id", "nbr"], "left_semi").selectExpr("id AS a", "far AS b", "nbr AS c")
