@@ -93,6 +93,15 @@ def test_distances_in_a_large_component_are_close(spark):
     assert (ratios[:, 0] == 1).all() and np.abs(ratios - 1).max() < 0.05
 
 
+def test_sketches_are_not_joined_onto_links_and_lose_no_step_at_a_hub(spark, monkeypatch):
+    hubs = [*networks.star(-1, range(200)), *networks.star(-2, range(190, 400)), (-1, -2)]
+    ties = [*hubs, *networks.path(range(399, 408)), (500, 501)]
+    graph, around = graph_of(spark, ties), naive.neighbors(ties)
+    with stopping_at(monkeypatch, Lookup, "join_pinned", call=1):
+        whole, split = by_key(separation(graph)), by_key(separation(graph, block_rows=150))
+    assert split == whole == {vertex: pytest.approx(true_separation(vertex, around), rel=0.05) for vertex in around}
+
+
 def test_regions_of_a_sparse_directed_network(spark):
     arcs = [*networks.random_arcs(2, range(120), 190), (7, 7, 1.0), (200, 201, 1.0), (201, 200, 0.0)]
     arcs += [(src, dst, 1.0) for src, dst in [(300, 301), (301, 302), (302, 300), (302, 303), (303, 304), (304, 303)]]
