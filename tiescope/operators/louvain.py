@@ -3,7 +3,8 @@
 A level starts with every node alone. In its *opening*, all nodes join their best neighbour at once.
 Sweeps then move single nodes, and look again only at those near a move. When little is left to gain,
 communities become the nodes of the next level. An opening or a level that did not raise modularity is
-tried again with fewer moves. Every level stays on Spark.
+tried again with fewer moves. Every level stays on Spark: a small one as joins of tables, and a large one
+as packed blocks, which make the same moves.
 
 Weights are scaled to whole numbers, so that no sum depends on the order of its terms and a rerun or
 a retried task makes the same moves.
@@ -14,15 +15,19 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiescope.functions.offers import Draw
 from tiescope.graph import Graph, both_ways, edge_ends, from_both_ends
-from tiescope.operators.moves import Level
+from tiescope.operators.moves import OFFERS, Level
+from tiescope.operators.packed_moves import PackedLevel
+from tiescope.plans.blocks import worth_packing
 from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.overlay import Overlay
 from tiescope.plans.progress import Progress
@@ -37,13 +42,8 @@ _TOTAL_BITS = 54
 _SHARES, _FADING = (0.9, 0.9, 0.8, 0.8, 0.7, 0.6), 0.97
 # The shares that an opening tries until it raises modularity, and the part of them that holds for joining a heavy node.
 _OPENING_SHARES, _HEAVY_CAUTION = (1, 0.5, 0.2, 0), 0.7
-_OFFERS = {
-    "on_offer": "coalesce(sum(greatest(gain, 0)), 0)",
-    "keenest": "max(struct(gain, id)).id",
-    "active": "count_if(gain > 0)",
-    "reach": "coalesce(sum(if(gain > 0, ends + 2, 0)), 0)",
-}
 _Figures = Mapping[str, int]
+_Level = Level | PackedLevel
 
 
 @dataclass(frozen=True)
@@ -108,14 +108,20 @@ class _Search:
         shift = _TOTAL_BITS - round(math.log2(min(edges.metrics["total"], sys.float_info.max)))
         scale = f"pow(2, {shift // 2}) * pow(2, {shift - shift // 2})"
         scaled = edges.frame.selectExpr("src", "dst", *(f"ceil({w} * {scale}) AS {w}" for w in ("w_fwd", "w_bwd")))
-        volumes = from_both_ends(scaled).groupBy("id").sum("w_out", "w_in").toDF("id", "sent", "received")
-        vertices = store(volumes, total="sum(sent)")
-        self._total = vertices.metrics["total"]
         self._settings = settings
         self._cache = cache
         self._progress = Progress.of(resume_in, scaled, "louvain", settings)
         self._steps = 0
-        self._graph_tables = [vertices]
+        self._graph_tables: list[Stored] = []
+        ends = from_both_ends(scaled).toDF("id", "nbr", "sent", "received")
+        if worth_packing(graph.spark, 2 * edges.rows):
+            self._total = measure(ends, total="sum(sent)")["total"]
+            self._first = self._packed(ends.selectExpr("*", "if(id = nbr, 0, sent + received) AS weight"), edges.rows)
+            return
+        volumes = ends.groupBy("id").sum("sent", "received").toDF("id", "sent", "received")
+        vertices = store(volumes, total="sum(sent)")
+        self._total = vertices.metrics["total"]
+        self._graph_tables.append(vertices)
         pairs = scaled.selectExpr("src", "dst", "if(src = dst, 0, w_fwd + w_bwd) AS weight")
         if not graph.merged:
             self._graph_tables.append(store(_summed(pairs)))
@@ -128,43 +134,65 @@ class _Search:
         start = self._scored(level, level.first_offers())
         while start.metrics["on_offer"] and (opening := self._open(level, start)):
             if self._converged(start.metrics):
-                yield opening.frame, start.rows
+                yield level.labels(level.grouping(opening.frame)), start.metrics["nodes"]
                 break
-            for members in self._improved(level, opening):
-                following, tried = self._contract(level, members)
+            for grouping in self._improved(level, opening):
+                following, tried = self._contract(level, grouping)
                 if _quality(tried) >= _quality(opening):
                     break
-            yield members, start.rows
+            yield level.labels(grouping), start.metrics["nodes"]
             level, start = following, tried
         for table in self._graph_tables:
             table.discard()
 
-    def _open(self, level: Level, start: Stored) -> Stored | None:
+    def _open(self, level: _Level, start: Stored) -> Stored | None:
         """The state after the first moves, unless even the single best one gains nothing."""
         # Each community's part of the quality is cut to a whole number, so smaller differences mean nothing.
-        noise = 2 * start.rows + 1024
+        noise = 2 * start.metrics["nodes"] + 1024
         for share in _OPENING_SHARES:
-            moving = _drawn(f"if(light, {share}, {share * _HEAVY_CAUTION})", f"step {self._steps}", start.metrics)
-            grouped = store(level.opened(start.frame, moving))
-            opening = self._scored(level, level.scored(grouped.frame))
-            grouped.discard()
+            draw = Draw(f"step {self._steps}", start.metrics["keenest"], share, share * _HEAVY_CAUTION)
+            if isinstance(level, PackedLevel):
+                opening = self._scored(level, level.opened(start.frame, draw))
+            else:
+                grouped = store(level.opened(start.frame, _drawn(draw)))
+                opening = self._scored(level, level.scored(grouped.frame))
+                grouped.discard()
             if _quality(opening) > _quality(start) + noise:
                 return opening
         return None
 
-    def _improved(self, level: Level, opening: Stored) -> list[DataFrame]:
+    def _improved(self, level: _Level, opening: Stored) -> Iterable[DataFrame | RDD]:
         """Sweep until the level has converged. Returns its grouping, and more cautious ones to fall back on.
 
         A sweep updates the state twice: for its moves, and for the offers of the nodes that they unsettle.
         """
         name = f"{self._steps:05d}-sweeps"
+        if isinstance(level, PackedLevel):
+            return self._improved_in_blocks(level, opening, name)
         with Overlay(opening.frame, ["id"], self._progress.within(name)) as state:
-            figures = measure(state.frame, **_OFFERS, quality=level.quality) if state.updates else opening.metrics
+            figures = measure(state.frame, **level.metrics) if state.updates else opening.metrics
             while state.updates % 2 or not self._converged(figures):
-                figures = self._advance(level, state, figures, _sweeping(name, state, figures), opening)
-            last_moves = F.expr(f"if({_sweeping(name, state, figures)}, target, community)")
+                moving = _drawn(_sweeping(name, state.updates // 2, figures))
+                figures = self._advance(level, state, figures, moving, opening)
+            last_moves = F.expr(f"if({_drawn(_sweeping(name, state.updates // 2, figures))}, target, community)")
             return [state.frame.withColumn("community", last_moves), state.frame, opening.frame]
 
+    def _improved_in_blocks(self, level: PackedLevel, opening: Stored, name: str) -> Iterator[RDD]:
+        """The same for a packed level, which writes its state once per sweep. Only the latest is kept."""
+        progress = self._progress.within(name + level.suffix)
+        sweeps = int(progress.latest() or 0)
+        state = progress.find(f"{sweeps:08d}", **level.metrics) or opening
+        while not self._converged(state.metrics):
+            swept = level.swept(state.frame, _sweeping(name, sweeps, state.metrics))
+            sweeps += 1
+            previous, state = state, progress.step(f"{sweeps:08d}", swept, **level.metrics)
+            logger.info("Modularity about %.5f after sweep %d", self._modularity(state.metrics), sweeps)
+            if previous is not opening:
+                previous.discard()
+        yield level.grouping(state.frame, _sweeping(name, sweeps, state.metrics))
+        yield level.grouping(state.frame)
+        yield level.grouping(opening.frame)
+
     def _advance(self, level: Level, state: Overlay, figures: _Figures, moving: str, opening: Stored) -> _Figures:
         """Make the next update of the state. A small state, or one that mostly changes, is written whole."""
         rescoring, active = state.updates % 2, figures["active"]
@@ -176,7 +204,7 @@ class _Search:
             changed = level.rescored(state.frame, rows, active)
         else:
             changed = level.moved(state.frame, level.differences(rows, active, moving), moving, whole)
-        metrics = {**_OFFERS, "rise": "coalesce(sum(if(_fresh, rise, 0)), 0)"}
+        metrics = {**OFFERS, "rise": "coalesce(sum(if(_fresh, rise, 0)), 0)"}
         written = state.replace(changed, **metrics) if whole else state.update(changed, expected, **metrics)
         return {**written.metrics, "quality": figures["quality"] + written.metrics["rise"]}
 
@@ -186,14 +214,18 @@ class _Search:
     def _modularity(self, figures: _Figures) -> float:
         return figures["quality"] / 2 / self._total
 
-    def _contract(self, level: Level, members: DataFrame) -> tuple[Level, Stored]:
+    def _contract(self, level: _Level, grouping: DataFrame | RDD) -> tuple[_Level, Stored]:
         """The level whose nodes are these communities, and its first offers."""
-        between = level.between(members)
+        between, members = level.between(grouping), level.members(grouping)
         volumes = members.selectExpr("community AS src", "community AS dst", "0L AS weight", "sent", "received")
         table = self._step(_summed(between.unionByName(volumes, allowMissingColumns=True)), nodes="count(sent)")
         pairs = table.frame.select("src", "dst", "weight")
         nodes = table.frame.where("sent IS NOT NULL").selectExpr("src AS id", "sent", "received")
-        following = self._level(nodes, pairs, table.rows, Lookup(edge_ends(pairs), table.metrics["nodes"]))
+        if worth_packing(pairs.sparkSession, 2 * table.rows):
+            links = both_ways(pairs.where("src <> dst")).selectExpr("*", "0L AS sent", "0L AS received")
+            following = self._packed(links.unionByName(nodes.selectExpr("*", "id AS nbr", "0L AS weight")), table.rows)
+        else:
+            following = self._level(nodes, pairs, table.rows, Lookup(edge_ends(pairs), table.metrics["nodes"]))
         # A resumable run keeps its steps, since it may yet be stopped while its result is written.
         self._graph_tables += [] if self._progress.resumable else [table]
         return following, self._scored(following, following.first_offers())
@@ -202,31 +234,35 @@ class _Search:
         links = self._cache.enter_context(lookup.pinned(both_ways(pairs), "id"))
         return Level(nodes, links, pair_count, lookup, self._total, self._settings.resolution)
 
-    def _scored(self, level: Level, state: DataFrame) -> Stored:
-        scored = self._step(state, **_OFFERS, quality=level.quality)
-        logger.info("%d nodes: modularity %.5f", scored.rows, self._modularity(scored.metrics))
+    def _packed(self, links: DataFrame, pair_count: int) -> PackedLevel:
+        level = PackedLevel(links, 2 * pair_count, self._total, self._settings.resolution)
+        return self._cache.enter_context(closing(level))
+
+    def _scored(self, level: _Level, state: DataFrame) -> Stored:
+        scored = self._step(state, level.suffix, **level.metrics)
+        logger.info("%d nodes: modularity %.5f", scored.metrics["nodes"], self._modularity(scored.metrics))
         return scored
 
-    def _step(self, frame: DataFrame, **metrics: str) -> Stored:
+    def _step(self, frame: DataFrame, suffix: str = "", **metrics: str) -> Stored:
         self._steps += 1
-        return self._progress.step(f"{self._steps:05d}", frame, **metrics)
+        return self._progress.step(f"{self._steps:05d}{suffix}", frame, **metrics)
 
 
 def _quality(state: Stored) -> int:
     return state.metrics["quality"]
 
 
-def _drawn(share: str, seed: str, figures: _Figures) -> str:
+def _drawn(draw: Draw) -> str:
     """SQL for whether a node moves: the keenest does, and a hashed ``share`` of the other willing ones."""
-    draw = f"pmod(xxhash64(id, '{seed}'), 1000000) + 1 <= 1e6 * {share}"
-    return f"gain > 0 AND ({draw} OR id = bigint('{figures['keenest']}'))"
+    share = draw.share if draw.heavy_share is None else f"if(light, {draw.share}, {draw.heavy_share})"
+    lucky = f"pmod(xxhash64(id, '{draw.seed}'), 1000000) + 1 <= 1e6 * {share}"
+    return f"gain > 0 AND ({lucky} OR id = bigint('{draw.keenest}'))"
 
 
-def _sweeping(name: str, state: Overlay, figures: _Figures) -> str:
-    """SQL for whether a node moves in the sweep that ``state`` has come to."""
-    sweep = state.updates // 2
+def _sweeping(name: str, sweep: int, figures: _Figures) -> Draw:
+    """Which nodes move in the sweep with this number."""
     share = _SHARES[min(sweep, len(_SHARES) - 1)] * _FADING ** max(sweep - len(_SHARES), 0)
-    return _drawn(str(share), f"{name} {sweep}", figures)
+    return Draw(f"{name} {sweep}", figures["keenest"], share)
 
 
 def _summed(pairs: DataFrame) -> DataFrame:

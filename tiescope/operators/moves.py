@@ -27,8 +27,19 @@ _FIGURES = ("sent", "received", "ends")
 _TOTALS = tuple(f"all_{name}" for name in _FIGURES)
 # A node with less than this share of all weight is light: its suitors can bring their own without making it a giant.
 _LIGHT_SHARE = 0.005
-_FOLLOWED_MOVES = 3
+FOLLOWED_MOVES = 3
 _GAIN = "bigint(if(offer.score > staying, offer.score, least(greatest(offer.score, 0), staying)) - staying)"
+OFFERS = {
+    "on_offer": "coalesce(sum(greatest(gain, 0)), 0)",
+    "keenest": "max(struct(gain, id)).id",
+    "active": "count_if(gain > 0)",
+    "reach": "coalesce(sum(if(gain > 0, ends + 2, 0)), 0)",
+}
+
+
+def light_limit(total: int, resolution: float) -> int:
+    """The weight, sent and received, from which a community is no longer light."""
+    return int(_LIGHT_SHARE * total / max(resolution, 1))
 
 
 @dataclass(frozen=True)
@@ -46,9 +57,14 @@ class Level:
     resolution: float
 
     @property
-    def quality(self) -> str:
-        """A SQL aggregate over a state: its modularity times twice the total, as of each node's last scoring."""
-        return f"sum(2 * (sent - {self._expected()}) - cut)"
+    def metrics(self) -> dict[str, str]:
+        """SQL aggregates over a state; ``quality`` is modularity times twice the total, as of the last scorings."""
+        return {**OFFERS, "nodes": "count(*)", "quality": f"sum(2 * (sent - {self._expected()}) - cut)"}
+
+    @property
+    def suffix(self) -> str:
+        """What the names of written states end with: nothing, since they fit any partitioning."""
+        return ""
 
     def first_offers(self) -> DataFrame:
         """The state with everyone alone, and whether each node's target is ``light``."""
@@ -75,7 +91,7 @@ class Level:
         answered = self.lookup.join(wishes, wishes.selectExpr("id AS community", "community AS answer"), "community")
         members = answered.withColumn("community", F.expr("if(answer = id, least(id, community), community)"))
         onward = members.selectExpr("id AS community", "if(light OR answer = id, community, id) AS onward")
-        for _ in range(_FOLLOWED_MOVES):
+        for _ in range(FOLLOWED_MOVES):
             members = self.lookup.join(members, onward, "community").selectExpr("id", *_FIGURES, "onward AS community")
         both_roles = members.selectExpr("stack(2, id, true, community, false) AS (id, own)", "community", *_FIGURES)
         state = both_roles.groupBy("id").agg(
@@ -115,6 +131,18 @@ class Level:
         placed = join_in_place(around, labels, "nbr", "uses", 2 * self.pair_count, self._size(labels))
         return self._with_offers(state, rows, placed.withColumnRenamed("weight", "pull"))
 
+    def grouping(self, state: DataFrame) -> DataFrame:
+        """The communities of ``state``."""
+        return state
+
+    def members(self, grouping: DataFrame) -> DataFrame:
+        """``id, community, sent, received`` for every node."""
+        return grouping.select("id", "community", "sent", "received")
+
+    def labels(self, grouping: DataFrame) -> DataFrame:
+        """``id, community`` for every node."""
+        return grouping.select("id", "community")
+
     def between(self, members: DataFrame) -> DataFrame:
         """``src, dst, weight``: the two communities of each pair whose ``members`` are in different ones."""
         labels = members.select("id", "community")
@@ -170,7 +198,7 @@ class Level:
         # The draw is the same from both ends, so lone nodes never choose each other in a circle of three or more.
         offer = (
             f"struct({score} AS score, xxhash64(least(id, option), greatest(id, option)) AS draw, option AS target,"
-            f" all_sent + all_received < {int(_LIGHT_SHARE * self.total / max(self.resolution, 1))}L AS light)"
+            f" all_sent + all_received < {light_limit(self.total, self.resolution)}L AS light)"
         )
         return options.selectExpr(
             "id",
