@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pytest
 
@@ -11,11 +13,13 @@ from tiescope import build_directed, build_undirected, louvain, louvain_hierarch
 from tiescope.functions import letters
 from tiescope.operators import packed_moves
 from tiescope.operators.louvain import _Search
+from tiescope.operators.timeline import weekly_communities
 from tiescope.plans import progress
 from tiescope.plans.blocks import PACKING_SETTING
 
 PACKED = {PACKING_SETTING: "0", "spark.sql.shuffle.partitions": "3"}
 EXTREMES = [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1]
+TWO_CLIQUES = [*networks.clique(range(4)), *networks.clique(range(4, 8)), (3, 4)]
 
 
 def bytes_to_open(spark, monkeypatch, job) -> int:
@@ -69,3 +73,12 @@ def test_draws_are_hashed_as_in_sql(spark):
     ids, table = np.array(EXTREMES), frame(spark, [(vertex,) for vertex in EXTREMES], "id BIGINT")
     hashed = table.selectExpr("id", "xxhash64(id, ~id)", "xxhash64(id, '00002-sweeps 10')")
     assert rows_of(hashed) == list(zip(ids, letters.xxhash64(ids, ~ids), letters.xxhash64(ids, text="00002-sweeps 10")))
+
+
+def test_weekly_communities_join_nothing_onto_links(spark, monkeypatch):
+    mondays = [datetime.datetime(2025, 1, 6), datetime.datetime(2025, 1, 13)]
+    contacts = [(*tie, day) for tie in TWO_CLIQUES for day in mondays]
+    events = frame(spark, contacts, "src BIGINT, dst BIGINT, event_time TIMESTAMP_NTZ")
+    with session_settings(spark, PACKED), stopping_at(monkeypatch, _Search, "_level", call=1):
+        found = by_key(weekly_communities(events), 2)
+    assert found == {(day.date(), member): member // 4 * 4 for day in mondays for member in range(8)}
