@@ -11,6 +11,7 @@ from tests import networks
 from tests.support import Stopped, by_key, frame, graph_of, rows_of, session_settings, shuffle_files, stopping_at
 from tiescope import build_directed, build_undirected, louvain, louvain_hierarchy
 from tiescope.functions import letters
+from tiescope.jobs.from_files import FileJob
 from tiescope.operators import packed_moves
 from tiescope.operators.louvain import _Search
 from tiescope.operators.timeline import weekly_communities
@@ -82,3 +83,12 @@ def test_weekly_communities_join_nothing_onto_links(spark, monkeypatch):
     with session_settings(spark, PACKED), stopping_at(monkeypatch, _Search, "_level", call=1):
         found = by_key(weekly_communities(events), 2)
     assert found == {(day.date(), member): member // 4 * 4 for day in mondays for member in range(8)}
+
+
+def test_communities_from_files_join_nothing_onto_links(spark, tmp_path, monkeypatch):
+    vertices, edges = tmp_path / "vertices.txt", tmp_path / "edges.txt"
+    vertices.write_text("".join(f"{member},{member}\n" for member in range(9)))
+    edges.write_text("".join(f"{src},{dst}\n" for src, dst in networks.both_directions(TWO_CLIQUES)))
+    with session_settings(spark, PACKED), stopping_at(monkeypatch, _Search, "_level", call=1):
+        found = by_key(FileJob(spark, str(vertices), str(edges), str(tmp_path / "output")).communities())
+    assert found == {member: member // 4 * 4 for member in range(9)}
