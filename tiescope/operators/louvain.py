@@ -15,9 +15,10 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark import RDD
 from pyspark.sql import DataFrame
@@ -59,43 +60,77 @@ class LouvainSettings:
     tolerance: float = 0.02
 
 
-def louvain(graph: Graph, settings: LouvainSettings | None = None, resume_in: str | None = None) -> DataFrame:
+def louvain(
+    graph: Graph,
+    settings: LouvainSettings | None = None,
+    resume_in: str | None = None,
+    *,
+    columns: Sequence[str] = ("id",),
+) -> DataFrame:
     """``id, community`` for every vertex; a community is named by its smallest id.
 
+    Other ``columns`` of the vertices may take the place of ``id``; the last of them then names the communities.
+
     A run given a folder to ``resume_in`` continues from its last finished sweep when started again on
     the same graph with the same settings. Earlier sweeps are not kept.
     """
-    levels = _labels_by_vertex(graph, settings or LouvainSettings(), resume_in)
-    return _named(levels.select("id", F.col(levels.columns[-1]).alias("label")))
+    groupings = _groupings(graph, settings or LouvainSettings(), resume_in)
+    labelled = _labels_by_vertex(graph, columns, groupings, every_level=False)
+    return _named(labelled.toDF(*columns, "_label"), columns[-1])
 
 
 def louvain_hierarchy(graph: Graph, settings: LouvainSettings | None = None, resume_in: str | None = None) -> DataFrame:
     """``level, id, community``: nested groupings from level 1 up, each of higher modularity than the last."""
-    levels = _labels_by_vertex(graph, settings or LouvainSettings(), resume_in)
-    stacked = levels.select("id", F.posexplode(F.array(*levels.columns[1:])).alias("position", "label"))
-    return _named(stacked.selectExpr("position + 1L AS level", "id", "label"), "level")
+    groupings = _groupings(graph, settings or LouvainSettings(), resume_in)
+    levels = _labels_by_vertex(graph, ["id"], groupings, every_level=True)
+    stacked = levels.select("id", F.posexplode(F.array(*levels.columns[1:])).alias("position", "_label"))
+    return _named(stacked.selectExpr("position + 1L AS level", "id", "_label"), "id", "level")
 
 
-def _labels_by_vertex(graph: Graph, settings: LouvainSettings, resume_in: str | None) -> DataFrame:
-    """``id`` and one column of community labels per level; at least one, even if everyone stays alone."""
+def _groupings(graph: Graph, settings: LouvainSettings, resume_in: str | None) -> list[tuple[DataFrame, int]]:
+    """Run the search, for the ``groupings`` of its levels."""
     edges = store(graph.edges.where("w_fwd + w_bwd > 0"), total="sum(w_fwd + w_bwd)")
     with ExitStack() as cache:
         groupings = list(_Search(graph, edges, settings, resume_in, cache).groupings()) if edges.rows else []
     edges.discard()
-    levels = graph.vertices.selectExpr("id", "id AS node")
-    names = [f"level_{number}" for number in range(1, len(groupings) + 1)]
-    for name, (grouping, node_count) in zip(names, groupings):
-        labels = grouping.selectExpr("id AS node", "community")
-        joined = Lookup(levels.select("node"), node_count).join(levels, labels, "node", "left")
-        levels = joined.withColumns(dict.fromkeys([name, "node"], F.coalesce("community", "node"))).drop("community")
-    return levels.select("id", *(names or ["node"]))
-
-
-def _named(labelled: DataFrame, *within: str) -> DataFrame:
-    """Replace each ``label`` by ``community``, the smallest ``id`` that has it."""
-    labels, key = store(labelled), [*within, "label"]
-    names = labels.frame.groupBy(key).agg(F.expr("min(id) AS community"))
-    return lookup_join(labels.frame, names, key, size=labels.size).select(*within, "id", "community")
+    return groupings
+
+
+def _labels_by_vertex(
+    graph: Graph, columns: Sequence[str], groupings: list[tuple[DataFrame, int]], every_level: bool
+) -> DataFrame:
+    """The ``columns`` of each vertex and its label at the top or at every level; one even if everyone stays alone.
+
+    The upper levels are first joined to each other, from the top down, so the vertices take two joins however
+    many levels there are. A node that keeps its own id as its label is left out of the tables that are looked up.
+    """
+    names = [f"_level_{number}" for number in range(len(groupings) + 1)]
+    tiers = [graph.vertices.select(*columns, F.col("id").alias(names[0]))]
+    tiers += [grouping.toDF(*pair) for (grouping, _), pair in zip(groupings, pairwise(names))]
+
+    def lifted(rows: DataFrame, level: int) -> DataFrame:
+        node, labels, (_, node_count) = names[level], tiers[level + 1], groupings[level]
+        above = labels.drop(node).columns
+        moved = labels.where(" OR ".join(f"{name} <> {node}" for name in above))
+        joined = Lookup(tiers[level].select(node), node_count).join(rows, moved, node, "left")
+        return joined.withColumns({name: F.coalesce(name, node) for name in above})
+
+    for level in reversed(range(2, len(groupings))):
+        upper = lifted(tiers[level], level)
+        tiers[level:] = [upper if every_level else upper.drop(names[level])]
+    labelled = tiers[0]
+    for level in range(len(tiers) - 1):
+        labelled = lifted(labelled, level)
+    return labelled.select(*columns, *(names[1:-1] if every_level else []), names[-1])
+
+
+def _named(labelled: DataFrame, by: str, *within: str) -> DataFrame:
+    """Replace each ``_label`` by ``community``, the smallest value of the column ``by`` that has it."""
+    key = [*within, "_label"]
+    # Rows of one label lie side by side, so they compress better when written and when shuffled.
+    labels = store(labelled.sortWithinPartitions(*key))
+    names = labels.frame.groupBy(key).agg(F.min(by).alias("community"))
+    return lookup_join(labels.frame, names, key, size=labels.size).select(*labelled.drop("_label").columns, "community")
 
 
 class _Search:

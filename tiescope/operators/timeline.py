@@ -17,7 +17,7 @@ from tiescope.operators.build import stack_layers
 from tiescope.operators.components import chain_ends
 from tiescope.operators.louvain import LouvainSettings, louvain
 from tiescope.operators.triangles import cohesion
-from tiescope.plans.lookup import lookup_join
+from tiescope.plans.lookup import Lookup, lookup_join
 from tiescope.plans.scratch import Stored, materialize, store
 
 _COMMUNITY = ["week_start", "community"]
@@ -65,14 +65,11 @@ def weekly_communities(events: DataFrame) -> DataFrame:
     """
     pairs = store(_weekly_contacts(events).groupBy("week_start", "src", "dst").count())
     totals = store(pairs.frame.groupBy("week_start").agg(F.expr("sum(count) AS total")))
-    scaled = lookup_join(pairs.frame, totals.frame, "week_start", size=totals.size).selectExpr(
-        "week_start", "src", "dst", "count / total AS w_fwd", "count / total AS w_bwd"
-    )
-    stacked = stack_layers(scaled, "week_start")
-    found = store(louvain(stacked, LouvainSettings(resolution=totals.rows)).join(stacked.vertices, "id"))
-    names = found.frame.groupBy("community").agg(F.expr("min(member) AS name"))
-    named = lookup_join(found.frame, names, "community", size=found.size)
-    return named.selectExpr("week_start", "member AS id", "name AS community")
+    stacked = stack_layers(pairs.frame, "week_start")
+    counted = Lookup(pairs.frame.select("week_start")).join(stacked.edges, totals.frame, "week_start", size=totals.size)
+    scaled = stacked.with_edges(counted.selectExpr("src", "dst", "count / total AS w_fwd", "count / total AS w_bwd"))
+    found = louvain(scaled, LouvainSettings(resolution=totals.rows), columns=("week_start", "member"))
+    return found.withColumnRenamed("member", "id")
 
 
 def track_communities(assignments: DataFrame, min_share: float = 0.3) -> DataFrame:
