@@ -14,6 +14,8 @@ from tiescope.plans.lookup import Lookup
 from tiescope.plans.scratch import Stored, materialize, store
 from tiescope.sources.upserts import Table, TableFolder, Upsert
 
+_ADDED_TIES = Table("triangles_added_ties", "src BIGINT, dst BIGINT", ["src", "dst"])
+
 
 class _MaintainedMeasure:
     """A measure for every vertex, as a table in ``folder`` beside that of the ties that it was taken on.
@@ -21,10 +23,10 @@ class _MaintainedMeasure:
     An update changes both tables or neither.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, measure: str):
+    def __init__(self, spark: SparkSession, folder: str, measure: str, *others: Table):
         self._values = Table(measure, f"id BIGINT, {measure} BIGINT", ["id"])
         self._ties = Table(f"{measure}_ties", "src BIGINT, dst BIGINT", ["src", "dst"])
-        self._stored = TableFolder(spark, folder, [self._values, self._ties])
+        self._stored = TableFolder(spark, folder, [self._values, self._ties, *others])
 
     @property
     def exists(self) -> bool:
@@ -38,18 +40,24 @@ class _MaintainedMeasure:
     def _create(self, values: DataFrame, ties: DataFrame) -> None:
         self._stored.commit(Upsert(self._values, values), Upsert(self._ties, ties), batch="start")
 
+    def _known_ties(self) -> DataFrame:
+        return self._stored.read(self._ties)
+
     def _new_ties(self, vertices: DataFrame, arcs: DataFrame) -> Stored:
         edges = build_directed(vertices.select("id"), arcs.select("src", "dst")).edges
         offered = store(edges.where("src <> dst").select("src", "dst")).frame
-        known = self._stored.read(self._ties).join(offered, ["src", "dst"], "left_semi")
+        known = self._known_ties().join(offered, ["src", "dst"], "left_semi")
         return store(offered.join(known, ["src", "dst"], "left_anti"))
 
 
 class StoredTriangleCounts(_MaintainedMeasure):
-    """``id, triangles``, updated by looking only at the triangles on new ties."""
+    """``id, triangles``, updated by looking only at the triangles on new ties.
+
+    Ties are never removed, so later ones get a table of their own and the first graph's are never rewritten.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, "triangles")
+        super().__init__(spark, folder, "triangles", _ADDED_TIES)
 
     def create(self, graph: Graph) -> None:
         """Count the graph's triangles and store them, unless the table exists."""
@@ -61,15 +69,18 @@ class StoredTriangleCounts(_MaintainedMeasure):
         self._stored.recover()
         counts = self.read()
         added = self._new_ties(counts, arcs)
-        found = shared_contacts(self._stored.read(self._ties).union(added.frame), added)
+        found = shared_contacts(self._known_ties().union(added.frame), added)
         gains = corner_counts(sorted_corners(found.selectExpr("src AS a", "dst AS b", "contact AS c")).distinct())
         joined = counts.toDF("id", "old_triangles").join(gains, "id")
         changes = materialize(joined.selectExpr("id", "old_triangles", "old_triangles + triangles AS new_triangles"))
         if added.rows:
             raised = changes.selectExpr("id", "new_triangles AS triangles")
-            self._stored.commit(Upsert(self._values, raised), Upsert(self._ties, added.frame))
+            self._stored.commit(Upsert(self._values, raised), Upsert(_ADDED_TIES, added.frame))
         return changes
 
+    def _known_ties(self) -> DataFrame:
+        return super()._known_ties().union(self._stored.read(_ADDED_TIES))
+
 
 class StoredCoreNumbers(_MaintainedMeasure):
     """``id, core``, updated by a search that starts from the stored numbers."""

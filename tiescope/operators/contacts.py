@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tiescope.functions import formulas
 from tiescope.graph import Graph, attach, both_ways, edge_ends
 from tiescope.plans.lookup import Lookup, lookup_join
-from tiescope.plans.scratch import Stored, store
+from tiescope.plans.scratch import Stored, materialize, store
 from tiescope.plans.sieve import sift
-from tiescope.plans.sizes import size_bound
+from tiescope.plans.sizes import fits_broadcast, size_bound
 
 _SIDE = ["_low", "_high"]
 
@@ -26,11 +26,13 @@ def shared_contacts(ties: DataFrame, pairs: Stored) -> DataFrame:
     near = store(_join_few(both_ways(ties), ends, ["id"], 2 * pairs.rows, "left_semi"))
     extras = near.frame.columns[2:]
     counts = near.frame.groupBy("id").count()
-    probes = attach(Lookup(edge_ends(pairs.frame), 2 * pairs.rows), pairs.frame, counts, "src", "dst").selectExpr(
+    turned = attach(Lookup(edge_ends(pairs.frame), 2 * pairs.rows), pairs.frame, counts, "src", "dst").selectExpr(
         "if(src_count <= dst_count, src, dst) AS _near",
         "if(src_count <= dst_count, dst, src) AS _far",
         "* EXCEPT (src_count, dst_count)",
     )
+    # A closing join that is too large to broadcast looks at its rows twice, and would count the neighbours again.
+    probes = turned if fits_broadcast(ties.sparkSession, near.size) else materialize(turned)
     opening = near.frame.toDF("_near", "contact", *(f"near_{name}" for name in extras))
     closing = near.frame.toDF("_far", "contact", *(f"far_{name}" for name in extras))
     wedges = lookup_join(opening, probes, "_near", size=size_bound(probes, pairs.rows))

@@ -15,7 +15,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tiescope.plans.scratch import Stored, store, write_measured
 from tiescope.plans.sieve import sift
@@ -116,22 +116,25 @@ class TableFolder:
     def _stage(self, upsert: Upsert, stage: str) -> Stored | None:
         """Write the touched partitions as they are to be. Each also gets a line that is no row, in case it has none."""
         table, keys, column = upsert.table, list(upsert.table.keys), self._partition_column(upsert.table)
-        given = upsert.rows.to(StructType.fromDDL(table.schema)).withColumn("_is_row", F.lit(True))
+        path, given = f"{stage}/{table.name}", _placed(upsert.rows.to(StructType.fromDDL(table.schema)), table, column)
+        if upsert.delete is None and not self._folders(table):
+            # There is nothing to replace or to empty, so the rows are staged as they are computed.
+            rows = upsert.combine(given.drop("_is_row")) if upsert.combine else given
+            return _write_stage(_placed(rows, table, column), column, path)
         if upsert.delete is not None:
             given = given.unionByName(upsert.delete.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
         changes = store(given.withColumn(column, _partition_value(table, column)), touched=f"collect_set({column})")
         staged = None
         if changes.rows:
-            stored, new = self._stored(table, changes.metrics["touched"]), changes.frame.where("_is_row")
-            old, unchanged = sift(stored, changes.frame.select(keys), changes.rows, changes.size)
+            touched, new = changes.metrics["touched"], changes.frame.where("_is_row")
+            old, unchanged = sift(self._stored(table, touched), changes.frame.select(keys), changes.rows, changes.size)
             if upsert.combine:
                 new = upsert.combine(new.drop("_is_row").unionByName(old.join(new, keys, "left_semi")))
             kept = old.join(changes.frame, keys, "left_anti").unionByName(unchanged)
-            rows = kept.select(table.columns).union(new.select(table.columns))
-            placed = rows.withColumns({column: _partition_value(table, column), "_is_row": F.lit(True)})
-            named = changes.frame.select(column).distinct().withColumn("_is_row", F.lit(False))
-            lists = {"touched": f"collect_set({column})", "filled": f"collect_set(if(_is_row, {column}, NULL))"}
-            staged = write_measured(placed.unionByName(named, allowMissingColumns=True), f"{stage}/{table.name}", lists)
+            placed = _placed(kept.select(table.columns).union(new.select(table.columns)), table, column)
+            names = F.explode(F.lit(touched).cast(ArrayType(placed.schema[column].dataType)))
+            named = self._spark.sql("SELECT false AS _is_row").withColumn(column, names)
+            staged = _write_stage(placed.unionByName(named, allowMissingColumns=True), column, path)
         changes.discard()
         return staged
 
@@ -156,15 +159,18 @@ class TableFolder:
     def _partition_column(self, table: Table) -> str:
         if table.partition:
             return table.partition
-        folders = filesystem.children(self._spark, f"{self._path}/{table.name}")
-        existing = (name.partition("=")[0] for name in folders if name.startswith(_BUCKET))
+        existing = (name.partition("=")[0] for name in self._folders(table) if name.startswith(_BUCKET))
         return next(existing, f"{_BUCKET}{shuffle_partitions(self._spark)}")
 
+    def _folders(self, table: Table) -> set[str]:
+        """The names of the published partitions' folders."""
+        return {name for name in filesystem.children(self._spark, f"{self._path}/{table.name}") if "=" in name}
+
     def _stored(self, table: Table, partitions: Collection | None) -> DataFrame:
         """The published rows with their partition column. Only the folders of the wanted partitions are listed."""
         path, column = f"{self._path}/{table.name}", self._partition_column(table)
         schema = StructType.fromDDL(table.schema if table.partition else f"{table.schema}, {column} INT")
-        names = {name for name in filesystem.children(self._spark, path) if "=" in name}
+        names = self._folders(table)
         if any(not name.startswith(f"{column}=") for name in names):
             raise ValueError(f"{path} is not partitioned by {column}, so it cannot be continued. Use a new folder.")
         if partitions is not None:
@@ -180,6 +186,21 @@ def _partition_value(table: Table, column: str) -> Column:
     return F.pmod(F.xxhash64(*table.keys), F.lit(int(column.removeprefix(_BUCKET)))).cast("int")
 
 
+def _placed(rows: DataFrame, table: Table, column: str) -> DataFrame:
+    """The table's columns of ``rows``, with their partition and the mark of a row."""
+    return rows.select(table.columns).withColumns({column: _partition_value(table, column), "_is_row": F.lit(True)})
+
+
+def _write_stage(lines: DataFrame, column: str, path: str) -> Stored | None:
+    """Stage a table's lines and note the partitions that they name and fill. Nothing is left of no lines."""
+    lists = {"touched": f"collect_set({column})", "filled": f"collect_set(if(_is_row, {column}, NULL))"}
+    staged = write_measured(lines, path, lists)
+    if staged.rows:
+        return staged
+    staged.discard()
+    return None
+
+
 def _partitions_of(table: Table, staged: DataFrame) -> tuple[str, dict[object, bool]]:
     """A staged table's partition column, and for each partition that it replaces whether any rows are left."""
     column = table.partition or next(name for name in staged.columns if name.startswith(_BUCKET))
