@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import naive, networks
-from tests.support import Stopped, arcs_of, by_key, frame, graph_of, rows_of, stopping_at
+from tests.support import Stopped, arcs_of, by_key, frame, graph_of, plan_of, rows_of, stopping_at
+from tiescope.jobs import refresh
 from tiescope.jobs.refresh import StoredTriangleCounts
 from tiescope.operators.contacts import shared_contacts
 from tiescope.plans.scratch import store
@@ -65,6 +66,17 @@ def test_new_contacts_leave_the_first_ties_in_place(spark, tmp_path, monkeypatch
     assert set((tmp_path / "triangles_ties").glob("*/*.parquet")) == files
 
 
+def test_offered_pairs_are_shuffled_once_to_find_the_new_ones(spark, tmp_path, no_broadcast, monkeypatch):
+    counts, vertices = StoredTriangleCounts(spark, str(tmp_path)), spark.range(4)
+    counts._create(vertices.selectExpr("id", "0L AS triangles"), arcs_of(spark, [(0, 1), (1, 2)]).drop("weight"))
+    contacts = arcs_of(spark, [(1, 0), (2, 0), (0, 2), (0, 2), (3, 3), (None, 3), (3, 99)])
+    with stopping_at(monkeypatch, refresh, "store", call=0) as stored:
+        assert rows_of(counts._new_ties(vertices, contacts).frame) == [(0, 2)]
+    search = stored[-1][0]
+    search.collect()
+    assert plan_of(search).partition("Initial Plan")[0].count("ReusedExchange") == 1
+
+
 def test_the_neighbours_of_a_pair_are_counted_once(spark, no_broadcast, written):
     ties = spark.range(9).selectExpr("id AS src", "id + 1 AS dst")
     pairs = store(frame(spark, [(0, 2), (3, 7), (None, 4)], "src BIGINT, dst BIGINT"))

@@ -45,7 +45,8 @@ class _MaintainedMeasure:
 
     def _new_ties(self, vertices: DataFrame, arcs: DataFrame) -> Stored:
         edges = build_directed(vertices.select("id"), arcs.select("src", "dst")).edges
-        offered = store(edges.where("src <> dst").select("src", "dst")).frame
+        # Filtered after storing, the pairs are the same non-null input to both joins, which share one scan and shuffle.
+        offered = materialize(edges.select("src", "dst")).where("src <> dst")
         known = self._known_ties().join(offered, ["src", "dst"], "left_semi")
         return store(offered.join(known, ["src", "dst"], "left_anti"))
 
