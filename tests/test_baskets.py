@@ -7,8 +7,8 @@ from itertools import combinations
 import pytest
 from pytest import approx
 
-from tests.support import frame, rows_of
-from tiescope.operators.baskets import top_significant_pairs
+from tests.support import frame, rows_of, session_settings
+from tiescope.operators.baskets import _pairs, top_significant_pairs
 
 
 def all_pairs_ranked(baskets) -> list[tuple]:
@@ -41,3 +41,19 @@ def test_a_basket_with_billions_of_pairs_is_not_expanded(spark):
     giant = spark.range(100_000).selectExpr("0L AS basket", "id AS item")
     contents = giant.union(frame(spark, [(1, 70_000), (1, 80_000)], "basket LONG, item LONG"))
     assert [row[:4] for row in rows_of(top_significant_pairs(contents, 2))] == [(1, 70_000, 80_000, 2), (2, 0, 1, 1)]
+
+
+def test_a_pair_is_counted_from_one_end_and_listed_from_both(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = _pairs(spark.range(40).selectExpr("id DIV 4 AS basket", "id"))
+        assert rows_of(pairs) == [(a, b, 1) for a in range(40) for b in range(40) if a != b and a // 4 == b // 4]
+        step = pairs._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 10 * 6
+
+
+def test_null_and_repeated_contents_add_nothing(spark):
+    rows = [(1, 5), (1, 5), (1, 6), (1, None), (None, 5), (None, 7), (2, 6), (2, 5), (2, 7), (3, 8)]
+    found = top_significant_pairs(frame(spark, rows, "basket LONG, item LONG"), 5)
+    assert rows_of(found) == [(1, 5, 6, 2, approx(1 / 3)), (2, 5, 7, 1, approx(0.5)), (3, 6, 7, 1, approx(0.5))]

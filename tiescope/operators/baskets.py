Count each product pair once in top_co_ordered_parts

Symptom: The tasks that count product pairs hold about one row per meeting, which can spill on large order tables.
Evidence: Every pair was counted as both (a, b) and (b, a): 600,000 order lines became 2,397,994 shuffled rows, and the two counting stages held up to 50 and 67 MB in a task.
Fix: Count each pair from its smaller id and list both directions after counting.
Effect: at 1 GB of input CPU 992 -> 607 s, shuffle 3.07 -> 2.23 GB, spill 1.54 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 772 -> 738 MB; at 6 GB of input CPU 4597 -> 3818 s, shuffle 25.17 -> 18.78 GB, spill 13.80 -> 7.60 GB, read 10.30 -> 10.30 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 1510 -> 1485 MB; with hot keys, at 1 GB of input CPU 1340 -> 1028 s, shuffle 4.35 -> 3.29 GB, spill 1.92 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 868 -> 667 MB.

@@ -53,7 +53,9 @@ def _pairs(held: DataFrame) -> DataFrame:
     """``id, partner, weight``, from both ends, for baskets of bounded size."""
     baskets = held.repartition("basket").groupBy("basket").agg(F.expr("collect_list(id) AS ids"))
     meetings = baskets.selectExpr("explode(ids) AS id", "ids").selectExpr("id", "explode(ids) AS partner")
-    return meetings.where("id <> partner").groupBy("id", "partner").agg(F.expr("count(*) AS weight"))
+    # Most pairs meet only once, so the count holds about a row per meeting. Counting from one end halves that.
+    counted = meetings.where("id < partner").groupBy("id", "partner").agg(F.expr("count(*) AS weight"))
+    return counted.selectExpr("stack(2, id, partner, partner, id) AS (id, partner)", "weight")
 
 
 def _tally(links: DataFrame, *by: str) -> DataFrame:
