@@ -120,6 +120,16 @@ def test_triangle_closures(replay):
     assert by_key(found, 3) == {(1, 2, 3): (at(1), at(30)), (1, 3, 4): (at(30), at(33))}
 
 
+def test_closures_that_revise_nothing_are_staged_as_they_are(spark, tmp_path, monkeypatch):
+    job = streaming.TriangleClosures(spark, str(tmp_path / "job"))
+    deliver(tmp_path / "inbox", "early", EARLY)
+    with stopping_at(monkeypatch, TableFolder, "_stage", call=0) as staged:
+        job.catch_up(streaming.read_feed(spark, str(tmp_path / "inbox")))
+    assert by_key(job.result(), 3) == {(1, 2, 3): (at(5), at(30))}
+    closures = staged[0][1]
+    assert closures.delete is None and "Join" not in closures.rows._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_batch_touches_only_its_own_part_of_the_state(spark, tmp_path):
     job = streaming.VertexDiversity(spark, str(tmp_path / "job"))
     touched = []

@@ -18,7 +18,7 @@ from tiescope.operators.build import fold_pairs
 from tiescope.operators.contacts import shared_contacts_by_degree
 from tiescope.operators.triangles import sorted_corners
 from tiescope.plans.lookup import lookup_join
-from tiescope.plans.scratch import materialize, store
+from tiescope.plans.scratch import store
 from tiescope.plans.sieve import sift
 from tiescope.sources.upserts import Table, TableFolder, Upsert
 from tiescope.streaming.feeds import usable_events
@@ -122,6 +122,8 @@ def _revised(folder: TableFolder, table: Table, rows: DataFrame) -> Upsert:
     ids = [key for key in table.keys if key != table.partition]
     recent = folder.read(table).where(F.col(table.partition) >= F.lit(new.metrics["since"]))
     likely = sift(recent, new.frame.select(ids), new.rows, new.size).candidates
-    old = materialize(lookup_join(likely, new.frame.select(ids), ids, "left_semi", size=new.size))
-    moved = old.join(new.frame, list(table.keys), "left_anti").select(*table.keys)
-    return Upsert(table, new.frame.join(old, table.columns, "left_anti"), delete=moved)
+    old = store(lookup_join(likely, new.frame.select(ids), ids, "left_semi", size=new.size))
+    if not old.rows:
+        return Upsert(table, new.frame)
+    moved = old.frame.join(new.frame, list(table.keys), "left_anti").select(*table.keys)
+    return Upsert(table, new.frame.join(old.frame, table.columns, "left_anti"), delete=moved)
